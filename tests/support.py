@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from postingflow import schemas
 from postingflow.schemas import Table
+from postingflow.sources.store import Store
 
 INPUT_TABLES = (
     schemas.POSTINGS, schemas.RAW_JOBS, schemas.JOBS, schemas.FEED_PAGES, schemas.JOB_DETAILS, schemas.BOARD_CHECKS,
@@ -29,6 +31,27 @@ def frame(spark: SparkSession, table: Table, records) -> DataFrame:
     return spark.createDataFrame(values, table.ddl())
 
 
+def seed(store: Store, raw_jobs=(), jobs=()) -> Store:
+    """Add records to the store's two main tables."""
+    with store.transaction() as transaction:
+        transaction.append(schemas.RAW_JOBS, frame(store.spark, schemas.RAW_JOBS, raw_jobs))
+        transaction.append(schemas.JOBS, frame(store.spark, schemas.JOBS, jobs))
+    return store
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def rows(result: DataFrame, *columns: str) -> list[dict]:
     """A result as dictionaries, with time-zone-aware timestamps."""
     return (result.select(*columns) if columns else result).toArrow().to_pylist()
