@@ -1,9 +1,5 @@
 """Inputs that the models share: the held-out split, verdict labels and the terms of a job."""
 
-from collections.abc import Callable
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +7,9 @@ from postingflow.functions.columns import let, with_column_once
 from postingflow.functions.html import block_text
 from postingflow.functions.text import or_empty, words
 from postingflow.operators.scoring import with_description
-from postingflow.session import materialize
 
 TRUSTED, SCAM = "trusted", "scam"
 
-_MIN_TERM_JOBS = 3
-
 
 def is_held_out() -> Column:
     """A fixed quarter of the jobs, on which quality is measured and from which nothing is learned."""
@@ -58,20 +51,3 @@ def word_runs(tokens: Column, length: int) -> Column:
             lambda start: F.array_join(F.slice(known, start, length), " "),
         ),
     )
-
-
-def fit_on_terms(examples: DataFrame, vocabulary_size: int, learner: Callable[[int], Estimator]) -> PipelineModel | None:
-    """Fit `learner(number of examples)` to `target` on the presence of `terms`; None if there are no examples."""
-    examples = materialize(examples.select("terms", "target"))
-    count = examples.count()
-    if not count:
-        return None
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, vocabSize=vocabulary_size, minDF=min(count, _MIN_TERM_JOBS)
-    )
-    return Pipeline(stages=[vectorizer, learner(count)]).fit(examples)
-
-
-def term_set(*term_arrays: Column) -> Column:
-    """The distinct terms of a job, with one that every job has so that a vocabulary is never empty."""
-    return F.array_distinct(F.concat(F.array(F.lit("*")), *term_arrays))

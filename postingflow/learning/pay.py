@@ -6,7 +6,6 @@ other currencies that are labelled as dollars weigh little.
 
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +14,51 @@ from postingflow.functions.identity import employer_key
 from postingflow.functions.labels import experience_level
 from postingflow.functions.salary import dollar_pay
 from postingflow.functions.text import fold, words
-from postingflow.learning import features
+from postingflow.learning import features, linear
 
 # Few enough terms for Spark to solve the normal equations from a single pass over the examples.
 _VOCABULARY_SIZE = 2_000
 _MAX_LOG_PAY = math.log(1e12)
 
 
-def with_terms(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
-    """Add `stated_pay` in US dollars and the model's `terms`, which come from no salary or score column."""
+def job_terms(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
+    """Each job's hash, its `stated_pay` in US dollars and its `terms`, which come from no salary or score column."""
     facts = {
         "employer": employer_key(F.col("company_name")),
         "feed": F.col("source"),
         "stored level": fold(F.col("experience_level")),
         "title level": experience_level(F.col("title")),
     }
-    terms = features.term_set(
-        words(F.col("text")), features.tagged_words("title"), features.tagged_words("location"), features.tagged_values(facts)
+    terms = linear.term_set(
+        words(F.col("text")),
+        features.tagged_words("title"),
+        features.tagged_words("location"),
+        features.tagged_values(facts),
     )
     pay = dollar_pay(F.col("salary_min"), F.col("salary_max"), F.col("salary_currency"))
-    return features.with_text(jobs, raw_jobs).withColumns({"stated_pay": pay, "terms": terms}).drop("text")
+    return features.with_text(jobs, raw_jobs).select("job_hash", pay.alias("stated_pay"), terms.alias("terms"))
 
 
-def train(jobs_with_terms: DataFrame) -> PipelineModel | None:
-    """Learn from the rows with a `stated_pay` that are not held out; None if there are none."""
-    examples = jobs_with_terms.filter((F.col("stated_pay") < math.inf) & ~features.is_held_out())
-    return features.fit_on_terms(
-        examples.withColumn("target", F.log("stated_pay")),
-        _VOCABULARY_SIZE,
-        lambda count: LinearRegression(labelCol="target", elasticNetParam=0.9, regParam=0.5 / math.sqrt(count)),
-    )
+def train(terms: DataFrame) -> DataFrame:
+    """Term weights learned from the rows that have a `stated_pay` and are not held out."""
+
+    def learner(examples: int) -> LinearRegression:
+        return LinearRegression(labelCol="target", elasticNetParam=0.9, regParam=0.5 / math.sqrt(examples))
 
+    disclosed = terms.filter((F.col("stated_pay") < math.inf) & ~features.is_held_out())
+    return linear.fit(disclosed.withColumn("target", F.log("stated_pay")), _VOCABULARY_SIZE, learner)
 
-def with_estimate(jobs_with_terms: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `estimated_pay` in whole US dollars; null only without a model."""
-    if model is None:
-        return jobs_with_terms.withColumn("estimated_pay", F.lit(None).cast("double"))
-    log_pay = F.greatest(F.lit(0.0), F.least("prediction", F.lit(_MAX_LOG_PAY)))
-    return model.transform(jobs_with_terms).withColumn("estimated_pay", F.rint(F.exp(log_pay)))
+
+def estimate(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each job's `estimated_pay` in whole US dollars, which is null only if there are no weights."""
+    log_pay = F.col("prediction")
+    bounded = F.when(log_pay < 0, 0.0).when(log_pay > _MAX_LOG_PAY, _MAX_LOG_PAY).otherwise(log_pay)
+    return linear.predict(terms, weights).select(
+        "job_hash",
+        "stated_pay",
+        features.is_held_out().alias("held_out"),
+        F.rint(F.exp(bounded)).alias("estimated_pay"),
+    )
 
 
 def held_out_quality(estimated: DataFrame) -> dict[str, float | None]:

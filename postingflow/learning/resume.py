@@ -8,8 +8,7 @@ The score is half the profile's skills that a job names, and half the cosine bet
 and the widened profile.
 """
 
-import re
-
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +28,8 @@ RELATED_WORDS = 5
 # A word joins a profile only if its correlation is at least this, and this many standard errors above zero.
 _MIN_CORRELATION = 0.05
 _STANDARD_ERRORS = 3.0
+# Words that nearly every description has only tell that there is one.
+_MAX_WORD_SHARE = 0.75
 
 # A profile counts as having at least these points, so that naming the only skill of a thin one is no perfect fit.
 _MIN_PROFILE_POINTS = 20
@@ -45,6 +46,11 @@ def _coverage(role: Role) -> Column:
     return earned / max(len(role.skills) * rules.SKILL_POINTS + len(priority) * bonus, _MIN_PROFILE_POINTS)
 
 
+def _own_words(role: Role) -> Column:
+    """The words of the role's skills, in the singular and the plural."""
+    return words(F.lit(" ".join(f"{skill} {skill}s {skill}es" for skill in role.skills)))
+
+
 def _documents(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFrame:
     """Per job: its distinct `words`, the rubric skills it has `named` and its `coverage` of each role."""
     text = F.concat_ws("\n", F.lower("title"), "text")
@@ -69,9 +75,11 @@ def _widened_profiles(documents: DataFrame, roles: int) -> DataFrame:
     ).scalar()
     usage = (
         documents.select(F.explode("words").alias("word"), "coverage")
+        .filter(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy("word")
         .agg(F.count("*").alias("uses"), per_role(F.avg).alias("means"))
         .withColumn("overall", overall)
+        .filter(F.col("uses") <= F.col("overall.jobs") * _MAX_WORD_SHARE)
         .select("*", F.posexplode("means").alias("role_no", "mean"))
     )
     role_no, jobs = F.col("role_no"), F.col("overall.jobs")
@@ -116,7 +124,7 @@ def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> Data
         .withColumn("role_name", F.get(string_array(role.name for role in rubric), role_no))
     )
     own_skills = skills_per_role(role_name, rubric, lambda role: string_array(role.skills))
-    own_words = skills_per_role(role_name, rubric, lambda role: string_array(re.findall(r"\w+", " ".join(role.skills))))
+    own_words = skills_per_role(role_name, rubric, _own_words)
     speaking = F.sort_array(F.filter("evidence", lambda entry: entry["role_no"] == role_no))["word"]
     related = F.coalesce(F.slice(F.array_except(speaking, own_words), 1, RELATED_WORDS), string_array(()))
     return best.select(

@@ -22,6 +22,9 @@ PAY_STEPS = (150_000, 200_000, 250_000, 400_000)
 _STANDARD_ERRORS = 3.5
 _MIN_LIFT = 2.0
 
+# One employer's reposts share all their wording, so a phrase needs scams from several employers behind it.
+_MIN_PHRASE_EMPLOYERS = 3
+
 MAX_SIGNALS = 5_000
 EMPLOYER_SHARE = 0.2
 
@@ -52,8 +55,8 @@ def _lowest_plausible_rate(hits: Column, trials: Column) -> Column:
 def discover(jobs: DataFrame, raw_jobs: DataFrame, trust_records: DataFrame) -> DataFrame:
     """The phrases and traits that are markedly commoner in scams than in other judged jobs.
 
-    Each comes with the judged jobs that have it, the scams among them and its `strength`, a cautious
-    estimate of its scam rate.
+    Each comes with the judged jobs that have it, the scams among them, their employers and its
+    `strength`, a cautious estimate of its scam rate.
     """
     judged = with_label(jobs, trust_records).filter(F.col("label").isNotNull())
     is_scam = F.col("label") == SCAM
@@ -61,14 +64,19 @@ def discover(jobs: DataFrame, raw_jobs: DataFrame, trust_records: DataFrame) ->
 
     phrases = F.flatten(F.transform(_sentence_words(), lambda tokens: word_runs(tokens, PHRASE_WORDS)))
     by_kind = F.create_map(F.lit("phrase"), F.array_remove(F.array_distinct(phrases), ""), F.lit("trait"), traits())
+    author = F.when(is_scam, F.xxhash64(F.coalesce(employer_key(F.col("company_name")), "text")))
     return (
         with_text(judged, raw_jobs)
-        .select("label", F.explode(by_kind).alias("kind", "signals"))
+        .select("label", author.alias("author"), F.explode(by_kind).alias("kind", "signals"))
         .withColumn("signal", F.explode("signals"))
         .groupBy("kind", "signal")
-        .agg(F.count("*").alias("judged_jobs"), F.count_if(is_scam).alias("scam_jobs"))
+        .agg(
+            F.count("*").alias("judged_jobs"),
+            F.count_if(is_scam).alias("scam_jobs"),
+            F.count_distinct("author").alias("scam_employers"),
+        )
         .withColumn("strength", _lowest_plausible_rate(F.col("scam_jobs"), F.col("judged_jobs")))
-        .filter(F.col("scam_jobs") > 0)
+        .filter(F.col("scam_employers") >= F.when(F.col("kind") == "phrase", _MIN_PHRASE_EMPLOYERS).otherwise(1))
         .filter(F.col("strength") > F.least(base_rate * _MIN_LIFT, (base_rate + 1) / 2))
     )
 

@@ -2,14 +2,12 @@
 
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.functions.text import words
-from postingflow.learning import features
+from postingflow.learning import features, linear
 from postingflow.learning.features import SCAM, TRUSTED
 from postingflow.learning.scam_signals import traits
 
@@ -19,37 +17,38 @@ NEUTRAL_SCORE = 50.0
 _VOCABULARY_SIZE = 1 << 16
 
 
-def with_terms(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
-    """Add the model's `terms`: words and word pairs of the description, words of the title, and traits."""
-    tokens = words(F.col("text"))
-    terms = features.term_set(tokens, features.word_runs(tokens, 2), features.tagged_words("title"), traits())
-    return features.with_text(jobs, raw_jobs).withColumn("terms", terms).drop("text")
+def job_terms(jobs: DataFrame, raw_jobs: DataFrame, *carried: str) -> DataFrame:
+    """Each job's hash, `carried` columns and `terms`: words and word pairs of the description, title words, traits."""
+    tokens = F.col("tokens")
+    terms = linear.term_set(tokens, features.word_runs(tokens, 2), features.tagged_words("title"), traits())
+    tokenized = features.with_text(jobs, raw_jobs).withColumn("tokens", words(F.col("text")))
+    return tokenized.select("job_hash", *carried, terms.alias("terms"))
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Learn from the rows with `terms` and a `label` that are not held out; None if there are none.
+def train(labelled_terms: DataFrame) -> DataFrame:
+    """Term weights learned from the rows that have a `label` and are not held out.
 
-    The L1 penalty shrinks with the square root of the sample, as the noise in a term's effect does.
+    The penalty shrinks with the square root of the sample, as the noise in a term's effect does.
     """
-    examples = labelled.filter(F.col("label").isNotNull() & ~features.is_held_out())
-    return features.fit_on_terms(
-        examples.withColumn("target", (F.col("label") == TRUSTED).cast("double")),
-        _VOCABULARY_SIZE,
-        lambda count: LogisticRegression(
-            labelCol="target", family="binomial", elasticNetParam=0.9, regParam=0.7 / math.sqrt(count), maxIter=30, tol=1e-4
-        ),
-    )
+
+    def learner(examples: int) -> LogisticRegression:
+        penalty = 0.7 / math.sqrt(examples)
+        return LogisticRegression(
+            labelCol="target", family="binomial", elasticNetParam=0.9, regParam=penalty, maxIter=30, tol=1e-4
+        )
+
+    known = labelled_terms.filter(F.col("label").isNotNull() & ~features.is_held_out())
+    return linear.fit(known.withColumn("target", (F.col("label") == TRUSTED).cast("double")), _VOCABULARY_SIZE, learner)
 
 
-def with_trust(jobs_with_terms: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Set `trust_score`, the chance in percent that a job is genuine, and its `trust_classification`."""
-    if model is None:
-        scored = jobs_with_terms.withColumn("trust_score", F.lit(NEUTRAL_SCORE))
-    else:
-        percent = F.round(vector_to_array(F.col("probability"))[1] * 100, 2)
-        scored = model.transform(jobs_with_terms).withColumn("trust_score", percent)
-    return scored.withColumn(
-        "trust_classification", F.when(F.col("trust_score") >= MIN_TRUST_SCORE, TRUSTED).otherwise(SCAM)
+def rate(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """Replace `terms` by `trust_score`, the chance in percent that a job is genuine, and `trust_classification`."""
+    percent = F.round(100 / (1 + F.exp(-F.col("prediction"))), 2)
+    return (
+        linear.predict(terms, weights)
+        .withColumn("trust_score", F.coalesce(percent, F.lit(NEUTRAL_SCORE)))
+        .withColumn("trust_classification", F.when(F.col("trust_score") >= MIN_TRUST_SCORE, TRUSTED).otherwise(SCAM))
+        .drop("prediction")
     )
 
 

@@ -12,25 +12,29 @@ from postingflow.operators.skew import lookup
 from postingflow.session import materialize
 
 
+def with_component(rows: DataFrame, node: str, names: DataFrame, into: str = "component") -> DataFrame:
+    """Set `into` to the component of the row's `node`. A node that `names` lacks is its own component."""
+    named = lookup(rows, names.select(F.col("node").alias(node), F.col("component").alias("found")), [node], "left")
+    return named.withColumn(into, F.coalesce("found", node)).drop("found")
+
+
+def _followed(names: DataFrame, later_names: DataFrame) -> DataFrame:
+    return with_component(names.withColumnRenamed("component", "via"), "via", later_names).drop("via")
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.filter(F.col("a") != F.col("b"))
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    # Callers link each group to its least member, so a first pass in plain order collapses those stars.
     def priority(name: str) -> Column:
-        return F.xxhash64(name, F.lit(seed)) if seed else F.col(name)
+        return F.xxhash64(name, F.lit(seed))
 
     lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component")))
-
-
-def with_component(rows: DataFrame, node: str, names: DataFrame, into: str = "component") -> DataFrame:
-    """Set `into` to the component of the row's `node`. A node that `names` lacks is its own component."""
-    named = lookup(rows, names.select(F.col("node").alias(node), F.col("component").alias("found")), [node], "left")
-    return named.withColumn(into, F.coalesce("found", node)).drop("found")
+    names = offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    return materialize(_followed(names, names))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,11 +45,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _distinct_links(links)
     passes = []
     while not passes or not links.isEmpty():
-        names = _new_names(links, seed=len(passes))
+        # Each hash serves two passes: a hub takes its lowest neighbour's name, and then hands it to all others.
+        names = _new_names(links, seed=len(passes) // 2)
         passes.append(names)
         links = _distinct_links(with_component(with_component(links, "a", names, into="a"), "b", names, into="b"))
 
     components = passes.pop()
     for names in reversed(passes):
-        components = with_component(names.withColumnRenamed("component", "renamed"), "renamed", components)
-    return components.select("node", "component")
+        components = _followed(names, components)
+    return components

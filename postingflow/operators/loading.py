@@ -47,10 +47,10 @@ def with_new_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
 def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     """What loading `postings` does to the raw table, as one row per sighted hash.
 
-    A row flagged `is_new` is a whole raw row. Any other holds only what changes in its stored row:
-    `scraped_at` moves to the last run that saw it, and it waits for cleaning again. `sightings`
-    and `first_run` tell how often and from when it was seen. Refused postings are counted in one
-    more row, whose hash and flag are null. Of the stored table only keys are read.
+    A row flagged `is_new` is a whole raw row but for its id. Any other holds only what changes in
+    its stored row: `scraped_at` moves to the last run that saw it, and it waits for cleaning again.
+    `sightings` and `first_run` tell how often and from when it was seen. Refused postings are
+    counted in one more row, whose hash and flag are null. Of the stored table only keys are read.
     """
     is_valid = refusal_reason().isNull()
     hashed = postings.withColumns(
@@ -65,9 +65,9 @@ def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     )
     stored = raw_jobs.select("job_hash", F.lit(True).alias("is_stored"))
     is_new = F.when(F.col("job_hash").isNotNull(), F.col("is_stored").isNull())
-    return with_new_ids(sighted.join(stored, "job_hash", "left"), raw_jobs).select(
+    return sighted.join(stored, "job_hash", "left").select(
         "job_hash",
-        *(F.when(is_new, F.col(name)).alias(name) for name in ("id", *PAYLOAD)),
+        *(F.when(is_new, F.col(name)).alias(name) for name in PAYLOAD),
         "scraped_at",
         F.lit(False).alias("is_processed"),
         is_new.alias("is_new"),

@@ -25,6 +25,6 @@ def staged_jobs(jobs: DataFrame) -> DataFrame:
     return active(jobs).select("id", *REPORTING_COLUMNS)
 
 
-def jobs_worth_browsing(staged: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
+def jobs_worth_browsing(jobs: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
     """The staged jobs that reach `min_score`, best first."""
-    return staged.filter(F.col("ranking_score") >= min_score).select(*REPORTING_COLUMNS).orderBy(*best_first())
+    return staged_jobs(jobs).filter(F.col("ranking_score") >= min_score).drop("id").orderBy(*best_first())

@@ -1,6 +1,6 @@
-"""Joins and splits that keep working when one key holds a large share of the rows."""
+"""Joins and splits for uneven data: one key that holds a large share of the rows, or one side far smaller."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ SLICE = "slice"
 HOT_GROUP_ROWS = 100_000
 _MAX_HOT_KEYS = 10_000
 
+# Up to this many 8-byte hashes may be sent to every executor.
+BROADCAST_KEYS = 1_000_000
+
+Prefilter = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be heavily skewed, to a `side` with few rows per key. Null keys match.
@@ -24,6 +29,22 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     return rows.join(keyed, F.struct(*keys) == F.col("lookup_key"), how).drop("lookup_key")
 
 
+def unfiltered(table: DataFrame) -> DataFrame:
+    return table
+
+
+def prefilter(wanted: DataFrame, key: str, count: int | None = None) -> Prefilter:
+    """A filter that spares a large table the shuffle of its coming join with `wanted`, which has `count` rows.
+
+    If those are few, their hashed keys are broadcast and nearly all other rows of the table are
+    dropped at the scan. If they are many, the table is left whole. The join's result is the same.
+    """
+    if (wanted.count() if count is None else count) > BROADCAST_KEYS:
+        return unfiltered
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
+    return lambda table: table.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_GROUP_ROWS) -> list:
     """The largest groups above `min_rows`, at most 10,000, so any other holds under 0.01% of the rows.
 

@@ -49,13 +49,10 @@ def catch_up(
         stored = transaction.read(RAW_JOBS)
         sightings = lookup(relevant(due.filter(run_at >= first_run), search.titles), runs, ["run_at"], "left_semi")
         loaded = stages.load(transaction, sightings.withColumn("ingest_seq", F.struct(run_at, "ingest_seq")))
+        cleaned = stages.clean(transaction, first_run, search.rubric, _arrivals(loaded.rows, stored, first_run))
 
+        # Jobs left unscored belong to the first run, which has not yet seen the descriptions of later ones.
         first_arrivals = loaded.rows.filter(F.col("is_new") & (F.col("first_run") == first_run))
-        finished = stages.clean_and_score(
-            transaction,
-            first_run,
-            search.rubric,
-            arrivals=_arrivals(loaded.rows, stored, first_run),
-            raw_jobs=stored.unionByName(first_arrivals.select(stored.columns)),
-        )
-    return {**loaded.counts, **finished.counts}
+        known_at_first = stored.unionByName(first_arrivals.select(stored.columns))
+        scored = stages.score(transaction, first_run, search.rubric, known_at_first)
+    return loaded.counts | stages.combined(cleaned, scored).counts

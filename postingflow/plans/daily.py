@@ -44,9 +44,8 @@ def scrape_and_load(
 
 def publish_views(jobs: DataFrame, min_score: float = MATCH_SCORE) -> None:
     """Make `stg_jobs`, and `fct_active_jobs` on top of it, queryable by SQL in this session."""
-    staged = marts.staged_jobs(jobs)
-    staged.createOrReplaceTempView("stg_jobs")
-    marts.jobs_worth_browsing(staged, min_score).createOrReplaceTempView("fct_active_jobs")
+    marts.staged_jobs(jobs).createOrReplaceTempView("stg_jobs")
+    marts.jobs_worth_browsing(jobs, min_score).createOrReplaceTempView("fct_active_jobs")
 
 
 def write_digests(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -60,10 +59,11 @@ def write_digests(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH
 def resume(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> Outcome:
     """Do everything that follows the load, from the marks left in the store."""
     with store.transaction() as transaction:
-        finished = stages.clean_and_score(transaction, as_of, search.rubric)
+        cleaned = stages.clean(transaction, as_of, search.rubric)
+        scored = stages.score(transaction, as_of, search.rubric)
     publish_views(store.read(JOBS), search.min_score)
     write_digests(store, as_of, search)
-    return finished
+    return stages.combined(cleaned, scored)
 
 
 def run(
@@ -80,4 +80,4 @@ def run(
     if as_of is None:
         as_of = stages.instant(read_table(store.spark, input_dir, FEED_PAGES), F.max("run_at")) or datetime.now(UTC)
     loaded = scrape_and_load(input_dir, store, search, feeds)
-    return {**loaded.counts, **resume(store, as_of, search).counts}
+    return loaded.counts | resume(store, as_of, search).counts

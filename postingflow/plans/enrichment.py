@@ -6,7 +6,6 @@ Each writes only the job's key and the columns it owns, so they can run in any o
 import logging
 from collections.abc import Iterable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +14,14 @@ from postingflow.learning import features, pay, resume, scam_signals, trust
 from postingflow.operators import companies, duplicates, reposts, requirements, scoring
 from postingflow.operators.skew import lookup
 from postingflow.rules import Rubric
-from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, RAW_JOBS
+from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, TRUST_MODEL, Table
 from postingflow.session import materialize
 from postingflow.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
+_TRUST_COLUMNS = ("trust_score", "trust_classification")
+
 
 def _write_companies(transaction: Transaction, dimension: DataFrame) -> DataFrame:
     stored_names = {"company_name": "name", "company_id": "id"}
@@ -82,58 +83,44 @@ def flag_scams(trust_records: DataFrame, store: Store) -> DataFrame:
     return per_job.withColumn("scam_flags", F.coalesce("scam_flags", string_array(())))
 
 
-def _save_model(transaction: Transaction, name: str, model: PipelineModel | None, quality: dict) -> None:
-    log.info("%s on held-out jobs: %s", name, quality)
-    if model is not None:
-        path = transaction.new_folder(name)
-        model.save(path)
-        transaction.marks[name] = {"path": path, "held_out": quality}
-
+def _report_quality(transaction: Transaction, model: Table, quality: dict) -> None:
+    log.info("%s on held-out jobs: %s", model.name, quality)
+    transaction.marks[f"{model.name}_quality"] = quality
 
-def _saved_model(snapshot: Snapshot, name: str) -> PipelineModel:
-    if name not in snapshot.marks:
-        raise LookupError(f"the store has no {name} yet; train one first")
-    return PipelineModel.load(snapshot.marks[name]["path"])
 
-
-_TRUST_COLUMNS = ["trust_score", "trust_classification"]
+def _saved_weights(snapshot: Snapshot, model: Table) -> DataFrame:
+    if not snapshot.has(model):
+        raise LookupError(f"the store has no {model.name} yet; train one first")
+    return snapshot.read(model)
 
 
 def train_trust(trust_records: DataFrame, store: Store) -> DataFrame:
     """Learn from the verdicts, fill every job's trust columns, and save the model with its held-out quality."""
     with store.transaction() as transaction:
         labelled = features.with_label(transaction.read(JOBS), trust_records)
-        jobs = materialize(trust.with_terms(labelled, transaction.read(RAW_JOBS)).select("job_hash", "label", "terms"))
-        model = trust.train(jobs)
-        scored = trust.with_trust(jobs, model).select(
-            "job_hash", "label", features.is_held_out().alias("held_out"), *_TRUST_COLUMNS
-        )
-        written = transaction.update(JOBS, scored, _TRUST_COLUMNS)
-        _save_model(transaction, "trust_model", model, trust.held_out_quality(written))
-    return written
+        terms = materialize(trust.job_terms(labelled, transaction.read(RAW_JOBS), "label"))
+        weights = transaction.replace(TRUST_MODEL, trust.train(terms))
+        rated = trust.rate(terms, weights).withColumn("held_out", features.is_held_out())
+        written = transaction.update(JOBS, rated, _TRUST_COLUMNS)
+        _report_quality(transaction, TRUST_MODEL, trust.held_out_quality(written))
+    return written.select("job_hash", "label", "held_out", *_TRUST_COLUMNS)
 
 
 def apply_trust(store: Store) -> DataFrame:
     """Fill the trust columns of the jobs that have none yet, with the saved model."""
     with store.transaction() as transaction:
         unrated = transaction.read(JOBS).filter(F.col("trust_classification").isNull())
-        scored = trust.with_trust(trust.with_terms(unrated, transaction.read(RAW_JOBS)), _saved_model(transaction, "trust_model"))
-        return transaction.update(JOBS, scored.select("job_hash", *_TRUST_COLUMNS), _TRUST_COLUMNS)
-
-
-def _estimates(jobs_with_terms: DataFrame, model: PipelineModel | None) -> DataFrame:
-    estimated = pay.with_estimate(jobs_with_terms, model).withColumn("held_out", features.is_held_out())
-    return estimated.select(*PAY_ESTIMATES.columns)
+        terms = trust.job_terms(unrated, transaction.read(RAW_JOBS))
+        return transaction.update(JOBS, trust.rate(terms, _saved_weights(transaction, TRUST_MODEL)), _TRUST_COLUMNS)
 
 
 def train_pay(store: Store) -> DataFrame:
     """Learn from disclosed salaries, estimate every job's pay, and save the model with its held-out error."""
     with store.transaction() as transaction:
-        with_terms = pay.with_terms(transaction.read(JOBS), transaction.read(RAW_JOBS))
-        jobs = materialize(with_terms.select("job_hash", "stated_pay", "terms"))
-        model = pay.train(jobs)
-        written = transaction.replace(PAY_ESTIMATES, _estimates(jobs, model))
-        _save_model(transaction, "pay_model", model, pay.held_out_quality(written))
+        terms = materialize(pay.job_terms(transaction.read(JOBS), transaction.read(RAW_JOBS)))
+        weights = transaction.replace(PAY_MODEL, pay.train(terms))
+        written = transaction.replace(PAY_ESTIMATES, pay.estimate(terms, weights))
+        _report_quality(transaction, PAY_MODEL, pay.held_out_quality(written))
     return written
 
 
@@ -141,5 +128,5 @@ def apply_pay(store: Store) -> DataFrame:
     """Estimate the pay of the jobs that have no estimate yet, with the saved model."""
     with store.transaction() as transaction:
         new_jobs = transaction.read(JOBS).join(transaction.read(PAY_ESTIMATES), "job_hash", "left_anti")
-        with_terms = pay.with_terms(new_jobs, transaction.read(RAW_JOBS))
-        return transaction.append(PAY_ESTIMATES, _estimates(with_terms, _saved_model(transaction, "pay_model")))
+        terms = pay.job_terms(new_jobs, transaction.read(RAW_JOBS))
+        return transaction.append(PAY_ESTIMATES, pay.estimate(terms, _saved_weights(transaction, PAY_MODEL)))

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.operators import cleaning, loading, scoring, scrapers
+from postingflow.operators.skew import Prefilter, prefilter, unfiltered
 from postingflow.rules import DEFAULT_RUBRIC, DEFAULT_SEARCH, Rubric, Search
 from postingflow.schemas import JOBS, RAW_JOBS
 from postingflow.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
-# Up to this many job hashes, about 30 MB, are sent to every executor instead of shuffling the raw table.
-BROADCAST_HASHES = 400_000
+# The mark that names the raw table's newest folder at the end of the last cleaning.
+_CLEANED_THROUGH = "raw_jobs_cleaned_through"
 
 
 class Outcome(NamedTuple):
@@ -35,42 +36,58 @@ def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
-def load(transaction: Transaction, postings: DataFrame) -> Outcome:
-    """Merge sightings into the raw table. Every one of them counts as inserted, updated or skipped."""
-    changes = loading.raw_changes(postings, transaction.read(RAW_JOBS))
+def load(transaction: Transaction, postings: DataFrame, narrow: Prefilter = unfiltered) -> Outcome:
+    """Merge sightings into the raw table. Every one of them counts as inserted, updated or skipped.
+
+    `narrow` may drop stored rows whose hash is not among the postings.
+    """
+    raw_jobs = transaction.read(RAW_JOBS)
+    changes = loading.with_new_ids(loading.raw_changes(postings, narrow(raw_jobs)), raw_jobs)
     written = transaction.merge(RAW_JOBS, changes, ["scraped_at", "is_processed"])
     counts = written.agg(*loading.change_counts()).first().asDict()
     log.info("load: %s", counts)
     return Outcome(written.filter(F.col("is_new").isNotNull()), counts)
 
 
+def _add_jobs(transaction: Transaction, accepted: DataFrame, rubric: Rubric | None) -> None:
+    new_jobs = cleaning.as_jobs(accepted).withColumn("updated_at", F.col("created_at"))
+    if rubric is not None:
+        new_jobs = scoring.with_scores(new_jobs, rubric).withColumn("ranking_score", F.col("total"))
+    declared = new_jobs.select([name for name in new_jobs.columns if name in JOBS.columns])
+    transaction.append(JOBS, loading.with_new_ids(declared, transaction.read(JOBS)))
+
+
 def clean(
-    transaction: Transaction, as_of: datetime, rubric: Rubric | None = None, arrivals: DataFrame | None = None
+    transaction: Transaction,
+    as_of: datetime,
+    rubric: Rubric | None = None,
+    arrivals: DataFrame | None = None,
+    narrow: Prefilter = unfiltered,
 ) -> Outcome:
     """Mark the waiting raw rows and append the accepted ones to the jobs. The rows returned hold each `outcome`.
 
     With a `rubric`, new jobs are scored while their description is at hand, which saves the score
     step from reading it again. `arrivals` may give each hash its own `created_at` and `scraped_at`.
+    `narrow` may drop hashes that are known not to be waiting.
     """
-    raw_jobs, jobs = transaction.read(RAW_JOBS), transaction.read(JOBS)
+    raw_jobs = transaction.read(RAW_JOBS)
+    triaged = cleaning.triage(narrow(raw_jobs), narrow(transaction.read(JOBS)))
+    verdicts = transaction.update(
+        RAW_JOBS, triaged.select("job_hash", "id", "scraped_at", "outcome", "is_processed"), ["is_processed"]
+    )
+    transaction.marks[_CLEANED_THROUGH] = transaction.folders(RAW_JOBS)[-1]
+
     is_added = F.col("outcome") == "added"
-    triaged = cleaning.triage(raw_jobs, jobs).select("job_hash", "id", "scraped_at", "outcome", "is_processed")
-    verdicts = transaction.update(RAW_JOBS, triaged, ["is_processed"])
     first_added = F.min(F.when(is_added, F.col("id"))).alias("lowest_id")
     counts = verdicts.agg(*cleaning.outcome_counts(), first_added).first().asDict()
     lowest_id = counts.pop("lowest_id")
-
     if counts["added"]:
         added = verdicts.filter(is_added).select("job_hash", "scraped_at", F.lit(as_of).alias("created_at"))
         if arrivals is not None:
             added = arrivals.join(added, "job_hash", "left_semi")
         # Ids rise with every load, so this bound lets the scan skip the files of all earlier ones.
         payloads = raw_jobs.filter(F.col("id") >= lowest_id).drop("scraped_at", "is_processed")
-        new_jobs = cleaning.as_jobs(payloads.join(added, "job_hash")).withColumn("updated_at", F.col("created_at"))
-        if rubric is not None:
-            new_jobs = scoring.with_scores(new_jobs, rubric).withColumn("ranking_score", F.col("total"))
-        declared = [name for name in new_jobs.columns if name in JOBS.columns]
-        transaction.append(JOBS, loading.with_new_ids(new_jobs.select(declared), jobs))
+        _add_jobs(transaction, payloads.join(added, "job_hash"), rubric)
     log.info("clean: %s", counts)
     return Outcome(verdicts.select("job_hash", "outcome"), counts)
 
@@ -78,42 +95,41 @@ def clean(
 def score(
     transaction: Transaction, as_of: datetime, rubric: Rubric = DEFAULT_RUBRIC, raw_jobs: DataFrame | None = None
 ) -> Outcome:
-    """Score the jobs whose stored score is exactly 0, from the descriptions in `raw_jobs` or in the store."""
+    """Score the jobs whose stored score is exactly 0, from the descriptions in `raw_jobs` or else in the store."""
     waiting = scoring.unscored(transaction.read(JOBS))
-    counts = {"scored": waiting.count()}
+    count = waiting.count()
     scored = waiting.limit(0)
-    if counts["scored"]:
-        if raw_jobs is None:
-            raw_jobs = transaction.read(RAW_JOBS)
-        if counts["scored"] <= BROADCAST_HASHES:
-            raw_jobs = raw_jobs.join(F.broadcast(waiting.select("job_hash")), "job_hash", "left_semi")
-        scores = scoring.with_scores(scoring.with_description(waiting, raw_jobs), rubric).select(
+    if count:
+        texts = prefilter(waiting, "job_hash", count)(transaction.read(RAW_JOBS) if raw_jobs is None else raw_jobs)
+        scores = scoring.with_scores(scoring.with_description(waiting, texts), rubric).select(
             "job_hash", F.col("total").alias("ranking_score"), F.lit(as_of).alias("updated_at")
         )
         scored = transaction.update(JOBS, scores, ["ranking_score", "updated_at"])
-    log.info("score: %s", counts)
-    return Outcome(scored.select("job_hash"), counts)
+    log.info("score: %s jobs", count)
+    return Outcome(scored.select("job_hash"), {"scored": count})
 
 
-def clean_and_score(
-    transaction: Transaction,
-    as_of: datetime,
-    rubric: Rubric = DEFAULT_RUBRIC,
-    arrivals: DataFrame | None = None,
-    raw_jobs: DataFrame | None = None,
-) -> Outcome:
-    """Finish all waiting work. The rows returned name each changed job and the `work` done on it."""
-    scored = score(transaction, as_of, rubric, raw_jobs)
-    cleaned = clean(transaction, as_of, rubric, arrivals)
-    added = cleaned.rows.filter(F.col("outcome") == "added").select("job_hash", F.lit("cleaned_and_scored").alias("work"))
-    counts = {**cleaned.counts, "scored": scored.counts["scored"] + cleaned.counts["added"]}
-    return Outcome(added.union(scored.rows.withColumn("work", F.lit("scored"))), counts)
+def combined(cleaned: Outcome, scored: Outcome) -> Outcome:
+    """The jobs changed by a scoring `clean` and a `score`, each with the `work` done on it, and their joint counts."""
+    added = cleaned.rows.filter(F.col("outcome") == "added").select("job_hash")
+    return Outcome(
+        added.withColumn("work", F.lit("cleaned_and_scored")).union(scored.rows.withColumn("work", F.lit("scored"))),
+        {**cleaned.counts, "scored": scored.counts["scored"] + cleaned.counts["added"]},
+    )
 
 
 def ingest(transaction: Transaction, postings: DataFrame, search: Search = DEFAULT_SEARCH) -> dict[str, int]:
-    """Load, clean and score the relevant postings as one run, whose clock is their newest `run_at`."""
+    """Load, clean and score the relevant postings as one run, whose clock is their newest `run_at`.
+
+    A small batch shuffles only the stored keys that it sights, unless older work is still waiting.
+    """
     as_of = instant(postings, F.max("run_at"))
     if as_of is None:
         return {}
-    loaded = load(transaction, scrapers.relevant(postings, search.titles))
-    return {**loaded.counts, **clean_and_score(transaction, as_of, search.rubric).counts}
+    was_cleaned = transaction.folders(RAW_JOBS)[-1:] == [transaction.marks.get(_CLEANED_THROUGH)]
+    sightings = scrapers.relevant(postings, search.titles)
+    narrow = prefilter(loading.valid_sightings(sightings), "job_hash", postings.count()) if was_cleaned else unfiltered
+
+    loaded = load(transaction, sightings, narrow)
+    cleaned = clean(transaction, as_of, search.rubric, narrow=narrow)
+    return loaded.counts | combined(cleaned, score(transaction, as_of, search.rubric)).counts

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import is_true
 from postingflow.operators import alerts, cleaning, funnel
 from postingflow.operators.loading import PAYLOAD
-from postingflow.operators.marts import REPORTING_COLUMNS
+from postingflow.operators.marts import REPORTING_COLUMNS, jobs_worth_browsing
 from postingflow.plans import backfill, daily, reports, stages
 from postingflow.queries.inputs import DEFAULT_AS_OF, trial_store
 from postingflow.schemas import JOBS, POSTINGS, RAW_JOBS
@@ -29,8 +29,9 @@ def _merged_raw_jobs(store: Store, loaded: stages.Outcome) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs worth browsing after the whole daily job has run on the landed responses."""
-    daily.run(data_dir, trial_store(spark, data_dir, RAW_JOBS, JOBS))
-    return _with_is_new(spark.table("fct_active_jobs"), data_dir)
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    daily.run(data_dir, store)
+    return _with_is_new(jobs_worth_browsing(store.read(JOBS)), data_dir)
 
 
 def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,7 @@ def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir)
     with store.transaction() as transaction:
         stages.ingest(transaction, read_table(spark, data_dir, POSTINGS))
-    daily.publish_views(store.read(JOBS))
-    return spark.table("fct_active_jobs")
+    return jobs_worth_browsing(store.read(JOBS))
 
 
 def scrape_and_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.functions import points
-from postingflow.operators import scoring, upkeep
-from postingflow.operators.marts import active
+from postingflow.operators import marts, scoring, upkeep
 from postingflow.operators.skew import lookup
 from postingflow.plans import daily, maintenance
 from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_store
@@ -20,14 +19,16 @@ DEFAULT_EXPIRY_CHECK = datetime(2026, 9, 15, tzinfo=UTC)
 
 def stg_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: active jobs with their reporting columns."""
-    daily.publish_views(read_table(spark, data_dir, JOBS))
-    return spark.table("stg_jobs")
+    jobs = read_table(spark, data_dir, JOBS)
+    daily.publish_views(jobs)
+    return marts.staged_jobs(jobs)
 
 
 def fct_active_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart view: active jobs that score at least 45, best first."""
-    daily.publish_views(read_table(spark, data_dir, JOBS))
-    return spark.table("fct_active_jobs")
+    jobs = read_table(spark, data_dir, JOBS)
+    daily.publish_views(jobs)
+    return marts.jobs_worth_browsing(jobs)
 
 
 def table_io(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def score_with_rubrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active jobs scored against the user's own table of roles and skills."""
     rubric = load_rubric(read_table(spark, data_dir, ROLE_RUBRICS))
     jobs, raw_jobs = jobs_and_raw_jobs(spark, data_dir)
-    return scoring.with_scores(scoring.with_description(active(jobs), raw_jobs), rubric).select(
+    return scoring.with_scores(scoring.with_description(marts.active(jobs), raw_jobs), rubric).select(
         "job_hash",
         F.col("role_type").alias("role_name"),
         points.matched_role(F.col("title"), rubric).isNull().alias("by_default"),

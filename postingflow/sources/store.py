@@ -121,12 +121,15 @@ class Transaction(Snapshot):
         """In a single write, `append` the rows whose `is_new` is true and `update` with those where it is false."""
         return self._write(table, rows, inserts=_declared(table, rows), updates=columns)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows with new keys, and set all given columns of the others."""
+    def upsert(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Add the rows with new keys, and set all given columns of the others.
+
+        A caller that has already fetched the `stored` rows of these keys can pass them in place of the whole table.
+        """
         if not self.has(table):
             return self.append(table, rows)
-        stored = self.read(table).select(*table.key, F.lit(False).alias(IS_NEW))
-        flagged = rows.join(stored, list(table.key), "left").fillna({IS_NEW: True})
+        known = (self.read(table) if stored is None else stored).select(*table.key, F.lit(False).alias(IS_NEW))
+        flagged = rows.join(known, list(table.key), "left").fillna({IS_NEW: True})
         columns = [name for name in _declared(table, rows) if name not in table.key]
         return self.merge(table, flagged, columns).drop(IS_NEW)
 

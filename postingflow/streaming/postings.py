@@ -17,6 +17,7 @@ from postingflow.functions.text import is_filled
 from postingflow.operators import alerts, history, scoring
 from postingflow.operators.loading import first_sightings, valid_sightings
 from postingflow.operators.scrapers import relevant
+from postingflow.operators.skew import prefilter
 from postingflow.plans import stages
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import ALERT_OUTBOX, JUDGED_POSTINGS, LISTING_SPELLS, RAW_JOBS, SOURCE_VOLUME
@@ -43,8 +44,9 @@ def job_alerts(
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        known = transaction.read(RAW_JOBS).select("job_hash").union(transaction.read(JUDGED_POSTINGS))
         sightings = valid_sightings(relevant(batch, search.titles))
+        narrow = prefilter(sightings, "job_hash", batch.count())
+        known = narrow(transaction.read(RAW_JOBS).select("job_hash").union(transaction.read(JUDGED_POSTINGS)))
         first = first_sightings(sightings, ["ingest_seq", "run_at", *scoring.JUDGED_COLUMNS])
         scored = scoring.with_prospective_score(first.join(known, "job_hash", "left_anti"), search.rubric)
         judged = materialize(scored.select([name for name in ALERT_OUTBOX.columns if name != "audience"]))
@@ -92,13 +94,12 @@ def listing_spells(
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        pieces = history.spell_pieces(batch, gap)
-        if transaction.has(LISTING_SPELLS):
-            pieces = materialize(pieces)
-            earlier = transaction.read(LISTING_SPELLS).join(pieces, "job_hash", "left_semi")
-            pieces = pieces.unionByName(earlier.select("job_hash", F.inline("spells")))
+        pieces = materialize(history.spell_pieces(batch, gap))
+        stored = prefilter(pieces, "job_hash")(transaction.read(LISTING_SPELLS))
+        earlier = stored.join(pieces, "job_hash", "left_semi").select("job_hash", F.inline("spells"))
         # Spells lie more than `gap` apart, so the calendar bounds a posting's list.
-        spells = F.sort_array(F.collect_list(F.struct("spell_start", "last_seen_at", "sightings")))
-        transaction.upsert(LISTING_SPELLS, history.merge_spells(pieces, gap).groupBy("job_hash").agg(spells.alias("spells")))
+        spells = F.sort_array(F.collect_list(F.struct("spell_start", "last_seen_at", "sightings"))).alias("spells")
+        merged = history.merge_spells(pieces.unionByName(earlier), gap).groupBy("job_hash").agg(spells)
+        transaction.upsert(LISTING_SPELLS, merged, stored)
 
     return sink.start(postings, store, "listing_spells", apply_batch, every)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postingflow import schemas
 from postingflow.operators import boards, feeds, responses, scrapers
-from postingflow.operators.skew import lookup
+from postingflow.operators.skew import lookup, prefilter
 from postingflow.rules import TARGET_TITLES
 from postingflow.schemas import Table
 from postingflow.session import materialize
@@ -95,7 +95,9 @@ def board_status(board_checks: DataFrame, store: Store, every: str | None = None
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         decided = boards.deciding_checks(boards.counted_checks(batch).drop("matching_jobs"))
         touched = transaction.append(schemas.BOARD_RUNS, decided)
-        weeks = transaction.read(schemas.BOARD_RUNS).join(touched, "slug", "left_semi")
-        transaction.upsert(schemas.BOARD_STATUS, boards.board_status(weeks))
+        narrow = prefilter(touched, "slug")
+        weeks = narrow(transaction.read(schemas.BOARD_RUNS)).join(touched, "slug", "left_semi")
+        stored = narrow(transaction.read(schemas.BOARD_STATUS))
+        transaction.upsert(schemas.BOARD_STATUS, boards.board_status(weeks), stored)
 
     return sink.start(board_checks, store, "board_status", apply_batch, every)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from postingflow.queries import catalog
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import assert_same_rows, duckdb_result
 
 QUERIES = catalog()
@@ -47,6 +48,19 @@ def test_query_matches_its_statement(spark, data_root, name):
     assert assert_matches_statement(spark, name, data_root / "sf0.01").num_rows > 0
 
 
+@pytest.fixture(scope="module", params=[write_odd_tables, write_empty_tables], ids=["odd", "empty"])
+def unusual_tables(request, data_root, tmp_path_factory):
+    return request.param(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_unusual_tables(spark, unusual_tables, name):
+    if name in STATED:
+        assert_matches_statement(spark, name, unusual_tables)
+    else:
+        QUERIES[name](spark, str(unusual_tables)).collect()
+
+
 @pytest.mark.parametrize("name", ["fct_active_jobs", "recent_matches", "ingest_postings"])
 def test_job_lists_come_best_first(spark, data_root, name):
     listed = [(-row.ranking_score, row.job_hash) for row in QUERIES[name](spark, str(data_root / "sf0.01")).collect()]

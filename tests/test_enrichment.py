@@ -89,7 +89,7 @@ def test_trust_model_ranks_held_out_jobs_and_scores_later_ones(spark, sample, sa
     genuine, scams = ([row["trust_score"] for row in scored if row["held_out"] and row["label"] == label] for label in ("trusted", "scam"))
     auc = sum((good > bad) + (good == bad) / 2 for good in genuine for bad in scams) / (len(genuine) * len(scams))
     assert auc >= 0.8
-    assert sample.snapshot().marks["trust_model"]["held_out"]["auc"] == pytest.approx(auc)
+    assert sample.snapshot().marks["trust_model_quality"]["auc"] == pytest.approx(auc)
 
     worst = min(scored, key=lambda row: row["trust_score"])
     with sample.transaction() as transaction:
@@ -105,7 +105,7 @@ def test_pay_model_beats_the_median_and_estimates_later_jobs(spark, sample):
     held_out = estimates[estimates.held_out].dropna()
     error = (held_out.stated_pay - held_out.estimated_pay).abs().mean()
     assert error <= 0.7 * (held_out.stated_pay - estimates[~estimates.held_out].stated_pay.median()).abs().mean()
-    assert sample.snapshot().marks["pay_model"]["held_out"]["mean_error"] == pytest.approx(error)
+    assert sample.snapshot().marks["pay_model_quality"]["mean_error"] == pytest.approx(error)
 
     newcomers = [job(1, title="Data Engineer Intern", experience_level="intern"), job(2, title="Senior Data Engineer", experience_level="senior")]
     later = dict(tuples(enrichment.apply_pay(seed(sample, jobs=newcomers)), "job_hash", "estimated_pay"))
@@ -120,12 +120,12 @@ def test_held_out_answers_influence_nothing(spark, data_root):
         return table.withColumn(column, F.when(features.is_held_out(), value).otherwise(F.col(column)))
 
     def trust_scores(records):
-        labelled = trust.with_terms(features.with_label(jobs, records), raw_jobs)
-        return tuples(trust.with_trust(labelled, trust.train(labelled)), "job_hash", "trust_score")
+        terms = trust.job_terms(features.with_label(jobs, records), raw_jobs, "label")
+        return tuples(trust.rate(terms, trust.train(terms)), "job_hash", "trust_score")
 
     def pay_estimates(table):
-        with_terms = pay.with_terms(table, raw_jobs)
-        return tuples(pay.with_estimate(with_terms, pay.train(with_terms)), "job_hash", "estimated_pay")
+        terms = pay.job_terms(table, raw_jobs)
+        return tuples(pay.estimate(terms, pay.train(terms)), "job_hash", "estimated_pay")
 
     assert trust_scores(verdicts) == trust_scores(tampered(verdicts, "classification", "scam"))
     assert pay_estimates(jobs) == pay_estimates(tampered(jobs, "salary_max", 900_000.0).withColumn("ranking_score", F.lit(1.0)))
@@ -147,8 +147,9 @@ def test_planted_scam_marks_are_found_and_listed_per_job_and_employer(spark, sto
     for number in range(300):
         is_scam = number % 10 == 0
         lure = f"{chance.choice(['Today', 'First', 'Kindly', 'Now'])}{number} wire a joining fee at once!" if is_scam else ""
-        company = "Fleece Ltd" if number % 20 == 0 else "Big Agency"
-        jobs.append(job(number, company_name=company, description=f"<p>{' '.join(chance.sample(ordinary, 2))} {lure}</p>"))
+        company, motto = ("Fleece Ltd", "Proudly spun from wool.") if number % 20 == 0 else (f"Agency {number % 3}", "")
+        description = f"<p>{' '.join(chance.sample(ordinary, 2))} {lure} {motto}</p>"
+        jobs.append(job(number, company_name=company, description=description))
         if number < 250:
             verdicts.append(dict(id=number, job_hash=jobs[-1]["job_hash"], classification="scam" if is_scam else "trusted"))
     jobs.append(job(301, company_name=None, description=None))
@@ -158,7 +159,8 @@ def test_planted_scam_marks_are_found_and_listed_per_job_and_employer(spark, sto
     assert {number for number, found in signals.items() if found} == set(range(0, 300, 10))
     assert signals[290] == ["wire a joining fee at once"]
     assert tuples(store.read(COMPANIES), "name", "scam_flags") == [
-        ("Big Agency", []), ("Fleece Ltd", ["employer: fleece ltd", "wire a joining fee at once"]),
+        ("Agency 0", []), ("Agency 1", []), ("Agency 2", []),
+        ("Fleece Ltd", ["employer: fleece ltd", "wire a joining fee at once"]),
     ]
 
 
