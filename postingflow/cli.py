@@ -133,7 +133,11 @@ def run_dashboard(call: Call) -> None:
     """Write the dashboard's figures and job cards."""
     options, search = call.options, call.search
     controls = Controls(
-        search.min_score, tuple(options.levels), options.beginner_only, options.unrestricted_only, None, search.audiences
+        min_score=search.min_score,
+        levels=tuple(options.levels),
+        beginner_only=options.beginner_only,
+        unrestricted_only=options.unrestricted_only,
+        audiences=search.audiences,
     )
     reports.refresh_dashboard(call.store, controls, search.rubric)
 
@@ -213,8 +217,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Call], None], *shared: argparse.ArgumentParser, names=None) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job)
-        added = commands.add_parser(job.__name__.removeprefix("run_"), parents=shared, help=summary, description=summary)
+        name, summary = job.__name__.removeprefix("run_"), inspect.getdoc(job)
+        added = commands.add_parser(name, parents=shared, help=summary, description=summary)
         added.set_defaults(job=job)
         if names:
             added.add_argument("name", choices=list(names), metavar="name", help=", ".join(names))

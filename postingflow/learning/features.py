@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import let, with_column_once
 from postingflow.functions.html import block_text
 from postingflow.functions.text import or_empty, words
-from postingflow.operators.scoring import with_description
+from postingflow.operators.scoring import with_description_spread
 
 TRUSTED, SCAM = "trusted", "scam"
 
@@ -28,7 +28,7 @@ def with_label(jobs: DataFrame, trust_records: DataFrame) -> DataFrame:
 
 def with_text(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     """Add the lower-cased readable `text` of each job's description; '' without one."""
-    described = with_description(jobs, raw_jobs)
+    described = with_description_spread(jobs, raw_jobs)
     return with_column_once(described, "text", F.lower(block_text(F.col("description")))).drop("description")
 
 

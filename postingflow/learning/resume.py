@@ -93,6 +93,22 @@ def _widened_profiles(documents: DataFrame, roles: int) -> DataFrame:
     return kept.select("role_no", "word", "word_rank", (F.col("weight") / length).alias("weight"))
 
 
+def _context(documents: DataFrame, profiles: DataFrame, roles: int) -> DataFrame:
+    """Per job that uses any profile word: its `cosine` with each profile, and those words as `evidence`."""
+    product = F.col("weight") / F.sqrt("length")
+    cosines = F.array(*(F.sum(F.when(F.col("role_no") == index, product)) for index in range(roles)))
+    return (
+        documents.select("job_hash", F.explode("words").alias("word"), F.size("words").alias("length"))
+        # At most PROFILE_WORDS rows per role.
+        .join(F.broadcast(profiles), "word")
+        .groupBy("job_hash")
+        .agg(
+            F.collect_list(F.struct("word_rank", "role_no", "word")).alias("evidence"),
+            cosines.cast("array<double>").alias("cosine"),
+        )
+    )
+
+
 def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFrame:
     """Per job: its best fitting `role_name`, the `resume_match_score` from 0 to 100 and the reasons for it.
 
@@ -100,20 +116,8 @@ def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> Data
     that speak for the role. A job that fits no role at all has no role name and scores 0.
     """
     documents = materialize(_documents(jobs, raw_jobs, rubric))
-    # At most PROFILE_WORDS rows per role.
-    profiles = F.broadcast(_widened_profiles(documents, len(rubric)))
-    context = (
-        documents.select("job_hash", F.explode("words").alias("word"), F.size("words").alias("length"))
-        .join(profiles, "word")
-        .groupBy("job_hash")
-        .agg(
-            F.collect_list(F.struct("word_rank", "role_no", "word")).alias("evidence"),
-            F.array(
-                *(F.sum(F.when(F.col("role_no") == no, F.col("weight") / F.sqrt("length"))) for no in range(len(rubric)))
-            ).cast("array<double>").alias("cosine"),
-        )
-    )
-    fits = F.transform("coverage", lambda share, no: F.round((share + F.coalesce(F.get("cosine", no), F.lit(0))) * 50, 2))
+    context = _context(documents, _widened_profiles(documents, len(rubric)), len(rubric))
+    fits = F.transform("coverage", lambda share, no: F.round(50 * (share + F.zeroifnull(F.get("cosine", no))), 2))
     score, role_no, role_name = F.col("resume_match_score"), F.col("role_no"), F.col("role_name")
     best = (
         documents.drop("words")

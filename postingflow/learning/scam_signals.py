@@ -96,15 +96,16 @@ def _marked_passages(tokens: Column, phrases: Sequence[str]) -> Column:
     return let(F.transform(word_runs(tokens, PHRASE_WORDS), lambda phrase: phrase.isin(*phrases)), covered_words)
 
 
-def with_signals(
+def job_signals(
     jobs: DataFrame, raw_jobs: DataFrame, discovered: DataFrame, max_signals: int = MAX_SIGNALS
 ) -> DataFrame:
-    """Set every job's `scam_signals`, judged or not. The model is the `max_signals` strongest discoveries."""
+    """Every job's `scam_signals`, judged or not. The model is the `max_signals` strongest discoveries."""
     strongest = discovered.orderBy(F.desc("strength"), "kind", "signal").take(max_signals)
     phrases, marks = ([row.signal for row in strongest if row.kind == kind] for kind in ("phrase", "trait"))
     passages = F.flatten(F.transform(_sentence_words(), lambda tokens: _marked_passages(tokens, phrases)))
     signals = F.concat(passages, F.filter(traits(), lambda trait: trait.isin(*marks)))
-    return with_text(jobs, raw_jobs).withColumn("scam_signals", F.sort_array(F.array_distinct(signals)))
+    listed = F.sort_array(F.array_distinct(signals)).alias("scam_signals")
+    return with_text(jobs, raw_jobs).select("job_hash", "company_name", listed)
 
 
 def employer_flags(signalled: DataFrame, min_share: float = EMPLOYER_SHARE) -> DataFrame:

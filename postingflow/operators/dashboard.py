@@ -1,7 +1,6 @@
 """The lists, cards and figures of the dashboard, computed for every setting of its role control at once."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,7 +217,9 @@ def facets(jobs: DataFrame, audiences: tuple[rules.Audience, ...] = rules.DEFAUL
     }
     cells = active(jobs).filter(F.col("ranking_score") >= 0).withColumns(passed).groupBy(*passed).count()
     zeros = jobs.sparkSession.range(1).withColumns({**possible, "count": F.lit(0)}).drop("id")
-    spread = reduce(lambda rows, control: rows.withColumn(control, F.explode(control)), passed, cells.unionByName(zeros))
+    spread = cells.unionByName(zeros)
+    for control in passed:
+        spread = spread.withColumn(control, F.explode(control))
 
     switches = [control for control in passed if control != "min_score"]
     from_the_top = Window.partitionBy(*switches).orderBy(F.desc("min_score"))

@@ -31,7 +31,8 @@ def duplicate_clusters(jobs: DataFrame) -> DataFrame:
     Jobs are one vacancy if a chain of equal urls, or of equal title, employer and location, connects them.
     """
     title, employer = fold(F.col("title")), employer_key(F.col("company_name"))
-    listing = F.struct(title.alias("title"), employer.alias("employer"), fold(or_empty(F.col("location"))).alias("place"))
+    place = fold(or_empty(F.col("location")))
+    listing = F.struct(title.alias("title"), employer.alias("employer"), place.alias("place"))
     keyed = materialize(
         jobs.select(
             "job_hash",

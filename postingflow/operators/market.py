@@ -96,11 +96,12 @@ def skill_pairs(skilled: DataFrame) -> DataFrame:
     )
     # A skill paired with itself counts the jobs that have it.
     alone = F.when(F.col("skill_a") == F.col("skill_b"), F.struct("skill_a", "jobs_both"))
+    per_skill = F.map_from_entries(F.collect_list(alone).over(Window.partitionBy("role_type")))
     jobs_with = F.col("jobs_with")
     jobs_a, jobs_b = jobs_with[F.col("skill_a")], jobs_with[F.col("skill_b")]
     lift = F.col("jobs_both").cast("double") * jobs_with[_ANY_SKILL] / (jobs_a.cast("double") * jobs_b)
     return (
-        together.withColumn("jobs_with", F.map_from_entries(F.collect_list(alone).over(Window.partitionBy("role_type"))))
+        together.withColumn("jobs_with", per_skill)
         .filter((F.col("skill_a") != _ANY_SKILL) & (F.col("skill_a") != F.col("skill_b")))
         .withColumns({"jobs_a": jobs_a, "jobs_b": jobs_b, "lift": lift})
         .drop("jobs_with")

@@ -26,7 +26,10 @@ def top_k(rows: DataFrame, name: str, k: int, order: Order, group: Sequence[str]
 
 
 def with_row_number(rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1 in `order`."""
+    """Number the rows of each group, or of the whole table, from 1 in `order`.
+
+    The rows are sorted across partitions, and only each partition's size is collected.
+    """
     sort = [*group, *order]
     placed = materialize(
         rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn(name, F.monotonically_increasing_id())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from postingflow.functions.columns import with_column_once
 from postingflow.functions.identity import employer_key
+from postingflow.operators.scoring import with_description_spread
 from postingflow.operators.skew import lookup
 from postingflow.session import materialize
 
@@ -41,7 +42,7 @@ _ROUNDING_SLACK = 1e-9
 def _shingle_sets(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     """Each eligible job's word triples as hashes. The employer is hashed in, so different employers share none."""
     named = jobs.select("job_hash", "id", employer_key(F.col("company_name")).alias("employer")).dropna()
-    described = named.join(raw_jobs.select("job_hash", "description"), "job_hash")
+    described = with_description_spread(named, raw_jobs)
     words = F.col("words")
     triples = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
@@ -66,25 +67,25 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
     return copies.select("id", "original_job_id", F.lit(1.0).alias("duplicate_confidence"))
 
 
-def _buckets(width: int) -> Column:
-    def bucket(band: Column) -> Column:
-        permuted = F.transform("shingles", lambda shingle: F.xxhash64(shingle.bitwiseXOR(band)))
-        return F.xxhash64(F.slice(F.sort_array(permuted), 1, width))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(_BANDS)).cast("array<bigint>"), bucket)
+def _bucket(band: Column, width: int) -> Column:
+    permuted = F.transform("shingles", lambda shingle: F.xxhash64(shingle.bitwiseXOR(band)))
+    return F.xxhash64(F.slice(F.sort_array(permuted), 1, width))
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """(`bucket`, `id`) for the buckets of more than one text, with each bucket's `earliest` id and `members`."""
-    wide = _buckets(_BAND_WIDTH)
-    buckets = F.when(F.size("shingles") < _TINY_SET, F.concat(wide, _buckets(_TINY_BAND_WIDTH))).otherwise(wide)
-    placed = materialize(texts.select("id", buckets.alias("buckets"))).select("id", F.explode("buckets").alias("bucket"))
+    # Spelled out band by band, the sorts run as generated code; inside a lambda they would be interpreted.
+    wide = F.array(*(_bucket(F.lit(band), _BAND_WIDTH) for band in range(_BANDS)))
+    narrow = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: _bucket(band, _TINY_BAND_WIDTH))
+    buckets = F.concat(wide, F.when(F.size("shingles") < _TINY_SET, narrow).otherwise(F.array()))
+    signatures = materialize(texts.select("id", buckets.alias("buckets")))
+    placed = signatures.select("id", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.min("id").alias("earliest"), F.count("*").alias("members"))
     return lookup(placed, sizes.filter(F.col("members") > 1), ["bucket"])
 
 
 def _best_matches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Check (`id`, `partner`) pairs in full, and keep each text's most similar earlier partner that is similar enough."""
+    """Check (`id`, `partner`) pairs in full, and keep each text's best earlier partner if it is similar enough."""
     pairs = candidates.filter(F.col("partner") < F.col("id")).select("id", "partner").distinct()
     own = lookup(pairs, texts.select("id", "shingles"), ["id"])
     both = lookup(own, texts.select(F.col("id").alias("partner"), F.col("shingles").alias("others")), ["partner"])

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import first_case, is_true, with_column_once
+from postingflow.functions.columns import first_case, let, with_column_once
 from postingflow.functions.html import block_text
 from postingflow.functions.text import sentences
 from postingflow.rules import DEFAULT_RUBRIC
@@ -35,7 +35,7 @@ _SECTION_NAMES = (
     r"nice.to.haves?|good to have|bonus (?:points|skills)|preferred(?: \w+)?|desirable|requirements|qualifications"
     r"|must.haves?|responsibilities|benefits|the (?:work|role)|about [\w ]{1,30}|what (?:you|we)[\w'’ ]{1,30}"
 )
-_BEFORE_HEADING = rf"\n(?=\h*+(?:[^\n:]{{1,60}}+:|{_SECTION_NAMES})\h*+\n)"
+_HEADING = rf"\h*+(?:[^\n:]{{1,60}}+:|{_SECTION_NAMES})\h*+\n"
 
 _SPONSORSHIP = r"\bsponsorship\b|\bsponsor\w*\b.{0,40}\b(?:visa|permit)|\b(?:visa|permit)s?\b.{0,40}\bsponsor"
 _NEGATION = r"\b(?:no|not|cannot|never|unable|unavailable|without)\b|n['’]t\b"
@@ -69,16 +69,19 @@ def named_skills(lowered: Column, skills: Iterable[str]) -> Column:
 
 
 def _statements(lowered: Column) -> Column:
-    """The text's sentences, each with whether it or the heading above it makes its skills optional."""
+    """The text's sentences, each with whether its skills are 'required', 'preferred' or 'unneeded'."""
+
+    def statement(text: Column, under_optional_heading: Column) -> Column:
+        is_optional = under_optional_heading | text.rlike(_OPTIONAL)
+        need = F.when(text.rlike(_UNNEEDED), "unneeded").when(is_optional, "preferred").otherwise("required")
+        return F.struct(text.alias("text"), need.alias("need"))
 
     def of_section(section: Column) -> Column:
-        heading = F.regexp_extract(section, rf"\A\h*+([^\n:]{{1,60}}+:|{_SECTION_NAMES})\h*+\n", 1)
-        return F.transform(
-            sentences(section),
-            lambda text: F.struct(text.alias("text"), (heading.rlike(_OPTIONAL) | text.rlike(_OPTIONAL)).alias("optional")),
-        )
+        is_optional = F.regexp_extract(section, rf"\A{_HEADING}", 0).rlike(_OPTIONAL)
+        return let(is_optional, lambda flag: F.transform(sentences(section), lambda text: statement(text, flag)))
 
-    return F.flatten(F.transform(F.split(lowered, _BEFORE_HEADING), of_section))
+    sections = F.split(F.regexp_replace(lowered, rf"\n(?={_HEADING})", "\f"), "\f")
+    return F.flatten(F.transform(sections, of_section))
 
 
 def _visa_stance(statements: Column, lowered: Column) -> Column:
@@ -107,14 +110,14 @@ def with_requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS
     skills = tuple(skills)
     text, statements = F.col("plain_text"), F.col("statements")
 
-    def skills_that_are(optional: bool) -> Column:
-        chosen = F.filter(statements, lambda one: (one["optional"] == optional) & ~one["text"].rlike(_UNNEEDED))
+    def skills_that_are(need: str) -> Column:
+        chosen = F.filter(statements, lambda statement: statement["need"] == need)
         return named_skills(F.array_join(chosen["text"], "\n"), skills)
 
     plain = with_column_once(described, "plain_text", block_text(F.col("description")))
     read = with_column_once(plain, "statements", _statements(F.lower(text))).withColumns(
         {
-            "required_skills": skills_that_are(optional=False),
+            "required_skills": skills_that_are("required"),
             "visa_stance": _visa_stance(statements, F.lower(text)),
             "residence_requirement": F.nullif(F.regexp_extract(text, _RESIDENCE, 1), F.lit("")),
             "stated_zone": F.nullif(F.regexp_extract(text, _STATED_ZONE, 0), F.lit("")),
@@ -124,8 +127,8 @@ def with_requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS
     implied = first_case((F.col("residence_requirement") == name, zone) for name, zone in COUNTRY_ZONES.items())
     return read.withColumns(
         {
-            "preferred_skills": F.array_except(skills_that_are(optional=True), "required_skills"),
-            "visa_sponsorship": is_true(F.col("visa_stance") == "offered"),
+            "preferred_skills": F.array_except(skills_that_are("preferred"), "required_skills"),
+            "visa_sponsorship": F.col("visa_stance") == "offered",
             "timezone_requirement": F.coalesce(stated, implied),
             "timezone_basis": F.when(stated.isNotNull(), "stated").when(implied.isNotNull(), "residence"),
         }

@@ -10,6 +10,7 @@ from postingflow.functions.identity import stored_location
 from postingflow.functions.text import is_filled, or_empty
 from postingflow.operators import cleaning
 from postingflow.rules import DEFAULT_RUBRIC, Rubric
+from postingflow.session import spread
 
 # The posting columns that decide whether a posting becomes a job, and with what score.
 JUDGED_COLUMNS = ("source", "title", "company", "location", "salary_raw", "description", "url")
@@ -22,6 +23,11 @@ def with_description(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     return jobs.join(texts, "job_hash", "left").withColumn("description", description).drop("has_raw_row")
 
 
+def with_description_spread(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
+    """`with_description` for jobs that go on to parse the text, which is worth all cores even for a small table."""
+    return with_description(spread(jobs, ["job_hash"], raw_jobs.select("description")), raw_jobs)
+
+
 def with_skills(rows: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Add `role_type`, the role's `skills` found in `title` and raw `description`, and their `skill_score`.
 
@@ -37,11 +43,13 @@ def with_skills(rows: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
 
 def with_scores(described_jobs: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Add what `with_skills` adds, `experience_score`, `quality_score` and their `total` out of 100."""
-    parts = with_skills(described_jobs, rubric).withColumns(
-        {"experience_score": points.experience_points(F.col("experience_level")), "quality_score": points.quality_points()}
-    )
     total = F.col("skill_score") + F.col("experience_score") + F.col("quality_score")
-    return parts.withColumn("total", total.cast("double"))
+    return (
+        with_skills(described_jobs, rubric)
+        .withColumn("experience_score", points.experience_points(F.col("experience_level")))
+        .withColumn("quality_score", points.quality_points())
+        .withColumn("total", total.cast("double"))
+    )
 
 
 def unscored(jobs: DataFrame) -> DataFrame:

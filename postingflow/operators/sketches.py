@@ -59,11 +59,12 @@ def pay_by_skill(postings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFr
     pay = midpoint(F.col("salary_min"), F.col("salary_max"))
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     estimates = F.percentile_approx(pay, list(quantiles.values()), _QUANTILE_ACCURACY)
+    named = [estimates[index].alias(name) for index, name in enumerate(quantiles)]
     return (
         with_skills(first.filter(pay.isNotNull()), search.rubric)
         .withColumn("skill", F.explode("skills"))
         .groupBy("salary_currency", "role_type", "skill")
-        .agg(F.count("*").alias("posting_count"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("posting_count"), *named)
     )
 
 
@@ -89,4 +90,5 @@ def heavy_employers(postings: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.sum("rows").alias("total_sightings"),
     )
     top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)).alias("company", "sightings")
-    return merged.select(top, "total_sightings").filter(F.col("sightings") >= F.col("total_sightings") * 0.75 * min_share)
+    cut = F.col("total_sightings") * min_share * 0.75
+    return merged.select(top, "total_sightings").filter(F.col("sightings") >= cut)

@@ -56,7 +56,7 @@ def read_requirements(store: Store, skills: Iterable[str] = requirements.KNOWN_S
     """Fill each job's required and preferred skills, visa sponsorship and time zone."""
     stored = ["required_skills", "preferred_skills", "visa_sponsorship", "timezone_requirement"]
     with store.transaction() as transaction:
-        described = scoring.with_description(transaction.read(JOBS), transaction.read(RAW_JOBS))
+        described = scoring.with_description_spread(transaction.read(JOBS), transaction.read(RAW_JOBS))
         found = requirements.with_requirements(described, skills).select(
             "job_hash", *stored, "visa_stance", "residence_requirement", "timezone_basis"
         )
@@ -75,8 +75,8 @@ def flag_scams(trust_records: DataFrame, store: Store) -> DataFrame:
     with store.transaction() as transaction:
         jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
         discovered = scam_signals.discover(jobs, raw_jobs, trust_records)
-        signalled = scam_signals.with_signals(jobs, raw_jobs, discovered)
-        signals = transaction.update(JOBS, signalled.select("job_hash", "company_name", "scam_signals"), ["scam_signals"])
+        signalled = scam_signals.job_signals(jobs, raw_jobs, discovered)
+        signals = transaction.update(JOBS, signalled, ["scam_signals"])
         flagged = companies.company_dimension(jobs).join(scam_signals.employer_flags(signals), "company_name")
         flags = _write_companies(transaction, flagged).select("company_name", "scam_flags")
     per_job = lookup(signals, flags, ["company_name"], "left")

@@ -36,7 +36,8 @@ def adopt_tables(input_dir: str, store: Store, *tables: Table) -> None:
 def rescore(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Bring the scored jobs in line with a changed rubric, and return the changes."""
     with store.transaction() as transaction:
-        changes = scoring.score_changes(transaction.read(JOBS), transaction.read(RAW_JOBS), search.rubric, search.min_score)
+        jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
+        changes = scoring.score_changes(jobs, raw_jobs, search.rubric, search.min_score)
         cells = {"ranking_score": F.col("new_score"), "updated_at": F.lit(as_of)}
         return transaction.update(JOBS, changes.withColumns(cells), list(cells)).drop(*cells)
 

@@ -16,7 +16,9 @@ from postingflow.session import materialize
 from postingflow.sources.store import Store
 
 
-def refresh_dashboard(store: Store, controls: Controls = DEFAULT_CONTROLS, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+def refresh_dashboard(
+    store: Store, controls: Controls = DEFAULT_CONTROLS, rubric: Rubric = DEFAULT_RUBRIC
+) -> DataFrame:
     """Store the dashboard's figures and job cards in one commit, and return the figures.
 
     Descriptions are read once, into a few facts per job from which every panel is computed.
@@ -41,15 +43,15 @@ def snapshot_trends(store: Store, snapshot_date: date, rubric: Rubric = DEFAULT_
     """Store one date's skill demand, in place of any earlier snapshot of that date."""
     with store.transaction() as transaction:
         skilled = market.job_skills(active(transaction.read(JOBS)), transaction.read(RAW_JOBS), rubric)
-        return transaction.replace_where(
-            schemas.TREND_SNAPSHOTS, F.col("snapshot_date") == snapshot_date, market.trend_snapshot(skilled, snapshot_date)
-        )
+        snapshot = market.trend_snapshot(skilled, snapshot_date)
+        return transaction.replace_where(schemas.TREND_SNAPSHOTS, F.col("snapshot_date") == snapshot_date, snapshot)
 
 
 def log_runs(postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Store what each run of `postings` brings to the raw table as it stands, so call this before loading them."""
     with store.transaction() as transaction:
-        return transaction.upsert(schemas.RUN_LOGS, funnel.run_logs(postings, transaction.read(RAW_JOBS), search.titles))
+        logs = funnel.run_logs(postings, transaction.read(RAW_JOBS), search.titles)
+        return transaction.upsert(schemas.RUN_LOGS, logs)
 
 
 def record_versions(postings: DataFrame, store: Store) -> DataFrame:

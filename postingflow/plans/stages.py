@@ -36,6 +36,13 @@ def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
+def _report(transaction: Transaction, step: str, counts: dict[str, int]) -> dict[str, int]:
+    """Log a step's counts and keep them with its commit."""
+    log.info("%s: %s", step, counts)
+    transaction.marks[f"{step}_counts"] = counts
+    return counts
+
+
 def load(transaction: Transaction, postings: DataFrame, narrow: Prefilter = unfiltered) -> Outcome:
     """Merge sightings into the raw table. Every one of them counts as inserted, updated or skipped.
 
@@ -45,8 +52,7 @@ def load(transaction: Transaction, postings: DataFrame, narrow: Prefilter = unfi
     changes = loading.with_new_ids(loading.raw_changes(postings, narrow(raw_jobs)), raw_jobs)
     written = transaction.merge(RAW_JOBS, changes, ["scraped_at", "is_processed"])
     counts = written.agg(*loading.change_counts()).first().asDict()
-    log.info("load: %s", counts)
-    return Outcome(written.filter(F.col("is_new").isNotNull()), counts)
+    return Outcome(written.filter(F.col("is_new").isNotNull()), _report(transaction, "load", counts))
 
 
 def _add_jobs(transaction: Transaction, accepted: DataFrame, rubric: Rubric | None) -> None:
@@ -88,8 +94,7 @@ def clean(
         # Ids rise with every load, so this bound lets the scan skip the files of all earlier ones.
         payloads = raw_jobs.filter(F.col("id") >= lowest_id).drop("scraped_at", "is_processed")
         _add_jobs(transaction, payloads.join(added, "job_hash"), rubric)
-    log.info("clean: %s", counts)
-    return Outcome(verdicts.select("job_hash", "outcome"), counts)
+    return Outcome(verdicts.select("job_hash", "outcome"), _report(transaction, "clean", counts))
 
 
 def score(
@@ -105,8 +110,7 @@ def score(
             "job_hash", F.col("total").alias("ranking_score"), F.lit(as_of).alias("updated_at")
         )
         scored = transaction.update(JOBS, scores, ["ranking_score", "updated_at"])
-    log.info("score: %s jobs", count)
-    return Outcome(scored.select("job_hash"), {"scored": count})
+    return Outcome(scored.select("job_hash"), _report(transaction, "score", {"scored": count}))
 
 
 def combined(cleaned: Outcome, scored: Outcome) -> Outcome:

@@ -36,7 +36,8 @@ def refresh(
 ) -> DataFrame:
     """Replace the verified list and the watch list in one commit, and return every run's ranked watch list."""
     verified = materialize(boards.verified_boards(company_slugs, board_checks, titles))
-    ranked = boards.with_list_rank(boards.relevant_boards(verified)).withColumn("is_current", _is_newest_run(board_checks))
+    relevant = boards.relevant_boards(verified)
+    ranked = boards.with_list_rank(relevant).withColumn("is_current", _is_newest_run(board_checks))
     with store.transaction() as transaction:
         _write_verified(transaction, verified, board_checks)
         transaction.replace(WATCHED_BOARDS, ranked.filter("is_current").select(*WATCHED_BOARDS.columns))

@@ -3,7 +3,8 @@
 from postingflow.queries import rules_sql as sql
 
 RECENT_MATCHES = f"""
-    SELECT job_hash, title, company_name, location, ranking_score, experience_level, salary_min, salary_max, url, source,
+    SELECT job_hash, title, company_name, location, ranking_score, experience_level, salary_min, salary_max, url,
+        source,
         beginner_friendly
     FROM jobs WHERE is_active AND ranking_score >= 45 AND created_at >= {sql.AS_OF} - INTERVAL 24 HOURS
     ORDER BY ranking_score DESC, job_hash"""
@@ -11,7 +12,8 @@ RECENT_MATCHES = f"""
 
 def _ranked(jobs: str, lists: str) -> str:
     return f"""(
-        SELECT *, CAST(row_number() OVER (PARTITION BY {lists} ORDER BY ranking_score DESC, job_hash) AS INTEGER) AS alert_rank,
+        SELECT *, CAST(row_number() OVER (PARTITION BY {lists} ORDER BY ranking_score DESC, job_hash) AS INTEGER)
+            AS alert_rank,
             count(*) OVER (PARTITION BY {lists}) AS matched
         FROM (SELECT *, unnest({sql.AUDIENCES}) AS audience FROM ({jobs})))"""
 
@@ -26,9 +28,11 @@ TOP_ALERTS = f"""
 
 DAILY_DIGEST = rf"""
     SELECT audience, matched, count(*) AS listed, matched || ' ' || audience || ' jobs found today (Aug 31)' AS subject,
-        e'job digest - August 31, 2026\n\nhi reader, here are today''s top ' || audience || e' matches.\n\n' || string_agg(
+        e'job digest - August 31, 2026\n\nhi reader, here are today''s top ' || audience || e' matches.\n\n'
+            || string_agg(
             title || ' - ' || coalesce(company_name, 'None') || e'\nlocation: ' || coalesce(location, 'None')
-                || e'\nscore: ' || CAST(trunc(ranking_score) AS BIGINT) || e'/100\napply: ' || coalesce(url, 'None') || e'\n\n',
+                || e'\nscore: ' || CAST(trunc(ranking_score) AS BIGINT) || e'/100\napply: ' || coalesce(url, 'None')
+                    || e'\n\n',
             '' ORDER BY alert_rank) AS body
     FROM {_TODAY} WHERE alert_rank <= 20 GROUP BY audience, matched"""
 

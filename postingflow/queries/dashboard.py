@@ -19,8 +19,9 @@ def ranked_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_jobs(spark: SparkSession, data_dir: str, controls: Controls = DEFAULT_CONTROLS) -> DataFrame:
     """The jobs that pass the controls, numbered best first."""
     shown = ("title", "company_name", "location", "experience_level", "ranking_score", "url")
-    matching = dashboard.matching_jobs(read_table(spark, data_dir, JOBS), controls).select("role_filter", "job_hash", *shown)
-    return dashboard.with_list_rank(matching).select("role_filter", "job_hash", "list_rank", *shown)
+    matching = dashboard.matching_jobs(read_table(spark, data_dir, JOBS), controls)
+    ranked = dashboard.with_list_rank(matching.select("role_filter", "job_hash", *shown))
+    return ranked.select("role_filter", "job_hash", "list_rank", *shown)
 
 
 def job_cards(spark: SparkSession, data_dir: str) -> DataFrame:

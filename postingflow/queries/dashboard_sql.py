@@ -9,19 +9,23 @@ _PER_FILTER = f"(SELECT *, unnest(['all'] || {sql.AUDIENCES}) AS role_filter FRO
 
 def _bars(counts: str, label: str) -> str:
     return f"""
-        SELECT *, CAST(row_number() OVER (PARTITION BY role_filter ORDER BY job_count DESC, {label}) AS INTEGER) AS list_rank,
-            CAST(round_even(job_count / max(job_count) OVER (PARTITION BY role_filter) * 100, 0) AS INTEGER) AS bar_percent
+        SELECT *, CAST(row_number() OVER (PARTITION BY role_filter ORDER BY job_count DESC, {label}) AS INTEGER)
+            AS list_rank,
+            CAST(round_even(job_count / max(job_count) OVER (PARTITION BY role_filter) * 100, 0) AS INTEGER)
+                AS bar_percent
         FROM ({counts}) QUALIFY list_rank <= 8"""
 
 
 RANKED_JOBS = f"""
-    SELECT job_hash, row_number() OVER (ORDER BY ranking_score DESC NULLS LAST, job_hash) AS list_rank, title, company_name,
+    SELECT job_hash, row_number() OVER (ORDER BY ranking_score DESC NULLS LAST, job_hash) AS list_rank, title,
+        company_name,
         location, ranking_score, experience_level, source, salary_min, salary_max, beginner_friendly, url, posted_at,
         description, {sql.UNRESTRICTED} AS unrestricted, {sql.WARNING} AS has_warning
     FROM {sql.described()} WHERE is_active"""
 
 BROWSE_JOBS = f"""
-    SELECT role_filter, job_hash, row_number() OVER (PARTITION BY role_filter ORDER BY ranking_score DESC, job_hash) AS list_rank,
+    SELECT role_filter, job_hash,
+        row_number() OVER (PARTITION BY role_filter ORDER BY ranking_score DESC, job_hash) AS list_rank,
         title, company_name, location, experience_level, ranking_score, url
     FROM {_PER_FILTER} WHERE ranking_score >= 45 AND lower(experience_level) IN ('junior', 'mid')"""
 
@@ -34,11 +38,13 @@ JOB_CARDS = f"""
     FROM ({RANKED_JOBS}) WHERE ranking_score IS NOT NULL"""
 
 HEADER_COUNTS = """
-    SELECT count(*) AS total, (SELECT count(*) FROM (SELECT DISTINCT company_name FROM jobs WHERE is_active)) AS companies
+    SELECT count(*) AS total, (SELECT count(*) FROM (SELECT DISTINCT company_name FROM jobs WHERE is_active))
+        AS companies
     FROM jobs WHERE is_active"""
 
 KPI_READOUTS = f"""
-    SELECT role_filter, (SELECT total FROM ({HEADER_COUNTS})) AS total, (SELECT companies FROM ({HEADER_COUNTS})) AS companies,
+    SELECT role_filter, (SELECT total FROM ({HEADER_COUNTS})) AS total,
+        (SELECT companies FROM ({HEADER_COUNTS})) AS companies,
         (SELECT count(*) FROM ({BROWSE_JOBS}) b WHERE b.role_filter = f.role_filter) AS matched,
         (SELECT count(*) FROM jobs WHERE is_active AND ranking_score >= 60) AS strong,
         (SELECT count(*) FROM jobs WHERE is_active AND beginner_friendly) AS entry_level,
@@ -68,7 +74,8 @@ SHARE_OF_MAX = f"""
 
 FILTER_FACETS = f"""
     WITH by_score AS (SELECT *, CAST(unnest(range(101)) AS INTEGER) AS min_score FROM {_ROLE_FILTERS}),
-        by_level AS (SELECT *, unnest(['any', 'intern', 'junior', 'mid', 'senior', 'manager']) AS level_filter FROM by_score),
+        by_level AS (SELECT *, unnest(['any', 'intern', 'junior', 'mid', 'senior', 'manager']) AS level_filter
+            FROM by_score),
         by_beginner AS (SELECT *, unnest([false, true]) AS beginner_only FROM by_level),
         controls AS (SELECT *, unnest([false, true]) AS unrestricted_only FROM by_beginner)
     SELECT c.*, count(*) FILTER (

@@ -28,7 +28,8 @@ def verified_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checked board with a target role, candidate or not, and its job counts per weekly run."""
-    return boards.relevant_boards(boards.deciding_checks(boards.counted_checks(read_table(spark, data_dir, BOARD_CHECKS))))
+    counted = boards.counted_checks(read_table(spark, data_dir, BOARD_CHECKS))
+    return boards.relevant_boards(boards.deciding_checks(counted))
 
 
 def refresh_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ DECIDING_CHECKS = f"""(
     ))"""
 
 CLEAN_COMPANY_SLUGS = """
-    SELECT DISTINCT slug FROM company_slugs WHERE length(slug) BETWEEN 2 AND 40 AND NOT regexp_full_match(slug, '[0-9]+')"""
+    SELECT DISTINCT slug FROM company_slugs
+    WHERE length(slug) BETWEEN 2 AND 40 AND NOT regexp_full_match(slug, '[0-9]+')"""
 
 VERIFIED_COMPANIES = f"""
-    SELECT run_at, slug, check_seq, total_jobs FROM {DECIDING_CHECKS} WHERE total_jobs > 0 AND slug IN ({CLEAN_COMPANY_SLUGS})"""
+    SELECT run_at, slug, check_seq, total_jobs FROM {DECIDING_CHECKS}
+    WHERE total_jobs > 0 AND slug IN ({CLEAN_COMPANY_SLUGS})"""
 
 COMPANY_RELEVANCE = f"SELECT run_at, slug, total_jobs, matching_jobs FROM {DECIDING_CHECKS} WHERE matching_jobs > 0"
 
@@ -29,10 +31,12 @@ REFRESH_COMPANIES = f"""
 
 WATCH_LIST_CHANGES = f"""
     WITH newer AS ({REFRESH_COMPANIES}), older AS (
-        SELECT (SELECT min(run_at) FROM board_checks c WHERE c.run_at > n.run_at) AS run_at, slug, matching_jobs FROM newer n
+        SELECT (SELECT min(run_at) FROM board_checks c WHERE c.run_at > n.run_at) AS run_at, slug, matching_jobs
+        FROM newer n
         UNION ALL SELECT (SELECT min(run_at) FROM board_checks), slug, max(matching_jobs) FROM watch_list GROUP BY slug
     )
-    SELECT run_at, slug, CASE WHEN o.slug IS NULL THEN 'added' WHEN n.slug IS NULL THEN 'dropped' ELSE 'kept' END AS movement,
+    SELECT run_at, slug, CASE WHEN o.slug IS NULL THEN 'added' WHEN n.slug IS NULL THEN 'dropped'
+        ELSE 'kept' END AS movement,
         o.matching_jobs AS matching_before, n.matching_jobs AS matching_now
     FROM newer n FULL JOIN (FROM older WHERE run_at IS NOT NULL) o USING (run_at, slug)"""
 
@@ -44,7 +48,8 @@ BOARD_YIELD = f"""
     SELECT slug, (SELECT count(DISTINCT run_at) FROM polls WHERE feed_key = slug) AS runs_polled,
         (SELECT count(DISTINCT run_at) FROM polls WHERE feed_key = slug AND sound) AS runs_answered,
         (SELECT count(*) FROM listed WHERE feed_key = slug) AS relevant_postings,
-        (SELECT count(*) FROM listed WHERE feed_key = slug AND job_hash NOT IN (SELECT job_hash FROM raw_jobs)) AS new_postings
+        (SELECT count(*) FROM listed WHERE feed_key = slug AND job_hash NOT IN (SELECT job_hash FROM raw_jobs))
+            AS new_postings
     FROM (SELECT DISTINCT slug FROM watch_list)"""
 
 COMPANY_LISTS_IO = """

@@ -17,7 +17,8 @@ def job_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trust_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's trust score and class, learned from the verdicts on other jobs."""
-    return enrichment.train_trust(read_table(spark, data_dir, TRUST_RECORDS), trial_store(spark, data_dir, RAW_JOBS, JOBS))
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    return enrichment.train_trust(read_table(spark, data_dir, TRUST_RECORDS), store)
 
 
 def scam_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def scam_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scam_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks of a scam that each job carries, and those that are typical of its employer."""
-    return enrichment.flag_scams(read_table(spark, data_dir, TRUST_RECORDS), trial_store(spark, data_dir, RAW_JOBS, JOBS))
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    return enrichment.flag_scams(read_table(spark, data_dir, TRUST_RECORDS), store)
 
 
 def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def normalize_remotive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_wfhng(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postings of the regional board in the common columns."""
-    return landed_once(feeds.parse_wfhng(_pages(spark, data_dir))).select(*_PLACE, *_TEXT_COLUMNS, "posted_at", "is_remote")
+    postings = landed_once(feeds.parse_wfhng(_pages(spark, data_dir)))
+    return postings.select(*_PLACE, *_TEXT_COLUMNS, "posted_at", "is_remote")
 
 
 def watched_boards(spark: SparkSession, data_dir: str) -> DataFrame:

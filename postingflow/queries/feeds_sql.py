@@ -40,13 +40,16 @@ _OBJECTS = rf"""(
             WHEN regexp_full_match(json_extract(element, '$.pubDate'), '-?[1-9]\d*|"\d+"') AND seconds < 253402300800
             THEN to_timestamp(seconds) END
         WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST(written || ' 00:00:00Z' AS TIMESTAMPTZ)
-        WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?') THEN TRY_CAST(written || 'Z' AS TIMESTAMPTZ)
-        WHEN source <> 'wfhng' AND regexp_full_match(written, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?')
+            THEN TRY_CAST(written || 'Z' AS TIMESTAMPTZ)
+        WHEN source <> 'wfhng' AND regexp_full_match(written,
+            '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
             THEN TRY_CAST(written AS TIMESTAMPTZ)
         END AS posted_at
     FROM (
         SELECT *, TRY_CAST(json_extract_string(element, '$.pubDate') AS BIGINT) AS seconds,
-            CASE source WHEN 'greenhouse' THEN {text_field("updated_at")} WHEN 'remotive' THEN {text_field("publication_date")}
+            CASE source WHEN 'greenhouse' THEN {text_field("updated_at")} WHEN 'remotive'
+                THEN {text_field("publication_date")}
                 ELSE {text_field("date_gmt")} END AS written
         FROM {_ELEMENTS}
         WHERE element IS NOT NULL AND source IN ('greenhouse', 'himalayas', 'remotive', 'wfhng')
@@ -74,9 +77,11 @@ HIMALAYAS_POSTINGS = _postings(
     "himalayas",
     f"""{strip(text_field("title"))} AS title, {strip(text_field("companyName"))} AS company,
     {strip(f"coalesce(nullif({text_field('applicationLink')}, ''), {text_field('guid')})")} AS url,
-    if(json_array_length(element, '$.locationRestrictions') > 0, {_joined("locationRestrictions[*]")}, 'Worldwide') AS location,
+    if(json_array_length(element, '$.locationRestrictions') > 0, {_joined("locationRestrictions[*]")}, 'Worldwide')
+        AS location,
     if(TRY_CAST((element ->> 'minSalary') AS DOUBLE) <> 0 AND TRY_CAST((element ->> 'maxSalary') AS DOUBLE) <> 0,
-        (element ->> 'minSalary') || '-' || (element ->> 'maxSalary') || ' ' || coalesce({text_field("currency")}, 'USD'),
+        (element ->> 'minSalary') || '-' || (element ->> 'maxSalary') || ' '
+            || coalesce({text_field("currency")}, 'USD'),
         '') AS salary_raw,
     {_joined("categories[*]")} AS skills_raw, {_copied("description")} AS description,
     {_copied("employmentType")} AS employment_type, true AS is_remote""",
@@ -89,7 +94,8 @@ _ALL_CATEGORIES = _postings(
     {_copied("salary")} AS salary_raw, {_joined("tags[*]")} AS skills_raw, {_copied("description")} AS description,
     true AS is_remote""",
 )
-REMOTIVE_POSTINGS = f"(FROM {_ALL_CATEGORIES} WHERE feed_key IN ('data', 'software-development', 'devops', 'engineering'))"
+REMOTIVE_POSTINGS = f"""
+    (FROM {_ALL_CATEGORIES} WHERE feed_key IN ('data', 'software-development', 'devops', 'engineering'))"""
 
 WFHNG_POSTINGS = _postings(
     "wfhng",
@@ -158,7 +164,8 @@ POSTED_TIMESTAMPS = f"SELECT page_seq, position, source, posted_at FROM {_OBJECT
 NORMALIZE_GREENHOUSE = f"SELECT {_BOARD_COLUMNS} FROM {GREENHOUSE_POSTINGS}"
 
 NORMALIZE_HIMALAYAS = f"""
-    SELECT page_seq, position, run_at, {_TEXT_COLUMNS}, employment_type, posted_at, is_remote FROM {HIMALAYAS_POSTINGS}"""
+    SELECT page_seq, position, run_at, {_TEXT_COLUMNS}, employment_type, posted_at, is_remote
+    FROM {HIMALAYAS_POSTINGS}"""
 
 NORMALIZE_REMOTIVE = f"""
     SELECT page_seq, position, run_at, feed_key, {_TEXT_COLUMNS}, posted_at, is_remote FROM {REMOTIVE_POSTINGS}"""
@@ -175,9 +182,8 @@ DEDUP_BY_URL = f"SELECT run_at, source, url, page_seq, position, title, copies F
 
 _SCRAPED_BOARDS = f"(FROM {_DETAILED_POSTINGS} WHERE {sql.RELEVANT} AND feed_key IN (SELECT slug FROM watch_list))"
 
-_SCRAPED_PAGES = _first_per_url(
-    f"(FROM {_PAGED_POSTINGS} WHERE {sql.RELEVANT} AND page_seq IN (SELECT page_seq FROM ({PAGE_CUTOFF}) WHERE verdict = 'kept'))"
-)
+_KEPT_PAGES = f"SELECT page_seq FROM ({PAGE_CUTOFF}) WHERE verdict = 'kept'"
+_SCRAPED_PAGES = _first_per_url(f"(FROM {_PAGED_POSTINGS} WHERE {sql.RELEVANT} AND page_seq IN ({_KEPT_PAGES}))")
 
 SCRAPE_GREENHOUSE = f"SELECT {_BOARD_COLUMNS}, description FROM {_SCRAPED_BOARDS}"
 

@@ -4,11 +4,13 @@ from postingflow.queries import rules_sql as sql
 
 POSTING_LIFETIMES = f"""
     SELECT * EXCLUDE (lag_hours),
-        (SELECT count(DISTINCT run_at) FROM postings WHERE run_at BETWEEN first_run AND last_run) - runs_seen AS runs_missed,
+        (SELECT count(DISTINCT run_at) FROM postings WHERE run_at BETWEEN first_run AND last_run) - runs_seen
+            AS runs_missed,
         last_run = (SELECT max(run_at) FROM postings) AS still_listed, lag_hours
     FROM (
         SELECT job_hash, count(*) AS sightings, count(DISTINCT run_at) AS runs_seen, min(run_at) AS first_run,
-            max(run_at) AS last_run, first((epoch_us(run_at) - epoch_us(posted_at)) / 3.6e9 ORDER BY ingest_seq) AS lag_hours
+            max(run_at) AS last_run, first((epoch_us(run_at) - epoch_us(posted_at)) / 3.6e9 ORDER BY ingest_seq)
+                AS lag_hours
         FROM {sql.SIGHTINGS} GROUP BY job_hash
     )"""
 
@@ -50,6 +52,7 @@ EMPLOYER_ALIASES = f"""
         FROM postings WHERE node NOT IN ('', 'unknown') GROUP BY ALL
     ), nodes AS (SELECT node, CAST(sum(n) AS BIGINT) AS sightings FROM uses GROUP BY node),
     links AS (SELECT DISTINCT a.node, b.node AS other FROM uses a JOIN uses b USING (url) WHERE url <> ''), {_REACH}
-    SELECT own.node AS alias, first(other ORDER BY peer.sightings DESC, other) AS employer, own.sightings, count(*) AS alias_count
+    SELECT own.node AS alias, first(other ORDER BY peer.sightings DESC, other) AS employer, own.sightings,
+        count(*) AS alias_count
     FROM nodes own JOIN reach ON reach.node = own.node JOIN nodes peer ON peer.node = reach.other
     GROUP BY own.node, own.sightings"""

@@ -16,11 +16,12 @@ RELEVANT_POSTINGS = f"(FROM postings WHERE {sql.RELEVANT})"
 
 
 def merged(sightings: str, order: str = "ingest_seq", raw_jobs: str = "raw_jobs") -> str:
-    """The raw table after `sightings` are loaded, with each row's `outcome`, `first_run` and whether it `was_waiting`."""
+    """The raw table after `sightings` are loaded, with `outcome`, `first_run` and `was_waiting`."""
     return f"""(
         WITH sighted AS MATERIALIZED (
             SELECT * REPLACE ({sql.STORED_LOCATION} AS location),
-                max(run_at) OVER (PARTITION BY job_hash) AS last_run, min(run_at) OVER (PARTITION BY job_hash) AS first_run
+                max(run_at) OVER (PARTITION BY job_hash) AS last_run,
+                    min(run_at) OVER (PARTITION BY job_hash) AS first_run
             FROM (SELECT *, {sql.JOB_HASH} AS job_hash FROM {sightings} WHERE {sql.REFUSAL} IS NULL)
             QUALIFY row_number() OVER (PARTITION BY job_hash ORDER BY {order}) = 1
         )
@@ -54,7 +55,8 @@ def finished(raw_jobs: str, added_at: str, jobs: str = "jobs", known_at_scoring:
         WITH loaded AS MATERIALIZED (FROM {raw_jobs})
         SELECT * FROM (
             SELECT {JOB_COLUMNS}, created_at, is_active, false AS is_new, was_scored FROM (
-                SELECT * REPLACE (if(ranking_score = 0, total, ranking_score) AS ranking_score), ranking_score = 0 AS was_scored
+                SELECT * REPLACE (if(ranking_score = 0, total, ranking_score) AS ranking_score),
+                    ranking_score = 0 AS was_scored
                 FROM ({sql.with_total(sql.described(jobs, f"(FROM loaded WHERE {known_at_scoring})"))})
             )
             UNION ALL
@@ -66,10 +68,13 @@ def finished(raw_jobs: str, added_at: str, jobs: str = "jobs", known_at_scoring:
 _SCRAPED_AND_LOADED = merged(f"({UNION_FEEDS})", _FEED_ORDER)
 _FIRST_RUN = "(SELECT min(run_at) FROM postings)"
 
-JOBS_FROM_SCRATCH = finished(merged(RELEVANT_POSTINGS, raw_jobs=_NO_RAW_JOBS), "(SELECT max(run_at) FROM postings)", _NO_JOBS)
+JOBS_FROM_SCRATCH = finished(
+    merged(RELEVANT_POSTINGS, raw_jobs=_NO_RAW_JOBS), "(SELECT max(run_at) FROM postings)", _NO_JOBS
+)
 
 DAILY_RUN = f"""
-    SELECT {JOB_COLUMNS}, created_at, is_new FROM {finished(_SCRAPED_AND_LOADED, "(SELECT max(run_at) FROM feed_pages)")}
+    SELECT {JOB_COLUMNS}, created_at, is_new
+    FROM {finished(_SCRAPED_AND_LOADED, "(SELECT max(run_at) FROM feed_pages)")}
     WHERE is_active AND ranking_score >= 45"""
 
 INGEST_POSTINGS = f"""
@@ -97,7 +102,8 @@ SCORE_JOBS = f"""
 RESUME_STOPPED_RUN = f"""
     SELECT job_hash, if(is_new, 'cleaned_and_scored', 'scored') AS work, title, experience_level, ranking_score,
         created_at, {AS_OF} AS updated_at,
-        coalesce(is_active AND ranking_score >= 45 AND created_at >= {AS_OF} - INTERVAL 24 HOURS, false) AS is_recent_match
+        coalesce(is_active AND ranking_score >= 45 AND created_at >= {AS_OF} - INTERVAL 24 HOURS, false)
+            AS is_recent_match
     FROM {finished("raw_jobs", AS_OF)} WHERE was_scored"""
 
 _BACKFILLED = finished(
@@ -110,7 +116,8 @@ BACKFILL_DAILY_RUNS = f"SELECT {JOB_COLUMNS}, created_at, is_active, last_seen_a
 
 LOAD_STATS = f"""
     WITH inserting AS (
-        SELECT min(ingest_seq) FROM {sql.SIGHTINGS} WHERE job_hash NOT IN (SELECT job_hash FROM raw_jobs) GROUP BY job_hash
+        SELECT min(ingest_seq) FROM {sql.SIGHTINGS} WHERE job_hash NOT IN (SELECT job_hash FROM raw_jobs)
+        GROUP BY job_hash
     )
     SELECT run_at, count(*) AS input_rows, {count_where("outcome = 'inserted'")} AS inserted,
         {count_where("outcome = 'updated'")} AS updated, {count_where("outcome = 'skipped'")} AS skipped
@@ -124,7 +131,8 @@ LOAD_STATS = f"""
 STAGE_STATS = f"""
     SELECT count(*) AS waiting, {count_where("verdict IN ('added', 'known')")} AS accepted,
         {count_where("verdict = 'added'")} AS added, {count_where("verdict = 'rejected'")} AS rejected,
-        {count_where("verdict = 'error'")} AS errors, added + (SELECT count(*) FROM jobs WHERE ranking_score = 0) AS scored
+        {count_where("verdict = 'error'")} AS errors,
+            added + (SELECT count(*) FROM jobs WHERE ranking_score = 0) AS scored
     FROM {_triaged("raw_jobs", "jobs")}"""
 
 RUN_LOGS = f"""
@@ -136,11 +144,13 @@ RUN_LOGS = f"""
             WHEN NOT {sql.accessible(sql.STORED_LOCATION)} THEN 'location' ELSE 'loaded' END AS outcome
         FROM postings
     )
-    SELECT run_at, CAST(sum(n) AS BIGINT) AS rows_scraped, CAST(sum(if(outcome = 'loaded', n, 0)) AS BIGINT) AS rows_loaded,
+    SELECT run_at, CAST(sum(n) AS BIGINT) AS rows_scraped,
+        CAST(sum(if(outcome = 'loaded', n, 0)) AS BIGINT) AS rows_loaded,
         CAST(sum(if(outcome = 'deduplicated', n, 0)) AS BIGINT) AS rows_deduplicated,
         CAST(sum(if(rejected, n, 0)) AS BIGINT) AS rows_rejected,
         coalesce(string_agg(outcome || '=' || n, ',' ORDER BY outcome) FILTER (WHERE rejected), '') AS rejection_reasons
-    FROM (SELECT run_at, outcome, outcome NOT IN ('loaded', 'deduplicated') AS rejected, count(*) AS n FROM outcomes GROUP BY ALL)
+    FROM (SELECT run_at, outcome, outcome NOT IN ('loaded', 'deduplicated') AS rejected, count(*) AS n FROM outcomes
+        GROUP BY ALL)
     GROUP BY run_at"""
 
 SOURCE_FUNNEL = f"""

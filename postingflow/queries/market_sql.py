@@ -2,7 +2,8 @@
 
 from postingflow.queries import rules_sql as sql
 
-_ACTIVE_SKILLS = f"(SELECT *, count(*) OVER (PARTITION BY role_type) AS role_jobs FROM {sql.JOB_SKILLS} WHERE is_active)"
+_ACTIVE_SKILLS = f"""
+    (SELECT *, count(*) OVER (PARTITION BY role_type) AS role_jobs FROM {sql.JOB_SKILLS} WHERE is_active)"""
 
 TREND_SNAPSHOTS = f"""
     SELECT DATE '2026-08-31' AS snapshot_date, role_type, skill, count(*) AS job_count,
@@ -23,7 +24,8 @@ SKILL_TRENDS = f"""
         SELECT avg(CAST(list_contains(skills, c.skill) AS INTEGER)) FROM weekly w
         WHERE w.role_type = c.role_type AND w.week_start = c.week_start - 7
     ) AS previous_share
-    FROM counted c JOIN (SELECT week_start, role_type, count(*) AS role_jobs FROM weekly GROUP BY ALL) USING (week_start, role_type)"""
+    FROM counted c JOIN (SELECT week_start, role_type, count(*) AS role_jobs FROM weekly GROUP BY ALL)
+        USING (week_start, role_type)"""
 
 SKILL_PAIRS = f"""
     WITH asked AS (
@@ -43,13 +45,15 @@ SKILL_BUNDLES = f"""
         FROM asked GROUP BY ALL HAVING count(*) * 20 >= role_jobs
         UNION ALL
         SELECT a.role_type, a.role_jobs, list_append(members, skill), count(*)
-        FROM frequent f JOIN asked a ON a.role_type = f.role_type AND skill > members[-1] AND list_has_all(skills, members)
+        FROM frequent f JOIN asked a ON a.role_type = f.role_type AND skill > members[-1]
+            AND list_has_all(skills, members)
         GROUP BY ALL HAVING count(*) * 20 >= a.role_jobs
     )
     SELECT role_type, array_to_string(members, ',') AS bundle, CAST(len(members) AS INTEGER) AS bundle_size, job_count,
         job_count / role_jobs AS support, NOT EXISTS (
             FROM frequent larger
-            WHERE larger.role_type = f.role_type AND len(larger.members) > len(f.members) AND list_has_all(larger.members, f.members)
+            WHERE larger.role_type = f.role_type AND len(larger.members) > len(f.members)
+                AND list_has_all(larger.members, f.members)
         ) AS is_maximal
     FROM frequent f"""
 
@@ -64,11 +68,14 @@ TAG_DEMAND = f"""
     WHERE tag <> '' GROUP BY role_type, tag"""
 
 SALARY_BENCHMARKS = f"""
-    SELECT salary_currency, coalesce(role, 'all') AS role_type, coalesce(level, 'all') AS seniority, count(*) AS job_count,
-        count(pay) AS with_salary, quantile_cont(pay, 0.25) AS p25, quantile_cont(pay, 0.5) AS p50, quantile_cont(pay, 0.75) AS p75
+    SELECT salary_currency, coalesce(role, 'all') AS role_type, coalesce(level, 'all') AS seniority,
+        count(*) AS job_count,
+        count(pay) AS with_salary, quantile_cont(pay, 0.25) AS p25, quantile_cont(pay, 0.5) AS p50,
+            quantile_cont(pay, 0.75) AS p75
     FROM (
         SELECT salary_currency, {sql.ROLE} AS role,
-            if(lower(experience_level) IN ('intern', 'junior', 'mid', 'senior', 'manager'), lower(experience_level), 'other') AS level,
+            if(lower(experience_level) IN ('intern', 'junior', 'mid', 'senior', 'manager'), lower(experience_level),
+                'other') AS level,
             if(salary_min > 0 AND salary_max > 0, (salary_min + salary_max) / 2, NULL) AS pay
         FROM jobs WHERE is_active AND salary_currency IS NOT NULL
     )
@@ -78,12 +85,14 @@ EXACT_DISTINCT_POSTINGS = f"""
     WITH dated AS (SELECT source, {sql.utc_date("run_at")} AS run_date, job_hash, company FROM {sql.SIGHTINGS})
     SELECT source, run_date, count(*) AS sightings, count(DISTINCT job_hash) AS distinct_postings,
         count(DISTINCT {sql.fold("company")}) AS distinct_companies,
-        (SELECT count(DISTINCT job_hash) FROM dated e WHERE e.source = d.source AND e.run_date <= d.run_date) AS postings_to_date
+        (SELECT count(DISTINCT job_hash) FROM dated e WHERE e.source = d.source AND e.run_date <= d.run_date)
+            AS postings_to_date
     FROM dated d GROUP BY source, run_date"""
 
 SORTED_PAY_PER_SKILL = f"""
     SELECT salary_currency, role_type, skill, list_sort(list((salary_min + salary_max) / 2)) AS pay
-    FROM (SELECT *, unnest(skills) AS skill FROM ({sql.with_skills(f"({sql.with_salary(sql.FIRST_RELEVANT_SIGHTINGS)})")}))
+    FROM (SELECT *, unnest(skills) AS skill
+        FROM ({sql.with_skills(f"({sql.with_salary(sql.FIRST_RELEVANT_SIGHTINGS)})")}))
     WHERE salary_min IS NOT NULL GROUP BY ALL"""
 
 EXACT_EMPLOYER_SIGHTINGS = f"""

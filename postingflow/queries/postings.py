@@ -6,86 +6,97 @@ from pyspark.sql import functions as F
 from postingflow.functions import html, identity, labels, points, salary
 from postingflow.operators import cleaning, loading, scoring, scrapers
 from postingflow.schemas import POSTINGS
+from postingflow.session import spread
 from postingflow.sources.tables import read_table
 
 
-def _per_sighting(spark: SparkSession, data_dir: str, spread: bool = False, **columns: Column) -> DataFrame:
-    postings = read_table(spark, data_dir, POSTINGS, spread)
+def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, POSTINGS)
+
+
+def _long_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    postings = _postings(spark, data_dir)
+    return spread(postings, POSTINGS.key, postings)
+
+
+def _per_sighting(postings: DataFrame, **columns: Column) -> DataFrame:
     return postings.select("ingest_seq", *(column.alias(name) for name, column in columns.items()))
 
 
 def valid_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sighting can be stored, or the reason why not."""
-    return loading.validate(read_table(spark, data_dir, POSTINGS)).select("ingest_seq", "is_valid", "reason", "location")
+    return loading.validate(_postings(spark, data_dir)).select("ingest_seq", "is_valid", "reason", "location")
 
 
 def enforce_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete sightings that are refused only because a value is wider than its stored column."""
-    _, refused = loading.split_valid(read_table(spark, data_dir, POSTINGS))
+    _, refused = loading.split_valid(_postings(spark, data_dir))
     return refused.filter(identity.has_identity()).select("ingest_seq", "source", "reason")
 
 
 def relevant_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings whose title names a target role."""
-    return scrapers.relevant(read_table(spark, data_dir, POSTINGS)).select("ingest_seq", "source", "title", "company", "url")
+    return scrapers.relevant(_postings(spark, data_dir)).select("ingest_seq", "source", "title", "company", "url")
 
 
 def hash_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content hash of each sighting that has a title, company and url."""
-    complete = read_table(spark, data_dir, POSTINGS).filter(identity.has_identity())
+    complete = _postings(spark, data_dir).filter(identity.has_identity())
     return complete.select("ingest_seq", identity.content_hash().alias("job_hash"))
 
 
 def accessible_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each location allows remote work, and the rule that decided."""
     location = F.col("location")
-    return _per_sighting(spark, data_dir, verdict=labels.location_verdict(location), accessible=labels.is_accessible(location))
+    return _per_sighting(
+        _postings(spark, data_dir), verdict=labels.location_verdict(location), accessible=labels.is_accessible(location)
+    )
 
 
 def unrestricted_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each location is open to every country."""
-    return _per_sighting(spark, data_dir, unrestricted=labels.is_unrestricted(F.col("location")))
+    return _per_sighting(_postings(spark, data_dir), unrestricted=labels.is_unrestricted(F.col("location")))
 
 
 def visa_warning_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each description mentions visas or on-site work."""
-    return _per_sighting(spark, data_dir, spread=True, has_warning=labels.has_warning(F.col("description")))
+    return _per_sighting(_long_texts(spark, data_dir), has_warning=labels.has_warning(F.col("description")))
 
 
 def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free-text salary as a minimum, a maximum and a currency."""
-    parsed = cleaning.with_salary(read_table(spark, data_dir, POSTINGS))
+    parsed = cleaning.with_salary(_postings(spark, data_dir))
     return parsed.select("ingest_seq", "salary_min", "salary_max", "salary_currency")
 
 
 def salary_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency that each salary text is marked with."""
-    return _per_sighting(spark, data_dir, salary_currency=salary.salary_currency(F.col("salary_raw")))
+    return _per_sighting(_postings(spark, data_dir), salary_currency=salary.salary_currency(F.col("salary_raw")))
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each description."""
-    return _per_sighting(spark, data_dir, spread=True, description_text=html.visible_text(F.col("description")))
+    return _per_sighting(_long_texts(spark, data_dir), description_text=html.visible_text(F.col("description")))
 
 
 def experience_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seniority that each title suggests."""
-    return _per_sighting(spark, data_dir, experience_level=labels.experience_level(F.col("title")))
+    return _per_sighting(_postings(spark, data_dir), experience_level=labels.experience_level(F.col("title")))
 
 
 def beginner_friendly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each title or visible description invites beginners."""
     flag = labels.is_beginner_friendly(F.col("title"), F.col("description"))
-    return _per_sighting(spark, data_dir, spread=True, beginner_friendly=flag)
+    return _per_sighting(_long_texts(spark, data_dir), beginner_friendly=flag)
 
 
 def role_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role whose skills score each sighting."""
-    return _per_sighting(spark, data_dir, role_type=points.role_type(F.col("title")))
+    return _per_sighting(_postings(spark, data_dir), role_type=points.role_type(F.col("title")))
 
 
 def skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills found in each sighting and their points."""
-    return scoring.with_skills(read_table(spark, data_dir, POSTINGS, spread=True)).select(
+    return scoring.with_skills(_long_texts(spark, data_dir)).select(
         "ingest_seq", "role_type", F.array_join("skills", ",").alias("skills"), "skill_score"
     )

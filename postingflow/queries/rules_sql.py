@@ -51,7 +51,9 @@ def count_where(condition: str) -> str:
 
 
 def location_verdict(location: str) -> str:
-    return f"CASE WHEN coalesce({strip(location)}, '') = '' THEN 'blank' {_cases(location, rules.LOCATION_PHRASES)} ELSE 'other' END"
+    return f"""
+        CASE WHEN coalesce({strip(location)}, '') = '' THEN 'blank' {_cases(location, rules.LOCATION_PHRASES)}
+            ELSE 'other' END"""
 
 
 def accessible(location: str) -> str:
@@ -107,12 +109,14 @@ RELEVANT = has_phrase("title", rules.TARGET_TITLES)
 COMPLETE = "coalesce(title <> '' AND company <> '' AND url <> '', false)"
 JOB_HASH = f"sha256({fold('title')} || {fold('company')} || {strip('url')})"
 STORED_LOCATION = "left(coalesce(location, ''), 500)"
-REFUSAL = """CASE WHEN coalesce(title, '') = '' THEN 'missing_title' WHEN coalesce(company, '') = '' THEN 'missing_company'
+REFUSAL = """CASE WHEN coalesce(title, '') = '' THEN 'missing_title' WHEN coalesce(company, '') = ''
+    THEN 'missing_company'
     WHEN coalesce(url, '') = '' THEN 'missing_url' WHEN length(source) > 50 THEN 'long_source'
     WHEN length(title) > 255 THEN 'long_title' WHEN length(company) > 255 THEN 'long_company'
     WHEN length(salary_raw) > 255 THEN 'long_salary' WHEN length(url) > 500 THEN 'long_url' END"""
 LEVEL = f"CASE {_cases('title', rules.LEVEL_PHRASES)} ELSE 'mid' END"
-ROLE = f"CASE {_cases('title', {role.name: role.keywords for role in rules.DEFAULT_RUBRIC})} ELSE 'data engineering' END"
+ROLE = f"""
+    CASE {_cases('title', {role.name: role.keywords for role in rules.DEFAULT_RUBRIC})} ELSE 'data engineering' END"""
 UNRESTRICTED = f"(coalesce(lower(location) = 'remote', false) OR {has_phrase('location', rules.UNRESTRICTED_PHRASES)})"
 WARNING = has_phrase("description", rules.WARNING_PHRASES)
 BEGINNER = (
@@ -133,16 +137,20 @@ def with_skills(rows: str) -> str:
     """`rows` with `role_type`, `skills` and `skill_score`, from `title` and `description`."""
     return f"""
         SELECT *, CAST(if(description <> '', least(40, coalesce(list_sum(list_transform(skills,
-            lambda skill: if(list_contains({per_role('priority_skills')}, skill), 5, 2))), 0)), 0) AS INTEGER) AS skill_score
+            lambda skill: if(list_contains({per_role('priority_skills')}, skill), 5, 2))), 0)), 0) AS INTEGER)
+                AS skill_score
         FROM (
-            SELECT *, list_sort(list_filter({per_role('skills')}, lambda skill: contains({SKILL_TEXT}, skill))) AS skills
+            SELECT *, list_sort(list_filter({per_role('skills')}, lambda skill: contains({SKILL_TEXT}, skill)))
+                AS skills
             FROM (SELECT *, {ROLE} AS role_type FROM {rows})
         )"""
 
 
 def with_total(rows: str) -> str:
     """Job `rows` that have a description, with their skills and `total` score."""
-    return f"SELECT *, CAST(skill_score + {EXPERIENCE_POINTS} + {QUALITY_POINTS} AS DOUBLE) AS total FROM ({with_skills(rows)})"
+    return f"""
+        SELECT *, CAST(skill_score + {EXPERIENCE_POINTS} + {QUALITY_POINTS} AS DOUBLE) AS total
+        FROM ({with_skills(rows)})"""
 
 
 def described(jobs: str = "jobs", raw_jobs: str = "raw_jobs") -> str:
@@ -153,5 +161,6 @@ def described(jobs: str = "jobs", raw_jobs: str = "raw_jobs") -> str:
 
 SIGHTINGS = f"(SELECT *, {JOB_HASH} AS job_hash FROM postings WHERE {REFUSAL} IS NULL)"
 FIRST_RELEVANT_SIGHTINGS = f"""(
-    SELECT * FROM {SIGHTINGS} WHERE {RELEVANT} QUALIFY row_number() OVER (PARTITION BY job_hash ORDER BY ingest_seq) = 1)"""
+    SELECT * FROM {SIGHTINGS} WHERE {RELEVANT}
+    QUALIFY row_number() OVER (PARTITION BY job_hash ORDER BY ingest_seq) = 1)"""
 JOB_SKILLS = f"({with_skills(described())})"

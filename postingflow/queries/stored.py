@@ -89,4 +89,5 @@ def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_stale_jobs(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_EXPIRY_CHECK) -> DataFrame:
     """When each active job was last listed, and whether that deactivated it."""
-    return maintenance.expire(read_table(spark, data_dir, POSTINGS), trial_store(spark, data_dir, RAW_JOBS, JOBS), as_of)
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    return maintenance.expire(read_table(spark, data_dir, POSTINGS), store, as_of)

@@ -7,10 +7,12 @@ _SCORED_JOBS = f"({sql.with_total(sql.described())})"
 
 STG_JOBS = f"SELECT id, {JOB_COLUMNS}, created_at FROM jobs WHERE is_active"
 
-FCT_ACTIVE_JOBS = f"SELECT * EXCLUDE (id) FROM ({STG_JOBS}) WHERE ranking_score >= 45 ORDER BY ranking_score DESC, job_hash"
+FCT_ACTIVE_JOBS = f"""
+    SELECT * EXCLUDE (id) FROM ({STG_JOBS}) WHERE ranking_score >= 45 ORDER BY ranking_score DESC, job_hash"""
 
 TABLE_IO = """
-    SELECT j.job_hash, j.id, j.title, salary_min, ranking_score, is_active, created_at, r.description AS raw_description,
+    SELECT j.job_hash, j.id, j.title, salary_min, ranking_score, is_active, created_at,
+        r.description AS raw_description,
         NULL::BIGINT AS company_id, NULL::VARCHAR AS employment_type, NULL::VARCHAR AS timezone_requirement,
         NULL::VARCHAR AS trust_classification, NULL::BIGINT AS original_job_id, NULL::VARCHAR AS rejection_reason,
         false AS visa_sponsorship, []::VARCHAR[] AS required_skills, []::VARCHAR[] AS preferred_skills,
@@ -25,7 +27,8 @@ EXPERIENCE_SCORES = f"SELECT job_hash, {sql.EXPERIENCE_POINTS} AS experience_sco
 QUALITY_SCORES = f"SELECT job_hash, {sql.QUALITY_POINTS} AS quality_score FROM jobs"
 
 RANKING_SCORES = f"""
-    SELECT job_hash, skill_score, {sql.EXPERIENCE_POINTS} AS experience_score, {sql.QUALITY_POINTS} AS quality_score, total
+    SELECT job_hash, skill_score, {sql.EXPERIENCE_POINTS} AS experience_score, {sql.QUALITY_POINTS} AS quality_score,
+        total
     FROM {_SCORED_JOBS}"""
 
 
@@ -59,7 +62,8 @@ RESCORE_ALL_JOBS = f"""
 
 STORE_AUDIT = f"""
     SELECT job_hash, 'no_raw_row' AS problem FROM jobs WHERE job_hash NOT IN (SELECT job_hash FROM raw_jobs)
-    UNION ALL SELECT job_hash, 'wrong_raw_id' FROM jobs JOIN raw_jobs r USING (job_hash) WHERE raw_job_id IS DISTINCT FROM r.id
+    UNION ALL SELECT job_hash, 'wrong_raw_id' FROM jobs JOIN raw_jobs r USING (job_hash) WHERE raw_job_id IS DISTINCT
+    FROM r.id
     UNION ALL SELECT job_hash, 'salary_bounds' FROM jobs
         WHERE (salary_min IS NULL) <> (salary_max IS NULL) OR salary_min > salary_max
     UNION ALL SELECT job_hash, 'unknown_level' FROM jobs

@@ -19,7 +19,8 @@ STREAM_SOURCE_VOLUME = f"""
     SELECT window_start, source, count(*) AS sightings, {count_where(sql.RELEVANT)} AS relevant,
         count({sql.REFUSAL}) AS invalid, {count_where("coalesce(description, '') = ''")} AS no_description,
         {count_where("scraped_at < run_at")} AS late
-    FROM (SELECT *, to_timestamp((floor(epoch(scraped_at) / 86400) - unnest([0, 1, 2])) * 86400) AS window_start FROM postings)
+    FROM (SELECT *, to_timestamp((floor(epoch(scraped_at) / 86400) - unnest([0, 1, 2])) * 86400) AS window_start
+        FROM postings)
     GROUP BY window_start, source"""
 
 STREAM_LISTING_SPELLS = f"""
@@ -28,11 +29,13 @@ STREAM_LISTING_SPELLS = f"""
         FROM {sql.SIGHTINGS}
     )
     SELECT job_hash, min(scraped_at) AS spell_start, max(scraped_at) AS last_seen_at, count(*) AS sightings
-    FROM (SELECT *, {count_where("seconds > 60 * 3600")} OVER (PARTITION BY job_hash ORDER BY scraped_at) AS spell FROM gaps)
+    FROM (SELECT *, {count_where("seconds > 60 * 3600")} OVER (PARTITION BY job_hash ORDER BY scraped_at) AS spell
+        FROM gaps)
     GROUP BY job_hash, spell"""
 
 STREAM_FEED_POSTINGS = f"""
-    SELECT page_seq, position, run_at, source, title, company, url, location, salary_raw, posted_at, fetched_at AS scraped_at
+    SELECT page_seq, position, run_at, source, title, company, url, location, salary_raw, posted_at,
+        fetched_at AS scraped_at
     FROM (
         FROM {feeds_sql.GREENHOUSE_POSTINGS} UNION ALL BY NAME FROM {feeds_sql.HIMALAYAS_POSTINGS}
         UNION ALL BY NAME FROM {feeds_sql.REMOTIVE_POSTINGS} UNION ALL BY NAME FROM {feeds_sql.WFHNG_POSTINGS}
@@ -46,7 +49,8 @@ STREAM_ATTACH_DETAILS = f"""
 
 STREAM_BOARD_STATUS = f"""
     WITH weeks AS (FROM {DECIDING_CHECKS})
-    SELECT *, (SELECT count(*) FROM weeks w WHERE w.slug = s.slug AND coalesce(run_at > last_live_run, true)) AS dead_runs
+    SELECT *, (SELECT count(*) FROM weeks w WHERE w.slug = s.slug AND coalesce(run_at > last_live_run, true))
+        AS dead_runs
     FROM (
         SELECT slug, max(run_at) AS last_run, arg_max(w.total_jobs, run_at) > 0 AS is_live,
             arg_max(w.total_jobs, run_at) AS total_jobs, max(run_at) FILTER (WHERE w.total_jobs > 0) AS last_live_run

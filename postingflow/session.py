@@ -2,19 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; speed under skew and file pruning by time do.
+# No result depends on these settings. Speed under skew, file pruning by time and disk use do.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -49,3 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later readers agree even after an executor is lost."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, key: Sequence[str], text_scan: DataFrame) -> DataFrame:
+    """`rows` on all cores, if the scan of the texts that they are about to parse is too small to fill them.
+
+    Long texts compress so well that one file split can hold minutes of work. A large table has
+    splits enough and is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if text_scan.rdd.getNumPartitions() * 2 < cores else rows

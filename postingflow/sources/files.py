@@ -37,14 +37,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create `path` with all of `text` or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create `folder` with one complete file in it. Returns false, replacing nothing, if another writer was first.
+
+    A folder is renamed into place because renaming a file overwrites on some file systems. Renaming
+    onto an existing folder fails or lands inside it, and either way the first writer's file stands.
+    """
+    system, target = _locate(spark, folder)
+    _, draft = _locate(spark, f"{folder}.{uuid.uuid4().hex}.draft/{name}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    if not system.exists(target):
+        system.rename(draft.getParent(), target)
+    return read_text(spark, f"{folder}/{name}") == text

@@ -8,7 +8,7 @@ Only changes are written: new rows whole, and updated rows as their key and new
 costs what it changes and not what is stored. Reading joins the updates in, and Spark drops that
 join for a query that needs none of the updated columns. Compaction folds them in for good.
 
-A store takes one writing job at a time. A transaction that finds a newer commit fails.
+Jobs that write different tables may overlap. Of two that write the same table, the later commit fails.
 """
 
 import json
@@ -29,6 +29,13 @@ from postingflow.sources.tables import columns_on_disk
 
 IS_NEW = "is_new"
 _WRITE_ORDER = "write_order"
+_COMMITS = "_commits"
+_COMMIT_FILE = "commit.json"
+_VERSION_DIGITS = 10
+
+
+class WriteConflict(RuntimeError):
+    """Another job changed a table while this one was writing it. Nothing was committed, so it is safe to run again."""
 
 
 class Part(NamedTuple):
@@ -48,8 +55,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        newest = files.last_match(spark, posixpath.join(root, "_commits", "*.json"))
-        commit = json.loads(files.read_text(spark, newest)) if newest else {"version": 0, "tables": {}, "marks": {}}
+        commit = {"version": 0, "tables": {}, "marks": {}}
+        if newest := files.last_match(spark, posixpath.join(root, _COMMITS, "[0-9]" * _VERSION_DIGITS)):
+            commit = json.loads(files.read_text(spark, posixpath.join(newest, _COMMIT_FILE)))
         self.version: int = commit["version"]
         self.marks: dict[str, object] = commit["marks"]
         self._parts = {name: [Part(**part) for part in parts] for name, parts in commit["tables"].items()}
@@ -70,6 +78,9 @@ class Snapshot:
         updates = list(self._scan(table, new_rows=False))
         return _with_updates(table, rows, updates) if updates else rows
 
+    def _next_version(self) -> str:
+        return str(self.version + 1).zfill(_VERSION_DIGITS)
+
     def _scan(self, table: Table, new_rows: bool) -> Iterator[tuple[Sequence[str], DataFrame]]:
         """One scan per layout of folder, so that the plan does not grow with the number of commits."""
         layouts = defaultdict(list)
@@ -109,6 +120,10 @@ class Transaction(Snapshot):
     that callers can go on using them without computing them again.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._parts_at_start, self._marks_at_start = dict(self._parts), dict(self.marks)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table does not have."""
         return self._write(table, rows, inserts=_declared(table, rows))
@@ -147,20 +162,25 @@ class Transaction(Snapshot):
         """Start the table from existing Parquet files, which are read in place and never changed."""
         self._parts[table.name] = [Part(files.qualified(self.spark, path), columns_on_disk(self.spark, path, table))]
 
-    def new_folder(self, name: str) -> str:
-        """An unused path in the store, for output that this transaction's commit will point to."""
-        return posixpath.join(self.root, name, f"{self.version + 1:010d}-{uuid.uuid4().hex}")
-
     def commit(self) -> None:
-        tables = {name: [part._asdict() for part in parts] for name, parts in self._parts.items()}
-        text = json.dumps({"version": self.version + 1, "tables": tables, "marks": self.marks})
-        files.publish_text(self.spark, posixpath.join(self.root, "_commits", f"{self.version + 1:010d}.json"), text)
+        """Publish this transaction's tables and marks on top of whatever other jobs have committed meanwhile."""
+        written = _changed(self._parts_at_start, self._parts)
+        while True:
+            newest = Snapshot(self.spark, self.root)
+            if clashes := written.keys() & _changed(self._parts_at_start, newest._parts).keys():
+                raise WriteConflict(", ".join(sorted(clashes)))
+            tables = {name: [part._asdict() for part in parts] for name, parts in (newest._parts | written).items()}
+            marks = newest.marks | _changed(self._marks_at_start, self.marks)
+            text = json.dumps({"version": newest.version + 1, "tables": tables, "marks": marks})
+            folder = posixpath.join(self.root, _COMMITS, newest._next_version())
+            if files.publish_text(self.spark, folder, _COMMIT_FILE, text):
+                return
 
     def _write(
         self, table: Table, rows: DataFrame, inserts: Sequence[str] = (), updates: Sequence[str] = ()
     ) -> DataFrame:
         parts = self._parts.get(table.name, [])
-        path = self.new_folder(table.name)
+        path = posixpath.join(self.root, table.name, f"{self._next_version()}-{uuid.uuid4().hex}")
         mistyped = [name for name, data_type in rows.dtypes if table.columns.get(name, data_type) != data_type]
         typed = rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in mistyped})
         ordered = typed.withColumn(_WRITE_ORDER, F.lit(len(parts))) if updates else typed
@@ -169,6 +189,10 @@ class Transaction(Snapshot):
         return self.spark.read.load(path, table.format, typed.schema)
 
 
+def _changed(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}
+
+
 def _declared(table: Table, rows: DataFrame) -> list[str]:
     present = set(rows.columns)
     return [name for name in table.columns if name in present]

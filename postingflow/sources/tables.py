@@ -18,18 +18,9 @@ def columns_on_disk(spark: SparkSession, path: str, table: Table) -> list[str]:
     return [name for name in table.columns if name in present]
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    `spread` is for jobs that parse long texts. Those compress so well that a few file splits can
-    hold minutes of work, so a scan with far fewer splits than cores is repartitioned. A large
-    table has splits enough and is never shuffled for this.
-    """
-    rows = spark.read.schema(table.ddl()).parquet(table_path(data_dir, table))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and rows.rdd.getNumPartitions() * 2 < cores:
-        return rows.repartition(cores, *table.key)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(table.ddl()).parquet(table_path(data_dir, table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

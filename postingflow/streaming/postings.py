@@ -6,6 +6,7 @@ queried, and is reached through aggregates that shrink a flood of one posting be
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,11 @@ from postingflow.sources.store import Store, Transaction
 from postingflow.streaming import sink
 
 
-def ingest(postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH, every: str | None = None) -> StreamingQuery:
+def ingest(
+    postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH, every: str | None = None
+) -> StreamingQuery:
     """Load, clean and score each batch as a run of its own, whose clock is the batch's newest `run_at`."""
-
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.marks["last_ingest_counts"] = stages.ingest(transaction, batch, search)
-
-    return sink.start(postings, store, "ingest", apply_batch, every)
+    return sink.start(postings, store, "ingest", partial(stages.ingest, search=search), every)
 
 
 def job_alerts(

@@ -62,7 +62,6 @@ def attach_details(
     rows of its own runs.
     """
     postings = scrapers.relevant(feeds.parse_greenhouse(pages), titles).filter(scrapers.has_detail_id())
-    sides = (schemas.BOARD_POSTINGS, schemas.BOARD_DETAILS)
     both = schemas.BOARD_POSTINGS.conform(postings.withColumnRenamed("fetched_at", "listed_at")).unionByName(
         scrapers.usable_details(details), allowMissingColumns=True
     )
@@ -78,7 +77,8 @@ def attach_details(
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         parsed = materialize(batch)
-        (old_postings, new_postings), (old_details, new_details) = (store_side(transaction, side, parsed) for side in sides)
+        old_postings, new_postings = store_side(transaction, schemas.BOARD_POSTINGS, parsed)
+        old_details, new_details = store_side(transaction, schemas.BOARD_DETAILS, parsed)
         found = matches(new_postings, old_details.unionByName(new_details)).union(matches(old_postings, new_details))
         transaction.append(schemas.DETAILED_POSTINGS, found)
 

@@ -13,13 +13,16 @@ import pyarrow.parquet as pq
 from tests.support import INPUT_TABLES, day
 
 _NEVER_NULL = {
-    "ingest_seq", "run_at", "id", "job_hash", "page_seq", "page_no", "feed_key", "fetched_at", "detail_seq", "job_id", "check_seq",
+    "ingest_seq", "run_at", "id", "job_hash", "page_seq", "page_no", "feed_key", "fetched_at", "detail_seq", "job_id",
+    "check_seq",
     "postings.scraped_at", "postings.source", "raw_jobs.source", "feed_pages.source", "board_checks.slug",
 }
 _UNTOUCHED = ("watch_list", "role_rubrics")
 _LANDED = ("feed_pages", "job_details", "board_checks", "company_slugs", "watch_list")
 
-_ODD_TEXTS = ["", " ", " x\t", "unknown", "UNKNOWN ", "all", "100% {x}", "🚀", "Ａ", "null", "{}", "[]", '{"jobs":[[{}],"{}"]}']
+_ODD_TEXTS = [
+    "", " ", " x\t", "unknown", "UNKNOWN ", "all", "100% {x}", "🚀", "Ａ", "null", "{}", "[]", '{"jobs":[[{}],"{}"]}'
+]
 _ODD_NUMBERS = [0.0, -1.0, 0.5, 44.999, 45.0, 79.5, 100.5, 2.5e8]
 
 _FLOODS = {
@@ -46,7 +49,12 @@ def write_odd_tables(source: Path, target: Path, seed: int = 0) -> Path:
     for name in (table.name for table in INPUT_TABLES):
         table = pq.read_table(source / f"{name}.parquet")
         records = list({record[table.column_names[0]]: record for record in table.to_pylist()}.values())
-        loose = [field for field in table.schema if name not in _UNTOUCHED and not {field.name, f"{name}.{field.name}"} & _NEVER_NULL]
+        loose = [
+            field
+            for field in table.schema if name not in _UNTOUCHED and not {
+                field.name, f"{name}.{field.name}"
+            } & _NEVER_NULL
+        ]
         for record in records:
             if chance.random() < 1 / 3:
                 record.update(_FLOODS.get(name, {}))

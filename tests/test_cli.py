@@ -20,7 +20,9 @@ def test_a_day_of_commands(spark, data_root, store, tmp_path, capsys):
     run("import", *from_input, *at_store)
     imported = store.read(JOBS).count()
     run("weekly", *from_input, *at_store)
-    options = ["--feeds", "greenhouse", "himalayas", "remotive", "--audiences", "data engineering", "--recipient", "Sam"]
+    options = [
+        "--feeds", "greenhouse", "himalayas", "remotive", "--audiences", "data engineering", "--recipient", "Sam"
+    ]
     counts = json.loads(run("daily", *from_input, *at_store, *options))
     assert store.read(JOBS).count() == imported + counts["added"] > imported
     ((audience, body),) = tuples(store.read(DIGESTS), "audience", "body")

@@ -26,13 +26,20 @@ def test_clusters_follow_chains_of_urls_and_listings(store):
         job(7, url=None, title=None),
     ]
     clusters = enrichment.link_duplicates(seed(store, jobs=jobs))
-    assert tuples(clusters.filter("cluster_size > 1"), "id", "original_job_id", "cluster_size") == [(3, None, 4), (4, 3, 4), (5, 3, 4), (9, 3, 4)]
+    assert tuples(clusters.filter("cluster_size > 1"), "id", "original_job_id", "cluster_size") == [
+        (3, None, 4), (4, 3, 4), (5, 3, 4), (9, 3, 4)
+    ]
     assert tuples(store.read(JOBS), "id", "original_job_id") == tuples(clusters, "id", "original_job_id")
 
 
 def test_the_most_seen_spelling_names_an_employer(spark):
-    uses = [("Acme", "a"), ("acme inc", " a"), ("ACME INC ", "b"), ("Zed", "b"), ("zed", None), ("solo", None), ("solo", ""), ("unknown", "a"), (None, "a")]
-    postings = frame(spark, POSTINGS, [posting(seq, company=company, url=url) for seq, (company, url) in enumerate(uses)])
+    uses = [
+        ("Acme", "a"), ("acme inc", " a"), ("ACME INC ", "b"), ("Zed", "b"), ("zed", None), ("solo", None),
+        ("solo", ""), ("unknown", "a"), (None, "a"),
+    ]
+    postings = frame(
+        spark, POSTINGS, [posting(seq, company=company, url=url) for seq, (company, url) in enumerate(uses)]
+    )
     assert tuples(duplicates.employer_aliases(postings)) == [
         ("acme", "acme inc", 1, 3), ("acme inc", "acme inc", 2, 3), ("solo", "solo", 2, 1), ("zed", "acme inc", 2, 3),
     ]
@@ -53,12 +60,15 @@ def assert_finds_reposts(found, records):
     }
     reported = tuples(found)
     assert set(reported) <= similar
-    assert len({job_hash for job_hash, *_ in reported}) == len(reported) >= 0.95 * len({job_hash for job_hash, *_ in similar}) > 0
+    assert len({job_hash for job_hash, *_ in reported}) == len(reported)
+    assert len(reported) >= 0.95 * len({job_hash for job_hash, *_ in similar}) > 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_reposts_in_the_sample_tables(spark, data_root, scale):
-    described = duckdb_result("SELECT job_hash, j.id, company_name, description FROM jobs j JOIN raw_jobs USING (job_hash)", data_root / scale)
+    described = duckdb_result(
+        "SELECT job_hash, j.id, company_name, description FROM jobs j JOIN raw_jobs USING (job_hash)", data_root / scale
+    )
     assert_finds_reposts(repost_confidence(spark, str(data_root / scale)), described.to_pylist())
 
 
@@ -80,9 +90,15 @@ def test_reposts_near_the_threshold_and_among_boilerplate(spark, crowded):
     for _ in range(20):
         loop = fresh(4) * 6
         texts += [("Loops", loop), ("Loops", loop + fresh(1))]
-    texts += [(company, boilerplate) for company in ("Other", "unknown", "unknown", None, None, "Copies", "Copies", "Copies")]
+    texts += [
+        (company, boilerplate) for company in ("Other", "unknown", "unknown", None, None, "Copies", "Copies", "Copies")
+    ]
     texts += [("Short", boilerplate[:19])] * 2
 
-    records = [job(number, company_name=company, description=" ".join(words)) for number, (company, words) in enumerate(texts)]
+    records = [
+        job(number, company_name=company, description=" ".join(words)) for number, (company, words) in enumerate(texts)
+    ]
     records.append(job(-1, description=None))
-    assert_finds_reposts(reposts.find_reposts(frame(spark, JOBS, records), frame(spark, RAW_JOBS, records), crowded), records)
+    assert_finds_reposts(
+        reposts.find_reposts(frame(spark, JOBS, records), frame(spark, RAW_JOBS, records), crowded), records
+    )

@@ -36,7 +36,9 @@ def requirements_of(spark, descriptions, *columns):
 def test_required_and_preferred_skills(spark):
     cases = {
         "<p>Daily use of SQL and <b>Python</b>. Kafka, SQL is a plus.</p>": (["python", "sql"], ["kafka"]),
-        "<h3>Nice to have</h3><ul><li>dbt</li><li>OKRs</li></ul><h3>Requirements</h3><ul><li>A/B testing</li></ul>": (["a/b test"], ["dbt", "okr"]),
+        "<h3>Nice to have</h3><ul><li>dbt</li><li>OKRs</li></ul><h3>Requirements</h3><ul><li>A/B testing</li></ul>": (
+            ["a/b test"], ["dbt", "okr"]
+        ),
         "Bonus points for:\nFlink\nYou bring:\nJava": (["java"], ["flink"]),
         "&lt;p&gt;Airflow&lt;/p&gt;&lt;p&gt;Ideally Docker&lt;/p&gt;": (["airflow"], ["docker"]),
         "A digital, scalable team on GitHub and PostgreSQL<!-- spark -->": (["github", "postgresql"], []),
@@ -69,24 +71,32 @@ def test_time_zones(spark):
         "Applicants must reside in Atlantis": (None, None, "Atlantis"),
         "The best team, est. 2020": (None, None, None),
     }
-    assert requirements_of(spark, cases, "timezone_requirement", "timezone_basis", "residence_requirement") == list(cases.values())
+    columns = ("timezone_requirement", "timezone_basis", "residence_requirement")
+    assert requirements_of(spark, cases, *columns) == list(cases.values())
 
 
 def test_the_latest_real_verdict_is_the_label(spark):
     verdicts = [
         (1, "a", "scam", day(2)), (2, "a", "trusted", day(1)), (3, "a", None, day(3)), (4, "a", "trusted", None),
-        (5, "b", "scam", day(1)), (6, "b", "trusted", day(1)), (7, "c", "scam", None), (8, "d", "unsure", day(1)), (9, "gone", "scam", None),
+        (5, "b", "scam", day(1)), (6, "b", "trusted", day(1)), (7, "c", "scam", None), (8, "d", "unsure", day(1)),
+        (9, "gone", "scam", None),
     ]
     jobs = spark.createDataFrame([(name,) for name in "abcd"], "job_hash string")
     labelled = features.with_label(jobs, spark.createDataFrame(verdicts, TRUST_RECORDS.ddl()))
     assert tuples(labelled) == [("a", "scam"), ("b", "trusted"), ("c", "scam"), ("d", None)]
 
 
-def test_trust_model_ranks_held_out_jobs_and_scores_later_ones(spark, sample, sample_verdicts):
+def test_trust_model_ranks_held_out_jobs_and_scores_later_ones(sample, sample_verdicts):
     scored = rows(enrichment.train_trust(sample_verdicts, sample))
     assert len(scored) == sample.read(JOBS).count()
-    assert all(0 <= row["trust_score"] <= 100 and (row["trust_score"] >= 40) == (row["trust_classification"] == "trusted") for row in scored)
-    genuine, scams = ([row["trust_score"] for row in scored if row["held_out"] and row["label"] == label] for label in ("trusted", "scam"))
+    assert all(
+        0 <= row["trust_score"] <= 100 and (row["trust_score"] >= 40) == (row["trust_classification"] == "trusted")
+        for row in scored
+    )
+    genuine, scams = (
+        [row["trust_score"] for row in scored if row["held_out"] and row["label"] == label]
+        for label in ("trusted", "scam")
+    )
     auc = sum((good > bad) + (good == bad) / 2 for good in genuine for bad in scams) / (len(genuine) * len(scams))
     assert auc >= 0.8
     assert sample.snapshot().marks["trust_model_quality"]["auc"] == pytest.approx(auc)
@@ -94,12 +104,14 @@ def test_trust_model_ranks_held_out_jobs_and_scores_later_ones(spark, sample, sa
     worst = min(scored, key=lambda row: row["trust_score"])
     with sample.transaction() as transaction:
         for table in (RAW_JOBS, JOBS):
-            twin = transaction.read(table).filter(F.col("job_hash") == worst["job_hash"]).withColumn("job_hash", F.lit("twin"))
+            twin = transaction.read(table).filter(F.col("job_hash") == worst["job_hash"]).withColumn(
+                "job_hash", F.lit("twin")
+            )
             transaction.append(table, twin.drop("trust_score", "trust_classification"))
     assert tuples(enrichment.apply_trust(sample)) == [("twin", worst["trust_score"], "scam")]
 
 
-def test_pay_model_beats_the_median_and_estimates_later_jobs(spark, sample):
+def test_pay_model_beats_the_median_and_estimates_later_jobs(sample):
     estimates = enrichment.train_pay(sample).toPandas()
     assert (estimates.estimated_pay > 0).all()
     held_out = estimates[estimates.held_out].dropna()
@@ -107,14 +119,19 @@ def test_pay_model_beats_the_median_and_estimates_later_jobs(spark, sample):
     assert error <= 0.7 * (held_out.stated_pay - estimates[~estimates.held_out].stated_pay.median()).abs().mean()
     assert sample.snapshot().marks["pay_model_quality"]["mean_error"] == pytest.approx(error)
 
-    newcomers = [job(1, title="Data Engineer Intern", experience_level="intern"), job(2, title="Senior Data Engineer", experience_level="senior")]
+    newcomers = [
+        job(1, title="Data Engineer Intern", experience_level="intern"),
+        job(2, title="Senior Data Engineer", experience_level="senior"),
+    ]
     later = dict(tuples(enrichment.apply_pay(seed(sample, jobs=newcomers)), "job_hash", "estimated_pay"))
     assert later[newcomers[0]["job_hash"]] * 2 < later[newcomers[1]["job_hash"]]
     assert sample.read(PAY_ESTIMATES).count() == len(estimates) + 2
 
 
 def test_held_out_answers_influence_nothing(spark, data_root):
-    jobs, raw_jobs, verdicts = (read_table(spark, str(data_root / "sf0.01"), table) for table in (JOBS, RAW_JOBS, TRUST_RECORDS))
+    jobs, raw_jobs, verdicts = (
+        read_table(spark, str(data_root / "sf0.01"), table) for table in (JOBS, RAW_JOBS, TRUST_RECORDS)
+    )
 
     def tampered(table, column, value):
         return table.withColumn(column, F.when(features.is_held_out(), value).otherwise(F.col(column)))
@@ -128,7 +145,9 @@ def test_held_out_answers_influence_nothing(spark, data_root):
         return tuples(pay.estimate(terms, pay.train(terms)), "job_hash", "estimated_pay")
 
     assert trust_scores(verdicts) == trust_scores(tampered(verdicts, "classification", "scam"))
-    assert pay_estimates(jobs) == pay_estimates(tampered(jobs, "salary_max", 900_000.0).withColumn("ranking_score", F.lit(1.0)))
+    assert pay_estimates(jobs) == pay_estimates(
+        tampered(jobs, "salary_max", 900_000.0).withColumn("ranking_score", F.lit(1.0))
+    )
 
 
 @pytest.mark.parametrize("verdict, classification", [(None, "trusted"), ("trusted", "trusted"), ("scam", "scam")])
@@ -146,12 +165,14 @@ def test_planted_scam_marks_are_found_and_listed_per_job_and_employer(spark, sto
     jobs, verdicts = [], []
     for number in range(300):
         is_scam = number % 10 == 0
-        lure = f"{chance.choice(['Today', 'First', 'Kindly', 'Now'])}{number} wire a joining fee at once!" if is_scam else ""
+        lure = f"Offer {number}, wire a joining fee at once!" if is_scam else ""
         company, motto = ("Fleece Ltd", "Proudly spun from wool.") if number % 20 == 0 else (f"Agency {number % 3}", "")
         description = f"<p>{' '.join(chance.sample(ordinary, 2))} {lure} {motto}</p>"
         jobs.append(job(number, company_name=company, description=description))
         if number < 250:
-            verdicts.append(dict(id=number, job_hash=jobs[-1]["job_hash"], classification="scam" if is_scam else "trusted"))
+            verdicts.append(
+                dict(id=number, job_hash=jobs[-1]["job_hash"], classification="scam" if is_scam else "trusted")
+            )
     jobs.append(job(301, company_name=None, description=None))
 
     enrichment.flag_scams(frame(spark, TRUST_RECORDS, verdicts), seed(store, jobs, jobs))
@@ -175,16 +196,30 @@ def test_scam_signals_pick_out_held_out_scams(sample, sample_verdicts):
 
 def test_resume_match_credits_related_skills_that_the_profile_never_names(spark):
     chance = random.Random(7)
-    trades = (["Kafka", "Flink", "Avro", "Pulsar"], ["baking", "icing", "dough", "ovens"], ["welding", "lathes", "steel", "rivets"])
-    jobs = [job(number, description=f"We use {', '.join(chance.sample(trades[number % 3], 3))}.") for number in range(300)]
-    probes = {"literal": "Kafka, Flink", "related": "Pulsar, Flink", "unrelated": "steel, rivets", "other role": "dough", "empty": None}
+    trades = (
+        ["Kafka", "Flink", "Avro", "Pulsar"], ["baking", "icing", "dough", "ovens"],
+        ["welding", "lathes", "steel", "rivets"],
+    )
+    jobs = [
+        job(number, description=f"We use {', '.join(chance.sample(trades[number % 3], 3))}.") for number in range(300)
+    ]
+    probes = {
+        "literal": "Kafka, Flink", "related": "Pulsar, Flink", "unrelated": "steel, rivets", "other role": "dough",
+        "empty": None,
+    }
     jobs += [job(-1 - index, job_hash=name, description=text) for index, (name, text) in enumerate(probes.items())]
     profile = (Role("streaming", (), ("kafka",), ("kafka",)), Role("baker", (), ("baking",)), Role("blank", (), ()))
 
-    matches = {row["job_hash"]: row for row in rows(resume.resume_matches(frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs), profile))}
+    matches = {
+        row["job_hash"]: row
+        for row in rows(resume.resume_matches(frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs), profile))
+    }
     literal, related, unrelated, other_role, empty = (matches[name] for name in probes)
     assert len(matches) == len(jobs)
-    assert 100 >= literal["resume_match_score"] > related["resume_match_score"] > unrelated["resume_match_score"] == empty["resume_match_score"] == 0
+    assert 100 >= literal["resume_match_score"] > related["resume_match_score"] > 0
+    assert unrelated["resume_match_score"] == empty["resume_match_score"] == 0
     assert (literal["matched_skills"], literal["related_terms"]) == (["kafka"], ["flink"])
-    assert (related["role_name"], related["matched_skills"], sorted(related["related_terms"])) == ("streaming", [], ["flink", "pulsar"])
+    assert (related["role_name"], related["matched_skills"], sorted(related["related_terms"])) == (
+        "streaming", [], ["flink", "pulsar"]
+    )
     assert (other_role["role_name"], empty["role_name"]) == ("baker", None)

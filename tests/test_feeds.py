@@ -22,7 +22,10 @@ def parsed(spark, parse, source, elements, *columns, **page_fields):
 
 def test_broken_elements_and_pages_do_not_affect_others(spark):
     sound = page(1, "remotive", [None, {"title": 7}, "{}", {"title": " A "}])
-    pages = [sound, sound, page(2, "remotive", [{}], status=500), page(3, "remotive", [{}], status=None), page(4, "wfhng", [{}], status=304)]
+    pages = [
+        sound, sound, page(2, "remotive", [{}], status=500), page(3, "remotive", [{}], status=None),
+        page(4, "wfhng", [{}], status=304),
+    ]
     exploded = responses.explode_pages(frame(spark, FEED_PAGES, pages))
     assert tuples(exploded, "page_seq", "position", "is_object", "title") == [
         (1, 0, False, None), (1, 1, True, None), (1, 2, False, None), (1, 3, True, " A "), (4, 0, True, None),
@@ -47,13 +50,17 @@ def test_board_postings(spark):
 def test_remote_board_postings(spark):
     elements = [
         remote_job("", guid=" g ", minSalary=50000, maxSalary=70000, pubDate=86400, categories=["b", "a"]),
-        remote_job("u", minSalary=50000.0, maxSalary=12345678.5, currency="", pubDate="0", locationRestrictions=["Peru", "Chad"]),
+        remote_job(
+            "u", minSalary=50000.0, maxSalary=12345678.5, currency="", pubDate="0",
+            locationRestrictions=["Peru", "Chad"],
+        ),
         remote_job(None, guid="g", minSalary=0, maxSalary=70000, pubDate=0, locationRestrictions=[], categories=None),
         remote_job("u", minSalary="50000", maxSalary=70000, pubDate=1782896400000),
         remote_job(" ", guid="g"),
         remote_job("u", companyName=""),
     ]
-    assert parsed(spark, feeds.parse_himalayas, "himalayas", elements, "url", "salary_raw", "location", "skills_raw", "posted_at") == [
+    columns = ("url", "salary_raw", "location", "skills_raw", "posted_at")
+    assert parsed(spark, feeds.parse_himalayas, "himalayas", elements, *columns) == [
         (0, "g", "50000-70000 USD", "Worldwide", "b, a", datetime(1970, 1, 2, tzinfo=UTC)),
         (1, "u", "50000.0-12345678.5 ", "Peru, Chad", "", datetime(1970, 1, 1, tzinfo=UTC)),
         (2, "g", "", "Worldwide", "", None),
@@ -65,18 +72,26 @@ def test_regional_board_postings(spark):
     title = {"rendered": " <b>Data</b> Engineer &#8211; Remote "}
     elements = [
         {"title": title, "link": " l ", "metas": {"_job_category": [], "_job_apply_url": "", "_job_salary": "40k"}},
-        {"title": title, "content": {"rendered": "<p>a</p><p>b</p>"}, "metas": {"_job_apply_url": "u", "_job_category": {"9": "z", "10": "a"}}},
+        {
+            "title": title,
+            "content": {"rendered": "<p>a</p><p>b</p>"},
+            "metas": {"_job_apply_url": "u", "_job_category": {"9": "z", "10": "a"}},
+        },
         {"title": {"rendered": "<br>"}, "link": "l"},
         {"title": title, "metas": None},
     ]
-    assert parsed(spark, feeds.parse_wfhng, "wfhng", elements, "title", "url", "salary_raw", "skills_raw", "description") == [
+    columns = ("title", "url", "salary_raw", "skills_raw", "description")
+    assert parsed(spark, feeds.parse_wfhng, "wfhng", elements, *columns) == [
         (0, "Data Engineer – Remote", " l ", "40k", "", ""),
         (1, "Data Engineer – Remote", "u", "", "z, a", "a b"),
     ]
 
 
 def test_category_feed_reads_only_followed_categories(spark):
-    elements = [{"title": "Data Engineer", "company_name": "Acme", "url": "u", "tags": ["x", "y"]}, {"title": "T", "company_name": " ", "url": "u"}]
+    elements = [
+        {"title": "Data Engineer", "company_name": "Acme", "url": "u", "tags": ["x", "y"]},
+        {"title": "T", "company_name": " ", "url": "u"},
+    ]
     assert parsed(spark, feeds.parse_remotive, "remotive", elements, "skills_raw", "salary_raw") == [(0, "x, y", "")]
     assert parsed(spark, feeds.parse_remotive, "remotive", elements, feed_key="sales") == []
 
@@ -113,14 +128,22 @@ def test_paged_scraper_keeps_the_first_relevant_posting_of_each_url(spark):
 
 
 def test_board_scraper_attaches_the_first_usable_detail_of_the_same_run(spark):
-    pages = [page(1, "greenhouse", [board_job(1), board_job(2), board_job(0), board_job(None)]), page(2, "greenhouse", [board_job(1)], feed_key="Data")]
+    pages = [
+        page(1, "greenhouse", [board_job(1), board_job(2), board_job(0), board_job(None)]),
+        page(2, "greenhouse", [board_job(1)], feed_key="Data"),
+    ]
     details = [
-        detail(1, "1", "failed", status=404), detail(2, "1", ""), detail(3, "1", 5), detail(5, "1", "second"), detail(4, "1", "&lt;p&gt;"),
+        detail(1, "1", "failed", status=404), detail(2, "1", ""), detail(3, "1", 5), detail(5, "1", "second"),
+        detail(4, "1", "&lt;p&gt;"),
         detail(4, "1", "&lt;p&gt;"), detail(6, "2", "other run", run_at=day(2)), detail(7, "0", "no id"),
     ]
     watched = [dict(slug="data", total_jobs=count, matching_jobs=1) for count in (1, 2)]
-    landing = scrapers.Landing(frame(spark, FEED_PAGES, pages), frame(spark, JOB_DETAILS, details), frame(spark, WATCH_LIST, watched))
-    assert tuples(scrapers.greenhouse(landing), "position", "description") == [(0, "&lt;p&gt;"), (1, None), (2, None), (3, None)]
+    landing = scrapers.Landing(
+        frame(spark, FEED_PAGES, pages), frame(spark, JOB_DETAILS, details), frame(spark, WATCH_LIST, watched)
+    )
+    assert tuples(scrapers.greenhouse(landing), "position", "description") == [
+        (0, "&lt;p&gt;"), (1, None), (2, None), (3, None)
+    ]
 
 
 def test_feeds_are_a_parameter_and_set_the_order_of_sightings(spark):
@@ -128,7 +151,9 @@ def test_feeds_are_a_parameter_and_set_the_order_of_sightings(spark):
         page(1, "himalayas", [remote_job("u")]),
         page(2, "remotive", [{"title": "Data Engineer", "company_name": "Acme", "url": "u"}]),
     ]
-    scraped = scrapers.scrape(scrapers.Landing(frame(spark, FEED_PAGES, pages)), [scrapers.remotive, scrapers.himalayas])
+    scraped = scrapers.scrape(
+        scrapers.Landing(frame(spark, FEED_PAGES, pages)), [scrapers.remotive, scrapers.himalayas]
+    )
     assert rows(scraped.orderBy("ingest_seq"), "source", "employment_type") == [
         {"source": "remotive", "employment_type": None},
         {"source": "himalayas", "employment_type": ""},

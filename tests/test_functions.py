@@ -27,7 +27,9 @@ def assert_cases(spark, function, cases: dict) -> None:
 
 def parsed_salary(column):
     amounts = salary.salary_amounts(column)
-    return F.concat_ws(" ", F.array_min(amounts).cast("int"), F.array_max(amounts).cast("int"), salary.salary_currency(column))
+    return F.concat_ws(
+        " ", F.array_min(amounts).cast("int"), F.array_max(amounts).cast("int"), salary.salary_currency(column)
+    )
 
 
 def test_salaries(spark):
@@ -79,11 +81,16 @@ def test_locations(spark):
         "Nigeria": "other",
     }
     assert_cases(spark, labels.location_verdict, verdicts)
-    assert_cases(spark, labels.is_accessible, {place: verdict not in ("onsite", "other") for place, verdict in verdicts.items()})
+    assert_cases(
+        spark, labels.is_accessible, {place: verdict not in ("onsite", "other") for place, verdict in verdicts.items()}
+    )
     assert_cases(
         spark,
         labels.is_unrestricted,
-        {"REMOTE": True, "Remote ": False, "Remote - US": False, "Global HQ": True, "International": False, None: False},
+        {
+            "REMOTE": True, "Remote ": False, "Remote - US": False, "Global HQ": True, "International": False,
+            None: False,
+        },
     )
 
 
@@ -106,9 +113,13 @@ def test_titles(spark):
         "": (False, "mid", DE, []),
         None: (False, "mid", DE, []),
     }
-    for index, function in enumerate((labels.is_relevant, labels.experience_level, points.role_type, labels.audiences_of)):
+    for index, function in enumerate(
+        (labels.is_relevant, labels.experience_level, points.role_type, labels.audiences_of)
+    ):
         assert_cases(spark, function, {title: expected[index] for title, expected in cases.items()})
-    assert_cases(spark, lambda title: labels.is_relevant(title, ["Chef"]), {"Pastry CHEF": True, "Data Engineer": False})
+    assert_cases(
+        spark, lambda title: labels.is_relevant(title, ["Chef"]), {"Pastry CHEF": True, "Data Engineer": False}
+    )
 
 
 def test_default_rubric_is_consistent():
@@ -152,7 +163,10 @@ def test_visible_text(spark):
     assert_cases(
         spark,
         block_text,
-        {"<p>A <em>b</em></p><li>c": "\nA b\n\nc", "&lt;p&gt;R&amp;amp;D&lt;/p&gt;": "\nR&D\n", "<p>&lt;name&gt;": "\n<name>"},
+        {
+            "<p>A <em>b</em></p><li>c": "\nA b\n\nc", "&lt;p&gt;R&amp;amp;D&lt;/p&gt;": "\nR&D\n",
+            "<p>&lt;name&gt;": "\n<name>",
+        },
     )
 
 
@@ -179,7 +193,8 @@ def test_visible_text_agrees_with_a_real_parser(spark):
 
     fragments = [
         "<p>", "</P>", "<br/>", '<a href="x?a=1&amp;b=>">', "<!-- <b>note</b> -->", "<script>if (a<b) '</p>'</script>",
-        "<style>p>b{}</style>", "<!DOCTYPE html>", "word", "two  words", " ", "\n", "\u00a0", "&nbsp;", "&amp;", "lt;", "&lt;",
+        "<style>p>b{}</style>", "<!DOCTYPE html>", "word", "two  words", " ", "\n", "\u00a0", "&nbsp;", "&amp;", "lt;",
+        "&lt;",
         "&#233;", "&#x1F680;", "& ", "< 3", ">", "日本語",
     ]
     chance = random.Random(1)
@@ -195,7 +210,8 @@ def test_very_long_texts_are_read_to_the_end(spark):
         "<a " + 'k="v" ' * 50_000 + ">beginner",
         "<i></i>" * 50_000 + "< " * 50_000 + html.escape("&") * 50_000 + "beginner",
     ]
-    assert evaluate(spark, "input string", long_texts, labels.is_beginner_friendly(F.lit(""), F.col("input"))) == [True] * 3
+    flag = labels.is_beginner_friendly(F.lit(""), F.col("input"))
+    assert evaluate(spark, "input string", long_texts, flag) == [True] * 3
 
 
 def test_beginner_flag_reads_visible_text_and_warning_reads_markup(spark):
@@ -230,7 +246,9 @@ def test_skill_points(spark, title, description, skills, score):
 
 
 def test_experience_and_quality_points(spark):
-    assert_cases(spark, points.experience_points, {"intern": 20, "JUNIOR": 30, "manager": 0, "mid ": 15, "": 25, None: 25})
+    assert_cases(
+        spark, points.experience_points, {"intern": 20, "JUNIOR": 30, "manager": 0, "mid ": 15, "": 25, None: 25}
+    )
     jobs = [(1.0, 2.0, "u", "greenhouse", True), (0.0, 2.0, "", "himalayas", False), (None, None, None, None, None)]
     schema = "salary_min double, salary_max double, url string, source string, is_remote boolean"
     assert evaluate(spark, schema, jobs, points.quality_points()) == [30, 8, 5]
@@ -247,7 +265,8 @@ def test_iso_times(spark):
         "2026-07-01T09:00:00.1234569Z": nine.replace(microsecond=123456),
     }
     unreadable = [
-        "soon", "2026", "2026-02-30", "2026-07-01T24:00:00", "2026-07-01Z", "2026-07-01\n", "01/07/2026", "0000-01-01", "", None,
+        "soon", "2026", "2026-02-30", "2026-07-01T24:00:00", "2026-07-01Z", "2026-07-01\n", "01/07/2026", "0000-01-01",
+        "", None,
     ]
     assert_cases(spark, times.from_iso, readable | dict.fromkeys(unreadable))
     zoneless = {"2026-07-01T09:00:00": nine, "2026-07-01T09:00:00Z": None, "2026-07-01T09:00:00+00:00": None}
@@ -255,8 +274,14 @@ def test_iso_times(spark):
 
 
 def test_calendar_is_utc(spark):
-    moments = [datetime(2026, 8, 30, 23, 59, 59, 999_999, UTC), datetime(2026, 8, 31, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]
-    assert evaluate(spark, "moment timestamp", moments, times.utc_date(F.col("moment"))) == [moment.date() for moment in moments]
+    moments = [
+        datetime(2026, 8, 30, 23, 59, 59, 999_999, UTC),
+        datetime(2026, 8, 31, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, tzinfo=UTC),
+    ]
+    assert evaluate(spark, "moment timestamp", moments, times.utc_date(F.col("moment"))) == [
+        moment.date() for moment in moments
+    ]
     mondays = [date(2026, 8, 24), date(2026, 8, 31), date(1969, 12, 29)]
     assert evaluate(spark, "moment timestamp", moments, times.week_start(F.col("moment"))) == mondays
 
@@ -278,4 +303,6 @@ def test_only_wholly_valid_json_is_read(spark):
         '[{"jobs":[]}]', "<html></html>", "null", "", None,
     ]
     assert_cases(spark, lambda body: payloads.array_objects(body, "jobs"), sound | dict.fromkeys(broken))
-    assert_cases(spark, lambda body: payloads.array_objects(body, None), {"[1,{}]": [None, "{}"], "[{}": None, "{}": None})
+    assert_cases(
+        spark, lambda body: payloads.array_objects(body, None), {"[1,{}]": [None, "{}"], "[{}": None, "{}": None}
+    )

@@ -23,7 +23,9 @@ NOW = day(5, hours=1)
 
 def test_recent_matches_at_the_edges(spark):
     jobs = [
-        job(1, created_at=day(4, hours=1), ranking_score=45.0), job(2, created_at=day(4, hours=1, seconds=-1)), job(3, created_at=day(9)),
+        job(1, created_at=day(4, hours=1), ranking_score=45.0),
+        job(2, created_at=day(4, hours=1, seconds=-1)),
+        job(3, created_at=day(9)),
         job(4, created_at=NOW, ranking_score=44.9), job(5, created_at=NOW, is_active=None), job(6, created_at=None),
     ]
     assert tuples(alerts.recent_matches(frame(spark, JOBS, jobs), NOW), "id") == [(1,), (3,)]
@@ -31,8 +33,12 @@ def test_recent_matches_at_the_edges(spark):
 
 def test_digest_counts_all_matches_and_lists_twenty(spark):
     best = job(0, created_at=NOW, ranking_score=99.9, title="100% ETL", location=None)
-    (digest,) = rows(alerts.digests(frame(spark, JOBS, [best, *(job(number, created_at=NOW) for number in range(1, 25))]), NOW))
-    assert (digest["matched"], digest["listed"], digest["subject"]) == (25, 20, "25 data engineering jobs found today (Sep 05)")
+    (digest,) = rows(
+        alerts.digests(frame(spark, JOBS, [best, *(job(number, created_at=NOW) for number in range(1, 25))]), NOW)
+    )
+    assert (digest["matched"], digest["listed"], digest["subject"]) == (
+        25, 20, "25 data engineering jobs found today (Sep 05)"
+    )
     assert digest["body"].startswith(
         "job digest - September 05, 2026\n\nhi reader, here are today's top data engineering matches.\n\n"
         "100% ETL - Acme\nlocation: None\nscore: 99/100\napply: https://jobs.example/0\n\nData Engineer - Acme\n"
@@ -42,7 +48,9 @@ def test_digest_counts_all_matches_and_lists_twenty(spark):
 
 def test_past_digests_turn_over_at_seven(spark):
     jobs = [job(1, created_at=day(5, hours=1, microseconds=-1)), job(2, created_at=day(5, hours=1))]
-    assert tuples(alerts.past_alerts(frame(spark, JOBS, jobs)), "digest_date") == [(date(2026, 9, 5),), (date(2026, 9, 6),)]
+    assert tuples(alerts.past_alerts(frame(spark, JOBS, jobs)), "digest_date") == [
+        (date(2026, 9, 5),), (date(2026, 9, 6),)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -69,7 +77,10 @@ def test_each_control_narrows_the_list(spark, controls, listed):
 
 def test_cards(spark):
     jobs = [
-        job(1, ranking_score=80.0, experience_level="", beginner_friendly=True, description="Hybrid", salary_min=100_000.5, salary_max=80_001.5),
+        job(
+            1, ranking_score=80.0, experience_level="", beginner_friendly=True, description="Hybrid",
+            salary_min=100_000.5, salary_max=80_001.5,
+        ),
         job(2, ranking_score=79.9, location=None, salary_min=0.0, salary_max=1.0),
     ]
     cards = dashboard.with_card(dashboard.with_flags(frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs[:1])))
@@ -79,7 +90,9 @@ def test_cards(spark):
 
 
 def test_bars_round_half_to_even(spark):
-    counts = spark.createDataFrame([("all", "a", 8), ("all", "c", 1), ("all", "b", 3)], "role_filter string, skill string, job_count int")
+    counts = spark.createDataFrame(
+        [("all", "a", 8), ("all", "c", 1), ("all", "b", 3)], "role_filter string, skill string, job_count int"
+    )
     assert tuples(dashboard.bar_chart(counts, "skill"), "list_rank", "bar_percent") == [(1, 100), (2, 38), (3, 12)]
 
 
@@ -101,26 +114,41 @@ def test_a_snapshot_rerun_replaces_only_its_date(spark, store):
     with store.transaction() as transaction:
         transaction.update(JOBS, frame(spark, JOBS, [job(2, is_active=False)]), ["is_active"])
     reports.snapshot_trends(store, day(2).date())
-    assert tuples(store.read(schemas.TREND_SNAPSHOTS), "snapshot_date", "skill") == [(day(1).date(), "dbt"), (day(1).date(), "docker"), (day(2).date(), "dbt")]
+    assert tuples(store.read(schemas.TREND_SNAPSHOTS), "snapshot_date", "skill") == [
+        (day(1).date(), "dbt"), (day(1).date(), "docker"), (day(2).date(), "dbt")
+    ]
 
 
 def test_a_log_rerun_replaces_only_its_run(spark, store):
     reports.log_runs(frame(spark, POSTINGS, [posting(1), posting(2, run_at=day(2))]), store)
-    reports.log_runs(frame(spark, POSTINGS, [posting(2, run_at=day(2), location="Hybrid"), posting(3, run_at=day(2), title="Chef")]), store)
-    assert tuples(store.read(schemas.RUN_LOGS)) == [(day(1), 1, 1, 0, 0, []), (day(2), 2, 0, 0, 2, [("irrelevant_title", 1), ("location", 1)])]
+    reports.log_runs(
+        frame(spark, POSTINGS, [posting(2, run_at=day(2), location="Hybrid"), posting(3, run_at=day(2), title="Chef")]),
+        store,
+    )
+    assert tuples(store.read(schemas.RUN_LOGS)) == [
+        (day(1), 1, 1, 0, 0, []), (day(2), 2, 0, 0, 2, [("irrelevant_title", 1), ("location", 1)])
+    ]
 
 
 def test_jobs_are_linked_to_their_company(store):
-    enrichment.link_companies(seed(store, jobs=[job(2), job(1), job(3, company_name="acme"), job(4, company_name=None, company_id=9)]))
-    assert tuples(store.read(schemas.COMPANIES), "name", "id", "is_verified") == [("Acme", 1, False), ("acme", 3, False)]
+    enrichment.link_companies(
+        seed(store, jobs=[job(2), job(1), job(3, company_name="acme"), job(4, company_name=None, company_id=9)])
+    )
+    assert tuples(store.read(schemas.COMPANIES), "name", "id", "is_verified") == [
+        ("Acme", 1, False), ("acme", 3, False)
+    ]
     assert tuples(store.read(JOBS), "id", "company_id") == [(1, 1), (2, 1), (3, 3), (4, None)]
 
 
 def test_bundles_equal_counting_every_subset(spark):
     chance = random.Random(8)
     role = DEFAULT_RUBRIC[1]
-    baskets = [sorted(chance.sample(role.skills[::2], chance.randrange(9))) for _ in range(93)] + [sorted(role.skills[-10:])] * 7
-    skilled = spark.createDataFrame([(role.name, basket) for basket in baskets], "role_type string, skills array<string>")
+    baskets = [
+        sorted(chance.sample(role.skills[::2], chance.randrange(9))) for _ in range(93)
+    ] + [sorted(role.skills[-10:])] * 7
+    skilled = spark.createDataFrame(
+        [(role.name, basket) for basket in baskets], "role_type string, skills array<string>"
+    )
 
     counts = Counter(subset for basket in baskets for size in range(1, 11) for subset in combinations(basket, size))
     frequent = {subset: count for subset, count in counts.items() if count >= 7}
@@ -135,10 +163,15 @@ def test_weekly_job_replaces_both_lists_with_json(spark, store):
         lines = (line for file in Path(urlparse(folder).path).glob("*.json") for line in file.read_text().splitlines())
         return sorted(map(json.loads, lines), key=lambda entry: entry["slug"])
 
-    slugs = frame(spark, COMPANY_SLUGS, [{"slug": slug} for slug in ("3m", "3m", "cafe", "old", "12345", "a", "x" * 41, None)])
+    slugs = frame(
+        spark, COMPANY_SLUGS, [{"slug": slug} for slug in ("3m", "3m", "cafe", "old", "12345", "a", "x" * 41, None)]
+    )
     checks = [check(1, "old", ["Data Engineer"])]
     weekly.refresh(slugs, frame(spark, BOARD_CHECKS, checks), store)
-    listings = {"3m": ["Data Engineer", None], "cafe": ["Chef"], "12345": ["Data Engineer"], "a": ["Data Engineer"], "x" * 41: ["Data Engineer"]}
+    listings = {
+        "3m": ["Data Engineer", None], "cafe": ["Chef"], "12345": ["Data Engineer"], "a": ["Data Engineer"],
+        "x" * 41: ["Data Engineer"],
+    }
     checks += [check(seq, slug, titles, run_at=day(8)) for seq, (slug, titles) in enumerate(listings.items(), start=2)]
     weekly.refresh(slugs, frame(spark, BOARD_CHECKS, checks), store)
 
@@ -147,7 +180,15 @@ def test_weekly_job_replaces_both_lists_with_json(spark, store):
 
 
 def test_a_run_that_finds_nothing_drops_every_board(spark):
-    checks = frame(spark, BOARD_CHECKS, [check(1, "acme", ["Data Engineer"]), check(2, "acme", [], run_at=day(8)), check(3, "acme", ["ETL Engineer"], run_at=day(15))])
+    checks = frame(
+        spark,
+        BOARD_CHECKS,
+        [
+            check(1, "acme", ["Data Engineer"]),
+            check(2, "acme", [], run_at=day(8)),
+            check(3, "acme", ["ETL Engineer"], run_at=day(15)),
+        ],
+    )
     first_list = frame(spark, WATCH_LIST, [dict(slug="acme", total_jobs=9, matching_jobs=count) for count in (2, 5)])
     lists = boards.relevant_boards(boards.verified_boards(first_list, checks))
     assert tuples(boards.watch_list_changes(lists, checks, first_list).drop("slug")) == [

@@ -24,7 +24,9 @@ def test_distinct_counts_can_be_extended_day_by_day(spark, data_dir, store):
     reports.summarize_days(postings.filter(F.col("run_at") <= day(8)), store)
     extended = reports.summarize_days(postings.filter(F.col("run_at") >= day(7)), store)
 
-    exact = sorted(tuple(row.values()) for row in duckdb_result(market_sql.EXACT_DISTINCT_POSTINGS, data_dir).to_pylist())
+    exact = sorted(
+        tuple(row.values()) for row in duckdb_result(market_sql.EXACT_DISTINCT_POSTINGS, data_dir).to_pylist()
+    )
     for estimates in (extended, market.approx_distinct_postings(spark, str(data_dir))):
         for estimate, truth in zip(tuples(estimates), exact, strict=True):
             assert estimate[:3] == truth[:3]
@@ -32,12 +34,19 @@ def test_distinct_counts_can_be_extended_day_by_day(spark, data_dir, store):
 
 
 def test_blank_companies_count_and_invalid_postings_do_not(spark):
-    postings = frame(spark, POSTINGS, [posting(1), posting(2, company=" ACME"), posting(3, company=" "), posting(4, company=None)])
-    assert tuples(sketches.distinct_estimates(sketches.daily_sketches(postings))) == [("himalayas", day(1).date(), 3, 2, 2, 2)]
+    postings = frame(
+        spark, POSTINGS, [posting(1), posting(2, company=" ACME"), posting(3, company=" "), posting(4, company=None)]
+    )
+    assert tuples(sketches.distinct_estimates(sketches.daily_sketches(postings))) == [
+        ("himalayas", day(1).date(), 3, 2, 2, 2)
+    ]
 
 
 def test_pay_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    exact = {tuple(row.values())[:3]: row["pay"] for row in duckdb_result(market_sql.SORTED_PAY_PER_SKILL, data_dir).to_pylist()}
+    exact = {
+        tuple(row.values())[:3]: row["pay"]
+        for row in duckdb_result(market_sql.SORTED_PAY_PER_SKILL, data_dir).to_pylist()
+    }
     estimates = tuples(market.approx_salary_quantiles(spark, str(data_dir)))
     assert [estimate[:3] for estimate in estimates] == sorted(exact)
     for *group, count, p10, p50, p90 in estimates:
@@ -59,7 +68,9 @@ def assert_heavy_hitters(result, exact: dict[str, int]):
 
 
 def test_heavy_employers_in_the_sample_tables(spark, data_dir):
-    exact = dict(tuple(row.values()) for row in duckdb_result(market_sql.EXACT_EMPLOYER_SIGHTINGS, data_dir).to_pylist())
+    exact = dict(
+        tuple(row.values()) for row in duckdb_result(market_sql.EXACT_EMPLOYER_SIGHTINGS, data_dir).to_pylist()
+    )
     assert_heavy_hitters(market.approx_heavy_employers(spark, str(data_dir)), exact)
 
 

@@ -29,7 +29,9 @@ def test_lookup_splits_a_hot_key_even_when_joined_to_its_own_aggregate(spark):
     }
     facts = spark.range(0, 120_000, 1, 16).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     with settings(spark, tiny_limits):
-        joined = skew.lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max(F.col("count") + F.col("id")))
+        joined = skew.lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(
+            F.max(F.col("count") + F.col("id"))
+        )
         assert len(joined.collect()) == 80_001
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -37,7 +39,9 @@ def test_lookup_splits_a_hot_key_even_when_joined_to_its_own_aggregate(spark):
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_row_numbers(spark, many_slices, group):
     chance = random.Random(1)
-    values = [(chance.choice(["hot"] * 5 + ["a", "b", None]), chance.choice([1, 1, 2, None]), index) for index in range(2_000)]
+    values = [
+        (chance.choice(["hot"] * 5 + ["a", "b", None]), chance.choice([1, 1, 2, None]), index) for index in range(2_000)
+    ]
     table = spark.createDataFrame(values, "key string, score int, id int")
     numbered = ranking.with_row_number(table, "rank", [F.desc_nulls_last("score"), "id"], group)
 
@@ -54,7 +58,9 @@ def test_exact_quantiles(spark, many_slices):
     counts = [("hot", chance.randrange(300) / 2, chance.randint(1, 9)) for _ in range(500)]
     counts += [("hot", None, 4), ("single", 7.0, 1), ("pair", 1.0, 1), ("pair", 2.0, 1), ("none", None, 2)]
     shares = {"low": 0.0, "p25": 0.25, "p50": 0.5, "high": 1.0}
-    result = ranking.exact_quantiles(spark.createDataFrame(counts, "key string, pay double, n bigint"), "pay", "n", ["key"], shares)
+    result = ranking.exact_quantiles(
+        spark.createDataFrame(counts, "key string, pay double, n bigint"), "pay", "n", ["key"], shares
+    )
 
     expected = []
     for key in ("hot", "single", "pair", "none"):
@@ -68,7 +74,9 @@ def test_exact_quantiles(spark, many_slices):
 def test_components_of_chains_stars_and_random_links(spark):
     chance = random.Random(3)
     links = [(node, node + 1) for node in range(300)] + [(2_000, node) for node in range(1_000, 1_300)]
-    links += [(chance.randrange(3_000, 3_400), chance.randrange(3_000, 3_400)) for _ in range(200)] + [(5, 5), (None, 7)]
+    links += [
+        (chance.randrange(3_000, 3_400), chance.randrange(3_000, 3_400)) for _ in range(200)
+    ] + [(5, 5), (None, 7)]
     members = defaultdict(set)
     for node, component in tuples(graph.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))):
         members[component].add(node)
@@ -84,7 +92,9 @@ def test_components_of_chains_stars_and_random_links(spark):
 def test_versions_are_the_same_whether_or_not_a_posting_is_sliced(spark, many_slices, hot_rows):
     chance = random.Random(4)
     records = []
-    for url, sightings, edit_chance in (("restless", 300, 0.5), ("calm", 500, 0.01), ("constant", 300, 0), ("rare", 5, 0.5)):
+    for url, sightings, edit_chance in (
+        ("restless", 300, 0.5), ("calm", 500, 0.01), ("constant", 300, 0), ("rare", 5, 0.5)
+    ):
         state = dict(location="Remote", salary_raw=None, description="a")
         for step in range(sightings):
             if chance.random() < edit_chance:
@@ -94,9 +104,17 @@ def test_versions_are_the_same_whether_or_not_a_posting_is_sliced(spark, many_sl
     expected = []
     in_time = sorted(records, key=lambda record: (hash_of(record), record["scraped_at"], record["ingest_seq"]))
     for job_hash, own in groupby(in_time, hash_of):
-        runs = [list(run) for _, run in groupby(own, lambda record: (record["location"], record["salary_raw"], record["description"]))]
+        runs = [
+            list(run)
+            for _, run in groupby(own, lambda record: (record["location"], record["salary_raw"], record["description"]))
+        ]
         for index, (first, *more) in enumerate(runs):
             ends = runs[index + 1][0]["scraped_at"] if index + 1 < len(runs) else None
             rewritten = index > 0 and runs[index - 1][0]["description"] != first["description"]
-            expected.append((job_hash, index + 1, first["scraped_at"], ends, first["location"], first["salary_raw"], rewritten, len(more) + 1))
+            expected.append(
+                (
+                    job_hash, index + 1, first["scraped_at"], ends, first["location"], first["salary_raw"], rewritten,
+                    len(more) + 1,
+                )
+            )
     assert_same_rows(tuples(history.versions(frame(spark, POSTINGS, records), hot_rows)), expected)

@@ -1,6 +1,7 @@
 """The store's writes, its all-or-nothing commits, and the files it exchanges."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -12,6 +13,7 @@ from postingflow.plans import maintenance
 from postingflow.schemas import COMPANIES, COMPANY_SLUGS, JOBS, RAW_JOBS, ROLE_RUBRICS, STORED_TABLES, WATCH_LIST
 from postingflow.sources import rubrics
 from postingflow.sources.company_lists import read_list, write_list
+from postingflow.sources.store import WriteConflict
 from tests.support import frame, job, rows, tuples
 
 
@@ -19,7 +21,7 @@ def cells(spark, schema, *values):
     return spark.createDataFrame(values, schema)
 
 
-def test_unwritten_tables_read_as_empty_and_typed(spark, store):
+def test_unwritten_tables_read_as_empty_and_typed(store):
     for table in STORED_TABLES.values():
         empty = store.read(table)
         assert empty.dtypes == list(table.columns.items())
@@ -28,8 +30,14 @@ def test_unwritten_tables_read_as_empty_and_typed(spark, store):
 
 def test_the_last_write_of_each_cell_wins_even_if_null(spark, store):
     with store.transaction() as transaction:
-        transaction.append(JOBS, cells(spark, "job_hash string, id int, title string", ("a", 1, "A"), ("b", 2, "B"), ("c", 3, "C")))
-        transaction.update(JOBS, cells(spark, "job_hash string, title string, url string", ("a", "A2", "u"), ("b", "B2", "v")), ["title", "url"])
+        transaction.append(
+            JOBS, cells(spark, "job_hash string, id int, title string", ("a", 1, "A"), ("b", 2, "B"), ("c", 3, "C"))
+        )
+        transaction.update(
+            JOBS,
+            cells(spark, "job_hash string, title string, url string", ("a", "A2", "u"), ("b", "B2", "v")),
+            ["title", "url"],
+        )
     with store.transaction() as transaction:
         transaction.update(JOBS, cells(spark, "job_hash string, title string", ("a", None)), ["title"])
     expected = [("a", 1, None, "u", True), ("b", 2, "B2", "v", True), ("c", 3, "C", None, True)]
@@ -51,7 +59,9 @@ def test_upsert_keeps_the_columns_it_is_not_given(spark, store):
     with store.transaction() as transaction:
         transaction.upsert(COMPANIES, cells(spark, "name string, id int, domain string", ("Acme", 1, "acme.example")))
         transaction.upsert(COMPANIES, cells(spark, "name string, id int", ("Acme", 5), ("Bolt", 6)))
-    assert tuples(store.read(COMPANIES), "name", "id", "domain", "scam_flags") == [("Acme", 5, "acme.example", []), ("Bolt", 6, None, [])]
+    assert tuples(store.read(COMPANIES), "name", "id", "domain", "scam_flags") == [
+        ("Acme", 5, "acme.example", []), ("Bolt", 6, None, [])
+    ]
 
 
 def test_a_failed_write_changes_no_table(spark, store):
@@ -64,14 +74,35 @@ def test_a_failed_write_changes_no_table(spark, store):
     assert store.read(RAW_JOBS).isEmpty()
 
 
-def test_of_two_overlapping_transactions_the_later_fails(spark, store):
-    with pytest.raises(FileExistsError), store.transaction() as slow:
+def test_of_two_overlapping_writers_of_a_table_the_later_fails(spark, store):
+    with pytest.raises(WriteConflict, match="jobs"), store.transaction() as slow:
         slow.append(JOBS, frame(spark, JOBS, [job(1)]))
         with store.transaction() as fast:
             fast.append(JOBS, frame(spark, JOBS, [job(2)]))
     assert tuples(store.read(JOBS), "id") == [(2,)]
 
 
+def test_overlapping_writers_of_different_tables_both_succeed(spark, store):
+    with store.transaction() as slow:
+        slow.append(JOBS, frame(spark, JOBS, [job(1)]))
+        slow.marks["slow"] = 0
+        with store.transaction() as fast:
+            fast.append(RAW_JOBS, frame(spark, RAW_JOBS, [job(2)]))
+            fast.marks["fast"] = 0
+    assert (tuples(store.read(JOBS), "id"), tuples(store.read(RAW_JOBS), "id")) == ([(1,)], [(2,)])
+    assert store.snapshot().marks == {"slow": 0, "fast": 0}
+
+
+def test_no_commit_is_lost_when_many_race(store):
+    def commit_mark(number):
+        with store.transaction() as transaction:
+            transaction.marks[str(number)] = number
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(commit_mark, range(40)))
+    assert sorted(store.snapshot().marks.values()) == list(range(40))
+
+
 def export(spark, folder, records):
     frame(spark, RAW_JOBS, records).write.parquet(str(folder / "raw_jobs.parquet"))
     frame(spark, JOBS, records).drop("visa_sponsorship", "required_skills").write.parquet(str(folder / "jobs.parquet"))
@@ -79,7 +110,10 @@ def export(spark, folder, records):
 
 
 def test_import_changes_no_value_and_fills_only_absent_columns(spark, store, tmp_path):
-    odd = job(1, title="データ 🚀\x00", location="", is_active=None, ranking_score=None, posted_at=datetime(1, 1, 2, 0, 0, 0, 1, UTC))
+    odd = job(
+        1, title="データ 🚀\x00", location="", is_active=None, ranking_score=None,
+        posted_at=datetime(1, 1, 2, 0, 0, 0, 1, UTC),
+    )
     maintenance.import_tables(export(spark, tmp_path, [odd]), store)
     assert rows(store.read(JOBS)) == [{name: {**JOBS.defaults, **odd}.get(name) for name in JOBS.columns}]
 
@@ -102,7 +136,9 @@ def test_list_files_may_be_arrays_or_lines_of_objects_or_slugs(spark, tmp_path):
     (tmp_path / "pretty array.json").write_text(json.dumps([entry, None], indent=2))
     (tmp_path / "slugs.json").write_text('\n ["b", "12"]')
     (tmp_path / "lines.json").write_text(f'{json.dumps(entry)}\n\n"c"\n')
-    assert tuples(read_list(spark, str(tmp_path), WATCH_LIST)) == [("12", None, None), ("a", 3, 1), ("a", 3, 1), ("b", None, None), ("c", None, None)]
+    assert tuples(read_list(spark, str(tmp_path), WATCH_LIST)) == [
+        ("12", None, None), ("a", 3, 1), ("a", 3, 1), ("b", None, None), ("c", None, None)
+    ]
 
 
 def test_rubric_tables_are_cleaned_ordered_and_bounded(spark, monkeypatch):
@@ -111,10 +147,15 @@ def test_rubric_tables_are_cleaned_ordered_and_bounded(spark, monkeypatch):
         ROLE_RUBRICS,
         [
             dict(role_name="second", match_order=9, match_keywords=[], skills=[], priority_skills=[]),
-            dict(role_name="first", match_order=1, match_keywords=["ETL ", ""], skills=["SQL", "sql", None, "C++"], priority_skills=["Go"]),
+            dict(
+                role_name="first", match_order=1, match_keywords=["ETL ", ""], skills=["SQL", "sql", None, "C++"],
+                priority_skills=["Go"],
+            ),
         ],
     )
-    assert rubrics.load_rubric(table) == (rubrics.Role("first", ("etl ",), ("sql", "c++"), ("go",)), rubrics.Role("second", (), ()))
+    assert rubrics.load_rubric(table) == (
+        rubrics.Role("first", ("etl ",), ("sql", "c++"), ("go",)), rubrics.Role("second", (), ())
+    )
     monkeypatch.setattr(rubrics, "MAX_ROLES", 1)
     with pytest.raises(ValueError, match="at most 1 roles"):
         rubrics.load_rubric(table)

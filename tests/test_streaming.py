@@ -27,7 +27,9 @@ JOBS_UNDER_TEST = {
     postings.source_volume: ([POSTINGS], False, schemas.SOURCE_VOLUME, streams_sql.STREAM_SOURCE_VOLUME),
     postings.listing_spells: ([POSTINGS], False, schemas.LISTING_SPELLS, streams_sql.STREAM_LISTING_SPELLS),
     responses.feed_postings: ([FEED_PAGES], False, schemas.FEED_POSTINGS, streams_sql.STREAM_FEED_POSTINGS),
-    responses.attach_details: ([FEED_PAGES, JOB_DETAILS], False, schemas.DETAILED_POSTINGS, streams_sql.STREAM_ATTACH_DETAILS),
+    responses.attach_details: (
+        [FEED_PAGES, JOB_DETAILS], False, schemas.DETAILED_POSTINGS, streams_sql.STREAM_ATTACH_DETAILS
+    ),
     responses.board_status: ([BOARD_CHECKS], False, schemas.BOARD_STATUS, streams_sql.STREAM_BOARD_STATUS),
 }
 
@@ -57,7 +59,9 @@ def test_result_survives_batching_and_crashes_around_the_commit(spark, data_root
             os.utime(folder / f"{index}.parquet", (index + 1, index + 1))
 
     def run():
-        job(*(stream_table(spark, str(tmp_path), table, files_per_batch=1) for table in inputs), store).awaitTermination()
+        job(
+            *(stream_table(spark, str(tmp_path), table, files_per_batch=1) for table in inputs), store
+        ).awaitTermination()
 
     commit = Transaction.commit
     fates = iter(["commits", "crashes before", "crashes after", "commits"])
@@ -109,7 +113,8 @@ def test_a_late_check_overturns_its_own_week_only(store, land):
         responses.board_status(land(BOARD_CHECKS, *checks), store).awaitTermination()
         return tuples(store.read(schemas.BOARD_STATUS), "is_live", "total_jobs", "last_live_run", "dead_runs")
 
-    assert status_after(check(10, "acme", ["A"]), check(20, "acme", ["A", "B"], run_at=day(8))) == [(True, 2, day(8), 0)]
+    on_time = [check(10, "acme", ["A"]), check(20, "acme", ["A", "B"], run_at=day(8))]
+    assert status_after(*on_time) == [(True, 2, day(8), 0)]
     assert status_after(check(19, "acme", [], run_at=day(8))) == [(True, 2, day(8), 0)]
     assert status_after(check(21, "acme", ["A"], run_at=day(8), status=304)) == [(False, 0, day(1), 1)]
 
@@ -118,19 +123,25 @@ def test_unsound_responses_are_quarantined_once(store, land):
     failed, cut_off = page(1, "remotive", [], status=None), page(2, "remotive", body='{"jobs":[')
     for batch in ([failed, failed, page(3, "remotive", [])], [failed, cut_off]):
         responses.feed_postings(land(FEED_PAGES, *batch), store).awaitTermination()
-    assert tuples(store.read(schemas.QUARANTINED_PAGES), "page_seq", "body") == [(1, failed["body"]), (2, cut_off["body"])]
+    assert tuples(store.read(schemas.QUARANTINED_PAGES), "page_seq", "body") == [
+        (1, failed["body"]), (2, cut_off["body"])
+    ]
 
 
 def test_details_match_within_the_window_on_either_side(store, land):
     listed = page(1, "greenhouse", [{"id": 7, "title": "Data Engineer", "absolute_url": "u"}])
     offsets = [dict(hours=-2), dict(hours=2), dict(hours=2, microseconds=1), dict(hours=-3)]
     details = [detail(seq, "7", "text", fetched_at=day(1, **offset)) for seq, offset in enumerate(offsets)]
-    responses.attach_details(land(FEED_PAGES, listed), land(JOB_DETAILS, *details), store, timedelta(hours=2)).awaitTermination()
+    responses.attach_details(
+        land(FEED_PAGES, listed), land(JOB_DETAILS, *details), store, timedelta(hours=2)
+    ).awaitTermination()
     assert tuples(store.read(schemas.DETAILED_POSTINGS), "detail_seq") == [(0,), (1,)]
 
 
 @pytest.mark.parametrize("max_lateness, windows", [(None, 7), ("2 days", 4)])
 def test_old_volume_windows_close_only_if_asked_to(store, land, max_lateness, windows):
     for seq, seen in enumerate((day(20), day(21), day(1))):
-        postings.source_volume(land(POSTINGS, posting(seq, scraped_at=seen)), store, max_lateness=max_lateness).awaitTermination()
+        postings.source_volume(
+            land(POSTINGS, posting(seq, scraped_at=seen)), store, max_lateness=max_lateness
+        ).awaitTermination()
     assert store.read(schemas.SOURCE_VOLUME).count() == windows
