@@ -74,7 +74,7 @@ ENRICHMENTS = {
     "companies": lambda call: enrichment.link_companies(call.store),
     "duplicates": lambda call: enrichment.link_duplicates(call.store),
     "reposts": lambda call: enrichment.mark_reposts(call.store),
-    "requirements": lambda call: enrichment.read_requirements(call.store),
+    "requirements": lambda call: enrichment.read_requirements(call.store, call.search.rubric),
     "resume-match": lambda call: enrichment.match_resume(call.store, call.search.rubric),
     "trust": lambda call: enrichment.apply_trust(call.store),
     "pay": lambda call: enrichment.apply_pay(call.store),
@@ -108,8 +108,9 @@ def run_import(call: Call) -> None:
 
 def run_daily(call: Call) -> None:
     """Scrape the landed responses, load, clean and score them, and write the digests."""
-    feeds = [FEEDS[name] for name in call.options.feeds]
-    print(json.dumps(daily.run(call.options.input, call.store, call.options.as_of, call.search, feeds)))
+    options = call.options
+    feeds = [FEEDS[name] for name in options.feeds]
+    print(json.dumps(daily.run(options.input, call.store, options.as_of, call.search, feeds, options.since)))
 
 
 def run_resume(call: Call) -> None:
@@ -225,7 +226,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(run_import, reads, stores)
-    command(run_daily, reads, stores, clock, search).add_argument(
+    each_day = command(run_daily, reads, stores, clock, search)
+    each_day.add_argument("--since", type=_utc_time, help="leave the responses of earlier runs unread")
+    each_day.add_argument(
         "--feeds", nargs="+", choices=list(FEEDS), default=[scraper.__name__ for scraper in scrapers.DAILY_SCRAPERS]
     )
     command(run_resume, stores, clock, search)

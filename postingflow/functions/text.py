@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from postingflow.functions.columns import any_of, first_case, is_true
 
-# Unicode white space plus the separators U+001C to U+001F. The last of them is U+3000.
-WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Anything but Unicode white space and the separators U+001C to U+001F.
+_NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends; Spark's `trim` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    return F.regexp_extract(text, f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?", 0)
 
 
 def fold(text: Column) -> Column:

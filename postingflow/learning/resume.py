@@ -54,7 +54,7 @@ def _own_words(role: Role) -> Column:
 def _documents(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFrame:
     """Per job: its distinct `words`, the rubric skills it has `named` and its `coverage` of each role."""
     text = F.concat_ws("\n", F.lower("title"), "text")
-    skills = [skill for role in rubric for skill in role.skills]
+    skills = rules.all_skills(rubric)
     return with_column_once(with_text(jobs, raw_jobs), "named", named_skills(text, skills)).select(
         "job_hash",
         "named",
@@ -98,7 +98,8 @@ def _context(documents: DataFrame, profiles: DataFrame, roles: int) -> DataFrame
     product = F.col("weight") / F.sqrt("length")
     cosines = F.array(*(F.sum(F.when(F.col("role_no") == index, product)) for index in range(roles)))
     return (
-        documents.select("job_hash", F.explode("words").alias("word"), F.size("words").alias("length"))
+        documents.withColumn("length", F.size("words"))
+        .select("job_hash", "length", F.explode("words").alias("word"))
         # At most PROFILE_WORDS rows per role.
         .join(F.broadcast(profiles), "word")
         .groupBy("job_hash")

@@ -19,6 +19,11 @@ def cleaning_outcome(location: Column, is_known: Column) -> Column:
     )
 
 
+def is_admissible(location: Column) -> Column:
+    """Whether a row with this stored location becomes a job, unless it is one already."""
+    return cleaning_outcome(location, is_known=F.lit(False)) == "added"
+
+
 def triage(raw_jobs: DataFrame, jobs: DataFrame) -> DataFrame:
     """The waiting raw rows with their `outcome` and new `is_processed` mark. Rows in error keep waiting."""
     waiting = raw_jobs.filter(~F.col("is_processed"))

@@ -111,16 +111,15 @@ def versions(postings: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     )
 
 
-def spell_pieces(postings: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
-    """Sightings reduced to one piece of a spell per posting and period as long as `gap`.
+def spell_pieces(sightings: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
+    """Hashed sightings reduced to one piece of a spell per posting and period as long as `gap`.
 
     Sightings in one such period always share a spell, so `merge_spells` sees at most one row per
     period, however often a posting is seen.
     """
     period = F.floor(F.unix_micros("scraped_at") / max(micros(gap), 1)).alias("period")
     return (
-        valid_sightings(postings)
-        .groupBy("job_hash", period)
+        sightings.groupBy("job_hash", period)
         .agg(
             F.min("scraped_at").alias("spell_start"),
             F.max("scraped_at").alias("last_seen_at"),

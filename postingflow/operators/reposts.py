@@ -107,7 +107,7 @@ def _rarest_shingles(texts: DataFrame) -> DataFrame:
 
     `size` is the text's number of shingles, and `rest` the number that are this rare or commoner.
     """
-    shingles = texts.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = texts.withColumn("size", F.size("shingles")).select("id", "size", F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
     return (
         lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import first_case, let, with_column_once
 from postingflow.functions.html import block_text
 from postingflow.functions.text import sentences
-from postingflow.rules import DEFAULT_RUBRIC
+from postingflow.rules import DEFAULT_RUBRIC, all_skills
 
 # Skills that postings often name although the default rubric gives them no points.
 UNSCORED_SKILLS = (
@@ -21,7 +21,7 @@ UNSCORED_SKILLS = (
     "funnel", "gcp", "java", "kafka", "kubernetes", "lakehouse", "looker", "negotiation", "parquet", "pricing",
     "redshift", "scala", "star schema", "statistics", "tableau", "terraform",
 )
-KNOWN_SKILLS = (*(skill for role in DEFAULT_RUBRIC for skill in role.skills), *UNSCORED_SKILLS)
+KNOWN_SKILLS = (*all_skills(DEFAULT_RUBRIC), *UNSCORED_SKILLS)
 
 # Words that make the skills of a sentence, or of all lines under a heading, optional or unneeded.
 _OPTIONAL = (

@@ -75,6 +75,6 @@ def score_changes(
 
 def with_prospective_score(sightings: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Add the `ranking_score` each sighting would get in an empty store; null if cleaning would not add it."""
-    is_added = cleaning.cleaning_outcome(stored_location(F.col("location")), F.lit(False)) == "added"
+    is_added = cleaning.is_admissible(stored_location(F.col("location")))
     scored = with_scores(cleaning.as_jobs(sightings), rubric).withColumnRenamed("company_name", "company")
     return scored.select(*sightings.columns, F.when(is_added, F.col("total")).alias("ranking_score"))

@@ -1,8 +1,10 @@
 """From a landing of responses to the relevant postings of each feed."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,12 @@ class Landing:
     titles: Sequence[str] = TARGET_TITLES
     page_limits: Mapping[str, int] = field(default_factory=PAGE_LIMITS.copy)
 
+    def since(self, first_run: datetime) -> Self:
+        """This landing without the responses of runs before `first_run`."""
+        is_due = F.col("run_at") >= first_run
+        details = None if self.details is None else self.details.filter(is_due)
+        return replace(self, pages=self.pages.filter(is_due), details=details)
+
 
 # To add a feed, write a function of this type that returns page columns, `position` and posting columns.
 Scraper = Callable[[Landing], DataFrame]

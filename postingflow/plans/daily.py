@@ -5,6 +5,7 @@ store holds the last of these, and both `run` and `resume` lead on to the same j
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +21,27 @@ from postingflow.sources.store import Store
 from postingflow.sources.tables import read_table
 
 
-def read_landing(
-    spark: SparkSession, input_dir: str, search: Search = DEFAULT_SEARCH, watch_list: DataFrame | None = None
-) -> Landing:
+def read_landing(spark: SparkSession, input_dir: str, watch_list: DataFrame | None = None) -> Landing:
     """The responses landed in `input_dir`, with the given watch list or else the one in that folder."""
     return Landing(
         pages=read_table(spark, input_dir, FEED_PAGES),
         details=read_table(spark, input_dir, JOB_DETAILS),
         watch_list=read_table(spark, input_dir, WATCH_LIST) if watch_list is None else watch_list,
-        titles=search.titles,
     )
 
 
 def scrape_and_load(
-    input_dir: str, store: Store, search: Search = DEFAULT_SEARCH, feeds: Sequence[Scraper] = DAILY_SCRAPERS
+    input_dir: str,
+    store: Store,
+    search: Search = DEFAULT_SEARCH,
+    feeds: Sequence[Scraper] = DAILY_SCRAPERS,
+    since: datetime | None = None,
 ) -> Outcome:
     """Merge the feeds' relevant postings into the raw table, watching the boards the weekly job last chose."""
     with store.transaction() as transaction:
         watch_list = transaction.read(WATCHED_BOARDS) if transaction.has(WATCHED_BOARDS) else None
-        landing = read_landing(store.spark, input_dir, search, watch_list)
-        return stages.load(transaction, scrapers.scrape(landing, feeds))
+        landing = replace(read_landing(store.spark, input_dir, watch_list), titles=search.titles)
+        return stages.load(transaction, scrapers.scrape(landing.since(since) if since else landing, feeds))
 
 
 def publish_views(jobs: DataFrame, min_score: float = MATCH_SCORE) -> None:
@@ -72,12 +74,14 @@ def run(
     as_of: datetime | None = None,
     search: Search = DEFAULT_SEARCH,
     feeds: Sequence[Scraper] = DAILY_SCRAPERS,
+    since: datetime | None = None,
 ) -> dict[str, int]:
     """Run the whole job and return each stage's counts.
 
-    `as_of` defaults to the newest landed run, or to the present if nothing has landed.
+    `as_of` defaults to the newest landed run, or to the present if nothing has landed. All landed
+    runs form one batch; `since` leaves the earlier ones of a growing folder unread.
     """
     if as_of is None:
         as_of = stages.instant(read_table(store.spark, input_dir, FEED_PAGES), F.max("run_at")) or datetime.now(UTC)
-    loaded = scrape_and_load(input_dir, store, search, feeds)
+    loaded = scrape_and_load(input_dir, store, search, feeds, since)
     return loaded.counts | resume(store, as_of, search).counts

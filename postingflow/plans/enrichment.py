@@ -4,7 +4,6 @@ Each writes only the job's key and the columns it owns, so they can run in any o
 """
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from postingflow.functions.columns import string_array
 from postingflow.learning import features, pay, resume, scam_signals, trust
 from postingflow.operators import companies, duplicates, reposts, requirements, scoring
 from postingflow.operators.skew import lookup
-from postingflow.rules import Rubric
+from postingflow.rules import DEFAULT_RUBRIC, Rubric, all_skills
 from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, TRUST_MODEL, Table
 from postingflow.session import materialize
 from postingflow.sources.store import Snapshot, Store, Transaction
@@ -52,8 +51,9 @@ def mark_reposts(store: Store) -> DataFrame:
         return transaction.update(JOBS, found, ["duplicate_confidence"])
 
 
-def read_requirements(store: Store, skills: Iterable[str] = requirements.KNOWN_SKILLS) -> DataFrame:
-    """Fill each job's required and preferred skills, visa sponsorship and time zone."""
+def read_requirements(store: Store, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """Fill each job's visa sponsorship, time zone and its required and preferred skills, known or in `rubric`."""
+    skills = (*requirements.KNOWN_SKILLS, *all_skills(rubric))
     stored = ["required_skills", "preferred_skills", "visa_sponsorship", "timezone_requirement"]
     with store.transaction() as transaction:
         described = scoring.with_description_spread(transaction.read(JOBS), transaction.read(RAW_JOBS))

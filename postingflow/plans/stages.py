@@ -48,19 +48,21 @@ def load(transaction: Transaction, postings: DataFrame, narrow: Prefilter = unfi
 
     `narrow` may drop stored rows whose hash is not among the postings.
     """
-    raw_jobs = transaction.read(RAW_JOBS)
-    changes = loading.with_new_ids(loading.raw_changes(postings, narrow(raw_jobs)), raw_jobs)
-    written = transaction.merge(RAW_JOBS, changes, ["scraped_at", "is_processed"])
+    changes = loading.raw_changes(postings, transaction.read(RAW_JOBS, narrow))
+    numbered = loading.with_new_ids(changes, transaction.read(RAW_JOBS))
+    written = transaction.merge(RAW_JOBS, numbered, ["scraped_at", "is_processed"])
     counts = written.agg(*loading.change_counts()).first().asDict()
     return Outcome(written.filter(F.col("is_new").isNotNull()), _report(transaction, "load", counts))
 
 
-def _add_jobs(transaction: Transaction, accepted: DataFrame, rubric: Rubric | None) -> None:
-    new_jobs = cleaning.as_jobs(accepted).withColumn("updated_at", F.col("created_at"))
+def _add_jobs(transaction: Transaction, payloads: DataFrame, added: DataFrame, rubric: Rubric | None) -> None:
+    """Append a job per `added` hash. Its columns are derived before the join, so no description is shuffled."""
+    jobs = cleaning.as_jobs(payloads.filter(cleaning.is_admissible(F.col("location"))))
     if rubric is not None:
-        new_jobs = scoring.with_scores(new_jobs, rubric).withColumn("ranking_score", F.col("total"))
-    declared = new_jobs.select([name for name in new_jobs.columns if name in JOBS.columns])
-    transaction.append(JOBS, loading.with_new_ids(declared, transaction.read(JOBS)))
+        jobs = scoring.with_scores(jobs, rubric).withColumn("ranking_score", F.col("total"))
+    declared = jobs.select([name for name in jobs.columns if name in JOBS.columns])
+    new_jobs = declared.join(added, "job_hash").withColumn("updated_at", F.col("created_at"))
+    transaction.append(JOBS, loading.with_new_ids(new_jobs, transaction.read(JOBS)))
 
 
 def clean(
@@ -76,8 +78,7 @@ def clean(
     step from reading it again. `arrivals` may give each hash its own `created_at` and `scraped_at`.
     `narrow` may drop hashes that are known not to be waiting.
     """
-    raw_jobs = transaction.read(RAW_JOBS)
-    triaged = cleaning.triage(narrow(raw_jobs), narrow(transaction.read(JOBS)))
+    triaged = cleaning.triage(transaction.read(RAW_JOBS, narrow), transaction.read(JOBS, narrow))
     verdicts = transaction.update(
         RAW_JOBS, triaged.select("job_hash", "id", "scraped_at", "outcome", "is_processed"), ["is_processed"]
     )
@@ -87,13 +88,15 @@ def clean(
     first_added = F.min(F.when(is_added, F.col("id"))).alias("lowest_id")
     counts = verdicts.agg(*cleaning.outcome_counts(), first_added).first().asDict()
     lowest_id = counts.pop("lowest_id")
+    counts["scored"] = 0 if rubric is None else counts["added"]
     if counts["added"]:
         added = verdicts.filter(is_added).select("job_hash", "scraped_at", F.lit(as_of).alias("created_at"))
+        raw_jobs = transaction.read(RAW_JOBS, prefilter(added, "job_hash", counts["added"]))
         if arrivals is not None:
             added = arrivals.join(added, "job_hash", "left_semi")
         # Ids rise with every load, so this bound lets the scan skip the files of all earlier ones.
         payloads = raw_jobs.filter(F.col("id") >= lowest_id).drop("scraped_at", "is_processed")
-        _add_jobs(transaction, payloads.join(added, "job_hash"), rubric)
+        _add_jobs(transaction, payloads, added, rubric)
     return Outcome(verdicts.select("job_hash", "outcome"), _report(transaction, "clean", counts))
 
 
@@ -118,7 +121,7 @@ def combined(cleaned: Outcome, scored: Outcome) -> Outcome:
     added = cleaned.rows.filter(F.col("outcome") == "added").select("job_hash")
     return Outcome(
         added.withColumn("work", F.lit("cleaned_and_scored")).union(scored.rows.withColumn("work", F.lit("scored"))),
-        {**cleaned.counts, "scored": scored.counts["scored"] + cleaned.counts["added"]},
+        cleaned.counts | {"scored": cleaned.counts["scored"] + scored.counts["scored"]},
     )
 
 

@@ -119,6 +119,11 @@ DEFAULT_RUBRIC: Rubric = (
 )
 
 
+def all_skills(rubric: Rubric) -> tuple[str, ...]:
+    """The distinct skills of all roles."""
+    return tuple(dict.fromkeys(skill for role in rubric for skill in role.skills))
+
+
 @dataclass(frozen=True)
 class Audience:
     """Readers of one digest, who are also one setting of the dashboard's role control.

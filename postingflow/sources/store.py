@@ -4,9 +4,9 @@ A job writes its changes to new folders and then publishes the next commit file.
 newest one, so tables change together or not at all and half-written output is never seen. Nothing
 is overwritten or deleted.
 
-Only changes are written: new rows whole, and updated rows as their key and new values. A run thus
-costs what it changes and not what is stored. Reading joins the updates in, and Spark drops that
-join for a query that needs none of the updated columns. Compaction folds them in for good.
+Only changes are written: new rows whole, and updated rows as their key and new values, so no run
+rewrites stored descriptions. Reading joins the updates in, and Spark drops that join for a query
+that needs none of the updated columns. Compaction folds them in for good.
 
 Jobs that write different tables may overlap. Of two that write the same table, the later commit fails.
 """
@@ -15,7 +15,7 @@ import json
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -69,13 +69,16 @@ class Snapshot:
         """The folders that make up the table. Any other folder under its name is no longer read."""
         return [part.path for part in self._parts.get(table.name, ())]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table in its declared schema; empty if it was never written."""
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table in its declared schema; empty if it was never written.
+
+        `narrow` is a filter on the key. It is applied at the scans, before the updates are joined in.
+        """
         inserted = [table.conform(rows) for _, rows in self._scan(table, new_rows=True)]
         if not inserted:
             return table.conform(self.spark.range(0).select()).limit(0)
-        rows = reduce(DataFrame.unionByName, inserted)
-        updates = list(self._scan(table, new_rows=False))
+        rows = narrow(reduce(DataFrame.unionByName, inserted))
+        updates = [(columns, narrow(changes)) for columns, changes in self._scan(table, new_rows=False)]
         return _with_updates(table, rows, updates) if updates else rows
 
     def _next_version(self) -> str:

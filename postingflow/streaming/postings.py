@@ -45,7 +45,7 @@ def job_alerts(
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         sightings = valid_sightings(relevant(batch, search.titles))
         narrow = prefilter(sightings, "job_hash", batch.count())
-        known = narrow(transaction.read(RAW_JOBS).select("job_hash").union(transaction.read(JUDGED_POSTINGS)))
+        known = transaction.read(RAW_JOBS, narrow).select("job_hash").union(transaction.read(JUDGED_POSTINGS, narrow))
         first = first_sightings(sightings, ["ingest_seq", "run_at", *scoring.JUDGED_COLUMNS])
         scored = scoring.with_prospective_score(first.join(known, "job_hash", "left_anti"), search.rubric)
         judged = materialize(scored.select([name for name in ALERT_OUTBOX.columns if name != "audience"]))
@@ -94,11 +94,12 @@ def listing_spells(
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         pieces = materialize(history.spell_pieces(batch, gap))
-        stored = prefilter(pieces, "job_hash")(transaction.read(LISTING_SPELLS))
+        stored = transaction.read(LISTING_SPELLS, prefilter(pieces, "job_hash"))
         earlier = stored.join(pieces, "job_hash", "left_semi").select("job_hash", F.inline("spells"))
         # Spells lie more than `gap` apart, so the calendar bounds a posting's list.
         spells = F.sort_array(F.collect_list(F.struct("spell_start", "last_seen_at", "sightings"))).alias("spells")
         merged = history.merge_spells(pieces.unionByName(earlier), gap).groupBy("job_hash").agg(spells)
         transaction.upsert(LISTING_SPELLS, merged, stored)
 
-    return sink.start(postings, store, "listing_spells", apply_batch, every)
+    sightings = valid_sightings(postings).select("job_hash", "scraped_at")
+    return sink.start(sightings, store, "listing_spells", apply_batch, every)

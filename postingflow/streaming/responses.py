@@ -96,8 +96,8 @@ def board_status(board_checks: DataFrame, store: Store, every: str | None = None
         decided = boards.deciding_checks(boards.counted_checks(batch).drop("matching_jobs"))
         touched = transaction.append(schemas.BOARD_RUNS, decided)
         narrow = prefilter(touched, "slug")
-        weeks = narrow(transaction.read(schemas.BOARD_RUNS)).join(touched, "slug", "left_semi")
-        stored = narrow(transaction.read(schemas.BOARD_STATUS))
+        weeks = transaction.read(schemas.BOARD_RUNS, narrow).join(touched, "slug", "left_semi")
+        stored = transaction.read(schemas.BOARD_STATUS, narrow)
         transaction.upsert(schemas.BOARD_STATUS, boards.board_status(weeks), stored)
 
     return sink.start(board_checks, store, "board_status", apply_batch, every)

@@ -20,13 +20,18 @@ def start(
     """Run `apply_batch` on each micro-batch in a transaction of its own.
 
     The batch number is committed together with the batch's writes, so a batch that Spark delivers
-    again after a restart is skipped. Progress is saved inside the store and the two cannot drift
-    apart. The query polls at the interval `every`, or stops once it has caught up.
+    again after a restart is skipped. Spark's own progress is saved inside the store, under
+    `_streams`. The query polls at the interval `every`, or stops once it has caught up.
+
+    Spark prunes no columns for `apply_batch`, so `stream` should hold only those it needs.
     """
     mark = f"stream_{name}"
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
-        if store.snapshot().marks.get(mark, -1) >= batch_no:
+        committed = store.snapshot().marks.get(mark, -1)
+        if batch_no < committed:
+            raise RuntimeError(f"the saved progress of stream {name} is behind the store; restore it from a backup")
+        if batch_no == committed:
             # Spark saves the state of stateful operators only if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return

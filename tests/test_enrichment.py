@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postingflow.learning import features, pay, resume, trust
+from postingflow.learning import features, pay, resume, scam_signals, trust
 from postingflow.operators.requirements import with_requirements
 from postingflow.plans import enrichment, maintenance
 from postingflow.rules import Role
@@ -128,6 +128,35 @@ def test_pay_model_beats_the_median_and_estimates_later_jobs(sample):
     assert sample.read(PAY_ESTIMATES).count() == len(estimates) + 2
 
 
+def test_models_recover_planted_effects_on_held_out_jobs(spark, store):
+    chance = random.Random(9)
+    jobs, verdicts = [], []
+    for number in range(400):
+        is_senior, knows_kafka, is_scam = (chance.random() < share for share in (0.5, 0.5, 0.2))
+        salary = 60_000.0 * (1 + is_senior) * (1 + knows_kafka / 2)
+        wording = f"<p>{'Kafka' * knows_kafka}</p><p>{'Pay a joining fee' * is_scam}</p>"
+        jobs.append(
+            job(
+                number, title="Senior Data Engineer" if is_senior else None, company_name=chance.choice(["Acme", None]),
+                description=wording if knows_kafka or is_scam else None, salary_min=salary, salary_max=salary,
+                salary_currency="USD",
+            )
+        )
+        verdicts.append(dict(id=number, job_hash=jobs[-1]["job_hash"], classification="scam" if is_scam else "trusted"))
+    seed(store, jobs, jobs)
+
+    rated = enrichment.train_trust(frame(spark, TRUST_RECORDS, verdicts), store).filter("held_out")
+    assert set(tuples(rated, "label", "trust_classification")) == {("scam", "scam"), ("trusted", "trusted")}
+    stated, estimated = zip(*tuples(enrichment.train_pay(store).filter("held_out"), "stated_pay", "estimated_pay"))
+    assert estimated == pytest.approx(stated, rel=0.1)
+
+
+def test_a_model_must_be_trained_before_it_is_applied(store):
+    for apply in (enrichment.apply_trust, enrichment.apply_pay):
+        with pytest.raises(LookupError, match="train one first"):
+            apply(store)
+
+
 def test_held_out_answers_influence_nothing(spark, data_root):
     jobs, raw_jobs, verdicts = (
         read_table(spark, str(data_root / "sf0.01"), table) for table in (JOBS, RAW_JOBS, TRUST_RECORDS)
@@ -185,6 +214,18 @@ def test_planted_scam_marks_are_found_and_listed_per_job_and_employer(spark, sto
     ]
 
 
+def test_scam_markers_count_each_judged_job_once(spark):
+    scams = [job(number, company_name=f"Firm {number}", description="Act now! ACT NOW!") for number in range(12)]
+    genuine = [job(number, description="Act now" if number == 12 else "We build maps") for number in range(12, 120)]
+    jobs = [*scams, *genuine, job(120, description="Act now"), job(121, description=None)]
+    verdicts = [
+        dict(id=index, job_hash=record["job_hash"], classification="scam" if record in scams else "trusted")
+        for index, record in enumerate(scams * 2 + genuine)
+    ]
+    tables = frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs), frame(spark, TRUST_RECORDS, verdicts)
+    assert tuples(scam_signals.discover(*tables).drop("strength")) == [("phrase", "act now", 13, 12, 12)]
+
+
 def test_scam_signals_pick_out_held_out_scams(sample, sample_verdicts):
     flagged = enrichment.flag_scams(sample_verdicts.filter(~features.is_held_out()), sample)
     judged = features.with_label(flagged.filter(features.is_held_out()), sample_verdicts).dropna(subset="label")

@@ -286,6 +286,12 @@ def test_calendar_is_utc(spark):
     assert evaluate(spark, "moment timestamp", moments, times.week_start(F.col("moment"))) == mondays
 
 
+def test_strip_agrees_with_python_on_every_character(spark):
+    padded = [f"{character}{character}a b{character}" for character in map(chr, [*range(0x3100), 0xFEFF, 0x1F680])]
+    padded += ["", " ", "x", " 🚀 ", " " * 100_000 + "a" + " " * 100_000 + "b" + " " * 100_000]
+    assert_cases(spark, text.strip, {value: value.strip() for value in padded} | {None: None})
+
+
 def test_title_case(spark):
     assert_cases(spark, text.title_case, {"ab-cd2go": "Ab-Cd2Go", "ACME_labs": "Acme_Labs", "o'éa x": "O'Éa X", "": ""})
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs' behaviour on a large cluster rests on."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -95,4 +96,7 @@ def test_a_later_batch_writes_only_its_own_rows_and_skips_earlier_payloads(spark
     assert spark.read.parquet(loaded).count() == spark.read.parquet(cleaned).count() == 3
     payload_scans = re.findall(r"FileScan .*ReadSchema: .*description.*", "\n".join(executed))
     assert payload_scans and all("GreaterThanOrEqual(id," in scan for scan in payload_scans)
-    assert re.search(r"BroadcastHashJoin .*LeftSemi", executed[0])
+
+    # Stored keys pass the batch's filter before any shuffle. Scans that read `outcome` are of the batch itself.
+    steps = re.findall(r" Exchange |LeftSemi|FileScan parquet \[job_hash(?!\S*outcome)", "\n".join(executed))
+    assert {above for above, step in pairwise(steps) if step.startswith("FileScan")} == {"LeftSemi"}

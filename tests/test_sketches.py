@@ -57,6 +57,20 @@ def test_pay_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
 
 
+def test_pay_quantiles_use_only_first_sightings_that_state_a_salary(spark):
+    records = [posting(pay, url=str(pay), salary_raw=f"{pay}k", description="dbt") for pay in range(11, 21)]
+    records += [
+        posting(1, salary_raw=None, description="dbt"),
+        posting(2, salary_raw="900k", description="dbt"),
+        posting(3, url="title only", title="ETL Developer", salary_raw="£20k-£30k", description=None),
+        posting(4, url=None, salary_raw="900k", description="dbt"),
+    ]
+    assert tuples(sketches.pay_by_skill(frame(spark, POSTINGS, records)).drop("role_type")) == [
+        ("GBP", "etl", 1, 25_000, 25_000, 25_000),
+        ("USD", "dbt", 10, 11_000, 15_000, 19_000),
+    ]
+
+
 def assert_heavy_hitters(result, exact: dict[str, int]):
     total = sum(exact.values())
     found = {row["company"]: row for row in rows(result)}

@@ -145,3 +145,22 @@ def test_old_volume_windows_close_only_if_asked_to(store, land, max_lateness, wi
             land(POSTINGS, posting(seq, scraped_at=seen)), store, max_lateness=max_lateness
         ).awaitTermination()
     assert store.read(schemas.SOURCE_VOLUME).count() == windows
+
+
+def test_a_stream_whose_progress_is_lost_fails_instead_of_skipping_input(store, land):
+    with store.transaction() as transaction:
+        transaction.marks["stream_listing_spells"] = 5
+    with pytest.raises(StreamingQueryException, match="behind the store"):
+        postings.listing_spells(land(POSTINGS, posting(1)), store).awaitTermination()
+
+
+def test_a_polling_stream_alerts_on_first_sightings_only(store, land):
+    weak, strong = posting(1, url="weak", description=None), posting(2, url="strong")
+    query = postings.job_alerts(land(POSTINGS, weak, strong), store, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(POSTINGS, posting(3, url="weak"), posting(4, url="strong"), posting(5, url="new"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(store.read(schemas.ALERT_OUTBOX), "ingest_seq", "ranking_score") == [(2, 58), (5, 58)]
