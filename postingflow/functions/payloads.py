@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import is_true, let
+from postingflow.functions.columns import let, string_array
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -30,30 +30,26 @@ def array_objects(body: Column, key: str | None) -> Column:
     An object comes as JSON text and any other element as null, so positions are kept. The array
     is null if the body is not valid JSON of that shape.
     """
-    if key is None:
-        texts, path = whole_json(body, "array<string>"), "$"
-    else:
-        texts, path = whole_json(body, f"struct<{key}:array<string>>")[key], f"$.{key}"
-
-    # A string element that itself starts with a brace reads like an object. Only bodies that may
-    # hold one pay for the typed parse that tells the two apart.
-    may_mislead = body.contains('"{') | body.contains('"\\u007')
-    typed = F.when(may_mislead, F.try_variant_get(F.try_parse_json(body), path, "array<variant>"))
-    return F.zip_with(
-        texts,
-        F.coalesce(typed, F.array().cast("array<variant>")),
-        lambda text, value: F.when(text.startswith("{") & ~is_string(value), text),
-    )
 
+    def elements(text: Column) -> Column:
+        if key is None:
+            return whole_json(text, "array<string>")
+        return whole_json(text, f"struct<{key}:array<string>>")[key]
 
-def is_string(value: Column) -> Column:
-    """Whether a variant holds a JSON string."""
-    return is_true(F.schema_of_variant(value) == "STRING")
+    # A string element that itself starts with a brace reads like an object. The rare body that may
+    # hold one is parsed once more with such braces blanked out, to tell the two apart.
+    may_mislead = body.contains('"{') | body.contains("\\u007")
+    blanked = elements(F.when(may_mislead, F.regexp_replace(body, r'"(?:\{|\\u007[bB])', '" ')))
+    return F.zip_with(
+        elements(body),
+        F.coalesce(blanked, string_array(())),
+        lambda text, unmistakable: F.when(F.coalesce(unmistakable, text).startswith("{"), text),
+    )
 
 
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(is_string(value), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def integer_value(value: Column) -> Column:

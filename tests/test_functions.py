@@ -300,7 +300,7 @@ def test_only_wholly_valid_json_is_read(spark):
     sound = {
         '{"jobs":[{"a":1},"{}",null,3,[]]}': ['{"a":1}', None, None, None, None],
         ' {"more":{"jobs":1},"jobs":[]}\n': [],
-        '{"jobs":[{"a":1,"a":2}]}': ['{"a":1,"a":2}'],
+        '{"jobs":[{"a":1,"a":"{"},"\\u007b}"]}': ['{"a":1,"a":"{"}', None],
     }
     # Deliberately corrupted bodies, made up for the test.
     broken = [
