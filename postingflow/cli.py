@@ -89,13 +89,20 @@ TRAININGS = {
 STREAMS = {
     "ingest": lambda call, every: posting_streams.ingest(call.stream(POSTINGS), call.store, call.search, every),
     "alerts": lambda call, every: posting_streams.job_alerts(call.stream(POSTINGS), call.store, call.search, every),
-    "volume": lambda call, every: posting_streams.source_volume(call.stream(POSTINGS), call.store, call.search, every),
+    "volume": lambda call, every: posting_streams.source_volume(
+        call.stream(POSTINGS), call.store, call.search, every, call.options.max_lateness
+    ),
     "spells": lambda call, every: posting_streams.listing_spells(call.stream(POSTINGS), call.store, every=every),
     "postings": lambda call, every: response_streams.feed_postings(
         call.stream(FEED_PAGES), call.store, call.search.titles, every
     ),
     "details": lambda call, every: response_streams.attach_details(
-        call.stream(FEED_PAGES), call.stream(JOB_DETAILS), call.store, titles=call.search.titles, every=every
+        call.stream(FEED_PAGES),
+        call.stream(JOB_DETAILS),
+        call.store,
+        titles=call.search.titles,
+        every=every,
+        max_lateness=call.options.max_lateness,
     ),
     "boards": lambda call, every: response_streams.board_status(call.stream(BOARD_CHECKS), call.store, every),
 }
@@ -249,6 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command(run_stream, reads, stores, search, names=STREAMS)
     stream.add_argument("--every", help="polling interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--max-lateness", help="for volume and details: drop rows later than this, such as '5 days'")
     command(run_export, stores, delivers, names=schemas.STORED_TABLES)
     command(run_query, reads, delivers, names=catalog())
     return parser

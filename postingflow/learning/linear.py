@@ -30,7 +30,8 @@ def fit(examples: DataFrame, vocabulary_size: int, learner: Callable[[int], Esti
 
     There are at most `vocabulary_size` of them, and none if there are no examples.
     """
-    examples = materialize(examples.select("terms", "target"))
+    # Examples are a thin share of the jobs, and every iteration pays for each of their partitions.
+    examples = materialize(examples.select("terms", "target").hint("rebalance"))
     weights = {}
     if count := examples.count():
         vectorizer = CountVectorizer(

@@ -96,17 +96,16 @@ def board_yield(
     watch_list: DataFrame, pages: DataFrame, raw_jobs: DataFrame, titles: Sequence[str] = TARGET_TITLES
 ) -> DataFrame:
     """Per watched board: the runs that polled it and got an answer, and its relevant and new postings."""
-    board_pages = pages.filter(F.col("source") == "greenhouse")
     slug = F.col("feed_key").alias("slug")
     polls = (
-        responses.page_sizes(board_pages)
+        responses.page_sizes(pages, "greenhouse")
         .groupBy(slug, "run_at")
         .agg(F.count("elements").alias("sound_pages"))
         .groupBy("slug")
         .agg(F.count("*").alias("runs_polled"), F.count_if(F.col("sound_pages") > 0).alias("runs_answered"))
     )
     postings = (
-        scrapers.relevant(feeds.parse_greenhouse(board_pages), titles)
+        scrapers.relevant(feeds.parse_greenhouse(pages), titles)
         .filter(has_identity())
         .select(slug, content_hash().alias("job_hash"))
         .distinct()

@@ -62,7 +62,7 @@ _FORMATS = {
 def _objects(pages: DataFrame, source: str) -> DataFrame:
     """The feed's objects, parsed into the struct `job`, with their `posted_at`."""
     fields, posted_at = _FORMATS[source]
-    elements = listed_elements(pages.filter(F.col("source") == source)).filter(F.col("element").isNotNull())
+    elements = listed_elements(pages, source).filter(F.col("element").isNotNull())
     objects = with_column_once(elements, "job", F.from_json("element", fields)).drop("element")
     return objects.withColumn("posted_at", posted_at(F.col("job")))
 

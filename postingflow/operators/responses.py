@@ -17,22 +17,35 @@ from postingflow.rules import PAGE_LIMITS
 # The pages that one run fetched, one after another, for one saved search.
 WALK = ["run_at", "source", "feed_key"]
 
+# This feed answers with a bare array; all others wrap theirs in {"jobs": [...]}.
+BARE_ARRAY_FEED = "wfhng"
+
 
 def succeeded() -> Column:
     """Whether the row's request got an answer that is not an HTTP error."""
     return F.col("status").isNotNull() & (F.col("status") < 400)
 
 
-def page_elements() -> Column:
-    """The posting array of a page row, or null unless the page is sound: successful and wholly valid JSON."""
-    body = F.col("body")
-    listed = F.when(F.col("source") == "wfhng", array_objects(body, None)).otherwise(array_objects(body, "jobs"))
-    return F.when(succeeded(), listed)
+def page_elements(source: str | None = None) -> Column:
+    """The posting array of a page row, or null unless the page is sound: successful and wholly valid JSON.
+
+    Naming the `source` of all rows leaves the other feeds' envelope out of the plan.
+    """
+    body = F.when(succeeded(), F.col("body"))
+    if source:
+        return array_objects(body, None if source == BARE_ARRAY_FEED else "jobs")
+    is_bare = F.col("source") == BARE_ARRAY_FEED
+    return F.when(is_bare, array_objects(body, None)).otherwise(array_objects(body, "jobs"))
+
+
+def _of_feed(pages: DataFrame, source: str | None) -> DataFrame:
+    return pages.filter(F.col("source") == source) if source else pages
 
 
-def listed_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of each sound page row, with its `position`; `element` is null unless it is an object."""
-    return pages.select("*", F.posexplode(page_elements()).alias("position", "element")).drop("body")
+def listed_elements(pages: DataFrame, source: str | None = None) -> DataFrame:
+    """One row per element of the sound page rows of one feed or all; `element` is null unless it is an object."""
+    elements = F.posexplode(page_elements(source)).alias("position", "element")
+    return _of_feed(pages, source).select("*", elements).drop("body")
 
 
 def landed_once(elements: DataFrame) -> DataFrame:
@@ -52,9 +65,10 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_sizes(pages: DataFrame) -> DataFrame:
-    """Page rows with their number of `elements` in place of the body; null if the page is not sound."""
-    return pages.select("page_seq", *WALK, "page_no", F.array_size(page_elements()).alias("elements"))
+def page_sizes(pages: DataFrame, source: str | None = None) -> DataFrame:
+    """The page rows of one feed or all, with their number of `elements` in place of the body; null if not sound."""
+    size = F.array_size(page_elements(source)).alias("elements")
+    return _of_feed(pages, source).select("page_seq", *WALK, "page_no", "status", size)
 
 
 def _page_limit(limits: Mapping[str, int]) -> Column:
@@ -90,18 +104,16 @@ def page_verdicts(pages: DataFrame, limits: Mapping[str, int] = PAGE_LIMITS) ->
 
 def feed_health(pages: DataFrame) -> DataFrame:
     """Per run and feed: responses by outcome, and the requests that were retried or never answered soundly."""
-    responses = pages.select(
-        "page_seq", *WALK, "page_no", succeeded().alias("succeeded"), F.array_size(page_elements()).alias("size")
-    ).distinct()
-    size = F.col("size")
+    size = F.col("elements")
     counts = {
         "responses": F.count("*"),
-        "failed": F.count_if(~F.col("succeeded")),
-        "broken": F.count_if(F.col("succeeded") & size.isNull()),
+        "failed": F.count_if(~succeeded()),
+        "broken": F.count_if(succeeded() & size.isNull()),
         "empty": F.count_if(size == 0),
         "with_postings": F.count_if(size > 0),
         "elements": F.coalesce(F.sum(size), F.lit(0)),
     }
+    responses = page_sizes(pages).distinct()
     requests = responses.groupBy(*WALK, "page_no").agg(*(count.alias(name) for name, count in counts.items()))
     return requests.groupBy("run_at", "source").agg(
         *(F.sum(name).alias(name) for name in counts),

@@ -97,9 +97,8 @@ def greenhouse(landing: Landing) -> DataFrame:
 
 
 def _paged(landing: Landing, source: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    pages = landing.pages.filter(F.col("source") == source)
-    stops = responses.walk_stops(responses.page_sizes(pages), landing.page_limits)
-    postings = lookup(relevant(parse(pages), landing.titles), stops, responses.WALK)
+    stops = responses.walk_stops(responses.page_sizes(landing.pages, source), landing.page_limits)
+    postings = lookup(relevant(parse(landing.pages), landing.titles), stops, responses.WALK)
     return first_per_url(postings.filter(responses.cutoff_reason(landing.page_limits).isNull()).drop("stop_no"))
 
 

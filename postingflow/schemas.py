@@ -1,10 +1,10 @@
 """The declared schema of every table that is read or written. Nothing is inferred from files."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,12 +24,12 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in this schema. An absent column takes its default; a null that is present stays null."""
         present = set(rows.columns)
-        return rows.select(
-            [
-                (F.col(name) if name in present else F.lit(self.defaults.get(name))).cast(data_type).alias(name)
-                for name, data_type in self.columns.items()
-            ]
-        )
+
+        def value(name: str) -> str:
+            default = self.defaults.get(name)
+            return f"`{name}`" if name in present else "array()" if default == [] else json.dumps(default)
+
+        return rows.selectExpr(*(f"CAST({value(name)} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
 
 # Landed inputs.

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,6 +47,32 @@ def feed_postings(
     return sink.start(pages, store, "feed_postings", apply_batch, every)
 
 
+def _fetched_within(within: timedelta) -> Column:
+    return F.col("fetched_at").between(F.col("listed_at") - within, F.col("listed_at") + within)
+
+
+def _store_side(transaction: Transaction, side: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's new rows of one side. Returns the earlier rows that the batch may meet, and the new ones."""
+    earlier = _stored_since(transaction, side, "run_at", batch)
+    arrived = batch.select(*side.columns).dropna(subset=side.key).dropDuplicates(side.key)
+    return earlier, transaction.append(side, arrived.join(earlier, list(side.key), "left_anti"))
+
+
+def _match_through_tables(transaction: Transaction, batch: DataFrame, within: timedelta) -> None:
+    """Append the pairs of which at least one half is new in a batch that mixes postings and details."""
+    parsed = materialize(batch)
+    old_postings, new_postings = _store_side(transaction, schemas.BOARD_POSTINGS, parsed)
+    old_details, new_details = _store_side(transaction, schemas.BOARD_DETAILS, parsed)
+    pairs = lookup(new_postings, old_details.unionByName(new_details), scrapers.DETAIL_KEY).unionByName(
+        lookup(old_postings, new_details, scrapers.DETAIL_KEY)
+    )
+    _append_matches(transaction, pairs.filter(_fetched_within(within)))
+
+
+def _append_matches(transaction: Transaction, pairs: DataFrame) -> None:
+    transaction.append(schemas.DETAILED_POSTINGS, pairs.select(*schemas.DETAILED_POSTINGS.columns))
+
+
 def attach_details(
     pages: DataFrame,
     details: DataFrame,
@@ -54,35 +80,26 @@ def attach_details(
     within: timedelta = DETAIL_WINDOW,
     titles: Sequence[str] = TARGET_TITLES,
     every: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of a board posting and a usable detail fetched `within` of it, whichever arrives first.
 
-    Spark's own stream join would either drop late rows at a watermark or hold every description in
-    its state store for ever. Here each side waits in a table, and a batch meets only the stored
-    rows of its own runs.
+    By default no row is too late. A stream join would then hold every description in its state
+    store for ever, so each side waits in a table instead, and a batch meets only the stored rows
+    of its own runs. Where `max_lateness` can be promised, a watermarked stream join does without
+    those tables and drops what comes later.
     """
     postings = scrapers.relevant(feeds.parse_greenhouse(pages), titles).filter(scrapers.has_detail_id())
-    both = schemas.BOARD_POSTINGS.conform(postings.withColumnRenamed("fetched_at", "listed_at")).unionByName(
-        scrapers.usable_details(details), allowMissingColumns=True
-    )
-
-    def matches(listed: DataFrame, described: DataFrame) -> DataFrame:
-        in_time = F.abs(F.col("fetched_at") - F.col("listed_at")) <= within
-        return lookup(listed, described, scrapers.DETAIL_KEY).filter(in_time).select(*schemas.DETAILED_POSTINGS.columns)
-
-    def store_side(transaction: Transaction, side: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        earlier = _stored_since(transaction, side, "run_at", batch)
-        arrived = batch.select(*side.columns).dropna(subset=side.key).dropDuplicates(side.key)
-        return earlier, transaction.append(side, arrived.join(earlier, list(side.key), "left_anti"))
-
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        parsed = materialize(batch)
-        old_postings, new_postings = store_side(transaction, schemas.BOARD_POSTINGS, parsed)
-        old_details, new_details = store_side(transaction, schemas.BOARD_DETAILS, parsed)
-        found = matches(new_postings, old_details.unionByName(new_details)).union(matches(old_postings, new_details))
-        transaction.append(schemas.DETAILED_POSTINGS, found)
-
-    return sink.start(both, store, "attach_details", apply_batch, every)
+    listed = schemas.BOARD_POSTINGS.conform(postings.withColumnRenamed("fetched_at", "listed_at"))
+    described = scrapers.usable_details(details)
+    if max_lateness is None:
+        mixed = listed.unionByName(described, allowMissingColumns=True)
+        return sink.start(mixed, store, "attach_details", partial(_match_through_tables, within=within), every)
+
+    listed = listed.withWatermark("listed_at", max_lateness).dropDuplicates([*schemas.BOARD_POSTINGS.key, "listed_at"])
+    described = described.withWatermark("fetched_at", max_lateness).dropDuplicates(["detail_seq", "fetched_at"])
+    pairs = listed.join(described, scrapers.DETAIL_KEY).filter(_fetched_within(within))
+    return sink.start(pairs, store, "attach_details", _append_matches, every)
 
 
 def board_status(board_checks: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

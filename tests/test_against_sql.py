@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -35,33 +36,47 @@ def column_types(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def assert_matches_statement(spark, name, data_dir) -> pa.Table:
-    actual = QUERIES[name](spark, str(data_dir)).toArrow()
-    expected = duckdb_result(statement_of(name), data_dir)
-    assert column_types(actual) == column_types(expected)
-    assert_same_rows(comparable(actual), comparable(expected))
-    return actual
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def kind_of_tables(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_root, name):
-    assert assert_matches_statement(spark, name, data_root / "sf0.01").num_rows > 0
+@pytest.fixture(scope="module")
+def data_dir(kind_of_tables, data_root, tmp_path_factory):
+    if kind_of_tables == "sample":
+        return data_root / "sf0.01"
+    write = write_odd_tables if kind_of_tables == "odd" else write_empty_tables
+    return write(data_root / "sf0.01", tmp_path_factory.mktemp(kind_of_tables))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future result of each selected query. Small Spark jobs mostly wait, so several run at a time."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames
+    )
 
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, str(data_dir)).toArrow()
 
-@pytest.fixture(scope="module", params=[write_odd_tables, write_empty_tables], ids=["odd", "empty"])
-def unusual_tables(request, data_root, tmp_path_factory):
-    return request.param(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(results, kind_of_tables, data_dir, name):
+    actual, expected = results[name].result(), duckdb_result(statement_of(name), data_dir)
+    assert column_types(actual) == column_types(expected)
+    assert_same_rows(comparable(actual), comparable(expected))
+    assert actual.num_rows > 0 or kind_of_tables == "empty"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_unusual_tables(spark, unusual_tables, name):
-    if name in STATED:
-        assert_matches_statement(spark, name, unusual_tables)
-    else:
-        QUERIES[name](spark, str(unusual_tables)).collect()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_a_statement_runs(results, kind_of_tables, name):
+    assert (results[name].result().num_rows == 0) == (kind_of_tables == "empty")
 
 
 @pytest.mark.parametrize("name", ["fct_active_jobs", "recent_matches", "ingest_postings"])
-def test_job_lists_come_best_first(spark, data_root, name):
-    listed = [(-row.ranking_score, row.job_hash) for row in QUERIES[name](spark, str(data_root / "sf0.01")).collect()]
+def test_job_lists_come_best_first(results, name):
+    listed = [(-row["ranking_score"], row["job_hash"]) for row in results[name].result().to_pylist()]
     assert listed == sorted(listed)

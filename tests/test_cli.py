@@ -5,6 +5,7 @@ import json
 import pytest
 
 from postingflow import cli
+from postingflow.operators import upkeep
 from postingflow.schemas import BOARD_STATUS, DASHBOARD_CARDS, DIGESTS, JOBS, TREND_SNAPSHOTS
 from tests.support import tuples
 
@@ -43,6 +44,28 @@ def test_a_day_of_commands(spark, data_root, store, tmp_path, capsys):
     assert "companies" in run("query", "header_counts", *from_input)
 
 
+def test_every_named_job_runs_on_one_store(spark, data_root, store):
+    at_store, from_input = ["--store", store.root], ["--input", str(data_root / "sf0.001")]
+    commands = [
+        ["import", *from_input],
+        ["resume"],
+        *(["report", name, *from_input] for name in cli.REPORTS),
+        *(["train", name, *from_input] for name in cli.TRAININGS),
+        ["backfill", *from_input, "--as-of", "2026-09-07"],
+        *(["stream", name, *from_input] for name in cli.STREAMS),
+        *(["enrich", name] for name in cli.ENRICHMENTS),
+    ]
+    for command in commands:
+        before = store.snapshot().version
+        cli.main([*command, *at_store], spark)
+        assert store.snapshot().version > before, command
+
+    jobs = store.read(JOBS)
+    assert upkeep.key_violations(jobs, ["job_hash", "id"]).isEmpty()
+    assert jobs.filter("trust_classification IS NULL OR ranking_score = 0").isEmpty()
+    assert not jobs.filter("company_id > 0 AND size(required_skills) > 0 AND resume_match_score > 0").isEmpty()
+
+
 def test_unknown_names_are_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "--input", "anywhere"])

@@ -128,13 +128,14 @@ def test_unsound_responses_are_quarantined_once(store, land):
     ]
 
 
-def test_details_match_within_the_window_on_either_side(store, land):
+@pytest.mark.parametrize("max_lateness", [None, "2 days"])
+def test_details_match_once_within_the_window_on_either_side(store, land, max_lateness):
     listed = page(1, "greenhouse", [{"id": 7, "title": "Data Engineer", "absolute_url": "u"}])
     offsets = [dict(hours=-2), dict(hours=2), dict(hours=2, microseconds=1), dict(hours=-3)]
     details = [detail(seq, "7", "text", fetched_at=day(1, **offset)) for seq, offset in enumerate(offsets)]
-    responses.attach_details(
-        land(FEED_PAGES, listed), land(JOB_DETAILS, *details), store, timedelta(hours=2)
-    ).awaitTermination()
+    for pages, arrived in (([], details[:1]), ([listed], []), ([listed], details)):
+        streams = land(FEED_PAGES, *pages), land(JOB_DETAILS, *arrived)
+        responses.attach_details(*streams, store, timedelta(hours=2), max_lateness=max_lateness).awaitTermination()
     assert tuples(store.read(schemas.DETAILED_POSTINGS), "detail_seq") == [(0,), (1,)]
 
 
@@ -164,3 +165,14 @@ def test_a_polling_stream_alerts_on_first_sightings_only(store, land):
     finally:
         query.stop()
     assert tuples(store.read(schemas.ALERT_OUTBOX), "ingest_seq", "ranking_score") == [(2, 58), (5, 58)]
+
+
+def test_the_watermarked_join_forgets_old_rows(store, land):
+    for run in (1, 20, 40):
+        when = dict(run_at=day(run), fetched_at=day(run))
+        listed = page(run, "greenhouse", [{"id": 7, "title": "Data Engineer", "absolute_url": "u"}], **when)
+        streams = land(FEED_PAGES, listed), land(JOB_DETAILS, detail(run, "7", "text", **when))
+        query = responses.attach_details(*streams, store, max_lateness="2 days")
+        query.awaitTermination()
+    assert store.read(schemas.DETAILED_POSTINGS).count() == 3
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 1, 2]
