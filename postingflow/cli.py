@@ -64,7 +64,6 @@ class Call:
 FEEDS = {scraper.__name__: scraper for scraper in (*scrapers.DAILY_SCRAPERS, scrapers.remotive)}
 
 REPORTS = {
-    "trends": lambda call: reports.snapshot_trends(call.store, call.as_of.date(), call.search.rubric),
     "run-logs": lambda call: reports.log_runs(call.table(POSTINGS), call.store, call.search),
     "versions": lambda call: reports.record_versions(call.table(POSTINGS), call.store),
     "sketches": lambda call: reports.summarize_days(call.table(POSTINGS), call.store),
@@ -150,8 +149,13 @@ def run_dashboard(call: Call) -> None:
     reports.refresh_dashboard(call.store, controls, search.rubric)
 
 
+def run_trends(call: Call) -> None:
+    """Store the day's snapshot of skill demand."""
+    reports.snapshot_trends(call.store, call.as_of.date(), call.search.rubric)
+
+
 def run_report(call: Call) -> None:
-    """Update one of the reporting tables."""
+    """Update one of the reporting tables that are made from parsed postings."""
     REPORTS[call.options.name](call)
 
 
@@ -199,7 +203,9 @@ def run_export(call: Call) -> None:
 
 def run_query(call: Call) -> None:
     """Show a query's result over a folder of tables, or write it to a new folder."""
-    _deliver(call, catalog()[call.options.name](call.spark, call.options.input))
+    query = catalog()[call.options.name]
+    clock = {"as_of": call.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    _deliver(call, query(call.spark, call.options.input, **clock))
 
 
 def _utc_time(text: str) -> datetime:
@@ -247,7 +253,8 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--levels", nargs="*", choices=LEVELS, default=list(DEFAULT_CONTROLS.levels))
     dashboard.add_argument("--beginner-only", action="store_true")
     dashboard.add_argument("--unrestricted-only", action="store_true")
-    command(run_report, reads, stores, clock, search, names=REPORTS)
+    command(run_trends, stores, clock, search)
+    command(run_report, reads, stores, search, names=REPORTS)
     command(run_enrich, stores, search, names=ENRICHMENTS)
     command(run_train, reads, stores, names=TRAININGS)
     command(run_rescore, stores, clock, search)
@@ -258,7 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--max-lateness", help="for volume and details: drop rows later than this, such as '5 days'")
     command(run_export, stores, delivers, names=schemas.STORED_TABLES)
-    command(run_query, reads, delivers, names=catalog())
+    command(run_query, reads, clock, delivers, names=catalog())
     return parser
 
 

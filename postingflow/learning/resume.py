@@ -117,7 +117,8 @@ def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> Data
     that speak for the role. A job that fits no role at all has no role name and scores 0.
     """
     documents = materialize(_documents(jobs, raw_jobs, rubric))
-    context = _context(documents, _widened_profiles(documents, len(rubric)), len(rubric))
+    profiles = materialize(_widened_profiles(documents, len(rubric)))
+    context = _context(documents, profiles, len(rubric))
     fits = F.transform("coverage", lambda share, no: F.round(50 * (share + F.zeroifnull(F.get("cosine", no))), 2))
     score, role_no, role_name = F.col("resume_match_score"), F.col("role_no"), F.col("role_name")
     best = (

@@ -3,12 +3,10 @@
 The trust model gives a number; these signals give a person the reasons.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import labels_where, let, string_array
+from postingflow.functions.columns import labels_where, string_array
 from postingflow.functions.identity import employer_key
 from postingflow.functions.text import sentences, strip, words
 from postingflow.learning.features import SCAM, tagged_values, with_label, with_text, word_runs
@@ -16,8 +14,9 @@ from postingflow.operators.skew import lookup
 
 PHRASE_WORDS = 3
 PAY_STEPS = (150_000, 200_000, 250_000, 400_000)
+EMPLOYER_SHARE = 0.2
 
-# A signal's scam rate must stay above twice the base rate even this many standard errors down,
+# A marker's scam rate must stay above twice the base rate even this many standard errors down,
 # which is strict enough for the many thousands of phrases that are tried.
 _STANDARD_ERRORS = 3.5
 _MIN_LIFT = 2.0
@@ -25,9 +24,6 @@ _MIN_LIFT = 2.0
 # One employer's reposts share all their wording, so a phrase needs scams from several employers behind it.
 _MIN_PHRASE_EMPLOYERS = 3
 
-MAX_SIGNALS = 5_000
-EMPLOYER_SHARE = 0.2
-
 
 def traits() -> Column:
     """What can be said of a job row with `text` besides its wording."""
@@ -41,8 +37,15 @@ def traits() -> Column:
     return F.concat(labels_where(facts), tagged_values({"employer": employer, "feed": F.col("source"), "site": host}))
 
 
-def _sentence_words() -> Column:
-    return F.transform(sentences(F.col("text")), words)
+def _phrases() -> Column:
+    """The overlapping phrases of a row's `text` in order, with an empty one after each sentence."""
+    return F.flatten(
+        F.transform(sentences(F.col("text")), lambda text: F.array_append(word_runs(words(text), PHRASE_WORDS), ""))
+    )
+
+
+def _by_kind(phrases: Column) -> Column:
+    return F.explode(F.create_map(F.lit("phrase"), phrases, F.lit("trait"), traits())).alias("kind", "candidates")
 
 
 def _lowest_plausible_rate(hits: Column, trials: Column) -> Column:
@@ -53,7 +56,7 @@ def _lowest_plausible_rate(hits: Column, trials: Column) -> Column:
 
 
 def discover(jobs: DataFrame, raw_jobs: DataFrame, trust_records: DataFrame) -> DataFrame:
-    """The phrases and traits that are markedly commoner in scams than in other judged jobs.
+    """The markers: phrases and traits that are markedly commoner in scams than in other judged jobs.
 
     Each comes with the judged jobs that have it, the scams among them, their employers and its
     `strength`, a cautious estimate of its scam rate.
@@ -61,14 +64,12 @@ def discover(jobs: DataFrame, raw_jobs: DataFrame, trust_records: DataFrame) ->
     judged = with_label(jobs, trust_records).filter(F.col("label").isNotNull())
     is_scam = F.col("label") == SCAM
     base_rate = judged.agg(F.avg(is_scam.cast("int"))).scalar()
-
-    phrases = F.flatten(F.transform(_sentence_words(), lambda tokens: word_runs(tokens, PHRASE_WORDS)))
-    by_kind = F.create_map(F.lit("phrase"), F.array_remove(F.array_distinct(phrases), ""), F.lit("trait"), traits())
     author = F.when(is_scam, F.xxhash64(F.coalesce(employer_key(F.col("company_name")), "text")))
     return (
         with_text(judged, raw_jobs)
-        .select("label", author.alias("author"), F.explode(by_kind).alias("kind", "signals"))
-        .withColumn("signal", F.explode("signals"))
+        .withColumn("author", author)
+        .select("label", "author", _by_kind(F.array_remove(F.array_distinct(_phrases()), "")))
+        .withColumn("signal", F.explode("candidates"))
         .groupBy("kind", "signal")
         .agg(
             F.count("*").alias("judged_jobs"),
@@ -81,31 +82,35 @@ def discover(jobs: DataFrame, raw_jobs: DataFrame, trust_records: DataFrame) ->
     )
 
 
-def _marked_passages(tokens: Column, phrases: Sequence[str]) -> Column:
-    """The stretches of a sentence that signal phrases cover; overlapping phrases read as one passage."""
-
-    def covered_words(is_signal: Column) -> Column:
-        def covered(index: Column) -> Column:
-            first = F.greatest(index - PHRASE_WORDS + 1, F.lit(0))
-            return F.array_contains(F.slice(is_signal, first + 1, index - first + 1), True)
+def _passages(hits: Column) -> Column:
+    """Marked phrases, sorted by `position`, with those that follow one another read as one passage."""
 
-        kept = F.transform(tokens, lambda word, index: F.when(covered(index), word).otherwise("|"))
-        passages = F.regexp_extract_all(F.array_join(kept, " "), F.lit(r"[^| ]++(?: [^| ]++)*+"), 0)
-        return F.when(F.array_contains(is_signal, True), passages).otherwise(string_array(()))
+    def addition(hit: Column, index: Column) -> Column:
+        follows = F.get(hits, index - 1)["position"] == hit["position"] - 1
+        last_word = F.concat(F.lit(" "), F.substring_index(hit["signal"], " ", -1))
+        return F.when(follows, last_word).otherwise(F.concat(F.lit("|"), hit["signal"]))
 
-    return let(F.transform(word_runs(tokens, PHRASE_WORDS), lambda phrase: phrase.isin(*phrases)), covered_words)
+    return F.array_remove(F.split(F.array_join(F.transform(hits, addition), ""), r"\|"), "")
 
 
-def job_signals(
-    jobs: DataFrame, raw_jobs: DataFrame, discovered: DataFrame, max_signals: int = MAX_SIGNALS
-) -> DataFrame:
-    """Every job's `scam_signals`, judged or not. The model is the `max_signals` strongest discoveries."""
-    strongest = discovered.orderBy(F.desc("strength"), "kind", "signal").take(max_signals)
-    phrases, marks = ([row.signal for row in strongest if row.kind == kind] for kind in ("phrase", "trait"))
-    passages = F.flatten(F.transform(_sentence_words(), lambda tokens: _marked_passages(tokens, phrases)))
-    signals = F.concat(passages, F.filter(traits(), lambda trait: trait.isin(*marks)))
-    listed = F.sort_array(F.array_distinct(signals)).alias("scam_signals")
-    return with_text(jobs, raw_jobs).select("job_hash", "company_name", listed)
+def job_signals(jobs: DataFrame, raw_jobs: DataFrame, markers: DataFrame) -> DataFrame:
+    """Every job, judged or not, with its `scam_signals`: the passages and traits of it that are `markers`."""
+    candidates = (
+        with_text(jobs, raw_jobs)
+        .select("job_hash", _by_kind(_phrases()))
+        .select("job_hash", "kind", F.posexplode("candidates").alias("position", "signal"))
+    )
+    is_phrase = F.col("kind") == "phrase"
+    found = (
+        lookup(candidates, markers, ["kind", "signal"], "left_semi")
+        .groupBy("job_hash")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_phrase, F.struct("position", "signal")))).alias("phrases"),
+            F.collect_list(F.when(~is_phrase, F.col("signal"))).alias("traits"),
+        )
+    )
+    signals = F.coalesce(F.sort_array(F.array_union(_passages(F.col("phrases")), "traits")), string_array(()))
+    return jobs.join(found, "job_hash", "left").select("job_hash", "company_name", signals.alias("scam_signals"))
 
 
 def employer_flags(signalled: DataFrame, min_share: float = EMPLOYER_SHARE) -> DataFrame:

@@ -47,7 +47,9 @@ class Controls:
             passes &= F.col("beginner_friendly")
         if self.unrestricted_only:
             passes &= labels.is_unrestricted(F.col("location"))
-        settings = F.array_intersect(_title_filters(self.audiences), string_array(self.role_filters))
+        settings = _title_filters(self.audiences)
+        if self.role:
+            settings = F.array_intersect(settings, string_array([self.role]))
         return F.when(passes, settings).otherwise(string_array(()))
 
 
@@ -156,26 +158,25 @@ def top_companies(matching: DataFrame) -> DataFrame:
     return bar_chart(counts, "company_name")
 
 
-def _as_panel(figures: DataFrame, panel: str) -> DataFrame:
+def _count_panel(figures: DataFrame, panel: str) -> DataFrame:
     return figures.unpivot("role_filter", None, "label", "amount").withColumn("panel", F.lit(panel))
 
 
+def _bar_panel(chart: DataFrame, panel: str, label: str) -> DataFrame:
+    named = chart.withColumnsRenamed({label: "label", "job_count": "amount"})
+    return named.select("role_filter", F.lit(panel).alias("panel"), "label", "amount", "bar_percent")
+
+
 def bar_panels(job_skills: DataFrame, matching: DataFrame) -> DataFrame:
     """Both bar charts as rows of (`role_filter`, `panel`, `label`, `amount`, `bar_percent`)."""
-    charts = ((skills_demand(job_skills), "skill", "skill"), (top_companies(matching), "company", "company_name"))
-    skills, companies = (
-        chart.select(
-            "role_filter", F.lit(panel).alias("panel"), F.col(label).alias("label"),
-            F.col("job_count").alias("amount"), "bar_percent",
-        )
-        for chart, panel, label in charts
-    )
-    return skills.unionByName(companies)
+    skills = _bar_panel(skills_demand(job_skills), "skill", label="skill")
+    return skills.unionByName(_bar_panel(top_companies(matching), "company", label="company_name"))
 
 
 def panels(flagged_skills: DataFrame, controls: Controls = DEFAULT_CONTROLS) -> DataFrame:
     """Every figure on the page, from active jobs that carry both their flags and their skills."""
     matching = matching_jobs(flagged_skills, controls)
+    # A blank row per setting, so that one without jobs still shows its zeros.
     settings = flagged_skills.sparkSession.range(1).select(
         F.explode(string_array(controls.role_filters)).alias("role_filter")
     )
@@ -185,7 +186,7 @@ def panels(flagged_skills: DataFrame, controls: Controls = DEFAULT_CONTROLS) ->
         .groupBy("role_filter")
         .agg(*(F.count_if(flag).alias(label) for label, flag in {"featured": "featured", **CARD_TAGS}.items()))
     )
-    counts = _as_panel(readouts(flagged_skills, controls), "readout").unionByName(_as_panel(card_counts, "card"))
+    counts = _count_panel(readouts(flagged_skills, controls), "readout").unionByName(_count_panel(card_counts, "card"))
     figures = bar_panels(flagged_skills, matching).unionByName(counts, allowMissingColumns=True)
     return figures.filter(F.col("role_filter").isin(*controls.role_filters))
 
@@ -197,16 +198,28 @@ def facets(jobs: DataFrame, audiences: tuple[rules.Audience, ...] = rules.DEFAUL
     settings they pass, and summed from the highest score down.
     """
     level = F.lower("experience_level")
+    cells = (
+        active(jobs)
+        .filter(F.col("ranking_score") >= 0)
+        .groupBy(
+            _title_filters(audiences).alias("roles"),
+            F.when(level.isin(*rules.LEVELS), level).otherwise(ANY_LEVEL).alias("level"),
+            is_true(F.col("beginner_friendly")).alias("beginner"),
+            labels.is_unrestricted(F.col("location")).alias("unrestricted"),
+            F.floor(F.least("ranking_score", F.lit(rules.MAX_SCORE))).cast("int").alias("score"),
+        )
+        .count()
+    )
 
-    def off_or(flag: Column) -> Column:
-        return F.array_distinct(F.array(F.lit(False), is_true(flag)))
+    def either(neutral_setting: object, own_value: str) -> Column:
+        return F.array_distinct(F.array(F.lit(neutral_setting), own_value))
 
     passed = {
-        "role_filter": _title_filters(audiences),
-        "level_filter": F.array_intersect(F.array(F.lit(ANY_LEVEL), level), string_array([ANY_LEVEL, *rules.LEVELS])),
-        "beginner_only": off_or(F.col("beginner_friendly")),
-        "unrestricted_only": off_or(labels.is_unrestricted(F.col("location"))),
-        "min_score": F.array(F.floor(F.least("ranking_score", F.lit(rules.MAX_SCORE))).cast("int")),
+        "role_filter": F.col("roles"),
+        "level_filter": either(ANY_LEVEL, "level"),
+        "beginner_only": either(False, "beginner"),
+        "unrestricted_only": either(False, "unrestricted"),
+        "min_score": F.array("score"),
     }
     possible = {
         "role_filter": string_array(Controls(audiences=audiences).role_filters),
@@ -215,9 +228,8 @@ def facets(jobs: DataFrame, audiences: tuple[rules.Audience, ...] = rules.DEFAUL
         "unrestricted_only": F.lit([False, True]),
         "min_score": F.sequence(F.lit(0), F.lit(rules.MAX_SCORE)),
     }
-    cells = active(jobs).filter(F.col("ranking_score") >= 0).withColumns(passed).groupBy(*passed).count()
     zeros = jobs.sparkSession.range(1).withColumns({**possible, "count": F.lit(0)}).drop("id")
-    spread = cells.unionByName(zeros)
+    spread = cells.withColumns(passed).select(zeros.columns).union(zeros)
     for control in passed:
         spread = spread.withColumn(control, F.explode(control))
 

@@ -95,7 +95,7 @@ def versions(postings: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     is_hot = F.col("job_hash").isin(hot)
     history = _unchanged_stretches(sightings.filter(~is_hot), ["job_hash"])
     if hot:
-        sliced = with_slices(sightings.filter(is_hot), ["job_hash", "scraped_at", "ingest_seq"])
+        sliced = with_slices(materialize(sightings.filter(is_hot)), ["job_hash", "scraped_at", "ingest_seq"])
         history = history.unionByName(_stitch(materialize(_unchanged_stretches(sliced, ["job_hash", SLICE]))))
 
     rewritten = F.col("previous").isNotNull() & ~F.col("previous.description").eqNullSafe(F.col("state.description"))

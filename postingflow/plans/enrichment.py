@@ -13,7 +13,7 @@ from postingflow.learning import features, pay, resume, scam_signals, trust
 from postingflow.operators import companies, duplicates, reposts, requirements, scoring
 from postingflow.operators.skew import lookup
 from postingflow.rules import DEFAULT_RUBRIC, Rubric, all_skills
-from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, TRUST_MODEL, Table
+from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, SCAM_MARKERS, TRUST_MODEL, Table
 from postingflow.session import materialize
 from postingflow.sources.store import Snapshot, Store, Transaction
 
@@ -71,12 +71,11 @@ def match_resume(store: Store, profile: Rubric) -> DataFrame:
 
 
 def flag_scams(trust_records: DataFrame, store: Store) -> DataFrame:
-    """Fill each job's `scam_signals` and each company's `scam_flags`, and return both per job."""
+    """Store the markers, fill each job's `scam_signals` and each company's `scam_flags`, and return both per job."""
     with store.transaction() as transaction:
         jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
-        discovered = scam_signals.discover(jobs, raw_jobs, trust_records)
-        signalled = scam_signals.job_signals(jobs, raw_jobs, discovered)
-        signals = transaction.update(JOBS, signalled, ["scam_signals"])
+        markers = transaction.replace(SCAM_MARKERS, scam_signals.discover(jobs, raw_jobs, trust_records))
+        signals = transaction.update(JOBS, scam_signals.job_signals(jobs, raw_jobs, markers), ["scam_signals"])
         flagged = companies.company_dimension(jobs).join(scam_signals.employer_flags(signals), "company_name")
         flags = _write_companies(transaction, flagged).select("company_name", "scam_flags")
     per_job = lookup(signals, flags, ["company_name"], "left")

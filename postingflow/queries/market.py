@@ -1,6 +1,6 @@
 """Skills, pay and volumes across the market, exact and estimated."""
 
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +11,14 @@ from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_s
 from postingflow.schemas import JOBS, POSTINGS, RAW_JOBS
 from postingflow.sources.tables import read_table
 
-DEFAULT_SNAPSHOT_DATE = DEFAULT_AS_OF.date()
-
 
 def _job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.job_skills(*jobs_and_raw_jobs(spark, data_dir))
 
 
-def trend_snapshots(spark: SparkSession, data_dir: str, snapshot_date: date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+def trend_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One day's stored snapshot of jobs, mean pay and remote jobs per role and skill."""
-    return reports.snapshot_trends(trial_store(spark, data_dir, RAW_JOBS, JOBS), snapshot_date)
+    return reports.snapshot_trends(trial_store(spark, data_dir, RAW_JOBS, JOBS), as_of.astimezone(UTC).date())
 
 
 def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,6 +194,15 @@ DAILY_SKETCHES = Table(
     key=("source", "run_date"),
 )
 
+SCAM_MARKERS = Table(
+    "scam_markers",
+    dict(
+        kind="string", signal="string", judged_jobs="bigint", scam_jobs="bigint", scam_employers="bigint",
+        strength="double",
+    ),
+    key=("kind", "signal"),
+)
+
 TRUST_MODEL = Table("trust_model", dict(term="string", weight="double"), key=("term",))
 
 PAY_MODEL = Table("pay_model", TRUST_MODEL.columns, key=("term",))
@@ -288,8 +297,9 @@ STORED_TABLES = {
     table.name: table
     for table in (
         RAW_JOBS, JOBS, COMPANIES, VERIFIED_BOARDS, WATCHED_BOARDS, COMPLETED_RUNS, DIGESTS, RUN_LOGS,
-        TREND_SNAPSHOTS, DASHBOARD_PANELS, DASHBOARD_CARDS, POSTING_VERSIONS, DAILY_SKETCHES, TRUST_MODEL, PAY_MODEL,
-        PAY_ESTIMATES, SEEN_PAGES, QUARANTINED_PAGES, FEED_POSTINGS, BOARD_POSTINGS, BOARD_DETAILS,
-        DETAILED_POSTINGS, JUDGED_POSTINGS, ALERT_OUTBOX, SOURCE_VOLUME, LISTING_SPELLS, BOARD_RUNS, BOARD_STATUS,
+        TREND_SNAPSHOTS, DASHBOARD_PANELS, DASHBOARD_CARDS, POSTING_VERSIONS, DAILY_SKETCHES, SCAM_MARKERS,
+        TRUST_MODEL, PAY_MODEL, PAY_ESTIMATES, SEEN_PAGES, QUARANTINED_PAGES, FEED_POSTINGS, BOARD_POSTINGS,
+        BOARD_DETAILS, DETAILED_POSTINGS, JUDGED_POSTINGS, ALERT_OUTBOX, SOURCE_VOLUME, LISTING_SPELLS, BOARD_RUNS,
+        BOARD_STATUS,
     )
 }

@@ -32,7 +32,7 @@ def test_a_day_of_commands(spark, data_root, store, tmp_path, capsys):
     run("rescore", *at_store, "--rubric", f"{landed}/role_rubrics.parquet", "--as-of", "2026-09-19")
     run("expire", *from_input, *at_store, "--as-of", "2026-09-19T08:00+02:00")
     run("enrich", "requirements", *at_store)
-    run("report", "trends", *from_input, *at_store)
+    run("trends", *at_store)
     run("dashboard", *at_store, "--levels")
     run("stream", "boards", *from_input, *at_store)
     assert not any(store.read(table).isEmpty() for table in (TREND_SNAPSHOTS, DASHBOARD_CARDS, BOARD_STATUS))
@@ -42,6 +42,7 @@ def test_a_day_of_commands(spark, data_root, store, tmp_path, capsys):
     run("export", "jobs", *at_store, "--output", str(tmp_path / "jobs"))
     assert tuples(spark.read.parquet(str(tmp_path / "jobs"))) == before
     assert "companies" in run("query", "header_counts", *from_input)
+    assert "(Aug 29)" in run("query", "daily_digest", *from_input, "--as-of", "2026-08-29")
 
 
 def test_every_named_job_runs_on_one_store(spark, data_root, store):
