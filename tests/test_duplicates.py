@@ -102,3 +102,17 @@ def test_reposts_near_the_threshold_and_among_boilerplate(spark, crowded):
     assert_finds_reposts(
         reposts.find_reposts(frame(spark, JOBS, records), frame(spark, RAW_JOBS, records), crowded), records
     )
+
+
+@pytest.mark.parametrize("spacing, choices, letters", [(9, 3, 300), (5, 2, 1_500)])
+def test_the_search_of_crowded_buckets_finds_all_that_pairing_them_off_would(spark, spacing, choices, letters):
+    chance = random.Random(10)
+
+    def form_letter():
+        return " ".join(f"w{index}v{chance.randrange(choices) if index % spacing == 4 else 0}" for index in range(70))
+
+    records = [job(number, description=form_letter()) for number in range(letters)]
+    tables = frame(spark, JOBS, records), frame(spark, RAW_JOBS, records)
+    searched, paired_off = (reposts.find_reposts(*tables, crowded) for crowded in (1, len(records)))
+    assert tuples(searched, "job_hash") == tuples(paired_off, "job_hash")
+    assert_finds_reposts(searched, records)
