@@ -37,13 +37,14 @@ def duplicate_clusters(jobs: DataFrame) -> DataFrame:
         jobs.select(
             "job_hash",
             "id",
+            F.monotonically_increasing_id().alias("row"),
             F.nullif(strip(F.col("url")), F.lit("")).alias("url"),
             F.when((title != "") & employer.isNotNull(), listing).alias("listing"),
         )
     )
     # The graph's nodes are the shared urls and listings; only a job that has both links two of them.
-    grouped = materialize(_with_least_sharer(_with_least_sharer(keyed, "url", "id", "a"), "listing", "id", "b"))
-    nodes = grouped.select("job_hash", "id", F.coalesce("a", "b", "id").alias("node"))
+    grouped = materialize(_with_least_sharer(_with_least_sharer(keyed, "url", "row", "a"), "listing", "row", "b"))
+    nodes = grouped.select("job_hash", "id", F.coalesce("a", "b", "row").alias("node"))
     members = with_component(nodes, "node", connected_components(grouped))
     clusters = members.groupBy("component").agg(F.min("id").alias("oldest"), F.count("*").alias("cluster_size"))
     return lookup(members, clusters, ["component"]).select(

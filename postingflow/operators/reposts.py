@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from postingflow.functions.columns import with_column_once
 from postingflow.functions.identity import employer_key
+from postingflow.operators.ranking import with_row_number
 from postingflow.operators.scoring import with_description_spread
 from postingflow.operators.skew import lookup
 from postingflow.session import materialize
@@ -40,9 +41,12 @@ _ROUNDING_SLACK = 1e-9
 
 
 def _shingle_sets(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
-    """Each eligible job's word triples as hashes. The employer is hashed in, so different employers share none."""
+    """Each eligible job's word triples as hashes, and its unique `place` in the order of ids.
+
+    The employer is hashed in, so different employers share no triple.
+    """
     named = jobs.select("job_hash", "id", employer_key(F.col("company_name")).alias("employer")).dropna()
-    described = with_description_spread(named, raw_jobs)
+    described = with_description_spread(with_row_number(named, "place", ["id", "job_hash"]), raw_jobs)
     words = F.col("words")
     triples = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
@@ -51,20 +55,20 @@ def _shingle_sets(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     return (
         with_column_once(described, "words", F.regexp_extract_all(F.lower("description"), F.lit("[a-z0-9]+"), 0))
         .filter(F.size(words) >= MIN_WORDS)
-        .select("job_hash", "id", F.sort_array(F.array_distinct(triples)).alias("shingles"))
+        .select("place", "job_hash", "id", F.sort_array(F.array_distinct(triples)).alias("shingles"))
     )
 
 
 def _exact_copies(texts: DataFrame) -> DataFrame:
     fingerprint = F.array(F.xxhash64(F.lit(1), "shingles"), F.xxhash64(F.lit(2), "shingles"))
-    marked = texts.select("id", fingerprint.alias("fingerprint"))
+    marked = texts.withColumn("fingerprint", fingerprint).drop("shingles")
     repeated = (
         marked.groupBy("fingerprint")
         .agg(F.min("id").alias("original_job_id"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    copies = lookup(marked, repeated, ["fingerprint"]).filter(F.col("id") != F.col("original_job_id"))
-    return copies.select("id", "original_job_id", F.lit(1.0).alias("duplicate_confidence"))
+    copies = lookup(marked, repeated, ["fingerprint"]).filter(F.col("original_job_id") < F.col("id"))
+    return copies.select("place", "job_hash", "original_job_id", F.lit(1.0).alias("duplicate_confidence"))
 
 
 def _bucket(band: Column, width: int) -> Column:
@@ -73,30 +77,30 @@ def _bucket(band: Column, width: int) -> Column:
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """(`bucket`, `id`) for the buckets of more than one text, with each bucket's `earliest` id and `members`."""
+    """(`bucket`, `place`) for the buckets of more than one text, with each bucket's `earliest` place and `members`."""
     # Spelled out band by band, the sorts run as generated code; inside a lambda they would be interpreted.
     wide = F.array(*(_bucket(F.lit(band), _BAND_WIDTH) for band in range(_BANDS)))
     narrow = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: _bucket(band, _TINY_BAND_WIDTH))
     buckets = F.concat(wide, F.when(F.size("shingles") < _TINY_SET, narrow).otherwise(F.array()))
-    signatures = materialize(texts.select("id", buckets.alias("buckets")))
-    placed = signatures.select("id", F.explode("buckets").alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.min("id").alias("earliest"), F.count("*").alias("members"))
+    signatures = materialize(texts.select("place", buckets.alias("buckets")))
+    placed = signatures.select("place", F.explode("buckets").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.min("place").alias("earliest"), F.count("*").alias("members"))
     return lookup(placed, sizes.filter(F.col("members") > 1), ["bucket"])
 
 
 def _best_matches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Check (`id`, `partner`) pairs in full, and keep each text's best earlier partner if it is similar enough."""
-    pairs = candidates.filter(F.col("partner") < F.col("id")).select("id", "partner").distinct()
-    own = lookup(pairs, texts.select("id", "shingles"), ["id"])
-    both = lookup(own, texts.select(F.col("id").alias("partner"), F.col("shingles").alias("others")), ["partner"])
+    """Check (`place`, `partner`) pairs in full, and keep each text's best earlier partner if it is similar enough."""
+    pairs = candidates.filter(F.col("partner") < F.col("place")).select("place", "partner").distinct()
+    partners = texts.select("place", "id", "shingles").toDF("partner", "partner_id", "others")
+    both = lookup(lookup(pairs, texts, ["place"]), partners, ["partner"]).filter(F.col("partner_id") < F.col("id"))
     common = F.col("common")
     similarity = common / (F.size("shingles") + F.size("others") - common)
     return materialize(
         with_column_once(both, "common", F.size(F.array_intersect("shingles", "others")))
         .filter(similarity >= MIN_SIMILARITY)
-        .groupBy("id")
+        .groupBy("place", "job_hash")
         .agg(
-            F.min_by("partner", F.struct(-similarity, "partner")).alias("original_job_id"),
+            F.min_by("partner_id", F.struct(-similarity, "partner")).alias("original_job_id"),
             F.max(similarity).alias("duplicate_confidence"),
         )
     )
@@ -107,8 +111,10 @@ def _rarest_shingles(texts: DataFrame) -> DataFrame:
 
     `size` is the text's number of shingles, and `rest` the number that are this rare or commoner.
     """
-    shingles = texts.withColumn("size", F.size("shingles")).select("id", "size", F.explode("shingles").alias("shingle"))
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
+    shingles = texts.withColumn("size", F.size("shingles")).select(
+        "place", "size", F.explode("shingles").alias("shingle")
+    )
+    commonest_first = Window.partitionBy("place").orderBy(F.desc("count"), "shingle")
     return (
         lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
         .withColumn("rest", F.row_number().over(commonest_first))
@@ -124,20 +130,20 @@ def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame) -> l
     by how much overlap that place leaves room for. A seeker tries the earliest text of each
     remaining class, and the other texts only if all of those fail.
     """
-    searched = lookup(crowds.select("bucket", "id"), seekers.select("bucket").distinct(), ["bucket"])
-    entries = materialize(searched.join(_rarest_shingles(texts.join(searched, "id", "left_semi")), "id"))
-    partners = entries.withColumnsRenamed({"id": "partner", "size": "partner_size", "rest": "partner_rest"})
+    searched = lookup(crowds.select("bucket", "place"), seekers.select("bucket").distinct(), ["bucket"])
+    entries = materialize(searched.join(_rarest_shingles(texts.join(searched, "place", "left_semi")), "place"))
+    partners = entries.withColumnsRenamed({"place": "partner", "size": "partner_size", "rest": "partner_rest"})
     class_key = ["bucket", "shingle", "partner_size", "partner_rest"]
     classes = partners.groupBy(*class_key).agg(F.min("partner").alias("partner"))
 
     overlap_needed = (F.col("size") + F.col("partner_size")) * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
     open_classes = materialize(
-        lookup(entries.join(seekers, ["bucket", "id"], "left_semi"), classes, ["bucket", "shingle"])
+        lookup(entries.join(seekers, ["bucket", "place"], "left_semi"), classes, ["bucket", "shingle"])
         .filter(F.least("rest", "partner_rest") >= overlap_needed - _ROUNDING_SLACK)
-        .filter(F.col("partner") < F.col("id"))
+        .filter(F.col("partner") < F.col("place"))
     )
     by_earliest = _best_matches(open_classes, texts)
-    unmatched = open_classes.drop("partner").join(by_earliest, "id", "left_anti")
+    unmatched = open_classes.drop("partner").join(by_earliest, "place", "left_anti")
     return [by_earliest, _best_matches(lookup(unmatched, partners, class_key), texts)]
 
 
@@ -145,15 +151,14 @@ def find_reposts(jobs: DataFrame, raw_jobs: DataFrame, crowded: int = CROWDED_BU
     """One row per repost, with an earlier job that it repeats and their exact similarity."""
     texts = materialize(_shingle_sets(jobs, raw_jobs))
     copies = materialize(_exact_copies(texts))
-    placed = materialize(_shared_buckets(texts.join(copies, "id", "left_anti")))
+    placed = materialize(_shared_buckets(texts.join(copies, "place", "left_anti")))
 
-    is_crowded, is_earliest = F.col("members") > crowded, F.col("id") == F.col("earliest")
-    partners = placed.filter(~is_crowded | is_earliest).select("bucket", F.col("id").alias("partner"))
+    is_crowded, is_earliest = F.col("members") > crowded, F.col("place") == F.col("earliest")
+    partners = placed.filter(~is_crowded | is_earliest).select("bucket", F.col("place").alias("partner"))
     near_copies = _best_matches(lookup(placed, partners, ["bucket"]), texts)
 
     found = [copies, near_copies]
-    seekers = placed.filter(is_crowded & ~is_earliest).join(near_copies, "id", "left_anti")
+    seekers = placed.filter(is_crowded & ~is_earliest).join(near_copies, "place", "left_anti")
     if not seekers.isEmpty():
         found += _search_crowds(placed.filter(is_crowded), seekers, texts)
-    reposts = reduce(DataFrame.unionByName, found).join(jobs.select("id", "job_hash"), "id")
-    return reposts.select("job_hash", "original_job_id", "duplicate_confidence")
+    return reduce(DataFrame.unionByName, found).drop("place")

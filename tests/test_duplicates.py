@@ -116,3 +116,17 @@ def test_the_search_of_crowded_buckets_finds_all_that_pairing_them_off_would(spa
     searched, paired_off = (reposts.find_reposts(*tables, crowded) for crowded in (1, len(records)))
     assert tuples(searched, "job_hash") == tuples(paired_off, "job_hash")
     assert_finds_reposts(searched, records)
+
+
+def test_jobs_that_only_share_an_id_stay_apart(spark):
+    text = " ".join(f"w{index}" for index in range(30))
+    records = [
+        job(1, job_hash="first", url="a", title=None, description=text),
+        job(1, job_hash="twin", url="b", title=None, description=text),
+        job(2, job_hash="later", url="b", title=None, description=f"{text} more"),
+        job(2, job_hash="other", url="c", title=None, description=None),
+    ]
+    jobs = frame(spark, JOBS, records)
+    assert tuples(reposts.find_reposts(jobs, frame(spark, RAW_JOBS, records))) == [("later", 1, 28 / 29)]
+    sizes = tuples(duplicates.duplicate_clusters(jobs), "job_hash", "cluster_size")
+    assert sizes == [("first", 1), ("later", 2), ("other", 1), ("twin", 2)]
