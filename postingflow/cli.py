@@ -214,6 +214,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per `run_*` function, whose docstring is its help text."""
     reads, stores, clock, search, delivers = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
     stores.add_argument("--store", required=True, help="root folder of the stored tables")
@@ -270,6 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("postingflow").setLevel(logging.INFO)

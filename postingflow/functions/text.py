@@ -22,6 +22,7 @@ def fold(text: Column) -> Column:
 
 
 def or_empty(text: Column) -> Column:
+    """`text` with null read as ''."""
     return F.coalesce(text, F.lit(""))
 
 

@@ -17,6 +17,7 @@ _ZONE = r"(?<=.{19})(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds, the unit of Spark timestamps."""
     return duration // timedelta(microseconds=1)
 
 

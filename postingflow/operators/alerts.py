@@ -24,7 +24,7 @@ def _is_match(min_score: float) -> Column:
 
 def is_recent_match(as_of: datetime, min_score: float = MATCH_SCORE) -> Column:
     """Whether a job row is active, reaches `min_score` and was added 24 hours before `as_of` or later; may be null."""
-    return _is_match(min_score) & (F.col("created_at") >= as_of - LOOK_BACK)
+    return _is_match(min_score) & (F.col("created_at") >= as_of.astimezone(UTC) - LOOK_BACK)
 
 
 def recent_matches(jobs: DataFrame, as_of: datetime, min_score: float = MATCH_SCORE) -> DataFrame:

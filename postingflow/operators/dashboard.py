@@ -36,6 +36,7 @@ class Controls:
 
     @property
     def role_filters(self) -> tuple[str, ...]:
+        """The role settings that figures are computed for."""
         return (self.role,) if self.role else (ALL_ROLES, *(audience.name for audience in self.audiences))
 
     def passed_filters(self) -> Column:

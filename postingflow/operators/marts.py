@@ -17,6 +17,7 @@ def best_first() -> list[Column]:
 
 
 def active(jobs: DataFrame) -> DataFrame:
+    """The jobs that are known to be still listed; a null flag counts as inactive."""
     return jobs.filter(F.col("is_active"))
 
 

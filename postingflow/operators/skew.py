@@ -30,6 +30,7 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
 
 
 def unfiltered(table: DataFrame) -> DataFrame:
+    """The `Prefilter` that keeps every row."""
     return table
 
 

@@ -1,7 +1,7 @@
 """Checks that keep the stored tables sound and current."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,5 +63,5 @@ def staleness(
         .union(valid_sightings(postings).select("job_hash", "run_at", F.lit(False)))
     )
     seen = traces.groupBy("job_hash").agg(F.max("seen_at").alias("last_seen_at"), F.bool_or("is_job").alias("is_job"))
-    expired = is_true(F.col("last_seen_at") < as_of - stale_after)
+    expired = is_true(F.col("last_seen_at") < as_of.astimezone(UTC) - stale_after)
     return seen.filter("is_job").select("job_hash", "last_seen_at", expired.alias("expired"))

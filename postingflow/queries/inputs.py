@@ -22,4 +22,5 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
 
 
 def jobs_and_raw_jobs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two stored tables of `data_dir`, for reports that only read them."""
     return read_table(spark, data_dir, JOBS), read_table(spark, data_dir, RAW_JOBS)

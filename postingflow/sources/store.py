@@ -63,6 +63,7 @@ class Snapshot:
         self._parts = {name: [Part(**part) for part in parts] for name, parts in commit["tables"].items()}
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever written, even with no rows."""
         return table.name in self._parts
 
     def folders(self, table: Table) -> list[str]:
@@ -213,6 +214,7 @@ class Store:
         return Snapshot(self.spark, self.root)
 
     def read(self, table: Table) -> DataFrame:
+        """One table as of the newest commit. Later commits do not change the result."""
         return self.snapshot().read(table)
 
     @contextmanager

@@ -48,7 +48,9 @@ def feed_postings(
 
 
 def _fetched_within(within: timedelta) -> Column:
-    return F.col("fetched_at").between(F.col("listed_at") - within, F.col("listed_at") + within)
+    # In seconds, because Spark adds the whole days of an interval in the session's local time.
+    span = F.make_interval(secs=F.lit(within.total_seconds()))
+    return F.col("fetched_at").between(F.col("listed_at") - span, F.col("listed_at") + span)
 
 
 def _store_side(transaction: Transaction, side: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -176,3 +176,11 @@ def test_the_watermarked_join_forgets_old_rows(store, land):
         query.awaitTermination()
     assert store.read(schemas.DETAILED_POSTINGS).count() == 3
     assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 1, 2]
+
+
+def test_the_detail_window_ignores_the_sessions_clock_change(store, land):
+    # The test session's zone moves its clocks forward between these two days.
+    listed = page(1, "greenhouse", [{"id": 7, "title": "Data Engineer", "absolute_url": "u"}], fetched_at=day(26))
+    streams = land(FEED_PAGES, listed), land(JOB_DETAILS, detail(1, "7", "text", fetched_at=day(27)))
+    responses.attach_details(*streams, store).awaitTermination()
+    assert store.read(schemas.DETAILED_POSTINGS).count() == 1
