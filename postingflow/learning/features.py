@@ -7,8 +7,7 @@ from postingflow.functions.columns import let, with_column_once
 from postingflow.functions.html import block_text
 from postingflow.functions.text import or_empty, words
 from postingflow.operators.scoring import with_description_spread
-
-TRUSTED, SCAM = "trusted", "scam"
+from postingflow.rules import SCAM, TRUSTED
 
 
 def is_held_out() -> Column:

@@ -16,7 +16,11 @@ from postingflow.session import materialize
 # The term that every job has. Its weight is the intercept.
 BASE_TERM = "*"
 
+# A term needs this many examples and this share of them. The share bounds the candidates for the
+# vocabulary, which MLlib gathers in one place, however many examples there are.
 _MIN_TERM_JOBS = 3
+_MIN_TERM_SHARE = 0.0001
+
 _WEIGHTS = pa.schema({"term": pa.string(), "weight": pa.float64()})
 
 
@@ -39,7 +43,7 @@ def fit(examples: DataFrame, vocabulary_size: int, learner: Callable[[int], Esti
             outputCol="features",
             binary=True,
             vocabSize=vocabulary_size - 1,
-            minDF=min(count, _MIN_TERM_JOBS),
+            minDF=min(count, max(_MIN_TERM_JOBS, count * _MIN_TERM_SHARE)),
         ).fit(examples)
         model = learner(count).fit(vectorizer.transform(examples))
         coefficients = model.coefficients.toArray().tolist()

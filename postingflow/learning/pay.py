@@ -17,7 +17,9 @@ from postingflow.functions.text import fold, words
 from postingflow.learning import features, linear
 
 # Few enough terms for Spark to solve the normal equations from a single pass over the examples.
+# Each partition's sums then take 16 MB, so they are merged in a deeper tree than usual.
 _VOCABULARY_SIZE = 2_000
+_MERGE_DEPTH = 4
 _MAX_LOG_PAY = math.log(1e12)
 
 
@@ -43,7 +45,8 @@ def train(terms: DataFrame) -> DataFrame:
     """Term weights learned from the rows that have a `stated_pay` and are not held out."""
 
     def learner(examples: int) -> LinearRegression:
-        return LinearRegression(labelCol="target", elasticNetParam=0.9, regParam=0.5 / math.sqrt(examples))
+        penalty = 0.5 / math.sqrt(examples)
+        return LinearRegression(labelCol="target", elasticNetParam=0.9, regParam=penalty, aggregationDepth=_MERGE_DEPTH)
 
     disclosed = terms.filter((F.col("stated_pay") < math.inf) & ~features.is_held_out())
     return linear.fit(disclosed.withColumn("target", F.log("stated_pay")), _VOCABULARY_SIZE, learner)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import labels_where, string_array
 from postingflow.functions.identity import employer_key
 from postingflow.functions.text import sentences, strip, words
-from postingflow.learning.features import SCAM, tagged_values, with_label, with_text, word_runs
+from postingflow.learning.features import tagged_values, with_label, with_text, word_runs
 from postingflow.operators.skew import lookup
+from postingflow.rules import SCAM
 
 PHRASE_WORDS = 3
 PAY_STEPS = (150_000, 200_000, 250_000, 400_000)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from postingflow.functions.text import words
 from postingflow.learning import features, linear
-from postingflow.learning.features import SCAM, TRUSTED
 from postingflow.learning.scam_signals import traits
+from postingflow.rules import SCAM, TRUSTED
 
 MIN_TRUST_SCORE = 40
 NEUTRAL_SCORE = 50.0

@@ -1,9 +1,10 @@
-"""The two reporting models over the jobs table."""
+"""The reporting models over the jobs table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.rules import MATCH_SCORE
+from postingflow.operators.ranking import top_k
+from postingflow.rules import MATCH_SCORE, SCAM
 
 REPORTING_COLUMNS = (
     "job_hash", "title", "company_name", "location", "experience_level", "source", "url", "salary_min", "salary_max",
@@ -29,3 +30,13 @@ def staged_jobs(jobs: DataFrame) -> DataFrame:
 def jobs_worth_browsing(jobs: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
     """The staged jobs that reach `min_score`, best first."""
     return staged_jobs(jobs).filter(F.col("ranking_score") >= min_score).drop("id").orderBy(*best_first())
+
+
+def vetted_jobs(jobs: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
+    """`jobs_worth_browsing` without suspected scams, and with only the best listing of each vacancy.
+
+    It relies on the trust and duplicate columns. A job that has none yet counts as genuine and unique.
+    """
+    genuine = active(jobs).filter(~F.col("trust_classification").eqNullSafe(SCAM))
+    listings = genuine.withColumn("vacancy", F.coalesce("original_job_id", "id"))
+    return jobs_worth_browsing(top_k(listings, "listing_rank", 1, best_first(), ["vacancy"]), min_score)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postingflow.learning.scam_signals import discover
+from postingflow.operators import marts
 from postingflow.plans import enrichment
 from postingflow.queries.inputs import jobs_and_raw_jobs, trial_store
 from postingflow.schemas import JOBS, RAW_JOBS, ROLE_RUBRICS, TRUST_RECORDS
@@ -41,3 +42,11 @@ def resume_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each job fits the user's skill profile, and why."""
     profile = load_rubric(read_table(spark, data_dir, ROLE_RUBRICS))
     return enrichment.match_resume(trial_store(spark, data_dir, RAW_JOBS, JOBS), profile)
+
+
+def vetted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs worth browsing, best first, once suspected scams and repeated listings are taken out."""
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    enrichment.link_duplicates(store)
+    enrichment.train_trust(read_table(spark, data_dir, TRUST_RECORDS), store)
+    return marts.vetted_jobs(store.read(JOBS))

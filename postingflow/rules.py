@@ -81,6 +81,9 @@ REMOTIVE_CATEGORIES = ("data", "software-development", "devops", "engineering")
 # The company of postings whose feed names none.
 UNKNOWN_COMPANY = "unknown"
 
+# The two verdicts on a job's trustworthiness.
+TRUSTED, SCAM = "trusted", "scam"
+
 
 @dataclass(frozen=True)
 class Role:

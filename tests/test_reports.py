@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 import pytest
 
 from postingflow import schemas
-from postingflow.operators import alerts, boards, dashboard, market
+from postingflow.operators import alerts, boards, dashboard, market, marts
 from postingflow.operators.dashboard import Controls
 from postingflow.plans import enrichment, reports, weekly
 from postingflow.rules import DEFAULT_RUBRIC
@@ -21,6 +21,20 @@ from tests.support import check, day, frame, job, posting, rows, seed, tuples
 NOW = day(5, hours=1)
 
 
+def test_each_vacancy_shows_its_best_genuine_active_listing(spark):
+    jobs = [
+        job(1, ranking_score=90.0, is_active=False),
+        job(2, ranking_score=80.0, original_job_id=1, trust_classification="scam"),
+        job(3, ranking_score=70.0, original_job_id=1, trust_classification="trusted"),
+        job(4, ranking_score=60.0, original_job_id=1),
+        job(5, ranking_score=None, original_job_id=1),
+        job(6, ranking_score=75.0),
+        job(7, ranking_score=44.0),
+    ]
+    shown = rows(marts.vetted_jobs(frame(spark, JOBS, jobs)))
+    assert [row["url"] for row in shown] == ["https://jobs.example/6", "https://jobs.example/3"]
+
+
 def test_recent_matches_at_the_edges(spark):
     jobs = [
         job(1, created_at=day(4, hours=1), ranking_score=45.0),
