@@ -1,33 +1,28 @@
 """The weekly job: find the live employer boards and choose the ones that the daily job watches.
 
-It needs nothing from the daily job, so a failure of one never stops the other.
+It needs nothing from the daily job, so a failure of one never stops the other. If no check has
+landed at all, the stored lists stay as they are.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.operators import boards
+from postingflow.plans.stages import instant
 from postingflow.rules import TARGET_TITLES
 from postingflow.schemas import VERIFIED_BOARDS, WATCHED_BOARDS
 from postingflow.session import materialize
-from postingflow.sources.store import Store, Transaction
-
-
-def _is_newest_run(board_checks: DataFrame) -> Column:
-    return F.col("run_at") == board_checks.agg(F.max("run_at")).scalar()
-
-
-def _write_verified(transaction: Transaction, verified: DataFrame, board_checks: DataFrame) -> None:
-    transaction.replace(VERIFIED_BOARDS, verified.filter(_is_newest_run(board_checks)).select("slug"))
+from postingflow.sources.store import Store
 
 
 def verify(company_slugs: DataFrame, board_checks: DataFrame, store: Store) -> DataFrame:
     """Store the newest run's live boards as JSON, and return those of every run."""
     verified = materialize(boards.verified_boards(company_slugs, board_checks).drop("matching_jobs"))
-    with store.transaction() as transaction:
-        _write_verified(transaction, verified, board_checks)
+    if newest_run := instant(board_checks, F.max("run_at")):
+        with store.transaction() as transaction:
+            transaction.replace(VERIFIED_BOARDS, verified.filter(F.col("run_at") == newest_run).select("slug"))
     return verified
 
 
@@ -36,9 +31,11 @@ def refresh(
 ) -> DataFrame:
     """Replace the verified list and the watch list in one commit, and return every run's ranked watch list."""
     verified = materialize(boards.verified_boards(company_slugs, board_checks, titles))
-    relevant = boards.relevant_boards(verified)
-    ranked = boards.with_list_rank(relevant).withColumn("is_current", _is_newest_run(board_checks))
-    with store.transaction() as transaction:
-        _write_verified(transaction, verified, board_checks)
-        transaction.replace(WATCHED_BOARDS, ranked.filter("is_current").select(*WATCHED_BOARDS.columns))
-    return ranked
+    ranked = boards.with_list_rank(boards.relevant_boards(verified))
+    newest_run = instant(board_checks, F.max("run_at"))
+    is_current = F.col("run_at") == newest_run
+    if newest_run:
+        with store.transaction() as transaction:
+            transaction.replace(VERIFIED_BOARDS, verified.filter(is_current).select("slug"))
+            transaction.replace(WATCHED_BOARDS, ranked.filter(is_current).select(*WATCHED_BOARDS.columns))
+    return ranked.withColumn("is_current", is_current)

@@ -17,13 +17,14 @@ def read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     Each file may hold one entry per line or one JSON array, and an entry may be an object or a
     bare slug. Only array files are read whole; the others are split across tasks as usual.
-    Entries without a slug are left out.
+    Entries without a slug are left out, but broken JSON is an error rather than a shorter list.
     """
     lines = spark.read.text(path)
     text, file = F.col("value"), F.col("_metadata.file_path")
     array_files = [name for (name,) in lines.filter(text.rlike(r"^\s*\[")).select(file).distinct().collect()]
 
-    entries = lines.filter(~file.isin(array_files)).select(F.try_parse_json(text).alias("entry"))
+    unless_blank = F.when(text.rlike(r"\S"), text)
+    entries = lines.filter(~file.isin(array_files)).select(F.parse_json(unless_blank).alias("entry"))
     if array_files:
         arrays = spark.read.text(path, wholetext=True).filter(file.isin(array_files))
         entries = entries.union(arrays.select(F.explode(F.from_json(text, "array<variant>", {"mode": "FAILFAST"}))))

@@ -188,6 +188,7 @@ def test_weekly_job_replaces_both_lists_with_json(spark, store):
     }
     checks += [check(seq, slug, titles, run_at=day(8)) for seq, (slug, titles) in enumerate(listings.items(), start=2)]
     weekly.refresh(slugs, frame(spark, BOARD_CHECKS, checks), store)
+    weekly.refresh(slugs, frame(spark, BOARD_CHECKS, []), store)
 
     assert stored_json(schemas.VERIFIED_BOARDS) == [{"slug": "3m"}, {"slug": "cafe"}]
     assert stored_json(schemas.WATCHED_BOARDS) == [{"slug": "3m", "total_jobs": 2, "matching_jobs": 1}]

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -141,6 +142,14 @@ def test_list_files_may_be_arrays_or_lines_of_objects_or_slugs(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("broken", ['"a"\n{"slug": "b"\n', '["a", "b"'])
+def test_a_broken_list_file_is_an_error(spark, tmp_path, broken):
+    # Cut-off files, made up for the test.
+    (tmp_path / "list.json").write_text(broken)
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
+        read_list(spark, str(tmp_path), COMPANY_SLUGS).collect()
+
+
 def test_rubric_tables_are_cleaned_ordered_and_bounded(spark, monkeypatch):
     table = frame(
         spark,
