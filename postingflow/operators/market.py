@@ -28,7 +28,11 @@ _MAX_BUNDLE_SKILLS = 56
 
 
 def job_skills(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
-    """The jobs with their `role_type` and the `skills` of that role found in title and description."""
+    """The jobs with their `role_type` and the `skills` of that role found in title and description.
+
+    The search follows the join on purpose. Before it, every raw row would have to be searched for
+    the skills of every role, which costs more than shuffling the descriptions once.
+    """
     return with_skills(with_description(jobs, raw_jobs), rubric).drop("description")
 
 

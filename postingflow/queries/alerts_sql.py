@@ -4,8 +4,7 @@ from postingflow.queries import rules_sql as sql
 
 RECENT_MATCHES = f"""
     SELECT job_hash, title, company_name, location, ranking_score, experience_level, salary_min, salary_max, url,
-        source,
-        beginner_friendly
+        source, beginner_friendly
     FROM jobs WHERE is_active AND ranking_score >= 45 AND created_at >= {sql.AS_OF} - INTERVAL 24 HOURS
     ORDER BY ranking_score DESC, job_hash"""
 

@@ -9,8 +9,8 @@ _PER_FILTER = f"(SELECT *, unnest(['all'] || {sql.AUDIENCES}) AS role_filter FRO
 
 def _bars(counts: str, label: str) -> str:
     return f"""
-        SELECT *, CAST(row_number() OVER (PARTITION BY role_filter ORDER BY job_count DESC, {label}) AS INTEGER)
-            AS list_rank,
+        SELECT *,
+            CAST(row_number() OVER (PARTITION BY role_filter ORDER BY job_count DESC, {label}) AS INTEGER) AS list_rank,
             CAST(round_even(job_count / max(job_count) OVER (PARTITION BY role_filter) * 100, 0) AS INTEGER)
                 AS bar_percent
         FROM ({counts}) QUALIFY list_rank <= 8"""
@@ -18,9 +18,8 @@ def _bars(counts: str, label: str) -> str:
 
 RANKED_JOBS = f"""
     SELECT job_hash, row_number() OVER (ORDER BY ranking_score DESC NULLS LAST, job_hash) AS list_rank, title,
-        company_name,
-        location, ranking_score, experience_level, source, salary_min, salary_max, beginner_friendly, url, posted_at,
-        description, {sql.UNRESTRICTED} AS unrestricted, {sql.WARNING} AS has_warning
+        company_name, location, ranking_score, experience_level, source, salary_min, salary_max, beginner_friendly,
+        url, posted_at, description, {sql.UNRESTRICTED} AS unrestricted, {sql.WARNING} AS has_warning
     FROM {sql.described()} WHERE is_active"""
 
 BROWSE_JOBS = f"""
@@ -38,8 +37,8 @@ JOB_CARDS = f"""
     FROM ({RANKED_JOBS}) WHERE ranking_score IS NOT NULL"""
 
 HEADER_COUNTS = """
-    SELECT count(*) AS total, (SELECT count(*) FROM (SELECT DISTINCT company_name FROM jobs WHERE is_active))
-        AS companies
+    SELECT count(*) AS total,
+        (SELECT count(*) FROM (SELECT DISTINCT company_name FROM jobs WHERE is_active)) AS companies
     FROM jobs WHERE is_active"""
 
 KPI_READOUTS = f"""

@@ -9,8 +9,8 @@ POSTING_LIFETIMES = f"""
         last_run = (SELECT max(run_at) FROM postings) AS still_listed, lag_hours
     FROM (
         SELECT job_hash, count(*) AS sightings, count(DISTINCT run_at) AS runs_seen, min(run_at) AS first_run,
-            max(run_at) AS last_run, first((epoch_us(run_at) - epoch_us(posted_at)) / 3.6e9 ORDER BY ingest_seq)
-                AS lag_hours
+            max(run_at) AS last_run,
+            first((epoch_us(run_at) - epoch_us(posted_at)) / 3.6e9 ORDER BY ingest_seq) AS lag_hours
         FROM {sql.SIGHTINGS} GROUP BY job_hash
     )"""
 

@@ -49,8 +49,8 @@ STREAM_ATTACH_DETAILS = f"""
 
 STREAM_BOARD_STATUS = f"""
     WITH weeks AS (FROM {DECIDING_CHECKS})
-    SELECT *, (SELECT count(*) FROM weeks w WHERE w.slug = s.slug AND coalesce(run_at > last_live_run, true))
-        AS dead_runs
+    SELECT *,
+        (SELECT count(*) FROM weeks w WHERE w.slug = s.slug AND coalesce(run_at > last_live_run, true)) AS dead_runs
     FROM (
         SELECT slug, max(run_at) AS last_run, arg_max(w.total_jobs, run_at) > 0 AS is_live,
             arg_max(w.total_jobs, run_at) AS total_jobs, max(run_at) FILTER (WHERE w.total_jobs > 0) AS last_live_run
