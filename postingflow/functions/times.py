@@ -12,8 +12,10 @@ _SECONDS_PER_DAY = 86_400
 _FIRST_SECOND = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
-_LOCAL_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?"
-_ZONE = r"(?<=.{19})(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
+# Only a time of day can have a zone, hence the look back past the date.
+_ZONE = r"(?<=.{16})(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
+_MIDNIGHT = "0000-00-00T00:00:00"
 
 
 def micros(duration: timedelta) -> int:
@@ -33,14 +35,15 @@ def from_iso(text: Column, allow_zone: bool = True) -> Column:
     """
     zone = f"(?:{_ZONE})?" if allow_zone else ""
     local = F.regexp_extract(text, rf"\A({_LOCAL_TIME}){zone}\z", 1)
-    suffix = F.when(F.length(local) == 10, "T00:00:00Z").otherwise("Z")
-    as_utc = F.unix_micros(F.concat(local, suffix).try_cast("timestamp"))
+    left_out = F.substr(F.lit(_MIDNIGHT), F.length(local) + 1)
+    as_utc = F.unix_micros(F.concat(local, left_out, F.lit("Z")).try_cast("timestamp"))
 
-    sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    offset = F.when(text == local, 0).when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    # The cast refuses offsets beyond 18 hours, so they are applied here: '-03:30' is read as the number -330.
+    written_offset = F.translate(F.substr(text, F.length(local) + 1), ":Z", "")
+    signed_hhmm = F.rpad(written_offset, 5, "0").try_cast("bigint")
+    offset_minutes = (signed_hhmm / 100).cast("bigint") * 60 + signed_hhmm % 100
 
-    instant = as_utc - offset * 60_000_000
+    instant = as_utc - offset_minutes * 60_000_000
     in_range = instant.between(_FIRST_SECOND * 1_000_000, _LAST_SECOND * 1_000_000 + 999_999)
     return F.timestamp_micros(F.when(in_range, instant))
 

@@ -261,12 +261,14 @@ def test_iso_times(spark):
         "2026-07-02T08:30:00+23:30": nine,
         "2026-07-01T09:00:00Z": nine,
         "2026-07-01 09:00:00": nine,
+        "2026-07-01T05:30-0330": nine,
+        "2026-07-01T11:00:00+02": nine,
         "2026-07-01": nine.replace(hour=0),
         "2026-07-01T09:00:00.1234569Z": nine.replace(microsecond=123456),
     }
     unreadable = [
-        "soon", "2026", "2026-02-30", "2026-07-01T24:00:00", "2026-07-01Z", "2026-07-01\n", "01/07/2026", "0000-01-01",
-        "", None,
+        "soon", "2026", "2026-02-30", "2026-07-01T24:00:00", "2026-07-01Z", "2026-07-01-05", "2026-07-01\n",
+        "01/07/2026", "0000-01-01", "", None,
     ]
     assert_cases(spark, times.from_iso, readable | dict.fromkeys(unreadable))
     zoneless = {"2026-07-01T09:00:00": nine, "2026-07-01T09:00:00Z": None, "2026-07-01T09:00:00+00:00": None}
