@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postingflow.functions.columns import let
+
 MICROS_PER_HOUR = 3_600_000_000
 _SECONDS_PER_DAY = 86_400
 
@@ -28,24 +30,30 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
 
 
+def _from_epoch_micros(instant: Column) -> Column:
+    in_range = instant.between(_FIRST_SECOND * 1_000_000, _LAST_SECOND * 1_000_000 + 999_999)
+    return F.timestamp_micros(F.when(in_range, instant))
+
+
+def _offset_micros(zone: Column) -> Column:
+    """The offset of '', 'Z', '+02', '-0330' or '-03:30'; the last two are first read as the number -330."""
+    hhmm = F.rpad(F.translate(zone, ":Z", ""), 5, "0").try_cast("bigint")
+    return ((hhmm / 100).cast("bigint") * 60 + hhmm % 100) * 60_000_000
+
+
 def from_iso(text: Column, allow_zone: bool = True) -> Column:
     """An ISO 8601 date or date and time as a timestamp, taken as UTC unless it names an offset.
 
-    Anything else is null. The shape is checked first because Spark's cast also accepts a bare year.
+    Anything else is null. Spark's cast alone would accept a bare year and refuse offsets beyond 18 hours.
     """
-    zone = f"(?:{_ZONE})?" if allow_zone else ""
-    local = F.regexp_extract(text, rf"\A({_LOCAL_TIME}){zone}\z", 1)
-    left_out = F.substr(F.lit(_MIDNIGHT), F.length(local) + 1)
-    as_utc = F.unix_micros(F.concat(local, left_out, F.lit("Z")).try_cast("timestamp"))
 
-    # The cast refuses offsets beyond 18 hours, so they are applied here: '-03:30' is read as the number -330.
-    written_offset = F.translate(F.substr(text, F.length(local) + 1), ":Z", "")
-    signed_hhmm = F.rpad(written_offset, 5, "0").try_cast("bigint")
-    offset_minutes = (signed_hhmm / 100).cast("bigint") * 60 + signed_hhmm % 100
+    def timestamp(local: Column) -> Column:
+        rest = F.length(local) + 1
+        as_utc = F.concat(local, F.substr(F.lit(_MIDNIGHT), rest), F.lit("Z")).try_cast("timestamp")
+        return let(F.unix_micros(as_utc) - _offset_micros(F.substr(text, rest)), _from_epoch_micros)
 
-    instant = as_utc - offset_minutes * 60_000_000
-    in_range = instant.between(_FIRST_SECOND * 1_000_000, _LAST_SECOND * 1_000_000 + 999_999)
-    return F.timestamp_micros(F.when(in_range, instant))
+    zone = f"(?:{_ZONE})?" if allow_zone else ""
+    return let(F.regexp_extract(text, rf"\A({_LOCAL_TIME}){zone}\z", 1), timestamp)
 
 
 def utc_date(moment: Column, shift: timedelta = timedelta()) -> Column:

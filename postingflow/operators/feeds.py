@@ -6,14 +6,13 @@ missing field.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow import rules
-from postingflow.functions.columns import with_column_once
+from postingflow.functions.columns import first_case, with_column_once
 from postingflow.functions.html import inline_text, visible_text
 from postingflow.functions.payloads import integer_value, nonzero_number_text, string_value
 from postingflow.functions.text import contains_any, or_else, or_empty, strip, title_case
@@ -31,40 +30,49 @@ class _Format(NamedTuple):
     """The fields read from a feed's objects, as variants where their JSON type matters, and its date rule."""
 
     fields: str
+    date_field: str
     posted_at: Callable[[Column], Column]
 
 
 _FORMATS = {
     "greenhouse": _Format(
-        "id string, title variant, absolute_url variant, company_name string, location struct<name:string>,"
-        " updated_at string",
+        "id string, title variant, absolute_url variant, company_name string, location struct<name:string>",
+        "updated_at string",
         lambda job: from_iso(job["updated_at"]),
     ),
     "himalayas": _Format(
-        "title variant, companyName variant, applicationLink variant, guid variant, pubDate variant,"
-        " minSalary variant, maxSalary variant, currency string, locationRestrictions array<string>,"
-        " categories array<string>, description string, employmentType string",
+        "title variant, companyName variant, applicationLink variant, guid variant, minSalary variant,"
+        " maxSalary variant, currency string, locationRestrictions array<string>, categories array<string>,"
+        " description string, employmentType string",
+        "pubDate variant",
         lambda job: _epoch_time(job["pubDate"]),
     ),
     "remotive": _Format(
-        "title variant, company_name variant, url variant, publication_date string,"
-        " candidate_required_location string, salary string, tags array<string>, description string",
+        "title variant, company_name variant, url variant, candidate_required_location string, salary string,"
+        " tags array<string>, description string",
+        "publication_date string",
         lambda job: from_iso(job["publication_date"]),
     ),
     "wfhng": _Format(
-        "title struct<rendered:string>, content struct<rendered:string>, link string, date_gmt string,"
+        "title struct<rendered:string>, content struct<rendered:string>, link string,"
         " metas struct<_job_apply_url:string, _job_salary:string, _job_category:string>",
+        "date_gmt string",
         lambda job: from_iso(job["date_gmt"], allow_zone=False),
     ),
 }
 
 
+def _with_job(elements: DataFrame, *fields: str) -> DataFrame:
+    """The elements that are objects, parsed into the struct `job`."""
+    objects = elements.filter(F.col("element").isNotNull())
+    return with_column_once(objects, "job", F.from_json("element", ", ".join(fields))).drop("element")
+
+
 def _objects(pages: DataFrame, source: str) -> DataFrame:
-    """The feed's objects, parsed into the struct `job`, with their `posted_at`."""
-    fields, posted_at = _FORMATS[source]
-    elements = listed_elements(pages, source).filter(F.col("element").isNotNull())
-    objects = with_column_once(elements, "job", F.from_json("element", fields)).drop("element")
-    return objects.withColumn("posted_at", posted_at(F.col("job")))
+    """One feed's objects as `job`, with their `posted_at`."""
+    feed = _FORMATS[source]
+    objects = _with_job(listed_elements(pages, source), feed.fields, feed.date_field)
+    return objects.withColumn("posted_at", feed.posted_at(F.col("job")))
 
 
 def _postings(objects: DataFrame, title: Column, company: Column, url: Column, **columns: Column) -> DataFrame:
@@ -84,8 +92,11 @@ def _joined(values: Column) -> Column:
 
 def posted_times(pages: DataFrame) -> DataFrame:
     """The UTC posting time of every object of the known feeds; null where its date cannot be read."""
-    per_feed = (_objects(pages, source).select("page_seq", "position", "source", "posted_at") for source in _FORMATS)
-    return reduce(DataFrame.unionByName, per_feed)
+    source = F.col("source")
+    elements = listed_elements(pages.filter(source.isin(*_FORMATS)))
+    objects = _with_job(elements, *(feed.date_field for feed in _FORMATS.values()))
+    posted_at = first_case((source == name, feed.posted_at(F.col("job"))) for name, feed in _FORMATS.items())
+    return objects.select("page_seq", "position", source, posted_at.alias("posted_at"))
 
 
 def parse_greenhouse(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Properties of the physical plans that the jobs' behaviour on a large cluster rests on."""
 
 import re
+import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -15,38 +19,53 @@ from tests.support import frame, posting, settings
 QUERIES = catalog()
 
 
-@pytest.fixture
-def executed(spark, monkeypatch):
-    """The plans of all writes and checkpoints made during a test, planned as if no table were small."""
-    plans = []
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
-    def record(owner, method, frame_of):
+
+@pytest.fixture(scope="module")
+def recorded(spark):
+    """A function that runs some work, as if no table were small, and gives the plans of its writes and checkpoints."""
+    plans = defaultdict(list)
+
+    def record(patch, owner, method, frame_of):
         original = getattr(owner, method)
 
         def recording(self, *arguments, **options):
-            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            plans[spark.sparkContext.getLocalProperty("recording")].append(physical_plan(frame_of(self)))
             return original(self, *arguments, **options)
 
-        monkeypatch.setattr(owner, method, recording)
+        patch.setattr(owner, method, recording)
+
+    def run(work) -> list[str]:
+        # A local property follows the work into the threads of its streams.
+        label = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("recording", label)
+        work()
+        return plans[label]
 
-    record(DataFrame, "checkpoint", lambda rows: rows)
-    record(DataFrameWriter, "save", lambda writer: writer._df)
     at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.debug.maxToStringFields": "1000",
         "spark.sql.maxMetadataStringLength": "1000",
     }
-    with settings(spark, at_scale):
-        yield plans
+    with settings(spark, at_scale), pytest.MonkeyPatch.context() as patch:
+        record(patch, DataFrame, "checkpoint", lambda rows: rows)
+        record(patch, DataFrameWriter, "save", lambda writer: writer._df)
+        yield run
+
 
+@pytest.fixture(scope="module")
+def plan_of(spark, data_root, recorded):
+    """All plans of a query as one text. The queries run several at a time."""
 
-@pytest.fixture
-def plan_of(spark, data_root, executed):
-    def planned(name: str) -> str:
-        result = QUERIES[name](spark, str(data_root / "sf0.001"))
-        return "\n".join([*executed, result._jdf.queryExecution().executedPlan().toString()])
+    def run(name: str) -> None:
+        QUERIES[name](spark, str(data_root / "sf0.001")).write.save(format="noop", mode="append")
 
-    return planned
+    with ThreadPoolExecutor(4) as pool:
+        plans = {name: pool.submit(recorded, partial(run, name)) for name in QUERIES}
+        yield lambda name: "\n".join(plans[name].result())
+        pool.shutdown(cancel_futures=True)
 
 
 def shuffle_inputs(plan: str, kind: str = "") -> list[str]:
@@ -78,6 +97,11 @@ def test_descriptions_are_read_only_where_needed(plan_of, name):
     assert "description" not in plan_of(name)
 
 
+@pytest.mark.parametrize("name", ["upsert_raw_jobs", "daily_run", "stream_ingest", "stream_job_alerts"])
+def test_first_sightings_are_chosen_before_the_shuffle(plan_of, name):
+    assert any("partial_min_by" in line for line in shuffle_inputs(plan_of(name), r"hashpartitioning\(job_hash"))
+
+
 def test_the_marts_filters_reach_the_scan(plan_of):
     assert "EqualTo(is_active,true), GreaterThanOrEqual(ranking_score,45.0)" in plan_of("fct_active_jobs")
 
@@ -86,12 +110,14 @@ def test_a_filter_on_the_score_does_not_repeat_the_text_search(plan_of):
     assert len(re.findall(r"Contains\(lowered#\d+, airflow\)", plan_of("rescore_all_jobs"))) == 1
 
 
-def test_a_later_batch_writes_only_its_own_rows_and_skips_earlier_payloads(spark, store, executed):
-    for urls in (range(100), range(99, 102)):
-        executed.clear()
+def test_a_later_batch_writes_only_its_own_rows_and_skips_earlier_payloads(spark, store, recorded):
+    def ingest(urls):
         with store.transaction() as transaction:
             stages.ingest(transaction, frame(spark, POSTINGS, [posting(url, url=str(url)) for url in urls]))
 
+    ingest(range(100))
+    executed = recorded(partial(ingest, range(99, 102)))
+
     *_, loaded, cleaned = store.snapshot().folders(RAW_JOBS)
     assert spark.read.parquet(loaded).count() == spark.read.parquet(cleaned).count() == 3
     payload_scans = re.findall(r"FileScan .*ReadSchema: .*description.*", "\n".join(executed))
