@@ -180,8 +180,8 @@ def run_expire(call: Call) -> None:
 
 
 def run_compact(call: Call) -> None:
-    """Fold each stored table's changes into one folder."""
-    maintenance.compact(call.store)
+    """Fold each stored table's changes into one folder, and list the folders that are no longer needed."""
+    print(json.dumps(maintenance.compact(call.store)))
 
 
 def run_stream(call: Call) -> None:

@@ -16,9 +16,11 @@ UNIQUE_COLUMNS = ("job_hash", "id")
 
 
 def import_tables(input_dir: str, store: Store) -> None:
-    """Copy exported raw and job tables into the store in their full schemas. Null or repeated keys are refused."""
+    """Copy exported raw and job tables into a new store in their full schemas. Null or repeated keys are refused."""
     with store.transaction() as transaction:
         for table in (RAW_JOBS, JOBS):
+            if transaction.has(table):
+                raise ValueError(f"the store already has {table.name}; import into a new one")
             present = columns_on_disk(store.spark, table_path(input_dir, table), table)
             rows = table.conform(read_table(store.spark, input_dir, table).select(present))
             if examples := upkeep.key_violations(rows, UNIQUE_COLUMNS).take(5):
@@ -55,9 +57,15 @@ def expire(
     return verdicts
 
 
-def compact(store: Store) -> None:
-    """Rewrite each table that has grown to several folders as one, so that reads have no updates to join in."""
+def compact(store: Store) -> list[str]:
+    """Rewrite each table that has grown to several folders as one, so that reads have no updates to join in.
+
+    Returns the store's own folders that this supersedes. They can go once no running job reads them.
+    """
+    superseded = []
     with store.transaction() as transaction:
         for table in STORED_TABLES.values():
-            if len(transaction.folders(table)) > 1:
+            if len(folders := transaction.folders(table)) > 1:
                 transaction.replace(table, transaction.read(table))
+                superseded += [folder for folder in folders if folder.startswith(f"{store.root}/{table.name}/")]
+    return superseded

@@ -15,7 +15,7 @@ from postingflow.schemas import COMPANIES, COMPANY_SLUGS, JOBS, RAW_JOBS, ROLE_R
 from postingflow.sources import rubrics
 from postingflow.sources.company_lists import read_list, write_list
 from postingflow.sources.store import WriteConflict
-from tests.support import frame, job, rows, tuples
+from tests.support import frame, job, rows, seed, tuples
 
 
 def cells(spark, schema, *values):
@@ -44,7 +44,7 @@ def test_the_last_write_of_each_cell_wins_even_if_null(spark, store):
     expected = [("a", 1, None, "u", True), ("b", 2, "B2", "v", True), ("c", 3, "C", None, True)]
     assert tuples(store.read(JOBS), "job_hash", "id", "title", "url", "is_active") == expected
 
-    maintenance.compact(store)
+    assert store.snapshot().folders(JOBS) == maintenance.compact(store)
     assert len(store.snapshot().folders(JOBS)) == 1
     assert tuples(store.read(JOBS), "job_hash", "id", "title", "url", "is_active") == expected
 
@@ -126,6 +126,18 @@ def test_import_refuses_null_and_repeated_keys(spark, store, tmp_path, second):
     assert store.read(RAW_JOBS).isEmpty()
 
 
+def test_import_never_replaces_stored_tables(spark, store, tmp_path):
+    with pytest.raises(ValueError, match="already has"):
+        maintenance.import_tables(export(spark, tmp_path, [job(1)]), seed(store, jobs=[job(2)]))
+    assert tuples(store.read(JOBS), "id") == [(2,)]
+
+
+def test_compaction_does_not_offer_adopted_files_for_removal(spark, store, tmp_path):
+    maintenance.adopt_tables(export(spark, tmp_path, [job(1)]), store, JOBS)
+    _, written = seed(store, jobs=[job(2)]).snapshot().folders(JOBS)
+    assert maintenance.compact(store) == [written]
+
+
 def test_lists_survive_the_trip_through_json(spark, tmp_path):
     slugs = ["acme", "acme", "", " padded ", "007", "société", "[x]", 'line\n"break"']
     write_list(frame(spark, COMPANY_SLUGS, [{"slug": slug} for slug in [*slugs, None]]), str(tmp_path / "list"))
