@@ -138,6 +138,8 @@ class Transaction(Snapshot):
 
     def merge(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """In a single write, `append` the rows whose `is_new` is true and `update` with those where it is false."""
+        if not columns:
+            return self.append(table, rows.filter(IS_NEW))
         return self._write(table, rows, inserts=_declared(table, rows), updates=columns)
 
     def upsert(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:

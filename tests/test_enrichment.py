@@ -5,6 +5,7 @@ The scam wordings here are made up for the test.
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +265,22 @@ def test_resume_match_credits_related_skills_that_the_profile_never_names(spark)
         "streaming", [], ["flink", "pulsar"]
     )
     assert (other_role["role_name"], empty["role_name"]) == ("baker", None)
+
+
+def test_resume_scores_equal_the_formula_worked_out_in_numpy(spark):
+    chance = random.Random(12)
+    trades = (["kafka", "flink", "avro", "java", "lunch"], ["dough", "icing", "ovens", "java", "lunch"])
+    bags = [chance.sample(trades[number % 2], chance.choice([0, 3, 4])) for number in range(400)]
+    jobs = [job(number, title=None, description=" ".join(bag) or None) for number, bag in enumerate(bags)]
+    profile = (Role("streaming", (), ("kafka", "avro"), ("kafka",)),)
+
+    vocabulary = sorted({word for bag in bags for word in bag})
+    uses = np.array([[word in bag for word in vocabulary] for bag in bags], dtype=float)
+    coverage = np.array([5 * ("kafka" in bag) + 2 * ("avro" in bag) for bag in bags]) / 20
+    weights = np.array([np.corrcoef(column, coverage)[0, 1] for column in uses.T])
+    weights[weights < 3 / np.sqrt(len(bags))] = 0
+    cosine = uses @ weights / np.linalg.norm(weights) / np.sqrt(uses.sum(axis=1).clip(1))
+
+    matches = resume.resume_matches(frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs), profile)
+    scores = dict(tuples(matches, "job_hash", "resume_match_score"))
+    assert [scores[record["job_hash"]] for record in jobs] == pytest.approx(list(50 * (coverage + cosine)), abs=0.006)

@@ -1,6 +1,7 @@
 """The store's writes, its all-or-nothing commits, and the files it exchanges."""
 
 import json
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
@@ -65,6 +66,27 @@ def test_upsert_keeps_the_columns_it_is_not_given(spark, store):
     ]
 
 
+def test_any_series_of_upserts_reads_like_a_dictionary(spark, store):
+    chance = random.Random(11)
+    choices = {
+        "id": [1, 2, None], "domain": ["a", "", None], "is_verified": [True, None], "scam_flags": [["x"], [], None]
+    }
+    expected = {}
+    for step in range(15):
+        columns = chance.sample(list(choices), step % 4)
+        records = [
+            {"name": name} | {column: chance.choice(choices[column]) for column in columns}
+            for name in chance.sample("abcdefghijkl", 4)
+        ]
+        with store.transaction() as transaction:
+            transaction.upsert(COMPANIES, frame(spark, COMPANIES, records).select("name", *columns))
+        for record in records:
+            expected.setdefault(record["name"], dict.fromkeys(COMPANIES.columns) | COMPANIES.defaults).update(record)
+        if step == 6:
+            maintenance.compact(store)
+    assert rows(store.read(COMPANIES).orderBy("name")) == [expected[name] for name in sorted(expected)]
+
+
 def test_a_failed_write_changes_no_table(spark, store):
     with store.transaction() as transaction:
         transaction.append(JOBS, frame(spark, JOBS, [job(1)]))
