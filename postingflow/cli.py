@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from postingflow import schemas
-from postingflow.operators import scrapers
+from postingflow.operators import marts, scrapers
 from postingflow.operators.dashboard import DEFAULT_CONTROLS, Controls
 from postingflow.plans import backfill, daily, enrichment, maintenance, reports, weekly
 from postingflow.queries import catalog
@@ -201,6 +201,17 @@ def run_export(call: Call) -> None:
     _deliver(call, call.store.read(schemas.STORED_TABLES[call.options.name]))
 
 
+def run_sql(call: Call) -> None:
+    """Run a SQL query over the stored tables and the views stg_jobs, fct_active_jobs and vetted_jobs."""
+    snapshot = call.store.snapshot()
+    for table in filter(snapshot.has, schemas.STORED_TABLES.values()):
+        snapshot.read(table).createOrReplaceTempView(table.name)
+    jobs = snapshot.read(schemas.JOBS)
+    daily.publish_views(jobs)
+    marts.vetted_jobs(jobs).createOrReplaceTempView("vetted_jobs")
+    _deliver(call, call.spark.sql(call.options.statement))
+
+
 def run_query(call: Call) -> None:
     """Show a query's result over a folder of tables, or write it to a new folder."""
     query = catalog()[call.options.name]
@@ -266,6 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--max-lateness", help="for volume and details: drop rows later than this, such as '5 days'")
     command(run_export, stores, delivers, names=schemas.STORED_TABLES)
+    command(run_sql, stores, delivers).add_argument("statement")
     command(run_query, reads, clock, delivers, names=catalog())
     return parser
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them touches the store or reads the clock."""
+"""Transformations from DataFrames to DataFrames. None of them touches the store or reads the clock.
+
+Most are lazy. Those that number rows or iterate run at once and checkpoint to the shared folder.
+"""

@@ -47,7 +47,7 @@ def prefilter(wanted: DataFrame, key: str, count: int | None = None) -> Prefilte
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_GROUP_ROWS) -> list:
-    """The largest groups above `min_rows`, at most 10,000, so any other holds under 0.01% of the rows.
+    """The keys of the 10,000 largest groups above `min_rows`. Any further one holds under 0.01% of the rows.
 
     Callers use this only to choose between two exact ways of processing a group.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import string_array
 from postingflow.learning import features, pay, resume, scam_signals, trust
 from postingflow.operators import companies, duplicates, reposts, requirements, scoring
-from postingflow.operators.skew import lookup
+from postingflow.operators.skew import lookup, prefilter
 from postingflow.rules import DEFAULT_RUBRIC, Rubric, all_skills
 from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, SCAM_MARKERS, TRUST_MODEL, Table
 from postingflow.session import materialize
@@ -93,6 +93,12 @@ def _saved_weights(snapshot: Snapshot, model: Table) -> DataFrame:
     return snapshot.read(model)
 
 
+def _with_own_raw_rows(snapshot: Snapshot, recent_jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some jobs and the raw table narrowed to them, so that older descriptions are not shuffled."""
+    jobs = materialize(recent_jobs)
+    return jobs, snapshot.read(RAW_JOBS, prefilter(jobs, "job_hash"))
+
+
 def train_trust(trust_records: DataFrame, store: Store) -> DataFrame:
     """Learn from the verdicts, fill every job's trust columns, and save the model with its held-out quality."""
     with store.transaction() as transaction:
@@ -109,7 +115,7 @@ def apply_trust(store: Store) -> DataFrame:
     """Fill the trust columns of the jobs that have none yet, with the saved model."""
     with store.transaction() as transaction:
         unrated = transaction.read(JOBS).filter(F.col("trust_classification").isNull())
-        terms = trust.job_terms(unrated, transaction.read(RAW_JOBS))
+        terms = trust.job_terms(*_with_own_raw_rows(transaction, unrated))
         return transaction.update(JOBS, trust.rate(terms, _saved_weights(transaction, TRUST_MODEL)), _TRUST_COLUMNS)
 
 
@@ -127,5 +133,5 @@ def apply_pay(store: Store) -> DataFrame:
     """Estimate the pay of the jobs that have no estimate yet, with the saved model."""
     with store.transaction() as transaction:
         new_jobs = transaction.read(JOBS).join(transaction.read(PAY_ESTIMATES), "job_hash", "left_anti")
-        terms = pay.job_terms(new_jobs, transaction.read(RAW_JOBS))
+        terms = pay.job_terms(*_with_own_raw_rows(transaction, new_jobs))
         return transaction.append(PAY_ESTIMATES, pay.estimate(terms, _saved_weights(transaction, PAY_MODEL)))

@@ -41,6 +41,8 @@ def test_a_day_of_commands(spark, data_root, store, tmp_path, capsys):
     run("compact", *at_store)
     run("export", "jobs", *at_store, "--output", str(tmp_path / "jobs"))
     assert tuples(spark.read.parquet(str(tmp_path / "jobs"))) == before
+    joined = "SELECT count(*) > 0 AS found FROM vetted_jobs JOIN raw_jobs USING (job_hash)"
+    assert "true" in run("sql", joined, *at_store)
     assert "companies" in run("query", "header_counts", *from_input)
     assert "(Aug 29)" in run("query", "daily_digest", *from_input, "--as-of", "2026-08-29")
 
