@@ -76,7 +76,7 @@ def _log_stirling(discount: float) -> np.ndarray:
 
 def _draw_many_tables(customers: np.ndarray, weights: np.ndarray, uniforms: np.ndarray, discount: float) -> np.ndarray:
     """Draws with the mean and variance that the saddle point s of the Stirling numbers' generating function gives."""
-    odds = np.linspace(-25, 60 / discount, 4096)
+    odds = np.sinh(np.linspace(-4, np.arcsinh(60 / (1 - discount)), 4096))
     log_s, log_rest = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
     log_crowding = log_s - (1 - discount) * log_rest
     mean = -np.expm1(discount * log_rest) / discount * np.exp(-log_crowding)
