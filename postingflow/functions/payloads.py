@@ -1,5 +1,7 @@
 """Strict reading of JSON response bodies."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,21 +9,25 @@ from postingflow.functions.columns import let, string_array
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# The keys around a body. They are drawn at random, so that no body can imitate them.
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 
 def whole_json(body: Column, data_type: str) -> Column:
     """`body` as `data_type`, or null unless all of it is one valid JSON value of that type.
 
     `from_json` alone stops after the first value and salvages what it can. Framing the body makes
-    it read to the very end, which exposes cut-off bodies and trailing text.
+    it read to the very end, which exposes cut-off bodies and trailing text. The frame is read as a
+    map, so a body that closes it and opens it again shows up as a further key.
     """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    parsed = F.from_json(framed, f"values array<{data_type}>, complete boolean, fault string", _STRICT)
-    return let(
-        parsed,
-        lambda frame: F.when(
-            frame["complete"] & frame["fault"].isNull() & (F.size(frame["values"]) == 1), frame["values"][0]
-        ),
-    )
+    framed = F.concat(F.lit(f'{{"frame":{{"{_OPENING}":['), body, F.lit(f'],"{_CLOSING}":[]}}}}'))
+
+    def content(parsed: Column) -> Column:
+        is_intact = parsed["fault"].isNull() & (F.map_keys(parsed["frame"]) == string_array([_OPENING, _CLOSING]))
+        values = parsed["frame"][_OPENING]
+        return F.when(is_intact & (F.size(values) == 1), values[0])
+
+    return let(F.from_json(framed, f"frame map<string, array<{data_type}>>, fault string", _STRICT), content)
 
 
 def array_objects(body: Column, key: str | None) -> Column:

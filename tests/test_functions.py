@@ -309,6 +309,7 @@ def test_only_wholly_valid_json_is_read(spark):
         '{"jobs":[{"a":1}]', '{"jobs":[]} x', '{"jobs":[]}}', '{"jobs":[]},{"jobs":[]}', '{"jobs":[1,]}', "{'jobs':[]}",
         '{"jobs":[NaN]}', '{"jobs":[],"a":tru}', '{"jobs":{}}', '{"jobs":"[]"}', '{"jobs":null}', '{"JOBS":[]}',
         '[{"jobs":[]}]', "<html></html>", "null", "", None,
+        '{"jobs":[{"title":"x"}]}],"x":[1', '{"jobs":[{}]}],"x":[', '{"jobs":[{}]}]},"x":{"y":[', '{"jobs":[{}]}]}}',
     ]
     assert_cases(spark, lambda body: payloads.array_objects(body, "jobs"), sound | dict.fromkeys(broken))
     assert_cases(
