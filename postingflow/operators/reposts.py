@@ -4,18 +4,19 @@ Similarity is the Jaccard index of the sets of three consecutive words. Every re
 checked in full; the work lies in finding the few pairs worth checking:
 
 1. Equal sets are resolved by an aggregate, and only one of each goes on.
-2. Locality-sensitive hashing puts similar sets into common buckets. This is the one step that can
+2. MinHash puts similar sets into common buckets. This is the one step that can
    miss a pair: about 1 in 100 at the threshold, and far fewer above it.
 3. In a small bucket a text meets the earlier ones. In a crowded bucket it meets only the earliest,
    which settles a flood of near copies in linear time.
-4. Texts of crowded buckets that are still unmatched are searched exactly, by the prefix and
+4. Crowded buckets that could hold an earlier partner are searched exactly, by the prefix and
    position filters of Xiao, Wang, Lin and Yu (2008). Those see through shared boilerplate, so
    that a bucket of look-alikes is neither cut short nor paired off.
-"""
 
-from functools import reduce
+Bucket sizes choose only the way of searching. The partner reported is always the earliest equal text
+or, if there is none, the earliest similar text that shares a bucket.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingflow.functions.columns import with_column_once
@@ -29,13 +30,9 @@ MIN_WORDS = 20
 MIN_SIMILARITY = 0.8
 CROWDED_BUCKET = 16
 
-# A bucket is named by a set's 8 lowest members under one of 32 hash functions; two sets of
-# similarity s agree on them with a chance of about s^8. That fails for sets of not many more than
-# 8 members, so those also get buckets named by 4.
-_BANDS = 32
-_BAND_WIDTH = 8
-_TINY_SET = 24
-_TINY_BAND_WIDTH = 4
+# A bucket is named by 7 minima, on which two sets of similarity s agree with a chance of s^7.
+_BANDS = 20
+_BAND_WIDTH = 7
 
 _ROUNDING_SLACK = 1e-9
 
@@ -71,25 +68,24 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
     return copies.select("place", "job_hash", "original_job_id", F.lit(1.0).alias("duplicate_confidence"))
 
 
-def _bucket(band: Column, width: int) -> Column:
-    permuted = F.transform("shingles", lambda shingle: F.xxhash64(shingle.bitwiseXOR(band)))
-    return F.xxhash64(F.slice(F.sort_array(permuted), 1, width))
-
-
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """(`bucket`, `place`) for the buckets of more than one text, with each bucket's `earliest` place and `members`."""
-    # Spelled out band by band, the sorts run as generated code; inside a lambda they would be interpreted.
-    wide = F.array(*(_bucket(F.lit(band), _BAND_WIDTH) for band in range(_BANDS)))
-    narrow = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: _bucket(band, _TINY_BAND_WIDTH))
-    buckets = F.concat(wide, F.when(F.size("shingles") < _TINY_SET, narrow).otherwise(F.array()))
-    signatures = materialize(texts.select("place", buckets.alias("buckets")))
+    minima = [f"min(xxhash64({seed}, shingle))" for seed in range(_BANDS * _BAND_WIDTH)]
+    bands = (F.expr(f"xxhash64({', '.join(minima[band::_BANDS])})") for band in range(_BANDS))
+    shingles = texts.select("place", F.explode("shingles").alias("shingle"))
+    signatures = materialize(shingles.groupBy("place").agg(F.array(*bands).alias("buckets")))
     placed = signatures.select("place", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.min("place").alias("earliest"), F.count("*").alias("members"))
     return lookup(placed, sizes.filter(F.col("members") > 1), ["bucket"])
 
 
-def _best_matches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Check (`place`, `partner`) pairs in full, and keep each text's best earlier partner if it is similar enough."""
+def _earliest(matches: DataFrame) -> DataFrame:
+    of_earliest = (F.min_by(name, "partner").alias(name) for name in ("original_job_id", "duplicate_confidence"))
+    return matches.groupBy("place", "job_hash").agg(F.min("partner").alias("partner"), *of_earliest)
+
+
+def _earliest_matches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Check (`place`, `partner`) pairs in full, and keep each text's earliest partner that is similar enough."""
     pairs = candidates.filter(F.col("partner") < F.col("place")).select("place", "partner").distinct()
     partners = texts.select("place", "id", "shingles").toDF("partner", "partner_id", "others")
     both = lookup(lookup(pairs, texts, ["place"]), partners, ["partner"]).filter(F.col("partner_id") < F.col("id"))
@@ -98,14 +94,17 @@ def _best_matches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(
         with_column_once(both, "common", F.size(F.array_intersect("shingles", "others")))
         .filter(similarity >= MIN_SIMILARITY)
-        .groupBy("place", "job_hash")
-        .agg(
-            F.min_by("partner_id", F.struct(-similarity, "partner")).alias("original_job_id"),
-            F.max(similarity).alias("duplicate_confidence"),
-        )
+        .withColumns({"original_job_id": F.col("partner_id"), "duplicate_confidence": similarity})
+        .transform(_earliest)
     )
 
 
+def _improving(candidates: DataFrame, matches: DataFrame, partner: str) -> DataFrame:
+    """The candidates whose `partner` comes before their own place and before their match so far."""
+    matched = lookup(candidates, matches.select("place", F.col("partner").alias("matched")), ["place"], "left")
+    return matched.filter(F.col(partner) < F.coalesce("matched", "place")).drop("matched")
+
+
 def _rarest_shingles(texts: DataFrame) -> DataFrame:
     """Per text, so many of its rarest shingles that any similar text must share one of them.
 
@@ -123,12 +122,12 @@ def _rarest_shingles(texts: DataFrame) -> DataFrame:
     )
 
 
-def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame) -> list[DataFrame]:
-    """Matches for `seekers` among all earlier texts of their crowded buckets.
+def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """`matches`, improved by what the `seekers` find among all earlier texts of their crowded buckets.
 
     Texts that hold a rare shingle at the same place form a class, and whole classes are ruled out
     by how much overlap that place leaves room for. A seeker tries the earliest text of each
-    remaining class, and the other texts only if all of those fail.
+    remaining class, and the other texts only where they come before its best match.
     """
     searched = lookup(crowds.select("bucket", "place"), seekers.select("bucket").distinct(), ["bucket"])
     entries = materialize(searched.join(_rarest_shingles(texts.join(searched, "place", "left_semi")), "place"))
@@ -140,11 +139,11 @@ def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame) -> l
     open_classes = materialize(
         lookup(entries.join(seekers, ["bucket", "place"], "left_semi"), classes, ["bucket", "shingle"])
         .filter(F.least("rest", "partner_rest") >= overlap_needed - _ROUNDING_SLACK)
-        .filter(F.col("partner") < F.col("place"))
+        .transform(_improving, matches, "partner")
     )
-    by_earliest = _best_matches(open_classes, texts)
-    unmatched = open_classes.drop("partner").join(by_earliest, "place", "left_anti")
-    return [by_earliest, _best_matches(lookup(unmatched, partners, class_key), texts)]
+    matches = _earliest(matches.union(_earliest_matches(open_classes, texts)))
+    members = lookup(_improving(open_classes, matches, "partner").drop("partner"), partners, class_key)
+    return _earliest(matches.union(_earliest_matches(_improving(members, matches, "partner"), texts)))
 
 
 def find_reposts(jobs: DataFrame, raw_jobs: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:
@@ -155,10 +154,9 @@ def find_reposts(jobs: DataFrame, raw_jobs: DataFrame, crowded: int = CROWDED_BU
 
     is_crowded, is_earliest = F.col("members") > crowded, F.col("place") == F.col("earliest")
     partners = placed.filter(~is_crowded | is_earliest).select("bucket", F.col("place").alias("partner"))
-    near_copies = _best_matches(lookup(placed, partners, ["bucket"]), texts)
+    matches = _earliest_matches(lookup(placed, partners, ["bucket"]), texts)
 
-    found = [copies, near_copies]
-    seekers = placed.filter(is_crowded & ~is_earliest).join(near_copies, "place", "left_anti")
+    seekers = _improving(placed.filter(is_crowded), matches, "earliest")
     if not seekers.isEmpty():
-        found += _search_crowds(placed.filter(is_crowded), seekers, texts)
-    return reduce(DataFrame.unionByName, found).drop("place")
+        matches = _search_crowds(placed.filter(is_crowded), seekers, texts, matches)
+    return copies.unionByName(matches.drop("partner")).drop("place")

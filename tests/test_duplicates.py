@@ -114,7 +114,7 @@ def test_the_search_of_crowded_buckets_finds_all_that_pairing_them_off_would(spa
     records = [job(number, description=form_letter()) for number in range(letters)]
     tables = frame(spark, JOBS, records), frame(spark, RAW_JOBS, records)
     searched, paired_off = (reposts.find_reposts(*tables, crowded) for crowded in (1, len(records)))
-    assert tuples(searched, "job_hash") == tuples(paired_off, "job_hash")
+    assert tuples(searched) == tuples(paired_off)
     assert_finds_reposts(searched, records)
 
 
