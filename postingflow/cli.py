@@ -11,9 +11,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from postingflow import schemas
-from postingflow.operators import marts, scrapers
+from postingflow.operators import scrapers
 from postingflow.operators.dashboard import DEFAULT_CONTROLS, Controls
-from postingflow.plans import backfill, daily, enrichment, maintenance, reports, weekly
+from postingflow.plans import backfill, cycle, daily, enrichment, maintenance, models, reports, weekly
 from postingflow.queries import catalog
 from postingflow.rules import DEFAULT_AUDIENCES, DEFAULT_RUBRIC, LEVELS, MATCH_SCORE, TARGET_TITLES, Search
 from postingflow.schemas import BOARD_CHECKS, COMPANY_SLUGS, FEED_PAGES, JOB_DETAILS, POSTINGS, TRUST_RECORDS, Table
@@ -21,7 +21,7 @@ from postingflow.session import build_session
 from postingflow.sources.company_lists import read_list
 from postingflow.sources.rubrics import load_rubric
 from postingflow.sources.store import Store
-from postingflow.sources.tables import read_table, stream_table
+from postingflow.sources.tables import read_optional_table, read_table, stream_table
 from postingflow.streaming import postings as posting_streams
 from postingflow.streaming import responses as response_streams
 
@@ -52,11 +52,15 @@ class Call:
             for audience in DEFAULT_AUDIENCES
             if audience.name in options.audiences
         )
-        return Search(tuple(options.titles), rubric, audiences, options.min_score)
+        return Search(tuple(options.titles), rubric, audiences, options.min_score).addressed_to(dict(options.address))
 
     def table(self, table: Table) -> DataFrame:
         return read_table(self.spark, self.options.input, table)
 
+    @property
+    def adverts(self) -> DataFrame | None:
+        return read_optional_table(self.spark, self.options.input, schemas.JOB_ADVERTS) if self.options.input else None
+
     def stream(self, table: Table) -> DataFrame:
         return stream_table(self.spark, self.options.input, table, self.options.files_per_batch)
 
@@ -70,18 +74,19 @@ REPORTS = {
 }
 
 ENRICHMENTS = {
-    "companies": lambda call: enrichment.link_companies(call.store),
-    "duplicates": lambda call: enrichment.link_duplicates(call.store),
-    "reposts": lambda call: enrichment.mark_reposts(call.store),
-    "requirements": lambda call: enrichment.read_requirements(call.store, call.search.rubric),
-    "resume-match": lambda call: enrichment.match_resume(call.store, call.search.rubric),
-    "trust": lambda call: enrichment.apply_trust(call.store),
+    "companies": lambda call: enrichment.link_companies(call.store, call.as_of),
+    "duplicates": lambda call: enrichment.link_duplicates(call.store, call.as_of),
+    "reposts": lambda call: enrichment.mark_reposts(call.store, call.as_of),
+    "vacancies": lambda call: enrichment.group_vacancies(call.store),
+    "requirements": lambda call: enrichment.read_requirements(call.store, call.search.rubric, call.adverts, call.as_of),
+    "resume-match": lambda call: enrichment.match_resume(call.store, call.search.rubric, call.as_of),
+    "trust": lambda call: enrichment.apply_trust(call.store, call.as_of),
     "pay": lambda call: enrichment.apply_pay(call.store),
 }
 
 TRAININGS = {
-    "trust": lambda call: enrichment.train_trust(call.table(TRUST_RECORDS), call.store),
-    "scam-signals": lambda call: enrichment.flag_scams(call.table(TRUST_RECORDS), call.store),
+    "trust": lambda call: enrichment.train_trust(call.table(TRUST_RECORDS), call.store, call.as_of),
+    "scam-signals": lambda call: enrichment.flag_scams(call.table(TRUST_RECORDS), call.store, call.as_of),
     "pay": lambda call: enrichment.train_pay(call.store),
 }
 
@@ -113,15 +118,25 @@ def run_import(call: Call) -> None:
 
 
 def run_daily(call: Call) -> None:
-    """Scrape the landed responses, load, clean and score them, and write the digests."""
+    """Scrape the landed responses, load, clean and score them, write the digests and publish the models."""
     options = call.options
     feeds = [FEEDS[name] for name in options.feeds]
-    print(json.dumps(daily.run(options.input, call.store, options.as_of, call.search, feeds, options.since)))
+    watch_list = read_list(call.spark, options.watch_list, COMPANY_SLUGS) if options.watch_list else None
+    counts = daily.run(
+        options.input, call.store, options.as_of, call.search, feeds, options.since, watch_list, options.database
+    )
+    print(json.dumps(counts))
+
+
+def run_cycle(call: Call) -> None:
+    """Run the weekly job and then the daily job, on the earlier watch list if the refresh fails."""
+    options = call.options
+    print(json.dumps(cycle.run_week(options.input, call.store, options.as_of, call.search, options.database)))
 
 
 def run_resume(call: Call) -> None:
     """Finish a daily run that stopped after its load."""
-    print(json.dumps(daily.resume(call.store, call.as_of, call.search).counts))
+    print(json.dumps(daily.resume(call.store, call.as_of, call.search, call.options.database).counts))
 
 
 def run_backfill(call: Call) -> None:
@@ -164,6 +179,13 @@ def run_enrich(call: Call) -> None:
     ENRICHMENTS[call.options.name](call)
 
 
+def run_enrich_all(call: Call) -> None:
+    """Fill all company, duplicate, requirement, trust and match columns in one commit."""
+    resumes, chosen = read_optional_table(call.spark, call.options.input, schemas.RESUMES), call.options.resume_id
+    own = resumes.orderBy("resume_id").limit(1) if chosen is None else resumes.filter(resumes["resume_id"] == chosen)
+    enrichment.enrich_all(call.store, own, call.as_of, call.table(TRUST_RECORDS), call.adverts, call.search.rubric)
+
+
 def run_train(call: Call) -> None:
     """Learn a model and apply it to all stored jobs."""
     TRAININGS[call.options.name](call)
@@ -206,9 +228,8 @@ def run_sql(call: Call) -> None:
     snapshot = call.store.snapshot()
     for table in filter(snapshot.has, schemas.STORED_TABLES.values()):
         snapshot.read(table).createOrReplaceTempView(table.name)
-    jobs = snapshot.read(schemas.JOBS)
-    daily.publish_views(jobs)
-    marts.vetted_jobs(jobs).createOrReplaceTempView("vetted_jobs")
+    models.publish_views(snapshot.read(schemas.JOBS))
+    enrichment.vetted_jobs(snapshot).createOrReplaceTempView("vetted_jobs")
     _deliver(call, call.spark.sql(call.options.statement))
 
 
@@ -226,7 +247,7 @@ def _utc_time(text: str) -> datetime:
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per `run_*` function, whose docstring is its help text."""
-    reads, stores, clock, search, delivers = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    reads, stores, clock, search, publishes, delivers = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     reads.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
     stores.add_argument("--store", required=True, help="root folder of the stored tables")
     clock.add_argument("--as-of", type=_utc_time, help="the run's time in ISO 8601; UTC unless it names an offset")
@@ -235,6 +256,10 @@ def build_parser() -> argparse.ArgumentParser:
     search.add_argument("--rubric", help="Parquet table of roles and skills to use instead of the default rubric")
     search.add_argument("--audiences", nargs="+", choices=audiences, default=audiences, help="who gets a digest")
     search.add_argument("--recipient", default="reader", help="the name that digests greet")
+    search.add_argument(
+        "--address", nargs=2, action="append", default=[], metavar=("AUDIENCE", "NAME"), help="one audience's recipient"
+    )
+    publishes.add_argument("--database", help="catalog database for the views stg_jobs and fct_active_jobs")
     search.add_argument("--min-score", type=float, default=MATCH_SCORE, help="lowest score worth showing")
     delivers.add_argument("--output", help="new folder to write to")
     delivers.add_argument("--format", default="parquet", help="any Spark file format")
@@ -243,7 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Call], None], *shared: argparse.ArgumentParser, names=None) -> argparse.ArgumentParser:
-        name, summary = job.__name__.removeprefix("run_"), inspect.getdoc(job)
+        name, summary = job.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(job)
         added = commands.add_parser(name, parents=shared, help=summary, description=summary)
         added.set_defaults(job=job)
         if names:
@@ -251,12 +276,14 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(run_import, reads, stores)
-    each_day = command(run_daily, reads, stores, clock, search)
+    each_day = command(run_daily, reads, stores, clock, search, publishes)
+    each_day.add_argument("--watch-list", help="JSON list of the boards to read, as lines or as one array")
     each_day.add_argument("--since", type=_utc_time, help="leave the responses of earlier runs unread")
     each_day.add_argument(
         "--feeds", nargs="+", choices=list(FEEDS), default=[scraper.__name__ for scraper in scrapers.DAILY_SCRAPERS]
     )
-    command(run_resume, stores, clock, search)
+    command(run_resume, stores, clock, search, publishes)
+    command(run_cycle, reads, stores, clock, search, publishes)
     command(run_backfill, reads, stores, clock, search)
     command(run_weekly, reads, stores, search).add_argument(
         "--candidates", help="JSON list of slugs to use instead of the company_slugs table"
@@ -267,8 +294,13 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--unrestricted-only", action="store_true")
     command(run_trends, stores, clock, search)
     command(run_report, reads, stores, search, names=REPORTS)
-    command(run_enrich, stores, search, names=ENRICHMENTS)
-    command(run_train, reads, stores, names=TRAININGS)
+    command(run_enrich, stores, clock, search, names=ENRICHMENTS).add_argument(
+        "--input", help="folder with job_adverts.parquet, to read requirements from full adverts"
+    )
+    command(run_enrich_all, reads, stores, clock, search).add_argument(
+        "--resume-id", type=int, help="the résumé to match; by default that with the lowest id"
+    )
+    command(run_train, reads, stores, clock, names=TRAININGS)
     command(run_rescore, stores, clock, search)
     command(run_expire, reads, stores, clock).add_argument("--days", type=int, default=30)
     command(run_compact, stores)

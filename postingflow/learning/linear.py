@@ -1,67 +1,67 @@
-"""Linear models over the terms of a job, fitted by MLlib and kept as a table of (`term`, `weight`).
+"""Linear models over the hashed terms of a job, fitted by MLlib and kept as a table of (`bucket`, `weight`).
 
-As a table, a model can be read with SQL and is committed together with the scores it gave.
+Hashing bounds a model without dropping any term, however many there are. As a table, a model is
+committed together with the scores it gave.
 """
 
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.session import materialize
 
-# The term that every job has. Its weight is the intercept.
-BASE_TERM = "*"
+BUCKETS = 1 << 20
 
-# A term needs this many examples and this share of them. The share bounds the candidates for the
-# vocabulary, which MLlib gathers in one place, however many examples there are.
-_MIN_TERM_JOBS = 3
-_MIN_TERM_SHARE = 0.0001
+# The pseudo-bucket that every job has. Its weight is the intercept.
+_BASE = -1
 
-_WEIGHTS = pa.schema({"term": pa.string(), "weight": pa.float64()})
+# One or two examples cannot tell a term's effect from their own noise.
+_LEAST_EXAMPLES = 3
 
+_WEIGHTS = pa.schema({"bucket": pa.int32(), "weight": pa.float64()})
 
-def term_set(*term_arrays: Column) -> Column:
-    """The distinct terms of a job, the base term included."""
-    return F.array_distinct(F.concat(F.array(F.lit(BASE_TERM)), *term_arrays))
 
+def with_terms(rows: DataFrame, *term_arrays: Column) -> DataFrame:
+    """Add `terms`, a sparse vector with a 1 in the bucket of each term."""
+    hashing = HashingTF(inputCol="term_texts", outputCol="terms", numFeatures=BUCKETS, binary=True)
+    return hashing.transform(rows.withColumn("term_texts", F.concat(*term_arrays))).drop("term_texts")
 
-def fit(examples: DataFrame, vocabulary_size: int, learner: Callable[[int], Estimator]) -> DataFrame:
-    """The weights that `learner(number of examples)` finds for predicting `target` from `terms`.
 
-    There are at most `vocabulary_size` of them, and none if there are no examples.
-    """
+def buckets() -> Column:
+    """The buckets of a row's `terms`."""
+    return F.unwrap_udt("terms")["indices"]
+
+
+def fit(examples: DataFrame, learner: Callable[[int], Estimator]) -> DataFrame:
+    """The weights, if there are examples, that `learner(their number)` finds to predict `target` from `terms`."""
+    named = F.array_append(buckets(), _BASE).cast("array<string>").alias("buckets")
     # Examples are a thin share of the jobs, and every iteration pays for each of their partitions.
-    examples = materialize(examples.select("terms", "target").hint("rebalance"))
+    examples = materialize(examples.select(named, "target").hint("rebalance"))
     weights = {}
     if count := examples.count():
-        vectorizer = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            binary=True,
-            vocabSize=vocabulary_size - 1,
-            minDF=min(count, max(_MIN_TERM_JOBS, count * _MIN_TERM_SHARE)),
+        # Numbering the buckets in use spares the optimiser all the empty ones.
+        in_use = CountVectorizer(
+            inputCol="buckets", outputCol="features", vocabSize=BUCKETS + 1, minDF=min(count, _LEAST_EXAMPLES)
         ).fit(examples)
-        model = learner(count).fit(vectorizer.transform(examples))
+        model = learner(count).fit(in_use.transform(examples))
         coefficients = model.coefficients.toArray().tolist()
-        weights = {term: weight for term, weight in zip(vectorizer.vocabulary, coefficients, strict=True) if weight}
-        weights[BASE_TERM] = weights.get(BASE_TERM, 0.0) + model.intercept
+        weights = {int(name): weight for name, weight in zip(in_use.vocabulary, coefficients, strict=True) if weight}
+        weights[_BASE] = weights.get(_BASE, 0.0) + model.intercept
     return examples.sparkSession.createDataFrame(pa.table([list(weights), list(weights.values())], schema=_WEIGHTS))
 
 
 def predict(jobs_with_terms: DataFrame, weights: DataFrame) -> DataFrame:
     """Replace each job's `terms` by the sum of their weights as `prediction`; null if there are no weights.
 
-    The vocabulary bounds the broadcast, and a job's terms are summed before the shuffle.
+    There is at most one weight per bucket, and nothing is shuffled.
     """
-    kept = [name for name in jobs_with_terms.columns if name != "terms"]
-    return (
-        jobs_with_terms.select(*kept, F.explode_outer("terms").alias("term"))
-        .join(F.broadcast(weights), "term", "left")
-        .filter(F.col("weight").isNotNull() | (F.col("term") == BASE_TERM))
-        .groupBy(*kept)
-        .agg(F.sum("weight").alias("prediction"))
-    )
+    by_bucket = dict(weights.select("bucket", "weight").collect())
+    intercept = F.lit(by_bucket.pop(_BASE, None)).cast("double")
+    weighing = ElementwiseProduct(scalingVec=Vectors.sparse(BUCKETS, by_bucket), inputCol="terms", outputCol="weighed")
+    total = F.aggregate(F.unwrap_udt("weighed")["values"], intercept, lambda so_far, weight: so_far + weight)
+    return weighing.transform(jobs_with_terms).withColumn("prediction", total).drop("terms", "weighed")

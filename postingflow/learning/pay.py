@@ -16,10 +16,6 @@ from postingflow.functions.salary import dollar_pay
 from postingflow.functions.text import fold, words
 from postingflow.learning import features, linear
 
-# Few enough terms for Spark to solve the normal equations from a single pass over the examples.
-# Each partition's sums then take 16 MB, so they are merged in a deeper tree than usual.
-_VOCABULARY_SIZE = 2_000
-_MERGE_DEPTH = 4
 _MAX_LOG_PAY = math.log(1e12)
 
 
@@ -31,14 +27,15 @@ def job_terms(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
         "stored level": fold(F.col("experience_level")),
         "title level": experience_level(F.col("title")),
     }
-    terms = linear.term_set(
+    with_terms = linear.with_terms(
+        features.with_text(jobs, raw_jobs),
         words(F.col("text")),
         features.tagged_words("title"),
         features.tagged_words("location"),
         features.tagged_values(facts),
     )
     pay = dollar_pay(F.col("salary_min"), F.col("salary_max"), F.col("salary_currency"))
-    return features.with_text(jobs, raw_jobs).select("job_hash", pay.alias("stated_pay"), terms.alias("terms"))
+    return with_terms.select("job_hash", pay.alias("stated_pay"), "terms")
 
 
 def train(terms: DataFrame) -> DataFrame:
@@ -46,10 +43,10 @@ def train(terms: DataFrame) -> DataFrame:
 
     def learner(examples: int) -> LinearRegression:
         penalty = 0.5 / math.sqrt(examples)
-        return LinearRegression(labelCol="target", elasticNetParam=0.9, regParam=penalty, aggregationDepth=_MERGE_DEPTH)
+        return LinearRegression(labelCol="target", elasticNetParam=0.9, regParam=penalty, solver="l-bfgs", maxIter=30)
 
     disclosed = terms.filter((F.col("stated_pay") < math.inf) & ~features.is_held_out())
-    return linear.fit(disclosed.withColumn("target", F.log("stated_pay")), _VOCABULARY_SIZE, learner)
+    return linear.fit(disclosed.withColumn("target", F.log("stated_pay")), learner)
 
 
 def estimate(terms: DataFrame, weights: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How well a job fits a user's skill profile, also when it uses other words for the same work.
 
-Each role of the user's rubric is a profile. The jobs themselves say what a profile means: a word
+A profile is a role of the user's rubric, or the skills of a résumé. The jobs say what it means: a word
 belongs to it as far as jobs that use the word also name the profile's skills. A posting that asks
 for Flink thus earns credit from a profile that lists only Kafka.
 
@@ -8,8 +8,10 @@ The score is half the profile's skills that a job names, and half the cosine bet
 and the widened profile.
 """
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow import rules
@@ -17,14 +19,11 @@ from postingflow.functions.columns import string_array, with_column_once
 from postingflow.functions.points import skills_per_role
 from postingflow.functions.text import words
 from postingflow.learning.features import with_text
-from postingflow.operators.ranking import top_k
 from postingflow.operators.requirements import named_skills
+from postingflow.operators.skew import lookup
 from postingflow.rules import Role, Rubric
 from postingflow.session import materialize
 
-PROFILE_WORDS = 200
-RELATED_WORDS = 5
-
 # A word joins a profile only if its correlation is at least this, and this many standard errors above zero.
 _MIN_CORRELATION = 0.05
 _STANDARD_ERRORS = 3.0
@@ -35,6 +34,13 @@ _MAX_WORD_SHARE = 0.75
 _MIN_PROFILE_POINTS = 20
 
 
+def profile_of(resume: DataFrame, skills: Iterable[str]) -> Rubric:
+    """The profile of the first row's `resume_text`: those of the `skills` that it names. Empty without a row."""
+    found = resume.select(named_skills(F.lower("resume_text"), skills)).first()
+    named = tuple(found and found[0] or ())
+    return (Role("résumé", keywords=(), skills=named, priority_skills=named),)
+
+
 def _coverage(role: Role) -> Column:
     """The share of the role's points that a row's `named` skills earn."""
     priority = [skill for skill in role.skills if skill in role.priority_skills]
@@ -64,7 +70,7 @@ def _documents(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFram
 
 
 def _widened_profiles(documents: DataFrame, roles: int) -> DataFrame:
-    """(`role_no`, `word`, `weight`): each role's most telling words as a vector of length 1."""
+    """(`role_no`, `word`, `weight`): all telling words of each role as a vector of length 1."""
     coverages = [F.col("coverage")[index] for index in range(roles)]
 
     def per_role(aggregate) -> Column:
@@ -88,23 +94,22 @@ def _widened_profiles(documents: DataFrame, roles: int) -> DataFrame:
     telling = usage.withColumn("weight", correlation).filter(
         F.col("weight") >= F.greatest(F.lit(_MIN_CORRELATION), _STANDARD_ERRORS / F.sqrt(jobs))
     )
-    kept = top_k(telling, "word_rank", PROFILE_WORDS, [F.desc("weight"), "word"], ["role_no"])
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("role_no")))
-    return kept.select("role_no", "word", "word_rank", (F.col("weight") / length).alias("weight"))
+    telling = materialize(telling.select("role_no", "word", "weight"))
+    lengths = telling.groupBy("role_no").agg(F.round(F.sqrt(F.sum(F.col("weight") ** 2)), 9).alias("length"))
+    return lookup(telling, lengths, ["role_no"]).withColumn("weight", F.col("weight") / F.col("length")).drop("length")
 
 
 def _context(documents: DataFrame, profiles: DataFrame, roles: int) -> DataFrame:
     """Per job that uses any profile word: its `cosine` with each profile, and those words as `evidence`."""
     product = F.col("weight") / F.sqrt("length")
     cosines = F.array(*(F.sum(F.when(F.col("role_no") == index, product)) for index in range(roles)))
+    sized = documents.withColumn("length", F.size("words"))
+    uses = sized.select("job_hash", "length", F.explode("words").alias("word"))
     return (
-        documents.withColumn("length", F.size("words"))
-        .select("job_hash", "length", F.explode("words").alias("word"))
-        # At most PROFILE_WORDS rows per role.
-        .join(F.broadcast(profiles), "word")
+        lookup(uses, profiles, ["word"])
         .groupBy("job_hash")
         .agg(
-            F.collect_list(F.struct("word_rank", "role_no", "word")).alias("evidence"),
+            F.collect_list(F.struct(-F.col("weight"), "role_no", "word")).alias("evidence"),
             cosines.cast("array<double>").alias("cosine"),
         )
     )
@@ -113,12 +118,11 @@ def _context(documents: DataFrame, profiles: DataFrame, roles: int) -> DataFrame
 def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFrame:
     """Per job: its best fitting `role_name`, the `resume_match_score` from 0 to 100 and the reasons for it.
 
-    `matched_skills` are the role's skills that the job names, and `related_terms` its other words
-    that speak for the role. A job that fits no role at all has no role name and scores 0.
+    `matched_skills` are the role's skills that the job names, and `related_terms` all its other words
+    that speak for the role, strongest first. A job that fits no role has no role name and scores 0.
     """
     documents = materialize(_documents(jobs, raw_jobs, rubric))
-    profiles = materialize(_widened_profiles(documents, len(rubric)))
-    context = _context(documents, profiles, len(rubric))
+    context = _context(documents, _widened_profiles(documents, len(rubric)), len(rubric))
     fits = F.transform("coverage", lambda share, no: F.round(50 * (share + F.zeroifnull(F.get("cosine", no))), 2))
     score, role_no, role_name = F.col("resume_match_score"), F.col("role_no"), F.col("role_name")
     best = (
@@ -132,7 +136,7 @@ def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> Data
     own_skills = skills_per_role(role_name, rubric, lambda role: string_array(role.skills))
     own_words = skills_per_role(role_name, rubric, _own_words)
     speaking = F.sort_array(F.filter("evidence", lambda entry: entry["role_no"] == role_no))["word"]
-    related = F.coalesce(F.slice(F.array_except(speaking, own_words), 1, RELATED_WORDS), string_array(()))
+    related = F.coalesce(F.array_except(speaking, own_words), string_array(()))
     return best.select(
         "job_hash",
         "role_name",

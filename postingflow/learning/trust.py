@@ -14,15 +14,22 @@ from postingflow.rules import SCAM, TRUSTED
 MIN_TRUST_SCORE = 40
 NEUTRAL_SCORE = 50.0
 
-_VOCABULARY_SIZE = 1 << 16
-
 
 def job_terms(jobs: DataFrame, raw_jobs: DataFrame, *carried: str) -> DataFrame:
     """Each job's hash, `carried` columns and `terms`: words and word pairs of the description, title words, traits."""
     tokens = F.col("tokens")
-    terms = linear.term_set(tokens, features.word_runs(tokens, 2), features.tagged_words("title"), traits())
+    terms = tokens, features.word_runs(tokens, 2), features.tagged_words("title"), traits()
     tokenized = features.with_text(jobs, raw_jobs).withColumn("tokens", words(F.col("text")))
-    return tokenized.select("job_hash", *carried, terms.alias("terms"))
+    return linear.with_terms(tokenized, *terms).select("job_hash", *carried, "terms")
+
+
+def _examples(labelled_terms: DataFrame) -> DataFrame:
+    return labelled_terms.filter(F.col("label").isNotNull() & ~features.is_held_out())
+
+
+def examples_digest(labelled_terms: DataFrame) -> int:
+    """A number that changes whenever `train` would be given something else."""
+    return _examples(labelled_terms).agg(F.bit_xor(F.xxhash64("job_hash", "label", linear.buckets()))).first()[0] or 0
 
 
 def train(labelled_terms: DataFrame) -> DataFrame:
@@ -37,8 +44,8 @@ def train(labelled_terms: DataFrame) -> DataFrame:
             labelCol="target", family="binomial", elasticNetParam=0.9, regParam=penalty, maxIter=30, tol=1e-4
         )
 
-    known = labelled_terms.filter(F.col("label").isNotNull() & ~features.is_held_out())
-    return linear.fit(known.withColumn("target", (F.col("label") == TRUSTED).cast("double")), _VOCABULARY_SIZE, learner)
+    target = (F.col("label") == TRUSTED).cast("double")
+    return linear.fit(_examples(labelled_terms).withColumn("target", target), learner)
 
 
 def rate(terms: DataFrame, weights: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def board_yield(
         .agg(F.count("*").alias("runs_polled"), F.count_if(F.col("sound_pages") > 0).alias("runs_answered"))
     )
     postings = (
-        scrapers.relevant(feeds.parse_greenhouse(pages), titles)
+        scrapers.relevant(feeds.parse(pages, "greenhouse"), titles)
         .filter(has_identity())
         .select(slug, content_hash().alias("job_hash"))
         .distinct()

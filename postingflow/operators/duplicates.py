@@ -52,6 +52,12 @@ def duplicate_clusters(jobs: DataFrame) -> DataFrame:
     )
 
 
+def vacancies(jobs: DataFrame, links: DataFrame) -> DataFrame:
+    """(`id`, `vacancy`) of the jobs that any chain of links from a `job_hash` to an `original_job_id` connects."""
+    pairs = links.join(jobs.select("job_hash", "id"), "job_hash").select("id", "original_job_id").toDF("a", "b")
+    return connected_components(pairs).select("node", "component").toDF("id", "vacancy")
+
+
 def employer_aliases(postings: DataFrame) -> DataFrame:
     """Each spelling of a company with the most seen spelling of its `employer`.
 

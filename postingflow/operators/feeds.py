@@ -1,18 +1,17 @@
 """Each feed's own JSON mapped to the common posting columns.
 
-Every `parse_*` function takes page rows, batch or streaming, and gives one row per well-formed
-posting with the page's columns and its `position`. None of them shuffles. JSON null is read as a
-missing field.
+`parse` takes page rows, batch or streaming, and gives one row per well-formed posting with the page's
+columns and its `position`. Nothing here shuffles. JSON null is read as a missing field.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow import rules
-from postingflow.functions.columns import first_case, with_column_once
+from postingflow.functions.columns import first_case, is_true, with_column_once
 from postingflow.functions.html import inline_text, visible_text
 from postingflow.functions.payloads import integer_value, nonzero_number_text, string_value
 from postingflow.functions.text import contains_any, or_else, or_empty, strip, title_case
@@ -63,23 +62,21 @@ _FORMATS = {
 
 
 def _with_job(elements: DataFrame, *fields: str) -> DataFrame:
-    """The elements that are objects, parsed into the struct `job`."""
-    objects = elements.filter(F.col("element").isNotNull())
-    return with_column_once(objects, "job", F.from_json("element", ", ".join(fields))).drop("element")
+    """Each `element` parsed into the struct `job`, which is null unless it is an object."""
+    return with_column_once(elements, "job", F.from_json("element", ", ".join(fields))).drop("element")
 
 
-def _objects(pages: DataFrame, source: str) -> DataFrame:
-    """One feed's objects as `job`, with their `posted_at`."""
+def _objects(elements: DataFrame, source: str) -> DataFrame:
+    """One feed's elements as `job`, with their `posted_at`."""
     feed = _FORMATS[source]
-    objects = _with_job(listed_elements(pages, source), feed.fields, feed.date_field)
-    return objects.withColumn("posted_at", feed.posted_at(F.col("job")))
+    return _with_job(elements, feed.fields, feed.date_field).withColumn("posted_at", feed.posted_at(F.col("job")))
 
 
 def _postings(objects: DataFrame, title: Column, company: Column, url: Column, **columns: Column) -> DataFrame:
-    """The objects that have a title and a url, with the given posting columns."""
+    """Replace `job` by the given posting columns."""
     identity = F.struct(title.alias("title"), company.alias("company"), url.alias("url"))
     named = with_column_once(objects, "identity", identity).select("*", "identity.*")
-    return named.filter((F.col("title") != "") & (F.col("url") != "")).withColumns(columns).drop("job", "identity")
+    return named.withColumns(columns).drop("job", "identity")
 
 
 def _stripped(value: Column) -> Column:
@@ -93,18 +90,18 @@ def _joined(values: Column) -> Column:
 def posted_times(pages: DataFrame) -> DataFrame:
     """The UTC posting time of every object of the known feeds; null where its date cannot be read."""
     source = F.col("source")
-    elements = listed_elements(pages.filter(source.isin(*_FORMATS)))
+    elements = listed_elements(pages.filter(source.isin(*_FORMATS))).filter(F.col("element").isNotNull())
     objects = _with_job(elements, *(feed.date_field for feed in _FORMATS.values()))
     posted_at = first_case((source == name, feed.posted_at(F.col("job"))) for name, feed in _FORMATS.items())
     return objects.select("page_seq", "position", source, posted_at.alias("posted_at"))
 
 
-def parse_greenhouse(pages: DataFrame) -> DataFrame:
+def _greenhouse(elements: DataFrame) -> DataFrame:
     """Postings of employers' own boards. They state no salary, and their description is a separate request."""
     job = F.col("job")
     location = or_empty(job["location"]["name"])
     return _postings(
-        _objects(pages, "greenhouse"),
+        _objects(elements, "greenhouse"),
         title=_stripped(job["title"]),
         company=or_else(strip(job["company_name"]), title_case(F.col("feed_key"))),
         url=_stripped(job["absolute_url"]),
@@ -114,7 +111,7 @@ def parse_greenhouse(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_himalayas(pages: DataFrame) -> DataFrame:
+def _himalayas(elements: DataFrame) -> DataFrame:
     """Postings of the remote job board, whose salary bounds and country limits become text."""
     job = F.col("job")
     link, countries = job["applicationLink"], job["locationRestrictions"]
@@ -126,7 +123,7 @@ def parse_himalayas(pages: DataFrame) -> DataFrame:
         F.coalesce(job["currency"], F.lit("USD")),
     )
     return _postings(
-        _objects(pages, "himalayas"),
+        _objects(elements, "himalayas"),
         title=_stripped(job["title"]),
         company=_stripped(job["companyName"]),
         url=_stripped(F.when(link.try_cast("string") != "", link).otherwise(job["guid"])),
@@ -136,14 +133,14 @@ def parse_himalayas(pages: DataFrame) -> DataFrame:
         description=or_empty(job["description"]),
         employment_type=or_empty(job["employmentType"]),
         is_remote=F.lit(True),
-    ).filter(F.col("company") != "")
+    )
 
 
-def parse_remotive(pages: DataFrame, categories: Sequence[str] = rules.REMOTIVE_CATEGORIES) -> DataFrame:
-    """Postings of the category feed, for the given categories."""
+def _remotive(elements: DataFrame) -> DataFrame:
+    """Postings of the category feed."""
     job = F.col("job")
     return _postings(
-        _objects(pages.filter(F.col("feed_key").isin(*categories)), "remotive"),
+        _objects(elements, "remotive"),
         title=_stripped(job["title"]),
         company=_stripped(job["company_name"]),
         url=_stripped(job["url"]),
@@ -152,15 +149,15 @@ def parse_remotive(pages: DataFrame, categories: Sequence[str] = rules.REMOTIVE_
         skills_raw=_joined(job["tags"]),
         description=or_empty(job["description"]),
         is_remote=F.lit(True),
-    ).filter(F.col("company") != "")
+    )
 
 
-def parse_wfhng(pages: DataFrame) -> DataFrame:
+def _wfhng(elements: DataFrame) -> DataFrame:
     """Postings of the regional board, which sends HTML in its titles and names no employer."""
     job = F.col("job")
     metas = job["metas"]
     return _postings(
-        _objects(pages, "wfhng"),
+        _objects(elements, "wfhng"),
         title=inline_text(strip(job["title"]["rendered"])),
         company=F.lit(rules.UNKNOWN_COMPANY),
         url=or_else(metas["_job_apply_url"], job["link"]),
@@ -170,3 +167,18 @@ def parse_wfhng(pages: DataFrame) -> DataFrame:
         description=visible_text(job["content"]["rendered"]),
         is_remote=F.lit(True),
     )
+
+
+# Per feed, the function that gives each element row the posting columns, whether or not it `is_posting`.
+READERS = {"greenhouse": _greenhouse, "himalayas": _himalayas, "remotive": _remotive, "wfhng": _wfhng}
+
+
+def is_posting() -> Column:
+    """Whether a row of one of the `READERS` has a title, a url and, unless its board stands for it, an employer."""
+    has_employer = (F.col("company") != "") | (F.col("source") == "greenhouse")
+    return is_true((F.col("title") != "") & (F.col("url") != "") & has_employer)
+
+
+def parse(pages: DataFrame, source: str) -> DataFrame:
+    """The well-formed postings of one feed."""
+    return READERS[source](listed_elements(pages, source)).filter(is_posting())

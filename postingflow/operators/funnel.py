@@ -16,6 +16,8 @@ from postingflow.operators.loading import first_sightings, valid_sightings
 from postingflow.operators.scrapers import relevant
 from postingflow.rules import DEFAULT_SEARCH, TARGET_TITLES, Search
 
+_NOT_REMOTE = "location"
+
 
 def load_stats(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     """Per run: how many of its rows inserted a raw row, updated one or were skipped as invalid."""
@@ -35,25 +37,46 @@ def stage_stats(raw_jobs: DataFrame, jobs: DataFrame) -> DataFrame:
     return cleaned.withColumn("scored", F.col("added") + already_unscored)
 
 
-def run_logs(postings: DataFrame, raw_jobs: DataFrame, titles: Sequence[str] = TARGET_TITLES) -> DataFrame:
-    """Per run: rows scraped, loaded, deduplicated and rejected, with a map from each reason to its count."""
+def location_reason() -> Column:
+    """The `reason` 'location' for a row that is not remote, else null."""
+    return F.when(~is_accessible(stored_location(F.col("location"))), _NOT_REMOTE).alias("reason")
+
+
+def run_outcomes(postings: DataFrame, new_rows: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """(`run_at`, `reason`, `is_first`, `rows`) for every sighting, and again for the first of each new posting."""
     refusal = F.when(is_relevant(F.col("title"), titles), refusal_reason()).otherwise("irrelevant_title")
     screened = postings.select("run_at", refusal.alias("reason"), F.lit(False).alias("is_first"))
+    return screened.union(new_rows.select("run_at", "reason", F.lit(True))).withColumn("rows", F.lit(1).cast("bigint"))
+
+
+def logged_outcomes(logs: DataFrame) -> DataFrame:
+    """The `run_outcomes` that log rows were summed from."""
+
+    def outcome(reason: Column, is_first: Column, rows: Column) -> Column:
+        return F.struct(reason.cast("string").alias("reason"), is_first.alias("is_first"), rows.alias("rows"))
+
+    rejected = F.transform(
+        F.map_entries("rejection_reasons"), lambda entry: outcome(entry.key, entry.key == _NOT_REMOTE, entry.value)
+    )
+    not_remote = F.zeroifnull(F.try_element_at("rejection_reasons", F.lit(_NOT_REMOTE)))
+    passed = outcome(F.lit(None), F.lit(False), F.col("rows_loaded") + F.col("rows_deduplicated") + not_remote)
+    loaded = outcome(F.lit(None), F.lit(True), F.col("rows_loaded"))
+    return logs.select("run_at", F.inline(F.concat(rejected, F.array(passed, loaded))))
 
-    passed = valid_sightings(relevant(postings, titles))
-    located = passed.withColumn("reason", F.when(~is_accessible(stored_location(F.col("location"))), "location"))
-    new = first_sightings(located, ["run_at", "reason"]).join(raw_jobs, "job_hash", "left_anti")
 
-    outcomes = screened.union(new.select("run_at", "reason", F.lit(True))).groupBy(screened.columns).count()
+def as_run_logs(outcomes: DataFrame) -> DataFrame:
+    """Per run: rows scraped, loaded, deduplicated and rejected, with a map from each reason to its count."""
     is_rejected = F.col("reason").isNotNull()
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     scraped = rows_where(~F.col("is_first"))
     loaded = rows_where(F.col("is_first") & ~is_rejected)
-    reasons = F.sort_array(F.collect_list(F.when(is_rejected, F.struct("reason", "count"))))
-    return outcomes.groupBy("run_at").agg(
+    reasons = F.sort_array(F.collect_list(F.when(is_rejected, F.struct("reason", "rows"))))
+    totals = outcomes.groupBy("run_at", "reason", "is_first").agg(F.sum("rows").alias("rows"))
+    # These are a dozen rows per run.
+    return totals.coalesce(1).groupBy("run_at").agg(
         scraped.alias("rows_scraped"),
         loaded.alias("rows_loaded"),
         (scraped - loaded - rows_where(is_rejected)).alias("rows_deduplicated"),
@@ -62,6 +85,18 @@ def run_logs(postings: DataFrame, raw_jobs: DataFrame, titles: Sequence[str] = T
     )
 
 
+def run_logs(postings: DataFrame, raw_jobs: DataFrame, titles: Sequence[str] = TARGET_TITLES) -> DataFrame:
+    """The log rows that loading `postings` into `raw_jobs` would give."""
+    located = valid_sightings(relevant(postings, titles)).withColumn("reason", location_reason())
+    new_rows = first_sightings(located, ["run_at", "reason"]).join(raw_jobs, "job_hash", "left_anti")
+    return as_run_logs(run_outcomes(postings, new_rows, titles))
+
+
+def preferring_loaded(logs: DataFrame) -> DataFrame:
+    """One row per run: that which a load wrote, if it also has a preview."""
+    return logs.groupBy("run_at").agg(F.max_by(F.struct(*logs.columns), "is_loaded").alias("log")).select("log.*")
+
+
 def source_funnel(postings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Per feed, how many sightings would reach each stage of an empty store. The first feed gets the credit."""
     has_target_title = is_relevant(F.col("title"), search.titles)

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postingflow.functions.columns import any_of
 from postingflow.functions.identity import content_hash, refusal_reason, stored_location
+from postingflow.operators.ranking import Order, with_row_number
 
 # The columns that a raw row takes from its first sighting.
 PAYLOAD = ("source", "title", "company", "location", "salary_raw", "skills_raw", "description", "url", "posted_at")
 
+_ID_RANGES = 32
+
 
 def validate(postings: DataFrame) -> DataFrame:
     """Add `is_valid` and the refusal `reason`, and bring `location` into its stored form."""
@@ -38,10 +42,26 @@ def first_sightings(sightings: DataFrame, columns: Sequence[str], *totals: Colum
     return sightings.groupBy("job_hash").agg(first, *totals).select("*", "first.*").drop("first")
 
 
-def with_new_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Give each row an `id` above all of `table`'s, without a shuffle. The ids have gaps and hold once written."""
-    highest = table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return rows.withColumn("id", highest + 1 + F.monotonically_increasing_id())
+def highest_id(table: DataFrame) -> DataFrame:
+    """One row with the highest `id` of the table, or 0."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0)))
+
+
+def with_new_ids(rows: DataFrame, table: DataFrame, order: Order) -> DataFrame:
+    """Give the rows the next ids of `table`, in `order` and without gaps, so that a lower id is an older row."""
+    return with_row_number(rows, "id", order).withColumn("id", F.col("id") + highest_id(table).scalar())
+
+
+def among_ids(rows: DataFrame, count: int, lowest: int, highest: int) -> Column:
+    """A test of `id` that all `count` of `rows` pass and that a scan can use to skip files.
+
+    It is a bounded number of tight ranges, so one old row does not let all rows since then through.
+    """
+    if highest - lowest < _ID_RANGES * count:
+        return F.col("id").between(lowest, highest)
+    stretch = F.floor((F.col("id") - float(lowest)) / (float(highest - lowest) + 1) * _ID_RANGES)
+    ranges = rows.groupBy(stretch).agg(F.min("id"), F.max("id")).collect()
+    return any_of(F.col("id").between(first, last) for _, first, last in ranges)
 
 
 def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
@@ -49,7 +69,7 @@ def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
 
     A row flagged `is_new` is a whole raw row but for its id. Any other holds only what changes in
     its stored row: `scraped_at` moves to the last run that saw it, and it waits for cleaning again.
-    `sightings` and `first_run` tell how often and from when it was seen. Refused postings are
+    `sightings`, `first_run` and `first_seq` tell how often and from when it was seen. Refused postings are
     counted in one more row, whose hash and flag are null. Of the stored table only keys are read.
     """
     is_valid = refusal_reason().isNull()
@@ -61,6 +81,7 @@ def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
         PAYLOAD,
         F.max("run_at").alias("scraped_at"),
         F.min("run_at").alias("first_run"),
+        F.min("ingest_seq").alias("first_seq"),
         F.count("*").alias("sightings"),
     )
     stored = raw_jobs.select("job_hash", F.lit(True).alias("is_stored"))
@@ -72,6 +93,7 @@ def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
         F.lit(False).alias("is_processed"),
         is_new.alias("is_new"),
         "first_run",
+        "first_seq",
         "sightings",
     )
 

@@ -1,8 +1,10 @@
 """What the job market asks for and what it pays."""
 
+import math
 from datetime import date
 from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,6 @@ from postingflow.session import materialize
 # A pseudo-skill that every job has and that sorts first. Counting it gives a group's size in the same pass.
 _ANY_SKILL = ""
 
-_SKILLS_PER_STEP = 7
-_MAX_BUNDLE_SKILLS = 56
-
 
 def job_skills(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """The jobs with their `role_type` and the `skills` of that role found in title and description.
@@ -112,67 +111,29 @@ def skill_pairs(skilled: DataFrame) -> DataFrame:
     )
 
 
-def _bit(index: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), index.cast("int"))
-
+def skill_bundles(skilled: DataFrame, min_support: float = 0.05) -> DataFrame:
+    """Every set of skills, of any size, that at least `min_support` of a role's jobs ask for in full.
 
-def _choose_skills(sets: DataFrame, first_bit: int, support: Fraction) -> DataFrame:
-    """Decide the next few skills of the bundles, and keep the partial bundles that are still frequent.
-
-    Below `first_bit`, `mask` holds the skills chosen for a bundle; from there on, the skills that
-    the counted jobs have. Each row is expanded to every subset of its next bits.
+    Each role of the rubric is mined by FP-growth, whose tasks merge equal baskets before the shuffle.
     """
-    step_mask = (1 << _SKILLS_PER_STEP) - 1
-    present = F.shiftright("mask", first_bit).bitwiseAND(step_mask)
-    left_out = F.col("left_out")
-    chosen = F.col("mask").bitwiseAND((1 << first_bit + _SKILLS_PER_STEP) - 1)
-    jobs_with_chosen = F.sum("job_count").over(Window.partitionBy("role_type", chosen))
-    return (
-        sets.withColumn("left_out", F.explode(F.sequence(F.lit(0), present)))
-        .filter(left_out.bitwiseAND(present) == left_out)
-        .groupBy("role_type", "role_jobs", (F.col("mask") - F.shiftleft(left_out, first_bit)).alias("mask"))
-        .agg(F.sum("job_count").alias("job_count"))
-        .withColumn("is_frequent", jobs_with_chosen * support.denominator >= F.col("role_jobs") * support.numerator)
-        .filter("is_frequent")
-    )
-
-
-def skill_bundles(skilled: DataFrame, rubric: Rubric = DEFAULT_RUBRIC, min_support: float = 0.05) -> DataFrame:
-    """Every set of skills that at least `min_support` of a role's jobs ask for in full.
-
-    One pass reduces the jobs to a count per distinct set of skills, held as a bit mask. All further
-    work is bounded by the rubric and not by the number of jobs.
-    """
-    skill_count = max((len(role.skills) for role in rubric), default=0)
-    if skill_count > _MAX_BUNDLE_SKILLS:
-        raise ValueError(f"bundles need roles of at most {_MAX_BUNDLE_SKILLS} skills")
-
-    vocabulary = _role_skills(rubric)
-
-    def bits(skills: str) -> Column:
-        return F.transform(skills, lambda skill: _bit(F.array_position(vocabulary, skill) - 1))
-
-    baskets = materialize(
-        skilled.groupBy("role_type", "skills")
-        .agg(F.count("*").alias("job_count"))
-        .withColumn("mask", F.aggregate(bits("skills"), F.lit(0).cast("bigint"), lambda mask, bit: mask + bit))
-        .drop("skills")
-    )
-    one_row_per_role = baskets.groupBy("role_type").agg(F.sum("job_count").alias("role_jobs"))
-    sets = baskets.join(F.broadcast(one_row_per_role), "role_type")
-    for first_bit in range(0, skill_count, _SKILLS_PER_STEP):
-        sets = _choose_skills(sets, first_bit, Fraction(min_support).limit_denominator())
-
-    members = F.filter(vocabulary, lambda _, index: F.col("mask").bitwiseAND(_bit(index)) != 0)
-    bundles = materialize(sets.filter(F.col("mask") != 0).withColumn("members", members))
-    one_smaller = F.transform(bits("members"), lambda bit: F.col("mask") - bit)
-    contained = bundles.select("role_type", F.explode(one_smaller).alias("mask"), F.lit(True).alias("is_contained"))
-    return bundles.join(contained.distinct(), ["role_type", "mask"], "left").select(
+    baskets = materialize(skilled.select("role_type", "skills"))
+    support = Fraction(min_support).limit_denominator()
+    found = baskets.limit(0).select("role_type", "skills", F.lit(0).alias("job_count"), F.lit(0.0).alias("support"))
+    for role, jobs in baskets.groupBy("role_type").count().collect():
+        # Half a job below the least count keeps rounding from moving the threshold.
+        miner = FPGrowth(itemsCol="skills", minSupport=max(math.ceil(support * jobs) - 0.5, 0) / jobs)
+        frequent = miner.fit(baskets.filter(F.col("role_type").eqNullSafe(role))).freqItemsets
+        found = found.union(frequent.select(F.lit(role), F.sort_array("items"), "freq", F.col("freq") / jobs))
+
+    bundles = materialize(found)
+    one_smaller = F.transform("skills", lambda skill: F.array_remove("skills", skill))
+    contained = bundles.select("role_type", F.explode(one_smaller).alias("skills"), F.lit(True).alias("is_contained"))
+    return bundles.join(contained.distinct(), ["role_type", "skills"], "left").select(
         "role_type",
-        F.array_join("members", ",").alias("bundle"),
-        F.size("members").alias("bundle_size"),
-        "job_count",
-        (F.col("job_count") / F.col("role_jobs")).alias("support"),
+        F.array_join("skills", ",").alias("bundle"),
+        F.size("skills").alias("bundle_size"),
+        F.col("job_count").cast("bigint"),
+        "support",
         F.col("is_contained").isNull().alias("is_maximal"),
     )
 

@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from postingflow.operators.ranking import top_k
 from postingflow.rules import MATCH_SCORE, SCAM
-
-REPORTING_COLUMNS = (
-    "job_hash", "title", "company_name", "location", "experience_level", "source", "url", "salary_min", "salary_max",
-    "salary_currency", "ranking_score", "beginner_friendly", "is_remote", "posted_at", "created_at",
-)
+from postingflow.schemas import REPORTING_COLUMNS
 
 
 def best_first() -> list[Column]:
@@ -32,11 +28,13 @@ def jobs_worth_browsing(jobs: DataFrame, min_score: float = MATCH_SCORE) -> Data
     return staged_jobs(jobs).filter(F.col("ranking_score") >= min_score).drop("id").orderBy(*best_first())
 
 
-def vetted_jobs(jobs: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
-    """`jobs_worth_browsing` without suspected scams, and with only the best listing of each vacancy.
+def vetted_jobs(jobs: DataFrame, reviews: DataFrame, vacancies: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
+    """`jobs_worth_browsing` without scams, and with only the best listing of each vacancy.
 
-    It relies on the trust and duplicate columns. A job that has none yet counts as genuine and unique.
+    A reviewer's `label` outranks the model's class. A job with neither counts as genuine, and one
+    that `vacancies` does not list yet as unique.
     """
-    genuine = active(jobs).filter(~F.col("trust_classification").eqNullSafe(SCAM))
-    listings = genuine.withColumn("vacancy", F.coalesce("original_job_id", "id"))
+    judged = active(jobs).join(reviews, "job_hash", "left")
+    genuine = judged.filter(~F.coalesce("label", "trust_classification").eqNullSafe(SCAM))
+    listings = genuine.join(vacancies, "id", "left").withColumn("vacancy", F.coalesce("vacancy", "id"))
     return jobs_worth_browsing(top_k(listings, "listing_rank", 1, best_first(), ["vacancy"]), min_score)

@@ -1,7 +1,8 @@
 """What a description asks of applicants: skills, work permit, residence and time zone.
 
-Unlike the ranking score, this reads the visible text sentence by sentence and matches whole words,
-so 'digital' is not git and 'We cannot sponsor visas' is not an offer.
+Unlike the ranking score, this reads the visible text clause by clause and matches whole words. So
+'digital' is not git, a negation reaches only to the end of its clause, and what the employer says
+about itself or its benefits asks nothing.
 """
 
 import re
@@ -10,55 +11,77 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import first_case, let, with_column_once
+from postingflow.functions.columns import let, with_column_once
 from postingflow.functions.html import block_text
 from postingflow.functions.text import sentences
 from postingflow.rules import DEFAULT_RUBRIC, all_skills
 
 # Skills that postings often name although the default rubric gives them no points.
 UNSCORED_SKILLS = (
-    "api design", "avro", "aws", "bigquery", "dashboard", "data modeling", "data modelling", "flink", "forecasting",
-    "funnel", "gcp", "java", "kafka", "kubernetes", "lakehouse", "looker", "negotiation", "parquet", "pricing",
-    "redshift", "scala", "star schema", "statistics", "tableau", "terraform",
+    "api design", "avro", "aws", "bigquery", "c++", "dashboard", "data modeling", "data modelling", "flink",
+    "forecasting", "funnel", "gcp", "java", "kafka", "kubernetes", "lakehouse", "looker", "negotiation", ".net",
+    "parquet", "pricing", "redshift", "scala", "star schema", "statistics", "tableau", "terraform",
 )
 KNOWN_SKILLS = (*all_skills(DEFAULT_RUBRIC), *UNSCORED_SKILLS)
 
-# Words that make the skills of a sentence, or of all lines under a heading, optional or unneeded.
-_OPTIONAL = (
-    r"\b(?:a plus|an advantage|an asset|a bonus|bonus (?:points|skills)|nice.to.haves?|good to have|preferred"
-    r"|preferably|desirable|ideally|optional|not (?:required|essential|a must))\b"
+# Words that make the skills of a clause, or of all lines under a heading, optional, demanded or unneeded.
+_WISHED = r"an? (?:\w+ )?(?:plus|advantage|asset|bonus)|(?:nice|good).to.haves?|preferred|desirable|optional|helpful"
+_OPTIONAL = rf"\b(?:{_WISHED}|bonus (?:points|skills)|preferably|ideally|not (?:required|essential|a must))\b"
+_DEMANDED = r"required|essential|mandatory|needed|necessary|a must"
+_DEMAND = rf"\b(?:{_DEMANDED}|must|needs?|requires?)\b"
+_UNNEEDED = (
+    r"\bno\b.{0,200}\b(?:needed|required|necessary)\b|\bno need\b"
+    r"|(?:\bnot|n['’]t|\bnever) (?:need|needed|necessary|use|require|expect|involve|have to)\b"
+)
+
+# Sections and sentences in which the employer speaks of itself or of what it gives.
+_EMPLOYER_SECTION = r"\b(?:benefits|perks|compensation|we offer|you get|who we are|our (?:story|mission)|why join)\b"
+_ABOUT_EMPLOYER = r"\babout (?!you\b|(?:the|this) (?:job|role|position|work)\b)"
+_EMPLOYER_TALK = (
+    r"\A\W*+(?:we (?:also )?(?:offer|provide|give|make|sell|pay for)|you(?: will|['’]ll)? (?:get|receive|enjoy)"
+    r"|(?:our )?(?:benefits|perks)|our (?:company|founders?|story|mission|blog|customers|products?))\b"
 )
-_UNNEEDED = r"\bno\b.{0,60}\b(?:needed|required|necessary)\b|\b(?:do not|don['’]t|won['’]t) (?:need|use)\b"
 
 # A heading is a short line that ends in a colon or is one of the usual section names.
 _SECTION_NAMES = (
-    r"nice.to.haves?|good to have|bonus (?:points|skills)|preferred(?: \w+)?|desirable|requirements|qualifications"
-    r"|must.haves?|responsibilities|benefits|the (?:work|role)|about [\w ]{1,30}|what (?:you|we)[\w'’ ]{1,30}"
+    r"nice.to.haves?|good to have|bonus (?:points|skills)|desirable|(?:\w+ )?(?:requirements|qualifications)"
+    r"|preferred(?: \w+)?|must.haves?|responsibilities|(?:\w+ (?:&|and) )?(?:benefits|perks)|compensation|terms"
+    r"|the (?:work|role)|about [\w ]{1,30}|wh(?:at|o) (?:you|we)[\w'’ ]{1,30}|our (?:story|mission)"
+    r"|why join[\w ?]{0,30}|practical details|where and when|location|working hours|how to apply"
 )
 _HEADING = rf"\h*+(?:[^\n:]{{1,60}}+:|{_SECTION_NAMES})\h*+\n"
 
-_SPONSORSHIP = r"\bsponsorship\b|\bsponsor\w*\b.{0,40}\b(?:visa|permit)|\b(?:visa|permit)s?\b.{0,40}\bsponsor"
+# A clause ends at a contrast, after a verdict such as "is required", and before a new subject or a wish.
+_CLAUSE_ENDS = (
+    r"(),? (?:but|whereas|while|although|though|however)\b,? ",
+    rf"\b((?:is|are|be) (?:not |also |strongly )?(?:{_DEMANDED}|{_WISHED}))(?:,? and|,) ",
+    r"()(?:,? and|,|\h[-–—]) (?=(?:ideally|preferably|optionally|we|you|there|no (?!\w+ (?:or|and) ))\b)",
+    r"(), (?:and )?(?=(?:visa )?sponsorship (?:is|will|can)\b)",
+    rf"(\b(?:must|needs?|requires?)\b[^\n]{{0,200}}?), and (?=[^,\n]{{0,200}}{_OPTIONAL})",
+)
+
+_PERMIT = r"\b(?:visas?|permits?|immigration|h-?1b|work authori[sz]ation)\b"
+_SPONSORSHIP = (
+    rf"\bsponsor.{{0,40}}{_PERMIT}|{_PERMIT}.{{0,40}}\bsponsor"
+    r"|\b(?:offers?|provides?|requires?|needs?|without|no) sponsorship\W*+\z"
+    r"|\A\W*+(?:no )?sponsorship (?:is |will be )?(?:not |un)?(?:available|offered|provided)\b"
+)
 _NEGATION = r"\b(?:no|not|cannot|never|unable|unavailable|without)\b|n['’]t\b"
 _AUTHORIZATION = r"\b(?:authori[sz]ed|eligible|right) to work\b|\bwork authori[sz]ation\b"
 
 _RESIDENCE = (
     r"(?i:must|need to|have to|required to) (?i:be based|be located|reside|live) (?i:in|within) (?:the )?"
-    r"(\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)*+)"
+    r"(\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)*+)(?![+−-]| time)"
 )
-_OFFSET = r"(?:UTC|GMT)(?: ?[+−-] ?\d{1,2}(?::\d\d)?)?"
-_STATED_ZONE = (
-    rf"\b(?:{_OFFSET}(?: (?:to|and) {_OFFSET})?|[ECMP][SD]T|[CEW]ES?T|[CEW]AT|BST|IST|SAST|AE[SD]T"
-    r"|(?:US |Central )?(?:Eastern|Central|Mountain|Pacific|European) [Tt]ime)\b"
+_ZONE = (
+    r"(?:(?:UTC|GMT)(?: ?[+−-] ?\d{1,2}(?::\d\d)?)?|[ECMP][SD]T|[CEW]ES?T|[CEW]AT|[BIJ]ST|SAST|SGT|BRT|(?:AE|NZ)[SD]T"
+    r"|(?i:(?:US |Central )?(?:Eastern|Central|Mountain|Pacific|European) Time))"
 )
+_ZONES = rf"\b{_ZONE}(?:(?: (?:to|and|or) |, |/){_ZONE})*+\b"
 
-# Standard-time offsets of countries that postings commonly require residence in.
-COUNTRY_ZONES = {
-    "Australia": "UTC+8 to UTC+10", "Brazil": "UTC-5 to UTC-3", "Canada": "UTC-8 to UTC-3:30", "France": "UTC+1",
-    "Germany": "UTC+1", "Ghana": "UTC+0", "India": "UTC+5:30", "Ireland": "UTC+0", "Kenya": "UTC+3",
-    "Mexico": "UTC-8 to UTC-5", "Netherlands": "UTC+1", "New Zealand": "UTC+12", "Nigeria": "UTC+1",
-    "Poland": "UTC+1", "Portugal": "UTC+0", "South Africa": "UTC+2", "Spain": "UTC+1", "UK": "UTC+0",
-    "United Kingdom": "UTC+0", "United States": "UTC-8 to UTC-5", "US": "UTC-8 to UTC-5", "USA": "UTC-8 to UTC-5",
-}
+# A zone is a requirement where a clause is about working hours or living, and not about a deadline or a machine.
+_WORKING_TIME = r"(?i)\b(?:hours|overlap\w*|time ?zones?|work\w*|live|living|based|located|reside|available|shifts?)\b"
+_OTHER_TIME = r"(?i)\b(?:closes?|closing|deadline|apply by|servers?|logs?|timestamps?)\b"
 
 
 def named_skills(lowered: Column, skills: Iterable[str]) -> Column:
@@ -68,33 +91,60 @@ def named_skills(lowered: Column, skills: Iterable[str]) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 1)))
 
 
-def _statements(lowered: Column) -> Column:
-    """The text's sentences, each with whether its skills are 'required', 'preferred' or 'unneeded'."""
+def _clauses(lowered: Column) -> Column:
+    for clause_end in _CLAUSE_ENDS:
+        lowered = F.regexp_replace(lowered, clause_end, "$1\n")
+    return sentences(lowered)
 
-    def statement(text: Column, under_optional_heading: Column) -> Column:
-        is_optional = under_optional_heading | text.rlike(_OPTIONAL)
-        need = F.when(text.rlike(_UNNEEDED), "unneeded").when(is_optional, "preferred").otherwise("required")
-        return F.struct(text.alias("text"), need.alias("need"))
 
-    def of_section(section: Column) -> Column:
-        is_optional = F.regexp_extract(section, rf"\A{_HEADING}", 0).rlike(_OPTIONAL)
-        return let(is_optional, lambda flag: F.transform(sentences(section), lambda text: statement(text, flag)))
+def _asking(lowered: Column) -> Column:
+    """The clauses that speak to the applicant, each with a `need`: 'required', 'preferred' or 'unneeded'."""
 
-    sections = F.split(F.regexp_replace(lowered, rf"\n(?={_HEADING})", "\f"), "\f")
-    return F.flatten(F.transform(sections, of_section))
+    def judged(clause: Column, under_optional_heading: Column) -> Column:
+        is_optional = clause.rlike(_OPTIONAL) | (under_optional_heading & ~clause.rlike(_DEMAND))
+        need = F.when(clause.rlike(_UNNEEDED), "unneeded").when(is_optional, "preferred").otherwise("required")
+        return F.struct(clause.alias("text"), need.alias("need"))
 
+    def of_section(section: Column, heading: Column) -> Column:
+        # An unmarked heading may have ended the employer's section, so a plain demand or wish in it still counts.
+        def asks(sentence: Column) -> Column:
+            is_employers = heading.rlike(f"{_EMPLOYER_SECTION}|{_ABOUT_EMPLOYER}")
+            is_explicit = sentence.rlike(rf"\byou (?:must|need)\b|\b(?:is|are|be) (?:{_DEMANDED}|{_WISHED})\b")
+            return ~sentence.rlike(_EMPLOYER_TALK) & (~is_employers | is_explicit)
 
-def _visa_stance(statements: Column, lowered: Column) -> Column:
-    def is_about_sponsorship(text: Column) -> Column:
-        return text.contains("sponsor") & text.rlike(_SPONSORSHIP)
+        clauses = _clauses(F.array_join(F.filter(sentences(section), asks), "\n"))
+        return let(heading.rlike(_OPTIONAL), lambda flag: F.transform(clauses, lambda clause: judged(clause, flag)))
 
-    texts = statements["text"]
-    return (
-        F.when(F.exists(texts, lambda text: is_about_sponsorship(text) & text.rlike(_NEGATION)), "refused")
-        .when(F.exists(texts, is_about_sponsorship), "offered")
-        .when(lowered.rlike(_AUTHORIZATION), "authorization_required")
-        .otherwise("not_stated")
-    )
+    def under_heading(section: Column) -> Column:
+        return let(F.regexp_extract(section, rf"\A{_HEADING}", 0), lambda heading: of_section(section, heading))
+
+    return F.flatten(F.transform(F.split(F.regexp_replace(lowered, rf"\n(?={_HEADING})", "\f"), "\f"), under_heading))
+
+
+def _visa_stance(lowered: Column) -> Column:
+    def stance(on_sponsorship: Column) -> Column:
+        return (
+            F.when(F.exists(on_sponsorship, lambda clause: clause.rlike(_NEGATION)), "refused")
+            .when(F.size(on_sponsorship) > 0, "offered")
+            .when(lowered.rlike(_AUTHORIZATION), "authorization_required")
+            .otherwise("not_stated")
+        )
+
+    clauses = _clauses(F.when(lowered.contains("sponsor"), lowered))
+    return let(F.filter(clauses, lambda clause: clause.rlike(_SPONSORSHIP)), stance)
+
+
+def _stated_zone(text: Column) -> Column:
+    """The first zone, choice or range of zones to work or live in. Text without capitals cannot mark abbreviations."""
+    raised = F.upper(text)
+    for link in (" to ", " and ", " or "):
+        raised = F.replace(raised, F.lit(link.upper()), F.lit(link))
+
+    def is_requirement(sentence: Column) -> Column:
+        return sentence.rlike(_WORKING_TIME) & ~sentence.rlike(_OTHER_TIME)
+
+    stating = F.filter(sentences(F.when(text == F.lower(text), raised).otherwise(text)), is_requirement)
+    return F.regexp_substr(F.array_join(stating, "\n"), F.lit(_ZONES))
 
 
 def with_requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) -> DataFrame:
@@ -104,32 +154,27 @@ def with_requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS
     - `visa_stance`: 'offered', 'refused', 'authorization_required' or 'not_stated'.
       `visa_sponsorship` is true only for the first.
     - `residence_requirement`: where applicants must live.
-    - `timezone_requirement`, whose `timezone_basis` says whether it is 'stated' or follows from
-      the 'residence'.
+    - `timezone_requirement`: the zones that the text itself names for working or living, else null.
     """
-    skills = tuple(skills)
-    text, statements = F.col("plain_text"), F.col("statements")
+    skills = set(skills)
+    skills -= {f"{skill}s" for skill in skills}
+    text, asking = F.col("plain_text"), F.col("asking")
 
     def skills_that_are(need: str) -> Column:
-        chosen = F.filter(statements, lambda statement: statement["need"] == need)
-        return named_skills(F.array_join(chosen["text"], "\n"), skills)
+        return named_skills(F.array_join(F.filter(asking, lambda clause: clause["need"] == need)["text"], "\n"), skills)
 
-    plain = with_column_once(described, "plain_text", block_text(F.col("description")))
-    read = with_column_once(plain, "statements", _statements(F.lower(text))).withColumns(
+    plain = with_column_once(described, "plain_text", F.regexp_replace(block_text(F.col("description")), r"\h++", " "))
+    read = with_column_once(plain, "asking", _asking(F.lower(text))).withColumns(
         {
             "required_skills": skills_that_are("required"),
-            "visa_stance": _visa_stance(statements, F.lower(text)),
+            "visa_stance": _visa_stance(F.lower(text)),
             "residence_requirement": F.nullif(F.regexp_extract(text, _RESIDENCE, 1), F.lit("")),
-            "stated_zone": F.nullif(F.regexp_extract(text, _STATED_ZONE, 0), F.lit("")),
+            "timezone_requirement": _stated_zone(text),
         }
     )
-    stated = F.col("stated_zone")
-    implied = first_case((F.col("residence_requirement") == name, zone) for name, zone in COUNTRY_ZONES.items())
     return read.withColumns(
         {
             "preferred_skills": F.array_except(skills_that_are("preferred"), "required_skills"),
             "visa_sponsorship": F.col("visa_stance") == "offered",
-            "timezone_requirement": F.coalesce(stated, implied),
-            "timezone_basis": F.when(stated.isNotNull(), "stated").when(implied.isNotNull(), "residence"),
         }
-    ).drop("plain_text", "statements", "stated_zone")
+    ).drop("plain_text", "asking")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import first_case
+from postingflow.functions.columns import first_case, with_column_once
 from postingflow.functions.payloads import array_objects, own_title
 from postingflow.operators.skew import lookup
 from postingflow.rules import PAGE_LIMITS
@@ -48,6 +48,22 @@ def listed_elements(pages: DataFrame, source: str | None = None) -> DataFrame:
     return _of_feed(pages, source).select("*", elements).drop("body")
 
 
+def elements_or_page(pages: DataFrame, source: str | None = None) -> DataFrame:
+    """`listed_elements`, and a row without `position` for each page that lists nothing.
+
+    `is_sound` tells an empty page from a failed or broken one, and only the latter keeps its `body`.
+    """
+    parsed = with_column_once(_of_feed(pages, source), "elements", page_elements(source))
+    is_sound = F.col("elements").isNotNull()
+    judged = parsed.withColumns({"is_sound": is_sound, "body": F.when(~is_sound, F.col("body"))})
+    return judged.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
+
+
+def stands_for_page() -> Column:
+    """True for exactly one row of each page."""
+    return F.coalesce(F.col("position"), F.lit(0)) == 0
+
+
 def landed_once(elements: DataFrame) -> DataFrame:
     """Drop the rows that come from a further copy of the same response."""
     return elements.dropDuplicates(["page_seq", "position"])

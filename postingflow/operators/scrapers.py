@@ -9,14 +9,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import with_column_once
+from postingflow.functions.columns import is_true, with_column_once
 from postingflow.functions.labels import is_relevant
 from postingflow.functions.payloads import string_value, whole_json
 from postingflow.operators import feeds, responses
 from postingflow.operators.responses import landed_once
-from postingflow.operators.skew import lookup
-from postingflow.rules import PAGE_LIMITS, TARGET_TITLES
+from postingflow.operators.skew import lookup, prefilter
+from postingflow.rules import PAGE_LIMITS, REMOTIVE_CATEGORIES, TARGET_TITLES
 from postingflow.schemas import FEED_POSTINGS
+from postingflow.session import materialize
 
 # A detail belongs to the posting with the same id on the same board in the same run.
 DETAIL_KEY = ["run_at", "feed_key", "job_id"]
@@ -31,6 +32,7 @@ class Landing:
     watch_list: DataFrame | None = None
     titles: Sequence[str] = TARGET_TITLES
     page_limits: Mapping[str, int] = field(default_factory=PAGE_LIMITS.copy)
+    categories: Sequence[str] = REMOTIVE_CATEGORIES
 
     def since(self, first_run: datetime) -> Self:
         """This landing without the responses of runs before `first_run`."""
@@ -91,30 +93,50 @@ def first_per_url(postings: DataFrame) -> DataFrame:
 
 
 def greenhouse(landing: Landing) -> DataFrame:
-    """Relevant postings of the watched boards, each with its description."""
-    postings = watched_pages(relevant(feeds.parse_greenhouse(landing.pages), landing.titles), landing.watch_list)
-    return attach_details(landed_once(postings), landing.details)
+    """Relevant postings of the watched boards, each with its description.
 
+    A watch list of broadcast size drops the other boards before they are parsed.
+    """
+    slugs = landing.watch_list.select(F.col("slug").alias("feed_key"))
+    postings = relevant(feeds.parse(prefilter(slugs, "feed_key")(landing.pages), "greenhouse"), landing.titles)
+    return attach_details(landed_once(watched_pages(postings, landing.watch_list)), landing.details)
+
+
+def wanted_or_page(elements: DataFrame, source: str, titles: Sequence[str]) -> DataFrame:
+    """Of one feed's element rows, the relevant postings, marked `is_wanted`, and a row that stands for each page."""
+    is_wanted = feeds.is_posting() & is_relevant(F.col("title"), titles)
+    rows = feeds.READERS[source](elements).withColumn("is_wanted", is_wanted)
+    return rows.filter(F.col("is_wanted") | responses.stands_for_page())
 
-def _paged(landing: Landing, source: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stops = responses.walk_stops(responses.page_sizes(landing.pages, source), landing.page_limits)
-    postings = lookup(relevant(parse(landing.pages), landing.titles), stops, responses.WALK)
+
+def _paged(landing: Landing, source: str) -> DataFrame:
+    """One parse of each body tells both what a page lists and that it is filled."""
+    listed = materialize(wanted_or_page(responses.listed_elements(landing.pages, source), source, landing.titles))
+    stops = responses.walk_stops(listed.withColumn("elements", F.col("position") + 1), landing.page_limits)
+    postings = lookup(listed.filter("is_wanted").drop("is_wanted"), stops, responses.WALK)
     return first_per_url(postings.filter(responses.cutoff_reason(landing.page_limits).isNull()).drop("stop_no"))
 
 
 def himalayas(landing: Landing) -> DataFrame:
     """Relevant postings of the remote job board up to the end of each walk, each url once per run."""
-    return _paged(landing, "himalayas", feeds.parse_himalayas)
+    return _paged(landing, "himalayas")
 
 
 def wfhng(landing: Landing) -> DataFrame:
     """Relevant postings of the regional board up to the end of each walk, each url once per run."""
-    return _paged(landing, "wfhng", feeds.parse_wfhng)
+    return _paged(landing, "wfhng")
+
+
+def is_followed(categories: Sequence[str] = REMOTIVE_CATEGORIES) -> Column:
+    """Whether a page is of a known feed and, for the category feed, of one of the `categories`."""
+    source = F.col("source")
+    return is_true(source.isin(*feeds.READERS) & ((source != "remotive") | F.col("feed_key").isin(*categories)))
 
 
 def remotive(landing: Landing) -> DataFrame:
-    """Relevant postings of the category feed. A failed category is just skipped."""
-    return landed_once(relevant(feeds.parse_remotive(landing.pages), landing.titles))
+    """Relevant postings of the category feed's followed categories. A failed category is just skipped."""
+    pages = landing.pages.filter(is_followed(landing.categories))
+    return landed_once(relevant(feeds.parse(pages, "remotive"), landing.titles))
 
 
 DAILY_SCRAPERS: tuple[Scraper, ...] = (greenhouse, himalayas, wfhng)

@@ -34,14 +34,14 @@ def unfiltered(table: DataFrame) -> DataFrame:
     return table
 
 
-def prefilter(wanted: DataFrame, key: str, count: int | None = None) -> Prefilter:
+def prefilter(wanted: DataFrame, key: str, count: int | None = None, otherwise: Prefilter = unfiltered) -> Prefilter:
     """A filter that spares a large table the shuffle of its coming join with `wanted`, which has `count` rows.
 
     If those are few, their hashed keys are broadcast and nearly all other rows of the table are
-    dropped at the scan. If they are many, the table is left whole. The join's result is the same.
+    dropped at the scan. If they are many, the filter is `otherwise`. The join's result is the same.
     """
     if (wanted.count() if count is None else count) > BROADCAST_KEYS:
-        return unfiltered
+        return otherwise
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
     return lambda table: table.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 

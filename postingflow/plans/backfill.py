@@ -47,8 +47,10 @@ def catch_up(
             return {}
 
         stored = transaction.read(RAW_JOBS)
-        sightings = lookup(relevant(due.filter(run_at >= first_run), search.titles), runs, ["run_at"], "left_semi")
-        loaded = stages.load(transaction, sightings.withColumn("ingest_seq", F.struct(run_at, "ingest_seq")))
+        delivered = lookup(due.filter(run_at >= first_run), runs, ["run_at"], "left_semi")
+        sightings = relevant(delivered, search.titles).withColumn("ingest_seq", F.struct(run_at, "ingest_seq"))
+        loaded = stages.load(transaction, sightings)
+        stages.log_load(transaction, delivered, loaded, search.titles, whole_runs=True)
         cleaned = stages.clean(transaction, first_run, search.rubric, _arrivals(loaded.rows, stored, first_run))
 
         # Jobs left unscored belong to the first run, which has not yet seen the descriptions of later ones.

@@ -1,7 +1,7 @@
 """The daily job: from landed responses to stored jobs, views and digests.
 
-It commits after loading, after cleaning and scoring, and after the digests. Whenever it stops, the
-store holds the last of these, and both `run` and `resume` lead on to the same jobs.
+It commits after loading, after cleaning and scoring, after the digests and after the models. Whenever
+it stops, the store holds the last of these, and both `run` and `resume` lead on to the same jobs.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingflow.operators import alerts, marts, scrapers
+from postingflow.operators import alerts, scrapers
 from postingflow.operators.scrapers import DAILY_SCRAPERS, Landing, Scraper
-from postingflow.plans import stages
+from postingflow.plans import models, stages
 from postingflow.plans.stages import Outcome
-from postingflow.rules import DEFAULT_SEARCH, MATCH_SCORE, Search
+from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import DIGESTS, FEED_PAGES, JOB_DETAILS, JOBS, WATCH_LIST, WATCHED_BOARDS
+from postingflow.session import materialize
 from postingflow.sources.store import Store
 from postingflow.sources.tables import read_table
 
@@ -36,18 +37,20 @@ def scrape_and_load(
     search: Search = DEFAULT_SEARCH,
     feeds: Sequence[Scraper] = DAILY_SCRAPERS,
     since: datetime | None = None,
+    watch_list: DataFrame | None = None,
 ) -> Outcome:
-    """Merge the feeds' relevant postings into the raw table, watching the boards the weekly job last chose."""
+    """Merge the feeds' relevant postings into the raw table and log their runs.
+
+    The boards read are those of `watch_list`, else those the weekly job last chose, else those listed in `input_dir`.
+    """
     with store.transaction() as transaction:
-        watch_list = transaction.read(WATCHED_BOARDS) if transaction.has(WATCHED_BOARDS) else None
+        if watch_list is None and transaction.has(WATCHED_BOARDS):
+            watch_list = transaction.read(WATCHED_BOARDS)
         landing = replace(read_landing(store.spark, input_dir, watch_list), titles=search.titles)
-        return stages.load(transaction, scrapers.scrape(landing.since(since) if since else landing, feeds))
-
-
-def publish_views(jobs: DataFrame, min_score: float = MATCH_SCORE) -> None:
-    """Make `stg_jobs`, and `fct_active_jobs` on top of it, queryable by SQL in this session."""
-    marts.staged_jobs(jobs).createOrReplaceTempView("stg_jobs")
-    marts.jobs_worth_browsing(jobs, min_score).createOrReplaceTempView("fct_active_jobs")
+        postings = materialize(scrapers.scrape(landing.since(since) if since else landing, feeds))
+        loaded = stages.load(transaction, postings)
+        stages.log_load(transaction, postings, loaded, search.titles, whole_runs=True)
+    return loaded
 
 
 def write_digests(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -58,16 +61,21 @@ def write_digests(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH
         return transaction.replace_where(DIGESTS, of_that_date, digests)
 
 
-def resume(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> Outcome:
-    """Do everything that follows the load, from the marks left in the store."""
+def resume(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH, database: str | None = None) -> Outcome:
+    """Do everything that follows the load, from the marks left in the store. `database` is for `models.publish`."""
     with store.transaction() as transaction:
         cleaned = stages.clean(transaction, as_of, search.rubric)
         scored = stages.score(transaction, as_of, search.rubric)
-    publish_views(store.read(JOBS), search.min_score)
     write_digests(store, as_of, search)
+    models.publish(store, search.min_score, database)
     return stages.combined(cleaned, scored)
 
 
+def newest_run(spark: SparkSession, input_dir: str) -> datetime:
+    """The time of the newest landed run, or the present if nothing has landed."""
+    return stages.instant(read_table(spark, input_dir, FEED_PAGES), F.max("run_at")) or datetime.now(UTC)
+
+
 def run(
     input_dir: str,
     store: Store,
@@ -75,13 +83,14 @@ def run(
     search: Search = DEFAULT_SEARCH,
     feeds: Sequence[Scraper] = DAILY_SCRAPERS,
     since: datetime | None = None,
+    watch_list: DataFrame | None = None,
+    database: str | None = None,
 ) -> dict[str, int]:
     """Run the whole job and return each stage's counts.
 
-    `as_of` defaults to the newest landed run, or to the present if nothing has landed. All landed
-    runs form one batch; `since` leaves the earlier ones of a growing folder unread.
+    `as_of` defaults to the `newest_run`. All landed runs form one batch; `since` leaves the earlier
+    ones of a growing folder unread.
     """
-    if as_of is None:
-        as_of = stages.instant(read_table(store.spark, input_dir, FEED_PAGES), F.max("run_at")) or datetime.now(UTC)
-    loaded = scrape_and_load(input_dir, store, search, feeds, since)
-    return loaded.counts | resume(store, as_of, search).counts
+    as_of = as_of or newest_run(store.spark, input_dir)
+    loaded = scrape_and_load(input_dir, store, search, feeds, since, watch_list)
+    return loaded.counts | resume(store, as_of, search, database).counts

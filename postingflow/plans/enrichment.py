@@ -1,16 +1,21 @@
 """Jobs that fill the columns of `jobs` and `companies` that the daily run leaves at their defaults.
 
-Each writes only the job's key and the columns it owns, so they can run in any order.
+Each writes only the columns it owns, so they can run in any order, and only for the jobs whose values
+differ. Those jobs get `as_of`, by default the present, as their `updated_at`.
 """
 
 import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postingflow import schemas
 from postingflow.functions.columns import string_array
+from postingflow.functions.text import strip
 from postingflow.learning import features, pay, resume, scam_signals, trust
-from postingflow.operators import companies, duplicates, reposts, requirements, scoring
+from postingflow.operators import companies, duplicates, marts, reposts, requirements, scoring
 from postingflow.operators.skew import lookup, prefilter
 from postingflow.rules import DEFAULT_RUBRIC, Rubric, all_skills
 from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, SCAM_MARKERS, TRUST_MODEL, Table
@@ -19,8 +24,20 @@ from postingflow.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
+_LINK_COLUMNS = ("original_job_id", "duplicate_confidence")
+_REQUIREMENT_COLUMNS = ("required_skills", "preferred_skills", "visa_sponsorship", "timezone_requirement")
 _TRUST_COLUMNS = ("trust_score", "trust_classification")
 
+_TRUST_EXAMPLES = "trust_model_examples"
+
+
+def _fill(transaction: Transaction, values: DataFrame, columns: Sequence[str], as_of: datetime | None) -> None:
+    """Set `columns` and `updated_at` of the jobs whose stored values are not those in `values`."""
+    stored = transaction.read(JOBS).select("job_hash", F.struct(*columns).alias("stored"))
+    changed = values.join(stored, "job_hash").filter(~F.struct(*columns).eqNullSafe(F.col("stored")))
+    moved = F.lit(as_of or datetime.now(UTC)).alias("updated_at")
+    transaction.update(JOBS, changed.select("job_hash", *columns, moved), [*columns, "updated_at"])
+
 
 def _write_companies(transaction: Transaction, dimension: DataFrame) -> DataFrame:
     stored_names = {"company_name": "name", "company_id": "id"}
@@ -28,58 +45,122 @@ def _write_companies(transaction: Transaction, dimension: DataFrame) -> DataFram
     return written.withColumnsRenamed({stored: name for name, stored in stored_names.items()})
 
 
-def link_companies(store: Store) -> DataFrame:
+def link_companies(store: Store, as_of: datetime | None = None) -> DataFrame:
     """Fill the company table and each job's `company_id`, and return the companies."""
     with store.transaction() as transaction:
         jobs = transaction.read(JOBS)
         dimension = _write_companies(transaction, companies.company_dimension(jobs))
-        links = companies.with_company_id(jobs, dimension).select("job_hash", "company_id")
-        transaction.update(JOBS, links, ["company_id"])
+        _fill(transaction, companies.with_company_id(jobs, dimension), ["company_id"], as_of)
     return dimension
 
 
-def link_duplicates(store: Store) -> DataFrame:
-    """Fill `original_job_id` from the clusters of jobs that are one vacancy."""
+def _find_clusters(transaction: Transaction) -> DataFrame:
+    return transaction.replace(schemas.CLUSTER_LINKS, duplicates.duplicate_clusters(transaction.read(JOBS)))
+
+
+def _find_reposts(transaction: Transaction) -> DataFrame:
+    found = reposts.find_reposts(transaction.read(JOBS), transaction.read(RAW_JOBS))
+    return transaction.replace(schemas.REPOST_LINKS, found)
+
+
+def _originals(snapshot: Snapshot) -> DataFrame:
+    """A repost names the job it repeats. Any other job names the oldest of its cluster, with confidence 0."""
+    clusters = snapshot.read(schemas.CLUSTER_LINKS).withColumnRenamed("original_job_id", "oldest")
+    linked = snapshot.read(JOBS).select("job_hash").join(snapshot.read(schemas.REPOST_LINKS), "job_hash", "left")
+    both = linked.join(clusters, "job_hash", "left").fillna({"duplicate_confidence": 0.0})
+    return both.withColumn("original_job_id", F.coalesce("original_job_id", "oldest"))
+
+
+def link_duplicates(store: Store, as_of: datetime | None = None) -> DataFrame:
+    """Fill `original_job_id` from the clusters of jobs with the same url or listing."""
     with store.transaction() as transaction:
-        return transaction.update(JOBS, duplicates.duplicate_clusters(transaction.read(JOBS)), ["original_job_id"])
+        clusters = _find_clusters(transaction)
+        _fill(transaction, _originals(transaction), _LINK_COLUMNS, as_of)
+    return clusters
 
 
-def mark_reposts(store: Store) -> DataFrame:
-    """Fill `duplicate_confidence` of the jobs whose description repeats an earlier one."""
+def mark_reposts(store: Store, as_of: datetime | None = None) -> DataFrame:
+    """Fill `original_job_id` and `duplicate_confidence` of the jobs whose description repeats an earlier one."""
     with store.transaction() as transaction:
-        found = reposts.find_reposts(transaction.read(JOBS), transaction.read(RAW_JOBS))
-        return transaction.update(JOBS, found, ["duplicate_confidence"])
+        found = _find_reposts(transaction)
+        _fill(transaction, _originals(transaction), _LINK_COLUMNS, as_of)
+    return found
 
 
-def read_requirements(store: Store, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
-    """Fill each job's visa sponsorship, time zone and its required and preferred skills, known or in `rubric`."""
-    skills = (*requirements.KNOWN_SKILLS, *all_skills(rubric))
-    stored = ["required_skills", "preferred_skills", "visa_sponsorship", "timezone_requirement"]
+def _group_vacancies(transaction: Transaction) -> DataFrame:
+    reposted = transaction.read(schemas.REPOST_LINKS).drop("duplicate_confidence")
+    links = transaction.read(schemas.CLUSTER_LINKS).union(reposted)
+    return transaction.replace(schemas.VACANCIES, duplicates.vacancies(transaction.read(JOBS), links))
+
+
+def group_vacancies(store: Store) -> DataFrame:
+    """Join the stored clusters and reposts into vacancies."""
     with store.transaction() as transaction:
-        described = scoring.with_description_spread(transaction.read(JOBS), transaction.read(RAW_JOBS))
-        found = requirements.with_requirements(described, skills).select(
-            "job_hash", *stored, "visa_stance", "residence_requirement", "timezone_basis"
-        )
-        return transaction.update(JOBS, found, stored)
+        return _group_vacancies(transaction)
+
+
+def vetted_jobs(snapshot: Snapshot) -> DataFrame:
+    """The jobs worth browsing, less the scams and repeated listings that enrichment has found so far."""
+    return marts.vetted_jobs(*map(snapshot.read, (JOBS, schemas.REVIEWS, schemas.VACANCIES)))
+
+
+def _known_skills(rubric: Rubric) -> tuple[str, ...]:
+    return (*requirements.KNOWN_SKILLS, *all_skills(rubric))
+
+
+def _requirements(snapshot: Snapshot, rubric: Rubric, adverts: DataFrame | None) -> DataFrame:
+    described = scoring.with_description_spread(snapshot.read(JOBS).select("job_hash"), snapshot.read(RAW_JOBS))
+    if adverts is not None:
+        full_texts = adverts.filter(strip(F.col("description")) != "").selectExpr("job_hash", "description AS advert")
+        described = described.join(full_texts, "job_hash", "left")
+        described = described.withColumn("description", F.coalesce("advert", "description"))
+    found = requirements.with_requirements(described, _known_skills(rubric))
+    return found.select("job_hash", *_REQUIREMENT_COLUMNS, "visa_stance", "residence_requirement")
 
 
-def match_resume(store: Store, profile: Rubric) -> DataFrame:
+def read_requirements(
+    store: Store, rubric: Rubric = DEFAULT_RUBRIC, adverts: DataFrame | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Fill each job's visa sponsorship, time zone and its required and preferred skills, known or in `rubric`.
+
+    They are read from the job's full advert or, if `adverts` has no text for it, from the feed's description.
+    """
+    with store.transaction() as transaction:
+        found = materialize(_requirements(transaction, rubric, adverts))
+        _fill(transaction, found, _REQUIREMENT_COLUMNS, as_of)
+    return found
+
+
+def match_resume(store: Store, profile: Rubric, as_of: datetime | None = None) -> DataFrame:
     """Fill `resume_match_score` for a user whose skills are the roles of `profile`."""
     with store.transaction() as transaction:
-        matches = resume.resume_matches(transaction.read(JOBS), transaction.read(RAW_JOBS), profile)
-        return transaction.update(JOBS, matches, ["resume_match_score"])
+        matches = materialize(resume.resume_matches(transaction.read(JOBS), transaction.read(RAW_JOBS), profile))
+        _fill(transaction, matches, ["resume_match_score"], as_of)
+    return matches
+
+
+def _find_signals(transaction: Transaction, trust_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the markers and the companies with their flags. Returns each job's signals, and the companies."""
+    jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
+    markers = transaction.replace(SCAM_MARKERS, scam_signals.discover(jobs, raw_jobs, trust_records))
+    signals = materialize(scam_signals.job_signals(jobs, raw_jobs, markers))
+    flagged = companies.company_dimension(jobs).join(scam_signals.employer_flags(signals), "company_name")
+    return signals, _write_companies(transaction, flagged)
+
+
+def with_scam_flags(jobs: DataFrame, stored_companies: DataFrame) -> DataFrame:
+    """Add the `scam_flags` of each job's company; none if it has no company."""
+    flags = stored_companies.select(F.col("name").alias("company_name"), "scam_flags")
+    flagged = lookup(jobs, flags, ["company_name"], "left")
+    return flagged.withColumn("scam_flags", F.coalesce("scam_flags", string_array(())))
 
 
-def flag_scams(trust_records: DataFrame, store: Store) -> DataFrame:
+def flag_scams(trust_records: DataFrame, store: Store, as_of: datetime | None = None) -> DataFrame:
     """Store the markers, fill each job's `scam_signals` and each company's `scam_flags`, and return both per job."""
     with store.transaction() as transaction:
-        jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
-        markers = transaction.replace(SCAM_MARKERS, scam_signals.discover(jobs, raw_jobs, trust_records))
-        signals = transaction.update(JOBS, scam_signals.job_signals(jobs, raw_jobs, markers), ["scam_signals"])
-        flagged = companies.company_dimension(jobs).join(scam_signals.employer_flags(signals), "company_name")
-        flags = _write_companies(transaction, flagged).select("company_name", "scam_flags")
-    per_job = lookup(signals, flags, ["company_name"], "left")
-    return per_job.withColumn("scam_flags", F.coalesce("scam_flags", string_array(())))
+        signals, _ = _find_signals(transaction, trust_records)
+        _fill(transaction, signals, ["scam_signals"], as_of)
+        return with_scam_flags(signals, transaction.read(COMPANIES))
 
 
 def _report_quality(transaction: Transaction, model: Table, quality: dict) -> None:
@@ -99,24 +180,36 @@ def _with_own_raw_rows(snapshot: Snapshot, recent_jobs: DataFrame) -> tuple[Data
     return jobs, snapshot.read(RAW_JOBS, prefilter(jobs, "job_hash"))
 
 
-def train_trust(trust_records: DataFrame, store: Store) -> DataFrame:
+def _rate_trust(transaction: Transaction, trust_records: DataFrame) -> DataFrame:
+    """Store the reviews and the model, and rate all jobs. A model of the same examples is kept, so scores stay put."""
+    labelled = features.with_label(transaction.read(JOBS), trust_records)
+    terms = materialize(trust.job_terms(labelled, transaction.read(RAW_JOBS), "label"))
+    digest = trust.examples_digest(terms)
+    if transaction.marks.get(_TRUST_EXAMPLES) != digest:
+        transaction.replace(TRUST_MODEL, trust.train(terms))
+        transaction.marks[_TRUST_EXAMPLES] = digest
+    rated = materialize(trust.rate(terms, transaction.read(TRUST_MODEL)))
+    transaction.replace(schemas.REVIEWS, rated.select(*schemas.REVIEWS.columns).dropna())
+    _report_quality(transaction, TRUST_MODEL, trust.held_out_quality(rated))
+    return rated.select("job_hash", "label", features.is_held_out().alias("held_out"), *_TRUST_COLUMNS)
+
+
+def train_trust(trust_records: DataFrame, store: Store, as_of: datetime | None = None) -> DataFrame:
     """Learn from the verdicts, fill every job's trust columns, and save the model with its held-out quality."""
     with store.transaction() as transaction:
-        labelled = features.with_label(transaction.read(JOBS), trust_records)
-        terms = materialize(trust.job_terms(labelled, transaction.read(RAW_JOBS), "label"))
-        weights = transaction.replace(TRUST_MODEL, trust.train(terms))
-        rated = trust.rate(terms, weights).withColumn("held_out", features.is_held_out())
-        written = transaction.update(JOBS, rated, _TRUST_COLUMNS)
-        _report_quality(transaction, TRUST_MODEL, trust.held_out_quality(written))
-    return written.select("job_hash", "label", "held_out", *_TRUST_COLUMNS)
+        rated = _rate_trust(transaction, trust_records)
+        _fill(transaction, rated, _TRUST_COLUMNS, as_of)
+    return rated
 
 
-def apply_trust(store: Store) -> DataFrame:
+def apply_trust(store: Store, as_of: datetime | None = None) -> DataFrame:
     """Fill the trust columns of the jobs that have none yet, with the saved model."""
     with store.transaction() as transaction:
         unrated = transaction.read(JOBS).filter(F.col("trust_classification").isNull())
         terms = trust.job_terms(*_with_own_raw_rows(transaction, unrated))
-        return transaction.update(JOBS, trust.rate(terms, _saved_weights(transaction, TRUST_MODEL)), _TRUST_COLUMNS)
+        rated = materialize(trust.rate(terms, _saved_weights(transaction, TRUST_MODEL)))
+        _fill(transaction, rated, _TRUST_COLUMNS, as_of)
+    return rated
 
 
 def train_pay(store: Store) -> DataFrame:
@@ -135,3 +228,37 @@ def apply_pay(store: Store) -> DataFrame:
         new_jobs = transaction.read(JOBS).join(transaction.read(PAY_ESTIMATES), "job_hash", "left_anti")
         terms = pay.job_terms(*_with_own_raw_rows(transaction, new_jobs))
         return transaction.append(PAY_ESTIMATES, pay.estimate(terms, _saved_weights(transaction, PAY_MODEL)))
+
+
+def enrich_all(
+    store: Store,
+    own_resume: DataFrame,
+    as_of: datetime,
+    trust_records: DataFrame,
+    adverts: DataFrame | None = None,
+    rubric: Rubric = DEFAULT_RUBRIC,
+) -> None:
+    """Fill the company, duplicate, requirement, trust and match columns in one write of the jobs and one commit.
+
+    `own_resume` has one row with a `resume_text`; with none, every match score is 0. Run again on the
+    same input, this changes no job.
+    """
+    with store.transaction() as transaction:
+        jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
+        _find_clusters(transaction)
+        _find_reposts(transaction)
+        _group_vacancies(transaction)
+        signals, dimension = _find_signals(transaction, trust_records)
+        profile = resume.profile_of(own_resume, _known_skills(rubric))
+        filled = {
+            ("company_id",): companies.with_company_id(jobs, dimension),
+            _LINK_COLUMNS: _originals(transaction),
+            _REQUIREMENT_COLUMNS: materialize(_requirements(transaction, rubric, adverts)),
+            _TRUST_COLUMNS: _rate_trust(transaction, trust_records),
+            ("scam_signals",): signals,
+            ("resume_match_score",): resume.resume_matches(jobs, raw_jobs, profile),
+        }
+        values = jobs.select("job_hash")
+        for columns, found in filled.items():
+            values = values.join(found.select("job_hash", *columns), "job_hash")
+        _fill(transaction, values, values.columns[1:], as_of)

@@ -48,10 +48,15 @@ def snapshot_trends(store: Store, snapshot_date: date, rubric: Rubric = DEFAULT_
 
 
 def log_runs(postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """Store what each run of `postings` brings to the raw table as it stands, so call this before loading them."""
+    """Store a preview of what each run of `postings` would bring to the raw table, and return the whole log.
+
+    A preview replaces an earlier one. A run that has been loaded keeps the row its load wrote.
+    """
     with store.transaction() as transaction:
-        logs = funnel.run_logs(postings, transaction.read(RAW_JOBS), search.titles)
-        return transaction.upsert(schemas.RUN_LOGS, logs)
+        logged = transaction.read(schemas.RUN_LOGS)
+        previews = funnel.run_logs(postings, transaction.read(RAW_JOBS), search.titles)
+        transaction.upsert(schemas.RUN_LOGS, previews.join(logged.filter("is_loaded"), "run_at", "left_anti"))
+        return transaction.read(schemas.RUN_LOGS)
 
 
 def record_versions(postings: DataFrame, store: Store) -> DataFrame:

@@ -1,26 +1,29 @@
 """Load, clean and score: the three steps that every way of ingesting postings is made of.
 
 Each step finds its work from marks in the tables alone, so running it again, or after a stop, is
-harmless. Its counts are taken from what it wrote, so retried tasks cannot inflate them.
+harmless. It looks for them only in what was written since it last ran, so it costs what the batch
+costs. Its counts are taken from what it wrote, so retried tasks cannot inflate them.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.operators import cleaning, loading, scoring, scrapers
+from postingflow.operators import cleaning, funnel, loading, scoring, scrapers
 from postingflow.operators.skew import Prefilter, prefilter, unfiltered
-from postingflow.rules import DEFAULT_RUBRIC, DEFAULT_SEARCH, Rubric, Search
-from postingflow.schemas import JOBS, RAW_JOBS
+from postingflow.rules import DEFAULT_RUBRIC, DEFAULT_SEARCH, UNSCORED, Rubric, Search
+from postingflow.schemas import JOBS, RAW_JOBS, RUN_LOGS
 from postingflow.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
-# The mark that names the raw table's newest folder at the end of the last cleaning.
-_CLEANED_THROUGH = "raw_jobs_cleaned_through"
+# Marks of the first write to each table that may have left a row waiting.
+_UNCLEANED_SINCE = "raw_jobs_uncleaned_since"
+_UNSCORED_SINCE = "jobs_unscored_since"
 
 
 class Outcome(NamedTuple):
@@ -30,10 +33,13 @@ class Outcome(NamedTuple):
     counts: dict[str, int]
 
 
+def _from_micros(micros: int | None) -> datetime | None:
+    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+
+
 def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     """A timestamp aggregate as a UTC datetime, without passing through the machine's local time."""
-    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
-    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    return _from_micros(rows.agg(F.unix_micros(aggregate)).first()[0])
 
 
 def _report(transaction: Transaction, step: str, counts: dict[str, int]) -> dict[str, int]:
@@ -49,54 +55,75 @@ def load(transaction: Transaction, postings: DataFrame, narrow: Prefilter = unfi
     `narrow` may drop stored rows whose hash is not among the postings.
     """
     changes = loading.raw_changes(postings, transaction.read(RAW_JOBS, narrow))
-    numbered = loading.with_new_ids(changes, transaction.read(RAW_JOBS))
-    written = transaction.merge(RAW_JOBS, numbered, ["scraped_at", "is_processed"])
+    numbered = loading.with_new_ids(changes, transaction.read(RAW_JOBS), [F.desc("is_new"), "first_seq"])
+    written = transaction.merge(RAW_JOBS, numbered.drop("first_seq"), ["scraped_at", "is_processed"])
     counts = written.agg(*loading.change_counts()).first().asDict()
     return Outcome(written.filter(F.col("is_new").isNotNull()), _report(transaction, "load", counts))
 
 
-def _add_jobs(transaction: Transaction, payloads: DataFrame, added: DataFrame, rubric: Rubric | None) -> None:
-    """Append a job per `added` hash. Its columns are derived before the join, so no description is shuffled."""
-    jobs = cleaning.as_jobs(payloads.filter(cleaning.is_admissible(F.col("location"))))
+def log_load(
+    transaction: Transaction, postings: DataFrame, loaded: Outcome, titles: Sequence[str], whole_runs: bool
+) -> None:
+    """Enter a load of `postings` in the run log, so that both are committed together.
+
+    With `whole_runs`, postings that an earlier load brought come again and are not counted twice.
+    """
+    logged = transaction.read(RUN_LOGS)
+    earlier = funnel.logged_outcomes(logged.filter("is_loaded"))
+    earlier = earlier.filter("is_first") if whole_runs else earlier
+    new_rows = loaded.rows.filter("is_new").select(F.col("first_run").alias("run_at"), funnel.location_reason())
+    outcomes = funnel.run_outcomes(postings, new_rows, titles).union(earlier)
+    logs = funnel.as_run_logs(outcomes).withColumn("is_loaded", F.lit(True)).unionByName(logged.filter("NOT is_loaded"))
+    transaction.replace(RUN_LOGS, funnel.preferring_loaded(logs))
+
+
+def _near(keys: DataFrame, count: int | None = None) -> Prefilter:
+    """A filter that keeps the hashes in `keys` and hardly any other. Their number decides only how it runs."""
+    return prefilter(keys, "job_hash", count, otherwise=lambda rows: rows.join(keys, "job_hash", "left_semi"))
+
+
+def _add_jobs(transaction: Transaction, raw_rows: DataFrame, added: DataFrame, rubric: Rubric | None) -> None:
+    """Append a job per `added` hash. The join comes first, so that no other description is parsed."""
+    numbered = loading.with_new_ids(added, transaction.read(JOBS), ["created_at", "id"])
+    jobs = cleaning.as_jobs(raw_rows.join(numbered.withColumnRenamed("id", "job_id"), "job_hash"))
     if rubric is not None:
         jobs = scoring.with_scores(jobs, rubric).withColumn("ranking_score", F.col("total"))
-    declared = jobs.select([name for name in jobs.columns if name in JOBS.columns])
-    new_jobs = declared.join(added, "job_hash").withColumn("updated_at", F.col("created_at"))
-    transaction.append(JOBS, loading.with_new_ids(new_jobs, transaction.read(JOBS)))
+    jobs = jobs.withColumns({"id": F.col("job_id"), "updated_at": F.col("created_at")})
+    all_were_scored = transaction.marks.get(_UNSCORED_SINCE, 0) > transaction.last_write(JOBS)
+    transaction.append(JOBS, jobs.select([name for name in jobs.columns if name in JOBS.columns]))
+    if all_were_scored and rubric is not None:
+        transaction.marks[_UNSCORED_SINCE] = transaction.last_write(JOBS) + 1
 
 
 def clean(
-    transaction: Transaction,
-    as_of: datetime,
-    rubric: Rubric | None = None,
-    arrivals: DataFrame | None = None,
-    narrow: Prefilter = unfiltered,
+    transaction: Transaction, as_of: datetime, rubric: Rubric | None = None, arrivals: DataFrame | None = None
 ) -> Outcome:
-    """Mark the waiting raw rows and append the accepted ones to the jobs. The rows returned hold each `outcome`.
+    """Mark all waiting raw rows and append the accepted ones to the jobs. The rows returned hold each `outcome`.
 
     With a `rubric`, new jobs are scored while their description is at hand, which saves the score
     step from reading it again. `arrivals` may give each hash its own `created_at` and `scraped_at`.
-    `narrow` may drop hashes that are known not to be waiting.
     """
-    triaged = cleaning.triage(transaction.read(RAW_JOBS, narrow), transaction.read(JOBS, narrow))
+    waiting = transaction.keys_where(RAW_JOBS, "is_processed", False, transaction.marks.get(_UNCLEANED_SINCE, 0))
+    near = (lambda rows: rows.limit(0)) if waiting is None else _near(waiting)
+    triaged = cleaning.triage(transaction.read(RAW_JOBS, near), transaction.read(JOBS, near))
     verdicts = transaction.update(
         RAW_JOBS, triaged.select("job_hash", "id", "scraped_at", "outcome", "is_processed"), ["is_processed"]
     )
-    transaction.marks[_CLEANED_THROUGH] = transaction.folders(RAW_JOBS)[-1]
+    # This write names the rows in error, which keep waiting.
+    transaction.marks[_UNCLEANED_SINCE] = transaction.last_write(RAW_JOBS)
 
     is_added = F.col("outcome") == "added"
-    first_added = F.min(F.when(is_added, F.col("id"))).alias("lowest_id")
-    counts = verdicts.agg(*cleaning.outcome_counts(), first_added).first().asDict()
-    lowest_id = counts.pop("lowest_id")
+    id_span = F.array(*(extreme(F.when(is_added, F.col("id"))) for extreme in (F.min, F.max))).alias("id_span")
+    counts = verdicts.agg(*cleaning.outcome_counts(), id_span).first().asDict()
+    lowest_id, highest_id = counts.pop("id_span")
     counts["scored"] = 0 if rubric is None else counts["added"]
     if counts["added"]:
-        added = verdicts.filter(is_added).select("job_hash", "scraped_at", F.lit(as_of).alias("created_at"))
-        raw_jobs = transaction.read(RAW_JOBS, prefilter(added, "job_hash", counts["added"]))
+        added = verdicts.filter(is_added).select("job_hash", "id", "scraped_at", F.lit(as_of).alias("created_at"))
+        payloads = transaction.read(RAW_JOBS, prefilter(added, "job_hash", counts["added"]))
+        payloads = payloads.filter(loading.among_ids(added, counts["added"], lowest_id, highest_id))
         if arrivals is not None:
-            added = arrivals.join(added, "job_hash", "left_semi")
-        # Ids rise with every load, so this bound lets the scan skip the files of all earlier ones.
-        payloads = raw_jobs.filter(F.col("id") >= lowest_id).drop("scraped_at", "is_processed")
-        _add_jobs(transaction, payloads, added, rubric)
+            added = added.select("job_hash", "id").join(arrivals, "job_hash")
+        _add_jobs(transaction, payloads.drop("scraped_at", "is_processed"), added, rubric)
     return Outcome(verdicts.select("job_hash", "outcome"), _report(transaction, "clean", counts))
 
 
@@ -104,15 +131,18 @@ def score(
     transaction: Transaction, as_of: datetime, rubric: Rubric = DEFAULT_RUBRIC, raw_jobs: DataFrame | None = None
 ) -> Outcome:
     """Score the jobs whose stored score is exactly 0, from the descriptions in `raw_jobs` or else in the store."""
-    waiting = scoring.unscored(transaction.read(JOBS))
-    count = waiting.count()
-    scored = waiting.limit(0)
+    waiting = transaction.keys_where(JOBS, "ranking_score", UNSCORED, transaction.marks.get(_UNSCORED_SINCE, 0))
+    count = 0 if waiting is None else waiting.count()
+    scored = transaction.spark.range(0).select(F.lit("").alias("job_hash"))
     if count:
-        texts = prefilter(waiting, "job_hash", count)(transaction.read(RAW_JOBS) if raw_jobs is None else raw_jobs)
-        scores = scoring.with_scores(scoring.with_description(waiting, texts), rubric).select(
+        near = _near(waiting, count)
+        jobs = scoring.unscored(transaction.read(JOBS, near))
+        texts = near(transaction.read(RAW_JOBS) if raw_jobs is None else raw_jobs)
+        scores = scoring.with_scores(scoring.with_description(jobs, texts), rubric).select(
             "job_hash", F.col("total").alias("ranking_score"), F.lit(as_of).alias("updated_at")
         )
         scored = transaction.update(JOBS, scores, ["ranking_score", "updated_at"])
+    transaction.marks[_UNSCORED_SINCE] = transaction.last_write(JOBS) + 1
     return Outcome(scored.select("job_hash"), _report(transaction, "score", {"scored": count}))
 
 
@@ -126,17 +156,15 @@ def combined(cleaned: Outcome, scored: Outcome) -> Outcome:
 
 
 def ingest(transaction: Transaction, postings: DataFrame, search: Search = DEFAULT_SEARCH) -> dict[str, int]:
-    """Load, clean and score the relevant postings as one run, whose clock is their newest `run_at`.
+    """Load, log, clean and score the relevant postings as one batch, whose clock is their newest `run_at`.
 
-    A small batch shuffles only the stored keys that it sights, unless older work is still waiting.
+    A small batch shuffles only the stored keys that it sights or that are waiting.
     """
-    as_of = instant(postings, F.max("run_at"))
-    if as_of is None:
+    newest, count = postings.agg(F.unix_micros(F.max("run_at")), F.count("*")).first()
+    if newest is None:
         return {}
-    was_cleaned = transaction.folders(RAW_JOBS)[-1:] == [transaction.marks.get(_CLEANED_THROUGH)]
-    sightings = scrapers.relevant(postings, search.titles)
-    narrow = prefilter(loading.valid_sightings(sightings), "job_hash", postings.count()) if was_cleaned else unfiltered
-
-    loaded = load(transaction, sightings, narrow)
-    cleaned = clean(transaction, as_of, search.rubric, narrow=narrow)
+    as_of, sightings = _from_micros(newest), scrapers.relevant(postings, search.titles)
+    loaded = load(transaction, sightings, prefilter(loading.valid_sightings(sightings), "job_hash", count))
+    log_load(transaction, postings, loaded, search.titles, whole_runs=False)
+    cleaned = clean(transaction, as_of, search.rubric)
     return loaded.counts | combined(cleaned, score(transaction, as_of, search.rubric)).counts

@@ -27,9 +27,9 @@ def verified_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checked board with a target role, candidate or not, and its job counts per weekly run."""
+    """The checked boards with a target role, candidate or not: by weekly run, most such roles first, then by slug."""
     counted = boards.counted_checks(read_table(spark, data_dir, BOARD_CHECKS))
-    return boards.relevant_boards(boards.deciding_checks(counted))
+    return boards.relevant_boards(boards.deciding_checks(counted)).orderBy("run_at", F.desc("matching_jobs"), "slug")
 
 
 def refresh_companies(spark: SparkSession, data_dir: str) -> DataFrame:

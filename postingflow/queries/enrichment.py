@@ -1,19 +1,21 @@
 """Job attributes that are read from descriptions or learned. SQL cannot state these; they are tested by accuracy."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postingflow.learning.scam_signals import discover
-from postingflow.operators import marts
 from postingflow.plans import enrichment
-from postingflow.queries.inputs import jobs_and_raw_jobs, trial_store
-from postingflow.schemas import JOBS, RAW_JOBS, ROLE_RUBRICS, TRUST_RECORDS
+from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_store
+from postingflow.schemas import COMPANIES, JOB_ADVERTS, JOBS, RAW_JOBS, RESUMES, ROLE_RUBRICS, TRUST_RECORDS
 from postingflow.sources.rubrics import load_rubric
-from postingflow.sources.tables import read_table
+from postingflow.sources.tables import read_optional_table, read_table
 
 
 def job_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's required and preferred skills, stance on visas, and residence and time zone limits."""
-    return enrichment.read_requirements(trial_store(spark, data_dir, RAW_JOBS, JOBS))
+    adverts = read_optional_table(spark, data_dir, JOB_ADVERTS)
+    return enrichment.read_requirements(trial_store(spark, data_dir, RAW_JOBS, JOBS), adverts=adverts)
 
 
 def trust_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +47,28 @@ def resume_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vetted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs worth browsing, best first, once suspected scams and repeated listings are taken out."""
+    """The jobs worth browsing, best first, once known or suspected scams, duplicates and reposts are taken out."""
     store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
     enrichment.link_duplicates(store)
+    enrichment.mark_reposts(store)
+    enrichment.group_vacancies(store)
     enrichment.train_trust(read_table(spark, data_dir, TRUST_RECORDS), store)
-    return marts.vetted_jobs(store.read(JOBS))
+    return enrichment.vetted_jobs(store.snapshot())
+
+
+def enrich_store(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every job as stored after the whole enrichment job, matched against the résumé with the lowest id."""
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    enrichment.enrich_all(
+        store,
+        read_table(spark, data_dir, RESUMES).orderBy("resume_id").limit(1),
+        as_of,
+        read_table(spark, data_dir, TRUST_RECORDS),
+        read_optional_table(spark, data_dir, JOB_ADVERTS),
+        load_rubric(read_table(spark, data_dir, ROLE_RUBRICS)),
+    )
+    return enrichment.with_scam_flags(store.read(JOBS), store.read(COMPANIES)).select(
+        "job_hash", "id", "company_id", "original_job_id", "duplicate_confidence", "required_skills",
+        "preferred_skills", "visa_sponsorship", "timezone_requirement", "trust_score", "trust_classification",
+        "scam_signals", "scam_flags", "resume_match_score", "ranking_score", "created_at", "updated_at",
+    )

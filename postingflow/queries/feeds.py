@@ -40,23 +40,23 @@ def posted_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_greenhouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postings of employer boards in the common columns."""
-    return landed_once(feeds.parse_greenhouse(_pages(spark, data_dir))).select(*_BOARD_COLUMNS)
+    return landed_once(feeds.parse(_pages(spark, data_dir), "greenhouse")).select(*_BOARD_COLUMNS)
 
 
 def normalize_himalayas(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postings of the remote job board in the common columns."""
-    postings = landed_once(feeds.parse_himalayas(_pages(spark, data_dir)))
+    postings = landed_once(feeds.parse(_pages(spark, data_dir), "himalayas"))
     return postings.select(*_PLACE, *_TEXT_COLUMNS, "employment_type", "posted_at", "is_remote")
 
 
 def normalize_remotive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All postings of the category feed's followed categories in the common columns."""
-    return landed_once(feeds.parse_remotive(_pages(spark, data_dir))).select(*_CATEGORY_COLUMNS)
+    """All postings of the category feed, whatever their category, in the common columns."""
+    return landed_once(feeds.parse(_pages(spark, data_dir), "remotive")).select(*_CATEGORY_COLUMNS)
 
 
 def normalize_wfhng(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postings of the regional board in the common columns."""
-    postings = landed_once(feeds.parse_wfhng(_pages(spark, data_dir)))
+    postings = landed_once(feeds.parse(_pages(spark, data_dir), "wfhng"))
     return postings.select(*_PLACE, *_TEXT_COLUMNS, "posted_at", "is_remote")
 
 
@@ -68,7 +68,7 @@ def watched_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every board posting with the description from its detail response, or null."""
-    postings = landed_once(feeds.parse_greenhouse(_pages(spark, data_dir)))
+    postings = landed_once(feeds.parse(_pages(spark, data_dir), "greenhouse"))
     detailed = scrapers.attach_details(postings, read_table(spark, data_dir, JOB_DETAILS))
     return detailed.select(*_PLACE, "feed_key", "job_id", "title", "description")
 
@@ -76,7 +76,7 @@ def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each url of the paged feeds first shows in a run, and how often it shows in all."""
     pages = _pages(spark, data_dir)
-    postings = feeds.parse_himalayas(pages).unionByName(feeds.parse_wfhng(pages), allowMissingColumns=True)
+    postings = feeds.parse(pages, "himalayas").unionByName(feeds.parse(pages, "wfhng"), allowMissingColumns=True)
     return scrapers.first_per_url(postings.select("run_at", "source", "url", "page_seq", "position", "title"))
 
 

@@ -168,7 +168,7 @@ NORMALIZE_HIMALAYAS = f"""
     FROM {HIMALAYAS_POSTINGS}"""
 
 NORMALIZE_REMOTIVE = f"""
-    SELECT page_seq, position, run_at, feed_key, {_TEXT_COLUMNS}, posted_at, is_remote FROM {REMOTIVE_POSTINGS}"""
+    SELECT page_seq, position, run_at, feed_key, {_TEXT_COLUMNS}, posted_at, is_remote FROM {_ALL_CATEGORIES}"""
 
 NORMALIZE_WFHNG = f"SELECT page_seq, position, run_at, {_TEXT_COLUMNS}, posted_at, is_remote FROM {WFHNG_POSTINGS}"
 
@@ -192,7 +192,9 @@ SCRAPE_PAGED_FEEDS = f"""
         posted_at, copies
     FROM {_SCRAPED_PAGES}"""
 
-SCRAPE_REMOTIVE = f"SELECT * FROM ({NORMALIZE_REMOTIVE}) WHERE {sql.RELEVANT}"
+SCRAPE_REMOTIVE = f"""
+    SELECT page_seq, position, run_at, feed_key, {_TEXT_COLUMNS}, posted_at, is_remote
+    FROM {REMOTIVE_POSTINGS} WHERE {sql.RELEVANT}"""
 
 UNION_FEEDS = f"""
     SELECT page_seq, position, run_at, source, {_TEXT_COLUMNS}, posted_at, employment_type, is_remote,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postingflow.functions import points
 from postingflow.operators import marts, scoring, upkeep
 from postingflow.operators.skew import lookup
-from postingflow.plans import daily, maintenance
+from postingflow.plans import maintenance, models
 from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_store
 from postingflow.schemas import ENRICHED_JOB_COLUMNS, JOBS, POSTINGS, RAW_JOBS, ROLE_RUBRICS
 from postingflow.sources.rubrics import load_rubric
@@ -20,14 +20,14 @@ DEFAULT_EXPIRY_CHECK = datetime(2026, 9, 15, tzinfo=UTC)
 def stg_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: active jobs with their reporting columns."""
     jobs = read_table(spark, data_dir, JOBS)
-    daily.publish_views(jobs)
+    models.publish_views(jobs)
     return marts.staged_jobs(jobs)
 
 
 def fct_active_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart view: active jobs that score at least 45, best first."""
     jobs = read_table(spark, data_dir, JOBS)
-    daily.publish_views(jobs)
+    models.publish_views(jobs)
     return marts.jobs_worth_browsing(jobs)
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow import schemas
-from postingflow.operators.marts import REPORTING_COLUMNS
 from postingflow.queries.inputs import trial_store
-from postingflow.schemas import BOARD_CHECKS, FEED_PAGES, JOB_DETAILS, JOBS, POSTINGS, RAW_JOBS
+from postingflow.schemas import BOARD_CHECKS, FEED_PAGES, JOB_DETAILS, JOBS, POSTINGS, RAW_JOBS, REPORTING_COLUMNS
 from postingflow.sources.tables import read_table, stream_table
 from postingflow.streaming import postings, responses
 

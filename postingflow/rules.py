@@ -4,7 +4,8 @@ Every phrase is a literal substring of lower-cased text. There are no word bound
 trailing spaces count.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 # Titles worth collecting at all.
 TARGET_TITLES = (
@@ -154,5 +155,12 @@ class Search:
     audiences: tuple[Audience, ...] = DEFAULT_AUDIENCES
     min_score: float = MATCH_SCORE
 
+    def addressed_to(self, recipients: Mapping[str, str]) -> "Search":
+        """This search with other recipients for the named audiences."""
+        if unknown := recipients.keys() - {audience.name for audience in self.audiences}:
+            raise ValueError(f"no such audience: {', '.join(sorted(unknown))}")
+        addressed = (replace(each, recipient=recipients.get(each.name, each.recipient)) for each in self.audiences)
+        return replace(self, audiences=tuple(addressed))
+
 
 DEFAULT_SEARCH = Search()

@@ -85,6 +85,10 @@ ROLE_RUBRICS = Table(
     key=("role_name",),
 )
 
+JOB_ADVERTS = Table("job_adverts", dict(job_hash="string", id="bigint", description="string"), key=("job_hash",))
+
+RESUMES = Table("resumes", dict(resume_id="bigint", resume_text="string"), key=("resume_id",))
+
 # Stored tables.
 
 RAW_JOBS = Table(
@@ -123,6 +127,24 @@ JOBS = Table(
     ),
 )
 
+# What reports show of a job.
+REPORTING_COLUMNS = (
+    "job_hash", "title", "company_name", "location", "experience_level", "source", "url", "salary_min", "salary_max",
+    "salary_currency", "ranking_score", "beginner_friendly", "is_remote", "posted_at", "created_at",
+)
+
+STG_JOBS = Table("stg_jobs", {name: JOBS.columns[name] for name in ("id", *REPORTING_COLUMNS)}, key=("job_hash",))
+
+# The evidence behind `original_job_id`, and the vacancies that both kinds of link make together.
+CLUSTER_LINKS = Table("cluster_links", dict(job_hash="string", original_job_id="bigint"), key=("job_hash",))
+
+REPOST_LINKS = Table("repost_links", dict(**CLUSTER_LINKS.columns, duplicate_confidence="double"), key=("job_hash",))
+
+VACANCIES = Table("vacancies", dict(id="bigint", vacancy="bigint"), key=("id",))
+
+# Each reviewed job's latest verdict.
+REVIEWS = Table("reviews", dict(job_hash="string", label="string"), key=("job_hash",))
+
 COMPANIES = Table(
     "companies",
     dict(
@@ -150,9 +172,10 @@ RUN_LOGS = Table(
     "run_logs",
     dict(
         run_at="timestamp", rows_scraped="bigint", rows_loaded="bigint", rows_deduplicated="bigint",
-        rows_rejected="bigint", rejection_reasons="map<string,bigint>",
+        rows_rejected="bigint", rejection_reasons="map<string,bigint>", is_loaded="boolean",
     ),
     key=("run_at",),
+    defaults=dict(is_loaded=False),
 )
 
 TREND_SNAPSHOTS = Table(
@@ -203,9 +226,9 @@ SCAM_MARKERS = Table(
     key=("kind", "signal"),
 )
 
-TRUST_MODEL = Table("trust_model", dict(term="string", weight="double"), key=("term",))
+TRUST_MODEL = Table("trust_model", dict(bucket="int", weight="double"), key=("bucket",))
 
-PAY_MODEL = Table("pay_model", TRUST_MODEL.columns, key=("term",))
+PAY_MODEL = Table("pay_model", TRUST_MODEL.columns, key=("bucket",))
 
 PAY_ESTIMATES = Table(
     "pay_estimates",
@@ -300,6 +323,6 @@ STORED_TABLES = {
         TREND_SNAPSHOTS, DASHBOARD_PANELS, DASHBOARD_CARDS, POSTING_VERSIONS, DAILY_SKETCHES, SCAM_MARKERS,
         TRUST_MODEL, PAY_MODEL, PAY_ESTIMATES, SEEN_PAGES, QUARANTINED_PAGES, FEED_POSTINGS, BOARD_POSTINGS,
         BOARD_DETAILS, DETAILED_POSTINGS, JUDGED_POSTINGS, ALERT_OUTBOX, SOURCE_VOLUME, LISTING_SPELLS, BOARD_RUNS,
-        BOARD_STATUS,
+        BOARD_STATUS, STG_JOBS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, REVIEWS,
     )
 }

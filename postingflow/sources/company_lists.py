@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingflow.functions.columns import with_column_once
 from postingflow.functions.payloads import string_value
+from postingflow.operators.skew import lookup
 from postingflow.schemas import Table
 
+MOST_ARRAY_BYTES = 64 << 20
+
 
 def write_list(entries: DataFrame, path: str) -> None:
     """Write the entries that have a slug to a new folder, one JSON object per line."""
@@ -16,18 +20,19 @@ def read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a list in the schema of `table`.
 
     Each file may hold one entry per line or one JSON array, and an entry may be an object or a
-    bare slug. Only array files are read whole; the others are split across tasks as usual.
-    Entries without a slug are left out, but broken JSON is an error rather than a shorter list.
+    bare slug. An array cannot be split across tasks, so a file of over `MOST_ARRAY_BYTES` must have
+    lines. Entries without a slug are left out, but broken JSON is an error rather than a shorter list.
     """
-    lines = spark.read.text(path)
-    text, file = F.col("value"), F.col("_metadata.file_path")
-    array_files = [name for (name,) in lines.filter(text.rlike(r"^\s*\[")).select(file).distinct().collect()]
-
-    unless_blank = F.when(text.rlike(r"\S"), text)
-    entries = lines.filter(~file.isin(array_files)).select(F.parse_json(unless_blank).alias("entry"))
-    if array_files:
-        arrays = spark.read.text(path, wholetext=True).filter(file.isin(array_files))
-        entries = entries.union(arrays.select(F.explode(F.from_json(text, "array<variant>", {"mode": "FAILFAST"}))))
+    text, file = F.col("value"), F.col("_metadata.file_path").alias("file")
+    opens_array = text.rlike(r"\A\s*+\[")
+    small_files = spark.read.text(path, wholetext=True).filter(F.col("_metadata.file_size") <= MOST_ARRAY_BYTES)
+    arrays = small_files.select(text, file).filter(opens_array)
+    lines = lookup(spark.read.text(path).select(text, file), arrays.select("file"), ["file"], "left_anti")
+
+    too_long = F.raise_error(F.format_string("%s must have one entry per line", "file"))
+    entry = F.parse_json(F.when(opens_array, too_long).when(text.rlike(r"\S"), text))
+    elements = arrays.select(F.explode(F.from_json(text, "array<variant>", {"mode": "FAILFAST"})))
+    entries = with_column_once(lines, "entry", entry).select("entry").union(elements)
 
     def field(name: str) -> Column:
         value = F.try_variant_get("entry", f"$.{name}", table.columns[name])

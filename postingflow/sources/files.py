@@ -27,11 +27,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -43,6 +41,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
     """Create `folder` with one complete file in it. Returns false, replacing nothing, if another writer was first.
 
@@ -50,12 +57,8 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     onto an existing folder fails or lands inside it, and either way the first writer's file stands.
     """
     system, target = _locate(spark, folder)
-    _, draft = _locate(spark, f"{folder}.{uuid.uuid4().hex}.draft/{name}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    draft = f"{folder}.{uuid.uuid4().hex}.draft"
+    write_text(spark, f"{draft}/{name}", text)
     if not system.exists(target):
-        system.rename(draft.getParent(), target)
+        system.rename(_locate(spark, draft)[1], target)
     return read_text(spark, f"{folder}/{name}") == text

@@ -6,7 +6,8 @@ is overwritten or deleted.
 
 Only changes are written: new rows whole, and updated rows as their key and new values, so no run
 rewrites stored descriptions. Reading joins the updates in, and Spark drops that join for a query
-that needs none of the updated columns. Compaction folds them in for good.
+that needs none of the updated columns. Compaction folds them in for good, and `Transaction.fold`
+does so for the latest small writes, which keeps the folders of a stream few.
 
 Jobs that write different tables may overlap. Of two that write the same table, the later commit fails.
 """
@@ -15,7 +16,7 @@ import json
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -23,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingflow.operators.skew import Prefilter, unfiltered
 from postingflow.schemas import Table
 from postingflow.sources import files
 from postingflow.sources.tables import columns_on_disk
@@ -33,6 +35,9 @@ _COMMITS = "_commits"
 _COMMIT_FILE = "commit.json"
 _VERSION_DIGITS = 10
 
+# A table may consist of this many writes before `fold` merges some.
+MOST_WRITES = 16
+
 
 class WriteConflict(RuntimeError):
     """Another job changed a table while this one was writing it. Nothing was committed, so it is safe to run again."""
@@ -41,12 +46,28 @@ class WriteConflict(RuntimeError):
 class Part(NamedTuple):
     """One folder of a table: the columns its new rows bring and the columns it updates in older rows.
 
-    A folder that does both tells its rows apart by the column `is_new`.
+    A folder that does both tells its rows apart by the column `is_new`. `order` rises with every write
+    to the table; the folders that a fold leaves share that of the last write they replace.
     """
 
     path: str
     inserts: Sequence[str] = ()
     updates: Sequence[str] = ()
+    order: int = 0
+
+
+def _commit_folder(root: str, version: int) -> str:
+    return posixpath.join(root, _COMMITS, str(version).zfill(_VERSION_DIGITS))
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    """Commits are numbered without gaps, so a few probes find the last one without listing them."""
+    found, step = 0, 1
+    while files.exists(spark, _commit_folder(root, found + step)):
+        found, step = found + step, 2 * step
+    while step := step // 2:
+        found += step * files.exists(spark, _commit_folder(root, found + step))
+    return found
 
 
 class Snapshot:
@@ -56,8 +77,8 @@ class Snapshot:
         self.spark = spark
         self.root = root
         commit = {"version": 0, "tables": {}, "marks": {}}
-        if newest := files.last_match(spark, posixpath.join(root, _COMMITS, "[0-9]" * _VERSION_DIGITS)):
-            commit = json.loads(files.read_text(spark, posixpath.join(newest, _COMMIT_FILE)))
+        if newest := _newest_version(spark, root):
+            commit = json.loads(files.read_text(spark, posixpath.join(_commit_folder(root, newest), _COMMIT_FILE)))
         self.version: int = commit["version"]
         self.marks: dict[str, object] = commit["marks"]
         self._parts = {name: [Part(**part) for part in parts] for name, parts in commit["tables"].items()}
@@ -70,25 +91,53 @@ class Snapshot:
         """The folders that make up the table. Any other folder under its name is no longer read."""
         return [part.path for part in self._parts.get(table.name, ())]
 
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, table: Table, narrow: Prefilter = unfiltered) -> DataFrame:
         """The table in its declared schema; empty if it was never written.
 
         `narrow` is a filter on the key. It is applied at the scans, before the updates are joined in.
         """
-        inserted = [table.conform(rows) for _, rows in self._scan(table, new_rows=True)]
+        return self._read(table, self._parts.get(table.name, ()), narrow)
+
+    def last_write(self, table: Table) -> int:
+        """A number that rises with every write to the table."""
+        parts = self._parts.get(table.name, ())
+        return max([len(parts) - 1, *(part.order for part in parts)])
+
+    def keys_where(self, table: Table, column: str, value: object, since: int = 0) -> DataFrame | None:
+        """The keys whose `column` is `value` and was written at or after `since`; None if there is no such write.
+
+        Earlier folders are not read.
+        """
+        parts = [part for part in self._parts.get(table.name, ()) if part.order >= since]
+        holds = F.col(column) == value
+        inserted = [
+            table.conform(rows).filter(holds).select(*table.key, column, F.lit(-1).alias(_WRITE_ORDER))
+            for _, rows in self._scan(table, parts, new_rows=True)
+        ]
+        updated = [
+            rows.select(*table.key, column, _WRITE_ORDER)
+            for columns, rows in self._scan(table, parts, new_rows=False)
+            if column in columns
+        ]
+        if not inserted and not updated:
+            return None
+        cells = reduce(DataFrame.unionByName, inserted + updated)
+        if updated:
+            cells = cells.groupBy(*table.key).agg(F.max_by(column, _WRITE_ORDER).alias(column)).filter(holds)
+        return cells.select(*table.key)
+
+    def _read(self, table: Table, parts: Sequence[Part], narrow: Prefilter = unfiltered) -> DataFrame:
+        inserted = [table.conform(rows) for _, rows in self._scan(table, parts, new_rows=True)]
         if not inserted:
             return table.conform(self.spark.range(0).select()).limit(0)
         rows = narrow(reduce(DataFrame.unionByName, inserted))
-        updates = [(columns, narrow(changes)) for columns, changes in self._scan(table, new_rows=False)]
+        updates = [(columns, narrow(changes)) for columns, changes in self._scan(table, parts, new_rows=False)]
         return _with_updates(table, rows, updates) if updates else rows
 
-    def _next_version(self) -> str:
-        return str(self.version + 1).zfill(_VERSION_DIGITS)
-
-    def _scan(self, table: Table, new_rows: bool) -> Iterator[tuple[Sequence[str], DataFrame]]:
+    def _scan(self, table: Table, parts: Sequence[Part], new_rows: bool) -> Iterator[tuple[Sequence[str], DataFrame]]:
         """One scan per layout of folder, so that the plan does not grow with the number of commits."""
         layouts = defaultdict(list)
-        for part in self._parts.get(table.name, ()):
+        for part in parts:
             if columns := part.inserts if new_rows else part.updates:
                 layouts[tuple(columns), bool(part.inserts and part.updates)].append(part.path)
         for (columns, is_mixed), paths in layouts.items():
@@ -166,7 +215,38 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet files, which are read in place and never changed."""
-        self._parts[table.name] = [Part(files.qualified(self.spark, path), columns_on_disk(self.spark, path, table))]
+        columns = columns_on_disk(self.spark, path, table)
+        self._parts[table.name] = [Part(files.qualified(self.spark, path), columns, order=self.last_write(table) + 1)]
+
+    def fold(self, table: Table) -> None:
+        """Merge the latest writes of a table that has more than `MOST_WRITES`. Its content stays the same.
+
+        Beyond the newer half, a write is taken along only if those after it are together as large,
+        so a row is rewritten only a few times however long the table grows.
+        """
+        parts = self._parts.get(table.name, [])
+        orders = sorted({part.order for part in parts})
+        if len(orders) <= MOST_WRITES:
+            return
+
+        def size(first: int, last: int) -> int:
+            return sum(files.total_bytes(self.spark, part.path) for part in parts if first <= part.order <= last)
+
+        kept = len(orders) // 2
+        while kept and size(orders[kept - 1], orders[kept - 1]) <= size(orders[kept], orders[-1]):
+            kept -= 1
+        older, latest = ([part for part in parts if (part.order >= orders[kept]) == late] for late in (False, True))
+        rows = self._read(table, latest)
+        folded = [Part(self._save(table, rows.hint("rebalance")), inserts=list(table.columns), order=orders[-1])]
+        for columns, changes in self._scan(table, latest, new_rows=False):
+            last = [F.max_by(name, _WRITE_ORDER).alias(name) for name in (*columns, _WRITE_ORDER)]
+            of_older_rows = changes.groupBy(*table.key).agg(*last).join(rows, list(table.key), "left_anti")
+            folded.append(Part(self._save(table, of_older_rows), updates=list(columns), order=orders[-1]))
+        self._parts[table.name] = older + folded
+
+    def written_tables(self) -> list[str]:
+        """The names of the tables that this transaction has written so far."""
+        return list(_changed(self._parts_at_start, self._parts))
 
     def commit(self) -> None:
         """Publish this transaction's tables and marks on top of whatever other jobs have committed meanwhile."""
@@ -178,22 +258,24 @@ class Transaction(Snapshot):
             tables = {name: [part._asdict() for part in parts] for name, parts in (newest._parts | written).items()}
             marks = newest.marks | _changed(self._marks_at_start, self.marks)
             text = json.dumps({"version": newest.version + 1, "tables": tables, "marks": marks})
-            folder = posixpath.join(self.root, _COMMITS, newest._next_version())
-            if files.publish_text(self.spark, folder, _COMMIT_FILE, text):
+            if files.publish_text(self.spark, _commit_folder(self.root, newest.version + 1), _COMMIT_FILE, text):
                 return
 
     def _write(
         self, table: Table, rows: DataFrame, inserts: Sequence[str] = (), updates: Sequence[str] = ()
     ) -> DataFrame:
-        parts = self._parts.get(table.name, [])
-        path = posixpath.join(self.root, table.name, f"{self._next_version()}-{uuid.uuid4().hex}")
+        order = self.last_write(table) + 1
         mistyped = [name for name, data_type in rows.dtypes if table.columns.get(name, data_type) != data_type]
         typed = rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in mistyped})
-        ordered = typed.withColumn(_WRITE_ORDER, F.lit(len(parts))) if updates else typed
-        ordered.write.save(path, table.format)
-        self._parts[table.name] = [*parts, Part(path, inserts, updates)]
+        path = self._save(table, typed.withColumn(_WRITE_ORDER, F.lit(order)) if updates else typed)
+        self._parts[table.name] = [*self._parts.get(table.name, ()), Part(path, inserts, updates, order)]
         return self.spark.read.load(path, table.format, typed.schema)
 
+    def _save(self, table: Table, rows: DataFrame) -> str:
+        path = posixpath.join(self.root, table.name, f"{self.version + 1:0{_VERSION_DIGITS}}-{uuid.uuid4().hex}")
+        rows.write.save(path, table.format)
+        return path
+
 
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}

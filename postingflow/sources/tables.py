@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl()).parquet(table_path(data_dir, table))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """`read_table`, or no rows if the folder lacks the table."""
+    is_there = files.exists(spark, table_path(data_dir, table))
+    return read_table(spark, data_dir, table) if is_there else table.conform(spark.range(0).select())
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, oldest first."""
     path = table_path(data_dir, table)

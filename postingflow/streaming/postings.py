@@ -6,7 +6,6 @@ queried, and is reached through aggregates that shrink a flood of one posting be
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from postingflow.functions.identity import refusal_reason
 from postingflow.functions.labels import is_relevant
 from postingflow.functions.text import is_filled
 from postingflow.operators import alerts, history, scoring
-from postingflow.operators.loading import first_sightings, valid_sightings
+from postingflow.operators.loading import first_sightings, highest_id, valid_sightings
 from postingflow.operators.scrapers import relevant
 from postingflow.operators.skew import prefilter
 from postingflow.plans import stages
@@ -26,26 +25,42 @@ from postingflow.session import materialize
 from postingflow.sources.store import Store, Transaction
 from postingflow.streaming import sink
 
+_KNOWN_THROUGH = "raw_id_before_streams"
+
+
+def _last_id_before_streams(transaction: Transaction) -> int:
+    """The highest raw id from before ingestion or alerts first streamed. Whichever of them starts first notes it."""
+    if _KNOWN_THROUGH not in transaction.marks:
+        transaction.marks[_KNOWN_THROUGH] = highest_id(transaction.read(RAW_JOBS)).first()[0]
+    return transaction.marks[_KNOWN_THROUGH]
+
 
 def ingest(
     postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH, every: str | None = None
 ) -> StreamingQuery:
     """Load, clean and score each batch as a run of its own, whose clock is the batch's newest `run_at`."""
-    return sink.start(postings, store, "ingest", partial(stages.ingest, search=search), every)
+
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        _last_id_before_streams(transaction)
+        stages.ingest(transaction, batch, search)
+
+    return sink.start(postings, store, "ingest", apply_batch, every)
 
 
 def job_alerts(
     postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH, every: str | None = None
 ) -> StreamingQuery:
-    """Append an alert per audience when a good posting that the raw table lacks is seen for the first time.
+    """Append an alert per audience when a good posting is seen for the first time.
 
+    Only what the raw table held before the streams began counts as seen, so `ingest` may run ahead.
     Postings that fall short are remembered too, so that a better later sighting stays silent.
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         sightings = valid_sightings(relevant(batch, search.titles))
         narrow = prefilter(sightings, "job_hash", batch.count())
-        known = transaction.read(RAW_JOBS, narrow).select("job_hash").union(transaction.read(JUDGED_POSTINGS, narrow))
+        stored = transaction.read(RAW_JOBS, narrow).filter(F.col("id") <= _last_id_before_streams(transaction))
+        known = stored.select("job_hash").union(transaction.read(JUDGED_POSTINGS, narrow))
         first = first_sightings(sightings, ["ingest_seq", "run_at", *scoring.JUDGED_COLUMNS])
         scored = scoring.with_prospective_score(first.join(known, "job_hash", "left_anti"), search.rubric)
         judged = materialize(scored.select([name for name in ALERT_OUTBOX.columns if name != "audience"]))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from postingflow.streaming import sink
 
 DETAIL_WINDOW = timedelta(hours=24)
 
-_PARSERS = (feeds.parse_greenhouse, feeds.parse_himalayas, feeds.parse_remotive, feeds.parse_wfhng)
-
 
 def _stored_since(transaction: Transaction, table: Table, column: str, batch: DataFrame) -> DataFrame:
     """The stored rows that are no older in `column` than the batch's oldest. Older files are skipped unread."""
@@ -34,15 +32,24 @@ def _stored_since(transaction: Transaction, table: Table, column: str, batch: Da
 def feed_postings(
     pages: DataFrame, store: Store, titles: Sequence[str] = TARGET_TITLES, every: str | None = None
 ) -> StreamingQuery:
-    """Append the relevant postings of each response once, and quarantine the responses that are not sound."""
+    """Append the relevant postings of each response once, and quarantine the responses that are not sound.
+
+    Each body is parsed once, where it is read. Copies are dropped from the few rows that this leaves.
+    """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        followed, others = batch.filter(scrapers.is_followed()), batch.filter(~scrapers.is_followed())
+        parsed = responses.elements_or_page(others).filter(responses.stands_for_page()).drop("element")
+        for source in feeds.READERS:
+            rows = scrapers.wanted_or_page(responses.elements_or_page(followed, source), source, titles)
+            parsed = parsed.unionByName(rows, allowMissingColumns=True)
         seen = _stored_since(transaction, schemas.SEEN_PAGES, "page_seq", batch)
-        fresh = materialize(batch.dropDuplicates(["page_seq"]).join(seen, "page_seq", "left_anti"))
-        per_feed = (scrapers.common_columns(scrapers.relevant(parse(fresh), titles)) for parse in _PARSERS)
-        transaction.append(schemas.FEED_POSTINGS, reduce(DataFrame.unionByName, per_feed))
-        transaction.append(schemas.QUARANTINED_PAGES, fresh.filter(responses.page_elements().isNull()))
-        transaction.append(schemas.SEEN_PAGES, fresh.select("page_seq"))
+        fresh = materialize(responses.landed_once(parsed)).join(seen, "page_seq", "left_anti")
+        new_pages = fresh.filter(responses.stands_for_page())
+        unsound = new_pages.filter(~F.col("is_sound"))
+        transaction.append(schemas.FEED_POSTINGS, scrapers.common_columns(fresh.filter("is_wanted")))
+        transaction.append(schemas.QUARANTINED_PAGES, unsound.select(*schemas.QUARANTINED_PAGES.columns))
+        transaction.append(schemas.SEEN_PAGES, new_pages.select("page_seq"))
 
     return sink.start(pages, store, "feed_postings", apply_batch, every)
 
@@ -91,7 +98,7 @@ def attach_details(
     of its own runs. Where `max_lateness` can be promised, a watermarked stream join does without
     those tables and drops what comes later.
     """
-    postings = scrapers.relevant(feeds.parse_greenhouse(pages), titles).filter(scrapers.has_detail_id())
+    postings = scrapers.relevant(feeds.parse(pages, "greenhouse"), titles).filter(scrapers.has_detail_id())
     listed = schemas.BOARD_POSTINGS.conform(postings.withColumnRenamed("fetched_at", "listed_at"))
     described = scrapers.usable_details(details)
     if max_lateness is None:

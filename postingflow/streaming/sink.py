@@ -1,12 +1,18 @@
 """Exactly-once delivery of micro-batches into the store."""
 
+import logging
 import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postingflow.sources.store import Store, Transaction
+from postingflow.schemas import STORED_TABLES
+from postingflow.sources.store import Store, Transaction, WriteConflict
+
+log = logging.getLogger(__name__)
+
+_CONFLICT_RETRIES = 10
 
 
 def start(
@@ -23,10 +29,20 @@ def start(
     again after a restart is skipped. Spark's own progress is saved inside the store, under
     `_streams`. The query polls at the interval `every`, or stops once it has caught up.
 
+    A batch that another job, such as a compaction, overtakes is applied again on the new state. Each
+    batch also folds the small folders of the tables it wrote, so that later batches do not slow down.
+
     Spark prunes no columns for `apply_batch`, so `stream` should hold only those it needs.
     """
     mark = f"stream_{name}"
 
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        with store.transaction() as transaction:
+            apply_batch(transaction, batch)
+            for table in transaction.written_tables():
+                transaction.fold(STORED_TABLES[table])
+            transaction.marks[mark] = batch_no
+
     def deliver(batch: DataFrame, batch_no: int) -> None:
         committed = store.snapshot().marks.get(mark, -1)
         if batch_no < committed:
@@ -35,9 +51,13 @@ def start(
             # Spark saves the state of stateful operators only if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as transaction:
-            apply_batch(transaction, batch)
-            transaction.marks[mark] = batch_no
+        for _ in range(_CONFLICT_RETRIES):
+            try:
+                commit(batch, batch_no)
+                return
+            except WriteConflict as conflict:
+                log.info("stream %s applies batch %d again; another job wrote %s", name, batch_no, conflict)
+        commit(batch, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

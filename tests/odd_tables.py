@@ -14,7 +14,7 @@ from tests.support import INPUT_TABLES, day
 
 _NEVER_NULL = {
     "ingest_seq", "run_at", "id", "job_hash", "page_seq", "page_no", "feed_key", "fetched_at", "detail_seq", "job_id",
-    "check_seq",
+    "check_seq", "resume_id",
     "postings.scraped_at", "postings.source", "raw_jobs.source", "feed_pages.source", "board_checks.slug",
 }
 _UNTOUCHED = ("watch_list", "role_rubrics")

@@ -16,7 +16,8 @@ from postingflow.sources.store import Store
 
 INPUT_TABLES = (
     schemas.POSTINGS, schemas.RAW_JOBS, schemas.JOBS, schemas.FEED_PAGES, schemas.JOB_DETAILS, schemas.BOARD_CHECKS,
-    schemas.COMPANY_SLUGS, schemas.WATCH_LIST, schemas.TRUST_RECORDS, schemas.ROLE_RUBRICS,
+    schemas.COMPANY_SLUGS, schemas.WATCH_LIST, schemas.TRUST_RECORDS, schemas.ROLE_RUBRICS, schemas.JOB_ADVERTS,
+    schemas.RESUMES,
 )
 
 

@@ -69,6 +69,17 @@ def test_every_named_job_runs_on_one_store(spark, data_root, store):
     assert not jobs.filter("company_id > 0 AND size(required_skills) > 0 AND resume_match_score > 0").isEmpty()
 
 
+def test_the_daily_job_takes_a_hand_edited_list_and_a_recipient_per_audience(spark, data_root, store, tmp_path):
+    (tmp_path / "boards.json").write_text('[\n  "oskerwend-talent"\n]')
+    places = ["--input", str(data_root / "sf0.001"), "--store", store.root]
+    addresses = ["--address", "product management", "Bo", "--recipient", "Ada"]
+    cli.main(["daily", *places, *addresses, "--watch-list", str(tmp_path / "boards.json")], spark)
+    urls = tuples(store.read(JOBS).filter("source = 'greenhouse'"), "url")
+    assert urls and all("oskerwend-talent" in url for (url,) in urls)
+    greetings = [body.splitlines()[2][:6] for _, body in tuples(store.read(DIGESTS), "audience", "body")]
+    assert greetings == ["hi Ada", "hi Bo,"]
+
+
 def test_unknown_names_are_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "--input", "anywhere"])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from postingflow.learning import features, pay, resume, scam_signals, trust
 from postingflow.operators.requirements import with_requirements
 from postingflow.plans import enrichment, maintenance
+from postingflow.queries import catalog
 from postingflow.rules import Role
-from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, RAW_JOBS, TRUST_RECORDS
+from postingflow.schemas import COMPANIES, JOB_ADVERTS, JOBS, PAY_ESTIMATES, RAW_JOBS, RESUMES, TRUST_RECORDS
 from postingflow.sources.tables import read_table
 from tests.support import day, frame, job, rows, seed, tuples
 
@@ -44,6 +45,18 @@ def test_required_and_preferred_skills(spark):
         "&lt;p&gt;Airflow&lt;/p&gt;&lt;p&gt;Ideally Docker&lt;/p&gt;": (["airflow"], ["docker"]),
         "A digital, scalable team on GitHub and PostgreSQL<!-- spark -->": (["github", "postgresql"], []),
         "No Spark experience is needed. Terraform is not required.": ([], ["terraform"]),
+        "Python is required and Kafka is a plus.": (["python"], ["kafka"]),
+        "Scala is nice to have, but Java and Git are essential.": (["git", "java"], ["scala"]),
+        "You need dbt, and ideally Looker. You must know SQL; Avro would be a bonus.": (
+            ["dbt", "sql"], ["avro", "looker"]
+        ),
+        "You must know Jira, Scrum, and SQL, and Tableau is an advantage.": (["jira", "scrum", "sql"], ["tableau"]),
+        "No degree is required, but you must know Python and SQL.": (["python", "sql"], []),
+        "You don&rsquo;t need to know Java, although we use Scala daily.": (["scala"], []),
+        "This role does not involve Spark. Past work with C++ is preferred, but not required.": ([], ["c++"]),
+        "<h3>Benefits</h3><p>Free AWS credits and fair pricing.</p><h3>Must have</h3>Git": (["git"], []),
+        "<p><b>Who we are:</b></p><p>Makers of a Kafka console.</p><p><b>About you:</b></p>Azure": (["azure"], []),
+        "We offer courses on Docker. Our founders wrote a book on Flink. Tune Snowflake.": (["snowflake"], []),
         "": ([], []),
         None: ([], []),
     }
@@ -58,6 +71,12 @@ def test_visa_stance(spark):
         "We don&rsquo;t offer sponsorship": ("refused", False),
         "Proof of work authorization is needed.": ("authorization_required", False),
         "We sponsor the local chess club.": ("not_stated", False),
+        "Visa sponsorship is available, no agencies please.": ("offered", True),
+        "We can sponsor your work permit, but we don't pay for the move.": ("offered", True),
+        "Relocation help is available, but visa sponsorship is not.": ("refused", False),
+        "You must be able to work without visa sponsorship.": ("refused", False),
+        "Experience selling event sponsorship packages.": ("not_stated", False),
+        "You will grow our sponsorship revenue.": ("not_stated", False),
         None: ("not_stated", False),
     }
     assert requirements_of(spark, cases, "visa_stance", "visa_sponsorship") == list(cases.values())
@@ -65,14 +84,18 @@ def test_visa_stance(spark):
 
 def test_time_zones(spark):
     cases = {
-        "Work between UTC-3 and UTC+2. You must be based in Spain.": ("UTC-3 and UTC+2", "stated", "Spain"),
-        "Four hours of overlap with Pacific Time.": ("Pacific Time", "stated", None),
-        "Core hours are 10-16 CET": ("CET", "stated", None),
-        "You must be <em>based</em> in the United Kingdom.": ("UTC+0", "residence", "United Kingdom"),
-        "Applicants must reside in Atlantis": (None, None, "Atlantis"),
-        "The best team, est. 2020": (None, None, None),
+        "Work between UTC-3 and UTC+2. You must be based in Spain.": ("UTC-3 and UTC+2", "Spain"),
+        "Four hours of overlap with Pacific Time.": ("Pacific Time", None),
+        "Core hours are 10-16 CET": ("CET", None),
+        "you must keep either eat or utc+5:30 office hours.": ("EAT or UTC+5:30", None),
+        "Applicants must live in the WAT time zone.": ("WAT", None),
+        "Applications close at noon EST; your working day follows GMT+2.": ("GMT+2", None),
+        "Our servers work in UTC. We eat together during work hours.": (None, None),
+        "You must be <em>based</em> in the United Kingdom.": (None, "United Kingdom"),
+        "Applicants must reside in Atlantis": (None, "Atlantis"),
+        "The best team, est. 2020": (None, None),
     }
-    columns = ("timezone_requirement", "timezone_basis", "residence_requirement")
+    columns = ("timezone_requirement", "residence_requirement")
     assert requirements_of(spark, cases, *columns) == list(cases.values())
 
 
@@ -284,3 +307,77 @@ def test_resume_scores_equal_the_formula_worked_out_in_numpy(spark):
     matches = resume.resume_matches(frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs), profile)
     scores = dict(tuples(matches, "job_hash", "resume_match_score"))
     assert [scores[record["job_hash"]] for record in jobs] == pytest.approx(list(50 * (coverage + cosine)), abs=0.006)
+
+
+def test_an_effect_outside_the_commonest_thousands_of_terms_is_learned(store):
+    chance = random.Random(13)
+    filler = [f"w{number}" for number in range(3_000)]
+    jobs = []
+    for number in range(600):
+        is_rare = number % 20 == 0
+        salary = 60_000.0 * (1 + is_rare)
+        description = " ".join([*chance.sample(filler, 450), *["cobol"] * is_rare])
+        jobs.append(job(number, description=description, salary_min=salary, salary_max=salary, salary_currency="USD"))
+    estimates = tuples(enrichment.train_pay(seed(store, jobs, jobs)).filter("held_out"), "stated_pay", "estimated_pay")
+    assert estimates[-1][0] == 120_000
+    assert [estimated for _, estimated in estimates] == pytest.approx([stated for stated, _ in estimates], rel=0.2)
+
+
+def test_a_profile_keeps_every_telling_word(spark):
+    related = [f"w{number}" for number in range(300)]
+    jobs = [job(number, description=f"Kafka {' '.join(related)}" if number % 2 else "icing") for number in range(40)]
+    profile = (Role("streaming", (), ("kafka",)),)
+    matches = resume.resume_matches(frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, jobs), profile)
+    assert sorted(matches.filter("resume_match_score > 0").first().related_terms) == sorted(related)
+
+
+def test_vetted_jobs_hold_no_known_scam_and_no_repost_beside_its_original(spark, data_root):
+    data_dir, queries = str(data_root / "sf0.01"), catalog()
+    jobs = features.with_label(read_table(spark, data_dir, JOBS), read_table(spark, data_dir, TRUST_RECORDS))
+    shown = rows(jobs.join(queries["vetted_jobs"](spark, data_dir), "job_hash", "left_semi"))
+    assert {row["label"] for row in shown} == {"trusted", None}
+    hashes, ids = ({row[name] for row in shown} for name in ("job_hash", "id"))
+    for name in ("repost_confidence", "duplicate_clusters"):
+        links = tuples(queries[name](spark, data_dir), "job_hash", "original_job_id")
+        assert not [link for link in links if link[0] in hashes and link[1] in ids]
+
+
+def test_the_whole_enrichment_moves_updated_at_only_where_a_job_changes(spark, store, monkeypatch):
+    text = " ".join(f"w{index}" for index in range(30))
+    jobs = [
+        job(1, title="One", description=f"Python {text}"),
+        job(2, title="Two", description=f"Python {text} more"),
+        job(3, title="Three", url="https://jobs.example/2", description="Kafka"),
+        job(4, title="Four", company_name=None, ranking_score=None),
+    ]
+    seed(store, jobs, jobs)
+
+    def enrich(as_of, advert):
+        adverts = frame(spark, JOB_ADVERTS, [job(3, description=advert), job(1, description=" ")])
+        own_resume = frame(spark, RESUMES, [dict(resume_id=1, resume_text="Ran KAFKA for years.")])
+        verdicts = frame(spark, TRUST_RECORDS, [{**record, "classification": "trusted"} for record in jobs])
+        enrichment.enrich_all(store, own_resume, as_of, verdicts, adverts)
+        return tuples(store.read(JOBS))
+
+    first = enrich(day(1), "You must know SQL. We sponsor visas.")
+    columns = ["id", "company_id", "original_job_id", "duplicate_confidence", "required_skills", "visa_sponsorship"]
+    assert tuples(store.read(JOBS), *columns, F.col("resume_match_score") > 0, "ranking_score", "updated_at") == [
+        (1, 1, None, 0, ["python"], False, False, 50, day(1)),
+        (2, 1, 1, 29 / 30, ["python"], False, False, 50, day(1)),
+        (3, 1, 2, 0, ["sql"], True, True, 50, day(1)),
+        (4, None, None, 0, [], False, False, None, day(1)),
+    ]
+    enrichment.link_duplicates(store, day(2))
+    assert tuples(store.read(JOBS)) == first
+
+    enrich(day(3), "You must know dbt.")
+    assert tuples(store.read(JOBS), "id", "updated_at") == [(1, day(1)), (2, day(1)), (3, day(3)), (4, day(1))]
+
+    def failing_step(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr("postingflow.operators.reposts.find_reposts", failing_step)
+    version = store.snapshot().version
+    with pytest.raises(OSError, match="stopped"):
+        enrich(day(4), "Java")
+    assert store.snapshot().version == version

@@ -15,9 +15,9 @@ def remote_job(url, **fields):
     return {"title": "Data Engineer", "companyName": "Acme", "applicationLink": url, **fields}
 
 
-def parsed(spark, parse, source, elements, *columns, **page_fields):
+def parsed(spark, source, elements, *columns, **page_fields):
     pages = frame(spark, FEED_PAGES, [page(1, source, elements, **page_fields)])
-    return tuples(parse(pages), "position", *columns)
+    return tuples(feeds.parse(pages, source), "position", *columns)
 
 
 def test_broken_elements_and_pages_do_not_affect_others(spark):
@@ -41,7 +41,7 @@ def test_board_postings(spark):
         board_job(5, absolute_url=None),
     ]
     columns = ("job_id", "company", "location", "is_remote", "posted_at")
-    assert parsed(spark, feeds.parse_greenhouse, "greenhouse", elements, *columns, feed_key="acme-labs") == [
+    assert parsed(spark, "greenhouse", elements, *columns, feed_key="acme-labs") == [
         (0, "1", "Acme-Labs", "", False, datetime(2026, 7, 1, tzinfo=UTC)),
         (1, None, "Acme", " REMOTE", True, None),
     ]
@@ -60,7 +60,7 @@ def test_remote_board_postings(spark):
         remote_job("u", companyName=""),
     ]
     columns = ("url", "salary_raw", "location", "skills_raw", "posted_at")
-    assert parsed(spark, feeds.parse_himalayas, "himalayas", elements, *columns) == [
+    assert parsed(spark, "himalayas", elements, *columns) == [
         (0, "g", "50000-70000 USD", "Worldwide", "b, a", datetime(1970, 1, 2, tzinfo=UTC)),
         (1, "u", "50000.0-12345678.5 ", "Peru, Chad", "", datetime(1970, 1, 1, tzinfo=UTC)),
         (2, "g", "", "Worldwide", "", None),
@@ -81,19 +81,21 @@ def test_regional_board_postings(spark):
         {"title": title, "metas": None},
     ]
     columns = ("title", "url", "salary_raw", "skills_raw", "description")
-    assert parsed(spark, feeds.parse_wfhng, "wfhng", elements, *columns) == [
+    assert parsed(spark, "wfhng", elements, *columns) == [
         (0, "Data Engineer – Remote", " l ", "40k", "", ""),
         (1, "Data Engineer – Remote", "u", "", "z, a", "a b"),
     ]
 
 
-def test_category_feed_reads_only_followed_categories(spark):
+def test_category_feed_parses_all_categories_and_scrapes_the_followed_ones(spark):
     elements = [
         {"title": "Data Engineer", "company_name": "Acme", "url": "u", "tags": ["x", "y"]},
         {"title": "T", "company_name": " ", "url": "u"},
     ]
-    assert parsed(spark, feeds.parse_remotive, "remotive", elements, "skills_raw", "salary_raw") == [(0, "x, y", "")]
-    assert parsed(spark, feeds.parse_remotive, "remotive", elements, feed_key="sales") == []
+    assert parsed(spark, "remotive", elements, "skills_raw", "salary_raw") == [(0, "x, y", "")]
+    assert parsed(spark, "remotive", elements, feed_key="sales") == [(0,)]
+    pages = frame(spark, FEED_PAGES, [page(1, "remotive", elements), page(2, "remotive", elements, feed_key="sales")])
+    assert tuples(scrapers.remotive(scrapers.Landing(pages)), "feed_key") == [("data",)]
 
 
 def test_a_walk_stops_at_its_first_unfilled_page(spark):

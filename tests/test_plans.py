@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
+from postingflow.operators import cleaning, skew
 from postingflow.plans import stages
 from postingflow.queries import catalog
-from postingflow.schemas import POSTINGS, RAW_JOBS
-from tests.support import frame, posting, settings
+from postingflow.schemas import JOBS, POSTINGS, RAW_JOBS
+from tests.support import day, frame, job, posting, seed, settings
 
 QUERIES = catalog()
 
@@ -123,6 +124,39 @@ def test_a_later_batch_writes_only_its_own_rows_and_skips_earlier_payloads(spark
     payload_scans = re.findall(r"FileScan .*ReadSchema: .*description.*", "\n".join(executed))
     assert payload_scans and all("GreaterThanOrEqual(id," in scan for scan in payload_scans)
 
-    # Stored keys pass the batch's filter before any shuffle. Scans that read `outcome` are of the batch itself.
-    steps = re.findall(r" Exchange |LeftSemi|FileScan parquet \[job_hash(?!\S*outcome)", "\n".join(executed))
+    # Stored keys pass the batch's filter before any shuffle. Scans of marks and outcomes are of the latest writes.
+    stored_scan = r"FileScan parquet \[job_hash(?!\S*outcome|#\d+,is_processed)"
+    steps = re.findall(rf" Exchange |LeftSemi|{stored_scan}", "\n".join(executed))
     assert {above for above, step in pairwise(steps) if step.startswith("FileScan")} == {"LeftSemi"}
+    # No job is waiting for a score, and the batch need not look to know that.
+    assert not re.search(r"FileScan parquet \S*ranking_score", "\n".join(executed))
+
+
+def test_one_old_waiting_row_does_not_make_cleaning_read_or_parse_the_store(store, recorded, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+    seed(store, [job(number, is_processed=number not in (1, 999, 1_000)) for number in range(1, 1_001)])
+    parsed, as_jobs = [], cleaning.as_jobs
+
+    def counting(raw_rows):
+        parsed.append(raw_rows.count())
+        return as_jobs(raw_rows)
+
+    def clean():
+        with store.transaction() as transaction:
+            stages.clean(transaction, day(1))
+
+    monkeypatch.setattr(cleaning, "as_jobs", counting)
+    (payload_scan,) = re.findall(r"FileScan .*ReadSchema: .*description.*", "\n".join(recorded(clean)))
+    assert parsed == [store.read(JOBS).count()] == [3]
+    assert "LessThanOrEqual(id,1)" in payload_scan and "GreaterThanOrEqual(id,999)" in payload_scan
+
+
+@pytest.mark.parametrize("name", ["union_feeds", "scrape_paged_feeds", "daily_run"])
+def test_each_feeds_bodies_are_read_once(plan_of, name):
+    feeds = re.findall(r"FileScan parquet \[page_seq\S*body.*EqualTo\(source,(\w+)\)", plan_of(name))
+    assert "himalayas" in feeds and len(feeds) == len(set(feeds))
+
+
+def test_a_streamed_body_is_parsed_in_one_job_and_one_branch(plan_of):
+    # One branch for each of the four feeds, and one for all other pages.
+    assert len(re.findall(r"Generate .*from_json.*body#", plan_of("stream_feed_postings"))) == 5

@@ -24,15 +24,19 @@ NOW = day(5, hours=1)
 def test_each_vacancy_shows_its_best_genuine_active_listing(spark):
     jobs = [
         job(1, ranking_score=90.0, is_active=False),
-        job(2, ranking_score=80.0, original_job_id=1, trust_classification="scam"),
-        job(3, ranking_score=70.0, original_job_id=1, trust_classification="trusted"),
-        job(4, ranking_score=60.0, original_job_id=1),
-        job(5, ranking_score=None, original_job_id=1),
+        job(2, ranking_score=80.0, trust_classification="scam"),
+        job(3, ranking_score=70.0, trust_classification="trusted"),
+        job(4, ranking_score=60.0),
+        job(5, ranking_score=None),
         job(6, ranking_score=75.0),
         job(7, ranking_score=44.0),
+        job(8, trust_classification="trusted"),
+        job(9, trust_classification="scam"),
     ]
-    shown = rows(marts.vetted_jobs(frame(spark, JOBS, jobs)))
-    assert [row["url"] for row in shown] == ["https://jobs.example/6", "https://jobs.example/3"]
+    reviews = frame(spark, schemas.REVIEWS, [job(8, label="scam"), job(9, label="trusted")])
+    vacancies = frame(spark, schemas.VACANCIES, [dict(id=number, vacancy=4) for number in range(1, 6)])
+    shown = rows(marts.vetted_jobs(frame(spark, JOBS, jobs), reviews, vacancies))
+    assert [row["url"] for row in shown] == [f"https://jobs.example/{number}" for number in (6, 3, 9)]
 
 
 def test_recent_matches_at_the_edges(spark):
@@ -140,7 +144,7 @@ def test_a_log_rerun_replaces_only_its_run(spark, store):
         store,
     )
     assert tuples(store.read(schemas.RUN_LOGS)) == [
-        (day(1), 1, 1, 0, 0, []), (day(2), 2, 0, 0, 2, [("irrelevant_title", 1), ("location", 1)])
+        (day(1), 1, 1, 0, 0, [], False), (day(2), 2, 0, 0, 2, [("irrelevant_title", 1), ("location", 1)], False)
     ]
 
 
@@ -171,6 +175,12 @@ def test_bundles_equal_counting_every_subset(spark):
     assert tuples(market.skill_bundles(skilled, min_support=0.07), "bundle", "job_count", "is_maximal") == expected
 
 
+def test_a_role_of_sixty_skills_has_bundles(spark):
+    baskets = [("wide", [f"s{number:02}", f"s{number + 30}"]) for number in range(30)]
+    bundles = market.skill_bundles(spark.createDataFrame(baskets, "role_type string, skills array<string>"), 1 / 30)
+    assert Counter(tuples(bundles, "bundle_size", "job_count", "is_maximal")) == {(1, 1, False): 60, (2, 1, True): 30}
+
+
 def test_weekly_job_replaces_both_lists_with_json(spark, store):
     def stored_json(table):
         (folder,) = store.snapshot().folders(table)

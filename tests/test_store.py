@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from postingflow import session
 from postingflow.plans import maintenance
 from postingflow.schemas import COMPANIES, COMPANY_SLUGS, JOBS, RAW_JOBS, ROLE_RUBRICS, STORED_TABLES, WATCH_LIST
-from postingflow.sources import rubrics
+from postingflow.sources import company_lists, rubrics
 from postingflow.sources.company_lists import read_list, write_list
-from postingflow.sources.store import WriteConflict
+from postingflow.sources.store import MOST_WRITES, WriteConflict
 from tests.support import frame, job, rows, seed, tuples
 
 
@@ -87,6 +87,42 @@ def test_any_series_of_upserts_reads_like_a_dictionary(spark, store):
     assert rows(store.read(COMPANIES).orderBy("name")) == [expected[name] for name in sorted(expected)]
 
 
+def test_folding_keeps_the_content_and_bounds_the_folders_over_fifty_writes(spark, store):
+    chance = random.Random(12)
+    expected, most_folders = {}, 0
+    for step in range(50):
+        column = ("id", "domain_age_days")[step % 2]
+        records = [
+            {"name": name, column: chance.choice([step, None]), "is_new": name not in expected}
+            for name in {str(step), str(chance.randint(0, step))}
+        ]
+        changes = spark.createDataFrame(records, f"name string, {column} int, is_new boolean").coalesce(1)
+        with store.transaction() as transaction:
+            transaction.merge(COMPANIES, changes, [column])
+            transaction.fold(COMPANIES)
+        for record in records:
+            expected.setdefault(record["name"], {"name": record["name"], "id": None, "domain_age_days": None})
+            expected[record["name"]][column] = record[column]
+        most_folders = max(most_folders, len(transaction.folders(COMPANIES)))
+    stored = store.read(COMPANIES).orderBy("name")
+    assert rows(stored, "name", "id", "domain_age_days") == [expected[name] for name in sorted(expected)]
+    assert most_folders <= MOST_WRITES + 4
+    assert store.snapshot().version == 50
+
+
+def test_marked_keys_are_found_in_later_writes_alone(spark, store):
+    with store.transaction() as transaction:
+        transaction.append(RAW_JOBS, cells(spark, "job_hash string, is_processed boolean", ("a", False), ("b", True)))
+        since = transaction.last_write(RAW_JOBS) + 1
+        assert transaction.keys_where(RAW_JOBS, "is_processed", False, since) is None
+        transaction.append(RAW_JOBS, cells(spark, "job_hash string", ("c",), ("d",)))
+        marks = cells(spark, "job_hash string, is_processed boolean", ("b", False), ("c", None))
+        transaction.update(RAW_JOBS, marks, ["is_processed"])
+    snapshot = store.snapshot()
+    assert tuples(snapshot.keys_where(RAW_JOBS, "is_processed", False)) == [("a",), ("b",), ("d",)]
+    assert tuples(snapshot.keys_where(RAW_JOBS, "is_processed", False, since)) == [("b",), ("d",)]
+
+
 def test_a_failed_write_changes_no_table(spark, store):
     with store.transaction() as transaction:
         transaction.append(JOBS, frame(spark, JOBS, [job(1)]))
@@ -184,6 +220,13 @@ def test_a_broken_list_file_is_an_error(spark, tmp_path, broken):
         read_list(spark, str(tmp_path), COMPANY_SLUGS).collect()
 
 
+def test_an_array_too_large_for_one_task_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(company_lists, "MOST_ARRAY_BYTES", 5)
+    (tmp_path / "list.json").write_text('["a", "b"]')
+    with pytest.raises(PySparkException, match="one entry per line"):
+        read_list(spark, str(tmp_path), COMPANY_SLUGS).collect()
+
+
 def test_rubric_tables_are_cleaned_ordered_and_bounded(spark, monkeypatch):
     table = frame(
         spark,

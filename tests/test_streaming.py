@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postingflow import schemas
-from postingflow.plans.maintenance import adopt_tables
+from postingflow.plans.maintenance import adopt_tables, compact
 from postingflow.queries import streams_sql
 from postingflow.schemas import BOARD_CHECKS, FEED_PAGES, JOB_DETAILS, JOBS, POSTINGS, RAW_JOBS
 from postingflow.sources.store import Transaction
 from postingflow.sources.tables import read_table, stream_table
 from postingflow.streaming import postings, responses
-from tests.support import assert_same_rows, check, day, detail, duckdb_result, frame, page, posting, tuples
+from tests import support
+from tests.support import assert_same_rows, check, day, detail, duckdb_result, frame, page, posting, seed, tuples
 
 # job: (inputs, whether they arrive in order, result table, expected rows)
 JOBS_UNDER_TEST = {
@@ -184,3 +185,39 @@ def test_the_detail_window_ignores_the_sessions_clock_change(store, land):
     streams = land(FEED_PAGES, listed), land(JOB_DETAILS, detail(1, "7", "text", fetched_at=day(27)))
     responses.attach_details(*streams, store).awaitTermination()
     assert store.read(schemas.DETAILED_POSTINGS).count() == 1
+
+
+def test_ingestion_that_runs_ahead_silences_no_alert(store, land):
+    seed(store, [support.job(1, job_hash=support.hash_of(posting(0, url="stored")))])
+    for batch in (["stored", "first"], ["first", "second"]):
+        stream = land(POSTINGS, *(posting(seq, url=url) for seq, url in enumerate(batch)))
+        for job in (postings.ingest, postings.job_alerts):
+            job(stream, store).awaitTermination()
+    assert tuples(store.read(schemas.ALERT_OUTBOX), "url") == [("first",), ("second",)]
+
+
+def test_a_compaction_during_a_batch_does_not_stop_the_stream(store, land, monkeypatch):
+    seed(seed(store, [support.job(1)]), [support.job(2)])
+    commit = Transaction.commit
+
+    def overtaken_commit(transaction):
+        monkeypatch.setattr(Transaction, "commit", commit)
+        compact(store)
+        commit(transaction)
+
+    monkeypatch.setattr(Transaction, "commit", overtaken_commit)
+    postings.ingest(land(POSTINGS, posting(1)), store).awaitTermination()
+    assert (store.read(RAW_JOBS).count(), store.read(JOBS).count()) == (3, 1)
+
+
+def test_a_stream_folds_its_folders_and_forgets_no_waiting_row(store, land, monkeypatch):
+    monkeypatch.setattr("postingflow.sources.store.MOST_WRITES", 2)
+    for seq, location in enumerate(["Remote" + "." * 250, "Remote", "Remote", "Hybrid"]):
+        batch = posting(2 * seq, url=str(seq), location=location), posting(2 * seq + 1, run_at=day(1 + seq))
+        postings.ingest(land(POSTINGS, *batch), store).awaitTermination()
+    snapshot = store.snapshot()
+    assert len(snapshot.folders(RAW_JOBS)) <= 6
+    assert snapshot.marks["clean_counts"] == dict(waiting=3, accepted=1, added=0, rejected=1, errors=1, scored=0)
+    assert tuples(snapshot.read(RAW_JOBS), "id", "scraped_at", "is_processed") == [
+        (1, day(1), False), (2, day(4), True), (3, day(1), True), (4, day(1), True), (5, day(1), True)
+    ]
