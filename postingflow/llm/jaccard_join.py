@@ -141,7 +141,8 @@ def _describe_sets(block: Block, similarity: Similarity) -> Columns:
         "row_key": rows["row_key"],
         "n_shingles": sizes,
         "node": np.where(sizes > 0, nodes.view(np.int64), rows["row_key"].to_numpy()),
-        "commonness": arrays.reduce_rows(frequency, bounds) / np.maximum(sizes, 1),
+        # The hash breaks ties, so that a retried task elects the same hubs.
+        "commonness": (arrays.reduce_rows(frequency, bounds) + nodes / 2**64) / np.maximum(sizes, 1),
         "shared": shared,
         "signatures": signatures,
     }
