@@ -23,7 +23,9 @@ _TOLERANCE = 1e-4
 _MOST_NEWTON_STEPS = 100
 
 # Rates are rounded in whole units of this fraction of a copy, so that running totals are exact.
-_UNITS = 1 << 20
+_UNIT_BITS = 20
+_UNITS = 1 << _UNIT_BITS
+_OFFSETS = 32
 
 
 def _exact_sum(values: Column) -> Column:
@@ -97,6 +99,25 @@ def _solve_duals(sizes: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
     raise ArithmeticError("the sampling rates did not converge")
 
 
+def _rounded(rated: DataFrame) -> DataFrame:
+    """Add `copies` and `taken` by systematic sampling: a copy each time the running rate passes a whole number.
+
+    Each source starts its running rate at whichever of a few offsets brings it closest to its target.
+    """
+    rated = rated.withColumn("units", F.round(F.col("rate") * _UNITS).cast("long"))
+    ordered = settle(with_running_total(rated, "units", ["size", "row_key"], ["source"]))
+
+    def copies(offset: Column | int) -> Column:
+        after = F.col("through") + offset * (_UNITS // _OFFSETS)
+        return F.shiftright(after, _UNIT_BITS) - F.shiftright(after - F.col("units"), _UNIT_BITS)
+
+    misses = F.array(*(F.abs(F.sum(copies(offset) * F.col("size")) - F.max("target")) for offset in range(_OFFSETS)))
+    best = ordered.groupBy("source").agg(misses.alias("misses"))
+    best = best.select("source", (F.array_position("misses", F.array_min("misses")) - 1).alias("offset"))
+    rounded = lookup(ordered, best, ["source"]).withColumn("copies", copies(F.col("offset")))
+    return rounded.withColumn("taken", F.col("copies") * F.col("size"))
+
+
 def _plan(rows: DataFrame, weights: Sequence[float] | DataFrame, cap: int) -> DataFrame:
     if cap < 1:
         raise ValueError("most_copies must be at least 1")
@@ -105,15 +126,7 @@ def _plan(rows: DataFrame, weights: Sequence[float] | DataFrame, cap: int) -> Da
     sources = settle(sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")))
     duals = _solve_duals(sizes, _targets(sources, weights, cap), cap)
 
-    rated = lookup(rows, duals, ["source"]).withColumn("rate", _rate(cap))
-    rated = rated.withColumn("units", F.round(F.col("rate") * _UNITS).cast("long"))
-    ordered = with_running_total(rated, "units", ["size", "row_key"], ["source"])
-
-    def whole_copies(units: Column) -> Column:
-        return F.call_function("div", units + _UNITS // 2, F.lit(_UNITS))
-
-    copies = whole_copies(F.col("through")) - whole_copies(F.col("through") - F.col("units"))
-    return ordered.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
+    return _rounded(lookup(rows, duals, ["source"]).withColumn("rate", _rate(cap)))
 
 
 def _inputs(seed: int) -> dict[str, Column]:
