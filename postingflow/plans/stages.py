@@ -70,9 +70,11 @@ def log_load(
     """
     logged = transaction.read(RUN_LOGS)
     earlier = funnel.logged_outcomes(logged.filter("is_loaded"))
-    earlier = earlier.filter("is_first") if whole_runs else earlier
+    if whole_runs:
+        seen_again = postings.select("run_at", F.lit(False).alias("is_first")).distinct()
+        earlier = earlier.join(seen_again, seen_again.columns, "left_anti")
     new_rows = loaded.rows.filter("is_new").select(F.col("first_run").alias("run_at"), funnel.location_reason())
-    outcomes = funnel.run_outcomes(postings, new_rows, titles).union(earlier)
+    outcomes = funnel.run_outcomes(postings, new_rows, titles).unionByName(earlier)
     logs = funnel.as_run_logs(outcomes).withColumn("is_loaded", F.lit(True)).unionByName(logged.filter("NOT is_loaded"))
     transaction.replace(RUN_LOGS, funnel.preferring_loaded(logs))
 

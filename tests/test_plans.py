@@ -159,4 +159,4 @@ def test_each_feeds_bodies_are_read_once(plan_of, name):
 
 def test_a_streamed_body_is_parsed_in_one_job_and_one_branch(plan_of):
     # One branch for each of the four feeds, and one for all other pages.
-    assert len(re.findall(r"Generate .*from_json.*body#", plan_of("stream_feed_postings"))) == 5
+    assert len(re.findall(r"Generate .*from_json\(StructField\(frame", plan_of("stream_feed_postings"))) == 5
