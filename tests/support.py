@@ -8,7 +8,10 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postingflow import schemas
 from postingflow.schemas import Table
@@ -26,10 +29,14 @@ def day(number: int, **later: float) -> datetime:
     return datetime(2026, 8, 31, 6, tzinfo=UTC) + timedelta(days=number, **later)
 
 
+def arrow_table(table: Table, records) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(table.ddl()))
+    return pa.Table.from_pylist([{**table.defaults, **record} for record in records], schema)
+
+
 def frame(spark: SparkSession, table: Table, records) -> DataFrame:
     """Dictionaries as a table; columns they leave out take the table's defaults."""
-    values = [tuple({**table.defaults, **record}.get(name) for name in table.columns) for record in records]
-    return spark.createDataFrame(values, table.ddl())
+    return spark.createDataFrame(arrow_table(table, records))
 
 
 def seed(store: Store, raw_jobs=(), jobs=()) -> Store:

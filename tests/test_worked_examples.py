@@ -5,14 +5,11 @@ Each case pins the query's boundaries, what it does with nulls, and how it break
 
 from datetime import date
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from postingflow.queries import catalog
-from tests.support import INPUT_TABLES, check, day, hash_of, job, page, posting, rows, tuples
+from tests.support import INPUT_TABLES, arrow_table, check, day, hash_of, job, page, posting, rows, tuples
 
 DATA, PRODUCT = "data engineering", "product management"
 PM = "Product Manager"
@@ -24,9 +21,7 @@ def run(spark, tmp_path):
 
     def query(name, **records):
         for table in INPUT_TABLES:
-            filled = [{**table.defaults, **record} for record in records.get(table.name, ())]
-            schema = to_arrow_schema(StructType.fromDDL(table.ddl()))
-            pq.write_table(pa.Table.from_pylist(filled, schema), tmp_path / f"{table.name}.parquet")
+            pq.write_table(arrow_table(table, records.get(table.name, ())), tmp_path / f"{table.name}.parquet")
         return catalog()[name](spark, str(tmp_path))
 
     return query
