@@ -28,13 +28,15 @@ def jobs_worth_browsing(jobs: DataFrame, min_score: float = MATCH_SCORE) -> Data
     return staged_jobs(jobs).filter(F.col("ranking_score") >= min_score).drop("id").orderBy(*best_first())
 
 
-def vetted_jobs(jobs: DataFrame, reviews: DataFrame, vacancies: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
+def vetted_jobs(
+    jobs: DataFrame, verdicts: DataFrame, vacancies: DataFrame, min_score: float = MATCH_SCORE
+) -> DataFrame:
     """`jobs_worth_browsing` without scams, and with only the best listing of each vacancy.
 
-    A reviewer's `label` outranks the model's class. A job with neither counts as genuine, and one
+    A person's `label` outranks the model's class. A job with neither counts as genuine, and one
     that `vacancies` does not list yet as unique.
     """
-    judged = active(jobs).join(reviews, "job_hash", "left")
+    judged = active(jobs).join(verdicts, "job_hash", "left")
     genuine = judged.filter(~F.coalesce("label", "trust_classification").eqNullSafe(SCAM))
     listings = genuine.join(vacancies, "id", "left").withColumn("vacancy", F.coalesce("vacancy", "id"))
     return jobs_worth_browsing(top_k(listings, "listing_rank", 1, best_first(), ["vacancy"]), min_score)

@@ -101,7 +101,7 @@ def group_vacancies(store: Store) -> DataFrame:
 
 def vetted_jobs(snapshot: Snapshot) -> DataFrame:
     """The jobs worth browsing, less the scams and repeated listings that enrichment has found so far."""
-    return marts.vetted_jobs(*map(snapshot.read, (JOBS, schemas.REVIEWS, schemas.VACANCIES)))
+    return marts.vetted_jobs(*map(snapshot.read, (JOBS, schemas.VERDICTS, schemas.VACANCIES)))
 
 
 def _known_skills(rubric: Rubric) -> tuple[str, ...]:
@@ -181,7 +181,7 @@ def _with_own_raw_rows(snapshot: Snapshot, recent_jobs: DataFrame) -> tuple[Data
 
 
 def _rate_trust(transaction: Transaction, trust_records: DataFrame) -> DataFrame:
-    """Store the reviews and the model, and rate all jobs. A model of the same examples is kept, so scores stay put."""
+    """Store the verdicts and the model, and rate all jobs. A model of the same examples is kept, so scores stay put."""
     labelled = features.with_label(transaction.read(JOBS), trust_records)
     terms = materialize(trust.job_terms(labelled, transaction.read(RAW_JOBS), "label"))
     digest = trust.examples_digest(terms)
@@ -189,7 +189,7 @@ def _rate_trust(transaction: Transaction, trust_records: DataFrame) -> DataFrame
         transaction.replace(TRUST_MODEL, trust.train(terms))
         transaction.marks[_TRUST_EXAMPLES] = digest
     rated = materialize(trust.rate(terms, transaction.read(TRUST_MODEL)))
-    transaction.replace(schemas.REVIEWS, rated.select(*schemas.REVIEWS.columns).dropna())
+    transaction.replace(schemas.VERDICTS, rated.select(*schemas.VERDICTS.columns).dropna())
     _report_quality(transaction, TRUST_MODEL, trust.held_out_quality(rated))
     return rated.select("job_hash", "label", features.is_held_out().alias("held_out"), *_TRUST_COLUMNS)
 

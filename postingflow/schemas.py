@@ -142,8 +142,8 @@ REPOST_LINKS = Table("repost_links", dict(**CLUSTER_LINKS.columns, duplicate_con
 
 VACANCIES = Table("vacancies", dict(id="bigint", vacancy="bigint"), key=("id",))
 
-# Each reviewed job's latest verdict.
-REVIEWS = Table("reviews", dict(job_hash="string", label="string"), key=("job_hash",))
+# Each judged job's latest verdict.
+VERDICTS = Table("verdicts", dict(job_hash="string", label="string"), key=("job_hash",))
 
 COMPANIES = Table(
     "companies",
@@ -323,6 +323,6 @@ STORED_TABLES = {
         TREND_SNAPSHOTS, DASHBOARD_PANELS, DASHBOARD_CARDS, POSTING_VERSIONS, DAILY_SKETCHES, SCAM_MARKERS,
         TRUST_MODEL, PAY_MODEL, PAY_ESTIMATES, SEEN_PAGES, QUARANTINED_PAGES, FEED_POSTINGS, BOARD_POSTINGS,
         BOARD_DETAILS, DETAILED_POSTINGS, JUDGED_POSTINGS, ALERT_OUTBOX, SOURCE_VOLUME, LISTING_SPELLS, BOARD_RUNS,
-        BOARD_STATUS, STG_JOBS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, REVIEWS,
+        BOARD_STATUS, STG_JOBS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, VERDICTS,
     )
 }

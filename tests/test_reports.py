@@ -33,9 +33,9 @@ def test_each_vacancy_shows_its_best_genuine_active_listing(spark):
         job(8, trust_classification="trusted"),
         job(9, trust_classification="scam"),
     ]
-    reviews = frame(spark, schemas.REVIEWS, [job(8, label="scam"), job(9, label="trusted")])
+    verdicts = frame(spark, schemas.VERDICTS, [job(8, label="scam"), job(9, label="trusted")])
     vacancies = frame(spark, schemas.VACANCIES, [dict(id=number, vacancy=4) for number in range(1, 6)])
-    shown = rows(marts.vetted_jobs(frame(spark, JOBS, jobs), reviews, vacancies))
+    shown = rows(marts.vetted_jobs(frame(spark, JOBS, jobs), verdicts, vacancies))
     assert [row["url"] for row in shown] == [f"https://jobs.example/{number}" for number in (6, 3, 9)]
 
 
