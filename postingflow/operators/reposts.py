@@ -70,11 +70,11 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """(`bucket`, `place`) for the buckets of more than one text, with each bucket's `earliest` place and `members`."""
-    minima = [f"min(xxhash64({seed}, shingle))" for seed in range(_BANDS * _BAND_WIDTH)]
-    bands = (F.expr(f"xxhash64({', '.join(minima[band::_BANDS])})") for band in range(_BANDS))
-    shingles = texts.select("place", F.explode("shingles").alias("shingle"))
-    signatures = materialize(shingles.groupBy("place").agg(F.array(*bands).alias("buckets")))
-    placed = signatures.select("place", F.explode("buckets").alias("bucket"))
+    band = F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))).alias("band")
+    shingles = texts.select("place", F.explode("shingles").alias("shingle")).select("*", band)
+    salted = (F.col("shingle").bitwiseXOR(F.col("band") * _BAND_WIDTH + index) for index in range(_BAND_WIDTH))
+    bucket = F.xxhash64(*(F.min(F.xxhash64(value)) for value in salted)).alias("bucket")
+    placed = materialize(shingles.groupBy("place", "band").agg(bucket).drop("band"))
     sizes = placed.groupBy("bucket").agg(F.min("place").alias("earliest"), F.count("*").alias("members"))
     return lookup(placed, sizes.filter(F.col("members") > 1), ["bucket"])
 
