@@ -46,12 +46,12 @@ def catch_up(
         if first_run is None:
             return {}
 
-        stored = transaction.read(RAW_JOBS)
+        stored, waiting = transaction.read(RAW_JOBS), transaction.read(RAW_JOBS, stages.near_uncleaned(transaction))
         delivered = lookup(due.filter(run_at >= first_run), runs, ["run_at"], "left_semi")
         sightings = relevant(delivered, search.titles).withColumn("ingest_seq", F.struct(run_at, "ingest_seq"))
         loaded = stages.load(transaction, sightings)
         stages.log_load(transaction, delivered, loaded, search.titles, whole_runs=True)
-        cleaned = stages.clean(transaction, first_run, search.rubric, _arrivals(loaded.rows, stored, first_run))
+        cleaned = stages.clean(transaction, first_run, search.rubric, _arrivals(loaded.rows, waiting, first_run))
 
         # Jobs left unscored belong to the first run, which has not yet seen the descriptions of later ones.
         first_arrivals = loaded.rows.filter(F.col("is_new") & (F.col("first_run") == first_run))

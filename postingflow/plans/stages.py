@@ -84,6 +84,12 @@ def _near(keys: DataFrame, count: int | None = None) -> Prefilter:
     return prefilter(keys, "job_hash", count, otherwise=lambda rows: rows.join(keys, "job_hash", "left_semi"))
 
 
+def near_uncleaned(transaction: Transaction) -> Prefilter:
+    """A filter that keeps the hashes of the raw rows that wait for cleaning now, and hardly any other."""
+    waiting = transaction.keys_where(RAW_JOBS, "is_processed", False, transaction.marks.get(_UNCLEANED_SINCE, 0))
+    return (lambda rows: rows.limit(0)) if waiting is None else _near(waiting)
+
+
 def _add_jobs(transaction: Transaction, raw_rows: DataFrame, added: DataFrame, rubric: Rubric | None) -> None:
     """Append a job per `added` hash. The join comes first, so that no other description is parsed."""
     numbered = loading.with_new_ids(added, transaction.read(JOBS), ["created_at", "id"])
@@ -105,8 +111,7 @@ def clean(
     With a `rubric`, new jobs are scored while their description is at hand, which saves the score
     step from reading it again. `arrivals` may give each hash its own `created_at` and `scraped_at`.
     """
-    waiting = transaction.keys_where(RAW_JOBS, "is_processed", False, transaction.marks.get(_UNCLEANED_SINCE, 0))
-    near = (lambda rows: rows.limit(0)) if waiting is None else _near(waiting)
+    near = near_uncleaned(transaction)
     triaged = cleaning.triage(transaction.read(RAW_JOBS, near), transaction.read(JOBS, near))
     verdicts = transaction.update(
         RAW_JOBS, triaged.select("job_hash", "id", "scraped_at", "outcome", "is_processed"), ["is_processed"]
