@@ -7,8 +7,12 @@ The shard answers entry for entry, and the answers are joined to the block in th
 A key costs its own bytes and no document id, and the hottest key sends one entry per block.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,31 +54,54 @@ def _thaw(frozen: pa.Buffer) -> pa.Table | np.ndarray:
     return np.column_stack([plane.to_numpy() for plane in table.columns]).ravel().view(dtype.decode())
 
 
-def _block_schema(parts: Iterable[str], first: str = BLOCK) -> str:
-    return ", ".join([f"{first} long", *(f"`{name}` binary" for name in parts)])
+def _block_schema(parts: Iterable[str], first: str = f"{BLOCK} int") -> str:
+    return ", ".join([first, *(f"`{name}` binary" for name in parts)])
 
 
 def _frozen_row(parts: Parts) -> Columns:
     return {name: [_freeze(part)] for name, part in parts.items()}
 
 
+def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition by a `number` below `count`, in turn. Hashing so few and so heavy keys would pile several up."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(min(count, most), 1), number)
+
+
+@dataclass(frozen=True)
+class Packed:
+    """`count` checkpointed blocks, numbered from 0, made of rows that had `n_bytes`."""
+
+    blocks: DataFrame
+    count: int
+    n_bytes: int
+
+    def plus(self, *parts: DataFrame) -> "Packed":
+        """The blocks with the columns of further tables that have at most one row per block."""
+        dealt = (deal(table, BLOCK, self.count) for table in (self.blocks, *parts))
+        return replace(self, blocks=reduce(lambda left, right: left.join(right.hint("merge"), BLOCK, "left"), dealt))
+
+
 def pack(
     rows: DataFrame,
     block_bytes: int = BLOCK_BYTES,
     split: Callable[[pa.Table], Parts] = lambda table: {"rows": table},
     parts: Sequence[str] = ("rows",),
-) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` as blocks, each holding the `parts` that `split` makes of its rows.
-
-    Also returns how many bytes the rows had.
-    """
+) -> Packed:
+    """Checkpoint `rows` as blocks, each holding the `parts` that `split` makes of its rows."""
 
     def as_block(table: pa.Table) -> Columns:
         return {"bytes": [table.nbytes], **_frozen_row(split(table))}
 
-    packed = map_batches(rows, as_block, _block_schema(parts, first="bytes"), block_bytes)
-    blocks = settle(packed.withColumn(BLOCK, F.monotonically_increasing_id()))
-    return blocks.drop("bytes"), blocks.agg(F.sum("bytes")).first()[0] or 0
+    packed = map_batches(rows, as_block, _block_schema(parts, first="bytes long"), block_bytes)
+    # The low bits of this id count the rows within their partition.
+    in_task = (F.monotonically_increasing_id() % (1 << 31)).cast("int")
+    blocks = settle(packed.withColumns({"task": F.spark_partition_id(), BLOCK: in_task}))
+    per_task = blocks.groupBy("task").agg(F.count("*"), F.sum("bytes")).collect()
+    counts = {task: count for task, count, _ in per_task}
+    firsts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=0))
+    number = F.from_json(F.lit(json.dumps(firsts)), "array<int>")[F.col("task")] + F.col(BLOCK)
+    return Packed(blocks.select(number.alias(BLOCK), *parts), firsts[-1], sum(n_bytes for *_, n_bytes in per_task))
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[Block], Columns], schema: StructType | str) -> DataFrame:
@@ -93,10 +120,13 @@ def map_blocks(blocks: DataFrame, function: Callable[[Block], Columns], schema:
     return blocks.mapInArrow(apply, schema)
 
 
-def derive(blocks: DataFrame, function: Callable[[Block], Parts], parts: Sequence[str]) -> DataFrame:
+def derive(packed: Packed, function: Callable[[Block], Parts], parts: Sequence[str]) -> Packed:
     """Checkpointed blocks of the same numbers that hold other `parts`."""
-    schema = _block_schema(parts)
-    return settle(map_blocks(blocks, lambda block: {BLOCK: [block[BLOCK]], **_frozen_row(function(block))}, schema))
+
+    def as_block(block: Block) -> Columns:
+        return {BLOCK: [block[BLOCK]], **_frozen_row(function(block))}
+
+    return replace(packed, blocks=settle(map_blocks(packed.blocks, as_block, _block_schema(parts))))
 
 
 def _cut(entries: Entries, layout: Layout, bounds: np.ndarray) -> Columns:
@@ -108,21 +138,21 @@ def _concatenated(messages: pa.Table, layout: Layout) -> Entries:
 
 
 def exchange(
-    blocks: DataFrame,
+    packed: Packed,
     ask: Callable[[Block], Entries],
     request: Layout,
     answer: Callable[[Entries], Entries],
     reply: Layout,
     expected_entries: int,
 ) -> DataFrame:
-    """The checkpointed replies to what each block asks, as further parts to join to it on `BLOCK`.
+    """The checkpointed replies to what each block asks, as further parts for `Packed.plus`.
 
     `ask` returns arrays of one length, among them ascending 64-bit hashes named `key`. They travel
     as the types in `request`; a key sent in 32 bits keeps its low half, and the high half has chosen
     its shard. `answer` gets all entries of a shard, ordered by block, and returns the arrays of `reply`.
     """
     shards = max(math.ceil(expected_entries / SHARD_ENTRIES), 1)
-    request_schema, reply_schema = (f"shard long, {_block_schema(layout)}" for layout in (request, reply))
+    request_schema, reply_schema = (f"shard int, {_block_schema(layout)}" for layout in (request, reply))
     replies_target, parts_target = arrow_schema(reply_schema), arrow_schema(_block_schema(reply))
 
     def send(block: Block) -> Columns:
@@ -131,7 +161,7 @@ def exchange(
         bounds = run_bounds(shard)
         if not len(shard):
             # A block with nothing to ask still needs a reply to be joined to.
-            shard, bounds = np.array([hash((block[BLOCK],)) % shards]), np.zeros(2, np.int64)
+            shard, bounds = np.array([block[BLOCK] % shards]), np.zeros(2, np.int64)
         sender = np.full(len(bounds) - 1, block[BLOCK])
         return {"shard": shard[bounds[:-1]], BLOCK: sender, **_cut(entries, request, bounds)}
 
@@ -145,12 +175,13 @@ def exchange(
         parts = _concatenated(messages.sort_by("shard"), reply)
         return pa.table({BLOCK: messages[BLOCK][:1], **_frozen_row(parts)}, schema=parts_target)
 
-    replies = map_blocks(blocks, send, request_schema).groupBy("shard").applyInArrow(serve, reply_schema)
+    requests = deal(map_blocks(packed.blocks, send, request_schema), "shard", shards)
+    replies = deal(requests.groupBy("shard").applyInArrow(serve, reply_schema), BLOCK, packed.count)
     return settle(replies.groupBy(BLOCK).applyInArrow(gather, _block_schema(reply)))
 
 
 def find_repeats(
-    blocks: DataFrame, fingerprints: Callable[[Block], tuple[np.ndarray, np.ndarray]], expected_entries: int
+    packed: Packed, fingerprints: Callable[[Block], tuple[np.ndarray, np.ndarray]], expected_entries: int
 ) -> DataFrame:
     """Group the 128-bit `fingerprints` of all blocks. `is_repeated` reads the reply."""
 
@@ -164,7 +195,7 @@ def find_repeats(
         return {"repeated": np.bincount(groups, entries["count"])[groups] > 1}
 
     request = {"key": np.uint64, "check": np.uint64, "count": np.uint8}
-    return exchange(blocks, ask, request, answer, {"repeated": np.bool_}, expected_entries)
+    return exchange(packed, ask, request, answer, {"repeated": np.bool_}, expected_entries)
 
 
 def is_repeated(block: Block, fingerprints: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
-from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, Block, Entries, exchange, map_blocks, pack
+from postingflow.llm.blocks import BLOCK_BYTES, Block, Entries, exchange, map_blocks, pack
 from postingflow.llm.tasks import ROW, Columns, settle, wrap
 from postingflow.operators.graph import connected_components, with_component
 from postingflow.operators.skew import lookup
@@ -242,18 +242,18 @@ def _row_key() -> Column:
 def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int, block_bytes: int) -> DataFrame:
     """`doc_id`, `row_key`, `n_shingles` and an arbitrary name of its `component` for every row."""
     rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), F.col("text").cast("string"))
-    blocks, n_bytes = pack(rows, block_bytes)
+    packed = pack(rows, block_bytes)
     # Half a hash is enough here: shingles that collide only seem more common than they are.
     frequencies = exchange(
-        blocks,
+        packed,
         ask=partial(_count_shingles, width=similarity.shingle_words),
         request={"key": np.uint32, "documents": np.uint32},
         answer=_rate_shingles,
         reply={"frequency": np.uint8},
-        expected_entries=n_bytes // _BYTES_PER_SHINGLE,
+        expected_entries=packed.n_bytes // _BYTES_PER_SHINGLE,
     )
     describe = partial(_describe_sets, similarity=similarity)
-    described = settle(map_blocks(blocks.join(frequencies, BLOCK), describe, _SETS))
+    described = settle(map_blocks(packed.plus(frequencies).blocks, describe, _SETS))
     sets = settle(described.filter(F.col("shared").isNotNull()).drop("doc_id", "row_key").dropDuplicates(["node"]))
 
     stars = settle(_stars(sets))

@@ -254,28 +254,28 @@ def score_likelihood(
     if burn_in < 0 or samples < 1:
         raise ValueError("need at least one sample and no negative burn-in")
     rows = wrap_texts(docs, _RESULTS, training=F.coalesce(training, F.lit(False)))
-    blocks, n_bytes = pack(rows, block_bytes, _tokenize, ["rows", "words", "tokens"])
+    packed = pack(rows, block_bytes, _tokenize, ["rows", "words", "tokens"])
     pair_counts = exchange(
-        blocks,
+        packed,
         ask=_count_pairs,
         request={"key": np.uint64, "customers": np.uint32},
         answer=_sum_by_key,
         reply={"customers": np.int64, "owned": np.bool_},
-        expected_entries=n_bytes // _BYTES_PER_PAIR,
+        expected_entries=packed.n_bytes // _BYTES_PER_PAIR,
     )
-    counted = blocks.join(pair_counts, BLOCK)
-    dishes = derive(counted, _owned_dishes, ["words", "lone_tables", "lone_guests", "context", "word", "customers"])
+    parts = ["words", "lone_tables", "lone_guests", "context", "word", "customers"]
+    dishes = derive(packed.plus(pair_counts), _owned_dishes, parts)
 
     chain = _Chain(context_prior, parent_prior, seed, seatings=[])
     totals: list[DataFrame] = []
     for sweep in range(1 + burn_in + samples):
         seated = exchange(
-            dishes.join(totals[-1], BLOCK) if totals else dishes,
+            dishes.plus(totals[-1]) if totals else dishes,
             ask=chain.reseat_contexts,
             request={"key": np.uint64, "tables": np.int64, "guests": np.int64},
             answer=chain.reseat_parent,
             reply={**dict.fromkeys(_TOTALS, np.int64), "owned": np.bool_},
-            expected_entries=n_bytes // _BYTES_PER_WORD,
+            expected_entries=packed.n_bytes // _BYTES_PER_WORD,
         )
         sums = map_blocks(seated, _owned_sums, "vocabulary long, guests long, parent_tables long").groupBy().sum()
         seating = _Seating(sweep, *(total or 0 for total in sums.first()))
@@ -283,6 +283,5 @@ def score_likelihood(
         totals.append(seated.select(BLOCK, *(F.col(total).alias(seating.part(total)) for total in _TOTALS)))
 
     # Repeating a sample's draws takes the totals of the sweep before it.
-    for sweep in sorted({0, *range(burn_in, len(totals))}):
-        counted = counted.join(totals[sweep], BLOCK)
-    return unwrap(map_blocks(counted.drop("owned"), partial(chain.score, samples=samples), beside_row(rows, _RESULTS)))
+    sampled = packed.plus(pair_counts.drop("owned"), totals[0], *totals[max(burn_in, 1) :])
+    return unwrap(map_blocks(sampled.blocks, partial(chain.score, samples=samples), beside_row(rows, _RESULTS)))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
 from postingflow.llm.arrays import Words
-from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, Block, Entries, exchange, find_repeats, is_repeated
-from postingflow.llm.blocks import map_blocks, pack
+from postingflow.llm.blocks import BLOCK_BYTES, Block, Entries, exchange, find_repeats, is_repeated, map_blocks, pack
 from postingflow.llm.tasks import ROW, Columns, beside_row, unwrap, wrap_texts
 
 _RESULTS = "text string, n_words long, n_removed long"
@@ -87,21 +86,20 @@ def remove_repeated_windows(
     length or more lose all their words. Ids play no part.
     """
     rows = wrap_texts(docs, _RESULTS)
-    blocks, n_bytes = pack(rows, block_bytes)
+    packed = pack(rows, block_bytes)
     estimates = exchange(
-        blocks,
+        packed,
         ask=partial(_block_sketch, window=window),
         request={"key": np.uint32, "count": np.uint8},
         answer=partial(merged_estimates, depth=depth, counters_per_window=counters_per_window),
         reply={"estimate": np.uint8},
-        expected_entries=n_bytes // _BYTES_PER_WORD,
+        expected_entries=packed.n_bytes // _BYTES_PER_WORD,
     )
     suspects = map_blocks(estimates, lambda block: {"n": [np.count_nonzero(block["estimate"] > 1)]}, "n long")
-    estimated = blocks.join(estimates, BLOCK)
     repeats = find_repeats(
-        estimated,
+        packed.plus(estimates),
         lambda block: _suspects(block, Words.of(block["rows"]["text"]), window)[1],
         expected_entries=suspects.agg(F.sum("n")).first()[0] or 0,
     )
     cut = partial(_without_repeats, window=window)
-    return unwrap(map_blocks(estimated.join(repeats, BLOCK), cut, beside_row(rows, _RESULTS)))
+    return unwrap(map_blocks(packed.plus(estimates, repeats).blocks, cut, beside_row(rows, _RESULTS)))

@@ -23,8 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
-from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, Block, Entries, exchange, find_repeats, is_repeated
-from postingflow.llm.blocks import map_blocks, pack
+from postingflow.llm.blocks import (
+    BLOCK,
+    BLOCK_BYTES,
+    Block,
+    Entries,
+    deal,
+    exchange,
+    find_repeats,
+    is_repeated,
+    map_blocks,
+    pack,
+)
 from postingflow.llm.induced_sort import Workspace, sort_suffixes
 from postingflow.llm.tasks import ROW, Columns, beside_row, settle, unwrap, wrap_texts
 from postingflow.operators.skew import lookup
@@ -147,8 +157,8 @@ def _search_crowded(segments: DataFrame, length: int, block_bytes: int) -> DataF
         repeated[arrays.window_starts(bounds, length)] = is_repeated(block, fingerprints(block))
         return _matches(block["rows"], bounds, repeated, length)
 
-    blocks, n_bytes = pack(segments, math.ceil(block_bytes / 8))
-    return map_blocks(blocks.join(find_repeats(blocks, fingerprints, n_bytes), BLOCK), matches, _MATCHES)
+    packed = pack(segments, math.ceil(block_bytes / 8))
+    return map_blocks(packed.plus(find_repeats(packed, fingerprints, packed.n_bytes)).blocks, matches, _MATCHES)
 
 
 def _without_matches(block: Block) -> Columns:
@@ -196,17 +206,17 @@ def remove_repeated_bytes(
     space = workspace or shared_workspace(docs.sparkSession)
     rows = wrap_texts(docs, _RESULTS)
     parts = ["rows", "run_starts", "run_lengths", "anchors"]
-    blocks, n_bytes = pack(rows, block_bytes, partial(_with_anchors, length=length), parts)
+    packed = pack(rows, block_bytes, partial(_with_anchors, length=length), parts)
     leaders = exchange(
-        blocks,
+        packed,
         ask=_offer_leaders,
         request={"key": np.uint64, "count": np.uint8, "leader": np.uint32},
         answer=_elect_leaders,
         reply={"leader": np.uint32},
-        expected_entries=4 * n_bytes // length,
+        expected_entries=4 * packed.n_bytes // length,
     )
     cut = partial(_segments, length=length)
-    segments = map_blocks(blocks.join(leaders, BLOCK), cut, f"{BLOCK} long, offset long, leader long, data binary")
+    segments = map_blocks(packed.plus(leaders).blocks, cut, f"{BLOCK} int, offset long, leader long, data binary")
     segments = settle(segments.withColumn("segment", F.xxhash64("data")))
 
     distinct = settle(segments.groupBy("leader", "segment", "data").agg(F.count("*").alias("copies")))
@@ -215,8 +225,8 @@ def remove_repeated_bytes(
     shards = (loads.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
     matches = (
         lookup(distinct, crowded, ["leader"], "left_anti")
-        .withColumn("shard", F.pmod(F.xxhash64("leader"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .withColumn("shard", F.pmod(F.hash("leader"), F.lit(shards)))
+        .transform(deal, "shard", shards)
         .groupBy("shard")
         .applyInArrow(lambda table: _search_shard(table, length, space), _MATCHES)
     )
@@ -228,5 +238,5 @@ def remove_repeated_bytes(
     placed = lookup(segments.drop("data"), by_segment, ["segment"]).select(BLOCK, "offset", F.inline("ranges"))
     in_block = F.shiftleft(F.col("offset") + F.col("start"), 32) + F.col("offset") + F.col("end")
     by_block = placed.groupBy(BLOCK).agg(F.collect_list(in_block).alias("matches"))
-    matched = blocks.select(BLOCK, "rows").join(by_block, BLOCK, "left")
+    matched = packed.plus(by_block).blocks.select("rows", "matches")
     return unwrap(map_blocks(matched, _without_matches, beside_row(rows, _RESULTS)))

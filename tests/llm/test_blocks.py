@@ -61,10 +61,11 @@ def test_an_exchange_answers_every_entry_and_a_hot_key_once_per_block(spark):
         first, _ = arrays.group(arrays.mix(keys.view(np.uint64)))
         return {"key": keys[first], "total": block["total"], "senders": block["senders"]}
 
-    packed, _ = blocks.pack(spark.range(0, 9_000, 1, 3).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key"), 8_000)
+    packed = blocks.pack(spark.range(0, 9_000, 1, 3).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key"), 8_000)
     request, reply = {"key": np.uint64, "count": np.uint32}, {"total": np.int64, "senders": np.int64}
     replies = blocks.exchange(packed, ask, request, answer, reply, expected_entries=7 * blocks.SHARD_ENTRIES)
-    found = tuples(blocks.map_blocks(packed.join(replies, blocks.BLOCK), read, "key long, total long, senders long"))
+    found = tuples(blocks.map_blocks(packed.plus(replies).blocks, read, "key long, total long, senders long"))
     expected = Counter(-1 if number % 3 == 0 else number % 500 for number in range(9_000))
     assert {(key, total) for key, total, _ in found} == set(expected.items())
-    assert max(senders for *_, senders in found) == packed.count() > 3
+    assert max(senders for *_, senders in found) == packed.count > 3
+    assert tuples(packed.blocks, blocks.BLOCK) == [(number,) for number in range(packed.count)]
