@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from postingflow.llm.arrays import run_bounds, stable_order
 
@@ -310,7 +311,7 @@ class _Scan:
 
 @dataclass(frozen=True)
 class _Sorter:
-    text: np.ndarray
+    padded_text: np.ndarray
     depth: int
     space: Workspace
 
@@ -319,9 +320,13 @@ class _Sorter:
         common = np.zeros(len(first), np.int16)
         open_pairs, step = np.flatnonzero(first != second), 0
         while len(open_pairs) and step < self.depth:
-            open_pairs = open_pairs[self.text[first[open_pairs] + step] == self.text[second[open_pairs] + step]]
-            step += 1
-            common[open_pairs] = step
+            width = min(3 * step + 4, self.depth - step)
+            stretches = sliding_window_view(self.padded_text[step:], width)
+            differs = stretches[first[open_pairs]] != stretches[second[open_pairs]]
+            place = differs.argmax(axis=1)
+            equal = (place == 0) & ~differs[:, 0]
+            common[open_pairs] = step + np.where(equal, width, place)
+            open_pairs, step = open_pairs[equal], step + width
         return common
 
 
@@ -332,4 +337,6 @@ def sort_suffixes(text: np.ndarray, depth: int, space: Workspace = Workspace())
     """
     if not 1 < len(text) < 2**31 or not 0 < depth < 2**15:
         raise ValueError("the text's length or the depth is out of range")
-    return _Level(_Sorter(text, depth, space), text, np.arange(int(text.max()) + 1), offsets=None).sort()
+    padded = space.array(len(text) + depth, text.dtype)
+    padded[: len(text)] = text
+    return _Level(_Sorter(padded, depth, space), text, np.arange(int(text.max()) + 1), offsets=None).sort()
