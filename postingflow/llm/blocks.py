@@ -33,6 +33,10 @@ Parts = Mapping[str, pa.Table | np.ndarray]
 Entries = Mapping[str, np.ndarray]
 Layout = Mapping[str, type]
 
+# The type in a `Layout` of counts that are mostly small. Each travels as a byte, and the large ones follow in full.
+COUNT = int
+_LARGE = 255
+
 
 def _freeze(part: pa.Table | np.ndarray) -> bytes:
     if isinstance(part, np.ndarray):
@@ -129,12 +133,33 @@ def derive(packed: Packed, function: Callable[[Block], Parts], parts: Sequence[s
     return replace(packed, blocks=settle(map_blocks(packed.blocks, as_block, _block_schema(parts))))
 
 
+def _message_schema(layout: Layout) -> str:
+    large = [f"large_{name}" for name, kind in layout.items() if kind is COUNT]
+    return f"shard int, {_block_schema([*layout, *large])}"
+
+
 def _cut(entries: Entries, layout: Layout, bounds: np.ndarray) -> Columns:
-    return {name: binaries(entries[name].astype(kind, copy=False), bounds) for name, kind in layout.items()}
+    messages = {}
+    for name, kind in layout.items():
+        values = entries[name]
+        if kind is COUNT:
+            large = np.flatnonzero(values >= _LARGE)
+            messages[f"large_{name}"] = binaries(values[large].astype(np.int64), np.searchsorted(large, bounds))
+            values, kind = np.minimum(values, _LARGE), np.uint8
+        messages[name] = binaries(values.astype(kind, copy=False), bounds)
+    return messages
 
 
 def _concatenated(messages: pa.Table, layout: Layout) -> Entries:
-    return {name: flat_bytes(messages[name])[0].view(kind) for name, kind in layout.items()}
+    def values_of(name: str, kind: type) -> np.ndarray:
+        return flat_bytes(messages[name])[0].view(kind)
+
+    def counts_of(name: str) -> np.ndarray:
+        counts = values_of(name, np.uint8).astype(np.int64)
+        counts[counts == _LARGE] = values_of(f"large_{name}", np.int64)
+        return counts
+
+    return {name: counts_of(name) if kind is COUNT else values_of(name, kind) for name, kind in layout.items()}
 
 
 def exchange(
@@ -152,7 +177,7 @@ def exchange(
     its shard. `answer` gets all entries of a shard, ordered by block, and returns the arrays of `reply`.
     """
     shards = max(math.ceil(expected_entries / SHARD_ENTRIES), 1)
-    request_schema, reply_schema = (f"shard int, {_block_schema(layout)}" for layout in (request, reply))
+    request_schema, reply_schema = _message_schema(request), _message_schema(reply)
     replies_target, parts_target = arrow_schema(reply_schema), arrow_schema(_block_schema(reply))
 
     def send(block: Block) -> Columns:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
-from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, Block, Entries, Parts, derive, exchange, map_blocks, pack
+from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, COUNT, Block, Entries, Parts, derive, exchange, map_blocks, pack
 from postingflow.llm.tasks import ROW, Columns, beside_row, unwrap, wrap_texts
 
 _RESULTS = "n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
@@ -258,9 +258,9 @@ def score_likelihood(
     pair_counts = exchange(
         packed,
         ask=_count_pairs,
-        request={"key": np.uint64, "customers": np.uint32},
+        request={"key": np.uint64, "customers": COUNT},
         answer=_sum_by_key,
-        reply={"customers": np.int64, "owned": np.bool_},
+        reply={"customers": COUNT, "owned": np.bool_},
         expected_entries=packed.n_bytes // _BYTES_PER_PAIR,
     )
     parts = ["words", "lone_tables", "lone_guests", "context", "word", "customers"]
@@ -272,9 +272,9 @@ def score_likelihood(
         seated = exchange(
             dishes.plus(totals[-1]) if totals else dishes,
             ask=chain.reseat_contexts,
-            request={"key": np.uint64, "tables": np.int64, "guests": np.int64},
+            request={"key": np.uint64, "tables": COUNT, "guests": COUNT},
             answer=chain.reseat_parent,
-            reply={**dict.fromkeys(_TOTALS, np.int64), "owned": np.bool_},
+            reply={**dict.fromkeys(_TOTALS, COUNT), "owned": np.bool_},
             expected_entries=packed.n_bytes // _BYTES_PER_WORD,
         )
         sums = map_blocks(seated, _owned_sums, "vocabulary long, guests long, parent_tables long").groupBy().sum()

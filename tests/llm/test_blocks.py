@@ -69,3 +69,20 @@ def test_an_exchange_answers_every_entry_and_a_hot_key_once_per_block(spark):
     assert {(key, total) for key, total, _ in found} == set(expected.items())
     assert max(senders for *_, senders in found) == packed.count > 3
     assert tuples(packed.blocks, blocks.BLOCK) == [(number,) for number in range(packed.count)]
+
+
+def test_counts_of_any_size_come_back_whole(spark):
+    sizes = np.array([0, 1, 254, 255, 256, 2**31, 2**53 + 1])
+
+    def ask(block):
+        ids = block["rows"]["id"].to_numpy()
+        return {"key": np.sort(arrays.mix(ids.view(np.uint64))), "any": sizes[ids % len(sizes)], "small": ids % 2}
+
+    def read(block):
+        return {"id": block["rows"]["id"], "any": block["any"], "small": block["small"]}
+
+    packed = blocks.pack(spark.range(0, 100, 1, 2), 200)
+    counts = {"any": blocks.COUNT, "small": blocks.COUNT}
+    echoed = blocks.exchange(packed, ask, {"key": np.uint64, **counts}, dict, counts, 9 * blocks.SHARD_ENTRIES)
+    found = blocks.map_blocks(packed.plus(echoed).blocks, read, "id long, any long, small long")
+    assert sorted(tuples(found)) == [(number, sizes[number % len(sizes)], number % 2) for number in range(100)]
