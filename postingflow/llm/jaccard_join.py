@@ -164,39 +164,69 @@ def _links_to_hubs(stars: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return linked.select(F.col("hub").alias("a"), F.col("node").alias("b"))
 
 
+class _TileIndex:
+    """The sets of one tile, found by their rarest shingles."""
+
+    def __init__(self, tile: pa.Table, similarity: Similarity):
+        shared = tile["shared"].combine_chunks()
+        self.similarity, self.sizes = similarity, tile["n_shingles"].to_numpy()
+        self.lengths = shared.value_lengths().to_numpy().astype(np.int64)
+        self.bounds = arrays.bounds_of(self.lengths)
+        first, shingles = arrays.group(shared.flatten().to_numpy().view(np.uint64))
+        # Renumber the shingles from rare to common. Linked sets then share one of their leading shingles.
+        rank = arrays.stable_order(arrays.stable_order(np.bincount(shingles)))
+        self.shingles = np.sort((arrays.row_of_each(self.bounds) << 32) | rank[shingles]) & 0xFFFFFFFF
+        self.n_leading = self.lengths - similarity.least_overlap(self.sizes) + 1
+        leading = self.shingles[arrays.ranges(self.bounds[:-1], self.n_leading)]
+        self.holders = np.repeat(np.arange(len(tile)), self.n_leading)[arrays.stable_order(leading)]
+        self.n_holders = np.bincount(leading, minlength=len(first))
+        self.first_holder = arrays.bounds_of(self.n_holders)
+        self.in_probe = np.zeros(len(first), bool)
+
+    def linked(self, probe: int, names: np.ndarray) -> np.ndarray:
+        """The rows that link to row `probe`, of those that `names` tells apart from it."""
+        links, lengths, sizes = self.similarity.links, self.lengths, self.sizes
+        own = self.shingles[self.bounds[probe] : self.bounds[probe + 1]]
+        led = own[: self.n_leading[probe]]
+        others = self.holders[arrays.ranges(self.first_holder[led], self.n_holders[led])]
+        others = np.flatnonzero(np.bincount(others[names[others] != names[probe]]))
+        others = others[links(np.minimum(lengths[others], len(own)), sizes[others], sizes[probe])]
+        if not len(others):
+            return others
+        self.in_probe[own] = True
+        common = self.in_probe[self.shingles[arrays.ranges(self.bounds[others], lengths[others])]]
+        self.in_probe[own] = False
+        overlaps = arrays.reduce_rows(common, arrays.bounds_of(lengths[others]))
+        return others[links(overlaps, sizes[others], sizes[probe])]
+
+
+def _strips(shingles: Column, tile_shingles: int) -> Column:
+    return F.ceil(F.sum(shingles) / tile_shingles)
+
+
+def _tile_places(probing: Column) -> Column:
+    """A set lies in one of a grid's `rows` of tiles. If it is `probing`, it also visits one of the `columns`."""
+
+    def tile(row: Column, column: Column, probe: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(probe).alias("probe"))
+
+    def each(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    as_member = F.transform(each("columns"), lambda column: tile(F.pmod("node", "rows"), column, probe=False))
+    as_probe = F.transform(each("rows"), lambda row: tile(row, F.pmod("node", "columns"), probe=True))
+    return F.inline(F.when(probing, F.concat(as_member, as_probe)).otherwise(as_member))
+
+
 def _search_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links (`a`, `b`) between components to connect each probe with all sets of the tile it is like."""
-    shared = tile["shared"].combine_chunks()
-    lengths, sizes = shared.value_lengths().to_numpy().astype(np.int64), tile["n_shingles"].to_numpy()
-    bounds = arrays.bounds_of(lengths)
-    first, shingles = arrays.group(shared.flatten().to_numpy().view(np.uint64))
-    # Renumber the shingles from rare to common in this tile. Linked sets then share one of their leading shingles.
-    rank = arrays.stable_order(arrays.stable_order(np.bincount(shingles)))
-    shingles = np.sort((arrays.row_of_each(bounds) << 32) | rank[shingles]) & 0xFFFFFFFF
-    n_leading = lengths - similarity.least_overlap(sizes) + 1
-    leading = shingles[arrays.ranges(bounds[:-1], n_leading)]
-    holders = np.repeat(np.arange(len(tile)), n_leading)[arrays.stable_order(leading)]
-    n_holders = np.bincount(leading, minlength=len(first))
-    first_holder = arrays.bounds_of(n_holders)
-
-    components = tile["component"].to_numpy().copy()
-    in_probe = np.zeros(len(first), bool)
+    index, components = _TileIndex(tile, similarity), tile["component"].to_numpy().copy()
     links = []
     for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        own = shingles[bounds[probe] : bounds[probe + 1]]
-        led = own[: n_leading[probe]]
-        others = holders[arrays.ranges(first_holder[led], n_holders[led])]
-        others = np.flatnonzero(np.bincount(others[components[others] != components[probe]]))
-        others = others[similarity.links(np.minimum(lengths[others], len(own)), sizes[others], sizes[probe])]
-        if not len(others):
-            continue
-        in_probe[own] = True
-        common = in_probe[shingles[arrays.ranges(bounds[others], lengths[others])]]
-        in_probe[own] = False
-        overlaps = arrays.reduce_rows(common, arrays.bounds_of(lengths[others]))
-        reached = np.unique(components[others[similarity.links(overlaps, sizes[others], sizes[probe])]])
-        links += [(components[probe], component) for component in reached]
-        components[np.isin(components, reached)] = components[probe]
+        if len(others := index.linked(probe, components)):
+            reached = np.unique(components[others])
+            links += [(components[probe], component) for component in reached]
+            components[np.isin(components, reached)] = components[probe]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
@@ -211,36 +241,62 @@ def _links_past_hubs(
     members = lookup(members, smallest, ["hub"]).filter(
         similarity.links(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"))
     )
-
-    def strips(shingles: Column) -> Column:
-        return F.ceil(F.sum(shingles) / tile_shingles)
-
     grids = members.groupBy("hub").agg(
-        strips(F.col("n_shared")).alias("rows"),
-        strips(F.when(F.col("outside"), F.col("n_shared"))).alias("columns"),
+        _strips(F.col("n_shared"), tile_shingles).alias("rows"),
+        _strips(F.when(F.col("outside"), F.col("n_shared")), tile_shingles).alias("columns"),
         (F.min("component") != F.max("component")).alias("divided"),
     )
     members = lookup(members, grids.filter("divided"), ["hub"]).join(sets.select("node", "shared"), "node")
+    placed = members.select("hub", "component", "n_shingles", "shared", _tile_places(F.col("outside")))
+    tiles = placed.groupBy("hub", "row", "column")
+    return tiles.applyInArrow(lambda table: _search_tile(table, similarity), "a long, b long")
 
-    def tile(row: Column, column: Column, probe: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(probe).alias("probe"))
-
-    def each(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
 
-    as_member = F.transform(each("columns"), lambda column: tile(F.pmod("node", "rows"), column, probe=False))
-    as_probe = F.transform(each("rows"), lambda row: tile(row, F.pmod("node", "columns"), probe=True))
-    places = F.when(F.col("outside"), F.concat(as_member, as_probe)).otherwise(as_member)
-    tiles = members.select("hub", "component", "n_shingles", "shared", F.inline(places)).groupBy("hub", "row", "column")
-    return tiles.applyInArrow(lambda table: _search_tile(table, similarity), "a long, b long")
+def _count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """The `links` that each `node` gains in a tile. The core does not probe, so the probes count for it."""
+    index = _TileIndex(tile, similarity)
+    nodes, copies, core, probes = (tile[name].to_numpy() for name in ("node", "copies", "core", "probe"))
+    links = np.zeros(len(tile), np.int64)
+    for probe in np.flatnonzero(probes):
+        others = index.linked(probe, nodes)
+        links[probe] = copies[others[~probes[others]]].sum()
+        links[others[core[others]]] += copies[probe]
+    return pa.table({"node": nodes, "links": links}).filter(links > 0)
+
+
+def _link_counts(grouped: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """For each `node` of `sets`, `n_links`: the other rows that any one of its rows links to."""
+    members = grouped.groupBy("component", "node").agg(F.count("*").alias("copies")).join(sets, "node")
+    centres = members.groupBy("component").agg(F.max_by("node", "commonness").alias("node"))
+    centres = centres.join(sets, "node").select("component", F.col("shared").alias("centre"))
+    # Two sets share all of the centre that neither lacks. So any two sets of the core link.
+    sure_overlap = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
+    in_core = similarity.links(sure_overlap, F.col("n_shingles"), F.col("n_shingles")).alias("core")
+    columns = ["component", "node", "copies", "n_shingles", "shared"]
+    members = settle(lookup(members, centres, ["component"]).select(*columns, in_core))
+
+    core = F.col("core")
+    grids = members.groupBy("component").agg(
+        _strips(F.size("shared"), tile_shingles).alias("rows"),
+        _strips(F.when(~core, F.size("shared")), tile_shingles).alias("columns"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+    )
+    members = lookup(members, grids, ["component"])
+    certain = members.select("node", (F.when(core, F.col("core_copies")).otherwise(F.col("copies")) - 1).alias("links"))
+    placed = members.filter(F.col("columns") > 0).select(*columns, core, _tile_places(~core))
+    tiles = placed.groupBy("component", "row", "column")
+    compared = tiles.applyInArrow(lambda table: _count_tile(table, similarity), "node long, links long")
+    return certain.union(compared).groupBy("node").agg(F.sum("links").alias("n_links"))
 
 
 def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int, block_bytes: int) -> DataFrame:
-    """`doc_id`, `row_key`, `n_shingles` and an arbitrary name of its `component` for every row."""
+def _grouped(
+    docs: DataFrame, similarity: Similarity, tile_shingles: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row with its set's `node` and an arbitrary name of its `component`, and the sets that may have a link."""
     rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), F.col("text").cast("string"))
     packed = pack(rows, block_bytes)
     # Half a hash is enough here: shingles that collide only seem more common than they are.
@@ -260,11 +316,15 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int, block_
     around_hubs = settle(connected_components(settle(_links_to_hubs(stars, sets, similarity))))
     merged = connected_components(settle(_links_past_hubs(stars, sets, around_hubs, similarity, tile_shingles)))
     members = with_component(described.select("doc_id", "row_key", "n_shingles", "node"), "node", around_hubs)
-    return settle(with_component(members, "component", merged).drop("node"))
+    return settle(with_component(members, "component", merged)), sets
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 1 << 19, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_shingles: int = 1 << 19,
+    block_bytes: int = BLOCK_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the least id that links lead to, for every row. No other columns.
 
@@ -272,10 +332,18 @@ def near_duplicate_groups(
     one shingle; a null or wordless one has none and links to nothing. Repeated rows each get a
     result. A row with a null id links like any other and takes the id of its group, if that has one.
     `tile_shingles` and `block_bytes` bound a task's memory and do not change the result.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row links to directly. Copies
+    and texts close to their group's centre are counted as a whole. Every other text is compared with
+    its group in tiles, so a large and loose group costs work in the square of its size.
     """
-    grouped = _grouped(docs, similarity, tile_shingles, block_bytes)
+    grouped, sets = _grouped(docs, similarity, tile_shingles, block_bytes)
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(grouped, names, ["component"]).select("doc_id", "n_shingles", "component_id")
+    named = lookup(grouped, names, ["component"]).select("node", "doc_id", "n_shingles", "component_id")
+    if count_links:
+        counts = _link_counts(grouped, sets, similarity, tile_shingles)
+        named = lookup(named, counts, ["node"], "left").fillna({"n_links": 0})
+    return named.drop("node")
 
 
 def drop_near_duplicates(
@@ -285,7 +353,7 @@ def drop_near_duplicates(
 
     Of rows that tie in id, the hash of the text decides. Of repeated rows, one stays.
     """
-    grouped = _grouped(docs, similarity, tile_shingles, block_bytes)
+    grouped, _ = _grouped(docs, similarity, tile_shingles, block_bytes)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
     keepers = grouped.groupBy("component").agg(first.alias("row_key"))
     rows = wrap(docs, without=[], row_key=_row_key()).dropDuplicates(["row_key"])

@@ -17,14 +17,22 @@ from tests.llm.corpus import documents, odd_records, prose, with_clashing_column
 from tests.support import tuples
 
 
-def groups_of_all_pairs(records, width=5, percent=75) -> Counter:
+def sets_and_links(records, width, percent) -> tuple[list[set], list[tuple[int, int]]]:
     split = [words_of(record["text"], lower=True) for record in records]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)) if own} for own in split]
+    return sets, [
+        (one, other)
+        for one, other in combinations(range(len(records)), 2)
+        if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
+    ]
+
+
+def groups_of_all_pairs(records, width=5, percent=75) -> Counter:
+    sets, links = sets_and_links(records, width, percent)
     group = list(range(len(records)))
-    for one, other in combinations(group, 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
-            merged, into = group[other], group[one]
-            group = [into if name == merged else name for name in group]
+    for one, other in links:
+        merged, into = group[other], group[one]
+        group = [into if name == merged else name for name in group]
     ids = [(name, record["doc_id"]) for name, record in zip(group, records) if record["doc_id"] is not None]
     least = dict(sorted(ids, reverse=True))
     return Counter((record["doc_id"], len(own), least.get(name)) for record, own, name in zip(records, sets, group))
@@ -87,6 +95,19 @@ def test_links_that_no_hub_reveals_are_found_in_tiles(spark):
     assert 50 < len({component for *_, component in found}) < 280
 
 
+def test_link_counts_equal_comparing_all_pairs(spark):
+    chance = random.Random(8)
+    texts = [" ".join(chance.sample("abcdefghijkl", chance.randint(7, 10))) for _ in range(80)]
+    form = [f"w{index}" for index in range(30)]
+    texts += [" ".join([*chance.sample(form, chance.randint(23, 30)), f"own{index}"]) for index in range(60)]
+    texts += chance.choices(texts, k=40) + ["", ""]
+    records = [*({"doc_id": index, "text": text} for index, text in enumerate(texts)), *odd_records() * 2]
+    ends = Counter(end for link in sets_and_links(records, 1, 70)[1] for end in link)
+    found = near_duplicate_groups(documents(spark, records), Similarity(1, 70), tile_shingles=200, count_links=True)
+    expected = Counter((record["doc_id"], ends[index]) for index, record in enumerate(records))
+    assert Counter(tuples(found, "doc_id", "n_links")) == expected
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(6), 60)
     copies = [dict(doc_id=None, text=text), dict(doc_id=3, text=f"{text} more"), *[dict(doc_id=2, text=text)] * 2]
