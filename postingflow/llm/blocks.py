@@ -82,8 +82,13 @@ class Packed:
 
     def plus(self, *parts: DataFrame) -> "Packed":
         """The blocks with the columns of further tables that have at most one row per block."""
-        dealt = (deal(table, BLOCK, self.count) for table in (self.blocks, *parts))
-        return replace(self, blocks=reduce(lambda left, right: left.join(right.hint("merge"), BLOCK, "left"), dealt))
+        further = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+        blocks, further = deal(self.blocks, BLOCK, self.count), deal(further, BLOCK, self.count)
+        if len(parts) > 1:
+            # A join for each table would hold a sort buffer and a copy of the block for each.
+            cells = (F.first(name, ignorenulls=True).alias(name) for name in further.drop(BLOCK).columns)
+            further = further.groupBy(BLOCK).agg(*cells)
+        return replace(self, blocks=blocks.join(further.hint("merge"), BLOCK, "left"))
 
 
 def pack(

@@ -86,3 +86,15 @@ def test_counts_of_any_size_come_back_whole(spark):
     echoed = blocks.exchange(packed, ask, {"key": np.uint64, **counts}, dict, counts, 9 * blocks.SHARD_ENTRIES)
     found = blocks.map_blocks(packed.plus(echoed).blocks, read, "id long, any long, small long")
     assert sorted(tuples(found)) == [(number, sizes[number % len(sizes)], number % 2) for number in range(100)]
+
+
+def test_many_parts_are_added_with_one_join(spark):
+    packed = blocks.pack(spark.range(0, 100, 1, 2), 200)
+    numbers = packed.blocks.select(blocks.BLOCK)
+    parts = [numbers.filter(f"block >= {step}").selectExpr("*", f"block + {step} AS plus_{step}") for step in range(3)]
+    joined = packed.plus(*parts).blocks.drop("rows")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (1, 2)
+    assert set(tuples(joined)) == {
+        (number, *(number + step if number >= step else None for step in range(3))) for number in range(packed.count)
+    }
