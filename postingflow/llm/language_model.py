@@ -180,16 +180,17 @@ class _Chain:
         in_parent /= self.parent_prior.strength + seating.guests
         return self.context_prior.new_table_weight(tables)[context] * in_parent[word]
 
-    def _tables(self, block: Block, sweep: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    def _tables(self, block: Block, sweep: int, dishes: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        context, word, customers = dishes
         if sweep == 0:
-            return block["customers"]
+            return customers
         uniforms = self._uniforms(arrays.combine(block["words"][context], block["words"][word]), sweep)
         weights = self._weights(block, self.seatings[sweep - 1], context, word)
-        return draw_tables(block["customers"], weights, uniforms, self.context_prior.discount)
+        return draw_tables(customers, weights, uniforms, self.context_prior.discount)
 
     def reseat_contexts(self, block: Block) -> Entries:
         context, word, n_words = block["context"], block["word"], len(block["words"])
-        tables = self._tables(block, len(self.seatings), context, word)
+        tables = self._tables(block, len(self.seatings), (context, word, block["customers"]))
         return {
             "key": block["words"],
             "tables": block["lone_tables"] + np.bincount(context, tables, n_words),
@@ -209,10 +210,13 @@ class _Chain:
         context, word, pair_of_token = _pairs(block)
         plain = self.seatings[0]
         counts = block[plain.part("guests")]
-        mass = np.zeros(len(word))
+        customers = block["customers"]
+        shared = np.flatnonzero(customers > 1)
+        dishes = context[shared], word[shared], customers[shared]
+        mass, tables = np.zeros(len(word)), np.minimum(customers, 1)
         for seating in self.seatings[-samples:]:
-            tables = self._tables(block, seating.sweep, context, word)
-            mass += block["customers"] - self.context_prior.discount * tables
+            tables[shared] = self._tables(block, seating.sweep, dishes)
+            mass += customers - self.context_prior.discount * tables
             mass += self._weights(block, seating, context, word)
         probability = mass / samples / (self.context_prior.strength + counts[context])
         add_one = (counts + 1) / (plain.guests + plain.vocabulary + 1)
