@@ -36,6 +36,9 @@ _BAND_WIDTH = 7
 
 _ROUNDING_SLACK = 1e-9
 
+# Each turn through a class of possible partners reaches this many times as far as the one before.
+_TURN_GROWTH = 8
+
 
 def _shingle_sets(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     """Each eligible job's word triples as hashes, and its unique `place` in the order of ids.
@@ -122,6 +125,26 @@ def _rarest_shingles(texts: DataFrame) -> DataFrame:
     )
 
 
+def _try_in_turns(
+    seeking: DataFrame, partners: DataFrame, key: list[str], texts: DataFrame, matches: DataFrame
+) -> DataFrame:
+    """`matches`, improved by the `partners` in the classes that each place is `seeking`, the earliest first.
+
+    A text leaves a class as soon as the rest of it comes after the text's match. So a flood of near
+    copies is not paired off just because a look-alike came before it.
+    """
+    ranked = with_row_number(lookup(partners, seeking.select(*key).distinct(), key), "rank", ["partner"], key)
+    queued = ranked.select(*key, "partner", F.floor(F.log(float(_TURN_GROWTH), "rank")).alias("turn"))
+    firsts = queued.groupBy(*key, "turn").agg(F.min("partner").alias("partner"))
+    seeking = seeking.select("place", *key, F.lit(0).cast("long").alias("turn"))
+    while not seeking.isEmpty():
+        candidates = _improving(lookup(seeking, queued, [*key, "turn"]), matches, "partner")
+        matches = _earliest(matches.union(_earliest_matches(candidates, texts)))
+        following = lookup(seeking.withColumn("turn", F.col("turn") + 1), firsts, [*key, "turn"])
+        seeking = materialize(_improving(following, matches, "partner").drop("partner"))
+    return matches
+
+
 def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame, matches: DataFrame) -> DataFrame:
     """`matches`, improved by what the `seekers` find among all earlier texts of their crowded buckets.
 
@@ -133,7 +156,7 @@ def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame, matc
     entries = materialize(searched.join(_rarest_shingles(texts.join(searched, "place", "left_semi")), "place"))
     partners = entries.withColumnsRenamed({"place": "partner", "size": "partner_size", "rest": "partner_rest"})
     class_key = ["bucket", "shingle", "partner_size", "partner_rest"]
-    classes = partners.groupBy(*class_key).agg(F.min("partner").alias("partner"))
+    classes = partners.groupBy(*class_key).agg(F.min("partner").alias("partner"), F.count("*").alias("members"))
 
     overlap_needed = (F.col("size") + F.col("partner_size")) * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
     open_classes = materialize(
@@ -142,8 +165,8 @@ def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame, matc
         .transform(_improving, matches, "partner")
     )
     matches = _earliest(matches.union(_earliest_matches(open_classes, texts)))
-    members = lookup(_improving(open_classes, matches, "partner").drop("partner"), partners, class_key)
-    return _earliest(matches.union(_earliest_matches(_improving(members, matches, "partner"), texts)))
+    seeking = materialize(_improving(open_classes.filter(F.col("members") > 1), matches, "partner"))
+    return matches if seeking.isEmpty() else _try_in_turns(seeking, partners, class_key, texts, matches)
 
 
 def find_reposts(jobs: DataFrame, raw_jobs: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:

@@ -118,6 +118,20 @@ def test_the_search_of_crowded_buckets_finds_all_that_pairing_them_off_would(spa
     assert_finds_reposts(searched, records)
 
 
+def test_a_flood_behind_look_alikes_stops_at_the_turn_of_its_first_match(spark, monkeypatch):
+    shingles = "IF(id < 10, array(id), array_append(sequence(100L, 120L), 1000 + id)) AS shingles"
+    texts = spark.range(0, 600, 1, 2).selectExpr("id AS place", "string(id) AS job_hash", "id", shingles)
+    seeking = texts.selectExpr("place", "0 AS class")
+    no_matches = texts.limit(0).selectExpr(
+        "place", "job_hash", "place AS partner", "id AS original_job_id", "0D AS duplicate_confidence"
+    )
+    turns, check = [], reposts._earliest_matches
+    monkeypatch.setattr(reposts, "_earliest_matches", lambda *tables: turns.append(tables) or check(*tables))
+    found = reposts._try_in_turns(seeking, seeking.toDF("partner", "class"), ["class"], texts, no_matches)
+    assert set(tuples(found, "place", "partner")) == {(place, 10) for place in range(11, 600)}
+    assert len(turns) == 2
+
+
 def test_jobs_that_only_share_an_id_stay_apart(spark):
     text = " ".join(f"w{index}" for index in range(30))
     records = [
