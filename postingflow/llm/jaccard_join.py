@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
 from postingflow.llm.blocks import BLOCK_BYTES, Block, Entries, exchange, map_blocks, pack
-from postingflow.llm.tasks import ROW, Columns, settle, wrap
+from postingflow.llm.tasks import ROW, Columns, row_identity, settle, wrap
 from postingflow.operators.graph import connected_components, with_component
 from postingflow.operators.skew import lookup
 
@@ -354,7 +354,7 @@ def drop_near_duplicates(
     Of rows that tie in id, the hash of the text decides. Of repeated rows, one stays.
     """
     grouped, _ = _grouped(docs, similarity, tile_shingles, block_bytes)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    keepers = grouped.groupBy("component").agg(first.alias("row_key"))
-    rows = wrap(docs, without=[], row_key=_row_key()).dropDuplicates(["row_key"])
-    return rows.join(keepers, "row_key", "left_semi").select(f"{ROW}.*")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    keepers = grouped.groupBy("component").agg(row_identity(first["doc_id"], first["row_key"]).alias("identity"))
+    rows = wrap(docs, without=[], identity=row_identity(F.col("doc_id").cast("long"), _row_key()))
+    return rows.dropDuplicates(["identity"]).join(keepers, "identity", "left_semi").select(f"{ROW}.*")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.llm.arrays import WORD
-from postingflow.llm.tasks import ROW, settle, unwrap, wrap
+from postingflow.llm.tasks import ROW, row_identity, settle, unwrap, wrap
 from postingflow.operators.ranking import with_row_number, with_running_total
 from postingflow.operators.skew import lookup
 
@@ -134,7 +134,7 @@ def _inputs(seed: int) -> dict[str, Column]:
     return {
         "source": source,
         "size": F.regexp_count(text, F.lit(WORD)).cast("long"),
-        "row_key": F.xxhash64(F.lit(seed), "doc_id", source, text),
+        "row_key": row_identity(F.col("doc_id"), F.xxhash64(F.lit(seed), "doc_id", source, text)),
     }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingflow.llm.arrays import WORD
-from postingflow.llm.tasks import ROW, settle, unwrap, wrap
+from postingflow.llm.tasks import ROW, row_identity, settle, unwrap, wrap
 from postingflow.operators.skew import lookup
 
 LEAST_WORDS = 10
@@ -226,7 +226,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, with all their columns, that `judge_quality` keeps."""
     inputs = _inputs(docs, stratum)
-    row_key = F.xxhash64(*inputs.values())
+    row_key = row_identity(inputs["doc_id"], F.xxhash64(*inputs.values()))
     rows = docs.select(row_key.alias("row_key"), *(column.alias(name) for name, column in inputs.items()))
     rejected = _judge(rows, labels, rules, risk).filter(~F.col("kept")).select("row_key")
     return docs.join(rejected, row_key == rejected["row_key"], "left_anti")

@@ -44,6 +44,14 @@ def wrap_texts(docs: DataFrame, results: str, **inputs: Column) -> DataFrame:
     return wrap(docs, ["text", *StructType.fromDDL(results).names], text=F.col("text").cast("string"), **inputs)
 
 
+def row_identity(doc_id: Column, content_hash: Column) -> Column:
+    """What a verdict finds its row by. Among billions of rows a hash alone would collide, so the id stays whole.
+
+    Null ids match each other, and identities sort by their hash first.
+    """
+    return F.struct(content_hash.alias("hash"), doc_id.alias("doc_id"))
+
+
 def unwrap(rows: DataFrame) -> DataFrame:
     return rows.select(f"{ROW}.*", *rows.drop(ROW).columns)
 
