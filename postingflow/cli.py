@@ -107,6 +107,7 @@ STREAMS = {
         titles=call.search.titles,
         every=every,
         max_lateness=call.options.max_lateness,
+        grid=call.options.grid,
     ),
     "boards": lambda call, every: response_streams.board_status(call.stream(BOARD_CHECKS), call.store, every),
 }
@@ -308,6 +309,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="polling interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--max-lateness", help="for volume and details: drop rows later than this, such as '5 days'")
+    stream.add_argument("--grid", type=int, default=1, help="for details with --max-lateness: salts on each side")
     command(run_export, stores, delivers, names=schemas.STORED_TABLES)
     command(run_sql, stores, delivers).add_argument("statement")
     command(run_query, reads, clock, delivers, names=catalog())

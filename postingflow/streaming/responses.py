@@ -82,6 +82,12 @@ def _append_matches(transaction: Transaction, pairs: DataFrame) -> None:
     transaction.append(schemas.DETAILED_POSTINGS, pairs.select(*schemas.DETAILED_POSTINGS.columns))
 
 
+def _on_grid(rows: DataFrame, key: Sequence[str], own_axis: str, other_axis: str, grid: int) -> DataFrame:
+    """Each row in all cells of the one line of a square grid that its `key` picks. Crossing lines meet just once."""
+    lines = rows.withColumn(own_axis, F.pmod(F.hash(*key), F.lit(grid)))
+    return lines.withColumn(other_axis, F.explode(F.lit(list(range(grid)))))
+
+
 def attach_details(
     pages: DataFrame,
     details: DataFrame,
@@ -90,6 +96,7 @@ def attach_details(
     titles: Sequence[str] = TARGET_TITLES,
     every: str | None = None,
     max_lateness: str | None = None,
+    grid: int = 1,
 ) -> StreamingQuery:
     """Append each pair of a board posting and a usable detail fetched `within` of it, whichever arrives first.
 
@@ -97,6 +104,9 @@ def attach_details(
     store for ever, so each side waits in a table instead, and a batch meets only the stored rows
     of its own runs. Where `max_lateness` can be promised, a watermarked stream join does without
     those tables and drops what comes later.
+
+    Spark cannot split a hot key of such a join by itself. `grid` salts each key into `grid` by `grid`
+    cells, at `grid` times the state. It changes no pair, and must stay the same across restarts.
     """
     postings = scrapers.relevant(feeds.parse(pages, "greenhouse"), titles).filter(scrapers.has_detail_id())
     listed = schemas.BOARD_POSTINGS.conform(postings.withColumnRenamed("fetched_at", "listed_at"))
@@ -107,7 +117,12 @@ def attach_details(
 
     listed = listed.withWatermark("listed_at", max_lateness).dropDuplicates([*schemas.BOARD_POSTINGS.key, "listed_at"])
     described = described.withWatermark("fetched_at", max_lateness).dropDuplicates(["detail_seq", "fetched_at"])
-    pairs = listed.join(described, scrapers.DETAIL_KEY).filter(_fetched_within(within))
+    key = scrapers.DETAIL_KEY
+    if grid > 1:
+        listed = _on_grid(listed, schemas.BOARD_POSTINGS.key, "grid_row", "grid_column", grid)
+        described = _on_grid(described, ["detail_seq"], "grid_column", "grid_row", grid)
+        key = [*key, "grid_row", "grid_column"]
+    pairs = listed.join(described, key).filter(_fetched_within(within))
     return sink.start(pairs, store, "attach_details", _append_matches, every)
 
 

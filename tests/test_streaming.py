@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -179,6 +180,16 @@ def test_the_watermarked_join_forgets_old_rows(store, land):
     assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 1, 2]
 
 
+def test_a_grid_spreads_a_hot_key_of_the_watermarked_join_and_keeps_each_pair_once(store, land):
+    pages = [page(seq, "greenhouse", [{"id": 7, "title": "Data Engineer", "absolute_url": "u"}]) for seq in range(12)]
+    details = [detail(seq, "7", "text") for seq in range(30)]
+    streams = land(FEED_PAGES, *pages, *pages), land(JOB_DETAILS, *details, *details)
+    responses.attach_details(*streams, store, max_lateness="2 days", grid=4).awaitTermination()
+    pairs = store.read(schemas.DETAILED_POSTINGS)
+    assert tuples(pairs, "page_seq", "detail_seq") == list(product(range(12), range(30)))
+    assert max(count for _, count in tuples(pairs.groupBy(F.input_file_name()).count())) <= 12 * 30 / 2
+
+
 def test_the_detail_window_ignores_the_sessions_clock_change(store, land):
     # The test session's zone moves its clocks forward between these two days.
     listed = page(1, "greenhouse", [{"id": 7, "title": "Data Engineer", "absolute_url": "u"}], fetched_at=day(26))
