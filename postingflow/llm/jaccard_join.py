@@ -32,6 +32,9 @@ _SUBSETS = np.array(list(combinations(range(_CELLS), _CELLS - 1)))
 _LEAST_PARTS = 8
 _BYTES_PER_SHINGLE = 6
 
+# Every probe of a tile passes over all its sets, so their number is bounded too, however few shingles they have.
+_TILE_SETS = 1 << 10
+
 _SETS = """doc_id long, row_key long, n_shingles long, node long,
            commonness double, shared array<long>, signatures array<long>"""
 
@@ -201,7 +204,7 @@ class _TileIndex:
 
 
 def _strips(shingles: Column, tile_shingles: int) -> Column:
-    return F.ceil(F.sum(shingles) / tile_shingles)
+    return F.ceil(F.greatest(F.sum(shingles) / tile_shingles, F.count(shingles) / _TILE_SETS))
 
 
 def _tile_places(probing: Column) -> Column:
