@@ -358,6 +358,9 @@ def drop_near_duplicates(
     """
     grouped, _ = _grouped(docs, similarity, tile_shingles, block_bytes)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    keepers = grouped.groupBy("component").agg(row_identity(first["doc_id"], first["row_key"]).alias("identity"))
-    rows = wrap(docs, without=[], identity=row_identity(F.col("doc_id").cast("long"), _row_key()))
+    # One type for both sides. Otherwise the join casts the key, and shuffles all texts a second time.
+    key_type = "struct<hash: long, doc_id: long>"
+    keeper = row_identity(first["doc_id"], first["row_key"]).cast(key_type)
+    keepers = grouped.groupBy("component").agg(keeper.alias("identity"))
+    rows = wrap(docs, without=[], identity=row_identity(F.col("doc_id"), _row_key()).cast(key_type))
     return rows.dropDuplicates(["identity"]).join(keepers, "identity", "left_semi").select(f"{ROW}.*")

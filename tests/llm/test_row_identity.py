@@ -1,12 +1,13 @@
 """Verdicts reach the right rows even if all row hashes collide."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from postingflow.llm import jaccard_join, mixing, quality_rules
 from tests.llm.corpus import documents, labels, prose
-from tests.support import tuples
+from tests.support import settings, tuples
 
 ONE, OTHER = (prose(random.Random(seed), 40) for seed in range(2))
 
@@ -27,6 +28,14 @@ def test_every_group_keeps_its_own_row(spark, monkeypatch):
     assert tuples(jaccard_join.drop_near_duplicates(docs), "doc_id", "text") == [(None, OTHER), (0, ONE)]
 
 
+def test_dropping_near_duplicates_shuffles_the_rows_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = jaccard_join.drop_near_duplicates(documents(spark, [ONE, OTHER]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    # One for the rows and one for the keepers.
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*identity", plan)) == 2
+
+
 def test_no_row_is_taken_in_place_of_another(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", same_hash)
     mixed = mixing.mix_sources(documents(spark, [ONE, dict(doc_id=None, text=OTHER)]), (1,))
