@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, as functions of `(spark, data_dir)`.
 
-`data_dir` holds `documents.parquet` and, for the quality operators, `labels.parquet`.
+`data_dir` holds `documents.parquet` and, for the operators that read them, `labels.parquet` and `embeddings.parquet`.
 """
 
+import hashlib
 import os
 import posixpath
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from postingflow.llm import (
     bpe,
+    chat_trees,
+    clustering,
+    filter_audit,
     jaccard_join,
     language_id,
     language_model,
@@ -33,6 +37,10 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 _TASK_BYTES = 1 << 20
 
 
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(posixpath.join(data_dir, f"{table}.parquet"))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. A table with too few file splits for the cores is dealt out, since texts are slow to work on."""
     path = posixpath.join(data_dir, "documents.parquet")
@@ -42,7 +50,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(data_dir, "labels.parquet")).select("doc_id", "quality")
+    return read_input(spark, data_dir, "labels").select("doc_id", "quality")
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
@@ -121,3 +129,34 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def conversation_digests(turns: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+    """Format `turns` as prefix trees, and digest each conversation's turns and learned text as read back from them."""
+    read_back = chat_trees.read_conversations(chat_trees.format_trees(turns, vocabulary), vocabulary)
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40 after 5 rounds, with the summed distances and a digest of the centroid."""
+    found = clustering.cluster_vectors(read_input(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assignments.select(
+        "*",
+        clustering.by_cluster(found.inertias, "long").alias("cluster_inertia"),
+        F.lit(str(sum(found.inertias))).try_cast("long").alias("inertia"),
+        clustering.by_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five cleaning filters removes at each step of each of their 120 orders."""
+    return filter_audit.audit_filters(read_documents(spark, data_dir), read_input(spark, data_dir, "labels"))

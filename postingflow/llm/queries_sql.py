@@ -1,4 +1,4 @@
-"""DuckDB statements for what is exact in the corpus queries, over a view named `documents`.
+"""DuckDB statements for what is exact in the corpus queries, over views named after their tables.
 
 They compare whole strings and all pairs, and share neither a hash nor a constant with the operators.
 """
@@ -120,3 +120,89 @@ SELECT doc_id, n_words AS size, source_size,
        least(3 * source_size, weight * (SELECT max(words_per_weight) FROM levels)) AS target
 FROM docs JOIN sources ON docs.source IS NOT DISTINCT FROM sources.source
 """
+
+
+def _assignment(after: int) -> str:
+    """`assigned_<after>`: each vector's nearest of `centroids_<after>`."""
+    return f"""
+assigned_{after} AS MATERIALIZED (
+    SELECT vec, vec_id, point, cluster,
+           list_sum(list_transform(list_zip(point, centroid), lambda pair: (pair[1] - pair[2]) * (pair[1] - pair[2])))::BIGINT
+               AS distance
+    FROM points, centroids_{after}
+    QUALIFY row_number() OVER (PARTITION BY vec ORDER BY distance, cluster) = 1
+)"""
+
+
+def _lloyd_round(number: int) -> str:
+    return f"""{_assignment(number - 1)},
+means_{number} AS (
+    SELECT cluster, place, (sum(x) - ((sum(x) % count(*)) + count(*)) % count(*)) // count(*) AS mean
+    FROM (SELECT cluster, unnest(point) AS x, generate_subscripts(point, 1) AS place FROM assigned_{number - 1})
+    GROUP BY cluster, place
+),
+centroids_{number} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{number - 1}
+    LEFT JOIN (SELECT cluster, list(mean::BIGINT ORDER BY place) AS moved FROM means_{number} GROUP BY cluster)
+    USING (cluster)
+)"""
+
+
+VECTOR_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('2:' || vec_id) NULLS LAST, embedding) AS vec, vec_id,
+           list_transform(embedding, lambda x: try_cast(floor(256 * x::DOUBLE) AS BIGINT)) AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+),
+centroids_0 AS (SELECT (vec - 1)::INTEGER AS cluster, point AS centroid FROM points WHERE vec <= 40),
+{",".join(_lloyd_round(number) for number in range(1, 6))},
+{_assignment(5)}
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_5 JOIN centroids_5 USING (cluster)
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS MATERIALIZED (
+    SELECT part,
+           if(len(words) < 50, 'A', '')
+           || if(100 * len(list_distinct(words)) < 65 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM texts
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+steps AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order, step::INTEGER AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+),
+fates AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min(list_filter(range(1, 6), lambda place: contains(failed, filter_order[place]))), 6) AS gone_at
+    FROM judged, steps
+),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (gone_at > step) AS kept,
+           count(*) FILTER (gone_at = step) AS removed,
+           count(*) FILTER (gone_at < step AND contains(failed, letter)) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (gone_at = step AND is_good) AS good_lost,
+           count(*) FILTER (gone_at = step AND is_toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""

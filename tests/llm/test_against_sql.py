@@ -17,7 +17,8 @@ def data_dir(spark, data_root, tmp_path_factory):
     records = [*odd_records(), *(dict(doc_id=-10 - index, text=text) for index, text in enumerate(texts))]
     docs = queries.read_documents(spark, sample).unionByName(documents(spark, records))
     docs.write.parquet(str(folder / "documents.parquet"))
-    queries.read_labels(spark, sample).write.parquet(str(folder / "labels.parquet"))
+    for table in ("labels", "embeddings"):
+        queries.read_input(spark, sample, table).write.parquet(str(folder / f"{table}.parquet"))
     return folder
 
 
@@ -29,10 +30,13 @@ def data_dir(spark, data_root, tmp_path_factory):
         pytest.param(queries.rule_verdicts, queries_sql.BASE_RULE_COUNTS, id="rule_verdicts"),
         pytest.param(queries.likelihoods, queries_sql.UNIGRAM_LIKELIHOODS, id="likelihoods"),
         pytest.param(queries.source_mixture, queries_sql.SOURCE_TARGETS, id="source_mixture"),
+        pytest.param(queries.vector_clusters, queries_sql.VECTOR_CLUSTERS, id="vector_clusters"),
+        pytest.param(queries.filter_interactions, queries_sql.FILTER_INTERACTIONS, id="filter_interactions"),
     ],
 )
 def test_query_matches_its_statement(spark, data_dir, query, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(str(data_dir / "documents.parquet" / "*.parquet")).create_view("documents")
+        for table in data_dir.iterdir():
+            connection.read_parquet(str(table / "*.parquet")).create_view(table.stem)
         expected = connection.sql(statement)
         assert_same_rows(tuples(query(spark, str(data_dir)), *expected.columns), expected.fetchall())
