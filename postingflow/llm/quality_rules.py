@@ -1,9 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee, in built-in Spark functions only.
 
 Two base rules always apply. For the others, every combination of candidate cutoffs is a hypothesis,
-"this rejects too many good documents of the stratum", tested on labelled documents with the exact
-binomial tail. Bonferroni's correction over all combinations and strata makes all that pass safe at
-once, so the best of them may be picked on the same labels (Angelopoulos et al., "Learn then Test", 2021).
+"this rejects too many good documents of the stratum", tested on that stratum's own labelled documents
+with the exact binomial tail. The tests are corrected so that all that pass are safe at once, and so the
+best of them may be picked on the same labels (Angelopoulos et al., "Learn then Test", 2021).
+
+The chance of error is shared equally among the strata. Half of a share tests one fixed sequence from
+lenient to strict, which needs no further correction and so few labels. The other half is divided among
+all combinations by Bonferroni's correction, which lets a stratum turn off just the rule that harms it.
 """
 
 import math
@@ -142,8 +146,21 @@ def tolerated_errors(samples: DataFrame, rate: float, level: float) -> DataFrame
     )
 
 
+def lenient_to_strict(rules: Sequence[Rule]) -> list[tuple[int, ...]]:
+    """The fixed sequence of combinations, each a cutoff's index per rule. The index past the last cutoff is "off".
+
+    The rules are tightened in turn, so a combination rejects all that those before it reject and can
+    pass its test only if they do.
+    """
+    sequence = [tuple(len(rule.cutoffs) for rule in rules)]
+    while any(sequence[-1]):
+        for index in [index for index, choice in enumerate(sequence[-1]) if choice]:
+            sequence.append(tuple(choice - (at == index) for at, choice in enumerate(sequence[-1])))
+    return sequence
+
+
 def _calibrate(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule], risk: Risk) -> DataFrame:
-    """The `cutoffs` of each `stratum`, one per rule and null where the rule is off. A null stratum is the pool."""
+    """The `cutoffs` of each `stratum` that has labels, one per rule and null where the rule is off."""
     verdicts = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("good"))
     exceeded = F.array(*(sum((rule.ratio() > cutoff).cast("int") for cutoff in rule.cutoffs) for rule in rules))
     patterns = settle(
@@ -156,22 +173,16 @@ def _calibrate(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule], ri
     )
 
     combinations = math.prod(len(rule.cutoffs) + 1 for rule in rules)
-    sizes = patterns.dropna(subset="stratum").groupBy("stratum").agg(F.sum("good").alias("n"))
-    level = (1 - risk.confidence) / combinations / (sizes.count() + 1)
-    # A stratum stands alone if it has twice the good documents that a faultless rule needs to pass.
-    alone = sizes.filter(F.col("n") >= 2 * math.log(level) / math.log1p(-risk.false_rejection))
-    pooled = lookup(patterns, alone, ["stratum"], "left").select(
-        F.when(F.col("n").isNotNull(), F.col("stratum")).alias("stratum"), "exceeded", "good", "bad"
-    )
+    level = (1 - risk.confidence) / max(patterns.select("stratum").distinct().count(), 1) / 2
 
-    # A combination's number spells one choice per rule; the choice past the last cutoff turns the rule off.
+    # A combination's number spells one choice per rule. The last turns all rules off and needs no test.
     choices, stride = [], 1
     for rule in rules:
         choices.append((F.floor(F.col("combination") / stride) % (len(rule.cutoffs) + 1)).cast("int"))
         stride *= len(rule.cutoffs) + 1
     rejects = reduce(or_, (F.col("exceeded")[index] > choice for index, choice in enumerate(choices)))
     tested = settle(
-        pooled.withColumn("combination", F.explode(F.sequence(F.lit(0), F.lit(combinations - 1))))
+        patterns.withColumn("combination", F.explode(F.sequence(F.lit(0), F.lit(combinations - 1))))
         .groupBy("stratum", "combination")
         .agg(
             F.sum("good").alias("n"),
@@ -179,9 +190,13 @@ def _calibrate(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule], ri
             F.sum(F.when(rejects, 0).otherwise(F.col("bad"))).alias("wrongly_kept"),
         )
     )
-    safe = lookup(tested, tolerated_errors(tested, risk.false_rejection, level), ["n"]).filter(
-        (F.col("wrongly_rejected") <= F.col("tolerated")) | (F.col("combination") == combinations - 1)
-    )
+    in_sequence = F.array(*choices).isin([F.array(*map(F.lit, step)) for step in lenient_to_strict(rules)])
+
+    def passing(hypotheses: DataFrame, own_level: float) -> DataFrame:
+        bounded = lookup(hypotheses, tolerated_errors(hypotheses, risk.false_rejection, own_level), ["n"])
+        return bounded.filter((F.col("wrongly_rejected") <= F.col("tolerated")) | (F.col("combination") == combinations - 1))
+
+    safe = passing(tested.filter(in_sequence), level).union(passing(tested.filter(~in_sequence), level / combinations))
     cutoffs = F.array(*(F.get(F.lit([*map(float, rule.cutoffs)]), choice) for rule, choice in zip(rules, choices)))
     fewest_errors = F.struct(F.col("wrongly_rejected") + F.col("wrongly_kept"), -sum(choices), "combination")
     return settle(safe.groupBy("stratum").agg(F.min_by(cutoffs, fewest_errors).alias("cutoffs")))
@@ -190,10 +205,8 @@ def _calibrate(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule], ri
 def _judge(rows: DataFrame, labels: DataFrame, rules: Sequence[Rule], risk: Risk) -> DataFrame:
     measured = settle(_measure(rows))
     calibrated = _calibrate(measured, labels, rules, risk)
-    pool = calibrated.filter(F.col("stratum").isNull()).agg(F.first("cutoffs")).first()[0]
-    cutoffs = F.coalesce("cutoffs", F.lit(pool).cast("array<double>"))
     failed = F.array_compact(
-        F.array(*(F.when(rule.ratio() > cutoffs[index], rule.name) for index, rule in enumerate(rules)))
+        F.array(*(F.when(rule.ratio() > F.col("cutoffs")[index], rule.name) for index, rule in enumerate(rules)))
     )
     judged = lookup(measured, calibrated, ["stratum"], "left").withColumn("failed_rules", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
@@ -211,10 +224,11 @@ def judge_quality(
     The base rules fail a text of under 10 words, or with over 20% of its words in 5-word windows that
     it repeats. `labels` (`doc_id`, `quality`: 1 good, 0 bad) is the holdout: the candidate cutoffs are
     fixed beforehand and learn nothing from it. Each value of the column `stratum` gets the safe
-    combination with the fewest errors, and of tied ones the most lenient.
+    combination with the fewest errors, and of tied ones the most lenient, then the one that is stricter
+    in the later rules.
 
-    Strata with few labels, and the null stratum, are pooled and share one guarantee. Where even the
-    pool is too small, only the base rules apply. A null or empty text fails those. Null ids and null
+    A stratum whose labels are too few to show any cutoff safe, or that has none, gets only the base
+    rules. Null is a stratum like any other. A null or empty text fails the base rules. Null ids and null
     labels are not calibrated on, a repeated row counts once there, and conflicting labels count as good.
     """
     rows = wrap(docs, ["text", *_RESULTS], **_inputs(docs, stratum))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise, product, takewhile
 from math import comb
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from postingflow.llm.quality_classifier import FourierFeatures, document_statistics, fit, isotonic, score_quality
-from postingflow.llm.quality_rules import drop_low_quality, judge_quality, tolerated_errors
+from postingflow.llm.quality_rules import RULES, Rule, drop_low_quality, judge_quality, lenient_to_strict, tolerated_errors
 from tests.llm.corpus import documents, labels, odd_records, prose, with_clashing_columns, words_of
 from tests.support import tuples
 
@@ -68,13 +68,59 @@ def test_each_stratum_gets_only_the_cutoffs_that_are_safe_for_it(spark):
     assert kept == {kind: count for kind, count in kinds.items() if kind not in rejected}
 
 
-def test_small_strata_are_calibrated_as_one_pool(spark):
+def test_a_small_or_unlabelled_stratum_never_takes_the_cutoffs_of_others(spark):
     chance = random.Random(3)
-    records = [dict(lang=f"l{index % 9}", text=prose(chance, 30)) for index in range(330)]
-    records += [dict(lang=lang, text=prose(chance, 30).upper()) for lang in ("l1", "l2", "unlabelled", None)]
-    holdout = labels(spark, [*((index, 1) for index in range(330)), (0, 0), (1, None), (None, 1), (330, 0)])
-    judged = judge_quality(documents(spark, records), holdout).filter("NOT kept")
-    assert tuples(judged, "doc_id", "failed_rules") == [(doc_id, ["capitals"]) for doc_id in range(330, 334)]
+    kinds = {(lang, *kind): count for lang in ("l1", "l2", "l3", None) for kind, count in (((1, str), 350), ((0, with_symbols), 50))}
+    kinds |= {("small", 1, with_symbols): 25, ("unlabelled", None, with_symbols): 5}
+    members = [kind for kind, count in kinds.items() for _ in range(count)]
+    docs = documents(spark, [dict(lang=lang, text=spoil(prose(chance, 30))) for lang, _, spoil in members])
+    holdout = labels(spark, [*((index, quality) for index, (_, quality, _) in enumerate(members)), (0, 0), (None, 1)])
+    rejected = tuples(judge_quality(docs, holdout).filter("NOT kept"), "doc_id")
+    assert rejected == [(index,) for index, (_, quality, _) in enumerate(members) if quality == 0]
+    assert judge_quality(documents(spark, []), holdout).collect() == []
+
+
+def test_the_fixed_sequence_tightens_one_rule_at_a_time_from_all_off_to_the_strictest():
+    sequence = lenient_to_strict(RULES)
+    assert (sequence[0], sequence[len(RULES)], sequence[-1]) == ((3, 3, 3, 2, 2), (2, 2, 2, 1, 1), (0,) * 5)
+    assert all(sorted(np.subtract(*pair)) == [0, 0, 0, 0, 1] for pair in pairwise(sequence))
+
+
+def test_the_chosen_cutoffs_equal_a_plain_search(spark):
+    rules = (Rule("symbols", "n_symbols", "n_words", (0.1, 0.3)), Rule("capitals", "n_capitals", "n_words", (0.1, 0.3)))
+    chance, sizes, sequence = random.Random(6), [40, 130, 200, 300, 400, 900], [(2, 2), (1, 2), (1, 1), (0, 1), (0, 0)]
+    # (stratum, label, cutoffs exceeded per rule). The bad texts of stratum 3 fail both rules, which makes those tie.
+    members = [(stratum, None, flaws) for stratum in range(6) for flaws in product(range(3), repeat=2)]
+    for stratum, size in enumerate(sizes):
+        odds = [[200, 1, 0], [10, 1, 1] if stratum > 3 else [200, 2, 0]]
+        members += [(stratum, 1, tuple(chance.choices(range(3), own)[0] for own in odds)) for _ in range(size)]
+        members += [(stratum, 0, (2, 2) if stratum == 3 else tuple(chance.choices(range(3), k=2))) for _ in range(30)]
+
+    def failed(flaws, choices):
+        return [rule.name for rule, flaw, choice in zip(rules, flaws, choices) if flaw > choice]
+
+    def best_choices(stratum):
+        good, bad = ([flaws for own, label, flaws in members if (own, label) == (stratum, wanted)] for wanted in (1, 0))
+
+        def lost(choices):
+            return sum(bool(failed(flaws, choices)) for flaws in good)
+
+        def tail(choices):
+            return sum(Fraction(comb(len(good), k) * 19 ** (len(good) - k), 20 ** len(good)) for k in range(lost(choices) + 1))
+
+        level = Fraction(1, 20 * len(sizes) * 2)
+        safe = [sequence[0], *takewhile(lambda choices: tail(choices) <= level, sequence[1:])]
+        safe += [choices for choices in product(range(3), repeat=2) if tail(choices) <= level / 9]
+        return min(safe, key=lambda own: (lost(own) + sum(not failed(flaws, own) for flaws in bad), -sum(own), own[::-1]))
+
+    def text(symbols, capitals):
+        return " ".join([*"abcdefghi", "j" + "#" * 2 * symbols + "K" * 2 * capitals])
+
+    docs = documents(spark, [dict(lang=str(stratum), text=text(*flaws)) for stratum, _, flaws in members])
+    judged = judge_quality(docs, labels(spark, enumerate(label for _, label, _ in members)), rules=rules)
+    chosen = list(map(best_choices, range(6)))
+    assert tuples(judged, "doc_id", "failed_rules") == [(at, failed(flaws, chosen[own])) for at, (own, _, flaws) in enumerate(members)]
+    assert chosen[0] == (2, 2) and len(set(chosen)) >= 4
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
