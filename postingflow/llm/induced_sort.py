@@ -34,16 +34,22 @@ Run = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Workspace:
-    """Arrays and queues of over `budget` entries go to nameless files in `folder`; without a folder, nothing does."""
+    """Arrays and queues of over `budget` entries go to nameless files in `folder`.
+
+    Without a folder they stay in memory up to `most_unspilled` entries, and a longer text is an error.
+    """
 
     folder: str | None = None
     budget: int = 1 << 22
+    most_unspilled: int = 1 << 26
 
     @property
     def chunk(self) -> int:
         return max(self.budget // 64, 4)
 
     def overflows(self, entries: int) -> bool:
+        if self.folder is None and entries > self.most_unspilled:
+            raise MemoryError(f"{entries} entries must spill; pass a workspace whose folder all executors have mounted")
         return self.folder is not None and entries > self.budget
 
     def file(self) -> BinaryIO:

@@ -9,11 +9,12 @@ Sorting shards on their own loses no match, because equal windows are sent to th
 3. Each shard sorts the suffixes of its leaders' segments by external induced sorting. A window
    repeats if its suffix has a long enough prefix in common with a neighbour.
 
-A passage in a third of all documents would give its leader an unbounded shard. The windows of such
-crowded leaders are spread over all tasks by their fingerprints instead, with the same result.
+A passage in a third of all documents would give its leader an unbounded shard. The segments of such
+a crowded leader are cut again, and each piece then follows its own anchor. While that still crowds,
+longer anchors part the pieces, up to whole windows. All pieces are sorted like any other segment.
 """
 
-import math
+import logging
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -23,26 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
-from postingflow.llm.blocks import (
-    BLOCK,
-    BLOCK_BYTES,
-    Block,
-    Entries,
-    deal,
-    exchange,
-    find_repeats,
-    is_repeated,
-    map_blocks,
-    pack,
-)
+from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, Block, Entries, deal, exchange, map_blocks, pack
 from postingflow.llm.induced_sort import Workspace, sort_suffixes
-from postingflow.llm.tasks import ROW, Columns, beside_row, settle, unwrap, wrap_texts
+from postingflow.llm.tasks import ROW, Columns, beside_row, map_batches, settle, unwrap, wrap_texts
 from postingflow.operators.skew import lookup
 from postingflow.session import shared_folder
 from postingflow.sources import files
 
+log = logging.getLogger(__name__)
+
 _RESULTS = "kept binary, n_bytes long, spans array<struct<start: long, end: long>>"
-_MATCHES = "segment long, start long, end long"
+_SEGMENTS = f"{BLOCK} int, offset long, leader long, data binary"
+_MATCHES = "segment binary, start long, end long"
 
 _ANCHOR_BYTES = 64
 _STRETCH_BYTES = 1 << 15
@@ -59,9 +52,9 @@ def _has_room(bounds: np.ndarray, length: int) -> np.ndarray:
     return arrays.covered(bounds[:-1], np.maximum(bounds[1:] - length + 1, bounds[:-1]), bounds[-1])
 
 
-def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """The runs of windows that have the same occurrence of an anchor: their starts, ends and the anchor's hash."""
-    loads = max(min(_ANCHOR_BYTES, length // 2) // 8, 1)
+    loads = max(anchor_bytes // 8, 1)
     choices = length - 8 * loads + 1
     has_room = _has_room(bounds, length)
     runs = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
@@ -80,7 +73,7 @@ def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[n
 
 
 def _with_anchors(table: pa.Table, length: int) -> dict:
-    starts, ends, anchors = _anchored_runs(*arrays.flat_bytes(table["text"]), length)
+    starts, ends, anchors = _anchored_runs(*arrays.flat_bytes(table["text"]), length, min(_ANCHOR_BYTES, length // 2))
     return {"rows": table, "run_starts": starts, "run_lengths": ends - starts, "anchors": anchors}
 
 
@@ -120,6 +113,36 @@ def _segments(block: Block, length: int) -> Columns:
     }
 
 
+def _pieces(segments: pa.Table, length: int, anchor_bytes: int) -> Columns:
+    """`segments` cut into runs of windows with the same anchor, which becomes their leader."""
+    data, bounds = arrays.flat_bytes(segments["data"])
+    starts, ends, anchors = _anchored_runs(data, bounds, length, anchor_bytes)
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    return {
+        BLOCK: segments[BLOCK].take(owners),
+        "offset": segments["offset"].to_numpy()[owners] + starts - bounds[owners],
+        "leader": anchors.view(np.int64),
+        "data": [data[start : end + length - 1].tobytes() for start, end in zip(starts, ends)],
+    }
+
+
+def _uncrowded(segments: DataFrame, length: int, crowded_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """All segments with a 128-bit name, the distinct ones with their `copies`, and the bytes of those."""
+    longer_anchors = iter([*range(_ANCHOR_BYTES, length, _ANCHOR_BYTES), length])
+    while True:
+        segments = settle(segments.withColumn("segment", F.unhex(F.md5("data"))))
+        distinct = settle(segments.groupBy("leader", "segment", "data").agg(F.count("*").alias("copies")))
+        loads = settle(distinct.groupBy("leader").agg(F.sum(F.length("data")).alias("bytes")))
+        total, heaviest = (value or 0 for value in loads.agg(F.sum("bytes"), F.max("bytes")).first())
+        if heaviest <= crowded_bytes or not (anchor_bytes := next(longer_anchors, None)):
+            return segments, distinct, total
+        unnamed, crowded = segments.drop("segment"), loads.filter(F.col("bytes") > crowded_bytes)
+        cut = partial(_pieces, length=length, anchor_bytes=anchor_bytes)
+        # A whole window per piece is `length` times the bytes, so little is cut at a time.
+        pieces = map_batches(lookup(unnamed, crowded, ["leader"], "left_semi"), cut, _SEGMENTS, BLOCK_BYTES // length)
+        segments = lookup(unnamed, crowded, ["leader"], "left_anti").unionByName(pieces)
+
+
 def _matches(segments: pa.Table, bounds: np.ndarray, repeated: np.ndarray, length: int) -> Columns:
     """The byte ranges of `segments` that the windows starting at the `repeated` positions cover."""
     copied = np.repeat(segments["copies"].to_numpy() > 1, np.diff(bounds))
@@ -145,22 +168,6 @@ def _search_shard(segments: pa.Table, length: int, space: Workspace) -> pa.Table
     return pa.table(_matches(segments, bounds, np.delete(repeated[:-1], separators), length))
 
 
-def _search_crowded(segments: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    def fingerprints(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = arrays.flat_bytes(block["rows"]["data"])
-        symbols, starts = arrays.mix(data.astype(np.uint64)), arrays.window_starts(bounds, length)
-        return tuple(arrays.window_hashes(arrays.combine(symbols, seed), length)[starts] for seed in (1, 2))
-
-    def matches(block: Block) -> Columns:
-        _, bounds = arrays.flat_bytes(block["rows"]["data"])
-        repeated = np.zeros(bounds[-1], bool)
-        repeated[arrays.window_starts(bounds, length)] = is_repeated(block, fingerprints(block))
-        return _matches(block["rows"], bounds, repeated, length)
-
-    packed = pack(segments, math.ceil(block_bytes / 8))
-    return map_blocks(packed.plus(find_repeats(packed, fingerprints, packed.n_bytes)).blocks, matches, _MATCHES)
-
-
 def _without_matches(block: Block) -> Columns:
     data, bounds = arrays.flat_bytes(block["rows"]["text"])
     packed = np.sort(np.array(block["matches"] or [], np.int64))
@@ -178,9 +185,12 @@ def _without_matches(block: Block) -> Columns:
 
 
 def shared_workspace(spark: SparkSession) -> Workspace:
-    """A workspace that spills to the shared folder if that is a mounted path, and otherwise stays in memory."""
+    """A workspace that spills to the shared folder. Files can be mapped there only if it is a mounted path."""
     location = urlsplit(files.qualified(spark, shared_folder(spark)))
-    return Workspace(location.path if location.scheme == "file" else None)
+    if location.scheme == "file":
+        return Workspace(location.path)
+    log.warning("suffix sorting cannot spill to %s; a shard that needs to will fail", location.geturl())
+    return Workspace()
 
 
 def remove_repeated_bytes(
@@ -196,7 +206,7 @@ def remove_repeated_bytes(
     Replaces `text` by `kept` (bytes, since a cut may split a character), `n_bytes` and `spans`, the
     maximal removed ranges. Every occurrence goes, in the same document or another, and strings are
     judged on the input. The other parameters change the work, never the result: shards hold about
-    `shard_bytes`, no leader brings more than `crowded_bytes`, and sorting spills to `workspace`.
+    `shard_bytes`, a leader with more than `crowded_bytes` is split, and sorting spills to `workspace`.
 
     A null text is empty, a text of under `length` bytes is untouched, and repeated rows of that
     length or more lose all their bytes. Ids play no part.
@@ -216,24 +226,16 @@ def remove_repeated_bytes(
         expected_entries=4 * packed.n_bytes // length,
     )
     cut = partial(_segments, length=length)
-    segments = map_blocks(packed.plus(leaders).blocks, cut, f"{BLOCK} int, offset long, leader long, data binary")
-    segments = settle(segments.withColumn("segment", F.xxhash64("data")))
+    segments = map_blocks(packed.plus(leaders).blocks, cut, _SEGMENTS)
+    segments, distinct, distinct_bytes = _uncrowded(segments, length, crowded_bytes)
 
-    distinct = settle(segments.groupBy("leader", "segment", "data").agg(F.count("*").alias("copies")))
-    loads = settle(distinct.groupBy("leader").agg(F.sum(F.length("data")).alias("bytes")))
-    crowded = loads.filter(F.col("bytes") > crowded_bytes)
-    shards = (loads.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
+    shards = distinct_bytes // shard_bytes + 1
     matches = (
-        lookup(distinct, crowded, ["leader"], "left_anti")
-        .withColumn("shard", F.pmod(F.hash("leader"), F.lit(shards)))
+        distinct.withColumn("shard", F.pmod(F.hash("leader"), F.lit(shards)))
         .transform(deal, "shard", shards)
         .groupBy("shard")
         .applyInArrow(lambda table: _search_shard(table, length, space), _MATCHES)
     )
-    if not crowded.isEmpty():
-        overflow = lookup(distinct, crowded, ["leader"], "left_semi")
-        matches = matches.unionByName(_search_crowded(overflow, length, block_bytes))
-
     by_segment = settle(matches.groupBy("segment").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
     placed = lookup(segments.drop("data"), by_segment, ["segment"]).select(BLOCK, "offset", F.inline("ranges"))
     in_block = F.shiftleft(F.col("offset") + F.col("start"), 32) + F.col("offset") + F.col("end")

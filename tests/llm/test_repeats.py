@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postingflow.llm import blocks
+from postingflow.llm import blocks, suffix_dedup
 from postingflow.llm.induced_sort import SpillQueue, Workspace, sort_suffixes
 from postingflow.llm.substring_dedup import merged_estimates, remove_repeated_windows
 from postingflow.llm.suffix_dedup import remove_repeated_bytes
@@ -73,6 +73,11 @@ def test_sorting_on_disk_needs_far_less_memory_than_the_suffix_array(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_text_that_must_spill_but_cannot_is_an_error():
+    with pytest.raises(MemoryError, match="must spill"):
+        assert_sorts([1, 2] * 100, 20, Workspace(most_unspilled=100))
+
+
 def test_the_queue_keeps_priority_and_arrival_order_across_spills(tmp_path):
     with closing(SpillQueue(Workspace(str(tmp_path), budget=2))) as queue:
         for priority, entry in [(5, 1), (2, 2), (5, 3), (2, 4), (5, 5)]:
@@ -100,6 +105,26 @@ def test_repeated_bytes_are_found_across_shards_and_blocks(spark, tmp_path, monk
         assert (row["n_bytes"], [[span["start"], span["end"]] for span in row["spans"]]) == (len(data), edges)
 
 
+def test_a_phrase_in_every_document_is_split_into_small_groups_and_sorted(spark, monkeypatch):
+    chance, loads, uncrowded = random.Random(4), [], suffix_dedup._uncrowded
+    phrase = prose(chance, 80)[:196]
+    texts = ["".join([*chance.choices("abcd", k=30), phrase, *chance.choices("abcd", k=30)]) for _ in range(150)]
+
+    def recording(*arguments):
+        segments, distinct, total = uncrowded(*arguments)
+        loads.extend(load for _, load in distinct.selectExpr("leader", "length(data) AS n").groupBy("leader").sum("n").collect())
+        return segments, distinct, total
+
+    monkeypatch.setattr(suffix_dedup, "_uncrowded", recording)
+    cut = remove_repeated_bytes(documents(spark, texts), shard_bytes=50_000, crowded_bytes=2_000)
+    expected = [
+        bytes(byte for byte, removed in zip(text.encode(), mask) if not removed)
+        for text, mask in zip(texts, in_repeats([text.encode() for text in texts], 200))
+    ]
+    assert tuples(cut, "doc_id", "kept") == list(enumerate(expected))
+    assert max(loads) <= 2_000
+
+
 def test_repeated_bytes_of_odd_rows(spark):
     cut = remove_repeated_bytes(with_clashing_columns(documents(spark, odd_records())))
     kept = [(record["text"] or "").encode() for record in odd_records()]
