@@ -9,7 +9,8 @@ share a signature. Nothing is sampled or capped, and three things keep the work
 - A set keeps just enough signatures to outlast the differences it may have, rarest first, so
   boilerplate makes no bucket unless a text is mostly made of it.
 - A bucket is not paired off. Its members are checked against one hub, and only those that then lie
-  outside the hub's component are compared with the others, in tiles of bounded size.
+  outside the hub's component are compared with the others, in tiles of bounded size. Buckets that
+  hold the same sets over and over, as the pages of one template do, are searched as one.
 """
 
 from dataclasses import dataclass
@@ -184,6 +185,7 @@ class _TileIndex:
         self.holders = np.repeat(np.arange(len(tile)), self.n_leading)[arrays.stable_order(leading)]
         self.n_holders = np.bincount(leading, minlength=len(first))
         self.first_holder = arrays.bounds_of(self.n_holders)
+        self.last_leading = self.shingles[self.bounds[:-1] + self.n_leading - 1]
         self.in_probe = np.zeros(len(first), bool)
 
     def linked(self, probe: int, names: np.ndarray) -> np.ndarray:
@@ -192,8 +194,12 @@ class _TileIndex:
         own = self.shingles[self.bounds[probe] : self.bounds[probe + 1]]
         led = own[: self.n_leading[probe]]
         others = self.holders[arrays.ranges(self.first_holder[led], self.n_holders[led])]
-        others = np.flatnonzero(np.bincount(others[names[others] != names[probe]]))
-        others = others[links(np.minimum(lengths[others], len(own)), sizes[others], sizes[probe])]
+        met = np.bincount(others, minlength=len(names))
+        others = np.flatnonzero((met > 0) & (names != names[probe]))
+        # All leading shingles of the set whose lead ends first have been matched, so only its others can add to them.
+        ends_first = np.where(self.last_leading[others] < self.last_leading[probe], others, probe)
+        most = np.minimum(met[others] + (lengths - self.n_leading)[ends_first], np.minimum(lengths[others], len(own)))
+        others = others[links(most, sizes[others], sizes[probe])]
         if not len(others):
             return others
         self.in_probe[own] = True
@@ -222,37 +228,70 @@ def _tile_places(probing: Column) -> Column:
 
 
 def _search_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough links (`a`, `b`) between components to connect each probe with all sets of the tile it is like."""
+    """Enough links (`a`, `b`) between components to connect each probe with all members of the tile it is like.
+
+    Two sets that both probe meet twice in a grid, and are compared where the lesser is the probe.
+    """
     index, components = _TileIndex(tile, similarity), tile["component"].to_numpy().copy()
+    nodes, outside, probes = (tile[name].to_numpy() for name in ("node", "outside", "probe"))
     links = []
-    for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        if len(others := index.linked(probe, components)):
+    for probe in np.flatnonzero(probes):
+        met_elsewhere = probes | (outside & (nodes < nodes[probe]))
+        if len(others := index.linked(probe, np.where(met_elsewhere, components[probe], components))):
             reached = np.unique(components[others])
             links += [(components[probe], component) for component in reached]
             components[np.isin(components, reached)] = components[probe]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
-def _links_past_hubs(
-    stars: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity, tile_shingles: int
-) -> DataFrame:
-    """The links between components that the hubs did not reveal. One end of each lies outside its hub's component."""
+def _grids(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """The `rows` and `columns` of tiles of each hub whose members are not yet connected, and the shingles `shipped`."""
+    shingles, probing = F.col("n_shared"), F.when(F.col("component") != F.col("home"), F.col("n_shared"))
+    rows, columns = _strips(shingles, tile_shingles), _strips(probing, tile_shingles)
+    grids = members.groupBy("hub").agg(
+        rows.alias("rows"),
+        columns.alias("columns"),
+        (F.sum(shingles).cast("double") * columns + F.sum(probing).cast("double") * rows).alias("shipped"),
+        (F.min("component") != F.max("component")).alias("divided"),
+    )
+    return grids.filter("divided").drop("divided")
+
+
+def _merge_overlapping(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """`members`, with stars that share sets put under one hub wherever a joint grid ships less than their own ones.
+
+    So a template's pages, each of which lies under many hubs, travel once, while a long chain of small stars stays apart.
+    """
+    grids = settle(_grids(members, tile_shingles))
+    members = lookup(members, grids, ["hub"], "left_semi")
+    if grids.isEmpty():
+        return members
+    families = settle(connected_components(members.select(F.col("hub").alias("a"), F.col("node").alias("b"))))
+    members = with_component(members, "hub", families, into="family")
+    merged = members.withColumn("hub", F.col("family")).drop("home").distinct()
+    sizes = merged.groupBy("hub", "component").count()
+    homes = sizes.groupBy("hub").agg(F.max_by("component", F.struct("count", "component")).alias("home"))
+    merged = settle(lookup(merged, homes, ["hub"]))
+
+    apart = with_component(grids, "hub", families, into="hub").groupBy("hub").agg(F.sum("shipped").alias("apart"))
+    cheaper = _grids(merged, tile_shingles).join(apart, "hub").filter(F.col("shipped") < F.col("apart"))
+    cheaper = cheaper.select(F.col("hub").alias("family"))
+    kept_apart = lookup(members, cheaper, ["family"], "left_anti")
+    return settle(kept_apart.unionByName(lookup(merged, cheaper, ["family"], "left_semi")).drop("family"))
+
+
+def _tiles(stars: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """The sets in their tiles. One end of each link that the hubs did not reveal lies outside its hub's component."""
     members = with_component(with_component(stars, "node", components), "hub", components, into="home")
-    members = members.join(sets.select("node", "n_shingles", F.size("shared").cast("long").alias("n_shared")), "node")
-    members = settle(members.withColumn("outside", F.col("component") != F.col("home")))
+    members = settle(members.join(sets.select("node", "n_shingles", F.size("shared").cast("long").alias("n_shared")), "node"))
     smallest = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
     members = lookup(members, smallest, ["hub"]).filter(
         similarity.links(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"))
     )
-    grids = members.groupBy("hub").agg(
-        _strips(F.col("n_shared"), tile_shingles).alias("rows"),
-        _strips(F.when(F.col("outside"), F.col("n_shared")), tile_shingles).alias("columns"),
-        (F.min("component") != F.max("component")).alias("divided"),
-    )
-    members = lookup(members, grids.filter("divided"), ["hub"]).join(sets.select("node", "shared"), "node")
-    placed = members.select("hub", "component", "n_shingles", "shared", _tile_places(F.col("outside")))
-    tiles = placed.groupBy("hub", "row", "column")
-    return tiles.applyInArrow(lambda table: _search_tile(table, similarity), "a long, b long")
+    members = _merge_overlapping(members.drop("smallest"), tile_shingles)
+    members = lookup(members, _grids(members, tile_shingles), ["hub"]).join(sets.select("node", "shared"), "node")
+    outside = F.col("component") != F.col("home")
+    return members.select("hub", "node", "component", "n_shingles", "shared", outside.alias("outside"), _tile_places(outside))
 
 
 def _count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -317,7 +356,9 @@ def _grouped(
 
     stars = settle(_stars(sets))
     around_hubs = settle(connected_components(settle(_links_to_hubs(stars, sets, similarity))))
-    merged = connected_components(settle(_links_past_hubs(stars, sets, around_hubs, similarity, tile_shingles)))
+    tiles = _tiles(stars, sets, around_hubs, similarity, tile_shingles).groupBy("hub", "row", "column")
+    past_hubs = tiles.applyInArrow(lambda tile: _search_tile(tile, similarity), "a long, b long")
+    merged = connected_components(settle(past_hubs))
     members = with_component(described.select("doc_id", "row_key", "n_shingles", "node"), "node", around_hubs)
     return settle(with_component(members, "component", merged)), sets
 

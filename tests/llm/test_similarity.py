@@ -10,7 +10,7 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from postingflow.llm import blocks
+from postingflow.llm import blocks, jaccard_join
 from postingflow.llm.fingerprints import fingerprint, likeness, signatures
 from postingflow.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, signatures_of
 from tests.llm.corpus import documents, odd_records, prose, with_clashing_columns, words_of
@@ -95,6 +95,26 @@ def test_links_that_no_hub_reveals_are_found_in_tiles(spark):
     assert 50 < len({component for *_, component in found}) < 280
 
 
+def test_the_pages_of_one_template_are_searched_in_one_grid(spark, monkeypatch):
+    chance, shipped, tiles = random.Random(9), [], jaccard_join._tiles
+    template = prose(chance, 300).split()
+    texts = [
+        " ".join(f"slot{chance.randrange(40)}" if at % 25 == 12 else word for at, word in enumerate(template))
+        for _ in range(400)
+    ]
+
+    def recording(*arguments):
+        shipped.append(tiles(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recording)
+    records = [{"doc_id": index, "text": text} for index, text in enumerate(texts)]
+    found = tuples(near_duplicate_groups(documents(spark, records)))
+    assert Counter(found) == groups_of_all_pairs(records)
+    assert 300 < len({component for *_, component in found}) < 400
+    assert shipped[0].count() <= 2 * len(texts)
+
+
 def test_link_counts_equal_comparing_all_pairs(spark):
     chance = random.Random(8)
     texts = [" ".join(chance.sample("abcdefghijkl", chance.randint(7, 10))) for _ in range(80)]
