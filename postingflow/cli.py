@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from postingflow import schemas
 from postingflow.operators import scrapers
 from postingflow.operators.dashboard import DEFAULT_CONTROLS, Controls
-from postingflow.plans import backfill, cycle, daily, enrichment, maintenance, models, reports, weekly
+from postingflow.plans import backfill, cycle, daily, enrichment, maintenance, models, reports, runs, weekly
 from postingflow.queries import catalog
 from postingflow.rules import DEFAULT_AUDIENCES, DEFAULT_RUBRIC, LEVELS, MATCH_SCORE, TARGET_TITLES, Search
 from postingflow.schemas import BOARD_CHECKS, COMPANY_SLUGS, FEED_PAGES, JOB_DETAILS, POSTINGS, TRUST_RECORDS, Table
 from postingflow.session import build_session
-from postingflow.sources.company_lists import read_list
+from postingflow.sources import views
+from postingflow.sources.company_lists import load_list
 from postingflow.sources.rubrics import load_rubric
-from postingflow.sources.store import Store
+from postingflow.sources.store import Snapshot, Store
 from postingflow.sources.tables import read_optional_table, read_table, stream_table
 from postingflow.streaming import postings as posting_streams
 from postingflow.streaming import responses as response_streams
@@ -122,10 +123,8 @@ def run_daily(call: Call) -> None:
     """Scrape the landed responses, load, clean and score them, write the digests and publish the models."""
     options = call.options
     feeds = [FEEDS[name] for name in options.feeds]
-    watch_list = read_list(call.spark, options.watch_list, COMPANY_SLUGS) if options.watch_list else None
-    counts = daily.run(
-        options.input, call.store, options.as_of, call.search, feeds, options.since, watch_list, options.database
-    )
+    chosen = {name: getattr(options, name) for name in ("since", "watch_list", "database", "run_id")}
+    counts = daily.run(options.input, call.store, options.as_of, call.search, feeds, **chosen)
     print(json.dumps(counts))
 
 
@@ -148,8 +147,9 @@ def run_backfill(call: Call) -> None:
 def run_weekly(call: Call) -> None:
     """Verify the candidate boards and replace the watch list."""
     listed = call.options.candidates
-    slugs = read_list(call.spark, listed, COMPANY_SLUGS) if listed else call.table(COMPANY_SLUGS)
-    weekly.refresh(slugs, call.table(BOARD_CHECKS), call.store, call.search.titles)
+    with runs.logged(call.store, "weekly"):
+        slugs = load_list(call.spark, listed, COMPANY_SLUGS) if listed else call.table(COMPANY_SLUGS)
+        weekly.refresh(slugs, call.table(BOARD_CHECKS), call.store, call.search.titles)
 
 
 def run_dashboard(call: Call) -> None:
@@ -202,6 +202,22 @@ def run_expire(call: Call) -> None:
     maintenance.expire(call.table(POSTINGS), call.store, call.as_of, timedelta(days=call.options.days))
 
 
+def run_upkeep(call: Call) -> None:
+    """Catch up on missed runs of parsed postings, rescore the stored jobs and deactivate the stale ones."""
+    stale_after = timedelta(days=call.options.days)
+    print(json.dumps(maintenance.keep_up(call.table(POSTINGS), call.store, call.as_of, call.search, stale_after)))
+
+
+def run_publish(call: Call) -> None:
+    """Publish the views stg_jobs and fct_active_jobs, which from then on follow every change to the jobs."""
+    models.publish(call.store, call.search.min_score, call.options.database)
+
+
+def run_withdraw(call: Call) -> None:
+    """Stop renewing the published views."""
+    models.withdraw(call.store)
+
+
 def run_compact(call: Call) -> None:
     """Fold each stored table's changes into one folder, and list the folders that are no longer needed."""
     print(json.dumps(maintenance.compact(call.store)))
@@ -219,17 +235,21 @@ def _deliver(call: Call, rows: DataFrame) -> None:
         rows.show(truncate=60)
 
 
+def _stored(snapshot: Snapshot, table: Table) -> DataFrame:
+    return reports.run_log(snapshot) if table is schemas.RUN_LOGS else snapshot.read(table)
+
+
 def run_export(call: Call) -> None:
     """Show a stored table, or write it to a new folder."""
-    _deliver(call, call.store.read(schemas.STORED_TABLES[call.options.name]))
+    _deliver(call, _stored(call.store.snapshot(), schemas.STORED_TABLES[call.options.name]))
 
 
 def run_sql(call: Call) -> None:
     """Run a SQL query over the stored tables and the views stg_jobs, fct_active_jobs and vetted_jobs."""
     snapshot = call.store.snapshot()
-    for table in filter(snapshot.has, schemas.STORED_TABLES.values()):
-        snapshot.read(table).createOrReplaceTempView(table.name)
-    models.publish_views(snapshot.read(schemas.JOBS))
+    for table in {*filter(snapshot.has, schemas.STORED_TABLES.values()), schemas.RUN_LOGS}:
+        _stored(snapshot, table).createOrReplaceTempView(table.name)
+    views.show_in_session(snapshot.read(schemas.JOBS))
     enrichment.vetted_jobs(snapshot).createOrReplaceTempView("vetted_jobs")
     _deliver(call, call.spark.sql(call.options.statement))
 
@@ -237,8 +257,9 @@ def run_sql(call: Call) -> None:
 def run_query(call: Call) -> None:
     """Show a query's result over a folder of tables, or write it to a new folder."""
     query = catalog()[call.options.name]
-    clock = {"as_of": call.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(call, query(call.spark, call.options.input, **clock))
+    given, taken = {"as_of": call.as_of, "country": call.options.country}, inspect.signature(query).parameters
+    settings = {name: value for name, value in given.items() if value and name in taken}
+    _deliver(call, query(call.spark, call.options.input, **settings))
 
 
 def _utc_time(text: str) -> datetime:
@@ -279,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_import, reads, stores)
     each_day = command(run_daily, reads, stores, clock, search, publishes)
     each_day.add_argument("--watch-list", help="JSON list of the boards to read, as lines or as one array")
+    each_day.add_argument("--run-id", help="the run's name in pipeline_logs; by default a new one")
     each_day.add_argument("--since", type=_utc_time, help="leave the responses of earlier runs unread")
     each_day.add_argument(
         "--feeds", nargs="+", choices=list(FEEDS), default=[scraper.__name__ for scraper in scrapers.DAILY_SCRAPERS]
@@ -304,6 +326,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_train, reads, stores, clock, names=TRAININGS)
     command(run_rescore, stores, clock, search)
     command(run_expire, reads, stores, clock).add_argument("--days", type=int, default=30)
+    command(run_upkeep, reads, stores, clock, search).add_argument("--days", type=int, default=30)
+    command(run_publish, stores, search, publishes)
+    command(run_withdraw, stores)
     command(run_compact, stores)
     stream = command(run_stream, reads, stores, search, names=STREAMS)
     stream.add_argument("--every", help="polling interval, such as '1 minute'")
@@ -312,7 +337,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--grid", type=int, default=1, help="for details with --max-lateness: salts on each side")
     command(run_export, stores, delivers, names=schemas.STORED_TABLES)
     command(run_sql, stores, delivers).add_argument("statement")
-    command(run_query, reads, clock, delivers, names=catalog())
+    command(run_query, reads, clock, delivers, names=catalog()).add_argument(
+        "--country", help="for country_eligibility: the applicant's two-letter country code"
+    )
     return parser
 
 

@@ -67,7 +67,7 @@ def digests(
     alerts = _counted_alerts(route(recent_matches(jobs, as_of, min_score), audiences), ["audience"])
     lists = alerts.groupBy("audience", "matched").agg(
         F.count("*").alias("listed"),
-        F.sort_array(F.collect_list(F.struct("alert_rank", _entry().alias("text")))).alias("entries"),
+        F.sort_array(F.collect_list(F.struct("alert_rank", "job_hash", _entry().alias("text")))).alias("entries"),
     )
     recipient = first_case(((F.col("audience") == audience.name, audience.recipient) for audience in audiences), "")
     subject = F.format_string(f"%d %s jobs found today ({day:%b %d})", "matched", "audience")
@@ -78,7 +78,8 @@ def digests(
         F.array_join("entries.text", ""),
     )
     return lists.select(
-        F.lit(day).alias("digest_date"), "audience", "matched", "listed", subject.alias("subject"), body.alias("body")
+        F.lit(day).alias("digest_date"), "audience", "matched", "listed", subject.alias("subject"), body.alias("body"),
+        recipient.alias("recipient"), F.col("entries.job_hash").alias("job_hashes"),
     )
 
 

@@ -14,6 +14,7 @@ from postingflow.functions.labels import is_accessible, is_relevant
 from postingflow.operators import cleaning, scoring
 from postingflow.operators.loading import first_sightings, valid_sightings
 from postingflow.operators.scrapers import relevant
+from postingflow.operators.skew import lookup
 from postingflow.rules import DEFAULT_SEARCH, TARGET_TITLES, Search
 
 _NOT_REMOTE = "location"
@@ -43,40 +44,33 @@ def location_reason() -> Column:
 
 
 def run_outcomes(postings: DataFrame, new_rows: DataFrame, titles: Sequence[str]) -> DataFrame:
-    """(`run_at`, `reason`, `is_first`, `rows`) for every sighting, and again for the first of each new posting."""
+    """The `rows` per `run_at` and `reason` of all sightings, and with `is_first` again of each new posting's first."""
     refusal = F.when(is_relevant(F.col("title"), titles), refusal_reason()).otherwise("irrelevant_title")
     screened = postings.select("run_at", refusal.alias("reason"), F.lit(False).alias("is_first"))
-    return screened.union(new_rows.select("run_at", "reason", F.lit(True))).withColumn("rows", F.lit(1).cast("bigint"))
+    outcomes = screened.union(new_rows.select("run_at", "reason", F.lit(True)))
+    return outcomes.groupBy(*screened.columns).agg(F.count("*").alias("rows"))
 
 
-def logged_outcomes(logs: DataFrame) -> DataFrame:
-    """The `run_outcomes` that log rows were summed from."""
+def standing_outcomes(logged: DataFrame) -> DataFrame:
+    """The logged outcomes that add up to each run. A load of a whole run counts all its sightings anew."""
+    last_whole = F.max(F.when(F.col("is_whole_run"), F.col("load_no")).otherwise(0)).alias("last_whole")
+    dated = lookup(logged, logged.groupBy("run_at").agg(last_whole), ["run_at"])
+    return dated.filter(F.col("is_first") | (F.col("load_no") >= F.col("last_whole")))
 
-    def outcome(reason: Column, is_first: Column, rows: Column) -> Column:
-        return F.struct(reason.cast("string").alias("reason"), is_first.alias("is_first"), rows.alias("rows"))
 
-    rejected = F.transform(
-        F.map_entries("rejection_reasons"), lambda entry: outcome(entry.key, entry.key == _NOT_REMOTE, entry.value)
-    )
-    not_remote = F.zeroifnull(F.try_element_at("rejection_reasons", F.lit(_NOT_REMOTE)))
-    passed = outcome(F.lit(None), F.lit(False), F.col("rows_loaded") + F.col("rows_deduplicated") + not_remote)
-    loaded = outcome(F.lit(None), F.lit(True), F.col("rows_loaded"))
-    return logs.select("run_at", F.inline(F.concat(rejected, F.array(passed, loaded))))
-
-
-def as_run_logs(outcomes: DataFrame) -> DataFrame:
+def as_run_logs(outcomes: DataFrame, per: Sequence[str] = ("run_at",)) -> DataFrame:
     """Per run: rows scraped, loaded, deduplicated and rejected, with a map from each reason to its count."""
     is_rejected = F.col("reason").isNotNull()
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+        return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
 
     scraped = rows_where(~F.col("is_first"))
     loaded = rows_where(F.col("is_first") & ~is_rejected)
     reasons = F.sort_array(F.collect_list(F.when(is_rejected, F.struct("reason", "rows"))))
-    totals = outcomes.groupBy("run_at", "reason", "is_first").agg(F.sum("rows").alias("rows"))
+    totals = outcomes.groupBy(*per, "reason", "is_first").agg(F.sum("rows").alias("rows"))
     # These are a dozen rows per run.
-    return totals.coalesce(1).groupBy("run_at").agg(
+    return totals.coalesce(1).groupBy(*per).agg(
         scraped.alias("rows_scraped"),
         loaded.alias("rows_loaded"),
         (scraped - loaded - rows_where(is_rejected)).alias("rows_deduplicated"),
@@ -92,9 +86,10 @@ def run_logs(postings: DataFrame, raw_jobs: DataFrame, titles: Sequence[str] = T
     return as_run_logs(run_outcomes(postings, new_rows, titles))
 
 
-def preferring_loaded(logs: DataFrame) -> DataFrame:
-    """One row per run: that which a load wrote, if it also has a preview."""
-    return logs.groupBy("run_at").agg(F.max_by(F.struct(*logs.columns), "is_loaded").alias("log")).select("log.*")
+def reasons_as_text() -> Column:
+    """A log row's `rejection_reasons` as 'reason=count', ascending and joined by commas."""
+    entries = F.sort_array(F.map_entries("rejection_reasons"))
+    return F.array_join(F.transform(entries, lambda entry: F.format_string("%s=%d", entry.key, entry.value)), ",")
 
 
 def source_funnel(postings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import any_of
 from postingflow.functions.identity import content_hash, refusal_reason, stored_location
 from postingflow.operators.ranking import Order, with_row_number
+from postingflow.operators.skew import are_few, broadcast_if_few
 
 # The columns that a raw row takes from its first sighting.
 PAYLOAD = ("source", "title", "company", "location", "salary_raw", "skills_raw", "description", "url", "posted_at")
@@ -42,14 +43,16 @@ def first_sightings(sightings: DataFrame, columns: Sequence[str], *totals: Colum
     return sightings.groupBy("job_hash").agg(first, *totals).select("*", "first.*").drop("first")
 
 
-def highest_id(table: DataFrame) -> DataFrame:
-    """One row with the highest `id` of the table, or 0."""
-    return table.agg(F.coalesce(F.max("id"), F.lit(0)))
+def with_new_ids(keys: DataFrame, highest_id: int, order: Order, at_most: int | None = None) -> DataFrame:
+    """Give narrow rows the ids after `highest_id`, in `order` and without gaps, so that a lower id is an older row.
 
-
-def with_new_ids(rows: DataFrame, table: DataFrame, order: Order) -> DataFrame:
-    """Give the rows the next ids of `table`, in `order` and without gaps, so that a lower id is an older row."""
-    return with_row_number(rows, "id", order).withColumn("id", F.col("id") + highest_id(table).scalar())
+    Rows that were counted and are few are sorted in memory. Any others are sorted across the cluster.
+    """
+    if are_few(at_most):
+        numbered = keys.orderBy(*order).limit(at_most).withColumn("id", F.monotonically_increasing_id() + 1)
+    else:
+        numbered = with_row_number(keys, "id", order)
+    return broadcast_if_few(numbered.withColumn("id", F.col("id") + highest_id), at_most)
 
 
 def among_ids(rows: DataFrame, count: int, lowest: int, highest: int) -> Column:
@@ -64,36 +67,36 @@ def among_ids(rows: DataFrame, count: int, lowest: int, highest: int) -> Column:
     return any_of(F.col("id").between(first, last) for _, first, last in ranges)
 
 
-def raw_changes(postings: DataFrame, raw_jobs: DataFrame) -> DataFrame:
-    """What loading `postings` does to the raw table, as one row per sighted hash.
+def raw_changes(postings: DataFrame, raw_jobs: DataFrame, highest_id: int, at_most: int | None = None) -> DataFrame:
+    """What loading `postings`, of which there are `at_most` so many, does to the raw table: a row per sighted hash.
+
+    A row flagged `is_new` is a whole raw row, numbered by arrival from `highest_id` on. Any other holds only
+    what changes in its stored row: `scraped_at` moves to the last run that saw it, and it waits for cleaning
+    again. `sightings` and `first_run` tell how often and from when it was seen. Refused postings are counted
+    in one more row, whose hash and flag are null.
 
-    A row flagged `is_new` is a whole raw row but for its id. Any other holds only what changes in
-    its stored row: `scraped_at` moves to the last run that saw it, and it waits for cleaning again.
-    `sightings`, `first_run` and `first_seq` tell how often and from when it was seen. Refused postings are
-    counted in one more row, whose hash and flag are null. Of the stored table only keys are read.
+    Of the stored table only keys are read. Ids are given to keys alone and joined on where the
+    payloads already lie, so descriptions are shuffled once.
     """
+    arrivals = valid_sightings(postings).groupBy("job_hash").agg(F.min("ingest_seq").alias("first_seq"))
+    new_keys = arrivals.join(raw_jobs, "job_hash", "left_anti")
+    ids = with_new_ids(new_keys, highest_id, ["first_seq", "job_hash"], at_most).select("job_hash", "id")
+
     is_valid = refusal_reason().isNull()
     hashed = postings.withColumns(
         {"job_hash": F.when(is_valid, content_hash()), "location": stored_location(F.col("location"))}
     )
-    sighted = first_sightings(
-        hashed,
-        PAYLOAD,
-        F.max("run_at").alias("scraped_at"),
-        F.min("run_at").alias("first_run"),
-        F.min("ingest_seq").alias("first_seq"),
-        F.count("*").alias("sightings"),
-    )
-    stored = raw_jobs.select("job_hash", F.lit(True).alias("is_stored"))
-    is_new = F.when(F.col("job_hash").isNotNull(), F.col("is_stored").isNull())
-    return sighted.join(stored, "job_hash", "left").select(
+    times = F.max("run_at").alias("scraped_at"), F.min("run_at").alias("first_run")
+    sighted = first_sightings(hashed, PAYLOAD, *times, F.count("*").alias("sightings"))
+    is_new = F.when(F.col("job_hash").isNotNull(), F.col("id").isNotNull())
+    return sighted.join(ids, "job_hash", "left").select(
         "job_hash",
+        "id",
         *(F.when(is_new, F.col(name)).alias(name) for name in PAYLOAD),
         "scraped_at",
         F.lit(False).alias("is_processed"),
         is_new.alias("is_new"),
         "first_run",
-        "first_seq",
         "sightings",
     )
 

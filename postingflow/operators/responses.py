@@ -6,10 +6,10 @@ the job needs, so that whole bodies are never shuffled.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import first_case, with_column_once
+from postingflow.functions.columns import first_case, is_true, with_column_once
 from postingflow.functions.payloads import array_objects, own_title
 from postingflow.operators.skew import lookup
 from postingflow.rules import PAGE_LIMITS
@@ -91,6 +91,21 @@ def _page_limit(limits: Mapping[str, int]) -> Column:
     return first_case((F.col("source") == source, limit) for source, limit in limits.items()).cast("int")
 
 
+def is_within_limit(limits: Mapping[str, int] = PAGE_LIMITS) -> Column:
+    return ~is_true(F.col("page_no") > _page_limit(limits))
+
+
+def until_stop(listed: DataFrame) -> DataFrame:
+    """Of the rows of filled pages, those before their walk's first page number that nothing filled.
+
+    The pages up to there are numbered as they rank. Pass only pages within the limit and without
+    copies, which bounds a walk by what one search can list.
+    """
+    page_no = F.col("page_no")
+    rank = F.dense_rank().over(Window.partitionBy(*WALK, page_no > 0).orderBy(page_no))
+    return listed.withColumn("page_rank", rank).filter(page_no <= F.col("page_rank")).drop("page_rank")
+
+
 def walk_stops(sizes: DataFrame, limits: Mapping[str, int] = PAGE_LIMITS) -> DataFrame:
     """Per walk, `stop_no`: the first page number that no response filled, or the one past the limit.
 

@@ -17,7 +17,6 @@ from postingflow.operators.responses import landed_once
 from postingflow.operators.skew import lookup, prefilter
 from postingflow.rules import PAGE_LIMITS, REMOTIVE_CATEGORIES, TARGET_TITLES
 from postingflow.schemas import FEED_POSTINGS
-from postingflow.session import materialize
 
 # A detail belongs to the posting with the same id on the same board in the same run.
 DETAIL_KEY = ["run_at", "feed_key", "job_id"]
@@ -78,18 +77,12 @@ def attach_details(postings: DataFrame, details: DataFrame) -> DataFrame:
 def first_per_url(postings: DataFrame) -> DataFrame:
     """The first posting of each url within a run and feed, with the number of `copies` it stands for.
 
-    Listings shift while they are paged through, so the same posting often shows on two pages.
+    Listings shift while they are paged through, so the same posting often shows on two pages. The
+    postings must have `landed_once`.
     """
     key = ["run_at", "source", "url"]
-    rest = F.struct(*(name for name in postings.columns if name not in key))
-    return (
-        postings.groupBy(*key)
-        .agg(
-            F.min_by(rest, F.struct("page_seq", "position")).alias("first"),
-            F.count_distinct("page_seq", "position").alias("copies"),
-        )
-        .select(*key, "first.*", "copies")
-    )
+    first = F.min_by(F.struct(*(name for name in postings.columns if name not in key)), F.struct("page_seq", "position"))
+    return postings.groupBy(*key).agg(first.alias("first"), F.count("*").alias("copies")).select(*key, "first.*", "copies")
 
 
 def greenhouse(landing: Landing) -> DataFrame:
@@ -111,10 +104,9 @@ def wanted_or_page(elements: DataFrame, source: str, titles: Sequence[str]) -> D
 
 def _paged(landing: Landing, source: str) -> DataFrame:
     """One parse of each body tells both what a page lists and that it is filled."""
-    listed = materialize(wanted_or_page(responses.listed_elements(landing.pages, source), source, landing.titles))
-    stops = responses.walk_stops(listed.withColumn("elements", F.col("position") + 1), landing.page_limits)
-    postings = lookup(listed.filter("is_wanted").drop("is_wanted"), stops, responses.WALK)
-    return first_per_url(postings.filter(responses.cutoff_reason(landing.page_limits).isNull()).drop("stop_no"))
+    pages = landing.pages.filter(responses.is_within_limit(landing.page_limits))
+    listed = landed_once(wanted_or_page(responses.listed_elements(pages, source), source, landing.titles))
+    return first_per_url(responses.until_stop(listed).filter("is_wanted").drop("is_wanted"))
 
 
 def himalayas(landing: Landing) -> DataFrame:

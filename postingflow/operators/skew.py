@@ -29,6 +29,16 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     return rows.join(keyed, F.struct(*keys) == F.col("lookup_key"), how).drop("lookup_key")
 
 
+def are_few(at_most: int | None) -> bool:
+    """Whether so many whole keys, each with a few numbers, take no more room than `BROADCAST_KEYS` hashes."""
+    return at_most is not None and 10 * at_most <= BROADCAST_KEYS
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int | None) -> DataFrame:
+    """`keys`, marked for a broadcast join if they are known to have few rows."""
+    return F.broadcast(keys) if are_few(at_most) else keys
+
+
 def unfiltered(table: DataFrame) -> DataFrame:
     """The `Prefilter` that keeps every row."""
     return table

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from postingflow.operators.scrapers import relevant
 from postingflow.operators.skew import lookup
-from postingflow.plans import stages
+from postingflow.plans import progress, stages
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import COMPLETED_RUNS, RAW_JOBS
+from postingflow.session import totals
 from postingflow.sources.store import Store
 
 
@@ -40,16 +41,17 @@ def catch_up(
     run_at = F.col("run_at")
     due = postings if until is None else postings.filter(run_at <= until)
     with store.transaction() as transaction:
-        missed = due.select(run_at).distinct().join(transaction.read(COMPLETED_RUNS), "run_at", "left_anti")
+        missed = due.groupBy(run_at).count().join(transaction.read(COMPLETED_RUNS), "run_at", "left_anti")
         runs = transaction.append(COMPLETED_RUNS, missed)
-        first_run = stages.instant(runs, F.min(run_at))
-        if first_run is None:
+        earliest, count = totals(runs, F.unix_micros(F.min(run_at)), F.sum("count"))
+        if (first_run := stages.from_micros(earliest)) is None:
             return {}
 
-        stored, waiting = transaction.read(RAW_JOBS), transaction.read(RAW_JOBS, stages.near_uncleaned(transaction))
+        stored = transaction.read(RAW_JOBS)
+        waiting = transaction.read(RAW_JOBS, progress.near_waiting(transaction, RAW_JOBS))
         delivered = lookup(due.filter(run_at >= first_run), runs, ["run_at"], "left_semi")
         sightings = relevant(delivered, search.titles).withColumn("ingest_seq", F.struct(run_at, "ingest_seq"))
-        loaded = stages.load(transaction, sightings)
+        loaded = stages.load(transaction, sightings, count)
         stages.log_load(transaction, delivered, loaded, search.titles, whole_runs=True)
         cleaned = stages.clean(transaction, first_run, search.rubric, _arrivals(loaded.rows, waiting, first_run))
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from postingflow.plans import daily, weekly
+from postingflow.plans import daily, runs, weekly
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import BOARD_CHECKS, COMPANY_SLUGS, WATCHED_BOARDS
 from postingflow.sources.store import Store, WriteConflict
@@ -24,12 +24,13 @@ def run_week(
 ) -> dict[str, int]:
     """Replace the JSON watch list, run the daily job from it, and return the counts.
 
-    If the refresh fails, `refreshed` is 0 and the daily job reads the earlier list. With no list at
-    all it reads no board, and the other feeds still run.
+    If the refresh fails, the log says why, `refreshed` is 0 and the daily job reads the earlier list.
+    With no list at all it reads no board, and the other feeds still run.
     """
     try:
-        slugs, checks = (read_table(store.spark, input_dir, table) for table in (COMPANY_SLUGS, BOARD_CHECKS))
-        weekly.refresh(slugs, checks, store, search.titles)
+        with runs.logged(store, "weekly", started_at=as_of):
+            slugs, checks = (read_table(store.spark, input_dir, table) for table in (COMPANY_SLUGS, BOARD_CHECKS))
+            weekly.refresh(slugs, checks, store, search.titles)
         refreshed = 1
     except (PySparkException, Py4JJavaError, WriteConflict, OSError):
         log.exception("the watch list was not refreshed")

@@ -1,7 +1,7 @@
 """The daily job: from landed responses to stored jobs, views and digests.
 
-It commits after loading, after cleaning and scoring, after the digests and after the models. Whenever
-it stops, the store holds the last of these, and both `run` and `resume` lead on to the same jobs.
+It commits after loading, after cleaning and scoring, and after the digests. Whenever it stops, the
+store holds the last of these, and both `run` and `resume` lead on to the same jobs.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from postingflow.operators import alerts, scrapers
 from postingflow.operators.scrapers import DAILY_SCRAPERS, Landing, Scraper
-from postingflow.plans import models, stages
+from postingflow.plans import models, runs, stages
 from postingflow.plans.stages import Outcome
 from postingflow.rules import DEFAULT_SEARCH, Search
-from postingflow.schemas import DIGESTS, FEED_PAGES, JOB_DETAILS, JOBS, WATCH_LIST, WATCHED_BOARDS
-from postingflow.session import materialize
+from postingflow.schemas import COMPANY_SLUGS, DIGESTS, FEED_PAGES, JOB_DETAILS, JOBS, WATCH_LIST, WATCHED_BOARDS
+from postingflow.session import set_aside
+from postingflow.sources.company_lists import load_list
 from postingflow.sources.store import Store
 from postingflow.sources.tables import read_table
 
@@ -31,26 +32,40 @@ def read_landing(spark: SparkSession, input_dir: str, watch_list: DataFrame | No
     )
 
 
+def _load(
+    input_dir: str,
+    store: Store,
+    search: Search,
+    feeds: Sequence[Scraper],
+    since: datetime | None,
+    watch_list: DataFrame | str | None,
+) -> tuple[Outcome, DataFrame]:
+    """The load, and what it entered in the log. The postings are parsed once, into files that the steps read by column."""
+    with store.transaction() as transaction:
+        if isinstance(watch_list, str):
+            watch_list = load_list(store.spark, watch_list, COMPANY_SLUGS)
+        elif watch_list is None and transaction.has(WATCHED_BOARDS):
+            watch_list = transaction.read(WATCHED_BOARDS)
+        landing = replace(read_landing(store.spark, input_dir, watch_list), titles=search.titles)
+        postings = set_aside(scrapers.scrape(landing.since(since) if since else landing, feeds), "postings")
+        loaded = stages.load(transaction, postings, postings.count())
+        return loaded, stages.log_load(transaction, postings, loaded, search.titles, whole_runs=True)
+
+
 def scrape_and_load(
     input_dir: str,
     store: Store,
     search: Search = DEFAULT_SEARCH,
     feeds: Sequence[Scraper] = DAILY_SCRAPERS,
     since: datetime | None = None,
-    watch_list: DataFrame | None = None,
+    watch_list: DataFrame | str | None = None,
 ) -> Outcome:
     """Merge the feeds' relevant postings into the raw table and log their runs.
 
-    The boards read are those of `watch_list`, else those the weekly job last chose, else those listed in `input_dir`.
+    The boards read are those of `watch_list`, which may be the path of a JSON list; else those that
+    the weekly job last chose; else those listed in `input_dir`.
     """
-    with store.transaction() as transaction:
-        if watch_list is None and transaction.has(WATCHED_BOARDS):
-            watch_list = transaction.read(WATCHED_BOARDS)
-        landing = replace(read_landing(store.spark, input_dir, watch_list), titles=search.titles)
-        postings = materialize(scrapers.scrape(landing.since(since) if since else landing, feeds))
-        loaded = stages.load(transaction, postings)
-        stages.log_load(transaction, postings, loaded, search.titles, whole_runs=True)
-    return loaded
+    return _load(input_dir, store, search, feeds, since, watch_list)[0]
 
 
 def write_digests(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -83,14 +98,17 @@ def run(
     search: Search = DEFAULT_SEARCH,
     feeds: Sequence[Scraper] = DAILY_SCRAPERS,
     since: datetime | None = None,
-    watch_list: DataFrame | None = None,
+    watch_list: DataFrame | str | None = None,
     database: str | None = None,
+    run_id: str | None = None,
 ) -> dict[str, int]:
     """Run the whole job and return each stage's counts.
 
     `as_of` defaults to the `newest_run`. All landed runs form one batch; `since` leaves the earlier
-    ones of a growing folder unread.
+    ones of a growing folder unread. The run leaves a row in `pipeline_logs` under its `run_id`. A step
+    that fails ends it, and the error is raised once it is logged.
     """
-    as_of = as_of or newest_run(store.spark, input_dir)
-    loaded = scrape_and_load(input_dir, store, search, feeds, since, watch_list)
-    return loaded.counts | resume(store, as_of, search, database).counts
+    with runs.logged(store, "daily", run_id, as_of) as this_run:
+        as_of = this_run.started_at = as_of or newest_run(store.spark, input_dir)
+        loaded, this_run.outcomes = _load(input_dir, store, search, feeds, since, watch_list)
+        return loaded.counts | resume(store, as_of, search, database).counts

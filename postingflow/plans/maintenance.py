@@ -1,11 +1,13 @@
 """Jobs that start a store and keep its jobs current."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.operators import scoring, upkeep
+from postingflow.plans import backfill
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import JOBS, RAW_JOBS, STORED_TABLES, Table
 from postingflow.session import materialize
@@ -57,6 +59,27 @@ def expire(
     return verdicts
 
 
+def keep_up(
+    postings: DataFrame,
+    store: Store,
+    as_of: datetime,
+    search: Search = DEFAULT_SEARCH,
+    stale_after: timedelta = upkeep.STALE_AFTER,
+    after_step: Callable[[str], None] = lambda step: None,
+) -> dict[str, int]:
+    """Catch up on missed runs, rescore and expire, each in a commit of its own, and return the counts.
+
+    `after_step` is told 'caught_up', 'rescored' and 'expired' as each is committed. After a stop, run it again.
+    """
+    counts = backfill.catch_up(postings, store, search=search)
+    after_step("caught_up")
+    counts["rescored"] = rescore(store, as_of, search).count()
+    after_step("rescored")
+    counts["expired"] = expire(postings, store, as_of, stale_after).filter("expired").count()
+    after_step("expired")
+    return counts
+
+
 def compact(store: Store) -> list[str]:
     """Rewrite each table that has grown to several folders as one, so that reads have no updates to join in.
 

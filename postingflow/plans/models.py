@@ -1,50 +1,26 @@
-"""The reporting models `stg_jobs` and `fct_active_jobs`, for this session and for later ones."""
+"""Publishing the reporting models `stg_jobs` and `fct_active_jobs`, for this session and for later ones."""
 
-import posixpath
-
-from pyspark.sql import DataFrame
-
-from postingflow.operators import marts
 from postingflow.rules import MATCH_SCORE
-from postingflow.schemas import JOBS, REPORTING_COLUMNS, STG_JOBS
-from postingflow.sources import files
+from postingflow.sources import views
 from postingflow.sources.store import Store
 
-SCRIPT = "models.sql"
-
-
-def publish_views(jobs: DataFrame, min_score: float = MATCH_SCORE) -> None:
-    """Make `stg_jobs`, and `fct_active_jobs` on top of it, queryable by SQL in this session."""
-    marts.staged_jobs(jobs).createOrReplaceTempView("stg_jobs")
-    marts.jobs_worth_browsing(jobs, min_score).createOrReplaceTempView("fct_active_jobs")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _definitions(folder: str, min_score: float, prefix: str = "") -> list[str]:
-    return [
-        f"CREATE OR REPLACE VIEW {prefix}stg_jobs AS SELECT * FROM parquet.{_quoted(folder)}",
-        f"CREATE OR REPLACE VIEW {prefix}fct_active_jobs AS SELECT {', '.join(REPORTING_COLUMNS)}\n"
-        f"FROM {prefix}stg_jobs WHERE ranking_score >= {float(min_score)} ORDER BY ranking_score DESC, job_hash",
-    ]
-
 
 def publish(store: Store, min_score: float = MATCH_SCORE, database: str | None = None) -> None:
-    """Publish both models so that they outlast this process and need nothing but Spark SQL.
+    """Publish both models as views that need nothing but Spark SQL and follow every later change to the jobs.
 
-    The staged jobs are stored as one plain Parquet folder. `models.sql` in the store defines the views
-    over it for any session that runs it, and with a `database` they are also entered in the catalog.
+    `models.sql` in the store defines them for any session that runs it. With a `database` they are
+    also entered in the catalog, beside any databases named before. No job is read or copied.
     """
+    before = store.snapshot().marks.get(views.MARK)
+    databases = {*(before["databases"] if before else ()), database} - {None}
+    publication = views.Publication(min_score, sorted(databases))._asdict()
+    if publication != before:
+        with store.transaction() as transaction:
+            transaction.marks[views.MARK] = publication
+    views.follow(store.snapshot)
+
+
+def withdraw(store: Store) -> None:
+    """Stop renewing the views. Until they are dropped, they show the jobs as they are now."""
     with store.transaction() as transaction:
-        jobs = transaction.read(JOBS)
-        transaction.replace(STG_JOBS, marts.staged_jobs(jobs))
-    (folder,) = transaction.folders(STG_JOBS)
-    script = "".join(f"{statement};\n" for statement in _definitions(folder, min_score))
-    files.write_text(store.spark, posixpath.join(store.root, SCRIPT), script)
-    publish_views(jobs, min_score)
-    if database:
-        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for statement in _definitions(folder, min_score, f"{_quoted(database)}."):
-            store.spark.sql(statement)
+        transaction.marks[views.MARK] = None

@@ -13,7 +13,7 @@ from postingflow.operators.marts import active
 from postingflow.rules import DEFAULT_RUBRIC, DEFAULT_SEARCH, Rubric, Search
 from postingflow.schemas import JOBS, RAW_JOBS
 from postingflow.session import materialize
-from postingflow.sources.store import Store
+from postingflow.sources.store import Snapshot, Store
 
 
 def refresh_dashboard(
@@ -47,16 +47,21 @@ def snapshot_trends(store: Store, snapshot_date: date, rubric: Rubric = DEFAULT_
         return transaction.replace_where(schemas.TREND_SNAPSHOTS, F.col("snapshot_date") == snapshot_date, snapshot)
 
 
+def run_log(snapshot: Snapshot) -> DataFrame:
+    """One row per run: what its loads have logged so far or, if it has had none, its stored preview."""
+    outcomes = funnel.standing_outcomes(snapshot.read(schemas.LOAD_OUTCOMES))
+    loaded = funnel.as_run_logs(outcomes).withColumn("is_loaded", F.lit(True))
+    return loaded.unionByName(snapshot.read(schemas.RUN_LOGS).join(loaded, "run_at", "left_anti"))
+
+
 def log_runs(postings: DataFrame, store: Store, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """Store a preview of what each run of `postings` would bring to the raw table, and return the whole log.
+    """Store a preview of what each run of `postings` would bring to the raw table, and return the whole `run_log`.
 
-    A preview replaces an earlier one. A run that has been loaded keeps the row its load wrote.
+    A preview replaces an earlier one.
     """
     with store.transaction() as transaction:
-        logged = transaction.read(schemas.RUN_LOGS)
-        previews = funnel.run_logs(postings, transaction.read(RAW_JOBS), search.titles)
-        transaction.upsert(schemas.RUN_LOGS, previews.join(logged.filter("is_loaded"), "run_at", "left_anti"))
-        return transaction.read(schemas.RUN_LOGS)
+        transaction.upsert(schemas.RUN_LOGS, funnel.run_logs(postings, transaction.read(RAW_JOBS), search.titles))
+        return run_log(transaction)
 
 
 def record_versions(postings: DataFrame, store: Store) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each step finds its work from marks in the tables alone, so running it again, or after a stop, is
 harmless. It looks for them only in what was written since it last ran, so it costs what the batch
-costs. Its counts are taken from what it wrote, so retried tasks cannot inflate them.
+costs. Its counts are taken by the tasks that write, each of which Spark counts once however often it is retried.
 """
 
 import logging
@@ -10,21 +10,19 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postingflow.operators import cleaning, funnel, loading, scoring, scrapers
-from postingflow.operators.skew import Prefilter, prefilter, unfiltered
-from postingflow.rules import DEFAULT_RUBRIC, DEFAULT_SEARCH, UNSCORED, Rubric, Search
-from postingflow.schemas import JOBS, RAW_JOBS, RUN_LOGS
+from postingflow.operators.skew import prefilter, unfiltered
+from postingflow.plans import progress
+from postingflow.rules import DEFAULT_RUBRIC, DEFAULT_SEARCH, Rubric, Search
+from postingflow.schemas import JOBS, LOAD_OUTCOMES, RAW_JOBS
+from postingflow.session import totals
 from postingflow.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
-# Marks of the first write to each table that may have left a row waiting.
-_UNCLEANED_SINCE = "raw_jobs_uncleaned_since"
-_UNSCORED_SINCE = "jobs_unscored_since"
-
 
 class Outcome(NamedTuple):
     """The rows that a step wrote, and its counts."""
@@ -33,13 +31,13 @@ class Outcome(NamedTuple):
     counts: dict[str, int]
 
 
-def _from_micros(micros: int | None) -> datetime | None:
+def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
 def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     """A timestamp aggregate as a UTC datetime, without passing through the machine's local time."""
-    return _from_micros(rows.agg(F.unix_micros(aggregate)).first()[0])
+    return from_micros(rows.agg(F.unix_micros(aggregate)).first()[0])
 
 
 def _report(transaction: Transaction, step: str, counts: dict[str, int]) -> dict[str, int]:
@@ -49,58 +47,46 @@ def _report(transaction: Transaction, step: str, counts: dict[str, int]) -> dict
     return counts
 
 
-def load(transaction: Transaction, postings: DataFrame, narrow: Prefilter = unfiltered) -> Outcome:
+def load(transaction: Transaction, postings: DataFrame, at_most: int | None = None) -> Outcome:
     """Merge sightings into the raw table. Every one of them counts as inserted, updated or skipped.
 
-    `narrow` may drop stored rows whose hash is not among the postings.
+    If there are known to be `at_most` a few of them, only the stored keys that they sight are shuffled.
     """
-    changes = loading.raw_changes(postings, transaction.read(RAW_JOBS, narrow))
-    numbered = loading.with_new_ids(changes, transaction.read(RAW_JOBS), [F.desc("is_new"), "first_seq"])
-    written = transaction.merge(RAW_JOBS, numbered.drop("first_seq"), ["scraped_at", "is_processed"])
-    counts = written.agg(*loading.change_counts()).first().asDict()
+    before, seen = progress.tally(transaction, RAW_JOBS), Observation()
+    narrow = unfiltered if at_most is None else prefilter(loading.valid_sightings(postings), "job_hash", at_most)
+    changes = loading.raw_changes(postings, transaction.read(RAW_JOBS, narrow), before.highest_id, at_most)
+    counted = changes.observe(seen, *loading.change_counts(), F.count("is_new").alias("sighted"))
+    written = transaction.merge(RAW_JOBS, counted, ["scraped_at", "is_processed"])
+
+    counts = dict(seen.get)
+    highest_id, waiting = before.highest_id + counts["inserted"], before.waiting + counts.pop("sighted")
+    progress.note(transaction, RAW_JOBS, before._replace(highest_id=highest_id, waiting=waiting))
     return Outcome(written.filter(F.col("is_new").isNotNull()), _report(transaction, "load", counts))
 
 
 def log_load(
     transaction: Transaction, postings: DataFrame, loaded: Outcome, titles: Sequence[str], whole_runs: bool
-) -> None:
-    """Enter a load of `postings` in the run log, so that both are committed together.
+) -> DataFrame:
+    """Append what became of `postings` to the log, to be committed together with their load, and return it.
 
     With `whole_runs`, postings that an earlier load brought come again and are not counted twice.
     """
-    logged = transaction.read(RUN_LOGS)
-    earlier = funnel.logged_outcomes(logged.filter("is_loaded"))
-    if whole_runs:
-        seen_again = postings.select("run_at", F.lit(False).alias("is_first")).distinct()
-        earlier = earlier.join(seen_again, seen_again.columns, "left_anti")
     new_rows = loaded.rows.filter("is_new").select(F.col("first_run").alias("run_at"), funnel.location_reason())
-    outcomes = funnel.run_outcomes(postings, new_rows, titles).unionByName(earlier)
-    logs = funnel.as_run_logs(outcomes).withColumn("is_loaded", F.lit(True)).unionByName(logged.filter("NOT is_loaded"))
-    transaction.replace(RUN_LOGS, funnel.preferring_loaded(logs))
-
-
-def _near(keys: DataFrame, count: int | None = None) -> Prefilter:
-    """A filter that keeps the hashes in `keys` and hardly any other. Their number decides only how it runs."""
-    return prefilter(keys, "job_hash", count, otherwise=lambda rows: rows.join(keys, "job_hash", "left_semi"))
+    of_load = {"load_no": F.lit(transaction.last_write(LOAD_OUTCOMES) + 1), "is_whole_run": F.lit(whole_runs)}
+    return transaction.append(LOAD_OUTCOMES, funnel.run_outcomes(postings, new_rows, titles).withColumns(of_load))
 
 
-def near_uncleaned(transaction: Transaction) -> Prefilter:
-    """A filter that keeps the hashes of the raw rows that wait for cleaning now, and hardly any other."""
-    waiting = transaction.keys_where(RAW_JOBS, "is_processed", False, transaction.marks.get(_UNCLEANED_SINCE, 0))
-    return (lambda rows: rows.limit(0)) if waiting is None else _near(waiting)
-
-
-def _add_jobs(transaction: Transaction, raw_rows: DataFrame, added: DataFrame, rubric: Rubric | None) -> None:
-    """Append a job per `added` hash. The join comes first, so that no other description is parsed."""
-    numbered = loading.with_new_ids(added, transaction.read(JOBS), ["created_at", "id"])
+def _add_jobs(transaction: Transaction, raw_rows: DataFrame, added: DataFrame, count: int, rubric: Rubric | None) -> None:
+    """Append a job for each of `count` `added` hashes. The join comes first, so that no other description is parsed."""
+    before = progress.tally(transaction, JOBS)
+    numbered = loading.with_new_ids(added, before.highest_id, ["created_at", "id", "job_hash"], count)
     jobs = cleaning.as_jobs(raw_rows.join(numbered.withColumnRenamed("id", "job_id"), "job_hash"))
     if rubric is not None:
         jobs = scoring.with_scores(jobs, rubric).withColumn("ranking_score", F.col("total"))
     jobs = jobs.withColumns({"id": F.col("job_id"), "updated_at": F.col("created_at")})
-    all_were_scored = transaction.marks.get(_UNSCORED_SINCE, 0) > transaction.last_write(JOBS)
     transaction.append(JOBS, jobs.select([name for name in jobs.columns if name in JOBS.columns]))
-    if all_were_scored and rubric is not None:
-        transaction.marks[_UNSCORED_SINCE] = transaction.last_write(JOBS) + 1
+    unscored = before.waiting + (count if rubric is None else 0)
+    progress.note(transaction, JOBS, before._replace(highest_id=before.highest_id + count, waiting=unscored))
 
 
 def clean(
@@ -111,18 +97,20 @@ def clean(
     With a `rubric`, new jobs are scored while their description is at hand, which saves the score
     step from reading it again. `arrivals` may give each hash its own `created_at` and `scraped_at`.
     """
-    near = near_uncleaned(transaction)
+    before, near = progress.tally(transaction, RAW_JOBS), progress.near_waiting(transaction, RAW_JOBS)
     triaged = cleaning.triage(transaction.read(RAW_JOBS, near), transaction.read(JOBS, near))
-    verdicts = transaction.update(
-        RAW_JOBS, triaged.select("job_hash", "id", "scraped_at", "outcome", "is_processed"), ["is_processed"]
+    is_added, seen = F.col("outcome") == "added", Observation()
+    added_id = F.when(is_added, F.col("id"))
+    counted = triaged.select("job_hash", "id", "scraped_at", "outcome", "is_processed").observe(
+        seen, *cleaning.outcome_counts(), F.min(added_id).alias("lowest_id"), F.max(added_id).alias("highest_id")
     )
+    verdicts = transaction.update(RAW_JOBS, counted, ["is_processed"])
+    counts = dict(seen.get)
     # This write names the rows in error, which keep waiting.
-    transaction.marks[_UNCLEANED_SINCE] = transaction.last_write(RAW_JOBS)
+    still_waiting = before._replace(waiting=counts["errors"], waiting_since=transaction.last_write(RAW_JOBS))
+    progress.note(transaction, RAW_JOBS, still_waiting)
 
-    is_added = F.col("outcome") == "added"
-    id_span = F.array(*(extreme(F.when(is_added, F.col("id"))) for extreme in (F.min, F.max))).alias("id_span")
-    counts = verdicts.agg(*cleaning.outcome_counts(), id_span).first().asDict()
-    lowest_id, highest_id = counts.pop("id_span")
+    lowest_id, highest_id = counts.pop("lowest_id"), counts.pop("highest_id")
     counts["scored"] = 0 if rubric is None else counts["added"]
     if counts["added"]:
         added = verdicts.filter(is_added).select("job_hash", "id", "scraped_at", F.lit(as_of).alias("created_at"))
@@ -130,7 +118,7 @@ def clean(
         payloads = payloads.filter(loading.among_ids(added, counts["added"], lowest_id, highest_id))
         if arrivals is not None:
             added = added.select("job_hash", "id").join(arrivals, "job_hash")
-        _add_jobs(transaction, payloads.drop("scraped_at", "is_processed"), added, rubric)
+        _add_jobs(transaction, payloads.drop("scraped_at", "is_processed"), added, counts["added"], rubric)
     return Outcome(verdicts.select("job_hash", "outcome"), _report(transaction, "clean", counts))
 
 
@@ -138,19 +126,18 @@ def score(
     transaction: Transaction, as_of: datetime, rubric: Rubric = DEFAULT_RUBRIC, raw_jobs: DataFrame | None = None
 ) -> Outcome:
     """Score the jobs whose stored score is exactly 0, from the descriptions in `raw_jobs` or else in the store."""
-    waiting = transaction.keys_where(JOBS, "ranking_score", UNSCORED, transaction.marks.get(_UNSCORED_SINCE, 0))
-    count = 0 if waiting is None else waiting.count()
-    scored = transaction.spark.range(0).select(F.lit("").alias("job_hash"))
-    if count:
-        near = _near(waiting, count)
-        jobs = scoring.unscored(transaction.read(JOBS, near))
-        texts = near(transaction.read(RAW_JOBS) if raw_jobs is None else raw_jobs)
-        scores = scoring.with_scores(scoring.with_description(jobs, texts), rubric).select(
-            "job_hash", F.col("total").alias("ranking_score"), F.lit(as_of).alias("updated_at")
-        )
-        scored = transaction.update(JOBS, scores, ["ranking_score", "updated_at"])
-    transaction.marks[_UNSCORED_SINCE] = transaction.last_write(JOBS) + 1
-    return Outcome(scored.select("job_hash"), _report(transaction, "score", {"scored": count}))
+    before = progress.tally(transaction, JOBS)
+    if not before.waiting:
+        return Outcome(JOBS.empty(transaction.spark).select("job_hash"), _report(transaction, "score", {"scored": 0}))
+    near, seen = progress.near_waiting(transaction, JOBS), Observation()
+    jobs = scoring.unscored(transaction.read(JOBS, near))
+    texts = near(transaction.read(RAW_JOBS) if raw_jobs is None else raw_jobs)
+    scores = scoring.with_scores(scoring.with_description(jobs, texts), rubric).select(
+        "job_hash", F.col("total").alias("ranking_score"), F.lit(as_of).alias("updated_at")
+    )
+    scored = transaction.update(JOBS, scores.observe(seen, F.count("*").alias("scored")), ["ranking_score", "updated_at"])
+    progress.note(transaction, JOBS, before._replace(waiting=0))
+    return Outcome(scored.select("job_hash"), _report(transaction, "score", dict(seen.get)))
 
 
 def combined(cleaned: Outcome, scored: Outcome) -> Outcome:
@@ -167,11 +154,11 @@ def ingest(transaction: Transaction, postings: DataFrame, search: Search = DEFAU
 
     A small batch shuffles only the stored keys that it sights or that are waiting.
     """
-    newest, count = postings.agg(F.unix_micros(F.max("run_at")), F.count("*")).first()
+    newest, count = totals(postings.select("run_at"), F.unix_micros(F.max("run_at")), F.count("*"))
     if newest is None:
         return {}
-    as_of, sightings = _from_micros(newest), scrapers.relevant(postings, search.titles)
-    loaded = load(transaction, sightings, prefilter(loading.valid_sightings(sightings), "job_hash", count))
+    as_of, sightings = from_micros(newest), scrapers.relevant(postings, search.titles)
+    loaded = load(transaction, sightings, count)
     log_load(transaction, postings, loaded, search.titles, whole_runs=False)
     cleaned = clean(transaction, as_of, search.rubric)
     return loaded.counts | combined(cleaned, score(transaction, as_of, search.rubric)).counts

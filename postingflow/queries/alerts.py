@@ -38,7 +38,8 @@ def top_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_
 
 def daily_digest(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each audience's message of the day, as stored."""
-    return daily.write_digests(trial_store(spark, data_dir, JOBS), as_of).drop("digest_date")
+    stored = daily.write_digests(trial_store(spark, data_dir, JOBS), as_of)
+    return stored.select("audience", "matched", "listed", "subject", "body")
 
 
 def digest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each url of the paged feeds first shows in a run, and how often it shows in all."""
     pages = _pages(spark, data_dir)
     postings = feeds.parse(pages, "himalayas").unionByName(feeds.parse(pages, "wfhng"), allowMissingColumns=True)
-    return scrapers.first_per_url(postings.select("run_at", "source", "url", "page_seq", "position", "title"))
+    listed = postings.select("run_at", "source", "url", "page_seq", "position", "title")
+    return scrapers.first_per_url(responses.landed_once(listed))
 
 
 def scrape_greenhouse(spark: SparkSession, data_dir: str) -> DataFrame:

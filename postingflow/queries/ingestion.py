@@ -1,19 +1,18 @@
 """The jobs that load, clean and score, and their statistics."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import first_case, is_true
+from postingflow.functions.columns import is_true
 from postingflow.operators import alerts, cleaning, funnel
 from postingflow.operators.loading import PAYLOAD
 from postingflow.operators.marts import jobs_worth_browsing
 from postingflow.plans import backfill, cycle, daily, reports, stages
-from postingflow.queries.inputs import DEFAULT_AS_OF, trial_store
+from postingflow.queries.inputs import DEFAULT_AS_OF, trial_database, trial_store
 from postingflow.rules import DEFAULT_SEARCH
-from postingflow.schemas import JOBS, POSTINGS, RAW_JOBS, REPORTING_COLUMNS
+from postingflow.schemas import DIGESTS, JOBS, POSTINGS, RAW_JOBS, REPORTING_COLUMNS
 from postingflow.sources.store import Store
 from postingflow.sources.tables import read_table
 
@@ -40,14 +39,14 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart after the weekly and the daily job, with the `recipients` whose digest lists each job."""
-    store, as_of = trial_store(spark, data_dir, RAW_JOBS, JOBS), daily.newest_run(spark, data_dir)
-    search, database = DEFAULT_SEARCH.addressed_to(_RECIPIENTS), f"trial_{uuid.uuid4().hex}"
-    cycle.run_week(data_dir, store, as_of, search, database)
-    mart = spark.table(f"{database}.fct_active_jobs")
-
-    listed = alerts.top_alerts(alerts.route(alerts.recent_matches(store.read(JOBS), as_of), search.audiences))
-    recipient = first_case((F.col("audience") == audience.name, audience.recipient) for audience in search.audiences)
-    told = listed.groupBy("job_hash").agg(F.array_join(F.sort_array(F.collect_set(recipient)), ",").alias("recipients"))
+    store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
+    with trial_database(spark) as database:
+        cycle.run_week(data_dir, store, search=DEFAULT_SEARCH.addressed_to(_RECIPIENTS), database=database)
+        mart = spark.table(f"{database}.fct_active_jobs")
+
+    listed = store.read(DIGESTS).select("recipient", F.explode("job_hashes").alias("job_hash"))
+    recipients = F.array_join(F.sort_array(F.collect_set("recipient")), ",").alias("recipients")
+    told = listed.groupBy("job_hash").agg(recipients)
     shown = mart.select("job_hash", "title", "company_name", "source", "url", "ranking_score", "created_at")
     return _with_is_new(shown, data_dir).join(told, "job_hash", "left").fillna({"recipients": ""})
 
@@ -133,9 +132,7 @@ def stage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log row of each run, with its rejection reasons as 'reason=count' text."""
     logs = reports.log_runs(read_table(spark, data_dir, POSTINGS), trial_store(spark, data_dir, RAW_JOBS))
-    entries = F.sort_array(F.map_entries("rejection_reasons"))
-    reasons = F.transform(entries, lambda entry: F.format_string("%s=%d", entry["key"], entry["value"]))
-    return logs.withColumn("rejection_reasons", F.array_join(reasons, ",")).drop("is_loaded")
+    return logs.withColumn("rejection_reasons", funnel.reasons_as_text()).drop("is_loaded")
 
 
 def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,13 +106,15 @@ RESUME_STOPPED_RUN = f"""
             AS is_recent_match
     FROM {finished("raw_jobs", AS_OF)} WHERE was_scored"""
 
-_BACKFILLED = finished(
-    merged(RELEVANT_POSTINGS, "run_at, ingest_seq"),
+BACKFILLED_RAW_JOBS = merged(RELEVANT_POSTINGS, "run_at, ingest_seq")
+
+BACKFILLED_JOBS = finished(
+    BACKFILLED_RAW_JOBS,
     added_at=f"if(was_waiting, {_FIRST_RUN}, first_run)",
     known_at_scoring=f"outcome <> 'inserted' OR first_run = {_FIRST_RUN}",
 )
 
-BACKFILL_DAILY_RUNS = f"SELECT {JOB_COLUMNS}, created_at, is_active, last_seen_at, is_new FROM {_BACKFILLED}"
+BACKFILL_DAILY_RUNS = f"SELECT {JOB_COLUMNS}, created_at, is_active, last_seen_at, is_new FROM {BACKFILLED_JOBS}"
 
 LOAD_STATS = f"""
     WITH inserting AS (
@@ -135,14 +137,20 @@ STAGE_STATS = f"""
             added + (SELECT count(*) FROM jobs WHERE ranking_score = 0) AS scored
     FROM {_triaged("raw_jobs", "jobs")}"""
 
-RUN_LOGS = f"""
+
+def _run_counts(postings: str) -> str:
+    """The log row of each `run_at` of `postings`, taken in the order of their `ingest_seq`."""
+    return f"""
     WITH outcomes AS (
         SELECT run_at, CASE WHEN NOT {sql.RELEVANT} THEN 'irrelevant_title'
             WHEN {sql.REFUSAL} IS NOT NULL THEN {sql.REFUSAL}
             WHEN {sql.JOB_HASH} IN (SELECT job_hash FROM raw_jobs)
-                OR ingest_seq NOT IN (SELECT ingest_seq FROM {sql.FIRST_RELEVANT_SIGHTINGS}) THEN 'deduplicated'
+                OR ingest_seq NOT IN (
+                    SELECT min(ingest_seq) FROM {postings} WHERE {sql.RELEVANT} AND {sql.REFUSAL} IS NULL
+                    GROUP BY {sql.JOB_HASH}
+                ) THEN 'deduplicated'
             WHEN NOT {sql.accessible(sql.STORED_LOCATION)} THEN 'location' ELSE 'loaded' END AS outcome
-        FROM postings
+        FROM {postings}
     )
     SELECT run_at, CAST(sum(n) AS BIGINT) AS rows_scraped,
         CAST(sum(if(outcome = 'loaded', n, 0)) AS BIGINT) AS rows_loaded,
@@ -153,6 +161,16 @@ RUN_LOGS = f"""
         GROUP BY ALL)
     GROUP BY run_at"""
 
+
+RUN_LOGS = _run_counts("postings")
+
+_SCRAPED_AS_ONE_RUN = f"""(
+    SELECT * REPLACE (0 AS run_at)
+    FROM (SELECT *, row_number() OVER (ORDER BY {_FEED_ORDER}) AS ingest_seq FROM ({UNION_FEEDS})))"""
+
+# The counts that the daily job logs for all landed responses.
+SCRAPED_RUN_COUNTS = f"SELECT * EXCLUDE (run_at) FROM ({_run_counts(_SCRAPED_AS_ONE_RUN)})"
+
 SOURCE_FUNNEL = f"""
     SELECT source, count(*) AS sightings, {count_where(sql.RELEVANT)} AS relevant,
         {count_where(f"{sql.RELEVANT} AND {sql.REFUSAL} IS NULL")} AS valid, count(job_hash) AS first_seen,

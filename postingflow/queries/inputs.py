@@ -1,5 +1,8 @@
 """What the queries share: their default clock and their trial stores."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,17 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store
 
 
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new catalog database, which is dropped after the block. DataFrames of its views stay valid."""
+    name = f"trial_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=scratch_path(spark, "database"))
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def jobs_and_raw_jobs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two stored tables of `data_dir`, for reports that only read them."""
     return read_table(spark, data_dir, JOBS), read_table(spark, data_dir, RAW_JOBS)

@@ -9,8 +9,10 @@ from postingflow.functions import points
 from postingflow.operators import marts, scoring, upkeep
 from postingflow.operators.skew import lookup
 from postingflow.plans import maintenance, models
-from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_store
+from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_database, trial_store
 from postingflow.schemas import ENRICHED_JOB_COLUMNS, JOBS, POSTINGS, RAW_JOBS, ROLE_RUBRICS
+from postingflow.session import scratch_path
+from postingflow.sources import views
 from postingflow.sources.rubrics import load_rubric
 from postingflow.sources.tables import read_table
 
@@ -20,14 +22,14 @@ DEFAULT_EXPIRY_CHECK = datetime(2026, 9, 15, tzinfo=UTC)
 def stg_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: active jobs with their reporting columns."""
     jobs = read_table(spark, data_dir, JOBS)
-    models.publish_views(jobs)
+    views.show_in_session(jobs)
     return marts.staged_jobs(jobs)
 
 
 def fct_active_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart view: active jobs that score at least 45, best first."""
     jobs = read_table(spark, data_dir, JOBS)
-    models.publish_views(jobs)
+    views.show_in_session(jobs)
     return marts.jobs_worth_browsing(jobs)
 
 
@@ -91,3 +93,23 @@ def expire_stale_jobs(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     """When each active job was last listed, and whether that deactivated it."""
     store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
     return maintenance.expire(read_table(spark, data_dir, POSTINGS), store, as_of)
+
+
+def store_upkeep(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_EXPIRY_CHECK) -> DataFrame:
+    """What another session sees in the views of a store, published once, before and after each step of its upkeep."""
+    store, reader, seen = trial_store(spark, data_dir), spark.newSession(), scratch_path(spark, "seen")
+    maintenance.import_tables(data_dir, store)
+    with trial_database(spark) as database:
+
+        def look(stage: str) -> None:
+            reader.sql(
+                f"""SELECT :stage AS stage, job_hash, ranking_score, created_at, coalesce(in_mart, false) AS in_mart
+                FROM {database}.stg_jobs
+                LEFT JOIN (SELECT job_hash, true AS in_mart FROM {database}.fct_active_jobs) USING (job_hash)""",
+                {"stage": stage},
+            ).write.save(seen, "parquet", "append")
+
+        models.publish(store, database=database)
+        look("published")
+        maintenance.keep_up(read_table(spark, data_dir, POSTINGS), store, as_of, after_step=look)
+    return spark.read.parquet(seen)

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in `stored`."""
 
 from postingflow.queries import rules_sql as sql
-from postingflow.queries.ingestion_sql import JOB_COLUMNS
+from postingflow.queries.ingestion_sql import BACKFILLED_JOBS, BACKFILLED_RAW_JOBS, JOB_COLUMNS
 
 _SCORED_JOBS = f"({sql.with_total(sql.described())})"
 
@@ -80,3 +80,24 @@ EXPIRE_STALE_JOBS = f"""
     FROM jobs LEFT JOIN raw_jobs r USING (job_hash)
     LEFT JOIN (SELECT job_hash, max(run_at) AS last_run FROM {sql.SIGHTINGS} GROUP BY job_hash) USING (job_hash)
     WHERE is_active"""
+
+STORE_UPKEEP = f"""
+    WITH caught_up AS MATERIALIZED (FROM {BACKFILLED_JOBS}),
+    rescored AS MATERIALIZED (
+        SELECT job_hash, if(ranking_score <> 0, total, ranking_score) AS ranking_score, created_at, is_active,
+            last_seen_at
+        FROM ({sql.with_total(sql.described("caught_up", BACKFILLED_RAW_JOBS))})
+    ),
+    stale AS (
+        SELECT job_hash FROM rescored
+        LEFT JOIN (SELECT job_hash, max(run_at) AS last_run FROM {sql.SIGHTINGS} GROUP BY job_hash) USING (job_hash)
+        WHERE greatest(created_at, last_seen_at, last_run) < TIMESTAMPTZ '2026-09-15 00:00:00+00' - INTERVAL 720 HOURS
+    )
+    SELECT stage, job_hash, ranking_score, created_at, coalesce(ranking_score >= 45, false) AS in_mart
+    FROM (
+        SELECT 'published' AS stage, * FROM jobs
+        UNION ALL BY NAME SELECT 'caught_up' AS stage, * FROM caught_up
+        UNION ALL BY NAME SELECT 'rescored' AS stage, * FROM rescored
+        UNION ALL BY NAME SELECT 'expired' AS stage, * FROM rescored WHERE job_hash NOT IN (FROM stale)
+    )
+    WHERE is_active"""

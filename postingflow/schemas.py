@@ -1,10 +1,14 @@
 """The declared schema of every table that is read or written. Nothing is inferred from files."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Columns that the store adds to its folders: whether a row is inserted or updated, and by which write.
+IS_NEW = "is_new"
+WRITE_ORDER = "write_order"
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,15 +25,19 @@ class Table:
         """The schema text of the named columns, or of all."""
         return ", ".join(f"{name} {self.columns[name]}" for name in names or self.columns)
 
+    def cell(self, name: str, present: Collection[str]) -> str:
+        """SQL for a column in its declared type, or for its default if it is not among those `present`."""
+        default = self.defaults.get(name)
+        value = f"`{name}`" if name in present else "array()" if default == [] else json.dumps(default)
+        return f"CAST({value} AS {self.columns[name]}) AS `{name}`"
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in this schema. An absent column takes its default; a null that is present stays null."""
         present = set(rows.columns)
+        return rows.selectExpr(*(self.cell(name, present) for name in self.columns))
 
-        def value(name: str) -> str:
-            default = self.defaults.get(name)
-            return f"`{name}`" if name in present else "array()" if default == [] else json.dumps(default)
-
-        return rows.selectExpr(*(f"CAST({value(name)} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return self.conform(spark.range(0).select()).limit(0)
 
 
 # Landed inputs.
@@ -133,8 +141,6 @@ REPORTING_COLUMNS = (
     "salary_currency", "ranking_score", "beginner_friendly", "is_remote", "posted_at", "created_at",
 )
 
-STG_JOBS = Table("stg_jobs", {name: JOBS.columns[name] for name in ("id", *REPORTING_COLUMNS)}, key=("job_hash",))
-
 # The evidence behind `original_job_id`, and the vacancies that both kinds of link make together.
 CLUSTER_LINKS = Table("cluster_links", dict(job_hash="string", original_job_id="bigint"), key=("job_hash",))
 
@@ -164,10 +170,29 @@ COMPLETED_RUNS = Table("completed_runs", dict(run_at="timestamp"), key=("run_at"
 
 DIGESTS = Table(
     "digests",
-    dict(digest_date="date", audience="string", matched="bigint", listed="bigint", subject="string", body="string"),
+    dict(
+        digest_date="date", audience="string", matched="bigint", listed="bigint", subject="string", body="string",
+        recipient="string", job_hashes="array<string>",
+    ),
     key=("digest_date", "audience"),
 )
 
+# What became of the sightings of each load, appended and never changed. The run log sums it up.
+LOAD_OUTCOMES = Table(
+    "load_outcomes",
+    dict(load_no="int", run_at="timestamp", reason="string", is_first="boolean", rows="bigint", is_whole_run="boolean"),
+)
+
+PIPELINE_LOGS = Table(
+    "pipeline_logs",
+    dict(
+        run_id="string", dag_id="string", status="string", rows_scraped="bigint", rows_loaded="bigint",
+        rows_deduplicated="bigint", rows_rejected="bigint", rejection_reasons="map<string,bigint>",
+        error_message="string", started_at="timestamp", finished_at="timestamp",
+    ),
+    key=("run_id",),
+)
+
 RUN_LOGS = Table(
     "run_logs",
     dict(
@@ -323,6 +348,6 @@ STORED_TABLES = {
         TREND_SNAPSHOTS, DASHBOARD_PANELS, DASHBOARD_CARDS, POSTING_VERSIONS, DAILY_SKETCHES, SCAM_MARKERS,
         TRUST_MODEL, PAY_MODEL, PAY_ESTIMATES, SEEN_PAGES, QUARANTINED_PAGES, FEED_POSTINGS, BOARD_POSTINGS,
         BOARD_DETAILS, DETAILED_POSTINGS, JUDGED_POSTINGS, ALERT_OUTBOX, SOURCE_VOLUME, LISTING_SPELLS, BOARD_RUNS,
-        BOARD_STATUS, STG_JOBS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, VERDICTS,
+        BOARD_STATUS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, VERDICTS, LOAD_OUTCOMES, PIPELINE_LOGS,
     )
 }

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +32,16 @@ def build_session(app_name: str = "postingflow", settings: Mapping[str, str] | N
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def describe_error(error: BaseException) -> str:
+    """The kind and first line of an error. Spark wraps what fails in a task, so the innermost cause is added."""
+    if not isinstance(error, Py4JJavaError):
+        return f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
+    outermost = innermost = error.java_exception
+    while cause := innermost.getCause():
+        innermost = cause
+    return "; caused by ".join(dict.fromkeys(each.toString().splitlines()[0] for each in (outermost, innermost)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, named by `spark.checkpoint.dir`.
 
@@ -60,6 +71,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` for wide rows: as Parquet, so that a reader of a few columns does not pay for the texts."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.save(path, "parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def totals(rows: DataFrame, *aggregates: Column) -> list:
+    """Aggregates of all rows in a single stage: the tasks report their parts directly, with no shuffle to wait for."""
+    seen = Observation()
+    observed = rows.observe(seen, *(aggregate.alias(f"total_{index}") for index, aggregate in enumerate(aggregates)))
+    observed.write.save(format="noop", mode="append")
+    return [seen.get[f"total_{index}"] for index in range(len(aggregates))]
+
+
 def spread(rows: DataFrame, key: Sequence[str], text_scan: DataFrame) -> DataFrame:
     """`rows` on all cores, if the scan of the texts that they are about to parse is too small to fill them.
 

@@ -1,5 +1,7 @@
 """Employer lists as JSON files, the form in which they are exchanged and edited by hand."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,27 +9,44 @@ from postingflow.functions.columns import with_column_once
 from postingflow.functions.payloads import string_value
 from postingflow.operators.skew import lookup
 from postingflow.schemas import Table
+from postingflow.session import describe_error, materialize
+from postingflow.sources import files
 
 MOST_ARRAY_BYTES = 64 << 20
 
 
+class UnreadableList(ValueError):
+    """A list is missing or is not sound JSON."""
+
+
 def write_list(entries: DataFrame, path: str) -> None:
     """Write the entries that have a slug to a new folder, one JSON object per line."""
     entries.filter(F.col("slug").isNotNull()).write.json(path)
 
 
-def read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def write_array(entries: DataFrame, path: str, most_bytes: int = MOST_ARRAY_BYTES) -> None:
+    """Write the entries that have a slug as one JSON array, to be edited by hand. One of over `most_bytes` is refused."""
+    lines = entries.filter(F.col("slug").isNotNull()).select(F.to_json(F.struct("*")).alias("line"))
+    if lines.agg(F.zeroifnull(F.sum(F.octet_length("line") + 4))).first()[0] + 4 > most_bytes:
+        raise ValueError(f"the list takes over {most_bytes} bytes; write it as lines")
+    body = ",".join(f"\n  {line}" for (line,) in sorted(lines.collect()))
+    files.write_text(entries.sparkSession, path, f"[{body}\n]\n")
+
+
+def read_list(spark: SparkSession, path: str, table: Table, most_array_bytes: int = MOST_ARRAY_BYTES) -> DataFrame:
     """Read a list in the schema of `table`.
 
     Each file may hold one entry per line or one JSON array, and an entry may be an object or a
-    bare slug. An array cannot be split across tasks, so a file of over `MOST_ARRAY_BYTES` must have
+    bare slug. An array cannot be split across tasks, so a file of over `most_array_bytes` must have
     lines. Entries without a slug are left out, but broken JSON is an error rather than a shorter list.
+    The byte-order mark that some editors add is ignored.
     """
     text, file = F.col("value"), F.col("_metadata.file_path").alias("file")
+    unmarked = F.ltrim(text, F.lit("\ufeff")).alias("value")
     opens_array = text.rlike(r"\A\s*+\[")
-    small_files = spark.read.text(path, wholetext=True).filter(F.col("_metadata.file_size") <= MOST_ARRAY_BYTES)
-    arrays = small_files.select(text, file).filter(opens_array)
-    lines = lookup(spark.read.text(path).select(text, file), arrays.select("file"), ["file"], "left_anti")
+    small_files = spark.read.text(path, wholetext=True).filter(F.col("_metadata.file_size") <= most_array_bytes)
+    arrays = small_files.select(unmarked, file).filter(opens_array)
+    lines = lookup(spark.read.text(path).select(unmarked, file), arrays.select("file"), ["file"], "left_anti")
 
     too_long = F.raise_error(F.format_string("%s must have one entry per line", "file"))
     entry = F.parse_json(F.when(opens_array, too_long).when(text.rlike(r"\S"), text))
@@ -39,3 +58,11 @@ def read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
         return F.coalesce(value, string_value(F.col("entry"))) if name == "slug" else value
 
     return entries.select([field(name).alias(name) for name in table.columns]).filter(F.col("slug").isNotNull())
+
+
+def load_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """`read_list` at once and to the end, so that a broken list is refused before a job acts on any of it."""
+    try:
+        return materialize(read_list(spark, path, table))
+    except (PySparkException, Py4JJavaError) as error:
+        raise UnreadableList(f"the list {path} cannot be read: {describe_error(error)}") from error

@@ -25,12 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.operators.skew import Prefilter, unfiltered
-from postingflow.schemas import Table
-from postingflow.sources import files
+from postingflow.schemas import IS_NEW, JOBS, WRITE_ORDER, Table
+from postingflow.sources import files, views
 from postingflow.sources.tables import columns_on_disk
 
-IS_NEW = "is_new"
-_WRITE_ORDER = "write_order"
 _COMMITS = "_commits"
 _COMMIT_FILE = "commit.json"
 _VERSION_DIGITS = 10
@@ -56,6 +54,18 @@ class Part(NamedTuple):
     order: int = 0
 
 
+# Folders that are read alike: the columns they bring, whether they mix new and updated rows, and their paths.
+Layout = tuple[Sequence[str], bool, list[str]]
+
+
+def _layouts(parts: Sequence[Part], new_rows: bool) -> list[Layout]:
+    paths = defaultdict(list)
+    for part in parts:
+        if columns := part.inserts if new_rows else part.updates:
+            paths[tuple(columns), bool(part.inserts and part.updates)].append(part.path)
+    return [(*layout, own) for layout, own in paths.items()]
+
+
 def _commit_folder(root: str, version: int) -> str:
     return posixpath.join(root, _COMMITS, str(version).zfill(_VERSION_DIGITS))
 
@@ -91,6 +101,10 @@ class Snapshot:
         """The folders that make up the table. Any other folder under its name is no longer read."""
         return [part.path for part in self._parts.get(table.name, ())]
 
+    def layouts(self, table: Table, new_rows: bool) -> list[Layout]:
+        """The folders that hold the table's new rows, or else its updates."""
+        return _layouts(self._parts.get(table.name, ()), new_rows)
+
     def read(self, table: Table, narrow: Prefilter = unfiltered) -> DataFrame:
         """The table in its declared schema; empty if it was never written.
 
@@ -103,46 +117,46 @@ class Snapshot:
         parts = self._parts.get(table.name, ())
         return max([len(parts) - 1, *(part.order for part in parts)])
 
-    def keys_where(self, table: Table, column: str, value: object, since: int = 0) -> DataFrame | None:
-        """The keys whose `column` is `value` and was written at or after `since`; None if there is no such write.
+    def cells_since(self, table: Table, columns: Sequence[str], since: int) -> DataFrame | None:
+        """The keys and `columns` of what the writes from `since` on put there; None if none of them did.
 
-        Earlier folders are not read.
+        A key comes once per write, and a column that an update left alone is null. Earlier folders are not read.
         """
         parts = [part for part in self._parts.get(table.name, ()) if part.order >= since]
-        holds = F.col(column) == value
         inserted = [
-            table.conform(rows).filter(holds).select(*table.key, column, F.lit(-1).alias(_WRITE_ORDER))
+            table.conform(rows).select(*table.key, *columns, F.lit(-1).alias(WRITE_ORDER))
             for _, rows in self._scan(table, parts, new_rows=True)
         ]
         updated = [
-            rows.select(*table.key, column, _WRITE_ORDER)
-            for columns, rows in self._scan(table, parts, new_rows=False)
-            if column in columns
+            rows.select(*table.key, *(name if name in own else F.lit(None).alias(name) for name in columns), WRITE_ORDER)
+            for own, rows in self._scan(table, [part for part in parts if {*part.updates} & {*columns}], new_rows=False)
         ]
-        if not inserted and not updated:
+        return reduce(DataFrame.unionByName, inserted + updated) if inserted or updated else None
+
+    def keys_where(self, table: Table, column: str, value: object, since: int = 0) -> DataFrame | None:
+        """The keys whose `column` is `value` and was written at or after `since`; None if there is no such write."""
+        cells, holds = self.cells_since(table, [column], since), F.col(column) == value
+        if cells is None:
             return None
-        cells = reduce(DataFrame.unionByName, inserted + updated)
-        if updated:
-            cells = cells.groupBy(*table.key).agg(F.max_by(column, _WRITE_ORDER).alias(column)).filter(holds)
-        return cells.select(*table.key)
+        later_parts = [part for part in self._parts[table.name] if part.order >= since][1:]
+        if any(column in part.updates for part in later_parts):
+            candidates = cells.filter(holds | (F.col(WRITE_ORDER) >= 0))
+            cells = candidates.groupBy(*table.key).agg(F.max_by(column, WRITE_ORDER).alias(column))
+        return cells.filter(holds).select(*table.key)
 
     def _read(self, table: Table, parts: Sequence[Part], narrow: Prefilter = unfiltered) -> DataFrame:
         inserted = [table.conform(rows) for _, rows in self._scan(table, parts, new_rows=True)]
         if not inserted:
-            return table.conform(self.spark.range(0).select()).limit(0)
+            return table.empty(self.spark)
         rows = narrow(reduce(DataFrame.unionByName, inserted))
         updates = [(columns, narrow(changes)) for columns, changes in self._scan(table, parts, new_rows=False)]
         return _with_updates(table, rows, updates) if updates else rows
 
     def _scan(self, table: Table, parts: Sequence[Part], new_rows: bool) -> Iterator[tuple[Sequence[str], DataFrame]]:
         """One scan per layout of folder, so that the plan does not grow with the number of commits."""
-        layouts = defaultdict(list)
-        for part in parts:
-            if columns := part.inserts if new_rows else part.updates:
-                layouts[tuple(columns), bool(part.inserts and part.updates)].append(part.path)
-        for (columns, is_mixed), paths in layouts.items():
+        for columns, is_mixed, paths in _layouts(parts, new_rows):
             declared = table.ddl(*columns) if new_rows else table.ddl(*table.key, *columns)
-            rows = self.spark.read.load(paths, table.format, f"{declared}, {IS_NEW} boolean, {_WRITE_ORDER} int")
+            rows = self.spark.read.load(paths, table.format, f"{declared}, {IS_NEW} boolean, {WRITE_ORDER} int")
             yield columns, rows.filter(F.col(IS_NEW) == new_rows) if is_mixed else rows
 
 
@@ -152,7 +166,7 @@ def _with_updates(table: Table, rows: DataFrame, updates: list[tuple[Sequence[st
     stacked = reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
         (
-            frame.select(*table.key, *columns, *(F.col(_WRITE_ORDER).alias(f"{name}_order") for name in columns))
+            frame.select(*table.key, *columns, *(F.col(WRITE_ORDER).alias(f"{name}_order") for name in columns))
             for columns, frame in updates
         ),
     )
@@ -239,7 +253,7 @@ class Transaction(Snapshot):
         rows = self._read(table, latest)
         folded = [Part(self._save(table, rows.hint("rebalance")), inserts=list(table.columns), order=orders[-1])]
         for columns, changes in self._scan(table, latest, new_rows=False):
-            last = [F.max_by(name, _WRITE_ORDER).alias(name) for name in (*columns, _WRITE_ORDER)]
+            last = [F.max_by(name, WRITE_ORDER).alias(name) for name in (*columns, WRITE_ORDER)]
             of_older_rows = changes.groupBy(*table.key).agg(*last).join(rows, list(table.key), "left_anti")
             folded.append(Part(self._save(table, of_older_rows), updates=list(columns), order=orders[-1]))
         self._parts[table.name] = older + folded
@@ -267,7 +281,7 @@ class Transaction(Snapshot):
         order = self.last_write(table) + 1
         mistyped = [name for name, data_type in rows.dtypes if table.columns.get(name, data_type) != data_type]
         typed = rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in mistyped})
-        path = self._save(table, typed.withColumn(_WRITE_ORDER, F.lit(order)) if updates else typed)
+        path = self._save(table, typed.withColumn(WRITE_ORDER, F.lit(order)) if updates else typed)
         self._parts[table.name] = [*self._parts.get(table.name, ()), Part(path, inserts, updates, order)]
         return self.spark.read.load(path, table.format, typed.schema)
 
@@ -303,7 +317,9 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's writes together, or none of them if it raises."""
+        """Commit the block's writes together, or none of them if it raises. Published views follow the commit."""
         transaction = Transaction(self.spark, self.root)
         yield transaction
         transaction.commit()
+        if JOBS.name in transaction.written_tables():
+            views.follow(self.snapshot)

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """`read_table`, or no rows if the folder lacks the table."""
     is_there = files.exists(spark, table_path(data_dir, table))
-    return read_table(spark, data_dir, table) if is_there else table.conform(spark.range(0).select())
+    return read_table(spark, data_dir, table) if is_there else table.empty(spark)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

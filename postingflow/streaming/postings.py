@@ -15,10 +15,10 @@ from postingflow.functions.identity import refusal_reason
 from postingflow.functions.labels import is_relevant
 from postingflow.functions.text import is_filled
 from postingflow.operators import alerts, history, scoring
-from postingflow.operators.loading import first_sightings, highest_id, valid_sightings
+from postingflow.operators.loading import first_sightings, valid_sightings
 from postingflow.operators.scrapers import relevant
 from postingflow.operators.skew import prefilter
-from postingflow.plans import stages
+from postingflow.plans import progress, stages
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import ALERT_OUTBOX, JUDGED_POSTINGS, LISTING_SPELLS, RAW_JOBS, SOURCE_VOLUME
 from postingflow.session import materialize
@@ -31,7 +31,7 @@ _KNOWN_THROUGH = "raw_id_before_streams"
 def _last_id_before_streams(transaction: Transaction) -> int:
     """The highest raw id from before ingestion or alerts first streamed. Whichever of them starts first notes it."""
     if _KNOWN_THROUGH not in transaction.marks:
-        transaction.marks[_KNOWN_THROUGH] = highest_id(transaction.read(RAW_JOBS)).first()[0]
+        transaction.marks[_KNOWN_THROUGH] = progress.tally(transaction, RAW_JOBS).highest_id
     return transaction.marks[_KNOWN_THROUGH]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from postingflow import cli
 from postingflow.operators import upkeep
-from postingflow.schemas import BOARD_STATUS, DASHBOARD_CARDS, DIGESTS, JOBS, TREND_SNAPSHOTS
+from postingflow.schemas import BOARD_STATUS, DASHBOARD_CARDS, DIGESTS, JOBS, PIPELINE_LOGS, TREND_SNAPSHOTS
 from tests.support import tuples
 
 
@@ -44,6 +44,9 @@ def test_a_day_of_commands(spark, data_root, store, tmp_path, capsys):
     joined = "SELECT count(*) > 0 AS found FROM vetted_jobs JOIN raw_jobs USING (job_hash)"
     assert "true" in run("sql", joined, *at_store)
     assert "companies" in run("query", "header_counts", *from_input)
+    assert "eligible" in run("query", "country_eligibility", *from_input, "--country", "ke")
+    assert tuples(store.read(PIPELINE_LOGS), "dag_id", "status") == [("daily", "success"), ("weekly", "success")]
+    assert "true" in run("export", "run_logs", *at_store)
     assert "(Aug 29)" in run("query", "daily_digest", *from_input, "--as-of", "2026-08-29")
 
 
@@ -51,11 +54,14 @@ def test_every_named_job_runs_on_one_store(spark, data_root, store):
     at_store, from_input = ["--store", store.root], ["--input", str(data_root / "sf0.001")]
     commands = [
         ["import", *from_input],
+        ["publish"],
+        ["withdraw"],
         ["resume"],
         *(["report", name, *from_input] for name in cli.REPORTS),
         *(["train", name, *from_input] for name in cli.TRAININGS),
         ["backfill", *from_input, "--as-of", "2026-09-07"],
         *(["stream", name, *from_input] for name in cli.STREAMS),
+        ["upkeep", *from_input, "--as-of", "2026-09-15"],
         *(["enrich", name] for name in cli.ENRICHMENTS),
     ]
     for command in commands:

@@ -9,12 +9,15 @@ from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from postingflow.operators import cleaning, skew
-from postingflow.plans import stages
+from postingflow.plans import maintenance, stages
 from postingflow.queries import catalog
 from postingflow.schemas import JOBS, POSTINGS, RAW_JOBS
+from postingflow.sources.tables import read_table, stream_table
+from postingflow.streaming import postings as posting_streams
 from tests.support import day, frame, job, posting, seed, settings
 
 QUERIES = catalog()
@@ -132,6 +135,50 @@ def test_a_later_batch_writes_only_its_own_rows_and_skips_earlier_payloads(spark
     assert not re.search(r"FileScan parquet \S*ranking_score", "\n".join(executed))
 
 
+def shuffled_columns(rows) -> list[str]:
+    """For each shuffle in the plan of `rows`, the names and types of all that it moves."""
+
+    def below(node) -> list[str]:
+        own = [node.schema().catalogString()] if node.nodeName() == "Exchange" else []
+        return own + [found for at in range(node.children().size()) for found in below(node.children().apply(at))]
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.parametrize("at_most", [None, 10_000], ids=["any size", "counted"])
+def test_a_load_moves_descriptions_across_one_exchange_and_no_checkpoint(spark, data_root, store, recorded, at_most):
+    data_dir, written = str(data_root / "sf0.001"), []
+    maintenance.adopt_tables(data_dir, store, RAW_JOBS)
+
+    def load():
+        with store.transaction() as transaction:
+            merge = transaction.merge
+            transaction.merge = lambda table, rows, columns: written.append(rows) or merge(table, rows, columns)
+            stages.load(transaction, read_table(spark, data_dir, POSTINGS), at_most)
+
+    *earlier_jobs, _ = recorded(load)
+    assert not any("description" in plan for plan in earlier_jobs)
+    assert sum("description" in columns for columns in shuffled_columns(*written)) == 1
+
+
+def test_a_streamed_batch_takes_few_jobs_and_never_searches_the_stored_ids(spark, data_root, store, tmp_path, recorded):
+    data_dir, jobs = str(data_root / "sf0.001"), []
+    maintenance.adopt_tables(data_dir, store, RAW_JOBS, JOBS)
+
+    def run_batch(is_due):
+        read_table(spark, data_dir, POSTINGS).filter(is_due).write.parquet(f"{tmp_path}/postings.parquet", "append")
+        stream = posting_streams.ingest(stream_table(spark, str(tmp_path), POSTINGS), store)
+        stream.awaitTermination()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(stream.runId)))
+
+    is_early = F.col("run_at") < day(8)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        first, later = ("\n".join(recorded(partial(run_batch, is_due))) for is_due in (is_early, ~is_early))
+    assert 0 < jobs[1] < jobs[0] <= 28
+    # Only the first batch on an imported store has to take stock of it.
+    assert "max(id#" in first and "max(id#" not in later
+
+
 def test_one_old_waiting_row_does_not_make_cleaning_read_or_parse_the_store(store, recorded, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
     seed(store, [job(number, is_processed=number not in (1, 999, 1_000)) for number in range(1, 1_001)])
@@ -157,6 +204,10 @@ def test_each_feeds_bodies_are_read_once(plan_of, name):
     assert "himalayas" in feeds and len(feeds) == len(set(feeds))
 
 
+def test_the_feeds_are_joined_without_a_checkpoint(plan_of):
+    assert "ExistingRDD" not in plan_of("union_feeds")
+
+
 def test_a_streamed_body_is_parsed_in_one_job_and_one_branch(plan_of):
     # One branch for each of the four feeds, and one for all other pages.
     assert len(re.findall(r"Generate .*from_json\(StructField\(frame", plan_of("stream_feed_postings"))) == 5

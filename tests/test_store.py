@@ -220,11 +220,25 @@ def test_a_broken_list_file_is_an_error(spark, tmp_path, broken):
         read_list(spark, str(tmp_path), COMPANY_SLUGS).collect()
 
 
-def test_an_array_too_large_for_one_task_is_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(company_lists, "MOST_ARRAY_BYTES", 5)
+def test_a_byte_order_mark_is_ignored(spark, tmp_path):
+    (tmp_path / "array.json").write_text('[\n  "a"\n]', encoding="utf-8-sig")
+    (tmp_path / "lines.json").write_text('"b"\n"c"', encoding="utf-8-sig")
+    assert tuples(read_list(spark, str(tmp_path), COMPANY_SLUGS)) == [("a",), ("b",), ("c",)]
+
+
+@pytest.mark.parametrize("slugs", [[], ["b", None, 'é"']])
+def test_a_list_written_as_one_array_comes_back(spark, tmp_path, slugs):
+    path = str(tmp_path / "list.json")
+    company_lists.write_array(frame(spark, COMPANY_SLUGS, [{"slug": slug} for slug in slugs]), path)
+    assert tuples(company_lists.load_list(spark, path, COMPANY_SLUGS)) == [(slug,) for slug in slugs if slug]
+
+
+def test_an_array_too_large_for_one_task_is_an_error(spark, tmp_path):
     (tmp_path / "list.json").write_text('["a", "b"]')
     with pytest.raises(PySparkException, match="one entry per line"):
-        read_list(spark, str(tmp_path), COMPANY_SLUGS).collect()
+        read_list(spark, str(tmp_path), COMPANY_SLUGS, most_array_bytes=5).collect()
+    with pytest.raises(ValueError, match="write it as lines"):
+        company_lists.write_array(read_list(spark, str(tmp_path), COMPANY_SLUGS), str(tmp_path / "new"), most_bytes=5)
 
 
 def test_rubric_tables_are_cleaned_ordered_and_bounded(spark, monkeypatch):
