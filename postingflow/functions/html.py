@@ -24,6 +24,15 @@ _MARKUP = "<(?:{})".format(
 )
 _TEXT_PIECE = rf"(?is)(?:{_MARKUP})*+((?:[^<]++|<(?![a-z/!?]))*+)"
 _BLOCK_TAG = r"(?i)(?=</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section)[\s/>])"
+_ITEM_TAG = r"(?i)(?=<(?:li|dd)[\s/>])"
+_HEADING_TAG = (
+    r"(?i)(?=<(?:h[1-6]|dt|summary)[\s/>]"
+    r"|<(?:p|div|br)\b[^<>]*+>\s*+<(strong|b|u)\b[^<>]*+>[^<.]{1,80}+</\1>[\s:]*+<(?:/p|/div|br|ul|ol)\b)"
+)
+
+# The control characters with which `outline_text` opens the line of a heading and of a list item.
+HEADING, ITEM = "\x01", "\x02"
+
 _ENTITY_OR_TEXT = r"&#?[A-Za-z0-9]++;|[^&]++|&"
 
 # Escaped markup is made of these, and what they decode to can never be part of another entity.
@@ -88,11 +97,28 @@ def inline_text(html: Column) -> Column:
     return F.array_join(F.transform(_text_pieces(html), decode_entities), "")
 
 
+def _markup(html: Column) -> Column:
+    """Some boards escape their HTML once more. Text with escaped tags but no real ones is unescaped."""
+    return F.when(~html.contains("<") & html.rlike("&lt;/?[A-Za-z]"), decode_entities(html)).otherwise(html)
+
+
 def block_text(html: Column) -> Column:
-    """The text as a reader sees it, with a line per paragraph, heading and list item.
+    """The text as a reader sees it, with a line per paragraph, heading and list item, also if its HTML is escaped."""
+    return inline_text(F.regexp_replace(_markup(html), _BLOCK_TAG, "\n"))
 
-    Some boards escape their HTML once more. Text with escaped tags but no real ones is unescaped first.
+
+def outline_text(html: Column) -> Column:
+    """`block_text` with single spaces, no blank lines, and its `HEADING` and `ITEM` lines marked.
+
+    A short paragraph that is bold throughout is a heading too. Where the markup has blocks, a line
+    break within a sentence is a space.
     """
-    is_escaped = ~html.contains("<") & html.rlike("&lt;/?[A-Za-z]")
-    markup = F.when(is_escaped, decode_entities(html)).otherwise(html)
-    return inline_text(F.regexp_replace(markup, _BLOCK_TAG, "\n"))
+    markup = F.translate(_markup(html), HEADING + ITEM, "")
+    marked = F.regexp_replace(F.regexp_replace(markup, _HEADING_TAG, f"\f{HEADING}"), _ITEM_TAG, f"\f{ITEM}")
+
+    def lines(text: Column) -> Column:
+        unwrapped = F.when(text.contains("\f"), F.regexp_replace(text, r"\r?\n(?!\h*+[-*•])", " ")).otherwise(text)
+        spaced = F.regexp_replace(F.regexp_replace(unwrapped, r"\h++", " "), r" ?\v[\v ]*+", "\n")
+        return F.trim(F.regexp_replace(spaced, rf"(?:([{HEADING}{ITEM}])\s*+)++", "$1"))
+
+    return let(inline_text(F.regexp_replace(marked, _BLOCK_TAG, "\f")), lines)

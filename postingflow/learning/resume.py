@@ -19,8 +19,8 @@ from postingflow.functions.columns import string_array, with_column_once
 from postingflow.functions.points import skills_per_role
 from postingflow.functions.text import words
 from postingflow.learning.features import with_text
-from postingflow.operators.requirements import named_skills
 from postingflow.operators.skew import lookup
+from postingflow.operators.skill_mentions import named_skills
 from postingflow.rules import Role, Rubric
 from postingflow.session import materialize
 
@@ -33,12 +33,18 @@ _MAX_WORD_SHARE = 0.75
 # A profile counts as having at least these points, so that naming the only skill of a thin one is no perfect fit.
 _MIN_PROFILE_POINTS = 20
 
+MOST_PROFILES = 200
 
-def profile_of(resume: DataFrame, skills: Iterable[str]) -> Rubric:
-    """The profile of the first row's `resume_text`: those of the `skills` that it names. Empty without a row."""
-    found = resume.select(named_skills(F.lower("resume_text"), skills)).first()
-    named = tuple(found and found[0] or ())
-    return (Role("résumé", keywords=(), skills=named, priority_skills=named),)
+
+def profiles_of(resumes: DataFrame, skills: Iterable[str], most_profiles: int = MOST_PROFILES) -> Rubric:
+    """A profile 'resume:<resume_id>' per row: those of the `skills` that its `resume_text` names.
+
+    Every job is scored against all profiles in one pass, so more than `most_profiles` are refused.
+    """
+    named = resumes.select("resume_id", named_skills(F.lower("resume_text"), skills)).take(most_profiles + 1)
+    if len(named) > most_profiles:
+        raise ValueError(f"match at most {most_profiles} résumés at a time")
+    return tuple(Role(f"resume:{number}", (), tuple(own or ()), tuple(own or ())) for number, own in named)
 
 
 def _coverage(role: Role) -> Column:
@@ -115,20 +121,30 @@ def _context(documents: DataFrame, profiles: DataFrame, roles: int) -> DataFrame
     )
 
 
+def _with_fits(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFrame:
+    """Per job: its `fits` with all roles, the skills it has `named`, and its `evidence`."""
+    documents = materialize(_documents(jobs, raw_jobs, rubric))
+    context = _context(documents, _widened_profiles(documents, len(rubric)), len(rubric))
+    fits = F.transform("coverage", lambda share, no: F.round(50 * (share + F.zeroifnull(F.get("cosine", no))), 2))
+    return documents.drop("words").join(context, "job_hash", "left").withColumn("fits", fits)
+
+
+def profile_scores(jobs: DataFrame, raw_jobs: DataFrame, profiles: Rubric) -> DataFrame:
+    """The `resume_match_score` from 0 to 100 of every job for every `profile`. One without skills gives 0."""
+    scores = _with_fits(jobs, raw_jobs, profiles).select("job_hash", F.posexplode("fits").alias("role_no", "fit"))
+    profile = string_array(role.name for role in profiles)[F.col("role_no")]
+    return scores.select(profile.alias("profile"), "job_hash", F.col("fit").alias("resume_match_score"))
+
+
 def resume_matches(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) -> DataFrame:
     """Per job: its best fitting `role_name`, the `resume_match_score` from 0 to 100 and the reasons for it.
 
     `matched_skills` are the role's skills that the job names, and `related_terms` all its other words
     that speak for the role, strongest first. A job that fits no role has no role name and scores 0.
     """
-    documents = materialize(_documents(jobs, raw_jobs, rubric))
-    context = _context(documents, _widened_profiles(documents, len(rubric)), len(rubric))
-    fits = F.transform("coverage", lambda share, no: F.round(50 * (share + F.zeroifnull(F.get("cosine", no))), 2))
     score, role_no, role_name = F.col("resume_match_score"), F.col("role_no"), F.col("role_name")
     best = (
-        documents.drop("words")
-        .join(context, "job_hash", "left")
-        .withColumn("fits", fits)
+        _with_fits(jobs, raw_jobs, rubric)
         .withColumn("resume_match_score", F.coalesce(F.array_max("fits"), F.lit(0.0)))
         .withColumn("role_no", F.when(score > 0, F.array_position("fits", score) - 1).cast("int"))
         .withColumn("role_name", F.get(string_array(role.name for role in rubric), role_no))

@@ -1,20 +1,19 @@
-"""What a description asks of applicants: skills, work permit, residence and time zone.
+"""What an advert asks of applicants: skills, work permit and time zone.
 
-Unlike the ranking score, this reads the visible text clause by clause and matches whole words. So
-'digital' is not git, a negation reaches only to the end of its clause, and what the employer says
-about itself or its benefits asks nothing.
+Unlike the ranking score, this reads the visible text clause by clause and by whole words. So
+'digital' is not git, a negation reaches only as far as its verb, and what the employer says about
+itself or its benefits asks nothing.
 """
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import let, with_column_once
-from postingflow.functions.html import block_text
-from postingflow.functions.text import sentences
+from postingflow.functions.columns import is_true, string_array
+from postingflow.operators import adverts, skill_mentions
 from postingflow.rules import DEFAULT_RUBRIC, all_skills
+from postingflow.session import set_aside
 
 # Skills that postings often name although the default rubric gives them no points.
 UNSCORED_SKILLS = (
@@ -24,157 +23,93 @@ UNSCORED_SKILLS = (
 )
 KNOWN_SKILLS = (*all_skills(DEFAULT_RUBRIC), *UNSCORED_SKILLS)
 
-# Words that make the skills of a clause, or of all lines under a heading, optional, demanded or unneeded.
-_WISHED = r"an? (?:\w+ )?(?:plus|advantage|asset|bonus)|(?:nice|good).to.haves?|preferred|desirable|optional|helpful"
-_OPTIONAL = rf"\b(?:{_WISHED}|bonus (?:points|skills)|preferably|ideally|not (?:required|essential|a must))\b"
-_DEMANDED = r"required|essential|mandatory|needed|necessary|a must"
-_DEMAND = rf"\b(?:{_DEMANDED}|must|needs?|requires?)\b"
-_UNNEEDED = (
-    r"\bno\b.{0,200}\b(?:needed|required|necessary)\b|\bno need\b"
-    r"|(?:\bnot|n['’]t|\bnever) (?:need|needed|necessary|use|require|expect|involve|have to)\b"
+_PERMIT = r"\b(?:visas?(?! cards?)|permits?|immigration|h-?1b|(?:green|blue) cards?|work authori[sz]ation)\b"
+_HELP = r"(?:support|assist\w*|help)"
+_SPONSORSHIP = (
+    rf"\bsponsor.{{0,40}}{_PERMIT}|{_PERMIT}.{{0,40}}\bsponsor"
+    rf"|{_PERMIT}(?: (?:and|or|&) \w+)? {_HELP}|\b(?:{_HELP}|arrange|handle|sort out|take care of|cover)(?: \w+){{0,4}} {_PERMIT}"
+    r"|\b(?:offer\w*|provid\w+|requir\w+|need\w*|eligible for|without|no) sponsorship\b(?! (?:packages|deals|sales|revenue))"
+    r"|\A\W*+sponsorship(?::| is| will| can| not| (?:un)?available| offered| provided)"
+    r"|\bsponsor(?: (?:\w+ )?(?:candidates|applicants|you)\b| at this time| for this|\W*+\z)"
 )
-
-# Sections and sentences in which the employer speaks of itself or of what it gives.
-_EMPLOYER_SECTION = r"\b(?:benefits|perks|compensation|we offer|you get|who we are|our (?:story|mission)|why join)\b"
-_ABOUT_EMPLOYER = r"\babout (?!you\b|(?:the|this) (?:job|role|position|work)\b)"
-_EMPLOYER_TALK = (
-    r"\A\W*+(?:we (?:also )?(?:offer|provide|give|make|sell|pay for)|you(?: will|['’]ll)? (?:get|receive|enjoy)"
-    r"|(?:our )?(?:benefits|perks)|our (?:company|founders?|story|mission|blog|customers|products?))\b"
+_REFUSAL = (
+    r"(?:\b(?:not|cannot|never|unable|without|no|nor|neither)\b|n['’]t\b)(?! only| cost| charge| problem| worr)"
+    rf"(?: [\w'’-]++,?){{0,7}}? (?:sponsor|{_PERMIT})"
+    rf"|(?:sponsor\w*+|{_PERMIT})(?: \w++){{0,6}}?(?: (?:is|are|will|can|do))?+"
+    r"(?:(?:(?<=is|are|will|can|ship) (?:\w+ly )?not|n['’]t| cannot| won['’]t)\b(?! (?:an? (?:problem|issue)|cost))"
+    r"| (?:unavailable|impossible|off the table|out of the question)|[:?] (?:no|none|not)\b)"
 )
 
-# A heading is a short line that ends in a colon or is one of the usual section names.
-_SECTION_NAMES = (
-    r"nice.to.haves?|good to have|bonus (?:points|skills)|desirable|(?:\w+ )?(?:requirements|qualifications)"
-    r"|preferred(?: \w+)?|must.haves?|responsibilities|(?:\w+ (?:&|and) )?(?:benefits|perks)|compensation|terms"
-    r"|the (?:work|role)|about [\w ]{1,30}|wh(?:at|o) (?:you|we)[\w'’ ]{1,30}|our (?:story|mission)"
-    r"|why join[\w ?]{0,30}|practical details|where and when|location|working hours|how to apply"
-)
-_HEADING = rf"\h*+(?:[^\n:]{{1,60}}+:|{_SECTION_NAMES})\h*+\n"
-
-# A clause ends at a contrast, after a verdict such as "is required", and before a new subject or a wish.
-_CLAUSE_ENDS = (
-    r"(),? (?:but|whereas|while|although|though|however)\b,? ",
-    rf"\b((?:is|are|be) (?:not |also |strongly )?(?:{_DEMANDED}|{_WISHED}))(?:,? and|,) ",
-    r"()(?:,? and|,|\h[-–—]) (?=(?:ideally|preferably|optionally|we|you|there|no (?!\w+ (?:or|and) ))\b)",
-    r"(), (?:and )?(?=(?:visa )?sponsorship (?:is|will|can)\b)",
-    rf"(\b(?:must|needs?|requires?)\b[^\n]{{0,200}}?), and (?=[^,\n]{{0,200}}{_OPTIONAL})",
+_ZONE = (
+    r"(?:(?:UTC|GMT)(?: ?(?:\+/-|[+−±-]) ?\d{1,2}(?::\d\d)?)?|[ECMP][SD]T|[CEW]ES?T|[CEW]AT|[ABGIJK]ST|SAST|MSK|[EP]T"
+    r"|(?:SG|HK|PH|PK|BR)T|(?:A[CEKW]|NZ)[SD]T"
+    r"|(?:US |Central |Eastern |Western )?(?:Eastern|Central|Mountain|Pacific|European|India)(?: Standard)? Time)"
 )
-
-_PERMIT = r"\b(?:visas?|permits?|immigration|h-?1b|work authori[sz]ation)\b"
-_SPONSORSHIP = (
-    rf"\bsponsor.{{0,40}}{_PERMIT}|{_PERMIT}.{{0,40}}\bsponsor"
-    r"|\b(?:offers?|provides?|requires?|needs?|without|no) sponsorship\W*+\z"
-    r"|\A\W*+(?:no )?sponsorship (?:is |will be )?(?:not |un)?(?:available|offered|provided)\b"
+_ZONE_LINK = r"(?:,? (?:to|and|or|through) |, | ?[/–] ?| ?- ?(?=\p{L}))"
+# Several abbreviations are also plain words: 'we eat', 'the west coast'.
+_ZONES = (
+    r"(?i)\b(?!(?<=\bwe |\byou |\bto |\bwill |\ba )(?-i:eat|cat)\b(?! hours| time)|(?-i:[Ww]est)\b(?! hours| time))"
+    rf"{_ZONE}\b(?:{_ZONE_LINK}{_ZONE}\b)*+"
 )
-_NEGATION = r"\b(?:no|not|cannot|never|unable|unavailable|without)\b|n['’]t\b"
-_AUTHORIZATION = r"\b(?:authori[sz]ed|eligible|right) to work\b|\bwork authori[sz]ation\b"
 
-_RESIDENCE = (
-    r"(?i:must|need to|have to|required to) (?i:be based|be located|reside|live) (?i:in|within) (?:the )?"
-    r"(\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)*+)(?![+−-]| time)"
+# A zone is required where a clause is about working hours or living, unless these are the employer's or a machine's.
+_WORKING_TIME = (
+    r"\b(?:hours|overlap\w*|time ?zones?|zones?|work\w*|live|living|based|located|resid\w+|availab\w+|online|reachable"
+    r"|shifts?|schedule|must|within|only)\b"
 )
-_ZONE = (
-    r"(?:(?:UTC|GMT)(?: ?[+−-] ?\d{1,2}(?::\d\d)?)?|[ECMP][SD]T|[CEW]ES?T|[CEW]AT|[BIJ]ST|SAST|SGT|BRT|(?:AE|NZ)[SD]T"
-    r"|(?i:(?:US |Central )?(?:Eastern|Central|Mountain|Pacific|European) Time))"
+_OTHER_TIME = r"\b(?:closes?|closing|deadline|apply by|due|servers?|logs?|timestamps?|interviews?|cron|backups?)\b(?! to)"
+_EMPLOYERS_TIME = r"\A\W*+(?:our|we|most of|the (?:\w+ )?(?:team|company|office|founders?)|head|hq|customers|clients)\b"
+_ADDRESSES_APPLICANT = (
+    r"\b(?:you|your|applicants?|candidates?|someone|people|must|requir\w+|expect\w*|need|hir\w+|(?:core|working) hours)\b"
 )
-_ZONES = rf"\b{_ZONE}(?:(?: (?:to|and|or) |, |/){_ZONE})*+\b"
-
-# A zone is a requirement where a clause is about working hours or living, and not about a deadline or a machine.
-_WORKING_TIME = r"(?i)\b(?:hours|overlap\w*|time ?zones?|work\w*|live|living|based|located|reside|available|shifts?)\b"
-_OTHER_TIME = r"(?i)\b(?:closes?|closing|deadline|apply by|servers?|logs?|timestamps?)\b"
-
-
-def named_skills(lowered: Column, skills: Iterable[str]) -> Column:
-    """The skills that lower-cased text names as whole words, also in the plural or as '-ing', ascending."""
-    longest_first = "|".join(map(re.escape, sorted(set(skills), key=lambda skill: (-len(skill), skill))))
-    pattern = rf"(?<![\p{{L}}\p{{N}}])({longest_first or '(?!)'})(?:s|es|ing)?(?![\p{{L}}\p{{N}}])"
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 1)))
-
-
-def _clauses(lowered: Column) -> Column:
-    for clause_end in _CLAUSE_ENDS:
-        lowered = F.regexp_replace(lowered, clause_end, "$1\n")
-    return sentences(lowered)
-
-
-def _asking(lowered: Column) -> Column:
-    """The clauses that speak to the applicant, each with a `need`: 'required', 'preferred' or 'unneeded'."""
-
-    def judged(clause: Column, under_optional_heading: Column) -> Column:
-        is_optional = clause.rlike(_OPTIONAL) | (under_optional_heading & ~clause.rlike(_DEMAND))
-        need = F.when(clause.rlike(_UNNEEDED), "unneeded").when(is_optional, "preferred").otherwise("required")
-        return F.struct(clause.alias("text"), need.alias("need"))
-
-    def of_section(section: Column, heading: Column) -> Column:
-        # An unmarked heading may have ended the employer's section, so a plain demand or wish in it still counts.
-        def asks(sentence: Column) -> Column:
-            is_employers = heading.rlike(f"{_EMPLOYER_SECTION}|{_ABOUT_EMPLOYER}")
-            is_explicit = sentence.rlike(rf"\byou (?:must|need)\b|\b(?:is|are|be) (?:{_DEMANDED}|{_WISHED})\b")
-            return ~sentence.rlike(_EMPLOYER_TALK) & (~is_employers | is_explicit)
-
-        clauses = _clauses(F.array_join(F.filter(sentences(section), asks), "\n"))
-        return let(heading.rlike(_OPTIONAL), lambda flag: F.transform(clauses, lambda clause: judged(clause, flag)))
-
-    def under_heading(section: Column) -> Column:
-        return let(F.regexp_extract(section, rf"\A{_HEADING}", 0), lambda heading: of_section(section, heading))
-
-    return F.flatten(F.transform(F.split(F.regexp_replace(lowered, rf"\n(?={_HEADING})", "\f"), "\f"), under_heading))
 
 
 def _visa_stance(lowered: Column) -> Column:
-    def stance(on_sponsorship: Column) -> Column:
-        return (
-            F.when(F.exists(on_sponsorship, lambda clause: clause.rlike(_NEGATION)), "refused")
-            .when(F.size(on_sponsorship) > 0, "offered")
-            .when(lowered.rlike(_AUTHORIZATION), "authorization_required")
-            .otherwise("not_stated")
-        )
-
-    clauses = _clauses(F.when(lowered.contains("sponsor"), lowered))
-    return let(F.filter(clauses, lambda clause: clause.rlike(_SPONSORSHIP)), stance)
-
-
-def _stated_zone(text: Column) -> Column:
-    """The first zone, choice or range of zones to work or live in. Text without capitals cannot mark abbreviations."""
-    raised = F.upper(text)
-    for link in (" to ", " and ", " or "):
-        raised = F.replace(raised, F.lit(link.upper()), F.lit(link))
-
-    def is_requirement(sentence: Column) -> Column:
-        return sentence.rlike(_WORKING_TIME) & ~sentence.rlike(_OTHER_TIME)
+    is_statement = lowered.rlike(rf"sponsor|{_PERMIT}") & lowered.rlike(_SPONSORSHIP) & ~lowered.endswith("?")
+    return F.when(is_statement, F.when(lowered.rlike(_REFUSAL), "refused").otherwise("offered"))
+
+
+def _required_zone(clause: Column) -> Column:
+    """The zone, the choice 'A or B' or the range 'A to B' in which the clause makes applicants work or live."""
+    lowered = F.lower(clause)
+    is_demand = (
+        lowered.rlike(_WORKING_TIME)
+        & ~lowered.rlike(_OTHER_TIME)
+        & ~is_true(F.col("need").isin("waived", "preferred"))
+        & ((F.col("need").isNotNull() & ~lowered.rlike(_EMPLOYERS_TIME)) | lowered.rlike(_ADDRESSES_APPLICANT))
+    )
+    zones = F.regexp_replace(F.upper(F.regexp_substr(clause, F.lit(_ZONES))), r"(?<=UTC|GMT) ?([+−±-]) ?(?=\d)", "$1")
+    is_range = zones.rlike(r" TO | THROUGH |–|-\s?\p{L}") | clause.rlike(rf"(?i)\bbetween (?:the )?{_ZONE}")
+    linked = F.regexp_replace(F.translate(zones, "−", "-"), rf"(?i)(?<!\+){_ZONE_LINK}", F.when(is_range, " to ").otherwise(" or "))
+    return F.when(is_demand, linked)
 
-    stating = F.filter(sentences(F.when(text == F.lower(text), raised).otherwise(text)), is_requirement)
-    return F.regexp_substr(F.array_join(stating, "\n"), F.lit(_ZONES))
 
+def requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) -> DataFrame:
+    """What the `description` of each `job_hash` requires, beside its other columns.
 
-def with_requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) -> DataFrame:
-    """Add what each row's `description` requires.
+    - `required_skills` and `preferred_skills`: a skill that is named both ways is required. Besides
+      the given `skills`, these are any that the descriptions themselves show to be skills.
+    - `visa_stance`: 'offered', 'refused' or null. `visa_sponsorship` is true only for the first.
+    - `timezone_requirement`: the first zones that the text names for working or living, else null.
 
-    - `required_skills` and `preferred_skills`: a skill that is named both ways is required.
-    - `visa_stance`: 'offered', 'refused', 'authorization_required' or 'not_stated'.
-      `visa_sponsorship` is true only for the first.
-    - `residence_requirement`: where applicants must live.
-    - `timezone_requirement`: the zones that the text itself names for working or living, else null.
+    Each text is parsed once, where it lies, into a few facts per clause.
     """
-    skills = set(skills)
-    skills -= {f"{skill}s" for skill in skills}
-    text, asking = F.col("plain_text"), F.col("asking")
-
-    def skills_that_are(need: str) -> Column:
-        return named_skills(F.array_join(F.filter(asking, lambda clause: clause["need"] == need)["text"], "\n"), skills)
-
-    plain = with_column_once(described, "plain_text", F.regexp_replace(block_text(F.col("description")), r"\h++", " "))
-    read = with_column_once(plain, "asking", _asking(F.lower(text))).withColumns(
-        {
-            "required_skills": skills_that_are("required"),
-            "visa_stance": _visa_stance(F.lower(text)),
-            "residence_requirement": F.nullif(F.regexp_extract(text, _RESIDENCE, 1), F.lit("")),
-            "timezone_requirement": _stated_zone(text),
-        }
+    skills, clause, carried = set(skills), F.col("clause"), described.drop("description").columns
+    asks_skills = F.col("need").isin("required", "preferred") & ~clause.rlike(_ZONES)
+    read = skill_mentions.with_phrases(adverts.clauses(described), asks_skills, skills)
+    terms = F.struct(_visa_stance(F.lower(clause)).alias("stance"), _required_zone(clause).alias("zone"))
+    facts = set_aside(read.select(*carried, "place", "need", "phrases", F.inline(F.array(terms))), "clauses")
+
+    # A refusal outranks an offer, as it does in the alphabet.
+    stated = facts.groupBy(*carried).agg(
+        F.max("stance").alias("visa_stance"),
+        F.min_by("zone", F.when(F.col("zone").isNotNull(), F.col("place"))).alias("timezone_requirement"),
+    )
+    named = skill_mentions.skills_per_job(facts.select("job_hash", "need", F.inline("phrases")), skills)
+    return stated.join(named, "job_hash", "left").select(
+        *carried,
+        *(F.coalesce(name, string_array(())).alias(name) for name in ("required_skills", "preferred_skills")),
+        "visa_stance",
+        is_true(F.col("visa_stance") == "offered").alias("visa_sponsorship"),
+        "timezone_requirement",
     )
-    return read.withColumns(
-        {
-            "preferred_skills": F.array_except(skills_that_are("preferred"), "required_skills"),
-            "visa_sponsorship": F.col("visa_stance") == "offered",
-        }
-    ).drop("plain_text", "asking")

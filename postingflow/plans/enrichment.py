@@ -104,24 +104,28 @@ def vetted_jobs(snapshot: Snapshot) -> DataFrame:
     return marts.vetted_jobs(*map(snapshot.read, (JOBS, schemas.VERDICTS, schemas.VACANCIES)))
 
 
-def _known_skills(rubric: Rubric) -> tuple[str, ...]:
+def known_skills(rubric: Rubric) -> tuple[str, ...]:
+    """The skills that are recognized without being learned from the adverts."""
     return (*requirements.KNOWN_SKILLS, *all_skills(rubric))
 
 
 def _requirements(snapshot: Snapshot, rubric: Rubric, adverts: DataFrame | None) -> DataFrame:
     described = scoring.with_description_spread(snapshot.read(JOBS).select("job_hash"), snapshot.read(RAW_JOBS))
-    if adverts is not None:
-        full_texts = adverts.filter(strip(F.col("description")) != "").selectExpr("job_hash", "description AS advert")
-        described = described.join(full_texts, "job_hash", "left")
-        described = described.withColumn("description", F.coalesce("advert", "description"))
-    found = requirements.with_requirements(described, _known_skills(rubric))
-    return found.select("job_hash", *_REQUIREMENT_COLUMNS, "visa_stance", "residence_requirement")
+    adverts = schemas.JOB_ADVERTS.empty(snapshot.spark) if adverts is None else adverts
+    both = described.join(adverts.selectExpr("job_hash", "description AS advert"), "job_hash", "left")
+    has_advert, has_raw_text = (strip(F.col(name)) != "" for name in ("advert", "description"))
+    chosen = both.select(
+        "job_hash",
+        F.when(has_advert, "advert").when(has_raw_text, "raw").alias("text_source"),
+        F.when(has_advert, F.col("advert")).otherwise(F.col("description")).alias("description"),
+    )
+    return requirements.requirements(chosen, known_skills(rubric))
 
 
 def read_requirements(
     store: Store, rubric: Rubric = DEFAULT_RUBRIC, adverts: DataFrame | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Fill each job's visa sponsorship, time zone and its required and preferred skills, known or in `rubric`.
+    """Fill each job's visa sponsorship, time zone and its required and preferred skills.
 
     They are read from the job's full advert or, if `adverts` has no text for it, from the feed's description.
     """
@@ -249,7 +253,7 @@ def enrich_all(
         _find_reposts(transaction)
         _group_vacancies(transaction)
         signals, dimension = _find_signals(transaction, trust_records)
-        profile = resume.profile_of(own_resume, _known_skills(rubric))
+        profile = resume.profiles_of(own_resume, known_skills(rubric))
         filled = {
             ("company_id",): companies.with_company_id(jobs, dimension),
             _LINK_COLUMNS: _originals(transaction),

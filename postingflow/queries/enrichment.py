@@ -1,10 +1,13 @@
 """Job attributes that are read from descriptions or learned. SQL cannot state these; they are tested by accuracy."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postingflow.learning import resume
 from postingflow.learning.scam_signals import discover
+from postingflow.operators import eligibility, marts
 from postingflow.plans import enrichment
 from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_store
 from postingflow.schemas import COMPANIES, JOB_ADVERTS, JOBS, RAW_JOBS, RESUMES, ROLE_RUBRICS, TRUST_RECORDS
@@ -13,7 +16,7 @@ from postingflow.sources.tables import read_optional_table, read_table
 
 
 def job_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's required and preferred skills, stance on visas, and residence and time zone limits."""
+    """Each job's required and preferred skills, stance on visas and time zone, and the text they were read from."""
     adverts = read_optional_table(spark, data_dir, JOB_ADVERTS)
     return enrichment.read_requirements(trial_store(spark, data_dir, RAW_JOBS, JOBS), adverts=adverts)
 
@@ -41,11 +44,28 @@ def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each job fits the user's skill profile, and why."""
+    """How well each job fits each of the user's résumés and each role of their rubric."""
+    rubric = load_rubric(read_table(spark, data_dir, ROLE_RUBRICS))
+    resumes = resume.profiles_of(read_optional_table(spark, data_dir, RESUMES), enrichment.known_skills(rubric))
+    roles = (replace(role, name=f"role:{role.name}") for role in rubric)
+    return resume.profile_scores(*jobs_and_raw_jobs(spark, data_dir), (*resumes, *roles))
+
+
+def best_fitting_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role of the user's rubric that each job fits best, with the skills and related words that speak for it."""
     profile = load_rubric(read_table(spark, data_dir, ROLE_RUBRICS))
     return enrichment.match_resume(trial_store(spark, data_dir, RAW_JOBS, JOBS), profile)
 
 
+def country_eligibility(spark: SparkSession, data_dir: str, country: str = "NG") -> DataFrame:
+    """The countries that each job worth browsing is limited to, and whether an applicant in `country` can take it."""
+    jobs, raw_jobs = jobs_and_raw_jobs(spark, data_dir)
+    texts = raw_jobs.unionByName(read_optional_table(spark, data_dir, JOB_ADVERTS), allowMissingColumns=True)
+    return eligibility.with_eligibility(marts.jobs_worth_browsing(jobs), texts, country).select(
+        "job_hash", "location", "ranking_score", "location_countries", "text_countries", "eligible"
+    )
+
+
 def vetted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs worth browsing, best first, once known or suspected scams, duplicates and reposts are taken out."""
     store = trial_store(spark, data_dir, RAW_JOBS, JOBS)

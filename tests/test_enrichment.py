@@ -1,4 +1,4 @@
-"""What is read from descriptions or learned: by hand-made cases, held-out accuracy and absence of leaks.
+"""What is learned from descriptions: by hand-made cases, held-out accuracy and absence of leaks.
 
 The scam wordings here are made up for the test.
 """
@@ -10,13 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from postingflow.learning import features, pay, resume, scam_signals, trust
-from postingflow.operators.requirements import with_requirements
 from postingflow.plans import enrichment, maintenance
 from postingflow.queries import catalog
 from postingflow.rules import Role
 from postingflow.schemas import COMPANIES, JOB_ADVERTS, JOBS, PAY_ESTIMATES, RAW_JOBS, RESUMES, TRUST_RECORDS
 from postingflow.sources.tables import read_table
-from tests.support import day, frame, job, rows, seed, tuples
+from tests.support import day, duckdb_result, frame, job, rows, seed, tuples
 
 
 @pytest.fixture
@@ -30,75 +29,6 @@ def sample_verdicts(spark, data_root):
     return read_table(spark, str(data_root / "sf0.1"), TRUST_RECORDS)
 
 
-def requirements_of(spark, descriptions, *columns):
-    described = spark.createDataFrame(list(enumerate(descriptions)), "index int, description string")
-    return [values[1:] for values in tuples(with_requirements(described), "index", *columns)]
-
-
-def test_required_and_preferred_skills(spark):
-    cases = {
-        "<p>Daily use of SQL and <b>Python</b>. Kafka, SQL is a plus.</p>": (["python", "sql"], ["kafka"]),
-        "<h3>Nice to have</h3><ul><li>dbt</li><li>OKRs</li></ul><h3>Requirements</h3><ul><li>A/B testing</li></ul>": (
-            ["a/b test"], ["dbt", "okr"]
-        ),
-        "Bonus points for:\nFlink\nYou bring:\nJava": (["java"], ["flink"]),
-        "&lt;p&gt;Airflow&lt;/p&gt;&lt;p&gt;Ideally Docker&lt;/p&gt;": (["airflow"], ["docker"]),
-        "A digital, scalable team on GitHub and PostgreSQL<!-- spark -->": (["github", "postgresql"], []),
-        "No Spark experience is needed. Terraform is not required.": ([], ["terraform"]),
-        "Python is required and Kafka is a plus.": (["python"], ["kafka"]),
-        "Scala is nice to have, but Java and Git are essential.": (["git", "java"], ["scala"]),
-        "You need dbt, and ideally Looker. You must know SQL; Avro would be a bonus.": (
-            ["dbt", "sql"], ["avro", "looker"]
-        ),
-        "You must know Jira, Scrum, and SQL, and Tableau is an advantage.": (["jira", "scrum", "sql"], ["tableau"]),
-        "No degree is required, but you must know Python and SQL.": (["python", "sql"], []),
-        "You don&rsquo;t need to know Java, although we use Scala daily.": (["scala"], []),
-        "This role does not involve Spark. Past work with C++ is preferred, but not required.": ([], ["c++"]),
-        "<h3>Benefits</h3><p>Free AWS credits and fair pricing.</p><h3>Must have</h3>Git": (["git"], []),
-        "<p><b>Who we are:</b></p><p>Makers of a Kafka console.</p><p><b>About you:</b></p>Azure": (["azure"], []),
-        "We offer courses on Docker. Our founders wrote a book on Flink. Tune Snowflake.": (["snowflake"], []),
-        "": ([], []),
-        None: ([], []),
-    }
-    assert requirements_of(spark, cases, "required_skills", "preferred_skills") == list(cases.values())
-
-
-def test_visa_stance(spark):
-    cases = {
-        "Visa sponsorship is available. No agencies.": ("offered", True),
-        "We sponsor work visas.": ("offered", True),
-        "We cannot sponsor visas.": ("refused", False),
-        "We don&rsquo;t offer sponsorship": ("refused", False),
-        "Proof of work authorization is needed.": ("authorization_required", False),
-        "We sponsor the local chess club.": ("not_stated", False),
-        "Visa sponsorship is available, no agencies please.": ("offered", True),
-        "We can sponsor your work permit, but we don't pay for the move.": ("offered", True),
-        "Relocation help is available, but visa sponsorship is not.": ("refused", False),
-        "You must be able to work without visa sponsorship.": ("refused", False),
-        "Experience selling event sponsorship packages.": ("not_stated", False),
-        "You will grow our sponsorship revenue.": ("not_stated", False),
-        None: ("not_stated", False),
-    }
-    assert requirements_of(spark, cases, "visa_stance", "visa_sponsorship") == list(cases.values())
-
-
-def test_time_zones(spark):
-    cases = {
-        "Work between UTC-3 and UTC+2. You must be based in Spain.": ("UTC-3 and UTC+2", "Spain"),
-        "Four hours of overlap with Pacific Time.": ("Pacific Time", None),
-        "Core hours are 10-16 CET": ("CET", None),
-        "you must keep either eat or utc+5:30 office hours.": ("EAT or UTC+5:30", None),
-        "Applicants must live in the WAT time zone.": ("WAT", None),
-        "Applications close at noon EST; your working day follows GMT+2.": ("GMT+2", None),
-        "Our servers work in UTC. We eat together during work hours.": (None, None),
-        "You must be <em>based</em> in the United Kingdom.": (None, "United Kingdom"),
-        "Applicants must reside in Atlantis": (None, "Atlantis"),
-        "The best team, est. 2020": (None, None),
-    }
-    columns = ("timezone_requirement", "residence_requirement")
-    assert requirements_of(spark, cases, *columns) == list(cases.values())
-
-
 def test_the_latest_real_verdict_is_the_label(spark):
     verdicts = [
         (1, "a", "scam", day(2)), (2, "a", "trusted", day(1)), (3, "a", None, day(3)), (4, "a", "trusted", None),
@@ -309,6 +239,38 @@ def test_resume_scores_equal_the_formula_worked_out_in_numpy(spark):
     assert [scores[record["job_hash"]] for record in jobs] == pytest.approx(list(50 * (coverage + cosine)), abs=0.006)
 
 
+def test_every_profile_ranks_jobs_with_its_skills_first_and_jobs_with_kindred_skills_next(spark, data_root):
+    sample = data_root / "sf0.1"
+
+    def table(statement):
+        return dict(tuple(row.values()) for row in duckdb_result(statement, sample).to_pylist())
+
+    roles = table("SELECT 'role:' || role_name, list_transform(skills, lambda skill: lower(skill)) FROM role_rubrics")
+    resumes = table("SELECT 'resume:' || resume_id, lower(coalesce(resume_text, '')) FROM resumes")
+    texts = table("SELECT job_hash, lower(concat(j.title, ' ', description)) FROM jobs j LEFT JOIN raw_jobs USING (job_hash)")
+    skills = sorted({skill for own in roles.values() for skill in own if skill})
+    named = np.array([[skill in text for skill in skills] for text in texts.values()])
+    scores = catalog()["resume_match_scores"](spark, str(sample)).toPandas()
+    scores = scores.pivot(index="job_hash", columns="profile", values="resume_match_score").loc[list(texts)]
+    assert sorted(scores) == sorted(roles | resumes) and scores.stack().between(0, 100).all()
+    assert not scores[[name for name, text in resumes.items() if not text]].to_numpy().any()
+
+    def share_won(better, worse):
+        worse = np.sort(worse)
+        return np.mean([np.searchsorted(worse, better, side) for side in ("left", "right")]) / len(worse)
+
+    direct_shares, kindred_shares = [], []
+    for name, own in (roles | resumes).items():
+        has, score = np.array([skill in own for skill in skills]), scores[name].to_numpy()
+        direct = named[:, has].any(axis=1)
+        if min(direct.sum(), (~direct).sum()) >= 50:
+            direct_shares.append(share_won(score[direct], score[~direct]))
+            kin = named[:, ~has & (named[direct].mean(axis=0) > 2 * named[~direct].mean(axis=0))].sum(axis=1)
+            related, unrelated = score[~direct & (kin >= 2)], score[~direct & (kin == 0)]
+            kindred_shares += [share_won(related, unrelated)] if min(len(related), len(unrelated)) >= 50 else []
+    assert np.mean(direct_shares) >= 0.85 and np.mean(kindred_shares) >= 0.75
+
+
 def test_an_effect_outside_the_commonest_thousands_of_terms_is_learned(store):
     chance = random.Random(13)
     filler = [f"w{number}" for number in range(3_000)]
