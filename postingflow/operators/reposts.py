@@ -149,8 +149,8 @@ def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame, matc
     """`matches`, improved by what the `seekers` find among all earlier texts of their crowded buckets.
 
     Texts that hold a rare shingle at the same place form a class, and whole classes are ruled out
-    by how much overlap that place leaves room for. A seeker tries the earliest text of each
-    remaining class, and the other texts only where they come before its best match.
+    by how much overlap that place leaves room for. A seeker tries the earliest text that
+    remains, then the earliest of each class, then the others, each only if it comes before its best match.
     """
     searched = lookup(crowds.select("bucket", "place"), seekers.select("bucket").distinct(), ["bucket"])
     entries = materialize(searched.join(_rarest_shingles(texts.join(searched, "place", "left_semi")), "place"))
@@ -164,7 +164,8 @@ def _search_crowds(crowds: DataFrame, seekers: DataFrame, texts: DataFrame, matc
         .filter(F.least("rest", "partner_rest") >= overlap_needed - _ROUNDING_SLACK)
         .transform(_improving, matches, "partner")
     )
-    matches = _earliest(matches.union(_earliest_matches(open_classes, texts)))
+    for tried in (open_classes.groupBy("place").agg(F.min("partner").alias("partner")), open_classes):
+        matches = _earliest(matches.union(_earliest_matches(_improving(tried, matches, "partner"), texts)))
     seeking = materialize(_improving(open_classes.filter(F.col("members") > 1), matches, "partner"))
     return matches if seeking.isEmpty() else _try_in_turns(seeking, partners, class_key, texts, matches)
 

@@ -118,6 +118,20 @@ def test_the_search_of_crowded_buckets_finds_all_that_pairing_them_off_would(spa
     assert_finds_reposts(searched, records)
 
 
+def test_the_letters_of_one_template_take_a_few_checks_each(spark, monkeypatch):
+    chance, checked, check = random.Random(11), [], reposts._earliest_matches
+
+    def counting(candidates, texts):
+        checked.append(candidates.filter("partner < place").select("place", "partner").distinct().count())
+        return check(candidates, texts)
+
+    letters = (" ".join(f"w{at}v{chance.randrange(40) if at % 25 == 12 else 0}" for at in range(300)) for _ in range(600))
+    records = [job(number, description=letter) for number, letter in enumerate(letters)]
+    monkeypatch.setattr(reposts, "_earliest_matches", counting)
+    assert_finds_reposts(reposts.find_reposts(frame(spark, JOBS, records), frame(spark, RAW_JOBS, records)), records)
+    assert sum(checked) < 20 * len(records), checked
+
+
 def test_a_flood_behind_look_alikes_stops_at_the_turn_of_its_first_match(spark, monkeypatch):
     shingles = "IF(id < 10, array(id), array_append(sequence(100L, 120L), 1000 + id)) AS shingles"
     texts = spark.range(0, 600, 1, 2).selectExpr("id AS place", "string(id) AS job_hash", "id", shingles)
