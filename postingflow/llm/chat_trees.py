@@ -60,7 +60,8 @@ class _Tree:
         """Whether the conversation belongs here. One that adds no token takes room only in the list of members."""
         shared = self.shared_turns(turns)
         added = sum(len(encoded[turn][0]) for turn in turns[shared:])
-        return shared > 0 and len(self.conversations) < most_tokens and (not added or self.length + added <= most_tokens)
+        fits = not added or self.length + added <= most_tokens
+        return shared > 0 and fits and len(self.conversations) < most_tokens
 
     def add(self, conv_id: object, turns: list[Turn], encoded: dict[Turn, Tokens]) -> None:
         del self.path[self.shared_turns(turns) :]
@@ -107,7 +108,8 @@ def _encode_turns(turns: list[Turn], vocabulary: Vocabulary, template: ChatTempl
     is_learned = np.zeros(turn_bounds[-1], bool)
     is_learned[turn_bounds[1:] - 2] = [role in template.learned_roles for role, _ in turns]
 
-    ids = np.insert(ids.astype(np.int32), bounds[:-1], [control_ids[control] for own in segments for control in own[::2]])
+    controls = [control_ids[control] for own in segments for control in own[::2]]
+    ids = np.insert(ids.astype(np.int32), bounds[:-1], controls)
     learned = np.insert(np.repeat(is_learned, np.diff(bounds)), bounds[:-1], False)
     cuts = (bounds[turn_bounds] + turn_bounds).tolist()
     return {turn: (ids[start:end], learned[start:end]) for turn, start, end in zip(turns, cuts, cuts[1:])}
@@ -185,7 +187,8 @@ def format_trees(
         .join(_buckets(rows, bucket_bytes).select(key, "bucket"), "key", "left")
         .select("key.conv_id", "bucket", "turns")
     )
-    sharing = gathered.filter("bucket IS NOT NULL").repartition("bucket").sortWithinPartitions("bucket", "turns", "conv_id")
+    alone, sharing = gathered.filter("bucket IS NULL"), gathered.filter("bucket IS NOT NULL")
+    depth_first = sharing.repartition("bucket").sortWithinPartitions("bucket", "turns", "conv_id")
     schema = _tree_schema(rows.schema["conv_id"].dataType)
     target = arrow_schema(schema)
 
@@ -205,10 +208,12 @@ def format_trees(
         if trees:
             yield from pa.table(_as_columns(trees), schema=target).to_batches()
 
-    return gathered.filter("bucket IS NULL").unionByName(sharing).mapInArrow(build, schema)
+    return alone.unionByName(depth_first).mapInArrow(build, schema)
 
 
-def read_conversations(trees: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def read_conversations(
+    trees: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = DEFAULT_TEMPLATE
+) -> DataFrame:
     """What a model sees of each conversation of `format_trees`, decoded from the tokens that its last turn attends to.
 
     Returns `conv_id`, the `formatted` text, the `turns` parsed from it, and the unescaped `loss_text`

@@ -11,7 +11,7 @@ integers, so floating point decides only how much work is done and never what co
 Nothing that grows with the table is shuffled: each block sends one sum per centroid.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,13 @@ _SEARCH_PARTS = ("vectors", "summaries")
 # Summaries are stored in single precision. This share of their squared norms outweighs that rounding several times.
 _SLACK = 1e-6
 
+# The filter sees components clipped to this size, which keeps its floats finite and never lengthens a distance.
+_CLIP = 2.0**40
+
+
+def _clipped(vectors: np.ndarray) -> np.ndarray:
+    return np.clip(vectors, -_CLIP, _CLIP).astype(np.float64)
+
 
 @dataclass(frozen=True)
 class Rotation:
@@ -40,7 +47,7 @@ class Rotation:
 
     def summarize(self, vectors: np.ndarray) -> np.ndarray:
         """The leading rotated coordinates of each vector, followed by the norm of the others."""
-        rotated = (vectors - self.mean) @ self.axes
+        rotated = (_clipped(vectors) - self.mean) @ self.axes
         return np.column_stack([rotated[:, : self.leading], np.linalg.norm(rotated[:, self.leading :], axis=1)])
 
 
@@ -70,7 +77,7 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray, bounds: np.ndarray) -> t
     """Each vector's nearest centroid, the lowest of equals; its squared distance; and how many were measured."""
 
     def squared(differences: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", differences, differences)
+        return (differences * differences).sum(axis=1)
 
     guess = bounds.argmin(axis=0)
     clusters, distances, measured = guess.copy(), squared(vectors - centroids[guess]), len(vectors)
@@ -84,15 +91,24 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray, bounds: np.ndarray) -> t
 
 
 def _is_usable(vector: Column, dimensions: int, scale: int) -> Column:
-    """Spark sorts NaN above every number, so the two extremes also rule out all that is not finite."""
-    largest = (np.sqrt(2.0**61 / dimensions) - 2) / scale
+    """Spark sorts NaN above infinity, so the two extremes rule out all that is not finite."""
     is_whole = (F.array_size(vector) == dimensions) & (F.array_size(F.array_compact(vector)) == dimensions)
-    return is_whole & (F.array_min(vector) >= -largest) & (F.array_max(vector) <= largest)
+    largest = F.greatest(-F.array_min(vector), F.array_max(vector)).cast("double")
+    return is_whole & (scale * largest < float("inf"))
 
 
 def _quantize(vectors: pa.ChunkedArray, dimensions: int, scale: int) -> np.ndarray:
+    """Whole numbers, still as doubles, which hold each of them exactly."""
     components = vectors.combine_chunks().flatten().to_numpy().astype(np.float64)
-    return np.floor(scale * components).astype(np.int64).reshape(-1, dimensions)
+    return np.floor(scale * components).reshape(-1, dimensions)
+
+
+def _integers(*matrices: np.ndarray) -> list[np.ndarray]:
+    """Whole numbers as 64-bit integers if all distances between the rows fit those, and else as Python's own."""
+    largest = max(int(np.abs(matrix).max()) for matrix in matrices)
+    if (2 * largest) ** 2 * matrices[0].shape[1] < 2**63:
+        return [matrix.astype(np.int64) for matrix in matrices]
+    return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
 
 
 def _total(partials: DataFrame, kind: str) -> list:
@@ -106,7 +122,7 @@ def _fit_rotation(rows: DataFrame, origin: np.ndarray, scale: int, leading: int)
     width = len(origin) + 1
 
     def moments(table: pa.Table) -> Columns:
-        vectors = _quantize(table["vector"], len(origin), scale) - origin
+        vectors = _clipped(_quantize(table["vector"], len(origin), scale)) - origin
         extended = np.column_stack([vectors, np.ones(len(vectors))])
         return {"partial": [(extended.T @ extended).ravel()]}
 
@@ -119,7 +135,7 @@ def _fit_rotation(rows: DataFrame, origin: np.ndarray, scale: int, leading: int)
 
 def _assign(block: Block, centroids: np.ndarray, rotation: Rotation) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """The block's vectors, followed by what `nearest` returns for them."""
-    vectors = block["vectors"].astype(np.int64).reshape(-1, centroids.shape[1])
+    vectors, centroids = _integers(block["vectors"].reshape(-1, centroids.shape[1]), centroids)
     bounds = lower_bounds(block["summaries"].reshape(len(vectors), -1), rotation.summarize(centroids))
     return vectors, *nearest(vectors, centroids, bounds)
 
@@ -128,16 +144,23 @@ def _per_cluster(values: np.ndarray, clusters: np.ndarray, count: int) -> np.nda
     """For each cluster, the sums of the columns of `values` and then its size."""
     order = np.argsort(clusters)
     sizes = np.bincount(clusters, minlength=count)
-    sums = np.zeros((count, values.shape[1]), np.int64)
+    sums = np.zeros((count, values.shape[1]), values.dtype)
     sums[sizes > 0] = np.add.reduceat(values[order], arrays.bounds_of(sizes)[:-1][sizes > 0])
     return np.column_stack([sums, sizes])
 
 
-def _integer_total(packed: blocks.Packed, partial_of_block) -> np.ndarray:
-    """The sum of an array per block, as Python integers: the whole may pass 64 bits though no block does."""
-    searched = packed.blocks.select(*_SEARCH_PARTS)
-    partials = blocks.map_blocks(searched, lambda block: {"partial": [partial_of_block(block)]}, "partial array<long>")
-    return np.array([int(total) for total in _total(partials, "decimal(28)")], object)
+def _integer_total(packed: blocks.Packed, part_of: Callable[[Block], np.ndarray], length: int) -> np.ndarray:
+    """The exact sum of an array per block, however large. Its integers travel as digits of 32 bits."""
+
+    def in_digits(block: Block) -> Columns:
+        rest, digits = part_of(block), []
+        while np.abs(rest).max() >> 32:
+            rest, digits = rest >> 32, [*digits, rest & 0xFFFFFFFF]
+        return {"partial": [np.concatenate([*digits, rest]).astype(np.int64)]}
+
+    partials = blocks.map_blocks(packed.blocks.select(*_SEARCH_PARTS), in_digits, "partial array<long>")
+    sums = np.array([int(total) for total in _total(partials, "decimal(28)")], object).reshape(-1, length)
+    return sum(digit << 32 * place for place, digit in enumerate(sums))
 
 
 def _moved(packed: blocks.Packed, centroids: np.ndarray, rotation: Rotation) -> np.ndarray:
@@ -145,20 +168,19 @@ def _moved(packed: blocks.Packed, centroids: np.ndarray, rotation: Rotation) ->
         vectors, clusters, _, _ = _assign(block, centroids, rotation)
         return _per_cluster(vectors, clusters, len(centroids)).ravel()
 
-    totals = _integer_total(packed, sums).reshape(len(centroids), -1)
+    totals = _integer_total(packed, sums, centroids.size + len(centroids)).reshape(len(centroids), -1)
     sizes = totals[:, -1:]
-    return np.where(sizes > 0, totals[:, :-1] // np.maximum(sizes, 1), centroids).astype(np.int64)
+    return np.where(sizes > 0, totals[:, :-1] // np.maximum(sizes, 1), centroids)
 
 
 def _figures(packed: blocks.Packed, centroids: np.ndarray, rotation: Rotation) -> tuple[list[int], list[int], float]:
     def sums(block: Block) -> np.ndarray:
         _, clusters, distances, measured = _assign(block, centroids, rotation)
-        halves = np.column_stack([distances >> 32, distances & 0xFFFFFFFF])
-        return np.append(_per_cluster(halves, clusters, len(centroids)), measured)
+        return np.append(_per_cluster(distances.astype(object)[:, None], clusters, len(centroids)), measured)
 
-    totals = _integer_total(packed, sums)
-    high, low, sizes = totals[:-1].reshape(-1, 3).T
-    return sizes.tolist(), ((high << 32) + low).tolist(), totals[-1] / (sizes.sum() * len(centroids))
+    totals = _integer_total(packed, sums, 2 * len(centroids) + 1)
+    inertias, sizes = totals[:-1].reshape(-1, 2).T
+    return sizes.tolist(), inertias.tolist(), totals[-1] / (sizes.sum() * len(centroids))
 
 
 def cluster_vectors(
@@ -178,10 +200,10 @@ def cluster_vectors(
     one without vectors stays. The vectors are then assigned once more. `leading` is the number of
     rotated coordinates that the filter keeps, and changes only the cost.
 
-    A row is left out unless its vector has exactly `dimensions` components, none null or non-finite
-    and none so large that a distance could pass 64 bits (741,455 with the defaults). Repeated rows
-    all count. Null ids seed last, and equal ids in the order of their vectors. With fewer vectors than
-    `clusters` each is a centroid, and an empty table gives no clusters. Columns other than
+    A row is left out unless its vector has exactly `dimensions` components, none of them null or, once
+    scaled, non-finite. Components of any size are exact, but a `distance` beyond 64 bits is null. Repeated
+    rows all count. Null ids seed last, and equal ids in the order of their vectors. With fewer vectors
+    than `clusters` each is a centroid, and an empty table gives no clusters. Columns other than
     `embedding` are carried through, but the results replace those of their names.
     """
     usable = embeddings.filter(_is_usable(F.col("embedding"), dimensions, scale))
@@ -192,13 +214,13 @@ def cluster_vectors(
     if not len(seeds):
         return Clustering(unwrap(rows.sparkSession.createDataFrame([], schema)), [], [], [], 0.0)
 
-    centroids = _quantize(seeds["vector"], dimensions, scale)
-    rotation = _fit_rotation(rows, centroids[0], scale, leading)
+    (centroids,) = _integers(_quantize(seeds["vector"], dimensions, scale))
+    rotation = _fit_rotation(rows, _clipped(centroids[0]), scale, leading)
 
     def stored(table: pa.Table) -> Parts:
         vectors = _quantize(table["vector"], dimensions, scale)
         summaries = rotation.summarize(vectors).astype(np.float32)
-        return {"rows": table.select([ROW]), "vectors": vectors.astype(np.int32), "summaries": summaries}
+        return {"rows": table.select([ROW]), "vectors": vectors, "summaries": summaries}
 
     packed = blocks.pack(rows.drop("draw"), block_bytes, stored, ("rows", *_SEARCH_PARTS))
     for _ in range(rounds):
@@ -208,7 +230,8 @@ def cluster_vectors(
 
     def assigned(block: Block) -> Columns:
         _, own_clusters, distances, _ = _assign(block, centroids, rotation)
-        return {ROW: block["rows"][ROW], "cluster": own_clusters, "distance": distances}
+        fitting = pa.array(np.minimum(distances, 2**63 - 1).astype(np.int64), mask=distances > 2**63 - 1)
+        return {ROW: block["rows"][ROW], "cluster": own_clusters, "distance": fitting}
 
     assignments = unwrap(blocks.map_blocks(packed.blocks, assigned, schema))
     return Clustering(assignments, centroids.tolist(), *_figures(packed, centroids, rotation))

@@ -73,8 +73,8 @@ def failure_masks(docs: DataFrame, filters: Mapping[str, Column], part: str) ->
     ids = judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copied = ids.filter(F.col("first_id") < F.col("last_id"))
     is_copy = is_true(F.col("first_id") < F.col("doc_id")).cast("int")
-    masked = lookup(judged, copied, ["digest"], "left").withColumn("mask", F.col("mask") + is_copy * (1 << len(filters)))
-    return masked.select("doc_id", "part", "mask")
+    with_copy_bit = F.col("mask") + is_copy * (1 << len(filters))
+    return lookup(judged, copied, ["digest"], "left").select("doc_id", "part", with_copy_bit.alias("mask"))
 
 
 def _mask_cells(masks: DataFrame, labels: DataFrame) -> DataFrame:

@@ -260,7 +260,7 @@ def _grids(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _merge_overlapping(members: DataFrame, tile_shingles: int) -> DataFrame:
     """`members`, with stars that share sets put under one hub wherever a joint grid ships less than their own ones.
 
-    So a template's pages, each of which lies under many hubs, travel once, while a long chain of small stars stays apart.
+    So a template's pages, each under many hubs, travel once, while a long chain of small stars stays apart.
     """
     grids = settle(_grids(members, tile_shingles))
     members = lookup(members, grids, ["hub"], "left_semi")
@@ -280,18 +280,21 @@ def _merge_overlapping(members: DataFrame, tile_shingles: int) -> DataFrame:
     return settle(kept_apart.unionByName(lookup(merged, cheaper, ["family"], "left_semi")).drop("family"))
 
 
-def _tiles(stars: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+def _tiles(
+    stars: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
     """The sets in their tiles. One end of each link that the hubs did not reveal lies outside its hub's component."""
     members = with_component(with_component(stars, "node", components), "hub", components, into="home")
-    members = settle(members.join(sets.select("node", "n_shingles", F.size("shared").cast("long").alias("n_shared")), "node"))
+    sizes = sets.select("node", "n_shingles", F.size("shared").cast("long").alias("n_shared"))
+    members = settle(members.join(sizes, "node"))
     smallest = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
     members = lookup(members, smallest, ["hub"]).filter(
         similarity.links(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"))
     )
     members = _merge_overlapping(members.drop("smallest"), tile_shingles)
     members = lookup(members, _grids(members, tile_shingles), ["hub"]).join(sets.select("node", "shared"), "node")
-    outside = F.col("component") != F.col("home")
-    return members.select("hub", "node", "component", "n_shingles", "shared", outside.alias("outside"), _tile_places(outside))
+    outside = (F.col("component") != F.col("home")).alias("outside")
+    return members.select("hub", "node", "component", "n_shingles", "shared", outside, _tile_places(outside))
 
 
 def _count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -194,7 +194,9 @@ def _calibrate(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule], ri
 
     def passing(hypotheses: DataFrame, own_level: float) -> DataFrame:
         bounded = lookup(hypotheses, tolerated_errors(hypotheses, risk.false_rejection, own_level), ["n"])
-        return bounded.filter((F.col("wrongly_rejected") <= F.col("tolerated")) | (F.col("combination") == combinations - 1))
+        return bounded.filter(
+            (F.col("wrongly_rejected") <= F.col("tolerated")) | (F.col("combination") == combinations - 1)
+        )
 
     safe = passing(tested.filter(in_sequence), level).union(passing(tested.filter(~in_sequence), level / combinations))
     cutoffs = F.array(*(F.get(F.lit([*map(float, rule.cutoffs)]), choice) for rule, choice in zip(rules, choices)))

@@ -127,7 +127,7 @@ def _assignment(after: int) -> str:
     return f"""
 assigned_{after} AS MATERIALIZED (
     SELECT vec, vec_id, point, cluster,
-           list_sum(list_transform(list_zip(point, centroid), lambda pair: (pair[1] - pair[2]) * (pair[1] - pair[2])))::BIGINT
+           list_sum(list_transform(list_zip(point, centroid), lambda x: (x[1] - x[2]) * (x[1] - x[2])))::BIGINT
                AS distance
     FROM points, centroids_{after}
     QUALIFY row_number() OVER (PARTITION BY vec ORDER BY distance, cluster) = 1
@@ -191,7 +191,8 @@ steps AS (
 ),
 fates AS (
     SELECT *, filter_order[step] AS letter,
-           coalesce(list_min(list_filter(range(1, 6), lambda place: contains(failed, filter_order[place]))), 6) AS gone_at
+           coalesce(list_min(list_filter(range(1, 6), lambda place: contains(failed, filter_order[place]))), 6)
+               AS gone_at
     FROM judged, steps
 ),
 counted AS (

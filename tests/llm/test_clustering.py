@@ -15,7 +15,9 @@ _EMBEDDINGS = pa.schema(dict(vec_id=pa.int64(), embedding=pa.list_(pa.float32())
 
 
 def embeddings(spark, records):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(_EMBEDDINGS.names, one)) for one in records], _EMBEDDINGS))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(_EMBEDDINGS.names, one)) for one in records], _EMBEDDINGS)
+    )
 
 
 def plain_lloyd(records, clusters, rounds):
@@ -25,7 +27,9 @@ def plain_lloyd(records, clusters, rounds):
         return record[0] is None, hashlib.sha256(f"2:{record[0]}".encode()).hexdigest(), record[1]
 
     def nearest(point):
-        return min((sum((x - c) ** 2 for x, c in zip(point, centre)), number) for number, centre in enumerate(centroids))
+        return min(
+            (sum((x - c) ** 2 for x, c in zip(point, centre)), number) for number, centre in enumerate(centroids)
+        )
 
     records = sorted(records, key=seeding_order)
     points = [[math.floor(256 * float(np.float32(x))) for x in vector] for _, vector in records]
@@ -40,7 +44,8 @@ def plain_lloyd(records, clusters, rounds):
 def assert_equals_plain(found, records, clusters, rounds):
     centroids, assigned = plain_lloyd(records, clusters, rounds)
     assert found.centroids == centroids
-    assert_same_rows(tuples(found.assignments, "vec_id", "cluster", "distance"), assigned)
+    shown = [(vec_id, own, distance if distance < 2**63 else None) for vec_id, own, distance in assigned]
+    assert_same_rows(tuples(found.assignments, "vec_id", "cluster", "distance"), shown)
     distances = [[distance for _, own, distance in assigned if own == number] for number in range(len(centroids))]
     assert (found.sizes, found.inertias) == ([len(own) for own in distances], [sum(own) for own in distances])
 
@@ -75,7 +80,7 @@ def test_odd_rows_are_left_out_or_counted_as_documented(spark):
     large = 4e6
     sound = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (1, [0.25, 1.0]), (None, [-3.0, 2.0])]
     sound += [(number, [large * (-1) ** number, large * (-1) ** (number // 2)]) for number in range(2, 30)]
-    broken = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [1.0, 2.0, None], [math.nan, 0.0], [0.0, -math.inf], [1e30, 0.0]]
+    broken = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [1.0, 2.0, None], [math.nan, 0.0], [0.0, -math.inf]]
     table = embeddings(spark, sound + list(enumerate(broken, 100)))
     clashing = table.withColumns({name: F.lit("extra") for name in ("cluster", "vector", "draw", "row", "a.b")})
 
@@ -86,6 +91,12 @@ def test_odd_rows_are_left_out_or_counted_as_documented(spark):
     assert_equals_plain(cluster_vectors(table, dimensions=2, clusters=40, rounds=1), sound, 40, 1)
 
 
+def test_components_of_any_size_are_exact(spark):
+    records = list(enumerate([[0.5, 1.0], [1e7, 0.0], [3e38, -3e38], [1e30, 1.0], [-2.0, 4.0], [0.0, 1e-40]]))
+    found = cluster_vectors(embeddings(spark, records).repartition(3), dimensions=2, clusters=2, rounds=2, leading=1)
+    assert_equals_plain(found, records, 2, 2)
+
+
 def test_an_empty_table_has_no_clusters(spark):
     found = cluster_vectors(embeddings(spark, []))
     assert (found.assignments.collect(), found.centroids) == ([], [])

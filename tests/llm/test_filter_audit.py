@@ -55,18 +55,24 @@ def test_every_order_equals_brute_force_also_on_odd_rows(spark):
     texts = [prose(chance, chance.choice([20, 49, 50, 80])) for _ in range(60)]
     for flaw in flaws:
         texts = [flaw(text) if chance.random() < 0.3 else text for text in texts]
-    at_the_limits = ["A" + "a" * 19, "A" + "a" * 18, *(" ".join([*map(str, range(n)), *["0"] * (20 - n)]) for n in (12, 13))]
+    at_the_limits = [
+        "A" + "a" * 19, "A" + "a" * 18, *(" ".join([*map(str, range(n)), *["0"] * (20 - n)]) for n in (12, 13))
+    ]
     texts = [*chance.choices(texts, k=120), *at_the_limits]
     records = [dict(text=text, source=chance.choice(["web", "books", "", None])) for text in texts]
     docs = documents(spark, [*records, *odd_records(), dict(doc_id=None, text=texts[0])])
-    labels = [(doc_id, chance.choice([0, 1, None]), chance.choice([0, 1])) for doc_id in [*range(-7, 90), 3, 3, 4, None]]
+    labels = [
+        (doc_id, chance.choice([0, 1, None]), chance.choice([0, 1])) for doc_id in [*range(-7, 90), 3, 3, 4, None]
+    ]
 
     clashing = with_clashing_columns(docs).withColumns({name: F.lit(0) for name in ("part", "mask", "words", "digest")})
     assert_same_rows(tuples(audit_filters(clashing, verdicts(spark, labels))), plain_audit(rows(docs), labels))
 
 
 def test_own_filters_over_more_parts_than_spark_lets_a_recursion_have_rows(spark):
-    docs = documents(spark, [dict(text=text, lang=str(number)) for number in range(50) for text in ("x", f"y {number}")])
+    docs = documents(
+        spark, [dict(text=text, lang=str(number)) for number in range(50) for text in ("x", f"y {number}")]
+    )
     with settings(spark, {"spark.sql.cteRecursionRowLimit": "100"}):
         audit = audit_filters(docs, verdicts(spark), {"S": F.size("words") < 2}, copy_filter="X", part="lang")
     assert audit.count() == 50 * 2 * 2

@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,36 @@ def test_held_out_texts_get_their_language(spark, languages):
     assert np.mean([lang == found and not ambiguous for lang, found, ambiguous in outcomes]) >= 0.99
 
 
+def test_weights_margins_and_reliabilities_equal_plain_python(spark):
+    def buckets(text):
+        folded = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text}     ".encode().lower())
+        starts = [start for start in range(len(folded) - 1) if folded[start : start + 2] != b"  "]
+        grams = (int.from_bytes(folded[start : start + order], "little") for order in (2, 3, 5) for start in starts)
+        return [gram * 0xD6E8FEB86659FD93 % 2**64 >> 46 for gram in grams]
+
+    chance, languages = random.Random(5), ("aa", "bb", "cc")
+    # One text of each language is in another, so that no bit is always right.
+    texts = {lang: [prose(chance, 12, own).title() + "! 7" for own in [lang] * 6 + ["bb", "cc"]] for lang in languages}
+    counts = [Counter(bucket for text in texts[lang] for bucket in buckets(text)) for lang in languages]
+    code, floor = language_id.codewords(3), 0.5 / np.mean([own.total() for own in counts])
+
+    def margins(text):
+        def weight(bucket, bits):
+            shares = np.array([own[bucket] / own.total() for own in counts])
+            return math.log((shares[bits == 1].mean() + floor) / (shares[bits == -1].mean() + floor))
+
+        return [sum(weight(bucket, bits) for bucket in buckets(text)) / len(buckets(text)) ** 0.5 for bits in code.T]
+
+    model = language_id.fit(
+        documents(spark, [dict(lang=lang, text=text) for lang in languages for text in texts[lang]])
+    )
+    for lang, word, reliability in zip(languages, code, model.reliability):
+        expected = np.array([margins(text) for text in texts[lang]])
+        assert model.margins(pa.chunked_array([texts[lang]])) == pytest.approx(expected, abs=1e-4)
+        accuracy = (np.sign(expected) == word).mean(axis=0)
+        assert reliability == pytest.approx(accuracy / accuracy.sum())
+
+
 def test_languages_of_odd_rows(spark):
     chance = random.Random(2)
     records = [dict(lang="bb", text=prose(chance, 500, "bb"))]

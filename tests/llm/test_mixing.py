@@ -53,3 +53,11 @@ def test_the_mix_repeats_whole_odd_rows_and_leaves_out_sources_without_weight(sp
     worded = [(record["doc_id"], record["text"]) for record in odd_records() if words_of(record["text"])]
     assert mixed.columns == docs.columns
     assert Counter(tuples(mixed, "doc_id", "text")) == Counter(worded * 3)
+
+
+def test_a_plan_replaces_clashing_columns_and_may_be_empty(spark):
+    docs = documents(spark, [*sized("a", 10, 20), *sized("b", 30)])
+    plan = plan_mixture(with_clashing_columns(docs), (1, 1))
+    assert tuples(plan, "size", "target", "taken", "score") == [(size, 30, size, "extra") for size in (10, 20, 30)]
+    empty = plan_mixture(docs.limit(0), (1, 1))
+    assert empty.collect() == [] and {"size", "target", "taken"} <= set(empty.columns)

@@ -1,6 +1,7 @@
 """The quality rules against plain Python and exact arithmetic, and the classifier by held-out accuracy."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, pairwise, product, takewhile
@@ -11,7 +12,14 @@ import pyarrow as pa
 import pytest
 
 from postingflow.llm.quality_classifier import FourierFeatures, document_statistics, fit, isotonic, score_quality
-from postingflow.llm.quality_rules import RULES, Rule, drop_low_quality, judge_quality, lenient_to_strict, tolerated_errors
+from postingflow.llm.quality_rules import (
+    RULES,
+    Rule,
+    drop_low_quality,
+    judge_quality,
+    lenient_to_strict,
+    tolerated_errors,
+)
 from tests.llm.corpus import documents, labels, odd_records, prose, with_clashing_columns, words_of
 from tests.support import tuples
 
@@ -70,7 +78,8 @@ def test_each_stratum_gets_only_the_cutoffs_that_are_safe_for_it(spark):
 
 def test_a_small_or_unlabelled_stratum_never_takes_the_cutoffs_of_others(spark):
     chance = random.Random(3)
-    kinds = {(lang, *kind): count for lang in ("l1", "l2", "l3", None) for kind, count in (((1, str), 350), ((0, with_symbols), 50))}
+    large = ("l1", "l2", "l3", None)
+    kinds = {(lang, 1, str): 350 for lang in large} | {(lang, 0, with_symbols): 50 for lang in large}
     kinds |= {("small", 1, with_symbols): 25, ("unlabelled", None, with_symbols): 5}
     members = [kind for kind, count in kinds.items() for _ in range(count)]
     docs = documents(spark, [dict(lang=lang, text=spoil(prose(chance, 30))) for lang, _, spoil in members])
@@ -106,12 +115,16 @@ def test_the_chosen_cutoffs_equal_a_plain_search(spark):
             return sum(bool(failed(flaws, choices)) for flaws in good)
 
         def tail(choices):
-            return sum(Fraction(comb(len(good), k) * 19 ** (len(good) - k), 20 ** len(good)) for k in range(lost(choices) + 1))
+            return sum(
+                Fraction(comb(len(good), k) * 19 ** (len(good) - k), 20 ** len(good)) for k in range(lost(choices) + 1)
+            )
 
         level = Fraction(1, 20 * len(sizes) * 2)
         safe = [sequence[0], *takewhile(lambda choices: tail(choices) <= level, sequence[1:])]
         safe += [choices for choices in product(range(3), repeat=2) if tail(choices) <= level / 9]
-        return min(safe, key=lambda own: (lost(own) + sum(not failed(flaws, own) for flaws in bad), -sum(own), own[::-1]))
+        return min(
+            safe, key=lambda own: (lost(own) + sum(not failed(flaws, own) for flaws in bad), -sum(own), own[::-1])
+        )
 
     def text(symbols, capitals):
         return " ".join([*"abcdefghi", "j" + "#" * 2 * symbols + "K" * 2 * capitals])
@@ -119,10 +132,42 @@ def test_the_chosen_cutoffs_equal_a_plain_search(spark):
     docs = documents(spark, [dict(lang=str(stratum), text=text(*flaws)) for stratum, _, flaws in members])
     judged = judge_quality(docs, labels(spark, enumerate(label for _, label, _ in members)), rules=rules)
     chosen = list(map(best_choices, range(6)))
-    assert tuples(judged, "doc_id", "failed_rules") == [(at, failed(flaws, chosen[own])) for at, (own, _, flaws) in enumerate(members)]
+    assert tuples(judged, "doc_id", "failed_rules") == [
+        (at, failed(flaws, chosen[own])) for at, (own, _, flaws) in enumerate(members)
+    ]
     assert chosen[0] == (2, 2) and len(set(chosen)) >= 4
 
 
+def test_document_statistics_equal_plain_python(spark):
+    def statistics(text):
+        data = (text or "").encode()
+        words, lines = data.split(), [line for line in data.split(b"\n") if line]
+        kinds = [len(re.findall(b"[%s]" % kind, data)) for kind in b"a-z_A-Z_0-9_ \t_\n_.,;:_!?_#*$%&|<>".split(b"_")]
+
+        def per_word(count):
+            return count / max(len(words), 1)
+
+        def repeated(items):
+            return (len(items) - len(set(items))) / max(len(items), 1)
+
+        shares = [
+            *(count / max(len(data), 1) for count in [*kinds, len(data) - sum(kinds)]),
+            *(per_word(sum(len(word) in lengths for word in words)) for lengths in ([1], [2, 3])),
+            repeated(words),
+            per_word(max(Counter(words).values(), default=1) - 1),
+            repeated(list(zip(words, words[1:], words[2:]))),
+            repeated(lines),
+        ]
+        return [
+            *np.sqrt(shares), *np.log1p([len(words), per_word(len(b"".join(words))), len(words) / max(len(lines), 1)])
+        ]
+
+    chance, pieces = random.Random(8), ["a ", "Bé ", "12.", "\n", "no!\t", "#🚀 ", "lengthy-words "]
+    texts = [None, "", "\n", *("".join(chance.choices(pieces, k=size)) for size in range(60))]
+    measured = tuples(document_statistics(documents(spark, texts)), "doc_id", "statistics")
+    assert np.array([own for _, own in measured]) == pytest.approx(np.array(list(map(statistics, texts))))
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, widths = np.random.default_rng(0).normal(size=(6, 3)), np.array([1.0, 2.0, 3.0])
     mapped = FourierFeatures.draw(widths, 20_000, seed=0).of(pa.chunked_array([pa.array(list(points))]))
@@ -144,6 +189,12 @@ def test_partition_sums_solve_the_ridge_problem_of_all_rows(spark, monkeypatch):
     expected = np.linalg.solve(points.T @ points + 0.5 * np.eye(12), points.T @ (quality - quality.mean()))
     assert model.weights == pytest.approx(expected)
 
+    def score_when_left_out(row):
+        others, targets = np.delete(points, row, axis=0), np.delete(quality - quality.mean(), row)
+        return points[row] @ np.linalg.solve(others.T @ others + 0.5 * np.eye(12), others.T @ targets)
+
+    assert (256 * model.knots).tolist() == sorted({round(256 * score_when_left_out(row)) for row in range(70)})
+
 
 def test_scores_are_calibrated_on_held_out_texts_and_defined_for_odd_rows(spark):
     chance = random.Random(5)

@@ -112,7 +112,9 @@ def test_a_phrase_in_every_document_is_split_into_small_groups_and_sorted(spark,
 
     def recording(*arguments):
         segments, distinct, total = uncrowded(*arguments)
-        loads.extend(load for _, load in distinct.selectExpr("leader", "length(data) AS n").groupBy("leader").sum("n").collect())
+        loads.extend(
+            load for _, load in distinct.selectExpr("leader", "length(data) AS n").groupBy("leader").sum("n").collect()
+        )
         return segments, distinct, total
 
     monkeypatch.setattr(suffix_dedup, "_uncrowded", recording)
