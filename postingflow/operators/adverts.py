@@ -15,9 +15,13 @@ WISHED = (
     r"(?:an? (?:\w+ ){0,2}?)(?:plus|advantage|asset|bonus|benefit)|(?:nice|good|great).to.haves?|preferred|preferable"
     r"|desirable|desired|optional|helpful|useful|beneficial|advantageous|welcomed?|appreciated|valued|handy"
 )
-DEMANDED = r"required|essential|mandatory|needed|necessary|expected|crucial|vital|non-negotiable|(?:a )?must(?:.haves?)?"
+DEMANDED = (
+    r"required|essential|mandatory|needed|necessary|expected|crucial|vital|non-negotiable"
+    r"|(?:a )?must(?:.haves?)?"
+)
 _WISH = (
-    rf"\b(?:(?!welcome to|a yearly|an annual)(?:{WISHED})|(?:bonus|extra|brownie) (?:points|skills|credit|if)|preferably"
+    rf"\b(?:(?!welcome to|a yearly|an annual)(?:{WISHED})|(?:bonus|extra|brownie) (?:points|skills"
+    r"|credit|if)|preferably"
     r"|ideally|optionally|(?:not|n['’]t) (?:\w+ly )?(?:required|essential|mandatory|a must|a requirement)|stands? out"
     r"|sets? you apart|an edge|even better|would (?:be (?:nice|great|good|ideal)|help|love)|['’]d love|helps\W*+\z"
     r"|we prefer|n['’]t hurt)\b|\A(?:bonus|plus):"
@@ -25,7 +29,8 @@ _WISH = (
 _DEMAND = rf"\b(?:{DEMANDED}|needs?|requires?|have to)\b"
 _WAIVER = (
     r"\b(?:no|neither)\b.{0,200}\b(?:needed|required|necessary|expected|assumed)\b|\bno (?:need|requirement)\b"
-    r"|(?:\bnot|n['’]t|\bnever|\bno longer) (?:be )?(?:need(?:ed)?|necessary|us(?:e|ed|ing)|require|expect(?:ed)?|ask|involve"
+    r"|(?:\bnot|n['’]t|\bnever|\bno longer) (?:be )?(?:need(?:ed)?|necessary|us(?:e|ed|ing)|require"
+    r"|expect(?:ed)?|ask|involve"
     r"|touch|have to|required to|part of|matter|work with)\b|\bneed(?: not|n['’]t)\b|\b(?:unnecessary|irrelevant)\b"
 )
 
@@ -33,8 +38,10 @@ _WAIVER = (
 _SECTION_KINDS = {
     "told": (
         r"\b(?:benefits|perks|compensation|salary|rewards|package|in it for you|in return|life at|equal opportunit\w+"
-        r"|we (?:\w+ )?(?:offer|provide|give)|our offer|on offer|you(?:['’]ll| will)? (?:get|receive|enjoy)\W*+\z|who we are"
-        r"|who are we|what we do|why (?:join|work|us|you['’]ll love)|(?:our|the) (?:story|company|history|culture|values)"
+        r"|we (?:\w+ )?(?:offer|provide|give)|our offer|on offer|you(?:['’]ll| will)? (?:get|receive"
+        r"|enjoy)\W*+\z|who we are"
+        r"|who are we|what we do|why (?:join|work|us|you['’]ll love)|(?:our|the) (?:story|company"
+        r"|history|culture|values)"
         r"|our mission|company (?:overview|description|profile)|apply|(?:hiring|interview|application) process"
         r"|about (?!you|(?:the|this) (?:job|role|position|work|opportunity))\w+)\b|\A(?:meet|company)\b"
     ),

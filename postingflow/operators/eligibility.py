@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import is_true, string_array
 from postingflow.functions.countries import Gazetteer, world
 from postingflow.operators import adverts
+from postingflow.operators.skew import prefilter
 from postingflow.session import spread
 
 _APPLICANT = r"(?:you|your|applicants?|candidates?|people|those|someone|anyone|residents?|citizens?|hires?|employees)"
@@ -23,7 +24,8 @@ _STATUS = (
 _TIED_TO = (
     r"\b(?:(?:based|located|liv(?:e|es|ing)|resid(?:e|es|ing)|domiciled|situated|settled|present|must be|remote(?:ly)?"
     r"|hir(?:e|ing)|employ|applicants|candidates|applications|people"
-    r"|(?:authori[sz]\w+|eligib\w+|rights?|entitled|permitted|permission|allowed|able|permit) (?:to|for) (?:\w+ ){0,2}?work"
+    r"|(?:authori[sz]\w+|eligib\w+|rights?|entitled|permitted|permission|allowed|able|permit) (?:to"
+    r"|for) (?:\w+ ){0,2}?work"
     r"|must work)(?: \w+ly| anywhere| somewhere| only)? (?:in|within|inside|from|out of)"
     rf"|{_STATUS} (?:in|of|for)|(?:open|limited|restricted)(?: only)? (?:to|in)|countries:|location:) "
 )
@@ -32,7 +34,8 @@ _BE_BASED = r"\b(?:be|are) ([\w. ]{1,40}?)[- ]based\b"
 
 # Where the countries of a demand end: at an exception, or where the clause turns to other places.
 _TURN = (
-    r"\b(?:except|excluding|outside|other than|apart from|not|where|because|since|so|to|with|for|travel\w*|visit\w*|trips?"
+    r"\b(?:except|excluding|outside|other than|apart from|not|where|because|since|so|to|with|for"
+    r"|travel\w*|visit\w*|trips?"
     r"|serv(?:e|ing)|support\w*|customers|clients|offices?|teams?)\b"
 )
 
@@ -45,7 +48,7 @@ _NEGATED = r"(?:\b(?:not|cannot|never|unable|no|ineligible)\b|n['’]t\b)"
 # Two negations make a demand: 'we cannot hire outside Spain', 'do not apply unless you live in Spain'.
 _ONLY_THERE = rf"(?i)^.*?{_NEGATED}.*?\b(?:outside(?: of)?|unless .*? in) |^.*?\boutside(?: of)? (?=.*{_NEGATED})"
 
-# Hardly a sentence has one of these, and only those are cut into clauses.
+# Only the sentences with one of these are cut into clauses.
 _MAY_TIE = (
     r"(?i)based|locat|liv|resid|domicil|situat|settled|present|must|remote|hir[ei]|employ|applica|candidate|people"
     r"|authori|eligib|right|entitled|permi|allowed|able to|citizen|national|passport|visa|open|limited|restricted|only"
@@ -56,10 +59,14 @@ _MAY_TIE = (
 def _demanded_countries(clause: Column, gazetteer: Gazetteer) -> Column:
     plain = F.regexp_replace(clause, _ONLY_THERE, "you must be in ")
     positive = F.regexp_replace(plain, rf"(?i)(?:{_NEGATED}(?! only)|{_OTHER_SUBJECT}).*", "")
-    is_refusal = (plain == clause) & clause.rlike(rf"(?i){_NEGATED}(?: be)? (?:eligible|considered|accepted|apply)|ineligible")
+    is_refusal = (plain == clause) & clause.rlike(
+        rf"(?i){_NEGATED}(?: be)? (?:eligible|considered|accepted|apply)|ineligible"
+    )
     stretches = F.concat(
         F.regexp_extract_all(positive, F.lit(rf"(?i){_TIED_TO}(.*?)(?={_TURN}|\z)"), 1),
-        F.regexp_extract_all(positive, F.lit(rf"(?i)(?<![\w.])((?:[\p{{L}}.]++,?[ /]){{0,4}}?[\p{{L}}.]++){_TIED_BY}"), 1),
+        F.regexp_extract_all(
+            positive, F.lit(rf"(?i)(?<![\w.])((?:[\p{{L}}.]++,?[ /]){{0,4}}?[\p{{L}}.]++){_TIED_BY}"), 1
+        ),
         F.regexp_extract_all(positive, F.lit(f"(?i){_BE_BASED}"), 1),
     )
     return F.when(~is_refusal, gazetteer.named_in(F.array_join(stretches, "; ")))
@@ -84,7 +91,8 @@ def with_eligibility(jobs: DataFrame, described: DataFrame, country: str) -> Dat
     if country not in gazetteer.names.values():
         raise ValueError(f"{country!r} is not an ISO 3166-1 alpha-2 country code")
     texts = described.select("job_hash", "description")
-    limited = jobs.join(text_countries(spread(texts, ["job_hash"], texts), gazetteer), "job_hash", "left").withColumns(
+    own_texts = spread(prefilter(jobs, "job_hash")(texts), ["job_hash"], texts)
+    limited = jobs.join(text_countries(own_texts, gazetteer), "job_hash", "left").withColumns(
         {
             "location_countries": gazetteer.of_location(F.col("location")),
             "text_countries": F.coalesce("text_countries", string_array(())),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postingflow.functions.columns import is_true, string_array
 from postingflow.operators import adverts, skill_mentions
 from postingflow.rules import DEFAULT_RUBRIC, all_skills
-from postingflow.session import set_aside
+from postingflow.session import materialize, set_aside
 
 # Skills that postings often name although the default rubric gives them no points.
 UNSCORED_SKILLS = (
@@ -27,8 +27,10 @@ _PERMIT = r"\b(?:visas?(?! cards?)|permits?|immigration|h-?1b|(?:green|blue) car
 _HELP = r"(?:support|assist\w*|help)"
 _SPONSORSHIP = (
     rf"\bsponsor.{{0,40}}{_PERMIT}|{_PERMIT}.{{0,40}}\bsponsor"
-    rf"|{_PERMIT}(?: (?:and|or|&) \w+)? {_HELP}|\b(?:{_HELP}|arrange|handle|sort out|take care of|cover)(?: \w+){{0,4}} {_PERMIT}"
-    r"|\b(?:offer\w*|provid\w+|requir\w+|need\w*|eligible for|without|no) sponsorship\b(?! (?:packages|deals|sales|revenue))"
+    rf"|{_PERMIT}(?: (?:and|or|&) \w+)? {_HELP}|\b(?:{_HELP}|arrange|handle|sort out|take care of"
+    rf"|cover)(?: \w+){{0,4}} {_PERMIT}"
+    r"|\b(?:offer\w*|provid\w+|requir\w+|need\w*|eligible for|without|no) sponsorship\b(?! (?:packages"
+    r"|deals|sales|revenue))"
     r"|\A\W*+sponsorship(?::| is| will| can| not| (?:un)?available| offered| provided)"
     r"|\bsponsor(?: (?:\w+ )?(?:candidates|applicants|you)\b| at this time| for this|\W*+\z)"
 )
@@ -57,10 +59,14 @@ _WORKING_TIME = (
     r"\b(?:hours|overlap\w*|time ?zones?|zones?|work\w*|live|living|based|located|resid\w+|availab\w+|online|reachable"
     r"|shifts?|schedule|must|within|only)\b"
 )
-_OTHER_TIME = r"\b(?:closes?|closing|deadline|apply by|due|servers?|logs?|timestamps?|interviews?|cron|backups?)\b(?! to)"
+_OTHER_TIME = (
+    r"\b(?:closes?|closing|deadline|apply by|due|servers?|logs?|timestamps?|interviews?|cron"
+    r"|backups?)\b(?! to)"
+)
 _EMPLOYERS_TIME = r"\A\W*+(?:our|we|most of|the (?:\w+ )?(?:team|company|office|founders?)|head|hq|customers|clients)\b"
 _ADDRESSES_APPLICANT = (
-    r"\b(?:you|your|applicants?|candidates?|someone|people|must|requir\w+|expect\w*|need|hir\w+|(?:core|working) hours)\b"
+    r"\b(?:you|your|applicants?|candidates?|someone|people|must|requir\w+|expect\w*|need|hir\w+"
+    r"|(?:core|working) hours)\b"
 )
 
 
@@ -80,10 +86,28 @@ def _required_zone(clause: Column) -> Column:
     )
     zones = F.regexp_replace(F.upper(F.regexp_substr(clause, F.lit(_ZONES))), r"(?<=UTC|GMT) ?([+−±-]) ?(?=\d)", "$1")
     is_range = zones.rlike(r" TO | THROUGH |–|-\s?\p{L}") | clause.rlike(rf"(?i)\bbetween (?:the )?{_ZONE}")
-    linked = F.regexp_replace(F.translate(zones, "−", "-"), rf"(?i)(?<!\+){_ZONE_LINK}", F.when(is_range, " to ").otherwise(" or "))
+    linked = F.regexp_replace(
+        F.translate(zones, "−", "-"), rf"(?i)(?<!\+){_ZONE_LINK}", F.when(is_range, " to ").otherwise(" or ")
+    )
     return F.when(is_demand, linked)
 
 
+def _per_job(facts: DataFrame, carried: list[str], skills: Iterable[str]) -> DataFrame:
+    # A refusal outranks an offer, as it does in the alphabet.
+    stated = facts.groupBy(*carried).agg(
+        F.max("stance").alias("visa_stance"),
+        F.min_by("zone", F.when(F.col("zone").isNotNull(), F.col("place"))).alias("timezone_requirement"),
+    )
+    named = skill_mentions.skills_per_job(facts.select("job_hash", "need", F.inline("phrases")), skills)
+    return stated.join(named, "job_hash", "left").select(
+        *carried,
+        *(F.coalesce(name, string_array(())).alias(name) for name in ("required_skills", "preferred_skills")),
+        "visa_stance",
+        is_true(F.col("visa_stance") == "offered").alias("visa_sponsorship"),
+        "timezone_requirement",
+    )
+
+
 def requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) -> DataFrame:
     """What the `description` of each `job_hash` requires, beside its other columns.
 
@@ -98,18 +122,5 @@ def requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) ->
     asks_skills = F.col("need").isin("required", "preferred") & ~clause.rlike(_ZONES)
     read = skill_mentions.with_phrases(adverts.clauses(described), asks_skills, skills)
     terms = F.struct(_visa_stance(F.lower(clause)).alias("stance"), _required_zone(clause).alias("zone"))
-    facts = set_aside(read.select(*carried, "place", "need", "phrases", F.inline(F.array(terms))), "clauses")
-
-    # A refusal outranks an offer, as it does in the alphabet.
-    stated = facts.groupBy(*carried).agg(
-        F.max("stance").alias("visa_stance"),
-        F.min_by("zone", F.when(F.col("zone").isNotNull(), F.col("place"))).alias("timezone_requirement"),
-    )
-    named = skill_mentions.skills_per_job(facts.select("job_hash", "need", F.inline("phrases")), skills)
-    return stated.join(named, "job_hash", "left").select(
-        *carried,
-        *(F.coalesce(name, string_array(())).alias(name) for name in ("required_skills", "preferred_skills")),
-        "visa_stance",
-        is_true(F.col("visa_stance") == "offered").alias("visa_sponsorship"),
-        "timezone_requirement",
-    )
+    with set_aside(read.select(*carried, "place", "need", "phrases", F.inline(F.array(terms))), "clauses") as facts:
+        return materialize(_per_job(facts, carried, skills))

@@ -81,8 +81,9 @@ def first_per_url(postings: DataFrame) -> DataFrame:
     postings must have `landed_once`.
     """
     key = ["run_at", "source", "url"]
-    first = F.min_by(F.struct(*(name for name in postings.columns if name not in key)), F.struct("page_seq", "position"))
-    return postings.groupBy(*key).agg(first.alias("first"), F.count("*").alias("copies")).select(*key, "first.*", "copies")
+    rest = F.struct(*(name for name in postings.columns if name not in key))
+    first = F.min_by(rest, F.struct("page_seq", "position")).alias("first")
+    return postings.groupBy(*key).agg(first, F.count("*").alias("copies")).select(*key, "first.*", "copies")
 
 
 def greenhouse(landing: Landing) -> DataFrame:

@@ -34,7 +34,8 @@ _GRADES = (
 ).split()
 _OTHER_ADVERT_WORDS = (
     "year years know knows knowing use uses used using work worked need needs require requires must bring expect "
-    "like including includes e.g etc via well inside plus bonus points advantage asset nice would help helps counts earns "
+    "like including includes e.g etc via well inside plus bonus points advantage asset nice would "
+    "help helps counts earns "
     "ability able practice similar related relevant equivalent tools tooling technologies frameworks stack least "
     "one two three four five several every day required essential mandatory needed necessary expected crucial vital "
     "non-negotiable must-have preferred desirable desired optional helpful useful beneficial advantageous welcome "
@@ -51,7 +52,8 @@ _NO_SKILL = (
     r"\b(?:teams?|colleagues|customers|clients|users|people|partners|engineers?|analysts|scientists|managers?|designers"
     r"|developers|leadership|peers|player|degree|diploma|languages?|english|authori[sz]ation|permits?|visas?"
     r"|sponsorship|travel|relocation|hours|remote|(?:full|part)-time|attitude|mindset|curiosity|ambiguity|detail"
-    r"|environments?|compan(?:y|ies)|start-?ups?|industry|field|time|production|call|letter|cv|references|applicants|candidates|applications)\z"
+    r"|environments?|compan(?:y|ies)|start-?ups?|industry|field|time|production|call|letter|cv"
+    r"|references|applicants|candidates|applications)\z"
 )
 
 _TOKEN = r"\.?[\p{L}\p{N}]++(?:[-/.&_'’][\p{L}\p{N}]++)*+[+#]*+|[,:()/&]"
@@ -62,8 +64,10 @@ _GRADED = rf"(?:(?:{'|'.join(_GRADES)}) )*+"
 _LIST = rf"{_GRADED}({_PHRASE}(?:(?: (?:[,/&()]|(?:and|or|plus|as well as)\b))++ {_GRADED}{_PHRASE})*+)"
 _PLATFORM = rf" (?:in|on) (?!the ){_LIST}"
 _SURE_PLACES = (
-    rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked) (?:with|in|of|using|at)|exposure to|know(?:s|ing)?) {_LIST}",
-    rf"\A{_LIST}(?: \))?(?: (?:{'|'.join(_HAVING)})\b| (?:is |are |would be |\w+ly |also |not )*+(?:{DEMANDED}|{WISHED})\b)",
+    rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked) (?:with|in|of|using|at)|exposure "
+    rf"to|know(?:s|ing)?) {_LIST}",
+    rf"\A{_LIST}(?: \))?(?: (?:{'|'.join(_HAVING)})\b| (?:is |are |would be |\w+ly |also "
+    rf"|not )*+(?:{DEMANDED}|{WISHED})\b)",
 )
 _LIKELY_PLACES = (
     rf"(?<!\S)(?:with|us(?:e|es|ed|ing)|via|such as|like|e\.g|includ(?:es|ing)|stack is|needs?|requires?|bring|ideally"
@@ -137,7 +141,9 @@ def _word_runs(phrases: DataFrame) -> DataFrame:
     return (
         phrases.withColumn("words", F.split("phrase", " "))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
-        .withColumn("end", F.explode(F.sequence(F.col("first") + 1, F.least(F.col("first") + MOST_WORDS, F.size(words)))))
+        .withColumn(
+            "end", F.explode(F.sequence(F.col("first") + 1, F.least(F.col("first") + MOST_WORDS, F.size(words))))
+        )
         .withColumn("run", F.array_join(F.slice(words, F.col("first") + 1, F.col("end") - F.col("first")), " "))
         .select(
             "job_hash", "need", "first", "end", "run",
@@ -169,7 +175,8 @@ def skills_per_job(phrases: DataFrame, known: Iterable[str]) -> DataFrame:
     def stands(own: Column) -> Column:
         def outranks(other: Column) -> Column:
             holds_it = (other["first"] <= own["first"]) & (other["end"] >= own["end"]) & (other.run != own.run)
-            return (other.phrase_key == own.phrase_key) & other.is_skill & (holds_it | ~own.is_skill) & (other.need == own.need)
+            same_phrase = (other.phrase_key == own.phrase_key) & (other.need == own.need)
+            return same_phrase & other.is_skill & (holds_it | ~own.is_skill)
 
         return ~F.exists("mentions", outranks)
 

@@ -40,16 +40,16 @@ def _load(
     since: datetime | None,
     watch_list: DataFrame | str | None,
 ) -> tuple[Outcome, DataFrame]:
-    """The load, and what it entered in the log. The postings are parsed once, into files that the steps read by column."""
+    """The load, and what it entered in the log. The responses are parsed once."""
     with store.transaction() as transaction:
         if isinstance(watch_list, str):
             watch_list = load_list(store.spark, watch_list, COMPANY_SLUGS)
         elif watch_list is None and transaction.has(WATCHED_BOARDS):
             watch_list = transaction.read(WATCHED_BOARDS)
         landing = replace(read_landing(store.spark, input_dir, watch_list), titles=search.titles)
-        postings = set_aside(scrapers.scrape(landing.since(since) if since else landing, feeds), "postings")
-        loaded = stages.load(transaction, postings, postings.count())
-        return loaded, stages.log_load(transaction, postings, loaded, search.titles, whole_runs=True)
+        with set_aside(scrapers.scrape(landing.since(since) if since else landing, feeds), "postings") as postings:
+            loaded = stages.load(transaction, postings, postings.count())
+            return loaded, stages.log_load(transaction, postings, loaded, search.titles, whole_runs=True)
 
 
 def scrape_and_load(

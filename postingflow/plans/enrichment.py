@@ -130,7 +130,7 @@ def read_requirements(
     They are read from the job's full advert or, if `adverts` has no text for it, from the feed's description.
     """
     with store.transaction() as transaction:
-        found = materialize(_requirements(transaction, rubric, adverts))
+        found = _requirements(transaction, rubric, adverts)
         _fill(transaction, found, _REQUIREMENT_COLUMNS, as_of)
     return found
 
@@ -257,7 +257,7 @@ def enrich_all(
         filled = {
             ("company_id",): companies.with_company_id(jobs, dimension),
             _LINK_COLUMNS: _originals(transaction),
-            _REQUIREMENT_COLUMNS: materialize(_requirements(transaction, rubric, adverts)),
+            _REQUIREMENT_COLUMNS: _requirements(transaction, rubric, adverts),
             _TRUST_COLUMNS: _rate_trust(transaction, trust_records),
             ("scam_signals",): signals,
             ("resume_match_score",): resume.resume_matches(jobs, raw_jobs, profile),

@@ -76,7 +76,9 @@ def log_load(
     return transaction.append(LOAD_OUTCOMES, funnel.run_outcomes(postings, new_rows, titles).withColumns(of_load))
 
 
-def _add_jobs(transaction: Transaction, raw_rows: DataFrame, added: DataFrame, count: int, rubric: Rubric | None) -> None:
+def _add_jobs(
+    transaction: Transaction, raw_rows: DataFrame, added: DataFrame, count: int, rubric: Rubric | None
+) -> None:
     """Append a job for each of `count` `added` hashes. The join comes first, so that no other description is parsed."""
     before = progress.tally(transaction, JOBS)
     numbered = loading.with_new_ids(added, before.highest_id, ["created_at", "id", "job_hash"], count)
@@ -135,7 +137,9 @@ def score(
     scores = scoring.with_scores(scoring.with_description(jobs, texts), rubric).select(
         "job_hash", F.col("total").alias("ranking_score"), F.lit(as_of).alias("updated_at")
     )
-    scored = transaction.update(JOBS, scores.observe(seen, F.count("*").alias("scored")), ["ranking_score", "updated_at"])
+    scored = transaction.update(
+        JOBS, scores.observe(seen, F.count("*").alias("scored")), ["ranking_score", "updated_at"]
+    )
     progress.note(transaction, JOBS, before._replace(waiting=0))
     return Outcome(scored.select("job_hash"), _report(transaction, "score", dict(seen.get)))
 

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postingflow.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings. Speed, file pruning by time and disk use do.
@@ -71,11 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def set_aside(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` for wide rows: as Parquet, so that a reader of a few columns does not pay for the texts."""
-    path = scratch_path(rows.sparkSession, label)
+@contextmanager
+def set_aside(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, as Parquet, so that a reader of a few columns does not pay for all.
+
+    The new folder that this makes for them is removed when the block ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
     rows.write.save(path, "parquet")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        system, own_folder = files.locate(spark, path)
+        system.delete(own_folder, True)
 
 
 def totals(rows: DataFrame, *aggregates: Column) -> list:

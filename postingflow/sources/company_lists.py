@@ -25,7 +25,7 @@ def write_list(entries: DataFrame, path: str) -> None:
 
 
 def write_array(entries: DataFrame, path: str, most_bytes: int = MOST_ARRAY_BYTES) -> None:
-    """Write the entries that have a slug as one JSON array, to be edited by hand. One of over `most_bytes` is refused."""
+    """Write the entries with a slug as one JSON array, for editing by hand. One of over `most_bytes` is refused."""
     lines = entries.filter(F.col("slug").isNotNull()).select(F.to_json(F.struct("*")).alias("line"))
     if lines.agg(F.zeroifnull(F.sum(F.octet_length("line") + 4))).first()[0] + 4 > most_bytes:
         raise ValueError(f"the list takes over {most_bytes} bytes; write it as lines")

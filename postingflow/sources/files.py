@@ -5,35 +5,36 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system of `path`, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme, and independent of the working directory."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -42,7 +43,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())
@@ -56,9 +57,9 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     A folder is renamed into place because renaming a file overwrites on some file systems. Renaming
     onto an existing folder fails or lands inside it, and either way the first writer's file stands.
     """
-    system, target = _locate(spark, folder)
+    system, target = locate(spark, folder)
     draft = f"{folder}.{uuid.uuid4().hex}.draft"
     write_text(spark, f"{draft}/{name}", text)
     if not system.exists(target):
-        system.rename(_locate(spark, draft)[1], target)
+        system.rename(locate(spark, draft)[1], target)
     return read_text(spark, f"{folder}/{name}") == text

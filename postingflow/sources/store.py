@@ -128,7 +128,9 @@ class Snapshot:
             for _, rows in self._scan(table, parts, new_rows=True)
         ]
         updated = [
-            rows.select(*table.key, *(name if name in own else F.lit(None).alias(name) for name in columns), WRITE_ORDER)
+            rows.select(
+                *table.key, *(name if name in own else F.lit(None).alias(name) for name in columns), WRITE_ORDER
+            )
             for own, rows in self._scan(table, [part for part in parts if {*part.updates} & {*columns}], new_rows=False)
         ]
         return reduce(DataFrame.unionByName, inserted + updated) if inserted or updated else None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postingflow.schemas import STORED_TABLES
+from postingflow.sources import views
 from postingflow.sources.store import Store, Transaction, WriteConflict
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,8 @@ def start(
         if batch_no == committed:
             # Spark saves the state of stateful operators only if their output is consumed.
             batch.write.format("noop").mode("append").save()
+            # The stop that made Spark deliver the batch again may have come before the views had followed it.
+            views.follow(store.snapshot)
             return
         for _ in range(_CONFLICT_RETRIES):
             try:

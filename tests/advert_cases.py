@@ -46,7 +46,8 @@ UNFAMILIAR = [
         "figma, sketch, usability testing", "framer", "refused", None,
     ),
     (
-        "<h2>Day to day</h2><ul><li>Reconcile accounts in QuickBooks</li><li>Prepare board packs with Google Slides</li>"
+        "<h2>Day to day</h2><ul><li>Reconcile accounts in QuickBooks</li><li>Prepare board packs "
+        "with Google Slides</li>"
         "</ul><h2>Essential</h2><ul><li>Financial modelling</li><li>IFRS</li></ul><h2>Desirable</h2>"
         "<ul><li>NetSuite experience</li></ul><p>The founders work from London on GMT.</p>",
         "quickbooks, google slides, financial modelling, ifrs", "netsuite", None, None,

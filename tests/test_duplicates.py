@@ -125,7 +125,9 @@ def test_the_letters_of_one_template_take_a_few_checks_each(spark, monkeypatch):
         checked.append(candidates.filter("partner < place").select("place", "partner").distinct().count())
         return check(candidates, texts)
 
-    letters = (" ".join(f"w{at}v{chance.randrange(40) if at % 25 == 12 else 0}" for at in range(300)) for _ in range(600))
+    letters = (
+        " ".join(f"w{at}v{chance.randrange(40) if at % 25 == 12 else 0}" for at in range(300)) for _ in range(600)
+    )
     records = [job(number, description=letter) for number, letter in enumerate(letters)]
     monkeypatch.setattr(reposts, "_earliest_matches", counting)
     assert_finds_reposts(reposts.find_reposts(frame(spark, JOBS, records), frame(spark, RAW_JOBS, records)), records)

@@ -63,7 +63,8 @@ def test_only_countries_that_applicants_are_tied_to_count(spark):
 
 def test_an_applicant_must_suit_both_the_location_and_all_texts(spark):
     jobs = [job(1), job(2, location="Remote - Nigeria"), job(3, location="Remote - US"), job(4), job(5, location=None)]
-    texts = [job(number, description=f"You must live in {name}.") for number, name in [(2, "Ghana"), (3, "Nigeria"), (4, "Nigeria"), (4, "Ghana")]]
+    limits = [(2, "Ghana"), (3, "Nigeria"), (4, "Nigeria"), (4, "Ghana")]
+    texts = [job(number, description=f"You must live in {name}.") for number, name in limits]
     tables = frame(spark, JOBS, jobs), frame(spark, RAW_JOBS, [*texts, job(1), job(9, description="US only")])
     assert tuples(with_eligibility(*tables, "ng"), "id", "location_countries", "text_countries", "eligible") == [
         (1, [], [], True), (2, ["NG"], ["GH"], False), (3, ["US"], ["NG"], False), (4, [], ["GH", "NG"], True),
@@ -75,7 +76,9 @@ def test_an_applicant_must_suit_both_the_location_and_all_texts(spark):
 
 def test_the_samples_limits_equal_a_search_for_its_three_wordings(spark, data_root):
     sample, names, expected = data_root / "sf0.01", world(spark).names, set()
-    texts = duckdb_result("SELECT job_hash, description FROM raw_jobs UNION ALL SELECT job_hash, description FROM job_adverts", sample)
+    texts = duckdb_result(
+        "SELECT job_hash, description FROM raw_jobs UNION ALL SELECT job_hash, description FROM job_adverts", sample
+    )
     for row in texts.to_pylist():
         plain = re.sub(r"</?[a-z][^>]*>", "", html.unescape(row["description"] or "").lower())
         named = re.findall(r"(?:must be based|must reside|authorized to work) in (?:the )?([a-z ]+)\.", plain)

@@ -247,7 +247,9 @@ def test_every_profile_ranks_jobs_with_its_skills_first_and_jobs_with_kindred_sk
 
     roles = table("SELECT 'role:' || role_name, list_transform(skills, lambda skill: lower(skill)) FROM role_rubrics")
     resumes = table("SELECT 'resume:' || resume_id, lower(coalesce(resume_text, '')) FROM resumes")
-    texts = table("SELECT job_hash, lower(concat(j.title, ' ', description)) FROM jobs j LEFT JOIN raw_jobs USING (job_hash)")
+    texts = table(
+        "SELECT job_hash, lower(concat(j.title, ' ', description)) FROM jobs j LEFT JOIN raw_jobs USING (job_hash)"
+    )
     skills = sorted({skill for own in roles.values() for skill in own if skill})
     named = np.array([[skill in text for skill in skills] for text in texts.values()])
     scores = catalog()["resume_match_scores"](spark, str(sample)).toPandas()

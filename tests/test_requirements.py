@@ -103,7 +103,9 @@ def test_precision_and_recall_on_unfamiliar_adverts(spark):
     found = read(spark, [markup for markup, *_ in UNFAMILIAR], *SKILLS, "visa_stance", "timezone_requirement")
     shares, errors = [], []
     for column in range(4):
-        expected = {(at, entry) for at, case in enumerate(UNFAMILIAR) for entry in (case[1 + column] or "").split(", ") if entry}
+        expected = {
+            (at, entry) for at, case in enumerate(UNFAMILIAR) for entry in (case[1 + column] or "").split(", ") if entry
+        }
         cells = [values[column] if column < 2 else [values[column]] for values in found.values()]
         actual = {(at, entry) for at, cell in enumerate(cells) for entry in cell if entry}
         shares.append((len(actual & expected) / len(actual), len(actual & expected) / len(expected)))
@@ -116,4 +118,6 @@ def test_a_job_is_read_from_its_first_text_that_is_not_blank(spark, store):
     adverts = frame(spark, JOB_ADVERTS, [job(1, description="SQL"), job(2, description=" "), job(9, description="dbt")])
     found = enrichment.read_requirements(seed(store, jobs[:3], jobs), adverts=adverts)
     by_hash = {job_hash: rest for job_hash, *rest in tuples(found, "job_hash", "text_source", "required_skills")}
-    assert [by_hash[record["job_hash"]] for record in jobs] == [["advert", ["sql"]], ["raw", ["java"]], [None, []], [None, []]]
+    assert [by_hash[record["job_hash"]] for record in jobs] == [
+        ["advert", ["sql"]], ["raw", ["java"]], [None, []], [None, []]
+    ]

@@ -110,7 +110,9 @@ def test_a_daily_run_copies_no_job_for_its_views(spark, store, tmp_path):
     daily.resume(store, day(1))
     written = set((tmp_path / "store").rglob("*.parquet")) - before
     assert spark.read.parquet(*map(str, written)).count() == 0
-    assert store.snapshot().folders(JOBS)[0].rpartition("/")[2] in files.read_text(spark, f"{store.root}/{views.SCRIPT}")
+    assert store.snapshot().folders(JOBS)[0].rpartition("/")[2] in files.read_text(
+        spark, f"{store.root}/{views.SCRIPT}"
+    )
 
 
 def test_the_sql_of_a_table_equals_reading_it_after_any_mix_of_writes(spark, store, monkeypatch):
@@ -123,7 +125,9 @@ def test_the_sql_of_a_table_equals_reading_it_after_any_mix_of_writes(spark, sto
                 for number in [*chance.sample(range(4 + step), 2), 4 + step]
             ]
             columns = chance.sample(["ranking_score", "title", "is_active"], chance.randint(1, 2))
-            flagged = frame(spark, JOBS, records).select("job_hash", *columns, (F.col("id") == 4 + step).alias("is_new"))
+            flagged = frame(spark, JOBS, records).select(
+                "job_hash", *columns, (F.col("id") == 4 + step).alias("is_new")
+            )
             transaction.merge(JOBS, flagged, columns)
             transaction.fold(JOBS)
     assert tuples(spark.sql(views.table_query(store.snapshot(), JOBS, list(JOBS.columns)))) == tuples(store.read(JOBS))
