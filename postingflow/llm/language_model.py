@@ -12,7 +12,7 @@ Random numbers are hashes of dish and sweep, so whichever block needs a draw can
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
 from postingflow.llm.blocks import BLOCK, BLOCK_BYTES, COUNT, Block, Entries, Parts, derive, exchange, map_blocks, pack
+from postingflow.llm.table_counts import TableLaw
 from postingflow.llm.tasks import ROW, Columns, beside_row, unwrap, wrap_texts
 
 _RESULTS = "n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
@@ -29,9 +30,6 @@ _BYTES_PER_PAIR, _BYTES_PER_WORD = 8, 32
 # The hash that stands for the end of a text. It is also the context of a text's first word.
 _END = 0
 
-# Up to this many customers a dish is reseated from exact Stirling numbers, beyond it from their saddle point.
-_EXACT_CUSTOMERS = 32
-
 # Per word: the tables of its own restaurant, and its guests and their tables in the parent.
 _TOTALS = ("tables", "guests", "parent_tables")
 
@@ -47,6 +45,10 @@ class Prior:
         if not (0 < self.discount < 1 and self.strength > 0):
             raise ValueError("the discount must lie between 0 and 1, and the strength above 0")
 
+    @cached_property
+    def law(self) -> TableLaw:
+        return TableLaw(self.discount)
+
     def new_table_weight(self, tables):
         return self.strength + self.discount * tables
 
@@ -64,47 +66,6 @@ class _Seating:
         return f"{total}_{self.sweep}"
 
 
-def _log_stirling(discount: float) -> np.ndarray:
-    """`[c, t]`: the log of the summed weight of all ways to seat c customers at t tables."""
-    weights = np.zeros((_EXACT_CUSTOMERS + 1, _EXACT_CUSTOMERS + 1))
-    weights[0, 0] = 1
-    tables = np.arange(1, _EXACT_CUSTOMERS + 1)
-    for seated in range(_EXACT_CUSTOMERS):
-        weights[seated + 1, 1:] = weights[seated, :-1] + (seated - discount * tables) * weights[seated, 1:]
-    return np.log(np.maximum(weights, np.finfo(float).tiny))
-
-
-def _draw_many_tables(customers: np.ndarray, weights: np.ndarray, uniforms: np.ndarray, discount: float) -> np.ndarray:
-    """Draws with the mean and variance that the saddle point s of the Stirling numbers' generating function gives."""
-    odds = np.sinh(np.linspace(-4, np.arcsinh(60 / (1 - discount)), 4096))
-    log_s, log_rest = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
-    log_crowding = log_s - (1 - discount) * log_rest
-    mean = -np.expm1(discount * log_rest) / discount * np.exp(-log_crowding)
-    variance = np.maximum(mean - np.exp(-np.logaddexp(0, odds + np.log1p(-discount))), 0)
-
-    others = customers - 1
-    crowding = np.log(others / weights)
-    noise = np.log(uniforms / (1 - uniforms)) * np.sqrt(3) / np.pi
-    spread = np.sqrt(others * np.interp(crowding, log_crowding, variance))
-    return 1 + np.clip(np.rint(others * np.interp(crowding, log_crowding, mean) + spread * noise), 0, others)
-
-
-def draw_tables(customers: np.ndarray, weights: np.ndarray, uniforms: np.ndarray, discount: float) -> np.ndarray:
-    """Reseat dishes: c customers take t tables with probability proportional to Stirling(c, t) * weight**t."""
-    tables = np.minimum(customers, 1)
-    stirling = _log_stirling(discount)
-    sizes = np.minimum(customers, _EXACT_CUSTOMERS + 1).astype(np.uint8)
-    for size in range(2, _EXACT_CUSTOMERS + 1):
-        dishes = np.flatnonzero(sizes == size)
-        choices = np.arange(1, size + 1)[:, None]
-        log_odds = stirling[size, choices] + choices * np.log(weights[dishes])
-        through = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
-        tables[dishes] += (through < uniforms[dishes] * through[-1]).sum(axis=0)
-    many = sizes > _EXACT_CUSTOMERS
-    tables[many] = _draw_many_tables(customers[many], weights[many], uniforms[many], discount)
-    return tables
-
-
 def _tokenize(table: pa.Table) -> Parts:
     words = arrays.Words.of(table["text"], lower=True)
     hashes = np.insert(words.hashes(), words.bounds[1:], _END)
@@ -167,8 +128,8 @@ class _Chain:
     seed: int
     seatings: list[_Seating]
 
-    def _uniforms(self, keys: np.ndarray, sweep: int) -> np.ndarray:
-        return ((arrays.combine(arrays.combine(keys, self.seed), sweep) >> 12) + 0.5) / 2**52
+    def _draw_keys(self, dishes: np.ndarray, sweep: int) -> np.ndarray:
+        return arrays.combine(arrays.combine(dishes, self.seed), sweep)
 
     def _parent_weight(self, seating: _Seating) -> float:
         return self.parent_prior.new_table_weight(seating.parent_tables) / (seating.vocabulary + 1)
@@ -184,9 +145,9 @@ class _Chain:
         context, word, customers = dishes
         if sweep == 0:
             return customers
-        uniforms = self._uniforms(arrays.combine(block["words"][context], block["words"][word]), sweep)
+        keys = self._draw_keys(arrays.combine(block["words"][context], block["words"][word]), sweep)
         weights = self._weights(block, self.seatings[sweep - 1], context, word)
-        return draw_tables(customers, weights, uniforms, self.context_prior.discount)
+        return self.context_prior.law.draw(customers, weights, keys)
 
     def reseat_contexts(self, block: Block) -> Entries:
         context, word, n_words = block["context"], block["word"], len(block["words"])
@@ -203,8 +164,8 @@ class _Chain:
         if not self.seatings:
             return {**totals, "parent_tables": np.minimum(guests, 1)}
         weights = np.full(len(guests), self._parent_weight(self.seatings[-1]))
-        uniforms = self._uniforms(entries["key"], len(self.seatings))
-        return {**totals, "parent_tables": draw_tables(guests, weights, uniforms, self.parent_prior.discount)}
+        keys = self._draw_keys(entries["key"], len(self.seatings))
+        return {**totals, "parent_tables": self.parent_prior.law.draw(guests, weights, keys)}
 
     def score(self, block: Block, samples: int) -> Columns:
         context, word, pair_of_token = _pairs(block)

@@ -5,14 +5,16 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postingflow.llm import blocks, language_id
-from postingflow.llm.language_model import Prior, draw_tables, score_likelihood
+from postingflow.llm import arrays, blocks, language_id
+from postingflow.llm.language_model import Prior, score_likelihood
+from postingflow.llm.table_counts import TableLaw
 from tests.llm.corpus import documents, odd_records, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, tuples
 
@@ -104,22 +106,29 @@ def test_language_id_with_next_to_nothing_to_learn_from(spark, taught, expected)
 
 
 @pytest.mark.parametrize("discount", [0.6, 0.9])
-@pytest.mark.parametrize("customers, weight", [(1, 5), (2, 0.1), (9, 2), (32, 30), (33, 30), (400, 0.01), (400, 150)])
-def test_table_draws_follow_the_chinese_restaurant_process(customers, weight, discount):
-    tables = np.arange(customers + 1)
-    chances = (tables == 1).astype(float)
+@pytest.mark.parametrize("customers", [1, 2, 9, 33, 400, 1_025, 5_000])
+@pytest.mark.parametrize("weight_per_customer", [1e-4, 0.05, 0.4, 3, 2_000])
+def test_table_draws_follow_the_chinese_restaurant_process(customers, weight_per_customer, discount):
+    tables, weight, count = np.arange(customers + 1), weight_per_customer * customers, 100_000
+    logs = np.where(tables == 1, 0, -np.inf)
     for seated in range(1, customers):
-        chances = chances * (seated - discount * tables) + np.roll(chances, 1) * weight
-        chances /= chances.sum()
-    mean = chances @ tables
-    deviation = math.sqrt(chances @ (tables - mean) ** 2)
+        joining = logs[: seated + 2] + np.log(np.abs(seated - discount * tables[: seated + 2]) + 1e-300)
+        logs[1 : seated + 2] = np.logaddexp(joining[1:], logs[: seated + 1] + math.log(weight))
+    chances = np.exp(logs - np.logaddexp.reduce(logs))
 
-    uniforms = (np.arange(20_000) + 0.5) / 20_000
-    drawn = draw_tables(np.full(20_000, customers), np.full(20_000, float(weight)), uniforms, discount)
-    if customers <= 32:
-        assert np.bincount(drawn, minlength=customers + 1) / 20_000 == pytest.approx(chances, abs=1e-3)
-    assert drawn.mean() == pytest.approx(mean, rel=0.03)
-    assert drawn.std() == pytest.approx(deviation, rel=0.25, abs=0.15)
+    keys = arrays.mix(np.arange(count, dtype=np.uint64))
+    drawn = TableLaw(discount).draw(np.full(count, customers), np.full(count, float(weight)), keys)
+    assert np.bincount(drawn, minlength=customers + 1).cumsum() / count == pytest.approx(chances.cumsum(), abs=0.005)
+
+
+@pytest.mark.parametrize("discount", [0.01, 0.6, 0.99])
+def test_dishes_of_any_size_are_drawn_and_each_draw_is_its_own(discount):
+    chance, law = np.random.default_rng(0), TableLaw(discount)
+    customers = (10 ** chance.uniform(0, 13, 5_000)).astype(np.int64)
+    weights, keys = customers * 10 ** chance.uniform(-13, 6, 5_000), chance.integers(2**64, size=5_000, dtype=np.uint64)
+    drawn = law.draw(customers, weights, keys)
+    assert ((drawn >= 1) & (drawn <= customers)).all()
+    assert np.array_equal(law.draw(customers[::7], weights[::7], keys[::7]), drawn[::7])
 
 
 def test_counts_and_base_scores_equal_plain_python(spark, monkeypatch):
@@ -172,6 +181,34 @@ def test_a_corpus_without_repeats_has_one_seating_and_a_closed_form(spark):
     assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(np.log10(expected))
 
 
+def test_scores_of_a_corpus_with_repeats_approach_the_mean_over_all_seatings(spark):
+    context, parent = Prior(0.5, 4), Prior(0.5, 4)
+    # In the text "a a a a a", the pair (a, a) has four customers, and the pairs (end, a) and (a, end) one each.
+
+    def stirling(customers, tables):
+        if not 0 < tables <= customers:
+            return customers == tables
+        return stirling(customers - 1, tables - 1) + (customers - 1 - 0.5 * tables) * stirling(customers - 1, tables)
+
+    def rising(step, count):
+        return math.prod(4 + step * index for index in range(count))
+
+    odds, chances = [], []
+    for tables, parent_tables in product(range(1, 5), range(1, 6)):
+        in_context = rising(0.5, tables + 1) * stirling(4, tables)
+        in_parent = rising(0.5, parent_tables + 1) / rising(1, tables + 2) * stirling(tables + 1, parent_tables)
+        odds.append(in_context * in_parent / 3**parent_tables)
+        fresh = parent.new_table_weight(parent_tables + 1) / 3
+        word, end = ((own + fresh) / (6 + tables) for own in (tables + 1 - 0.5 * parent_tables, 0.5))
+        opening = context.new_table_weight(tables + 1)
+        chances.append([(0.5 + 4.5 * word) / 5, (4 - 0.5 * tables + opening * word) / 9, (0.5 + opening * end) / 9])
+    expected = np.log10(np.average(chances, axis=0, weights=odds)).sum()
+
+    docs = documents(spark, ["a a a a a", "a a"], partitions=1)
+    scored = score_likelihood(docs, F.col("doc_id") == 0, context, parent, burn_in=1, samples=10)
+    assert dict(tuples(scored, "doc_id", "score"))[1] == pytest.approx(expected, abs=0.02)
+
+
 @pytest.mark.parametrize("texts", [[], ["a b", None]])
 def test_a_model_of_nothing_scores_zero(spark, texts):
     scored = score_likelihood(documents(spark, texts), F.lit(False), burn_in=0, samples=1)
