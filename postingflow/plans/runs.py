@@ -45,15 +45,18 @@ class Run:
         )
 
 
-def _write(store: Store, row: DataFrame, attempts: int = _LOG_ATTEMPTS) -> None:
+def _write(store: Store, run_id: str, row: DataFrame, attempts: int = _LOG_ATTEMPTS) -> None:
     try:
         with store.transaction() as transaction:
-            transaction.upsert(PIPELINE_LOGS, row)
+            if transaction.read(PIPELINE_LOGS).filter(F.col("run_id") == run_id).isEmpty():
+                transaction.append(PIPELINE_LOGS, row)
+            else:
+                transaction.update(PIPELINE_LOGS, row, row.drop("run_id").columns)
             transaction.fold(PIPELINE_LOGS)
     except WriteConflict:
         if attempts == 1:
             raise
-        _write(store, row, attempts - 1)
+        _write(store, run_id, row, attempts - 1)
 
 
 @contextmanager
@@ -69,8 +72,8 @@ def logged(store: Store, dag_id: str, run_id: str | None = None, started_at: dat
         yield run
     except Exception as error:
         try:
-            _write(store, run.log_row(error))
+            _write(store, run.run_id, run.log_row(error))
         except Exception:
             log.exception("the failure of run %s could not be logged", run.run_id)
         raise
-    _write(store, run.log_row(None))
+    _write(store, run.run_id, run.log_row(None))
