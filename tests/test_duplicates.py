@@ -118,7 +118,7 @@ def test_the_search_of_crowded_buckets_finds_all_that_pairing_them_off_would(spa
     assert_finds_reposts(searched, records)
 
 
-def test_the_letters_of_one_template_take_a_few_checks_each(spark, monkeypatch):
+def test_the_crowds_of_one_template_take_less_than_a_check_per_letter(spark, monkeypatch):
     chance, checked, check = random.Random(11), [], reposts._earliest_matches
 
     def counting(candidates, texts):
@@ -131,7 +131,8 @@ def test_the_letters_of_one_template_take_a_few_checks_each(spark, monkeypatch):
     records = [job(number, description=letter) for number, letter in enumerate(letters)]
     monkeypatch.setattr(reposts, "_earliest_matches", counting)
     assert_finds_reposts(reposts.find_reposts(frame(spark, JOBS, records), frame(spark, RAW_JOBS, records)), records)
-    assert sum(checked) < 20 * len(records), checked
+    # The first checks are those within small buckets, whose size bounds them.
+    assert 0 < sum(checked[1:]) < len(records)
 
 
 def test_a_flood_behind_look_alikes_stops_at_the_turn_of_its_first_match(spark, monkeypatch):
