@@ -43,7 +43,8 @@ _SECTION_KINDS = {
         r"|who are we|what we do|why (?:join|work|us|you['’]ll love)|(?:our|the) (?:story|company"
         r"|history|culture|values)"
         r"|our mission|company (?:overview|description|profile)|apply|(?:hiring|interview|application) process"
-        r"|about (?!you|(?:the|this) (?:job|role|position|work|opportunity))\w+)\b|\A(?:meet|company)\b"
+        r"|about (?!you|(?:the|this) (?:job|role|position|work|opportunity))\w+|promise|(?:to|for) you)\b"
+        r"|\A(?:meet|company)\b|(?:\bnot|n['’]t) need"
     ),
     "wished": rf"{_WISH}|\b(?:nice|bonus\w*|plus(?:es|ses)?|extras?|wish\w*|icing|cherry|great if|impress)\b",
     "duties": r"\b(?:responsibilit\w+|duties|tasks|do|doing|day|mission|impact|role|work|job|position)\b",
@@ -63,7 +64,10 @@ _EMPLOYER_TALK = (
 
 # Lines that act as headings or list items in text without such markup.
 _BULLET = r"(?m)^(?:[-*•·–▪] |\d{1,2}[.)] )"
-_UNMARKED_HEADING = rf"(?m)^(?![{HEADING}{ITEM}])(?:#++ |(?=[^\n:.!?]{{1,60}}+(?::$|\n{ITEM})))"
+_UNMARKED_HEADING = rf"(?m)^(?![{HEADING}{ITEM}])(?:#++ |(?=[^\n:.!?]{{1,60}}+(?::$|\n{ITEM})|.{{1,150}}:\n{ITEM}))"
+
+# A heading that is the first half of a sentence, which each item of its list completes.
+_LEAD_IN = rf"(?i)^{HEADING}(.*\b(?:in|with|of|from|following|countries)):\n"
 
 _SENTENCE_END = (
     r"(?<=[.!?;])(?<!\b(?i:e\.g|i\.e|u\.s|u\.k|u\.s\.a|st|vs|incl)\.) |(?<=。) ?"
@@ -72,6 +76,7 @@ _SENTENCE_END = (
 
 # A clause ends around a verdict in brackets, at a contrast, after a verdict, and before a new subject or a wish.
 _VERDICT = rf"(?:not )?(?:\w+ly )?(?:{DEMANDED}|{WISHED}|bonus)"
+_NEW_START = r"(?:ideally|preferably|optionally|bonus|we|you|there|no (?!\w+ (?:or|and) ))"
 _CLAUSE_ENDS = (
     (rf"\b(?:is|are) ({_VERDICT}),? (?:as|and so) (?:is|are) ([^.\n]++)", "is $1\n$2 is $1"),
     (rf"(?:,| and) ([^,()\n]{{1,60}}\({_VERDICT}\))", "\n$1"),
@@ -79,7 +84,7 @@ _CLAUSE_ENDS = (
     (rf"\((?=[^()\n]{{0,200}}?(?:{_WISH}|{_DEMAND}))([^()\n]{{1,200}}+)\)", "\n$1\n"),
     (r",? (?:but|whereas|while|although|though|however)\b,? ", "\n"),
     (rf"(?<=\S )({_VERDICT})(?:,? and|,| [-–—]) ", "$1\n"),
-    (r"(?:,? and|,| [-–—]) (?=(?:ideally|preferably|optionally|bonus|we|you|there|no (?!\w+ (?:or|and) ))\b)", "\n"),
+    (rf"(?:,? and|(?<!ly),| [-–—]) (?={_NEW_START}\b)", "\n"),
     (r", (?:and )?(?=(?:visa )?sponsorship (?:is|will|can)\b)", "\n"),
     (rf"(\b(?:must|needs?|requires?)\b[^\n]{{0,200}}?), and (?=[^,\n]{{0,200}}(?:{_WISH}))", "$1\n"),
     (rf", with (?=[^,\n]{{0,200}}(?:{_WISH}))", "\n"),
@@ -118,7 +123,9 @@ def clauses(described: DataFrame, about: str | None = None) -> DataFrame:
     carried = described.drop("description").columns
     sections = described.select(*carried, F.posexplode(_sections(F.col("description"))).alias("section_no", "body"))
     headed = with_column_once(sections, "kind", _section_kind(F.regexp_extract("body", f"^{HEADING}(.*)", 1)))
-    lines = headed.select(*carried, "section_no", "kind", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+    lead_in = F.ltrim(F.concat(F.regexp_extract("body", _LEAD_IN, 1), F.lit(" ")))
+    whole_lines = F.split(F.replace("body", F.lit(ITEM), F.concat(F.lit(ITEM), lead_in)), "\n")
+    lines = headed.select(*carried, "section_no", "kind", F.posexplode(whole_lines).alias("line_no", "line"))
 
     # A label such as 'Benefits:' is a heading for its own line.
     label_kind = _section_kind(F.regexp_extract(line, r"^([^:.!?]{1,40}+): ", 1))

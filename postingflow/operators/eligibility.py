@@ -20,17 +20,23 @@ _STATUS = (
     r"|working rights)"
 )
 
+# Many things are based somewhere. It is the applicant or the job where no other word stands between them and the verb.
+_OWN_SUBJECT = (
+    rf"(?:\A|\b(?:{_APPLICANT}|must|should|needs?|have|required|expected|please|role|position|job)(?:['’]\w++)? )"
+    r"(?:(?:who|that|to|be|is|are|will|also|already|only|\w+ly) )*+"
+)
+
 # What stands before the countries that a clause ties applicants to, and what stands after them.
 _TIED_TO = (
-    r"\b(?:(?:based|located|liv(?:e|es|ing)|resid(?:e|es|ing)|domiciled|situated|settled|present|must be|remote(?:ly)?"
-    r"|hir(?:e|ing)|employ|applicants|candidates|applications|people"
+    rf"\b(?:(?:{_OWN_SUBJECT}(?:based|located|liv(?:e|es|ing)|resid(?:e|es|ing)|domiciled|situated|settled|present)"
+    r"(?: and work\w*)?|must be|remote(?:ly)?|hir(?:e|ing)|employ|applicants|candidates|applications|hir\w+ people"
     r"|(?:authori[sz]\w+|eligib\w+|rights?|entitled|permitted|permission|allowed|able|permit) (?:to"
     r"|for) (?:\w+ ){0,2}?work"
     r"|must work)(?: \w+ly| anywhere| somewhere| only)? (?:in|within|inside|from|out of)"
     rf"|{_STATUS} (?:in|of|for)|(?:open|limited|restricted)(?: only)? (?:to|in)|countries:|location:) "
 )
 _TIED_BY = rf"(?:[- ]based {_APPLICANT}|[- ]only\b| {_STATUS})"
-_BE_BASED = r"\b(?:be|are) ([\w. ]{1,40}?)[- ]based\b"
+_BE_BASED = rf"{_OWN_SUBJECT}(?<=be |are |is )([\w. ]{{1,40}}?)[- ]based\b"
 
 # Where the countries of a demand end: at an exception, or where the clause turns to other places.
 _TURN = (
@@ -39,11 +45,6 @@ _TURN = (
     r"|serv(?:e|ing)|support\w*|customers|clients|offices?|teams?)\b"
 )
 
-_OTHER_SUBJECT = (
-    r"\b(?:we(?: are|['’]re)?|company|start-?up|firm|offices?|headquarters|hq|teams?|colleagues|managers?|founders?|ceo"
-    r"|customers|clients|users|partners|suppliers|servers|engineers)(?: (?:who|that|which|is|are|all|\w+ly))*+"
-    r" (?:based|located|liv(?:e|es|ing)|resid\w+|situated|present)\b"
-)
 _NEGATED = r"(?:\b(?:not|cannot|never|unable|no|ineligible)\b|n['’]t\b)"
 # Two negations make a demand: 'we cannot hire outside Spain', 'do not apply unless you live in Spain'.
 _ONLY_THERE = rf"(?i)^.*?{_NEGATED}.*?\b(?:outside(?: of)?|unless .*? in) |^.*?\boutside(?: of)? (?=.*{_NEGATED})"
@@ -58,7 +59,7 @@ _MAY_TIE = (
 
 def _demanded_countries(clause: Column, gazetteer: Gazetteer) -> Column:
     plain = F.regexp_replace(clause, _ONLY_THERE, "you must be in ")
-    positive = F.regexp_replace(plain, rf"(?i)(?:{_NEGATED}(?! only)|{_OTHER_SUBJECT}).*", "")
+    positive = F.regexp_replace(plain, rf"(?i){_NEGATED}(?! only).*", "")
     is_refusal = (plain == clause) & clause.rlike(
         rf"(?i){_NEGATED}(?: be)? (?:eligible|considered|accepted|apply)|ineligible"
     )

@@ -37,7 +37,7 @@ _SPONSORSHIP = (
 _REFUSAL = (
     r"(?:\b(?:not|cannot|never|unable|without|no|nor|neither)\b|n['’]t\b)(?! only| cost| charge| problem| worr)"
     rf"(?: [\w'’-]++,?){{0,7}}? (?:sponsor|{_PERMIT})"
-    rf"|(?:sponsor\w*+|{_PERMIT})(?: \w++){{0,6}}?(?: (?:is|are|will|can|do))?+"
+    rf"|(?:sponsor\w*+|{_PERMIT})(?: (?!who|that|which|if\b)\w++){{0,6}}?(?: (?:is|are|will|can|do))?+"
     r"(?:(?:(?<=is|are|will|can|ship) (?:\w+ly )?not|n['’]t| cannot| won['’]t)\b(?! (?:an? (?:problem|issue)|cost))"
     r"| (?:unavailable|impossible|off the table|out of the question)|[:?] (?:no|none|not)\b)"
 )
@@ -65,7 +65,7 @@ _OTHER_TIME = (
 )
 _EMPLOYERS_TIME = r"\A\W*+(?:our|we|most of|the (?:\w+ )?(?:team|company|office|founders?)|head|hq|customers|clients)\b"
 _ADDRESSES_APPLICANT = (
-    r"\b(?:you|your|applicants?|candidates?|someone|people|must|requir\w+|expect\w*|need|hir\w+"
+    r"\b(?:you|your|applicants?|candidates?|someone|people|only|remote|must|requir\w+|expect\w*|need|hir\w+"
     r"|(?:core|working) hours)\b"
 )
 
@@ -119,7 +119,7 @@ def requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) ->
     Each text is parsed once, where it lies, into a few facts per clause.
     """
     skills, clause, carried = set(skills), F.col("clause"), described.drop("description").columns
-    asks_skills = F.col("need").isin("required", "preferred") & ~clause.rlike(_ZONES)
+    asks_skills = F.col("need").isin("required", "preferred") & ~clause.rlike(f"{_ZONES}|sponsor|relocation")
     read = skill_mentions.with_phrases(adverts.clauses(described), asks_skills, skills)
     terms = F.struct(_visa_stance(F.lower(clause)).alias("stance"), _required_zone(clause).alias("zone"))
     with set_aside(read.select(*carried, "place", "need", "phrases", F.inline(F.array(terms))), "clauses") as facts:

@@ -26,7 +26,7 @@ _LEAST_SURE_SHARE = 0.1
 _HAVING = (
     "experience experienced knowledge expertise proficiency proficient familiarity familiar fluency fluent grasp "
     "command mastery understanding exposure comfort comfortable competence background skilled skill skills expert "
-    "versed certification certified know-how"
+    "versed trained confident certification certified know-how"
 ).split()
 _GRADES = (
     "strong solid good great excellent deep advanced basic proven practical professional hands-on working prior "
@@ -64,13 +64,14 @@ _GRADED = rf"(?:(?:{'|'.join(_GRADES)}) )*+"
 _LIST = rf"{_GRADED}({_PHRASE}(?:(?: (?:[,/&()]|(?:and|or|plus|as well as)\b))++ {_GRADED}{_PHRASE})*+)"
 _PLATFORM = rf" (?:in|on) (?!the ){_LIST}"
 _SURE_PLACES = (
-    rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked) (?:with|in|of|using|at)|exposure "
+    rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked|at §home) (?:with|in|of|using|at)|exposure "
     rf"to|know(?:s|ing)?) {_LIST}",
     rf"\A{_LIST}(?: \))?(?: (?:{'|'.join(_HAVING)})\b| (?:is |are |would be |\w+ly |also "
     rf"|not )*+(?:{DEMANDED}|{WISHED})\b)",
 )
 _LIKELY_PLACES = (
-    rf"(?<!\S)(?:with|us(?:e|es|ed|ing)|via|such as|like|e\.g|includ(?:es|ing)|stack is|needs?|requires?|bring|ideally"
+    r"(?<!\S)(?:with|us(?:e|es|ed|ing)|via|through|such as|like|e\.g|includ(?:es|ing)|stack is|needs?"
+    r"|requires?|bring|ideally"
     rf"|preferably|points for|strong|solid|advanced|experience) {_LIST}",
     rf"(?<!\S)§(?:{_VERBS}|cod(?:e|ing)|program(?:ming)?|runs)\b.{{0,60}}?{_PLATFORM}",
     rf"(?:\A| (?!§)\S++ ){_LIST} (?:{'|'.join(_HAVING)})\b",

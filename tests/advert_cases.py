@@ -1,6 +1,6 @@
 """Adverts with what a careful reader takes from them. All are made up for the tests.
 
-They were written apart from the rules, in other words and trades than the sample tables have.
+They are in other words and of other trades than the sample tables.
 Each is (markup, required skills, preferred skills, visa stance, time zone), with skills joined by ', '.
 """
 
@@ -74,4 +74,51 @@ UNFAMILIAR = [
         "<p>We offer relocation and visa support. A four-hour overlap with AEST is required.</p>",
         "clickhouse, dagster, dimensional modelling, python", "polars", "offered", "AEST",
     ),
+    (
+        "<h3>The team</h3><p>We are twelve people who care about clean code.</p><h3>What you need to succeed</h3><ul>"
+        "<li>At least 5 years of professional Ruby development</li><li>A track record with Sidekiq and Memcached</li>"
+        "<li>You are at home in Vim</li></ul><h3>Icing on the cake</h3><ul><li>Some Haskell</li></ul>",
+        "ruby, sidekiq, memcached, vim", "haskell", None, None,
+    ),
+    (
+        "<p>The ideal candidate is skilled in AutoCAD, Revit and BIM. Knowledge of Rhino is "
+        "desirable but not essential."
+        "</p><p>We are not in a position to sponsor work visas. Meetings are scheduled in IST, so "
+        "you must be available "
+        "then.</p>",
+        "autocad, revit, bim", "rhino", "refused", "IST",
+    ),
+    (
+        "<h2>Responsibilities</h2><ol><li>Run experiments in Optimizely</li><li>Facilitate Kanban ceremonies</li>"
+        "<li>Track adoption through Amplitude</li></ol><h2>Qualifications</h2><ol><li>Conjoint analysis</li>"
+        "<li>Mixpanel a plus</li></ol><p>Relocation package and visa sponsorship provided.</p>",
+        "optimizely, kanban, amplitude, conjoint analysis", "mixpanel", "offered", None,
+    ),
+    (
+        "## Stack\n* Vue\n* Laravel, MySQL\n## Nice if you have\n* Tailwind CSS\n## Why us\n* Yearly retreat\n"
+        "We do not sponsor. Remote within GMT+0 – GMT+3 only.",
+        "vue, laravel, mysql", "tailwind css", "refused", "GMT+0 to GMT+3",
+    ),
+    (
+        "<p><strong>Must have</strong></p><ul><li>Working knowledge of Splunk or Elastic</li><li>Threat modelling</li>"
+        "<li>Penetration testing (Burp Suite, Metasploit)</li></ul><p><strong>Not needed</strong></p><ul><li>COBOL</li>"
+        "</ul><p>On-call shifts follow CST.</p>",
+        "splunk, elastic, threat modelling, penetration testing, burp suite, metasploit", "", None, "CST",
+    ),
+    (
+        "<p>You have used Salesforce and Gong before. Ideally, you have also worked with Outreach. We don't expect any "
+        "Apex. We'll take care of your visa. Please be based in the EST or CST time zones.</p>",
+        "salesforce, gong", "outreach", "offered", "EST or CST",
+    ),
+    (
+        "<h3>Who you are</h3><ul><li>Confident with R and Stata</li><li>Trained in survival analysis</li></ul>"
+        "<h3>Pluses</h3><ul><li>Experience building dashboards in Shiny</li></ul><h3>Our promise to you</h3><ul>"
+        "<li>Private healthcare</li><li>Sabbaticals</li></ul><p>There is no visa sponsorship for this role.</p>",
+        "r, stata, survival analysis", "dashboards, shiny", "refused", None,
+    ),
+    (
+        "<p>Required: Verilog, VHDL. Preferred: SystemC.</p><p>Our lab in Pune runs on IST. We gladly sponsor H-1B and "
+        "green cards for people who don't have them.</p>",
+        "verilog, vhdl", "systemc", "offered", None,
+    ),
 ]

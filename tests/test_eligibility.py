@@ -51,6 +51,12 @@ def test_only_countries_that_applicants_are_tied_to_count(spark):
         "You will work with a team located in Egypt.": "",
         "You don't need to live in Germany. Residency in Italy is not required.": "",
         "Ideally you live in Norway.": "",
+        "Only candidates currently residing in Argentina or Uruguay will be considered.": "AR UY",
+        "We can only employ people who live in Denmark, Sweden, or Finland.": "DK FI SE",
+        "Applicants should be physically located in Viet Nam. UK work authorisation is required.": "GB VN",
+        "<p>You must live in one of these countries:</p><ul><li>Uganda</li><li>Rwanda</li></ul>": "RW UG",
+        "We are a Netherlands-based company. Acme is a fintech based in Lithuania.": "",
+        "You'll report to a director based in Hungary, though many of us live in Serbia.": "",
         "We cannot hire in Russia. Residents of Cuba are not eligible.": "",
         "You must live in Europe, in a US time zone, or in New Mexico.": "",
         "<script>'You must be based in Finland.'</script><!-- must live in Sweden -->": "",
