@@ -113,7 +113,7 @@ def outline_text(html: Column) -> Column:
     A short paragraph that is bold throughout is a heading too. Where the markup has blocks, a line
     break within a sentence is a space.
     """
-    markup = F.translate(_markup(html), HEADING + ITEM, "")
+    markup = F.regexp_replace(_markup(html), f"[{HEADING}{ITEM}]", "")
     marked = F.regexp_replace(F.regexp_replace(markup, _HEADING_TAG, f"\f{HEADING}"), _ITEM_TAG, f"\f{ITEM}")
 
     def lines(text: Column) -> Column:

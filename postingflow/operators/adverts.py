@@ -101,6 +101,11 @@ def _sections(html: Column) -> Column:
     return F.split(F.regexp_replace(listed, _UNMARKED_HEADING, HEADING), f"(?={HEADING})")
 
 
+def _sentences(line: Column) -> Column:
+    """`split` would compile the pattern anew for every line."""
+    return F.split(F.regexp_replace(F.ltrim(line, F.lit(HEADING + ITEM)), _SENTENCE_END, "\n"), "\n")
+
+
 def _clauses(sentence: Column) -> Column:
     cut = sentence
     for clause_end, replacement in _CLAUSE_ENDS:
@@ -133,7 +138,7 @@ def clauses(described: DataFrame, about: str | None = None) -> DataFrame:
         *carried, "section_no", "line_no", "section",
         line.startswith(ITEM).alias("is_item"),
         line.startswith(HEADING).alias("is_heading"),
-        F.posexplode(F.split(F.ltrim(line, F.lit(HEADING + ITEM)), _SENTENCE_END)).alias("sentence_no", "sentence"),
+        F.posexplode(_sentences(line)).alias("sentence_no", "sentence"),
     )
     chosen = sentences.filter(sentence.rlike(about)) if about else sentences
     cut = chosen.withColumn("is_told", F.lower(sentence).rlike(_EMPLOYER_TALK)).select(

@@ -95,7 +95,9 @@ def _stem(phrase: Column) -> Column:
 def _tagged(clause: Column, known: Iterable[str]) -> Column:
     common = {*StopWordsRemover.loadDefaultStopWords("english"), *_HAVING, *_GRADES, *_OTHER_ADVERT_WORDS}
     # A slash between longer words is a choice, as in 'Java/Scala', and not part of a name, as in 'CI/CD'.
-    text = F.regexp_replace(F.translate(F.lower(clause), "’", "'"), r"(?<=\w{3}|[+#])/(?=\w{3})|(?<=\band)/", " / ")
+    text = F.regexp_replace(
+        F.replace(F.lower(clause), F.lit("’"), F.lit("'")), r"(?<=\w{3}|[+#])/(?=\w{3})|(?<=\band)/", " / "
+    )
     for skill in sorted(skill for skill in known if " " in skill and common & set(skill.split())):
         text = F.replace(text, F.lit(skill), F.lit(skill.replace(" ", "_")))
 

@@ -67,9 +67,9 @@ def scrape_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_raw_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after all valid postings are merged into it."""
-    store = trial_store(spark, data_dir, RAW_JOBS)
+    store, postings = trial_store(spark, data_dir, RAW_JOBS), read_table(spark, data_dir, POSTINGS)
     with store.transaction() as transaction:
-        loaded = stages.load(transaction, read_table(spark, data_dir, POSTINGS))
+        loaded = stages.load(transaction, postings, postings.count())
     return _merged_raw_jobs(store, loaded)
 
 
