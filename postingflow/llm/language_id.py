@@ -15,7 +15,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.llm import arrays
@@ -23,9 +23,6 @@ from postingflow.llm.tasks import Columns, map_batches, map_texts, rebatch, sett
 
 UNDETERMINED = "und"
 
-# More labels than this are refused as a mistake, because the code table is held in memory.
-MAX_LANGUAGES = 1_000
-
 _ORDERS = (2, 3, 5)
 _BUCKET_BITS = 18
 _STRETCH_BYTES = 1 << 16
@@ -132,27 +129,34 @@ def _bit_weights(counts: DataFrame, totals: dict[str, int], code: np.ndarray, sm
     sides = np.hstack([code == 1, code == -1])
     shares = sides / np.maximum(sides.sum(axis=0), 1) / np.array([*totals.values()])[:, None]
     share_table = counts.sparkSession.createDataFrame(pa.table({"lang": list(totals), "shares": shares.tolist()}))
-    frequencies = [F.sum(F.col("count") * F.col("shares")[side]).alias(str(side)) for side in range(sides.shape[1])]
-    table = counts.join(F.broadcast(share_table), "lang").groupBy("bucket").agg(*frequencies).toArrow()
-    floor = smoothing / np.mean([*totals.values()])
-    positive, negative = np.split(np.log(np.array([column.to_numpy() for column in table.columns[1:]]) + floor), 2)
-    weights = np.zeros((code.shape[1], 1 << _BUCKET_BITS), np.float32)
-    weights[:, table["bucket"].to_numpy()] = positive - negative
+    bits, floor = code.shape[1], smoothing * len(totals) / sum(totals.values())
+
+    def log_frequency(side: int) -> Column:
+        return F.log(F.sum(F.col("count") * F.col("shares")[side]) + floor)
+
+    ratios = ((log_frequency(bit) - log_frequency(bits + bit)).cast("float").alias(str(bit)) for bit in range(bits))
+    by_bucket = counts.join(F.broadcast(share_table), "lang").groupBy(F.col("bucket").cast("int").alias("bucket"))
+    buckets, *columns = (column.to_numpy() for column in by_bucket.agg(*ratios).toArrow().columns)
+    weights = np.zeros((bits, 1 << _BUCKET_BITS), np.float32)
+    weights[:, buckets] = columns
     return weights
 
 
-def fit(labelled: DataFrame, smoothing: float = 0.5, seed: int = 0) -> LanguageModel:
+def fit(labelled: DataFrame, smoothing: float = 0.5, seed: int = 0, most_languages: int = 1_000) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null. Repeated rows count twice.
 
     One pass counts n-grams and a second measures how often each bit is right. Languages weigh the
-    same however many rows they have.
+    same however many rows they have. Only the finished weights reach the driver. They and the code
+    table grow with the number of languages, so more than `most_languages` are refused as a mistake.
     """
+    if smoothing <= 0:
+        raise ValueError("smoothing must be above 0")
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
     counts = settle(partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
-    totals = dict(counts.groupBy("lang").sum("count").orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    totals = dict(counts.groupBy("lang").sum("count").orderBy("lang").take(most_languages + 1))
+    if len(totals) > most_languages:
+        raise ValueError(f"lang has more than {most_languages} values")
     code = codewords(len(totals), seed)
     if not totals:
         return LanguageModel([], code, np.zeros((1, 0)), code)

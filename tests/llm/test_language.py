@@ -85,6 +85,13 @@ def test_weights_margins_and_reliabilities_equal_plain_python(spark):
         assert reliability == pytest.approx(accuracy / accuracy.sum())
 
 
+def test_more_languages_than_allowed_are_refused_and_none_is_dropped(spark):
+    docs = documents(spark, [dict(lang=lang, text=lang * 9) for lang in ("aa", "bb", "cc")])
+    assert language_id.fit(docs, most_languages=3).languages == ["aa", "bb", "cc"]
+    with pytest.raises(ValueError, match="more than 2 values"):
+        language_id.fit(docs, most_languages=2)
+
+
 def test_languages_of_odd_rows(spark):
     chance = random.Random(2)
     records = [dict(lang="bb", text=prose(chance, 500, "bb"))]
