@@ -27,6 +27,9 @@ BLOCK = "block"
 BLOCK_BYTES = 8 << 20
 SHARD_ENTRIES = 1 << 20
 
+# So many blocks hold as much text as an input split of Spark's default size.
+MOST_PER_TASK = 16
+
 # A block inside a task: its number under `BLOCK`, and its tables and arrays by column name.
 Block = dict
 Parts = Mapping[str, pa.Table | np.ndarray]
@@ -67,9 +70,13 @@ def _frozen_row(parts: Parts) -> Columns:
 
 
 def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
-    """Partition by a `number` below `count`, in turn. Hashing so few and so heavy keys would pile several up."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(max(min(count, most), 1), number)
+    """Partition by a `number` below `count`, in turn. Hashing so few and so heavy keys would pile several up.
+
+    Where the session's shuffle partitions would each get over `MOST_PER_TASK` numbers there are more
+    of them, so that a task does not grow with the corpus.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(min(count, configured), math.ceil(count / MOST_PER_TASK), 1), number)
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postingflow.llm import arrays, blocks, tasks
 from tests.llm.corpus import words_of
@@ -98,3 +100,11 @@ def test_many_parts_are_added_with_one_join(spark):
     assert set(tuples(joined)) == {
         (number, *(number + step if number >= step else None for step in range(3))) for number in range(packed.count)
     }
+
+
+@pytest.mark.parametrize(("count", "tasks_used", "largest"), [(3, 3, 1), (20, 8, 3), (500, 32, blocks.MOST_PER_TASK)])
+def test_a_task_is_dealt_a_bounded_number_of_blocks_however_many_there_are(spark, count, tasks_used, largest):
+    numbers = spark.range(count).select(F.col("id").cast("int").alias(blocks.BLOCK))
+    dealt = blocks.deal(numbers, blocks.BLOCK, count).select(F.spark_partition_id())
+    loads = Counter(task for (task,) in dealt.collect())
+    assert (loads.total(), len(loads), max(loads.values())) == (count, tasks_used, largest)
