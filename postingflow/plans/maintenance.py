@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.operators import scoring, upkeep
-from postingflow.plans import backfill
+from postingflow.plans import backfill, progress
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import JOBS, RAW_JOBS, STORED_TABLES, Table
 from postingflow.session import materialize
@@ -27,7 +27,7 @@ def import_tables(input_dir: str, store: Store) -> None:
             rows = table.conform(read_table(store.spark, input_dir, table).select(present))
             if examples := upkeep.key_violations(rows, UNIQUE_COLUMNS).take(5):
                 raise ValueError(f"{table.name} has null or repeated keys, such as {examples}")
-            transaction.replace(table, rows)
+            progress.rewrite(transaction, table, rows)
 
 
 def adopt_tables(input_dir: str, store: Store, *tables: Table) -> None:
@@ -89,6 +89,6 @@ def compact(store: Store) -> list[str]:
     with store.transaction() as transaction:
         for table in STORED_TABLES.values():
             if len(folders := transaction.folders(table)) > 1:
-                transaction.replace(table, transaction.read(table))
+                progress.rewrite(transaction, table, transaction.read(table))
                 superseded += [folder for folder in folders if folder.startswith(f"{store.root}/{table.name}/")]
     return superseded

@@ -1,11 +1,12 @@
 """What loading, cleaning and scoring know of their two tables without reading them.
 
-Each step leaves a tally in the marks of its commit. Only writes that no step has tallied, such as an
-import or a compaction, are ever read for it, and those only once.
+Each step leaves a tally in the marks of its commit, and so do an import and a compaction. Only writes
+that nothing has tallied, such as adopted files, are ever read for it, and those only once.
 """
 
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postingflow.operators.skew import Prefilter, prefilter
@@ -27,6 +28,15 @@ class Tally(NamedTuple):
     waiting_since: int = 0
 
 
+def _noted(transaction: Transaction, table: Table) -> Tally:
+    return Tally(**transaction.marks.get(f"{table.name}_tally", {}))
+
+
+def _measures(table: Table) -> tuple[Column, Column]:
+    column, value = _WAITING[table]
+    return F.max("id").alias("highest_id"), F.count_if(F.col(column) == value).alias("waiting")
+
+
 def note(transaction: Transaction, table: Table, known: Tally) -> Tally:
     """Keep `known` as the tally of all that has been written to the table so far."""
     through = transaction.last_write(table)
@@ -37,16 +47,27 @@ def note(transaction: Transaction, table: Table, known: Tally) -> Tally:
 
 def tally(transaction: Transaction, table: Table) -> Tally:
     """The table's tally, brought up to date."""
-    known = Tally(**transaction.marks.get(f"{table.name}_tally", {}))
-    column, value = _WAITING[table]
+    known, (column, _) = _noted(transaction, table), _WAITING[table]
     unseen = transaction.cells_since(table, ["id", column], known.through + 1)
     if unseen is None:
         return known
-    highest_id, waiting = totals(unseen.select("id", column), F.max("id"), F.count_if(F.col(column) == value))
+    highest_id, waiting = totals(unseen.select("id", column), *_measures(table))
     seen = known._replace(highest_id=max(known.highest_id, highest_id or 0), waiting=known.waiting + waiting)
     return note(transaction, table, seen)
 
 
+def rewrite(transaction: Transaction, table: Table, rows: DataFrame) -> None:
+    """Make `rows` the whole table. If it has a tally, that is taken as they are written. No id is given out twice."""
+    if table not in _WAITING:
+        transaction.replace(table, rows)
+        return
+    seen = Observation()
+    transaction.replace(table, rows.observe(seen, *_measures(table)))
+    highest_id = max(_noted(transaction, table).highest_id, seen.get["highest_id"] or 0)
+    written = transaction.last_write(table)
+    note(transaction, table, Tally(written, highest_id, seen.get["waiting"], waiting_since=written))
+
+
 def near_waiting(transaction: Transaction, table: Table) -> Prefilter:
     """A filter that keeps the hashes of the table's waiting rows and hardly any other."""
     known = tally(transaction, table)

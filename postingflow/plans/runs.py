@@ -31,16 +31,16 @@ class Run:
     outcomes: DataFrame
     _start: float = field(default_factory=time.monotonic)
 
-    def log_row(self, error: BaseException | None) -> DataFrame:
-        finished_at = self.started_at + timedelta(seconds=time.monotonic() - self._start)
+    def log_row(self, status: str, error: BaseException | None = None) -> DataFrame:
+        taken = timedelta(seconds=time.monotonic() - self._start)
         return funnel.as_run_logs(self.outcomes, per=()).withColumns(
             {
                 "run_id": F.lit(self.run_id),
                 "dag_id": F.lit(self.dag_id),
-                "status": F.lit("failed" if error else "success"),
+                "status": F.lit(status),
                 "error_message": F.lit(error and describe_error(error)).cast("string"),
                 "started_at": F.lit(self.started_at),
-                "finished_at": F.lit(finished_at),
+                "finished_at": F.lit(None if status == "running" else self.started_at + taken).cast("timestamp"),
             }
         )
 
@@ -59,21 +59,28 @@ def _write(store: Store, run_id: str, row: DataFrame, attempts: int = _LOG_ATTEM
         _write(store, run_id, row, attempts - 1)
 
 
+def _try_to_log(store: Store, run: Run, status: str, error: BaseException | None = None) -> None:
+    """Trouble with the log must neither keep a run from starting nor hide why it failed."""
+    try:
+        _write(store, run.run_id, run.log_row(status, error))
+    except Exception:
+        log.exception("run %s could not be logged as %s", run.run_id, status)
+
+
 @contextmanager
 def logged(store: Store, dag_id: str, run_id: str | None = None, started_at: datetime | None = None) -> Iterator[Run]:
     """Log the block as one run. An error is logged and then raised on, also if the log cannot be written.
 
-    Each run gets an id of its own by default, so a repair leaves the failure's row. A retry under the
-    same `run_id` replaces it.
+    The row says 'running' and has no end time until the block ends, so a process that is killed outright
+    leaves a trace too. Each run gets an id of its own by default, so a repair leaves the failure's row.
+    A retry under the same `run_id` replaces it.
     """
     nothing_loaded = LOAD_OUTCOMES.empty(store.spark)
     run = Run(dag_id, run_id or uuid.uuid4().hex, started_at or datetime.now(UTC), nothing_loaded)
+    _try_to_log(store, run, "running")
     try:
         yield run
-    except Exception as error:
-        try:
-            _write(store, run.run_id, run.log_row(error))
-        except Exception:
-            log.exception("the failure of run %s could not be logged", run.run_id)
+    except (Exception, KeyboardInterrupt, SystemExit) as error:
+        _try_to_log(store, run, "failed", error)
         raise
-    _write(store, run.run_id, run.log_row(None))
+    _write(store, run.run_id, run.log_row("success"))

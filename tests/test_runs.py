@@ -49,6 +49,19 @@ def test_a_retry_replaces_its_own_row_and_unnamed_runs_replace_none(store):
     assert tuples(store.read(PIPELINE_LOGS), "status", "error_message") == [("success", None)] * 3
 
 
+def test_a_run_shows_as_running_until_it_ends_and_an_interrupt_fails_it(store):
+    def logged():
+        return tuples(store.read(PIPELINE_LOGS), "status", "error_message", "finished_at")
+
+    with pytest.raises(KeyboardInterrupt), runs.logged(store, "nightly", "stopped"):
+        assert logged() == [("running", None, None)]
+        raise KeyboardInterrupt("by hand")
+    [(status, message, finished_at)] = logged()
+    assert (status, message) == ("failed", "KeyboardInterrupt: by hand") and finished_at
+    with runs.logged(store, "nightly", "stopped"):
+        assert logged() == [("running", None, None)]
+
+
 def test_a_log_that_cannot_be_written_does_not_hide_the_failure(store, monkeypatch):
     def failing_commit(_):
         raise OSError("store is down")
