@@ -13,6 +13,7 @@ from postingflow.functions.html import HEADING, ITEM, outline_text
 # The verdicts by which a clause wishes for something, demands it or waives it.
 WISHED = (
     r"(?:an? (?:\w+ ){0,2}?)(?:plus|advantage|asset|bonus|benefit)|(?:nice|good|great).to.haves?|preferred|preferable"
+    r"|an? (?:nice|welcome|useful) (?:extra|addition)"
     r"|desirable|desired|optional|helpful|useful|beneficial|advantageous|welcomed?|appreciated|valued|handy"
 )
 DEMANDED = (
@@ -24,7 +25,9 @@ _WISH = (
     r"|credit|if)|preferably"
     r"|ideally|optionally|(?:not|n['’]t) (?:\w+ly )?(?:required|essential|mandatory|a must|a requirement)|stands? out"
     r"|sets? you apart|an edge|even better|would (?:be (?:nice|great|good|ideal)|help|love)|['’]d love|helps\W*+\z"
-    r"|we prefer|n['’]t hurt)\b|\A(?:bonus|plus):"
+    r"|(?:would|['’]d) be (?:\w+ly )?(?!required|needed|essential|necessary|expected)\w++(?= if\b|\W*+\z)"
+    r"|be (?:thrilled|delighted|impressed)|(?:given?|have a) preference|preference (?:is|will|goes)|favou?rabl[ey]"
+    r"|(?:highly|well) regarded|we prefer|\w+n['’]t hurt)\b|\A(?:bonus|plus):"
 )
 _DEMAND = rf"\b(?:{DEMANDED}|needs?|requires?|have to)\b"
 _WAIVER = (
@@ -32,6 +35,8 @@ _WAIVER = (
     r"|(?:\bnot|n['’]t|\bnever|\bno longer) (?:be )?(?:need(?:ed)?|necessary|us(?:e|ed|ing)|require"
     r"|expect(?:ed)?|ask|involve"
     r"|touch|have to|required to|part of|matter|work with)\b|\bneed(?: not|n['’]t)\b|\b(?:unnecessary|irrelevant)\b"
+    r"|\b(?:worry|worries|fine|ok(?:ay)?|no problem) if\b|\bwe(?:['’]ll| will| can) (?:teach|train) you\b"
+    r"|\byou(?:['’]ll| will| can) (?:learn|pick up)\b"
 )
 
 # What a heading says of its section. The first kind that matches counts, and any other heading starts an 'other'.
@@ -44,7 +49,11 @@ _SECTION_KINDS = {
         r"|history|culture|values)"
         r"|our mission|company (?:overview|description|profile)|apply|(?:hiring|interview|application) process"
         r"|about (?!you|(?:the|this) (?:job|role|position|work|opportunity))\w+|promise|(?:to|for) you)\b"
-        r"|\A(?:meet|company)\b|(?:\bnot|n['’]t) need"
+        r"|\A(?:meet|company|why(?! you\b))\b|(?:\bnot|n['’]t) need"
+    ),
+    "terms": (
+        r"\A(?:(?:job|work|working|employment|contract|office|the) )?(?:locations?|contract|type|terms|conditions"
+        r"|hours|schedule|time ?zones?|department|reports to|start date|logistics|eligibility)\W*+\z"
     ),
     "wished": rf"{_WISH}|\b(?:nice|bonus\w*|plus(?:es|ses)?|extras?|wish\w*|icing|cherry|great if|impress)\b",
     "duties": r"\b(?:responsibilit\w+|duties|tasks|do|doing|day|mission|impact|role|work|job|position)\b",
@@ -101,6 +110,13 @@ def _sections(html: Column) -> Column:
     return F.split(F.regexp_replace(listed, _UNMARKED_HEADING, HEADING), f"(?={HEADING})")
 
 
+def _last_item_no(body: Column) -> Column:
+    def line_count(text: Column) -> Column:
+        return F.size(F.split(text, "\n"))
+
+    return F.when(body.contains(ITEM), line_count(body) - line_count(F.substring_index(body, ITEM, -1)))
+
+
 def _sentences(line: Column) -> Column:
     """`split` would compile the pattern anew for every line."""
     return F.split(F.regexp_replace(F.ltrim(line, F.lit(HEADING + ITEM)), _SENTENCE_END, "\n"), "\n")
@@ -120,8 +136,9 @@ def clauses(described: DataFrame, about: str | None = None) -> DataFrame:
     If a pattern `about` is given, only the sentences that match it are read.
 
     - `clause` is its visible text, and `place` sorts the clauses of an advert.
-    - `section` is 'asked', 'wished', 'duties', 'told' (the employer's story or benefits) or 'other',
-      and 'heading' for the heading itself. `is_item` says whether the clause stands in a list.
+    - `section` is 'asked', 'wished', 'duties', 'told' (the employer's story or benefits), 'terms'
+      (place, hours or contract) or 'other', and 'heading' for the heading itself. `is_item` says whether
+      the clause stands in a list.
     - `need` is 'required', 'preferred', 'waived' or, where nothing is asked of the applicant, null.
     """
     line, sentence, lowered, section = F.col("line"), F.col("sentence"), F.lower("clause"), F.col("section")
@@ -130,11 +147,16 @@ def clauses(described: DataFrame, about: str | None = None) -> DataFrame:
     headed = with_column_once(sections, "kind", _section_kind(F.regexp_extract("body", f"^{HEADING}(.*)", 1)))
     lead_in = F.ltrim(F.concat(F.regexp_extract("body", _LEAD_IN, 1), F.lit(" ")))
     whole_lines = F.split(F.replace("body", F.lit(ITEM), F.concat(F.lit(ITEM), lead_in)), "\n")
-    lines = headed.select(*carried, "section_no", "kind", F.posexplode(whole_lines).alias("line_no", "line"))
+    lines = headed.withColumn("last_item_no", _last_item_no(F.col("body"))).select(
+        *carried, "section_no", "kind", "last_item_no", F.posexplode(whole_lines).alias("line_no", "line")
+    )
+    # A heading's wish ends with its list.
+    after_wishes = F.when((F.col("kind") == "wished") & (F.col("line_no") > F.col("last_item_no")), "terms")
 
     # A label such as 'Benefits:' is a heading for its own line.
     label_kind = _section_kind(F.regexp_extract(line, r"^([^:.!?]{1,40}+): ", 1))
-    sentences = with_column_once(lines, "section", F.coalesce(label_kind, "kind", F.lit("other"))).select(
+    own_kind = F.coalesce(label_kind, after_wishes, "kind", F.lit("other"))
+    sentences = with_column_once(lines, "section", own_kind).select(
         *carried, "section_no", "line_no", "section",
         line.startswith(ITEM).alias("is_item"),
         line.startswith(HEADING).alias("is_heading"),

@@ -22,17 +22,20 @@ _STATUS = (
 
 # Many things are based somewhere. It is the applicant or the job where no other word stands between them and the verb.
 _OWN_SUBJECT = (
-    rf"(?:\A|\b(?:{_APPLICANT}|must|should|needs?|have|required|expected|please|role|position|job)(?:['’]\w++)? )"
+    rf"(?:\A|\b(?:{_APPLICANT}|must|should|needs?|have|required|expected|please|role|position|job)(?:['’]\w++)? "
+    r"|\b(?:(?:looking|searching) for|seek(?:s|ing)?|hiring|we (?:need|want)) an? (?:(?!to |for )[\w-]++ ){1,4}?)"
     r"(?:(?:who|that|to|be|is|are|will|also|already|only|\w+ly) )*+"
 )
 
 # What stands before the countries that a clause ties applicants to, and what stands after them.
 _TIED_TO = (
     rf"\b(?:(?:{_OWN_SUBJECT}(?:based|located|liv(?:e|es|ing)|resid(?:e|es|ing)|domiciled|situated|settled|present)"
-    r"(?: and work\w*)?|must be|remote(?:ly)?|hir(?:e|ing)|employ|applicants|candidates|applications|hir\w+ people"
+    r"(?: and work\w*)?|must be|remote(?:ly| role| position| job)?|hir(?:e|ing)|employ"
+    r"|applicants|candidates|applications|hir\w+ people"
     r"|(?:authori[sz]\w+|eligib\w+|rights?|entitled|permitted|permission|allowed|able|permit) (?:to"
-    r"|for) (?:\w+ ){0,2}?work"
-    r"|must work)(?: \w+ly| anywhere| somewhere| only)? (?:in|within|inside|from|out of)"
+    r"|for) (?:\w+ ){0,2}?(?:work|employment)|employable|(?:role|position|job|work) \w++ (?:be )?(?:performed|done)"
+    r"|must work|work(?= (?:\w+ly )?from anywhere))(?: \w+ly| anywhere| somewhere| only)? "
+    r"(?:in|within|inside|from|out of|across|throughout)"
     rf"|{_STATUS} (?:in|of|for)|(?:open|limited|restricted)(?: only)? (?:to|in)|countries:|location:) "
 )
 _TIED_BY = rf"(?:[- ]based {_APPLICANT}|[- ]only\b| {_STATUS})"
@@ -49,17 +52,31 @@ _NEGATED = r"(?:\b(?:not|cannot|never|unable|no|ineligible)\b|n['’]t\b)"
 # Two negations make a demand: 'we cannot hire outside Spain', 'do not apply unless you live in Spain'.
 _ONLY_THERE = rf"(?i)^.*?{_NEGATED}.*?\b(?:outside(?: of)?|unless .*? in) |^.*?\boutside(?: of)? (?=.*{_NEGATED})"
 
+_UNLESS_THERE = rf"(?i)^if you\b[^,]*?{_NEGATED}[^,]*? in ([^,]++),.*{_NEGATED}.*"
+
+# A condition says whom the rest of the clause is for and keeps nobody out: 'if you live in Spain, you get a pension'.
+_CONDITION = r"(?i)^(?:if|for|where|when)\b(?:(?!\b(?:must|only|need)\b)[^,])*+(?:,(?! (?:please )?apply\b) ?|\z)"
+
+# Duties, benefits and the employer's products name countries too. They tie nobody unless the clause insists.
+_OTHER_MATTER = (
+    r"(?i)^you(?:['’]ll| will) (?:also |\w+ly )?+(?!(?:be|need|have|hold|live|reside|work|already)\b)"
+    r"|\b(?:gets?|receives?|enjoys?)\b|^(?:our|the) (?:services?|apps?|platform|products?)\b"
+)
+_INSISTS = rf"(?i)\b(?:must|required?|needs? to|have to|only {_APPLICANT}|{_APPLICANT} only)\b"
+
 # Only the sentences with one of these are cut into clauses.
 _MAY_TIE = (
     r"(?i)based|locat|liv|resid|domicil|situat|settled|present|must|remote|hir[ei]|employ|applica|candidate|people"
     r"|authori|eligib|right|entitled|permi|allowed|able to|citizen|national|passport|visa|open|limited|restricted|only"
-    r"|countries|outside"
+    r"|countries|outside|anywhere|performed|done"
 )
 
 
 def _demanded_countries(clause: Column, gazetteer: Gazetteer) -> Column:
-    plain = F.regexp_replace(clause, _ONLY_THERE, "you must be in ")
-    positive = F.regexp_replace(plain, rf"(?i){_NEGATED}(?! only).*", "")
+    plain = F.regexp_replace(clause, _UNLESS_THERE, "you must be in $1")
+    plain = F.regexp_replace(plain, _ONLY_THERE, "you must be in ")
+    positive = F.regexp_replace(plain, rf"{_CONDITION}|{_NEGATED}(?! only).*", "")
+    is_other_matter = plain.rlike(_OTHER_MATTER) & ~plain.rlike(_INSISTS)
     is_refusal = (plain == clause) & clause.rlike(
         rf"(?i){_NEGATED}(?: be)? (?:eligible|considered|accepted|apply)|ineligible"
     )
@@ -70,7 +87,7 @@ def _demanded_countries(clause: Column, gazetteer: Gazetteer) -> Column:
         ),
         F.regexp_extract_all(positive, F.lit(f"(?i){_BE_BASED}"), 1),
     )
-    return F.when(~is_refusal, gazetteer.named_in(F.array_join(stretches, "; ")))
+    return F.when(~is_refusal & ~is_other_matter, gazetteer.named_in(F.array_join(stretches, "; ")))
 
 
 def text_countries(described: DataFrame, gazetteer: Gazetteer) -> DataFrame:

@@ -27,11 +27,12 @@ _PERMIT = r"\b(?:visas?(?! cards?)|permits?|immigration|h-?1b|(?:green|blue) car
 _HELP = r"(?:support|assist\w*|help)"
 _SPONSORSHIP = (
     rf"\bsponsor.{{0,40}}{_PERMIT}|{_PERMIT}.{{0,40}}\bsponsor"
+    rf"|{_PERMIT}(?: (?:and|or|&) \w+)? (?:costs|fees) (?:are|will be) (?:\w+ )?(?:covered|paid)"
     rf"|{_PERMIT}(?: (?:and|or|&) \w+)? {_HELP}|\b(?:{_HELP}|arrange|handle|sort out|take care of"
     rf"|cover)(?: \w+){{0,4}} {_PERMIT}"
     r"|\b(?:offer\w*|provid\w+|requir\w+|need\w*|eligible for|without|no) sponsorship\b(?! (?:packages"
     r"|deals|sales|revenue))"
-    r"|\A\W*+sponsorship(?::| is| will| can| not| (?:un)?available| offered| provided)"
+    r"|\A\W*+sponsorship(?::| is| will| can| may| not| (?:un)?available| offered| provided)"
     r"|\bsponsor(?: (?:\w+ )?(?:candidates|applicants|you)\b| at this time| for this|\W*+\z)"
 )
 _REFUSAL = (
@@ -45,7 +46,8 @@ _REFUSAL = (
 _ZONE = (
     r"(?:(?:UTC|GMT)(?: ?(?:\+/-|[+−±-]) ?\d{1,2}(?::\d\d)?)?|[ECMP][SD]T|[CEW]ES?T|[CEW]AT|[ABGIJK]ST|SAST|MSK|[EP]T"
     r"|(?:SG|HK|PH|PK|BR)T|(?:A[CEKW]|NZ)[SD]T"
-    r"|(?:US |Central |Eastern |Western )?(?:Eastern|Central|Mountain|Pacific|European|India)(?: Standard)? Time)"
+    r"|(?:US |Central |Eastern |Western )?(?:Eastern|Central|Mountain|Pacific|European|India)(?: Standard)? Time"
+    r"|US (?:Eastern|Central|Mountain|Pacific)|(?:Eastern|Pacific)(?= (?:\w+ )?hours))"
 )
 _ZONE_LINK = r"(?:,? (?:to|and|or|through) |, | ?[/–] ?| ?- ?(?=\p{L}))"
 # Several abbreviations are also plain words: 'we eat', 'the west coast'.

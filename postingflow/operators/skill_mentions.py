@@ -26,11 +26,13 @@ _LEAST_SURE_SHARE = 0.1
 _HAVING = (
     "experience experienced knowledge expertise proficiency proficient familiarity familiar fluency fluent grasp "
     "command mastery understanding exposure comfort comfortable competence background skilled skill skills expert "
-    "versed trained confident certification certified know-how"
+    "versed trained confident certification certified know-how adept conversant competent knowledgeable grounding "
+    "competency"
 ).split()
 _GRADES = (
     "strong solid good great excellent deep advanced basic proven practical professional hands-on working prior "
-    "previous past extensive demonstrated modern daily some the both either also ideally preferably especially"
+    "previous past extensive demonstrated modern daily some the both either also ideally preferably especially "
+    "in-depth thorough outstanding exceptional demonstrable significant substantial idiomatic intermediate expert-level"
 ).split()
 _OTHER_ADVERT_WORDS = (
     "year years know knows knowing use uses used using work worked need needs require requires must bring expect "
@@ -39,7 +41,7 @@ _OTHER_ADVERT_WORDS = (
     "ability able practice similar related relevant equivalent tools tooling technologies frameworks stack least "
     "one two three four five several every day required essential mandatory needed necessary expected crucial vital "
     "non-negotiable must-have preferred desirable desired optional helpful useful beneficial advantageous welcome "
-    "appreciated valued highly strongly nice-to-have"
+    "appreciated valued highly strongly nice-to-have someone"
 ).split()
 
 # Verbs that open a duty, and the last words of phrases that name people, terms or traits.
@@ -53,7 +55,32 @@ _NO_SKILL = (
     r"|developers|leadership|peers|player|degree|diploma|languages?|english|authori[sz]ation|permits?|visas?"
     r"|sponsorship|travel|relocation|hours|remote|(?:full|part)-time|attitude|mindset|curiosity|ambiguity|detail"
     r"|environments?|compan(?:y|ies)|start-?ups?|industry|field|time|production|call|letter|cv"
-    r"|references|applicants|candidates|applications)\z"
+    r"|references|applicants|candidates|applications|platforms|providers|protocols|libraries|spirit"
+    r"|communication|communicator|interpersonal|organi[sz]ational|analytical|verbal|problem.solving|teamwork|ethic"
+    r"|self-\w+(?:ed|er)|\w+-(?:oriented|minded|driven|focused|paced)"
+    r"|arabic|chinese|dutch|french|german|hindi|italian|japanese|mandarin|polish|portuguese|russian|spanish)\z"
+)
+
+# Wordings that are put in plain ones before a clause is read, or dropped because what they name is no skill.
+_PLAIN_WORDINGS = (
+    (
+        r"\b(?:degrees?|diploma|ph\.?d|[bm]sc|(?:bachelor|master)'s(?: degree)?"
+        r"|based|located|live|living|reside|residing) in "
+        r"(?:(?!\b(?:with|and (?:have|know|\d)|plus|experience|knowledge|is)\b)[^()])*+"
+        r"|\((?:at least |min\w*+\.? )?\d[^()]{0,10}years?\)",
+        " ",
+    ),
+    (
+        r"\b(?:way around|at ease with|(?:firm )?grip on|you understand(?! the\b)"
+        r"|foundations? in|(?:track )?record (?:of \w+ing|with|in)"
+        r"|(?:least (?:one|two)|one or more) of(?: the following:)?"
+        r"|(?<=ve |has |having |also |already |ly )"
+        r"(?:mastered|touched|tried|studied|practi[cs]ed|administered|programmed|coded|dabbled)(?: with| in)?"
+        r"|experience(?: in| of)? (?!(?:includ|market|account|learn|operat)ing)\w{3,}ing(?: in| with)?"
+        r"(?= (?!and\b|or\b|is\b)\w)) ",
+        "experience with ",
+    ),
+    (r"\b(?:(?:will be |is |are )?considered )?an? (?:\w++ ){0,2}?(?:plus|advantage|asset|bonus|extra)\b", "a plus"),
 )
 
 _TOKEN = r"\.?[\p{L}\p{N}]++(?:[-/.&_'’][\p{L}\p{N}]++)*+[+#]*+|[,:()/&]"
@@ -67,7 +94,7 @@ _SURE_PLACES = (
     rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked|at §home) (?:with|in|of|using|at)|exposure "
     rf"to|know(?:s|ing)?) {_LIST}",
     rf"\A{_LIST}(?: \))?(?: (?:{'|'.join(_HAVING)})\b| (?:is |are |would be |\w+ly |also "
-    rf"|not )*+(?:{DEMANDED}|{WISHED})\b)",
+    rf"|not )*+(?:{DEMANDED}|{WISHED})\b| would be \S++\z)",
 )
 _LIKELY_PLACES = (
     r"(?<!\S)(?:with|us(?:e|es|ed|ing)|via|through|such as|like|e\.g|includ(?:es|ing)|stack is|needs?"
@@ -75,6 +102,7 @@ _LIKELY_PLACES = (
     rf"|preferably|points for|strong|solid|advanced|experience) {_LIST}",
     rf"(?<!\S)§(?:{_VERBS}|cod(?:e|ing)|program(?:ming)?|runs)\b.{{0,60}}?{_PLATFORM}",
     rf"(?:\A| (?!§)\S++ ){_LIST} (?:{'|'.join(_HAVING)})\b",
+    rf"\A{_LIST} (?:is|are|will be) (?:the|our|your) (?:\S++ )?(?:§?tools?|tooling|technologies|stack)\b",
 )
 _ALONE = rf"(?:\A|: ){_LIST}(?: \))?\z"
 
@@ -98,6 +126,8 @@ def _tagged(clause: Column, known: Iterable[str]) -> Column:
     text = F.regexp_replace(
         F.replace(F.lower(clause), F.lit("’"), F.lit("'")), r"(?<=\w{3}|[+#])/(?=\w{3})|(?<=\band)/", " / "
     )
+    for wording, plain in _PLAIN_WORDINGS:
+        text = F.regexp_replace(text, wording, plain)
     for skill in sorted(skill for skill in known if " " in skill and common & set(skill.split())):
         text = F.replace(text, F.lit(skill), F.lit(skill.replace(" ", "_")))
 
@@ -122,10 +152,11 @@ def with_phrases(clauses: DataFrame, is_read: Column, known: Iterable[str]) -> D
             F.when((words == "") | (F.regexp_count(words, F.lit(" ")) >= MOST_WORDS) | words.rlike(_NO_SKILL), None)
             .when(F.col("section") == "heading", None)
             .when(F.array_contains("sure", phrase) & ~is_duty, "sure")
+            .when(F.col("section") == "terms", None)
             .when(is_alone & ~is_duty & F.col("section").isin("asked", "wished"), "sure")
             .when(F.array_contains("likely", phrase) | F.array_contains("sure", phrase), "likely")
             .when(F.col("is_item") & is_alone & ~phrase.contains(" "), "likely")
-            .when(F.col("is_item") & (F.col("section") == "duties") & F.array_contains("last", phrase), "likely")
+            .when(F.col("is_item") & (F.col("section") != "other") & F.array_contains("last", phrase), "likely")
         )
         return F.struct(words.alias("phrase"), place.alias("slot"))
 

@@ -122,3 +122,225 @@ UNFAMILIAR = [
         "verilog, vhdl", "systemc", "offered", None,
     ),
 ]
+
+# Idioms, degrees, soft skills, terms of employment and text that follows a list.
+IDIOMATIC = [
+    (
+        "<h3>Minimum qualifications</h3><ul><li>Bachelor's degree in Computer Science or a related field</li><li>5+ "
+        "years of experience writing Kotlin and Swift</li><li>Excellent written and verbal communication "
+        "skills</li></ul><h3>Preferred qualifications</h3><ul><li>Experience with cloud platforms (e.g., AWS, "
+        "GCP)</li></ul><p>We are not in a position to sponsor employment visas.</p>",
+        "kotlin, swift", "aws, gcp", "refused", None,
+    ),
+    (
+        "<p>You know your way around Ansible and Puppet. It would be a bonus if you have touched Nomad. Don't worry "
+        "if you haven't used Consul. Expect four hours of overlap with US Eastern.</p>",
+        "ansible, puppet", "nomad", None, "US EASTERN",
+    ),
+    (
+        "<h3>About you</h3><ul><li>Experience with relational databases such as MySQL or Oracle</li><li>Experience "
+        "working in a fast-paced environment</li><li>A track record of shipping Elixir</li><li>Strong problem-solving"
+        " skills</li></ul><p>Visa sponsorship: yes.</p>",
+        "relational databases, mysql, oracle, elixir", "", "offered", None,
+    ),
+    (
+        "<p>The ideal candidate is proficient in SolidWorks, AutoCAD and MATLAB. Knowledge of ANSYS is not a must. "
+        "You should be reachable from 9am to 1pm AEST.</p>",
+        "solidworks, autocad, matlab", "ansys", None, "AEST",
+    ),
+    (
+        "<h3>Tech stack</h3><ul><li>Backend: Django, Celery</li><li>Frontend: Vue</li></ul><h3>Good to know</h3><p>We"
+        " will teach you Haskell. Sponsorship may be considered for exceptional candidates.</p>",
+        "django, celery, vue", "", "offered", None,
+    ),
+    (
+        "<p>We are looking for someone who has mastered Figma and Sketch. Any experience of Framer will be considered"
+        " an asset. Prior Webflow experience isn't necessary. The company does not provide immigration "
+        "sponsorship.</p>",
+        "figma, sketch", "framer", "refused", None,
+    ),
+    (
+        "<h3>Requirements</h3><ul><li>Python (3+ years)</li><li>At least one of Prefect, Dagster or "
+        "Luigi</li><li>Expert-level SQL</li><li>Fluent German</li><li>Self-motivated</li></ul><h3>It would be awesome"
+        " if you had</h3><ul><li>Polars</li></ul><p>Time zone: UTC+1 to UTC+4</p>",
+        "python, prefect, dagster, luigi, sql", "polars", None, "UTC+1 to UTC+4",
+    ),
+    (
+        "<p>NetSuite and QuickBooks are the tools you will live in. Xero is a definite plus. Our support desk answers"
+        " from 8 to 6 GMT. Visa and relocation costs are covered.</p>",
+        "netsuite, quickbooks", "xero", "offered", None,
+    ),
+    (
+        "<h3>You have</h3><ul><li>Experience administering Okta and Jamf</li><li>Scripting in Bash or "
+        "PowerShell</li><li>Ability to write clean Perl</li></ul><h3>Why Brightmoor?</h3><ul><li>Stock "
+        "options</li><li>Udemy</li></ul>",
+        "okta, jamf, scripting, bash, powershell, perl", "", None, None,
+    ),
+    (
+        "<p>Must be adept at Photoshop and Illustrator. We'd be thrilled if you also know Blender. No prior knowledge"
+        " of Maya is required. This position is not eligible for visa sponsorship. Stand-up is at 10:00 CET and you "
+        "are expected to attend.</p>",
+        "photoshop, illustrator", "blender", "refused", "CET",
+    ),
+    (
+        "<h3>Essential</h3><p>SAP, Ariba</p><h3>Desirable</h3><p>Coupa</p><h3>Location</h3><ul><li>Lisbon</li></ul><h"
+        "3>Contract</h3><ul><li>Permanent</li></ul><p>We are a licensed visa sponsor.</p>",
+        "sap, ariba", "coupa", "offered", None,
+    ),
+    (
+        "<p>You have a solid foundation in Bayesian statistics and are conversant with Stan. Candidates with Julia "
+        "experience will be given preference. Any time zone is fine, although most of us work in CET.</p>",
+        "bayesian statistics, stan", "julia", None, None,
+    ),
+    (
+        "<h2>What you'll need</h2><ul><li>Master's degree in Mathematics or Physics</li><li>4 years of experience "
+        "developing in Clojure</li><li>Good knowledge of RabbitMQ and Cassandra</li><li>Outstanding interpersonal "
+        "skills</li></ul><h2>Extra points</h2><ul><li>Datomic</li></ul><p>We are unable to provide visa support.</p>",
+        "clojure, rabbitmq, cassandra", "datomic", "refused", None,
+    ),
+    (
+        "<p>You are at ease with HubSpot and Marketo. Having used Braze is a big advantage. You'll learn Iterable on "
+        "the job. The role follows UK hours (GMT).</p>",
+        "hubspot, marketo", "braze", None, "GMT",
+    ),
+    (
+        "<h3>Skills</h3><ul><li>Languages: Ruby, Crystal</li><li>Experience configuring "
+        "Nginx</li><li>Detail-oriented</li><li>Native Spanish</li></ul><h3>Location</h3><ul><li>Madrid</li></ul><p>We"
+        " will sponsor a work visa for the right person.</p>",
+        "ruby, crystal, nginx", "", "offered", None,
+    ),
+    (
+        "<p>Strong command of Revit is mandatory, and Navisworks would be ideal. Our founders met at a Rhino "
+        "conference. You must be able to work in Mountain Time.</p>",
+        "revit", "navisworks", None, "MOUNTAIN TIME",
+    ),
+    (
+        "<h3>Your background</h3><ul><li>You have shipped apps using Flutter</li><li>Deep familiarity with Firebase "
+        "(2+ years)</li><li>Strong organisational skills</li></ul><h3>We'd be delighted "
+        "by</h3><ul><li>Fastlane</li></ul><h3>Why Tarnwick</h3><ul><li>Coursera</li></ul>",
+        "flutter, firebase", "fastlane", None, None,
+    ),
+    (
+        "<p>Applicants need to be well versed in IFRS and GAAP. Preference will be given to applicants who know "
+        "Hyperion. Sponsorship is not offered. Payroll runs at midnight UTC.</p>",
+        "ifrs, gaap", "hyperion", "refused", None,
+    ),
+    (
+        "<h3>Responsibilities</h3><ul><li>Write end-to-end tests in Playwright</li><li>Report to the head of "
+        "quality</li></ul><h3>Requirements</h3><ul><li>Selenium or Appium</li><li>Postman is a nice "
+        "extra</li></ul><p>You are located within UTC-5 to UTC-8.</p>",
+        "playwright, selenium, appium", "postman", None, "UTC-5 to UTC-8",
+    ),
+    (
+        "<p>We expect fluency in Unity and C#. It's fine if you have never used Houdini. Some Unreal experience would"
+        " be lovely. We can help you obtain a work permit.</p>",
+        "unity, c#", "unreal", "offered", None,
+    ),
+    (
+        "<h2>The opportunity</h2><p>Join a small group that runs payments for "
+        "cinemas.</p><h2>Qualifications</h2><ul><li>3-5 years in a backend role</li><li>Production experience with "
+        "Spring Boot and Hibernate</li><li>You understand OAuth and SAML</li><li>Comfortable giving "
+        "feedback</li></ul><h2>Not required, but cool</h2><ul><li>Quarkus</li></ul><p>Work authorization required; we"
+        " do not sponsor.</p>",
+        "spring boot, hibernate, oauth, saml", "quarkus", "refused", None,
+    ),
+    (
+        "<p>Day to day you will be writing Scala and querying ClickHouse. If you have Druid experience, even better. "
+        "We ask that you overlap at least 3 hours with Pacific Time. Perks include a Spotify subscription.</p>",
+        "scala, clickhouse", "druid", None, "PACIFIC TIME",
+    ),
+    (
+        "<h3>What you bring</h3><ul><li>Proven expertise in SEO and Google Analytics</li><li>Hands-on with Ahrefs, "
+        "Semrush or similar</li><li>A passion for storytelling</li></ul><h3>Bonus</h3><ul><li>Basic "
+        "HTML/CSS</li></ul><p>Relocation and visa assistance provided.</p>",
+        "seo, google analytics, ahrefs, semrush", "html, css", "offered", None,
+    ),
+    (
+        "<p>To succeed you need a firm grip on Zendesk and Intercom. Knowing Freshdesk won't hurt. Shifts run "
+        "2pm-10pm IST. Our HQ is in Dublin.</p>",
+        "zendesk, intercom", "freshdesk", None, "IST",
+    ),
+    (
+        "<h4>Must-haves</h4><ul><li>Embedded C and FreeRTOS</li><li>Debugging with JTAG</li><li>Knowledge of "
+        "protocols like SPI, I2C and UART</li></ul><h4>Nice-to-haves</h4><ul><li>Zephyr</li><li>Some "
+        "Altium</li></ul><p>We're sorry, but we can't sponsor visas right now.</p>",
+        "embedded c, freertos, jtag, spi, i2c, uart", "zephyr, altium", "refused", None,
+    ),
+    (
+        "<p>Our analysts use Alteryx and Qlik every day, so you should too. Certification in ITIL is highly regarded."
+        " Interviews take place in EST.</p>",
+        "alteryx, qlik", "itil", None, None,
+    ),
+    (
+        "<h3>Who we need</h3><ul><li>Someone with 6+ years of PHP and Laravel</li><li>Excellent Redis "
+        "knowledge</li><li>Team spirit</li></ul><h3>Our offer</h3><ul><li>JetBrains licence</li><li>Visa "
+        "sponsorship</li></ul><p>Remote within CET +/- 2 hours.</p>",
+        "php, laravel, redis", "", "offered", "CET",
+    ),
+    (
+        "<p>Candidates should demonstrate competency in Workday and Greenhouse. Exposure to Lattice is considered a "
+        "strong plus. Experience with Oracle is not expected. We are not able to offer sponsorship for this "
+        "vacancy.</p>",
+        "workday, greenhouse", "lattice", "refused", None,
+    ),
+]
+
+# Sentences with the countries to which they tie applicants.
+COUNTRY_SENTENCES = {
+    "This position is only available to candidates in Canada.": "CA",
+    "You must hold a valid work permit for Switzerland.": "CH",
+    "Must be a US citizen or green card holder.": "US",
+    "We're hiring across Germany, Austria and Switzerland.": "AT CH DE",
+    "The successful candidate will be based in Ireland.": "IE",
+    "This role can be performed from anywhere in Mexico.": "MX",
+    "You can work from anywhere in Brazil.": "BR",
+    "Eligible countries: Ghana, Kenya, Nigeria": "GH KE NG",
+    "Candidates must have legal authorization for employment in the United States.": "US",
+    "You must be a tax resident of Estonia.": "EE",
+    "We are looking for an engineer based in Colombia.": "CO",
+    "This role requires residence in Belgium.": "BE",
+    "You will manage our hiring in India.": "",
+    "You will support employees in France.": "",
+    "Our remote team in Romania is growing.": "",
+    "You will help citizens of Ukraine find housing.": "",
+    "We recently opened in Singapore.": "",
+    "You must be willing to travel to China.": "",
+    "Our app is available only in Japan.": "",
+    "You must be fluent in the tax law of Italy.": "",
+    "Living in Greece is a plus.": "",
+    "For US-based employees we offer a 401(k).": "",
+    "If you are based in the UK, you also get a pension.": "",
+    "You need to call Australia home.": "AU",
+    "Applicants have to be resident in New Zealand.": "NZ",
+    "We hire worldwide, including in Peru.": "",
+    "This opportunity is exclusively for people living in Portugal.": "PT",
+    "You should already have the right to work in Ireland.": "IE",
+    "We are seeking a designer located in Morocco.": "MA",
+    "The job may be done from anywhere within Canada.": "CA",
+    "Candidates are required to reside in the Philippines.": "PH",
+    "You must be legally employable in Sweden.": "SE",
+    "Only applicants in South Africa will be contacted.": "ZA",
+    "Proof of Singapore residency is required.": "SG",
+    "You will recruit candidates in Poland for our clients.": "",
+    "If you live in Germany, we add a rail pass.": "",
+    "Our service is limited to Turkey for now.": "",
+    "You will interview residents of Nepal.": "",
+    "Our retreat is in Croatia.": "",
+    "Employees based in Spain get meal vouchers.": "",
+    "You must be able to visit suppliers in Thailand.": "",
+    "You have to be located in Chile.": "CL",
+    "You'll need to be a resident of Austria to apply.": "AT",
+    "This job is open only to applicants located in Kenya or Tanzania.": "KE TZ",
+    "Due to payroll rules, you must be living in Poland.": "PL",
+    "We require that you are eligible to work in Canada.": "CA",
+    "Remote within the United States.": "US",
+    "This is a fully remote position in Germany.": "DE",
+    "Valid Australia work rights are essential.": "AU",
+    "You are based in France or Belgium.": "BE FR",
+    "Our engineers are spread across Spain and Italy.": "",
+    "You will open our first office in Egypt.": "",
+    "There is no need to be based in Norway.": "",
+    "Quarterly meetups are held in Iceland.": "",
+    "Experience selling in Brazil is required.": "",
+    "We can only accept applications from India at present.": "IN",
+}

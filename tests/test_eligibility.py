@@ -10,6 +10,7 @@ from postingflow.functions.countries import world
 from postingflow.operators.eligibility import text_countries, with_eligibility
 from postingflow.queries.enrichment import country_eligibility
 from postingflow.schemas import JOBS, RAW_JOBS
+from tests.advert_cases import COUNTRY_SENTENCES
 from tests.support import duckdb_result, evaluate, frame, job, rows, tuples
 
 
@@ -57,6 +58,8 @@ def test_only_countries_that_applicants_are_tied_to_count(spark):
         "<p>You must live in one of these countries:</p><ul><li>Uganda</li><li>Rwanda</li></ul>": "RW UG",
         "We are a Netherlands-based company. Acme is a fintech based in Lithuania.": "",
         "You'll report to a director based in Hungary, though many of us live in Serbia.": "",
+        "If you are not based in Malta, please do not apply.": "MT",
+        "If you live in Malta, you get a pension.": "",
         "We cannot hire in Russia. Residents of Cuba are not eligible.": "",
         "You must live in Europe, in a US time zone, or in New Mexico.": "",
         "<script>'You must be based in Finland.'</script><!-- must live in Sweden -->": "",
@@ -67,6 +70,13 @@ def test_only_countries_that_applicants_are_tied_to_count(spark):
     assert {text: " ".join(found.get(index, [])) for index, text in enumerate(cases)} == cases
 
 
+def test_precision_and_recall_on_sentences_in_varied_wording(spark):
+    described = spark.createDataFrame([(text, text) for text in COUNTRY_SENTENCES], ["job_hash", "description"])
+    actual = {(text, code) for text, codes in tuples(text_countries(described, world(spark))) for code in codes}
+    expected = {(text, code) for text, codes in COUNTRY_SENTENCES.items() for code in codes.split()}
+    assert len(actual & expected) >= 0.95 * max(len(actual), len(expected)), actual ^ expected
+
+
 def test_an_applicant_must_suit_both_the_location_and_all_texts(spark):
     jobs = [job(1), job(2, location="Remote - Nigeria"), job(3, location="Remote - US"), job(4), job(5, location=None)]
     limits = [(2, "Ghana"), (3, "Nigeria"), (4, "Nigeria"), (4, "Ghana")]

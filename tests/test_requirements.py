@@ -1,9 +1,11 @@
 """What adverts ask of applicants, by hand-made cases and by precision and recall. All adverts here are made up."""
 
+import pytest
+
 from postingflow.operators.requirements import requirements
 from postingflow.plans import enrichment
 from postingflow.schemas import JOB_ADVERTS
-from tests.advert_cases import UNFAMILIAR
+from tests.advert_cases import IDIOMATIC, UNFAMILIAR
 from tests.support import frame, job, seed, tuples
 
 SKILLS = ("required_skills", "preferred_skills")
@@ -46,6 +48,9 @@ def test_required_and_preferred_skills(spark):
         "<p>You know Python, SQL,\nKafka (preferred) and Git.</p>": (["git", "python", "sql"], ["kafka"]),
         "Experience with Rust, Go, Redis and MongoDB is required.": (["go", "mongodb", "redis", "rust"], []),
         "Experience with Avro is required and a second language is a plus.": (["avro"], []),
+        "Knowing Kafka won't hurt. Don't worry if you haven't used Spark.": ([], ["kafka"]),
+        "<h3>Requirements</h3><ul><li>A degree in Physics and experience with Nim</li></ul>": (["nim"], []),
+        "<h3>Location</h3><ul><li>Lisbon</li></ul><p>You have steered large rewrites.</p>": ([], []),
         "<ul>" + "<li>Plan and tune, with Spark, (and more)</li>" * 3_000 + "</ul>": (["spark"], []),
         "": ([], []),
         None: ([], []),
@@ -91,6 +96,8 @@ def test_time_zones(spark):
         "You will work EST/PST hours.": ("EST or PST",),
         "Applicants must live in the WAT time zone.": ("WAT",),
         "Applications close at noon EST; your working day follows GMT+2.": ("GMT+2",),
+        "<h3>Nice to have</h3><ul><li>dbt</li></ul><p>You will work CET hours.</p>": ("CET",),
+        "<h3>Nice to have</h3><ul><li>dbt</li><li>You work CET hours</li></ul>": (None,),
         "Our servers work in UTC. We eat together during work hours.": (None,),
         "Our head office is located in the CET zone.": (None,),
         "You don't have to work CET hours. Work from any time zone.": (None,),
@@ -99,12 +106,13 @@ def test_time_zones(spark):
     assert read(spark, cases, "timezone_requirement") == cases
 
 
-def test_precision_and_recall_on_unfamiliar_adverts(spark):
-    found = read(spark, [markup for markup, *_ in UNFAMILIAR], *SKILLS, "visa_stance", "timezone_requirement")
+@pytest.mark.parametrize("cases", [UNFAMILIAR, IDIOMATIC], ids=["other trades", "idiomatic"])
+def test_precision_and_recall_on_unfamiliar_adverts(spark, cases):
+    found = read(spark, [markup for markup, *_ in cases], *SKILLS, "visa_stance", "timezone_requirement")
     shares, errors = [], []
     for column in range(4):
         expected = {
-            (at, entry) for at, case in enumerate(UNFAMILIAR) for entry in (case[1 + column] or "").split(", ") if entry
+            (at, entry) for at, case in enumerate(cases) for entry in (case[1 + column] or "").split(", ") if entry
         }
         cells = [values[column] if column < 2 else [values[column]] for values in found.values()]
         actual = {(at, entry) for at, cell in enumerate(cells) for entry in cell if entry}
