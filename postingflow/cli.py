@@ -123,7 +123,7 @@ def run_daily(call: Call) -> None:
     """Scrape the landed responses, load, clean and score them, write the digests and publish the models."""
     options = call.options
     feeds = [FEEDS[name] for name in options.feeds]
-    chosen = {name: getattr(options, name) for name in ("since", "watch_list", "database", "run_id")}
+    chosen = {name: getattr(options, name) for name in ("since", "watch_list", "database", "run_id", "only_new")}
     counts = daily.run(options.input, call.store, options.as_of, call.search, feeds, **chosen)
     print(json.dumps(counts))
 
@@ -131,7 +131,8 @@ def run_daily(call: Call) -> None:
 def run_cycle(call: Call) -> None:
     """Run the weekly job and then the daily job, on the earlier watch list if the refresh fails."""
     options = call.options
-    print(json.dumps(cycle.run_week(options.input, call.store, options.as_of, call.search, options.database)))
+    counts = cycle.run_week(options.input, call.store, options.as_of, call.search, options.database, options.only_new)
+    print(json.dumps(counts))
 
 
 def run_resume(call: Call) -> None:
@@ -269,7 +270,9 @@ def _utc_time(text: str) -> datetime:
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per `run_*` function, whose docstring is its help text."""
-    reads, stores, clock, search, publishes, delivers = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    reads, stores, clock, search, scrapes, publishes, delivers = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
     reads.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
     stores.add_argument("--store", required=True, help="root folder of the stored tables")
     clock.add_argument("--as-of", type=_utc_time, help="the run's time in ISO 8601; UTC unless it names an offset")
@@ -281,6 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     search.add_argument(
         "--address", nargs=2, action="append", default=[], metavar=("AUDIENCE", "NAME"), help="one audience's recipient"
     )
+    scrapes.add_argument("--only-new", action="store_true", help="skip runs that were read and have not grown since")
     publishes.add_argument("--database", help="catalog database for the views stg_jobs and fct_active_jobs")
     search.add_argument("--min-score", type=float, default=MATCH_SCORE, help="lowest score worth showing")
     delivers.add_argument("--output", help="new folder to write to")
@@ -298,7 +302,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(run_import, reads, stores)
-    each_day = command(run_daily, reads, stores, clock, search, publishes)
+    each_day = command(run_daily, reads, stores, clock, search, scrapes, publishes)
     each_day.add_argument("--watch-list", help="JSON list of the boards to read, as lines or as one array")
     each_day.add_argument("--run-id", help="the run's name in pipeline_logs; by default a new one")
     each_day.add_argument("--since", type=_utc_time, help="leave the responses of earlier runs unread")
@@ -306,7 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--feeds", nargs="+", choices=list(FEEDS), default=[scraper.__name__ for scraper in scrapers.DAILY_SCRAPERS]
     )
     command(run_resume, stores, clock, search, publishes)
-    command(run_cycle, reads, stores, clock, search, publishes)
+    command(run_cycle, reads, stores, clock, search, scrapes, publishes)
     command(run_backfill, reads, stores, clock, search)
     command(run_weekly, reads, stores, search).add_argument(
         "--candidates", help="JSON list of slugs to use instead of the company_slugs table"

@@ -39,6 +39,12 @@ class Landing:
         details = None if self.details is None else self.details.filter(is_due)
         return replace(self, pages=self.pages.filter(is_due), details=details)
 
+    def runs(self) -> DataFrame:
+        """Per `run_at`, how many `responses` have landed, and `last_landed_at`. No body is read."""
+        landed = [rows.select("run_at", "fetched_at") for rows in (self.pages, self.details) if rows is not None]
+        figures = F.count("*").alias("responses"), F.max("fetched_at").alias("last_landed_at")
+        return reduce(DataFrame.union, landed).groupBy("run_at").agg(*figures)
+
 
 # To add a feed, write a function of this type that returns page columns, `position` and posting columns.
 Scraper = Callable[[Landing], DataFrame]

@@ -21,6 +21,7 @@ def run_week(
     as_of: datetime | None = None,
     search: Search = DEFAULT_SEARCH,
     database: str | None = None,
+    only_new: bool = False,
 ) -> dict[str, int]:
     """Replace the JSON watch list, run the daily job from it, and return the counts.
 
@@ -35,5 +36,6 @@ def run_week(
     except (PySparkException, Py4JJavaError, WriteConflict, OSError):
         log.exception("the watch list was not refreshed")
         refreshed = 0
-    counts = daily.run(input_dir, store, as_of, search, watch_list=store.read(WATCHED_BOARDS), database=database)
+    boards = store.read(WATCHED_BOARDS)
+    counts = daily.run(input_dir, store, as_of, search, watch_list=boards, database=database, only_new=only_new)
     return {"refreshed": refreshed, **counts}

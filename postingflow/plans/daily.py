@@ -16,10 +16,20 @@ from postingflow.operators.scrapers import DAILY_SCRAPERS, Landing, Scraper
 from postingflow.plans import models, runs, stages
 from postingflow.plans.stages import Outcome
 from postingflow.rules import DEFAULT_SEARCH, Search
-from postingflow.schemas import COMPANY_SLUGS, DIGESTS, FEED_PAGES, JOB_DETAILS, JOBS, WATCH_LIST, WATCHED_BOARDS
+from postingflow.schemas import (
+    COMPANY_SLUGS,
+    DIGESTS,
+    FEED_PAGES,
+    JOB_DETAILS,
+    JOBS,
+    LOAD_OUTCOMES,
+    LOADED_RUNS,
+    WATCH_LIST,
+    WATCHED_BOARDS,
+)
 from postingflow.session import set_aside
 from postingflow.sources.company_lists import load_list
-from postingflow.sources.store import Store
+from postingflow.sources.store import Store, Transaction
 from postingflow.sources.tables import read_table
 
 
@@ -32,6 +42,18 @@ def read_landing(spark: SparkSession, input_dir: str, watch_list: DataFrame | No
     )
 
 
+def _unread(transaction: Transaction, landing: Landing) -> Landing | None:
+    """`landing` from the earliest run that has grown since it was last read, or None if no run has.
+
+    A run is read again whole, because a late page can reopen a walk that had ended at its gap. The runs after
+    it come along, so that no last-seen time moves back. All count as read once the transaction commits.
+    """
+    grown = landing.runs().join(transaction.read(LOADED_RUNS), list(LOADED_RUNS.columns), "left_anti")
+    first_run = stages.instant(transaction.upsert(LOADED_RUNS, grown), F.min("run_at"))
+    transaction.fold(LOADED_RUNS)
+    return landing.since(first_run) if first_run else None
+
+
 def _load(
     input_dir: str,
     store: Store,
@@ -39,6 +61,7 @@ def _load(
     feeds: Sequence[Scraper],
     since: datetime | None,
     watch_list: DataFrame | str | None,
+    only_new: bool,
 ) -> tuple[Outcome, DataFrame]:
     """The load, and what it entered in the log. The responses are parsed once."""
     with store.transaction() as transaction:
@@ -47,7 +70,10 @@ def _load(
         elif watch_list is None and transaction.has(WATCHED_BOARDS):
             watch_list = transaction.read(WATCHED_BOARDS)
         landing = replace(read_landing(store.spark, input_dir, watch_list), titles=search.titles)
-        with set_aside(scrapers.scrape(landing.since(since) if since else landing, feeds), "postings") as postings:
+        landing = landing.since(since) if since else landing
+        if only_new and not (landing := _unread(transaction, landing)):
+            return stages.load_nothing(transaction), LOAD_OUTCOMES.empty(store.spark)
+        with set_aside(scrapers.scrape(landing, feeds), "postings") as postings:
             loaded = stages.load(transaction, postings, postings.count())
             return loaded, stages.log_load(transaction, postings, loaded, search.titles, whole_runs=True)
 
@@ -59,13 +85,17 @@ def scrape_and_load(
     feeds: Sequence[Scraper] = DAILY_SCRAPERS,
     since: datetime | None = None,
     watch_list: DataFrame | str | None = None,
+    only_new: bool = False,
 ) -> Outcome:
     """Merge the feeds' relevant postings into the raw table and log their runs.
 
     The boards read are those of `watch_list`, which may be the path of a JSON list; else those that
     the weekly job last chose; else those listed in `input_dir`.
+
+    With `only_new`, the runs that such a load has read before stay unparsed until another of their responses
+    lands, however late. Other feeds, titles or boards therefore apply only to the runs that are read from then on.
     """
-    return _load(input_dir, store, search, feeds, since, watch_list)[0]
+    return _load(input_dir, store, search, feeds, since, watch_list, only_new)[0]
 
 
 def write_digests(store: Store, as_of: datetime, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -101,14 +131,15 @@ def run(
     watch_list: DataFrame | str | None = None,
     database: str | None = None,
     run_id: str | None = None,
+    only_new: bool = False,
 ) -> dict[str, int]:
     """Run the whole job and return each stage's counts.
 
-    `as_of` defaults to the `newest_run`. All landed runs form one batch; `since` leaves the earlier
-    ones of a growing folder unread. The run leaves a row in `pipeline_logs` under its `run_id`. A step
-    that fails ends it, and the error is raised once it is logged.
+    `as_of` defaults to the `newest_run`. All landed runs form one batch. In a growing folder, `since` leaves
+    the earlier ones unread and `only_new` those that were read before, as in `scrape_and_load`. The run leaves a
+    row in `pipeline_logs` under its `run_id`. A step that fails ends it, and the error is raised once it is logged.
     """
     with runs.logged(store, "daily", run_id, as_of) as this_run:
         as_of = this_run.started_at = as_of or newest_run(store.spark, input_dir)
-        loaded, this_run.outcomes = _load(input_dir, store, search, feeds, since, watch_list)
+        loaded, this_run.outcomes = _load(input_dir, store, search, feeds, since, watch_list, only_new)
         return loaded.counts | resume(store, as_of, search, database).counts

@@ -64,6 +64,12 @@ def load(transaction: Transaction, postings: DataFrame, at_most: int | None = No
     return Outcome(written.filter(F.col("is_new").isNotNull()), _report(transaction, "load", counts))
 
 
+def load_nothing(transaction: Transaction) -> Outcome:
+    """Report a load that had no postings, without touching the raw table."""
+    counts = dict.fromkeys(("inserted", "updated", "skipped"), 0)
+    return Outcome(RAW_JOBS.empty(transaction.spark), _report(transaction, "load", counts))
+
+
 def log_load(
     transaction: Transaction, postings: DataFrame, loaded: Outcome, titles: Sequence[str], whole_runs: bool
 ) -> DataFrame:

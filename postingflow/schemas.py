@@ -168,6 +168,11 @@ WATCHED_BOARDS = Table("watched_boards", WATCH_LIST.columns, key=("slug",), form
 
 COMPLETED_RUNS = Table("completed_runs", dict(run_at="timestamp"), key=("run_at",))
 
+# How much of each fetcher run had landed when a daily run that takes only new responses last read it.
+LOADED_RUNS = Table(
+    "loaded_runs", dict(run_at="timestamp", responses="bigint", last_landed_at="timestamp"), key=("run_at",)
+)
+
 DIGESTS = Table(
     "digests",
     dict(
@@ -348,6 +353,6 @@ STORED_TABLES = {
         TREND_SNAPSHOTS, DASHBOARD_PANELS, DASHBOARD_CARDS, POSTING_VERSIONS, DAILY_SKETCHES, SCAM_MARKERS,
         TRUST_MODEL, PAY_MODEL, PAY_ESTIMATES, SEEN_PAGES, QUARANTINED_PAGES, FEED_POSTINGS, BOARD_POSTINGS,
         BOARD_DETAILS, DETAILED_POSTINGS, JUDGED_POSTINGS, ALERT_OUTBOX, SOURCE_VOLUME, LISTING_SPELLS, BOARD_RUNS,
-        BOARD_STATUS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, VERDICTS, LOAD_OUTCOMES, PIPELINE_LOGS,
+        BOARD_STATUS, CLUSTER_LINKS, REPOST_LINKS, VACANCIES, VERDICTS, LOAD_OUTCOMES, PIPELINE_LOGS, LOADED_RUNS,
     )
 }
