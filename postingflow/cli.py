@@ -137,12 +137,16 @@ def run_cycle(call: Call) -> None:
 
 def run_resume(call: Call) -> None:
     """Finish a daily run that stopped after its load."""
-    print(json.dumps(daily.resume(call.store, call.as_of, call.search, call.options.database).counts))
+    with runs.logged(call.store, "resume", started_at=call.as_of) as run:
+        counts = daily.resume(call.store, run.started_at, call.search, call.options.database).counts
+    print(json.dumps(counts))
 
 
 def run_backfill(call: Call) -> None:
     """Apply the runs of parsed postings, up to --as-of, that the store has not completed."""
-    print(json.dumps(backfill.catch_up(call.table(POSTINGS), call.store, call.options.as_of, call.search)))
+    with runs.logged(call.store, "backfill") as run:
+        counts = backfill.catch_up(call.table(POSTINGS), call.store, call.options.as_of, call.search, run)
+    print(json.dumps(counts))
 
 
 def run_weekly(call: Call) -> None:
@@ -205,8 +209,10 @@ def run_expire(call: Call) -> None:
 
 def run_upkeep(call: Call) -> None:
     """Catch up on missed runs of parsed postings, rescore the stored jobs and deactivate the stale ones."""
-    stale_after = timedelta(days=call.options.days)
-    print(json.dumps(maintenance.keep_up(call.table(POSTINGS), call.store, call.as_of, call.search, stale_after)))
+    as_of, stale_after = call.as_of, timedelta(days=call.options.days)
+    with runs.logged(call.store, "upkeep", started_at=as_of) as run:
+        counts = maintenance.keep_up(call.table(POSTINGS), call.store, as_of, call.search, stale_after, logged_as=run)
+    print(json.dumps(counts))
 
 
 def run_publish(call: Call) -> None:
@@ -250,7 +256,7 @@ def run_sql(call: Call) -> None:
     snapshot = call.store.snapshot()
     for table in {*filter(snapshot.has, schemas.STORED_TABLES.values()), schemas.RUN_LOGS}:
         _stored(snapshot, table).createOrReplaceTempView(table.name)
-    views.show_in_session(snapshot.read(schemas.JOBS))
+    views.show_in_session(snapshot.read(schemas.JOBS), views.mart_threshold(snapshot))
     enrichment.vetted_jobs(snapshot).createOrReplaceTempView("vetted_jobs")
     _deliver(call, call.spark.sql(call.options.statement))
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from postingflow.operators.scrapers import relevant
 from postingflow.operators.skew import lookup
 from postingflow.plans import progress, stages
+from postingflow.plans.runs import Run
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import COMPLETED_RUNS, RAW_JOBS
 from postingflow.session import totals
+from postingflow.sources import views
 from postingflow.sources.store import Store
 
 
@@ -32,11 +34,16 @@ def _arrivals(sighted: DataFrame, raw_jobs: DataFrame, first_run: datetime) -> D
 
 
 def catch_up(
-    postings: DataFrame, store: Store, until: datetime | None = None, search: Search = DEFAULT_SEARCH
+    postings: DataFrame,
+    store: Store,
+    until: datetime | None = None,
+    search: Search = DEFAULT_SEARCH,
+    logged_as: Run | None = None,
 ) -> dict[str, int]:
     """Apply the runs of `postings`, up to `until`, that the store has not completed, and return the counts.
 
-    The runs are recorded in the same commit as their effects, so none is ever applied twice.
+    The runs are recorded in the same commit as their effects, so none is ever applied twice. Once it
+    stands, what became of the postings is entered in the log row of `logged_as`.
     """
     run_at = F.col("run_at")
     due = postings if until is None else postings.filter(run_at <= until)
@@ -45,6 +52,8 @@ def catch_up(
         runs = transaction.append(COMPLETED_RUNS, missed)
         earliest, count = totals(runs, F.unix_micros(F.min(run_at)), F.sum("count"))
         if (first_run := stages.from_micros(earliest)) is None:
+            # The attempt that completed them may have stopped before the views had followed it.
+            views.follow(store.snapshot)
             return {}
 
         stored = transaction.read(RAW_JOBS)
@@ -52,11 +61,13 @@ def catch_up(
         delivered = lookup(due.filter(run_at >= first_run), runs, ["run_at"], "left_semi")
         sightings = relevant(delivered, search.titles).withColumn("ingest_seq", F.struct(run_at, "ingest_seq"))
         loaded = stages.load(transaction, sightings, count)
-        stages.log_load(transaction, delivered, loaded, search.titles, whole_runs=True)
+        outcomes = stages.log_load(transaction, delivered, loaded, search.titles, whole_runs=True)
         cleaned = stages.clean(transaction, first_run, search.rubric, _arrivals(loaded.rows, waiting, first_run))
 
         # Jobs left unscored belong to the first run, which has not yet seen the descriptions of later ones.
         first_arrivals = loaded.rows.filter(F.col("is_new") & (F.col("first_run") == first_run))
         known_at_first = stored.unionByName(first_arrivals.select(stored.columns))
         scored = stages.score(transaction, first_run, search.rubric, known_at_first)
+    if logged_as:
+        logged_as.outcomes = outcomes
     return loaded.counts | stages.combined(cleaned, scored).counts

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from postingflow.operators import scoring, upkeep
 from postingflow.plans import backfill, progress
+from postingflow.plans.runs import Run
 from postingflow.rules import DEFAULT_SEARCH, Search
 from postingflow.schemas import JOBS, RAW_JOBS, STORED_TABLES, Table
 from postingflow.session import materialize
+from postingflow.sources import views
 from postingflow.sources.store import Store
 from postingflow.sources.tables import columns_on_disk, read_table, table_path
 
@@ -66,12 +68,13 @@ def keep_up(
     search: Search = DEFAULT_SEARCH,
     stale_after: timedelta = upkeep.STALE_AFTER,
     after_step: Callable[[str], None] = lambda step: None,
+    logged_as: Run | None = None,
 ) -> dict[str, int]:
     """Catch up on missed runs, rescore and expire, each in a commit of its own, and return the counts.
 
     `after_step` is told 'caught_up', 'rescored' and 'expired' as each is committed. After a stop, run it again.
     """
-    counts = backfill.catch_up(postings, store, search=search)
+    counts = backfill.catch_up(postings, store, search=search, logged_as=logged_as)
     after_step("caught_up")
     counts["rescored"] = rescore(store, as_of, search).count()
     after_step("rescored")
@@ -84,6 +87,7 @@ def compact(store: Store) -> list[str]:
     """Rewrite each table that has grown to several folders as one, so that reads have no updates to join in.
 
     Returns the store's own folders that this supersedes. They can go once no running job reads them.
+    Published views read none of them afterwards, even if an earlier attempt stopped just after its commit.
     """
     superseded = []
     with store.transaction() as transaction:
@@ -91,4 +95,6 @@ def compact(store: Store) -> list[str]:
             if len(folders := transaction.folders(table)) > 1:
                 progress.rewrite(transaction, table, transaction.read(table))
                 superseded += [folder for folder in folders if folder.startswith(f"{store.root}/{table.name}/")]
+    if JOBS.name not in transaction.written_tables():
+        views.follow(store.snapshot)
     return superseded

@@ -67,6 +67,20 @@ def _try_to_log(store: Store, run: Run, status: str, error: BaseException | None
         log.exception("run %s could not be logged as %s", run.run_id, status)
 
 
+@contextmanager
+def logged_on_failure(
+    store: Store, dag_id: str, run_id: str | None = None, started_at: datetime | None = None
+) -> Iterator[Run]:
+    """`logged` for work too frequent to log each time, such as a micro-batch. Only a failure writes a row."""
+    nothing_loaded = LOAD_OUTCOMES.empty(store.spark)
+    run = Run(dag_id, run_id or uuid.uuid4().hex, started_at or datetime.now(UTC), nothing_loaded)
+    try:
+        yield run
+    except (Exception, KeyboardInterrupt, SystemExit) as error:
+        _try_to_log(store, run, "failed", error)
+        raise
+
+
 @contextmanager
 def logged(store: Store, dag_id: str, run_id: str | None = None, started_at: datetime | None = None) -> Iterator[Run]:
     """Log the block as one run. An error is logged and then raised on, also if the log cannot be written.
@@ -75,12 +89,7 @@ def logged(store: Store, dag_id: str, run_id: str | None = None, started_at: dat
     leaves a trace too. Each run gets an id of its own by default, so a repair leaves the failure's row.
     A retry under the same `run_id` replaces it.
     """
-    nothing_loaded = LOAD_OUTCOMES.empty(store.spark)
-    run = Run(dag_id, run_id or uuid.uuid4().hex, started_at or datetime.now(UTC), nothing_loaded)
-    _try_to_log(store, run, "running")
-    try:
+    with logged_on_failure(store, dag_id, run_id, started_at) as run:
+        _try_to_log(store, run, "running")
         yield run
-    except (Exception, KeyboardInterrupt, SystemExit) as error:
-        _try_to_log(store, run, "failed", error)
-        raise
     _write(store, run.run_id, run.log_row("success"))

@@ -78,6 +78,12 @@ def _definitions(snapshot: "Snapshot", min_score: float, prefix: str = "") -> li
     ]
 
 
+def mart_threshold(snapshot: "Snapshot") -> float:
+    """The lowest score that the store's mart shows: the published one, or else the default."""
+    published = snapshot.marks.get(MARK)
+    return Publication(**published).min_score if published else MATCH_SCORE
+
+
 def show_in_session(jobs: DataFrame, min_score: float = MATCH_SCORE) -> None:
     """Make both models of `jobs` queryable by their bare names in this session."""
     marts.staged_jobs(jobs).createOrReplaceTempView("stg_jobs")

@@ -2,11 +2,13 @@
 
 import logging
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postingflow.plans import runs
 from postingflow.schemas import STORED_TABLES
 from postingflow.sources import views
 from postingflow.sources.store import Store, Transaction, WriteConflict
@@ -32,6 +34,7 @@ def start(
 
     A batch that another job, such as a compaction, overtakes is applied again on the new state. Each
     batch also folds the small folders of the tables it wrote, so that later batches do not slow down.
+    One that fails leaves a row in `pipeline_logs`, whose `run_id` starts with the stream and the batch number.
 
     Spark prunes no columns for `apply_batch`, so `stream` should hold only those it needs.
     """
@@ -62,9 +65,13 @@ def start(
                 log.info("stream %s applies batch %d again; another job wrote %s", name, batch_no, conflict)
         commit(batch, batch_no)
 
+    def deliver_or_log(batch: DataFrame, batch_no: int) -> None:
+        with runs.logged_on_failure(store, mark, f"{mark}-{batch_no}-{uuid.uuid4().hex}"):
+            deliver(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(deliver)
+        stream.writeStream.foreachBatch(deliver_or_log)
         .outputMode(output_mode)
         .option("checkpointLocation", posixpath.join(store.root, "_streams", name))
         .trigger(**trigger)

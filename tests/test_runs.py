@@ -1,12 +1,14 @@
-"""The daily job logs each of its runs, whichever step it ends in."""
+"""The jobs that load postings log each of their runs, whichever step it ends in."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from postingflow import cli
 from postingflow.plans import daily, runs, stages
-from postingflow.schemas import DIGESTS, JOBS, PIPELINE_LOGS, RAW_JOBS
+from postingflow.schemas import DIGESTS, JOBS, PIPELINE_LOGS, POSTINGS, RAW_JOBS
 from postingflow.sources.company_lists import UnreadableList
 from postingflow.sources.store import Transaction
-from tests.support import day, rows, tuples
+from tests.support import day, frame, posting, rows, tuples
 
 COUNTS = ("rows_scraped", "rows_loaded", "rows_deduplicated", "rows_rejected")
 
@@ -40,6 +42,23 @@ def test_failures_before_and_after_the_load_and_their_repair_each_leave_a_row(da
         assert row["rows_rejected"] == sum(count for _, count in row["rejection_reasons"])
 
 
+def test_catching_up_logs_its_failure_and_then_the_postings_of_all_runs_it_applied(spark, store, tmp_path):
+    places = ["--input", str(tmp_path), "--store", store.root]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        cli.main(["backfill", *places], spark)
+    missed = [posting(1), posting(2, run_at=day(2)), posting(3, title="Chef"), posting(4, run_at=day(3), url="later")]
+    frame(spark, POSTINGS, missed).write.parquet(str(tmp_path / "postings.parquet"))
+    cli.main(["backfill", *places, "--as-of", day(2).isoformat()], spark)
+    cli.main(["upkeep", *places, "--as-of", day(3).isoformat()], spark)
+    cli.main(["resume", "--store", store.root], spark)
+    assert tuples(store.read(PIPELINE_LOGS), "dag_id", "status", *COUNTS) == [
+        ("backfill", "failed", 0, 0, 0, 0),
+        ("backfill", "success", 3, 1, 1, 1),
+        ("resume", "success", 0, 0, 0, 0),
+        ("upkeep", "success", 1, 1, 0, 0),
+    ]
+
+
 def test_a_retry_replaces_its_own_row_and_unnamed_runs_replace_none(store):
     with pytest.raises(KeyError), runs.logged(store, "nightly", "retried"):
         raise KeyError("missing")

@@ -69,7 +69,7 @@ def test_result_survives_batching_and_crashes_around_the_commit(spark, data_root
     fates = iter(["commits", "crashes before", "crashes after", "commits"])
 
     def unreliable_commit(transaction):
-        fate = next(fates)
+        fate = "commits" if transaction.written_tables() == [schemas.PIPELINE_LOGS.name] else next(fates)
         if fate != "crashes before":
             commit(transaction)
         if fate != "commits":
@@ -81,6 +81,9 @@ def test_result_survives_batching_and_crashes_around_the_commit(spark, data_root
             run()
     run()
     assert next(fates, None) is None
+    failures = tuples(store.read(schemas.PIPELINE_LOGS), "error_message", "status", "dag_id", "run_id")
+    assert [row[:2] for row in failures] == [(f"OSError: crashes {when}", "failed") for when in ("after", "before")]
+    assert all(run_id.startswith(f"{dag_id}-1-") for *_, dag_id, run_id in failures)
 
     result = store.read(result_table)
     if result_table is JOBS:

@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from postingflow import cli
 from postingflow.operators import marts
 from postingflow.plans import backfill, daily, enrichment, maintenance, models
 from postingflow.queries import catalog
@@ -97,6 +98,33 @@ def test_a_job_that_is_overtaken_while_it_renews_the_views_leaves_the_newest(sto
     assert shown() == [(1, 70)]
 
 
+def test_repeating_a_job_that_stopped_between_its_commit_and_the_views_renews_them(store, database, shown, monkeypatch):
+    def stop_and_repeat(work):
+        def stopped(*_):
+            raise OSError("stopped")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(views, "_define", stopped)
+            work()
+        assert not work()
+
+    models.publish(seed(store, jobs=[job(1)]), database=database)
+    stop_and_repeat(lambda: backfill.catch_up(frame(store.spark, POSTINGS, [posting(1)]), store))
+    assert shown() == [(1, 50), (2, 58)]
+
+    stop_and_repeat(lambda: maintenance.compact(store))
+    (folder,) = store.snapshot().folders(JOBS)
+    read = {path.split("/")[-2] for path in store.spark.table(f"{database}.stg_jobs").inputFiles()}
+    assert read == {folder.rpartition("/")[2]}
+
+
+def test_the_sql_command_shows_the_mart_as_it_was_published(spark, store, tmp_path):
+    models.publish(seed(store, jobs=[job(1), job(2, ranking_score=70.0)]), min_score=60)
+    statement, output = "SELECT ranking_score FROM fct_active_jobs", str(tmp_path / "listed")
+    cli.main(["sql", statement, "--store", store.root, "--output", output], spark.newSession())
+    assert tuples(spark.read.parquet(output)) == [(70,)]
+
+
 def test_withdrawn_views_stay_as_they_were(spark, store, database):
     models.publish(seed(store, jobs=[job(1)]), database=database)
     models.withdraw(store)
