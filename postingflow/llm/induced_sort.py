@@ -5,9 +5,13 @@ it is not. Once the valleys are in order, an ascending scan induces the order of
 a descending scan that of the small ones. The valleys are put in order by naming the stretches between
 them and sorting the suffixes of that shorter text, recursively.
 
-A scan takes (position, common prefix) tuples from a priority queue that spills to disk, a chunk at a
-time, and queues the suffixes that start one symbol earlier. Arrays with an entry per position are
-memory-mapped files once they outgrow the budget, so no allocation grows with the text.
+A scan takes suffix tuples from a priority queue that spills to disk, a chunk at a time, and queues
+the suffixes that start one symbol earlier. Besides its position and common prefix, a tuple carries
+its *context*: a cell with the symbol and size of its suffix, and as many cells of the suffixes before
+it as fit 64 bits. So the scans look a context up only for a valley, and where a slope outlasts one.
+
+Arrays with an entry per position are memory-mapped files once they outgrow the budget, so no
+allocation grows with the text. Naming stretches and comparing at seams still read those at random.
 """
 
 import heapq
@@ -24,13 +28,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from postingflow.llm.arrays import run_bounds, stable_order
 
-# Position, common prefix with the tuple queued before it, and whether it is a seed of the scan or was induced.
-_TUPLE = np.dtype([("position", np.int32), ("common", np.int16), ("seed", np.bool_)], align=True)
+# The common prefix is that with the tuple queued before. A tuple is a seed of its scan or else was induced.
+_TUPLE = np.dtype(
+    [("position", np.int32), ("common", np.int16), ("seed", np.bool_), ("context", np.uint64)], align=True
+)
+_TUPLE_ENTRIES = _TUPLE.itemsize // 8
 _UNKNOWN = -1
 
 # Positions of suffixes in order, and the prefix that each has in common with the one before.
 Run = tuple[np.ndarray, np.ndarray]
 
+# A run followed by the contexts of its suffixes.
+CarriedRun = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -141,6 +151,30 @@ class _Level:
             deciding = np.flatnonzero(np.append(here != following, True))
             verdicts = np.append(here < following, self.small[chunk.stop])[deciding]
             self.small[chunk] = np.repeat(verdicts, np.diff(deciding, prepend=-1))[:-1]
+        self.cell_bits = int(symbols.max()).bit_length() + 1
+        self._contexts = self.space.array(self.size, np.uint64)
+        for chunk in self.space.chunks(self.size):
+            self._contexts[chunk] = self._pack(chunk)
+
+    def _pack(self, chunk: slice) -> np.ndarray:
+        """Contexts with their own cell lowest. The text's 0 is small, so only a cell that is not there is 0."""
+        reach = 64 // self.cell_bits
+        needed = slice(max(chunk.start - reach + 1, 0), chunk.stop)
+        cells = self.symbols[needed].astype(np.uint64) << 1 | self.small[needed]
+        contexts = cells.copy()
+        for back in range(1, reach):
+            contexts[back:] |= cells[:-back] << back * self.cell_bits
+        return contexts[chunk.start - needed.start :]
+
+    def contexts_at(self, positions: np.ndarray) -> np.ndarray:
+        return self._contexts[positions]
+
+    def step_back(self, positions: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that start one symbol earlier. A context that is down to its own cell is looked up anew."""
+        positions, contexts = positions - 1, contexts >> self.cell_bits
+        spent = np.flatnonzero(contexts < 1 << self.cell_bits)
+        contexts[spent] = self.contexts_at(positions[spent])
+        return positions, contexts
 
     def original(self, positions: np.ndarray) -> np.ndarray:
         return positions if self.offsets is None else self.offsets[positions]
@@ -151,16 +185,19 @@ class _Level:
     def induce(self, valleys: Iterable[Run], with_prefixes: bool) -> Run:
         """All suffixes in order, given the valleys in order."""
         positions, common = self.space.array(self.size, np.int32), self.space.array(self.size + 1, np.int16)
-        filled = 0
-        for run, prefixes in _Scan(self, descending=False, with_prefixes=with_prefixes).run(valleys):
-            large = np.flatnonzero(~self.small[run] | (run == self.size - 1))
-            positions[filled : filled + len(large)], common[filled : filled + len(large)] = run[large], prefixes[large]
-            filled += len(large)
+        contexts, filled = self.space.array(self.size, np.uint64), 0
+        seeds = ((run, prefixes, self.contexts_at(run)) for run, prefixes in valleys)
+        for run, prefixes, carried in _Scan(self, descending=False, with_prefixes=with_prefixes).run(seeds):
+            large = np.flatnonzero((carried & 1 == 0) | (run == self.size - 1))
+            part = slice(filled, filled + len(large))
+            positions[part], common[part], contexts[part] = run[large], prefixes[large], carried[large]
+            filled = part.stop
 
         # The second scan queues all its seeds before it yields, so it can write over them.
-        seeds = ((positions[part][::-1], common[1:][part][::-1]) for part in reversed(self.space.chunks(filled)))
+        parts = reversed(self.space.chunks(filled))
+        seeds = ((positions[part][::-1], common[1:][part][::-1], contexts[part][::-1]) for part in parts)
         left = self.size
-        for run, prefixes in _Scan(self, descending=True, with_prefixes=with_prefixes).run(seeds):
+        for run, prefixes, _ in _Scan(self, descending=True, with_prefixes=with_prefixes).run(seeds):
             positions[left - len(run) : left], common[1:][left - len(run) : left] = run[::-1], prefixes[::-1]
             left -= len(run)
         common[0] = 0
@@ -220,58 +257,64 @@ class _Scan:
         self.splitters = self.top - level.splitters[::-1] if descending else level.splitters
         self.queue = SpillQueue(level.space)
 
-    def _keys(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self.level.symbols[positions]
+    def _keys(self, contexts: np.ndarray) -> np.ndarray:
+        own_cells = contexts & (1 << self.level.cell_bits) - 1
+        symbols = (own_cells >> 1).astype(self.level.symbols.dtype)
         return self.top - symbols if self.descending else symbols
 
-    def _inducing(self, positions: np.ndarray) -> np.ndarray:
-        return np.flatnonzero((self.level.small[positions - 1] == self.descending) & (positions > 0))
+    def _inducing(self, contexts: np.ndarray) -> np.ndarray:
+        before = contexts >> self.level.cell_bits
+        return np.flatnonzero((before & 1 == self.descending) & (before > 0))
 
-    def _push(self, positions: np.ndarray, keys: np.ndarray, common: np.ndarray, seed: bool) -> None:
+    def _push(self, run: CarriedRun, keys: np.ndarray, seed: bool) -> None:
         """Queue suffixes that ascend by `keys`. A splitter's seeds wait behind all that is induced for it."""
-        tuples = np.zeros(len(positions), _TUPLE)
-        tuples["position"], tuples["common"], tuples["seed"] = positions, common, seed
+        tuples = np.zeros(len(keys), _TUPLE)
+        tuples["position"], tuples["common"], tuples["context"], tuples["seed"] = *run, seed
         firsts = run_bounds(keys)[:-1]
         tuples["common"][firsts] = _UNKNOWN
         gap = np.searchsorted(self.splitters, keys[firsts])
         priorities = 3 * gap + (np.searchsorted(self.splitters, keys[firsts], "right") - gap) * (1 + seed)
         lanes = run_bounds(priorities)[:-1]
-        cuts = [*firsts[lanes].tolist(), len(tuples)]
+        entries = tuples.view(np.int64)
+        cuts = [*(_TUPLE_ENTRIES * firsts[lanes]).tolist(), len(entries)]
         for priority, start, end in zip(priorities[lanes].tolist(), cuts, cuts[1:]):
-            self.queue.push(priority, tuples.view(np.int64)[start:end])
+            self.queue.push(priority, entries[start:end])
 
-    def _predecessors(self, positions: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The suffixes that a run induces, with their ascending keys and their common prefixes.
+    def _predecessors(self, run: CarriedRun, least_key: int) -> tuple[CarriedRun, np.ndarray]:
+        """The suffixes that a run induces, and their ascending keys, from `least_key` on.
 
         Neighbours in a bucket share their first symbol and the least common prefix between their inducers.
         """
-        inducers = self._inducing(positions)
-        keys = self._keys(positions[inducers] - 1)
-        order = stable_order(keys)
+        positions, common, contexts = run
+        inducers = self._inducing(contexts)
+        keys = self._keys(contexts[inducers] >> self.level.cell_bits)
+        order = stable_order(keys)[np.count_nonzero(keys < least_key) :]
         inducers, keys = inducers[order], keys[order]
-        induced = positions[inducers] - 1
+        induced, carried = self.level.step_back(positions[inducers], contexts[inducers])
         inherited = np.full(len(induced), _UNKNOWN, np.int16)
         if self.with_prefixes:
             later = np.flatnonzero(keys[1:] == keys[:-1]) + 1
             width = self.level.original(induced[later] + 1) - self.level.original(induced[later])
             between = _range_minima(common, inducers[later - 1] + 1, inducers[later] + 1)
             inherited[later] = np.minimum(width + between, self.level.sorter.depth)
-        return induced, keys, inherited
+        return (induced, inherited, carried), keys
 
-    def _sort_gap(self, tuples: np.ndarray, limit: int) -> Run:
+    def _sort_gap(self, tuples: np.ndarray, limit: int) -> CarriedRun:
         """Order all suffixes whose keys lie in one gap, below `limit`, with those that they induce within it."""
-        layers, inducers, count = [tuples["position"].astype(np.int64)], [np.arange(len(tuples))], 0
-        while len(layers[-1]):
-            inducing = self._inducing(layers[-1])
-            inducing = inducing[self._keys(layers[-1][inducing] - 1) < limit]
+        positions, contexts = tuples["position"].astype(np.int64), tuples["context"]
+        layers, inducers, count = [], [np.arange(len(tuples))], 0
+        while len(positions):
+            layers.append((positions, contexts))
+            inducing = self._inducing(contexts)
+            inducing = inducing[self._keys(contexts[inducing] >> self.level.cell_bits) < limit]
             inducers.append(count + inducing)
-            count += len(layers[-1])
-            layers.append(layers[-1][inducing] - 1)
-        positions, following = np.concatenate(layers), np.concatenate(inducers)
+            count += len(positions)
+            positions, contexts = self.level.step_back(positions[inducing], contexts[inducing])
+        positions, contexts, following = map(np.concatenate, (*zip(*layers), inducers))
 
         # In a bucket come first the suffixes induced earlier, then those induced here, then the seeds.
         turn = np.concatenate([2 * tuples["seed"], np.ones(count - len(tuples), np.int64)])
-        keys = self._keys(positions).astype(np.int64)
+        keys = self._keys(contexts).astype(np.int64)
         keys = 3 * (keys - keys.min()) + turn
         order = stable_order(keys)
         places = np.flatnonzero(turn[order] == 1)
@@ -287,32 +330,31 @@ class _Scan:
             tied, keys = tied[by_key], keys[by_key]
         order[places] = tied
         common = np.concatenate([tuples["common"], np.full(count - len(tuples), _UNKNOWN, np.int16)])
-        return positions[order], common[order]
+        return positions[order], common[order], contexts[order]
 
-    def run(self, seeds: Iterable[Run]) -> Iterator[Run]:
+    def run(self, seeds: Iterable[CarriedRun]) -> Iterator[CarriedRun]:
         level = self.level
         with closing(self.queue):
-            for positions, common in seeds:
-                keys = self._keys(positions)
+            for positions, common, contexts in seeds:
+                keys = self._keys(contexts)
                 order = stable_order(keys)
-                self._push(positions[order], keys[order], common[order], seed=True)
+                self._push((positions[order], common[order], contexts[order]), keys[order], seed=True)
             limits, previous = [*self.splitters.tolist(), self.top + 1], level.size - 1
             while self.queue:
-                priority, entries = self.queue.pop(level.space.chunk)
+                priority, entries = self.queue.pop(_TUPLE_ENTRIES * level.space.chunk)
                 tuples, limit = entries.view(_TUPLE), limits[priority // 3]
                 if priority % 3:
                     positions, common = tuples["position"].astype(np.int64), tuples["common"].copy()
+                    contexts = tuples["context"]
                 else:
-                    positions, common = self._sort_gap(tuples, limit)
+                    positions, common, contexts = self._sort_gap(tuples, limit)
                 if self.with_prefixes:
                     seams = np.flatnonzero(common == _UNKNOWN)
                     before = np.where(seams > 0, positions[seams - 1], previous)
                     common[seams] = level.sorter.compare(level.original(before), level.original(positions[seams]))
-                induced, keys, inherited = self._predecessors(positions, common)
-                ahead = np.count_nonzero(keys < limit)
-                self._push(induced[ahead:], keys[ahead:], inherited[ahead:], seed=False)
+                self._push(*self._predecessors((positions, common, contexts), limit), seed=False)
                 previous = positions[-1]
-                yield positions, common
+                yield positions, common, contexts
 
 
 @dataclass(frozen=True)

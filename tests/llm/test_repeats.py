@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postingflow.llm import blocks, suffix_dedup
+from postingflow.llm import blocks, induced_sort, suffix_dedup
 from postingflow.llm.induced_sort import SpillQueue, Workspace, sort_suffixes
 from postingflow.llm.substring_dedup import merged_estimates, remove_repeated_windows
 from postingflow.llm.suffix_dedup import remove_repeated_bytes
@@ -61,6 +61,34 @@ def test_induced_sorting_of_texts_that_recurse_deeply(tmp_path, budget):
         assert_sorts(symbols, 200, Workspace(str(tmp_path), budget))
 
 
+@pytest.mark.parametrize("budget", [200, 1 << 22])
+def test_induced_sorting_of_slopes_that_outlast_a_context(tmp_path, budget):
+    rise = list(range(1, 256))
+    for symbols in (rise + rise[::-1] + rise, [255] * 90 + [1] * 90 + [255], [1], [3, 2, 1]):
+        assert_sorts(symbols, 200, Workspace(str(tmp_path), budget))
+
+
+def test_the_scans_take_their_symbols_from_the_tuples_and_look_up_hardly_more_than_the_valleys(monkeypatch):
+    induce, contexts_at, looked_up = induced_sort._Level.induce, induced_sort._Level.contexts_at, Counter()
+
+    def counted(level, positions):
+        looked_up[level.size] += len(positions)
+        return contexts_at(level, positions)
+
+    def without_the_text(level, valleys, with_prefixes):
+        with monkeypatch.context() as patch:
+            patch.setattr(level, "symbols", level.symbols[:0])
+            patch.setattr(level, "small", None)
+            return induce(level, valleys, with_prefixes)
+
+    monkeypatch.setattr(induced_sort._Level, "contexts_at", counted)
+    monkeypatch.setattr(induced_sort._Level, "induce", without_the_text)
+    text = prose(random.Random(3), 1_500).encode() + b"\0"
+    assert_sorts(text[:-1], 200, Workspace())
+    valleys = sum(text[at - 1 :] > text[at:] < text[at + 1 :] for at in range(1, len(text) - 1))
+    assert 2 * valleys < looked_up[len(text)] < 2.5 * valleys
+
+
 def test_sorting_on_disk_needs_far_less_memory_than_the_suffix_array(tmp_path):
     text = np.append(np.tile(np.random.default_rng(0).integers(1, 9, 300_000), 2), 0).astype(np.uint16)
     in_memory = sort_suffixes(text, 20)
