@@ -19,12 +19,14 @@ def _default_markers() -> dict[str, tuple[str, str]]:
 class ChatTemplate:
     """The control strings that open and close each role's text, and the roles whose text a model learns.
 
-    A role without `markers` of its own is spelled out between the first two of `other_role`.
+    A role without `markers` of its own is spelled out between the first two of `other_role`. With
+    `learns_closing` the control string after a learned text is learned too, which teaches a model to stop.
     """
 
     markers: Mapping[str, tuple[str, str]] = field(default_factory=_default_markers)
     other_role: tuple[str, str, str] = ("[ROLE]", "[TEXT]", "[/TEXT]")
     learned_roles: tuple[str, ...] = ("assistant",)
+    learns_closing: bool = False
 
     def __post_init__(self):
         controls = self.controls

@@ -110,7 +110,8 @@ def _encode_turns(turns: list[Turn], vocabulary: Vocabulary, template: ChatTempl
 
     controls = [control_ids[control] for own in segments for control in own[::2]]
     ids = np.insert(ids.astype(np.int32), bounds[:-1], controls)
-    learned = np.insert(np.repeat(is_learned, np.diff(bounds)), bounds[:-1], False)
+    learned_controls = np.roll(is_learned, 1) & template.learns_closing
+    learned = np.insert(np.repeat(is_learned, np.diff(bounds)), bounds[:-1], learned_controls)
     cuts = (bounds[turn_bounds] + turn_bounds).tolist()
     return {turn: (ids[start:end], learned[start:end]) for turn, start, end in zip(turns, cuts, cuts[1:])}
 
@@ -161,7 +162,9 @@ def format_trees(
     """Turn rows (`conv_id`, `turn`, `role`, `text`) as training sequences, one row per tree.
 
     - `input_ids`, `position_ids` and `loss_mask` have one entry per token. The template's control
-      strings take the ids after the vocabulary's. The mask covers the texts of the learned roles.
+      strings take the ids after the vocabulary's. The mask covers the texts of the learned roles and,
+      if the template `learns_closing`, their closing controls. It never covers a turn's first token, so
+      each learned token is predicted from its neighbour in the row, as in an unmerged sequence.
     - `nodes` gives each turn's tokens as `start` and `end`, its `parent`, and the `weight` for its
       loss: the number of conversations that it stands for. A token `attends` to the tokens up to
       itself in the half-open intervals of its node.

@@ -140,6 +140,17 @@ def test_odd_rows_come_back_as_documented(spark, vocabulary):
         assert found[conv_id]["loss_text"] == "".join(text for role, text in turns if role == "assistant")
 
 
+def test_the_closing_mark_of_a_learned_turn_can_be_learned_too(spark, vocabulary):
+    template = ChatTemplate(learned_roles=("assistant", "tool"), learns_closing=True)
+    opening = [("user", "hi"), ("assistant", "hello there")]
+    conversations = {1: [*opening, ("assistant", ""), ("user", "bye")], 2: [*opening, ("tool", "42")]}
+    trees = format_trees(turn_table(spark, numbered(conversations)), vocabulary, template)
+    (tree,) = rows(trees)
+    assert not any(tree["loss_mask"][node["start"]] for node in tree["nodes"])
+    learned = {row["conv_id"]: row["loss_text"] for row in rows(read_conversations(trees, vocabulary, template))}
+    assert learned == {1: "hello there</s></s>", 2: "hello there</s>42[/TEXT]"}
+
+
 def test_an_empty_table_gives_no_trees(spark, vocabulary):
     digests = queries.conversation_digests(turn_table(spark, []), vocabulary)
     assert digests.collect() == [] and digests.columns[:2] == ["conv_id", "n_turns"]
