@@ -13,6 +13,7 @@ Nothing that grows with the table is shuffled: each block sends one sum per cent
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,10 @@ def _total(partials: DataFrame, kind: str) -> list:
     return [total for _, total in sorted(places.collect())]
 
 
+def _principal_axes(covariance: np.ndarray) -> np.ndarray:
+    return np.linalg.eigh(covariance).eigenvectors[:, ::-1].copy()
+
+
 def _fit_rotation(rows: DataFrame, origin: np.ndarray, scale: int, leading: int) -> Rotation:
     """The principal axes of all vectors. Moments are taken about one of them, which keeps their digits."""
     width = len(origin) + 1
@@ -129,8 +134,8 @@ def _fit_rotation(rows: DataFrame, origin: np.ndarray, scale: int, leading: int)
     partials = map_batches(rows.select("vector"), moments, "partial array<double>", blocks.BLOCK_BYTES)
     totals = np.array(_total(partials, "double")).reshape(width, width)
     means = totals / totals[-1, -1]
-    _, axes = np.linalg.eigh(means[:-1, :-1] - np.outer(means[-1, :-1], means[-1, :-1]))
-    return Rotation(origin + means[-1, :-1], axes[:, ::-1].copy(), leading)
+    covariance = means[:-1, :-1] - np.outer(means[-1, :-1], means[-1, :-1])
+    return Rotation(origin + means[-1, :-1], _principal_axes(covariance), leading)
 
 
 def _assign(block: Block, centroids: np.ndarray, rotation: Rotation) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -140,6 +145,12 @@ def _assign(block: Block, centroids: np.ndarray, rotation: Rotation) -> tuple[np
     return vectors, *nearest(vectors, centroids, bounds)
 
 
+def _assigned_rows(block: Block, centroids: np.ndarray, rotation: Rotation) -> Columns:
+    _, clusters, distances, _ = _assign(block, centroids, rotation)
+    fitting = pa.array(np.minimum(distances, 2**63 - 1).astype(np.int64), mask=distances > 2**63 - 1)
+    return {ROW: block["rows"][ROW], "cluster": clusters, "distance": fitting}
+
+
 def _per_cluster(values: np.ndarray, clusters: np.ndarray, count: int) -> np.ndarray:
     """For each cluster, the sums of the columns of `values` and then its size."""
     order = np.argsort(clusters)
@@ -228,15 +239,37 @@ def cluster_vectors(
         if np.array_equal(before, centroids):
             break
 
-    def assigned(block: Block) -> Columns:
-        _, own_clusters, distances, _ = _assign(block, centroids, rotation)
-        fitting = pa.array(np.minimum(distances, 2**63 - 1).astype(np.int64), mask=distances > 2**63 - 1)
-        return {ROW: block["rows"][ROW], "cluster": own_clusters, "distance": fitting}
-
+    assigned = partial(_assigned_rows, centroids=centroids, rotation=rotation)
     assignments = unwrap(blocks.map_blocks(packed.blocks, assigned, schema))
     return Clustering(assignments, centroids.tolist(), *_figures(packed, centroids, rotation))
 
 
+def assign_vectors(
+    embeddings: DataFrame, centroids: Sequence[Sequence[int]], scale: int = 256, leading: int = 32
+) -> DataFrame:
+    """Assign further rows to the `centroids` of a clustering with the same `scale`, in one pass with no shuffle.
+
+    These centroids no longer move, so the filter works on their own principal axes, along which they
+    differ most. Nothing is read in advance, so `embeddings` may be a stream. Rows, ties and columns are
+    treated as in `cluster_vectors`. Having no centroid is an error.
+    """
+    if not len(centroids):
+        raise ValueError("there is no centroid to assign vectors to")
+    fixed = np.array(centroids, object)
+    dimensions, mean = fixed.shape[1], _clipped(fixed).mean(axis=0)
+    spread = _clipped(fixed) - mean
+    rotation = Rotation(mean, _principal_axes(spread.T @ spread), leading)
+
+    def assigned(table: pa.Table) -> Columns:
+        vectors = _quantize(table["vector"], dimensions, scale)
+        block = {"rows": table, "vectors": vectors, "summaries": rotation.summarize(vectors)}
+        return _assigned_rows(block, fixed, rotation)
+
+    usable = embeddings.filter(_is_usable(F.col("embedding"), dimensions, scale))
+    rows = wrap(usable, ["embedding", "cluster", "distance"], vector=F.col("embedding"))
+    return unwrap(map_batches(rows, assigned, beside_row(rows, _RESULTS)))
+
+
 def by_cluster(values: Sequence, kind: str) -> Column:
     """A column that gives each assigned row its cluster's entry of `values`, or null if that does not fit `kind`."""
     return F.array(*(F.lit(str(value)) for value in values)).cast("array<string>")[F.col("cluster")].try_cast(kind)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postingflow.llm.clustering import Rotation, cluster_vectors, lower_bounds
+from postingflow.llm.clustering import Rotation, assign_vectors, cluster_vectors, lower_bounds
 from tests.support import assert_same_rows, tuples
 
 _EMBEDDINGS = pa.schema(dict(vec_id=pa.int64(), embedding=pa.list_(pa.float32())))
@@ -64,6 +64,8 @@ def test_ties_go_to_the_lower_centroid_and_an_empty_one_stays(spark, leading):
     records = list(enumerate((np.random.default_rng(1).integers(-1, 2, (200, 3)) / 256).tolist()))
     found = cluster_vectors(embeddings(spark, records).coalesce(2), 3, 14, 2, leading=leading)
     assert_equals_plain(found, records, 14, 2)
+    again = assign_vectors(embeddings(spark, records), found.centroids, leading=leading)
+    assert tuples(again) == tuples(found.assignments)
     assert 0 in found.sizes
 
 
@@ -88,6 +90,7 @@ def test_odd_rows_are_left_out_or_counted_as_documented(spark):
     assert_equals_plain(found, sound, 1, 1)
     assert found.inertias[0] > 2**63
     assert found.assignments.columns == ["vec_id", "vector", "draw", "row", "a.b", "cluster", "distance"]
+    assert tuples(assign_vectors(clashing, found.centroids)) == tuples(found.assignments)
     assert_equals_plain(cluster_vectors(table, dimensions=2, clusters=40, rounds=1), sound, 40, 1)
 
 
@@ -95,9 +98,26 @@ def test_components_of_any_size_are_exact(spark):
     records = list(enumerate([[0.5, 1.0], [1e7, 0.0], [3e38, -3e38], [1e30, 1.0], [-2.0, 4.0], [0.0, 1e-40]]))
     found = cluster_vectors(embeddings(spark, records).repartition(3), dimensions=2, clusters=2, rounds=2, leading=1)
     assert_equals_plain(found, records, 2, 2)
+    assert tuples(assign_vectors(embeddings(spark, records), found.centroids)) == tuples(found.assignments)
+
+
+def test_vectors_that_arrive_later_go_to_their_nearest_centroid_also_as_a_stream(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    centroids, points = chance.integers(-99, 99, (10, 16)), chance.integers(-99, 99, (300, 16))
+    landed, assigned, progress = (str(tmp_path / name) for name in ("landed", "assigned", "progress"))
+    table = embeddings(spark, list(enumerate((points / 256).tolist())))
+    table.write.parquet(landed)
+    stream = assign_vectors(spark.readStream.schema(table.schema).parquet(landed), centroids.tolist(), leading=6)
+    stream.writeStream.trigger(availableNow=True).start(assigned, checkpointLocation=progress).awaitTermination()
+
+    distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
+    assert tuples(spark.read.parquet(assigned)) == [(at, own.argmin(), own.min()) for at, own in enumerate(distances)]
 
 
 def test_an_empty_table_has_no_clusters(spark):
     found = cluster_vectors(embeddings(spark, []))
     assert (found.assignments.collect(), found.centroids) == ([], [])
     assert found.assignments.columns == ["vec_id", "cluster", "distance"]
+    assert assign_vectors(embeddings(spark, []), [[0, 0]]).collect() == []
+    with pytest.raises(ValueError, match="no centroid"):
+        assign_vectors(embeddings(spark, []), found.centroids)
