@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import is_true, with_column_once
+from postingflow.functions.columns import first_case, is_true, with_column_once
 from postingflow.llm.arrays import WORD
 from postingflow.llm.tasks import settle
 from postingflow.operators.skew import lookup
@@ -128,3 +128,18 @@ def audit_filters(
         .join(prefixes, ["part", "prefix"])
         .select("part", "filter_order", "step", *_FIGURES, F.sum("removed").over(same_filter).alias("shapley"))
     )
+
+
+def rank_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per `part` and `filter_order` of an audit: the `cost` of running the chain that way, and its `rank` from 1.
+
+    All orders keep the same documents, so the cheapest is the best. A step costs its filter's entry in
+    `costs`, or else 1, for each document that reaches it. Equal costs are ranked alphabetically.
+    """
+    letter = F.substr("filter_order", "step", F.lit(1))
+    each = first_case(((letter == name, float(cost)) for name, cost in costs.items()), 1.0)
+    # Decimals add up alike in any order, so rounding breaks no tie.
+    step_cost = each.cast("decimal(18, 9)") * (F.col("kept") + F.col("removed")).cast("decimal(19)")
+    totals = audit.groupBy("part", "filter_order").agg(F.sum(step_cost).alias("cost"))
+    rank = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return totals.select("part", "filter_order", F.col("cost").cast("double"), rank.alias("rank"))

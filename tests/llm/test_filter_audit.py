@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from postingflow.llm.filter_audit import audit_filters
+from postingflow.llm.filter_audit import audit_filters, rank_orders
 from tests.llm.corpus import documents, odd_records, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows, settings, tuples
 
@@ -81,9 +81,31 @@ def test_own_filters_over_more_parts_than_spark_lets_a_recursion_have_rows(spark
     ]
 
 
+def test_orders_are_ranked_by_the_documents_that_reach_each_filter(spark):
+    texts = {"web": ["a", "b", "c", "d #", "e f"], "books": ["g #", "h #", "i #", "j #", "k l"], "news": ["m n"]}
+    docs = documents(spark, [dict(text=text, source=source) for source, own in texts.items() for text in own])
+    audit = audit_filters(docs, verdicts(spark), {"S": F.size("words") < 2, "H": F.col("text").contains("#")})
+
+    def tenths(order, left):
+        total = 0
+        for letter in order:
+            total += {"S": 1, "H": 3, "E": 10}[letter] * len(left)
+            left = [text for text in left if {"S": " " in text, "H": "#" not in text, "E": True}[letter]]
+        return total
+
+    orders = list(map("".join, permutations("SHE")))
+    expected = [
+        (source, order, cost / 10, rank)
+        for source, own in texts.items()
+        for rank, (cost, order) in enumerate(sorted((tenths(order, own), order) for order in orders), 1)
+    ]
+    assert_same_rows(tuples(rank_orders(audit, {"S": 0.1, "H": 0.3})), expected)
+
+
 def test_an_empty_table_has_no_parts(spark):
     audit = audit_filters(documents(spark, []), verdicts(spark))
     assert audit.collect() == [] and audit.columns[:3] == ["part", "filter_order", "step"]
+    assert rank_orders(audit, {}).collect() == []
 
 
 @pytest.mark.parametrize("names", [["E"], ["AB"], list("ABCDFGH")])
