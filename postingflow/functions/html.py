@@ -25,6 +25,7 @@ _MARKUP = "<(?:{})".format(
 _TEXT_PIECE = rf"(?is)(?:{_MARKUP})*+((?:[^<]++|<(?![a-z/!?]))*+)"
 _BLOCK_TAG = r"(?i)(?=</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section)[\s/>])"
 _ITEM_TAG = r"(?i)(?=<(?:li|dd)[\s/>])"
+_BETWEEN_CELLS = r"(?i):?</t[dh]>\s*+<t[dh]\b[^<>]*+>"
 _HEADING_TAG = (
     r"(?i)(?=<(?:h[1-6]|dt|summary)[\s/>]"
     r"|<(?:p|div|br)\b[^<>]*+>\s*+<(strong|b|u)\b[^<>]*+>[^<.]{1,80}+</\1>[\s:]*+<(?:/p|/div|br|ul|ol)\b)"
@@ -111,9 +112,9 @@ def outline_text(html: Column) -> Column:
     """`block_text` with single spaces, no blank lines, and its `HEADING` and `ITEM` lines marked.
 
     A short paragraph that is bold throughout is a heading too. Where the markup has blocks, a line
-    break within a sentence is a space.
+    break within a sentence is a space. A table row reads as 'label: value'.
     """
-    markup = F.regexp_replace(_markup(html), f"[{HEADING}{ITEM}]", "")
+    markup = F.regexp_replace(F.regexp_replace(_markup(html), f"[{HEADING}{ITEM}]", ""), _BETWEEN_CELLS, ": ")
     marked = F.regexp_replace(F.regexp_replace(markup, _HEADING_TAG, f"\f{HEADING}"), _ITEM_TAG, f"\f{ITEM}")
 
     def lines(text: Column) -> Column:

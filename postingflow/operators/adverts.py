@@ -7,7 +7,7 @@ Its words only tell what kind of section begins. A clause's own verdict outranks
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import first_case, with_column_once
+from postingflow.functions.columns import first_case, is_true, with_column_once
 from postingflow.functions.html import HEADING, ITEM, outline_text
 
 # The verdicts by which a clause wishes for something, demands it or waives it.
@@ -73,7 +73,15 @@ _EMPLOYER_TALK = (
 
 # Lines that act as headings or list items in text without such markup.
 _BULLET = r"(?m)^(?:[-*•·–▪] |\d{1,2}[.)] )"
-_UNMARKED_HEADING = rf"(?m)^(?![{HEADING}{ITEM}])(?:#++ |(?=[^\n:.!?]{{1,60}}+(?::$|\n{ITEM})|.{{1,150}}:\n{ITEM}))"
+_HEADING_WORD = (
+    r"(?i:what|who|about|we(?:['’]re)?|you(?:['’]ll)?|us|our|your|the|and|&|to|for|are|will|do|offer|need|bring|looking"
+    r"|nice|good|must|haves?|bonus|points|key|basic|minimum|required|essential|preferred|desirable|requirements"
+    r"|qualifications|skills|profile|responsibilities|duties|role|benefits|perks)\b"
+)
+_UNMARKED_HEADING = (
+    rf"(?m)^(?![{HEADING}{ITEM}])(?:#++ |\*\*(?=[^*\n.]{{1,80}}+\*\*:?$)"
+    rf"|(?=[^\n:.!?]{{1,60}}+(?::$|\n{ITEM})|.{{1,150}}:\n{ITEM}|(?:{_HEADING_WORD}[ -]?){{1,6}}+\n))"
+)
 
 # A heading that is the first half of a sentence, which each item of its list completes.
 _LEAD_IN = rf"(?i)^{HEADING}(.*\b(?:in|with|of|from|following|countries)):\n"
@@ -153,8 +161,9 @@ def clauses(described: DataFrame, about: str | None = None) -> DataFrame:
     # A heading's wish ends with its list.
     after_wishes = F.when((F.col("kind") == "wished") & (F.col("line_no") > F.col("last_item_no")), "terms")
 
-    # A label such as 'Benefits:' is a heading for its own line.
-    label_kind = _section_kind(F.regexp_extract(line, r"^([^:.!?]{1,40}+): ", 1))
+    # A label such as 'Benefits:' is a heading for its own line. In a list of wishes, 'Tools:' only sorts them.
+    is_listed_wish = line.startswith(ITEM) & is_true(F.col("kind") == "wished")
+    label_kind = F.when(~is_listed_wish, _section_kind(F.regexp_extract(line, r"^([^:.!?]{1,40}+): ", 1)))
     own_kind = F.coalesce(label_kind, after_wishes, "kind", F.lit("other"))
     sentences = with_column_once(lines, "section", own_kind).select(
         *carried, "section_no", "line_no", "section",

@@ -20,6 +20,7 @@ UNSCORED_SKILLS = (
     "api design", "avro", "aws", "bigquery", "c++", "dashboard", "data modeling", "data modelling", "flink",
     "forecasting", "funnel", "gcp", "java", "kafka", "kubernetes", "lakehouse", "looker", "negotiation", ".net",
     "parquet", "pricing", "redshift", "scala", "star schema", "statistics", "tableau", "terraform",
+    "infrastructure as code", "ruby on rails",
 )
 KNOWN_SKILLS = (*all_skills(DEFAULT_RUBRIC), *UNSCORED_SKILLS)
 

@@ -58,9 +58,19 @@ _NO_SKILL = (
     r"|references|applicants|candidates|applications|platforms|providers|protocols|libraries|spirit"
     r"|communication|communicator|interpersonal|organi[sz]ational|analytical|verbal|problem.solving|teamwork|ethic"
     r"|self-\w+(?:ed|er)|\w+-(?:oriented|minded|driven|focused|paced)"
+    r"|curious|humble|kind|friendly|reliable|independent|proactive|motivated|passionate|enthusias(?:m|tic)|organi[sz]ed"
+    r"|\A(?:systems|programming|coding|software|technical)"
     r"|arabic|chinese|dutch|french|german|hindi|italian|japanese|mandarin|polish|portuguese|russian|spanish)\z"
 )
 
+# Nouns that follow a skill without being part of its name, and nouns for a class of which examples follow.
+_ASPECTS = (
+    r"principles|concepts|fundamentals|basics|internals|(?:best §)?practices|methodolog(?:y|ies)|ecosystem"
+    r"|playbooks|scripts|clusters|charts"
+)
+_CLASSES = r"(?:tool|system|platform|database|language|framework|provider|engine|solution)s?|libraries|technologies"
+_FOR_EXAMPLE = r"(?:such as|like|e\.g\.?|for example|for instance),? "
+
 # Wordings that are put in plain ones before a clause is read, or dropped because what they name is no skill.
 _PLAIN_WORDINGS = (
     (
@@ -80,6 +90,12 @@ _PLAIN_WORDINGS = (
         r"(?= (?!and\b|or\b|is\b)\w)) ",
         "experience with ",
     ),
+    (r"\b(?:closely|collaborat\w++|partner(?:ing)?|liais\w++|coordinat\w++|communicat\w++) with ", " , "),
+    (
+        r"\b(with|of|in) (?!\w++ databases)((?:(?!and |or |with |of |in )[\w-]++ ){0,4}?"
+        rf"(?:{_CLASSES}|\w++(?<=s)(?=,? {_FOR_EXAMPLE}))),? (?:\(?{_FOR_EXAMPLE}|including |\()",
+        " , $2 , experience $1 ",
+    ),
     (r"\b(?:(?:will be |is |are )?considered )?an? (?:\w++ ){0,2}?(?:plus|advantage|asset|bonus|extra)\b", "a plus"),
 )
 
@@ -146,7 +162,8 @@ def with_phrases(clauses: DataFrame, is_read: Column, known: Iterable[str]) -> D
         return F.regexp_extract_all(F.array_join(lists, " , "), F.lit(_PHRASE), 0)
 
     def judged(phrase: Column) -> Column:
-        words = F.replace(F.regexp_replace(phrase, rf"\A§(?:{_VERBS})(?: |\z)|§", ""), F.lit("_"), F.lit(" "))
+        name = F.regexp_replace(phrase, rf"\A§(?:{_VERBS})(?: |\z)|(?:\A| )§(?:{_ASPECTS})\z|§", "")
+        words = F.replace(name, F.lit("_"), F.lit(" "))
         is_duty, is_alone = phrase.rlike(rf"\A§(?:{_VERBS})\b"), F.array_contains("alone", phrase)
         place = (
             F.when((words == "") | (F.regexp_count(words, F.lit(" ")) >= MOST_WORDS) | words.rlike(_NO_SKILL), None)

@@ -58,6 +58,25 @@ def test_required_and_preferred_skills(spark):
     assert read(spark, cases, *SKILLS) == cases
 
 
+def test_tables_plain_headings_labels_and_examples(spark):
+    cases = {
+        "<table><tr><th>Must have:</th> <td>Swift, Xcode</td></tr><tr><td>Nice to have</td><td>Vite</td></tr>": (
+            ["swift", "xcode"], ["vite"]
+        ),
+        "REQUIREMENTS\nJAX\nNICE TO HAVE\nCUDA\nTriton\nWHAT WE OFFER\nA Docker course": (["jax"], ["cuda", "triton"]),
+        "**Our wish list**\nElixir\n**What you bring**\nRuby on Rails": (["ruby on rails"], ["elixir"]),
+        "<h3>Desirable</h3><ul><li>Tools: Jenkins, Bamboo</li><li>Required: Git</li></ul>": (
+            ["git"], ["bamboo", "jenkins"]
+        ),
+        "Experience with orchestration tools such as Dagster or Prefect.": (["dagster", "prefect"], []),
+        "Knowledge of ETL tools (e.g. Matillion) is required.": (["etl", "matillion"], []),
+        "A grasp of relational databases like MariaDB.": (["mariadb", "relational databases"], []),
+        "Understanding of Kanban principles. Experience writing Ansible playbooks.": (["ansible", "kanban"], []),
+        "<h3>Duties</h3><ul><li>Work closely with Sales and Marketing, using Figma</li></ul>": (["figma"], []),
+    }
+    assert read(spark, cases, *SKILLS) == cases
+
+
 def test_a_skill_learned_from_other_adverts_is_found_where_grammar_gives_no_hint(spark):
     unmarked = "Our Trino clusters will be yours, and so will the data."
     teaching = ["<h3>Requirements</h3><ul><li>Trino</li><li>Data</li></ul>", "Experience with Trino and data."]
@@ -71,6 +90,7 @@ def test_visa_stance(spark):
         "We sponsor work visas.": ("offered", True),
         "We sponsor visas at no cost to you.": ("offered", True),
         "No permit yet? We offer visa sponsorship.": ("offered", True),
+        "<table><tr><td>Visa sponsorship</td><td>No</td></tr></table>": ("refused", False),
         "We cannot sponsor visas.": ("refused", False),
         "We don&rsquo;t offer sponsorship": ("refused", False),
         "Visa sponsorship is <em>not</em> available.": ("refused", False),
@@ -91,6 +111,7 @@ def test_time_zones(spark):
     cases = {
         "Work between UTC-3 and UTC+2. You must be based in Spain.": ("UTC-3 to UTC+2",),
         "Four hours of overlap with Pacific Time.": ("PACIFIC TIME",),
+        "<table><tr><td>Time zone</td><td>CET</td></tr></table>": ("CET",),
         "Core hours are 10-16 CET": ("CET",),
         "you must keep either eat or utc+5:30 office hours.": ("EAT or UTC+5:30",),
         "You will work EST/PST hours.": ("EST or PST",),
