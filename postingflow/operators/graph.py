@@ -5,11 +5,13 @@ the links are renamed accordingly. That shrinks every component by a constant fa
 the passes grow with the logarithm of its size even for a long chain. Finished components drop out.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.operators.skew import lookup
-from postingflow.session import materialize
+from postingflow.session import materialize, set_aside
 
 
 def with_component(rows: DataFrame, node: str, names: DataFrame, into: str = "component") -> DataFrame:
@@ -24,7 +26,7 @@ def _followed(names: DataFrame, later_names: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.filter(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
@@ -34,7 +36,8 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     names = offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
-    return materialize(_followed(names, names))
+    # The size of the compressed links would make far too many names look small enough to broadcast.
+    return materialize(_followed(names, names.hint("merge")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,13 +45,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    links = _distinct_links(links)
     passes = []
-    while not passes or not links.isEmpty():
-        # Each hash serves two passes: a hub takes its lowest neighbour's name, and then hands it to all others.
-        names = _new_names(links, seed=len(passes) // 2)
-        passes.append(names)
-        links = _distinct_links(with_component(with_component(links, "a", names, into="a"), "b", names, into="b"))
+    with ExitStack() as scratch:
+        while True:
+            # A checkpoint keeps its plan's size estimate, and joins multiply estimates, so the number on Spark's
+            # driver would have five times the digits after each pass. Files are estimated by their own size.
+            links = scratch.enter_context(set_aside(_distinct_links(links), "links"))
+            if passes and links.isEmpty():
+                break
+            # Each hash serves two passes: a hub takes its lowest neighbour's name, and then hands it to all others.
+            names = _new_names(links, seed=len(passes) // 2)
+            passes.append(names)
+            links = with_component(with_component(links, "a", names, into="a"), "b", names, into="b")
 
     components = passes.pop()
     for names in reversed(passes):

@@ -1,9 +1,11 @@
 """Builders for small input tables, and comparisons of results. All postings and employers here are made up."""
 
 import hashlib
+import io
 import json
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -70,6 +72,13 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows(result, *columns)), key=_order)
 
 
+def estimate_digits(result: DataFrame) -> int:
+    """The digits of the largest size estimate in a plan; 0 if all are small enough to be printed with a unit."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("cost")
+    return max((int(power) + 1 for power in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan.getvalue())), default=0)
+
+
 def evaluate(spark: SparkSession, schema: str, inputs, expression: Column) -> list:
     """The value of `expression` for each input, which is a tuple or a single value."""
     numbered = [(index, *(value if isinstance(value, tuple) else (value,))) for index, value in enumerate(inputs)]
