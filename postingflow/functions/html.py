@@ -23,12 +23,14 @@ _MARKUP = "<(?:{})".format(
     )
 )
 _TEXT_PIECE = rf"(?is)(?:{_MARKUP})*+((?:[^<]++|<(?![a-z/!?]))*+)"
-_BLOCK_TAG = r"(?i)(?=</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section)[\s/>])"
-_ITEM_TAG = r"(?i)(?=<(?:li|dd)[\s/>])"
+
+# The patterns for a kind of tag match its '<' alone, which rules out all other positions at once.
+_BLOCK_TAG = r"<(?i)(?=/?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section)[\s/>])"
+_ITEM_TAG = r"<(?i)(?=(?:li|dd)[\s/>])"
 _BETWEEN_CELLS = r"(?i):?</t[dh]>\s*+<t[dh]\b[^<>]*+>"
 _HEADING_TAG = (
-    r"(?i)(?=<(?:h[1-6]|dt|summary)[\s/>]"
-    r"|<(?:p|div|br)\b[^<>]*+>\s*+<(strong|b|u)\b[^<>]*+>[^<.]{1,80}+</\1>[\s:]*+<(?:/p|/div|br|ul|ol)\b)"
+    r"<(?i)(?=(?:h[1-6]|dt|summary)[\s/>]"
+    r"|(?:p|div|br)\b[^<>]*+>\s*+<(strong|b|u)\b[^<>]*+>[^<.]{1,80}+</\1>[\s:]*+<(?:/p|/div|br|ul|ol)\b)"
 )
 
 # The control characters with which `outline_text` opens the line of a heading and of a list item.
@@ -105,7 +107,7 @@ def _markup(html: Column) -> Column:
 
 def block_text(html: Column) -> Column:
     """The text as a reader sees it, with a line per paragraph, heading and list item, also if its HTML is escaped."""
-    return inline_text(F.regexp_replace(_markup(html), _BLOCK_TAG, "\n"))
+    return inline_text(F.regexp_replace(_markup(html), _BLOCK_TAG, "\n<"))
 
 
 def outline_text(html: Column) -> Column:
@@ -115,11 +117,11 @@ def outline_text(html: Column) -> Column:
     break within a sentence is a space. A table row reads as 'label: value'.
     """
     markup = F.regexp_replace(F.regexp_replace(_markup(html), f"[{HEADING}{ITEM}]", ""), _BETWEEN_CELLS, ": ")
-    marked = F.regexp_replace(F.regexp_replace(markup, _HEADING_TAG, f"\f{HEADING}"), _ITEM_TAG, f"\f{ITEM}")
+    marked = F.regexp_replace(F.regexp_replace(markup, _HEADING_TAG, f"\f{HEADING}<"), _ITEM_TAG, f"\f{ITEM}<")
 
     def lines(text: Column) -> Column:
         unwrapped = F.when(text.contains("\f"), F.regexp_replace(text, r"\r?\n(?!\h*+[-*•])", " ")).otherwise(text)
-        spaced = F.regexp_replace(F.regexp_replace(unwrapped, r"\h++", " "), r" ?\v[\v ]*+", "\n")
+        spaced = F.regexp_replace(F.regexp_replace(unwrapped, r"\h(?:\h++|(?<! ))", " "), r" ?\v[\v ]*+", "\n")
         return F.trim(F.regexp_replace(spaced, rf"(?:([{HEADING}{ITEM}])\s*+)++", "$1"))
 
-    return let(inline_text(F.regexp_replace(marked, _BLOCK_TAG, "\f")), lines)
+    return let(inline_text(F.regexp_replace(marked, _BLOCK_TAG, "\f<")), lines)

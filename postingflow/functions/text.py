@@ -1,6 +1,7 @@
 """String expressions shared by all rules."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,29 @@ def contains_any(lowered: Column, phrases: Iterable[str]) -> Column:
     return is_true(any_of(F.contains(lowered, F.lit(phrase.lower())) for phrase in phrases))
 
 
+class Cued(NamedTuple):
+    """A costly pattern with literal `cues`. Every text in which the pattern is found must hold one of them.
+
+    A pattern tries its alternatives at each position. Looking for the cues first spares most texts that.
+    The text is named once per cue, so it should be a plain column.
+    """
+
+    pattern: str
+    cues: Sequence[str]
+
+    def may_match(self, text: Column) -> Column:
+        """Whether `text` holds a cue."""
+        return any_of(text.contains(cue) for cue in self.cues)
+
+    def matches(self, text: Column) -> Column:
+        """Whether the pattern is found in `text`."""
+        return self.may_match(text) & text.rlike(self.pattern)
+
+    def replaced(self, text: Column, replacement: str) -> Column:
+        """`text` with every match replaced."""
+        return F.when(self.may_match(text), F.regexp_replace(text, self.pattern, replacement)).otherwise(text)
+
+
 def first_match(lowered: Column, phrases: Mapping[str, Iterable[str]], default: str | None) -> Column:
     """The first label with a phrase in already lower-cased text, else `default`."""
     cases = ((contains_any(lowered, group), label) for label, group in phrases.items())

@@ -10,7 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.functions.columns import is_true, string_array
+from postingflow.functions.columns import is_true, string_array, with_column_once
+from postingflow.functions.text import Cued, contains_any
 from postingflow.operators import adverts, skill_mentions
 from postingflow.rules import DEFAULT_RUBRIC, all_skills
 from postingflow.session import materialize, set_aside
@@ -25,6 +26,7 @@ UNSCORED_SKILLS = (
 KNOWN_SKILLS = (*all_skills(DEFAULT_RUBRIC), *UNSCORED_SKILLS)
 
 _PERMIT = r"\b(?:visas?(?! cards?)|permits?|immigration|h-?1b|(?:green|blue) cards?|work authori[sz]ation)\b"
+_VISA_TOPIC = Cued(f"sponsor|{_PERMIT}", ("sponsor", "visa", "permit", "immigration", "1b", " card", "work authori"))
 _HELP = r"(?:support|assist\w*|help)"
 _SPONSORSHIP = (
     rf"\bsponsor.{{0,40}}{_PERMIT}|{_PERMIT}.{{0,40}}\bsponsor"
@@ -44,9 +46,11 @@ _REFUSAL = (
     r"| (?:unavailable|impossible|off the table|out of the question)|[:?] (?:no|none|not)\b)"
 )
 
+_ZONE_IN_T = r"[ECMP][SD]T|[CEW]ES?T|[CEW]AT|[ABGIJK]ST|SAST|[EP]T|(?:SG|HK|PH|PK|BR)T|(?:A[CEKW]|NZ)[SD]T"
+_OTHER_ZONE_CUES = ("utc", "gmt", "msk", " time", "eastern", "central", "mountain", "pacific")
 _ZONE = (
-    r"(?:(?:UTC|GMT)(?: ?(?:\+/-|[+−±-]) ?\d{1,2}(?::\d\d)?)?|[ECMP][SD]T|[CEW]ES?T|[CEW]AT|[ABGIJK]ST|SAST|MSK|[EP]T"
-    r"|(?:SG|HK|PH|PK|BR)T|(?:A[CEKW]|NZ)[SD]T"
+    r"(?:(?:UTC|GMT)(?: ?(?:\+/-|[+−±-]) ?\d{1,2}(?::\d\d)?)?"
+    rf"|MSK|{_ZONE_IN_T}"
     r"|(?:US |Central |Eastern |Western )?(?:Eastern|Central|Mountain|Pacific|European|India)(?: Standard)? Time"
     r"|US (?:Eastern|Central|Mountain|Pacific)|(?:Eastern|Pacific)(?= (?:\w+ )?hours))"
 )
@@ -74,15 +78,21 @@ _ADDRESSES_APPLICANT = (
 
 
 def _visa_stance(lowered: Column) -> Column:
-    is_statement = lowered.rlike(rf"sponsor|{_PERMIT}") & lowered.rlike(_SPONSORSHIP) & ~lowered.endswith("?")
+    is_statement = _VISA_TOPIC.matches(lowered) & lowered.rlike(_SPONSORSHIP) & ~lowered.endswith("?")
     return F.when(is_statement, F.when(lowered.rlike(_REFUSAL), "refused").otherwise("offered"))
 
 
-def _required_zone(clause: Column) -> Column:
+def _names_zone(clause: Column, lowered: Column) -> Column:
+    """Most abbreviations are too short to have a cue, but are quickly found from their last letter."""
+    may_name = Cued(_ZONES, _OTHER_ZONE_CUES).may_match(lowered) | clause.rlike(rf"(?i)t\b(?<=\b(?:{_ZONE_IN_T}))")
+    return may_name & clause.rlike(_ZONES)
+
+
+def _required_zone(clause: Column, lowered: Column) -> Column:
     """The zone, the choice 'A or B' or the range 'A to B' in which the clause makes applicants work or live."""
-    lowered = F.lower(clause)
     is_demand = (
-        lowered.rlike(_WORKING_TIME)
+        F.col("names_zone")
+        & lowered.rlike(_WORKING_TIME)
         & ~lowered.rlike(_OTHER_TIME)
         & ~is_true(F.col("need").isin("waived", "preferred"))
         & ((F.col("need").isNotNull() & ~lowered.rlike(_EMPLOYERS_TIME)) | lowered.rlike(_ADDRESSES_APPLICANT))
@@ -97,11 +107,11 @@ def _required_zone(clause: Column) -> Column:
 
 def _per_job(facts: DataFrame, carried: list[str], skills: Iterable[str]) -> DataFrame:
     # A refusal outranks an offer, as it does in the alphabet.
-    stated = facts.groupBy(*carried).agg(
+    stated = facts.filter(F.col("place").isNotNull()).groupBy(*carried).agg(
         F.max("stance").alias("visa_stance"),
         F.min_by("zone", F.when(F.col("zone").isNotNull(), F.col("place"))).alias("timezone_requirement"),
     )
-    named = skill_mentions.skills_per_job(facts.select("job_hash", "need", F.inline("phrases")), skills)
+    named = skill_mentions.skills_per_job(facts.filter(F.col("phrase").isNotNull()), skills)
     return stated.join(named, "job_hash", "left").select(
         *carried,
         *(F.coalesce(name, string_array(())).alias(name) for name in ("required_skills", "preferred_skills")),
@@ -122,8 +132,18 @@ def requirements(described: DataFrame, skills: Iterable[str] = KNOWN_SKILLS) ->
     Each text is parsed once, where it lies, into a few facts per clause.
     """
     skills, clause, carried = set(skills), F.col("clause"), described.drop("description").columns
-    asks_skills = F.col("need").isin("required", "preferred") & ~clause.rlike(f"{_ZONES}|sponsor|relocation")
-    read = skill_mentions.with_phrases(adverts.clauses(described), asks_skills, skills)
-    terms = F.struct(_visa_stance(F.lower(clause)).alias("stance"), _required_zone(clause).alias("zone"))
-    with set_aside(read.select(*carried, "place", "need", "phrases", F.inline(F.array(terms))), "clauses") as facts:
+    lowered = F.col("lowered")
+    cut = adverts.clauses(described).withColumn("lowered", F.lower(clause))
+    terms = F.struct(_visa_stance(lowered).alias("stance"), _required_zone(clause, lowered).alias("zone"))
+    stated = with_column_once(cut, "names_zone", _names_zone(clause, lowered)).select("*", F.inline(F.array(terms)))
+    is_about_terms = F.col("names_zone") | contains_any(lowered, ("sponsor", "relocation"))
+    read = skill_mentions.with_phrases(stated, F.col("need").isin("required", "preferred") & ~is_about_terms, skills)
+
+    # A text's first clause stands for a job that states nothing.
+    is_first = F.greatest(*(F.col("place")[name] for name in cut.schema["place"].dataType.names)) == 0
+    has_terms = is_first | F.col("stance").isNotNull() | F.col("zone").isNotNull()
+    telling = read.filter(has_terms | F.col("phrase").isNotNull()).select(
+        *carried, F.when(has_terms, F.col("place")).alias("place"), "need", "phrase", "slot", "stance", "zone"
+    )
+    with set_aside(telling, "clauses") as facts:
         return materialize(_per_job(facts, carried, skills))

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.functions.columns import is_true, string_array, with_column_once
+from postingflow.functions.text import Cued
 from postingflow.operators.adverts import DEMANDED, WISHED
-from postingflow.operators.skew import lookup
+from postingflow.operators.skew import broadcast_if_few, lookup
+from postingflow.session import materialize
 
 MOST_WORDS = 3
 
@@ -72,12 +74,16 @@ _CLASSES = r"(?:tool|system|platform|database|language|framework|provider|engine
 _FOR_EXAMPLE = r"(?:such as|like|e\.g\.?|for example|for instance),? "
 
 # Wordings that are put in plain ones before a clause is read, or dropped because what they name is no skill.
+# Each pattern is followed by its cues and its replacement.
 _PLAIN_WORDINGS = (
+    # A slash between longer words is a choice, as in 'Java/Scala', and not part of a name, as in 'CI/CD'.
+    (r"(?<=\w{3}|[+#])/(?=\w{3})|(?<=\band)/", ("/",), " / "),
     (
         r"\b(?:degrees?|diploma|ph\.?d|[bm]sc|(?:bachelor|master)'s(?: degree)?"
         r"|based|located|live|living|reside|residing) in "
         r"(?:(?!\b(?:with|and (?:have|know|\d)|plus|experience|knowledge|is)\b)[^()])*+"
         r"|\((?:at least |min\w*+\.? )?\d[^()]{0,10}years?\)",
+        (" in ", "year)", "years)"),
         " ",
     ),
     (
@@ -88,15 +94,25 @@ _PLAIN_WORDINGS = (
         r"(?:mastered|touched|tried|studied|practi[cs]ed|administered|programmed|coded|dabbled)(?: with| in)?"
         r"|experience(?: in| of)? (?!(?:includ|market|account|learn|operat)ing)\w{3,}ing(?: in| with)?"
         r"(?= (?!and\b|or\b|is\b)\w)) ",
+        ("way around", "at ease", "grip on", "understand", "foundation", "record ", "least ", "or more", "ed ", "ing "),
         "experience with ",
     ),
-    (r"\b(?:closely|collaborat\w++|partner(?:ing)?|liais\w++|coordinat\w++|communicat\w++) with ", " , "),
+    (
+        r"\b(?:closely|collaborat\w++|partner(?:ing)?|liais\w++|coordinat\w++|communicat\w++) with ",
+        ("closely", "collaborat", "partner", "liais", "coordinat", "communicat"),
+        " , ",
+    ),
     (
         r"\b(with|of|in) (?!\w++ databases)((?:(?!and |or |with |of |in )[\w-]++ ){0,4}?"
         rf"(?:{_CLASSES}|\w++(?<=s)(?=,? {_FOR_EXAMPLE}))),? (?:\(?{_FOR_EXAMPLE}|including |\()",
+        ("such as", "like", "e.g", "for example", "for instance", "including", "("),
         " , $2 , experience $1 ",
     ),
-    (r"\b(?:(?:will be |is |are )?considered )?an? (?:\w++ ){0,2}?(?:plus|advantage|asset|bonus|extra)\b", "a plus"),
+    (
+        r"\b(?:(?:will be |is |are )?considered )?an? (?:\w++ ){0,2}?(?:plus|advantage|asset|bonus|extra)\b",
+        ("plus", "advantage", "asset", "bonus", "extra"),
+        "a plus",
+    ),
 )
 
 _TOKEN = r"\.?[\p{L}\p{N}]++(?:[-/.&_'’][\p{L}\p{N}]++)*+[+#]*+|[,:()/&]"
@@ -106,21 +122,39 @@ _PHRASE = r"§\S++(?: §\S++)*+"
 _GRADED = rf"(?:(?:{'|'.join(_GRADES)}) )*+"
 _LIST = rf"{_GRADED}({_PHRASE}(?:(?: (?:[,/&()]|(?:and|or|plus|as well as)\b))++ {_GRADED}{_PHRASE})*+)"
 _PLATFORM = rf" (?:in|on) (?!the ){_LIST}"
+_PLATFORM_CUES = (" in ", " on ")
 _SURE_PLACES = (
-    rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked|at §home) (?:with|in|of|using|at)|exposure "
-    rf"to|know(?:s|ing)?) {_LIST}",
-    rf"\A{_LIST}(?: \))?(?: (?:{'|'.join(_HAVING)})\b| (?:is |are |would be |\w+ly |also "
-    rf"|not )*+(?:{DEMANDED}|{WISHED})\b| would be \S++\z)",
+    Cued(
+        rf"(?<!\S)(?:(?:{'|'.join(_HAVING)}|years?|use|past work|worked|at §home) (?:with|in|of|using|at)|exposure "
+        rf"to|know(?:s|ing)?) {_LIST}",
+        (" with ", " in ", " of ", " using ", " at ", "exposure to", "know"),
+    ),
+    Cued(
+        rf"\A{_LIST}(?: \))?(?: (?:{'|'.join(_HAVING)})\b| (?:is |are |would be |\w+ly |also "
+        rf"|not )*+(?:{DEMANDED}|{WISHED})\b| would be \S++\z)",
+        (" ",),
+    ),
 )
 _LIKELY_PLACES = (
-    r"(?<!\S)(?:with|us(?:e|es|ed|ing)|via|through|such as|like|e\.g|includ(?:es|ing)|stack is|needs?"
-    r"|requires?|bring|ideally"
-    rf"|preferably|points for|strong|solid|advanced|experience) {_LIST}",
-    rf"(?<!\S)§(?:{_VERBS}|cod(?:e|ing)|program(?:ming)?|runs)\b.{{0,60}}?{_PLATFORM}",
-    rf"(?:\A| (?!§)\S++ ){_LIST} (?:{'|'.join(_HAVING)})\b",
-    rf"\A{_LIST} (?:is|are|will be) (?:the|our|your) (?:\S++ )?(?:§?tools?|tooling|technologies|stack)\b",
+    Cued(
+        r"(?<!\S)(?:with|us(?:e|es|ed|ing)|via|through|such as|like|e\.g|includ(?:es|ing)|stack is|needs?"
+        r"|requires?|bring|ideally"
+        rf"|preferably|points for|strong|solid|advanced|experience) {_LIST}",
+        (" §",),
+    ),
+    Cued(rf"(?<!\S)§(?:{_VERBS}|cod(?:e|ing)|program(?:ming)?|runs)\b.{{0,60}}?{_PLATFORM}", _PLATFORM_CUES),
+    Cued(rf"(?:\A| (?!§)\S++ ){_LIST} (?:{'|'.join(_HAVING)})\b", sorted({f" {word[:3]}" for word in _HAVING})),
+    Cued(
+        rf"\A{_LIST} (?:is|are|will be) (?:the|our|your) (?:\S++ )?(?:§?tools?|tooling|technologies|stack)\b",
+        ("tool", "technologies", "stack"),
+    ),
 )
-_ALONE = rf"(?:\A|: ){_LIST}(?: \))?\z"
+_PLACES = {
+    "sure": _SURE_PLACES,
+    "likely": _LIKELY_PLACES,
+    "alone": (Cued(rf"(?:\A|: ){_LIST}(?: \))?\z", ("§",)),),
+    "last": (Cued(rf"{_PLATFORM}\z", _PLATFORM_CUES),),
+}
 
 
 def named_skills(lowered: Column, skills: Iterable[str]) -> Column:
@@ -132,74 +166,79 @@ def named_skills(lowered: Column, skills: Iterable[str]) -> Column:
 
 def _stem(phrase: Column) -> Column:
     """What the spellings of a skill have in common: 'okrs' and 'okr', 'modelling' and 'modeling'."""
-    single_l = F.replace(F.translate(phrase, "-z", " s"), F.lit("elling"), F.lit("eling"))
-    return F.regexp_replace(single_l, r"(?<=\p{L}{3})(?:(?<=ch|sh|x)es|(?<!s)s)\z", "")
+    spelled = phrase
+    for variant, usual in (("-", " "), ("z", "s"), ("elling", "eling")):
+        spelled = F.replace(spelled, F.lit(variant), F.lit(usual))
+    return F.regexp_replace(spelled, r"(?=e?s\z)(?<=\p{L}{3})(?:(?<=ch|sh|x)es|(?<!s)s)\z", "")
 
 
-def _tagged(clause: Column, known: Iterable[str]) -> Column:
+def _with_tagged(clauses: DataFrame, is_read: Column, known: Iterable[str]) -> DataFrame:
+    """Add each clause that `is_read` as `tagged`: in plain wordings, with its uncommon words marked."""
     common = {*StopWordsRemover.loadDefaultStopWords("english"), *_HAVING, *_GRADES, *_OTHER_ADVERT_WORDS}
-    # A slash between longer words is a choice, as in 'Java/Scala', and not part of a name, as in 'CI/CD'.
-    text = F.regexp_replace(
-        F.replace(F.lower(clause), F.lit("’"), F.lit("'")), r"(?<=\w{3}|[+#])/(?=\w{3})|(?<=\band)/", " / "
-    )
-    for wording, plain in _PLAIN_WORDINGS:
-        text = F.regexp_replace(text, wording, plain)
+    clause, text = F.col("clause"), F.col("tagged")
+    lowered = F.when((clause != "") & is_read, F.replace(F.lower(clause), F.lit("’"), F.lit("'")))
+    reworded = with_column_once(clauses, "tagged", lowered)
+    for wording, cues, plain in _PLAIN_WORDINGS:
+        reworded = reworded.withColumn("tagged", Cued(wording, cues).replaced(text, plain))
     for skill in sorted(skill for skill in known if " " in skill and common & set(skill.split())):
         text = F.replace(text, F.lit(skill), F.lit(skill.replace(" ", "_")))
 
     def tagged(token: Column) -> Column:
-        return F.when(token.isin(sorted(common)) | ~token.rlike(r"\p{L}"), token).otherwise(F.concat(F.lit("§"), token))
+        has_letter = token.between("a", "z") | token.rlike(r"\p{L}")
+        return F.when(token.isin(sorted(common)) | ~has_letter, token).otherwise(F.concat(F.lit("§"), token))
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), tagged), " ")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return with_column_once(reworded, "tagged", F.array_join(F.transform(tokens, tagged), " "))
 
 
 def with_phrases(clauses: DataFrame, is_read: Column, known: Iterable[str]) -> DataFrame:
-    """Add the `phrases` of each clause that `is_read`, each with its `slot`: 'sure', 'likely' or null."""
-    tagged = F.col("tagged")
-
-    def phrases_in(*places: str) -> Column:
-        lists = F.concat(*(F.regexp_extract_all(tagged, F.lit(place), 1) for place in places))
-        return F.regexp_extract_all(F.array_join(lists, " , "), F.lit(_PHRASE), 0)
-
-    def judged(phrase: Column) -> Column:
-        name = F.regexp_replace(phrase, rf"\A§(?:{_VERBS})(?: |\z)|(?:\A| )§(?:{_ASPECTS})\z|§", "")
-        words = F.replace(name, F.lit("_"), F.lit(" "))
-        is_duty, is_alone = phrase.rlike(rf"\A§(?:{_VERBS})\b"), F.array_contains("alone", phrase)
-        place = (
-            F.when((words == "") | (F.regexp_count(words, F.lit(" ")) >= MOST_WORDS) | words.rlike(_NO_SKILL), None)
-            .when(F.col("section") == "heading", None)
-            .when(F.array_contains("sure", phrase) & ~is_duty, "sure")
-            .when(F.col("section") == "terms", None)
-            .when(is_alone & ~is_duty & F.col("section").isin("asked", "wished"), "sure")
-            .when(F.array_contains("likely", phrase) | F.array_contains("sure", phrase), "likely")
-            .when(F.col("is_item") & is_alone & ~phrase.contains(" "), "likely")
-            .when(F.col("is_item") & (F.col("section") != "other") & F.array_contains("last", phrase), "likely")
-        )
-        return F.struct(words.alias("phrase"), place.alias("slot"))
+    """One row per `phrase` of each clause that `is_read`, with its `slot`: 'sure', 'likely' or null.
 
-    places = {"sure": _SURE_PLACES, "likely": _LIKELY_PLACES, "alone": [_ALONE], "last": [rf"{_PLATFORM}\z"]}
-    found = {name: phrases_in(*patterns) for name, patterns in places.items()}
-    placed = with_column_once(clauses, "tagged", F.when(is_read, _tagged(F.col("clause"), known))).select(
-        "*", F.inline(F.array(F.struct(*(phrases.alias(name) for name, phrases in found.items()))))
+    A clause that gives no phrase keeps one row, in which both are null.
+    """
+    tagged, marked, phrase, section = F.col("tagged"), F.col("marked"), F.col("phrase"), F.col("section")
+
+    def lists_in(place: Cued) -> Column:
+        return F.when(place.may_match(tagged), F.regexp_extract_all(tagged, F.lit(place.pattern), 1))
+
+    placed = _with_tagged(clauses, is_read, known)
+    for name, places in _PLACES.items():
+        lists = F.concat_ws(" , ", *map(lists_in, places))
+        found = F.when(tagged.contains("§") & (section != "heading"), F.regexp_extract_all(lists, F.lit(_PHRASE), 0))
+        placed = with_column_once(placed, name, found)
+
+    phrases = F.array_distinct(F.regexp_extract_all(tagged, F.lit(_PHRASE), 0))
+    each = placed.withColumn("marked", F.explode_outer(phrases))
+    bare = F.regexp_replace(marked, rf"\A§(?:{_VERBS})(?: |\z)|(?:\A| )§(?:{_ASPECTS})\z|§", "")
+    named = with_column_once(each, "phrase", F.replace(bare, F.lit("_"), F.lit(" ")))
+    is_duty, is_alone = marked.rlike(rf"\A§(?:{_VERBS})\b"), F.array_contains("alone", marked)
+    slot = (
+        F.when(section == "heading", None)
+        .when(F.array_contains("sure", marked) & ~is_duty, "sure")
+        .when(section == "terms", None)
+        .when(is_alone & ~is_duty & section.isin("asked", "wished"), "sure")
+        .when(F.array_contains("likely", marked) | F.array_contains("sure", marked), "likely")
+        .when(F.col("is_item") & is_alone & ~marked.contains(" "), "likely")
+        .when(F.col("is_item") & (section != "other") & F.array_contains("last", marked), "likely")
     )
-    phrases = F.transform(F.array_distinct(F.regexp_extract_all(tagged, F.lit(_PHRASE), 0)), judged)
-    return with_column_once(placed, "phrases", phrases).drop("tagged", *found)
+    is_no_skill = (phrase == "") | (F.regexp_count(phrase, F.lit(" ")) >= MOST_WORDS) | phrase.rlike(_NO_SKILL)
+    kept_slot = F.when(F.col("slot").isNotNull() & ~is_no_skill, F.col("slot"))
+    return with_column_once(named, "slot", slot).withColumn("slot", kept_slot).drop("tagged", "marked", *_PLACES)
 
 
-def _word_runs(phrases: DataFrame) -> DataFrame:
+def _word_runs(phrases: DataFrame, *carried: str) -> DataFrame:
     """One row per `run` of up to `MOST_WORDS` words of each phrase, from word `first` up to word `end`."""
     words = F.col("words")
     return (
-        phrases.withColumn("words", F.split("phrase", " "))
+        phrases.withColumns({"words": F.split("phrase", " "), "phrase_key": F.xxhash64("phrase")})
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
         .withColumn(
             "end", F.explode(F.sequence(F.col("first") + 1, F.least(F.col("first") + MOST_WORDS, F.size(words))))
         )
-        .withColumn("run", F.array_join(F.slice(words, F.col("first") + 1, F.col("end") - F.col("first")), " "))
+        .withColumn("run", F.concat_ws(" ", F.slice(words, F.col("first") + 1, F.col("end") - F.col("first"))))
         .select(
-            "job_hash", "need", "first", "end", "run",
+            *carried, "first", "end", "run", "phrase_key",
             _stem(F.col("run")).alias("stem"),
-            F.xxhash64("phrase").alias("phrase_key"),
             F.when(F.col("run") == F.col("phrase"), F.col("slot")).alias("slot"),
         )
     )
@@ -211,12 +250,14 @@ def skills_per_job(phrases: DataFrame, known: Iterable[str]) -> DataFrame:
     A phrase in a sure place is a skill as a whole. Any other gives the longest `known` or learned
     skills within it; if it has none but stands in a likely place, it too is taken whole.
     """
-    runs, is_sure = _word_runs(phrases), is_true(F.col("slot") == "sure")
-    uses = runs.groupBy("stem").agg(F.count_if(is_sure).alias("sure_uses"), F.count("*").alias("uses"))
+    is_sure, times = is_true(F.col("slot") == "sure"), F.col("count")
+    counted = _word_runs(phrases.groupBy("phrase", "slot").count(), "count")
+    uses = counted.groupBy("stem").agg(F.sum(F.when(is_sure, times)).alias("sure_uses"), F.sum(times).alias("uses"))
     learned = uses.filter(F.col("sure_uses") >= F.greatest(F.lit(_LEAST_SURE_USES), F.col("uses") * _LEAST_SURE_SHARE))
+    learned = materialize(learned)
     is_known = F.col("stem").isin([_stem(F.lit(skill + end)) for skill in sorted(set(known)) for end in ("", "ing")])
     candidates = (
-        lookup(runs, learned, ["stem"], "left")
+        lookup(_word_runs(phrases, "job_hash", "need"), broadcast_if_few(learned, learned.count()), ["stem"], "left")
         .withColumn("is_skill", is_sure | is_known | F.col("uses").isNotNull())
         .filter(F.col("is_skill") | F.col("slot").isNotNull())
     )

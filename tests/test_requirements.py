@@ -1,10 +1,13 @@
 """What adverts ask of applicants, by hand-made cases and by precision and recall. All adverts here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from postingflow.functions.text import Cued
 from postingflow.operators.requirements import requirements
 from postingflow.plans import enrichment
 from postingflow.schemas import JOB_ADVERTS
+from postingflow.session import set_aside
 from tests.advert_cases import IDIOMATIC, UNFAMILIAR
 from tests.support import frame, job, seed, tuples
 
@@ -142,6 +145,26 @@ def test_precision_and_recall_on_unfamiliar_adverts(spark, cases):
     assert min(map(min, shares)) >= 0.9, f"{shares} {errors}"
 
 
+def test_cues_spare_work_without_changing_what_is_read(spark, monkeypatch):
+    texts, columns = [markup for markup, *_ in (*UNFAMILIAR, *IDIOMATIC)], ("visa_stance", "timezone_requirement")
+    cued = read(spark, texts, *SKILLS, *columns)
+    monkeypatch.setattr(Cued, "may_match", lambda *_: F.lit(True))
+    assert read(spark, texts, *SKILLS, *columns) == cued
+
+
+def test_clauses_that_state_nothing_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def counting(facts, label):
+        stored.append(facts.count())
+        return set_aside(facts, label)
+
+    monkeypatch.setattr("postingflow.operators.requirements.set_aside", counting)
+    advert = "<h3>Benefits</h3>" + "<li>Fresh fruit</li>" * 100 + "<h3>Requirements</h3><li>SQL</li>"
+    assert read(spark, [advert], *SKILLS) == {advert: (["sql"], [])}
+    assert stored[0] <= 3
+
+
 def test_a_job_is_read_from_its_first_text_that_is_not_blank(spark, store):
     jobs = [job(1, description="Java"), job(2, description="Java"), job(3, description=" "), job(4)]
     adverts = frame(spark, JOB_ADVERTS, [job(1, description="SQL"), job(2, description=" "), job(9, description="dbt")])
