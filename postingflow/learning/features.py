@@ -1,5 +1,7 @@
 """Inputs that the models share: the held-out split, verdict labels and the terms of a job."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ def with_label(jobs: DataFrame, trust_records: DataFrame) -> DataFrame:
 
 
 def with_text(jobs: DataFrame, raw_jobs: DataFrame) -> DataFrame:
-    """Add the lower-cased readable `text` of each job's description; '' without one."""
+    """Add the lower-cased readable `text` of each job's description; '' without one.
+
+    Jobs that bring their `text` keep it, so that several models can share one reading of the markup.
+    """
+    if "text" in jobs.columns:
+        return jobs
     described = with_description_spread(jobs, raw_jobs)
     return with_column_once(described, "text", F.lower(block_text(F.col("description")))).drop("description")
 
@@ -43,10 +50,13 @@ def tagged_values(values: dict[str, Column]) -> Column:
 
 def word_runs(tokens: Column, length: int) -> Column:
     """Every `length` consecutive words, joined by spaces. Fewer words than that give one shorter run."""
-    return let(
-        tokens,
-        lambda known: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(known) - length + 1, F.lit(1))),
-            lambda start: F.array_join(F.slice(known, start, length), " "),
-        ),
-    )
+
+    def extended(runs: Column, next_words: Column) -> Column:
+        return F.zip_with(runs, next_words, lambda run, word: F.concat_ws(" ", run, word))
+
+    def runs_of(known: Column) -> Column:
+        count = F.size(known) - length + 1
+        runs = reduce(extended, (F.slice(known, start + 1, count) for start in range(length)))
+        return F.when(count > 0, runs).otherwise(F.array(F.array_join(known, " ")))
+
+    return let(tokens, runs_of)

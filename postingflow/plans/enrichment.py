@@ -7,6 +7,7 @@ differ. Those jobs get `as_of`, by default the present, as their `updated_at`.
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from postingflow.operators import companies, duplicates, marts, reposts, require
 from postingflow.operators.skew import lookup, prefilter
 from postingflow.rules import DEFAULT_RUBRIC, Rubric, all_skills
 from postingflow.schemas import COMPANIES, JOBS, PAY_ESTIMATES, PAY_MODEL, RAW_JOBS, SCAM_MARKERS, TRUST_MODEL, Table
-from postingflow.session import materialize
+from postingflow.session import materialize, set_aside, side_by_side
 from postingflow.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ _LINK_COLUMNS = ("original_job_id", "duplicate_confidence")
 _REQUIREMENT_COLUMNS = ("required_skills", "preferred_skills", "visa_sponsorship", "timezone_requirement")
 _TRUST_COLUMNS = ("trust_score", "trust_classification")
 
+# What the scam signals, the trust model and the résumé match read of a job besides its text.
+_MODEL_INPUTS = ("job_hash", "id", "title", "company_name", "source", "url", "salary_max", "created_at")
+
 _TRUST_EXAMPLES = "trust_model_examples"
 
 
@@ -143,9 +147,9 @@ def match_resume(store: Store, profile: Rubric, as_of: datetime | None = None) -
     return matches
 
 
-def _find_signals(transaction: Transaction, trust_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _find_signals(transaction: Transaction, jobs: DataFrame, trust_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the markers and the companies with their flags. Returns each job's signals, and the companies."""
-    jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
+    raw_jobs = transaction.read(RAW_JOBS)
     markers = transaction.replace(SCAM_MARKERS, scam_signals.discover(jobs, raw_jobs, trust_records))
     signals = materialize(scam_signals.job_signals(jobs, raw_jobs, markers))
     flagged = companies.company_dimension(jobs).join(scam_signals.employer_flags(signals), "company_name")
@@ -162,7 +166,7 @@ def with_scam_flags(jobs: DataFrame, stored_companies: DataFrame) -> DataFrame:
 def flag_scams(trust_records: DataFrame, store: Store, as_of: datetime | None = None) -> DataFrame:
     """Store the markers, fill each job's `scam_signals` and each company's `scam_flags`, and return both per job."""
     with store.transaction() as transaction:
-        signals, _ = _find_signals(transaction, trust_records)
+        signals, _ = _find_signals(transaction, transaction.read(JOBS), trust_records)
         _fill(transaction, signals, ["scam_signals"], as_of)
         return with_scam_flags(signals, transaction.read(COMPANIES))
 
@@ -184,9 +188,9 @@ def _with_own_raw_rows(snapshot: Snapshot, recent_jobs: DataFrame) -> tuple[Data
     return jobs, snapshot.read(RAW_JOBS, prefilter(jobs, "job_hash"))
 
 
-def _rate_trust(transaction: Transaction, trust_records: DataFrame) -> DataFrame:
+def _rate_trust(transaction: Transaction, jobs: DataFrame, trust_records: DataFrame) -> DataFrame:
     """Store the verdicts and the model, and rate all jobs. A model of the same examples is kept, so scores stay put."""
-    labelled = features.with_label(transaction.read(JOBS), trust_records)
+    labelled = features.with_label(jobs, trust_records)
     terms = materialize(trust.job_terms(labelled, transaction.read(RAW_JOBS), "label"))
     digest = trust.examples_digest(terms)
     if transaction.marks.get(_TRUST_EXAMPLES) != digest:
@@ -201,7 +205,7 @@ def _rate_trust(transaction: Transaction, trust_records: DataFrame) -> DataFrame
 def train_trust(trust_records: DataFrame, store: Store, as_of: datetime | None = None) -> DataFrame:
     """Learn from the verdicts, fill every job's trust columns, and save the model with its held-out quality."""
     with store.transaction() as transaction:
-        rated = _rate_trust(transaction, trust_records)
+        rated = _rate_trust(transaction, transaction.read(JOBS), trust_records)
         _fill(transaction, rated, _TRUST_COLUMNS, as_of)
     return rated
 
@@ -234,6 +238,10 @@ def apply_pay(store: Store) -> DataFrame:
         return transaction.append(PAY_ESTIMATES, pay.estimate(terms, _saved_weights(transaction, PAY_MODEL)))
 
 
+def _match_scores(jobs: DataFrame, raw_jobs: DataFrame, profile: Rubric) -> DataFrame:
+    return materialize(resume.resume_matches(jobs, raw_jobs, profile).select("job_hash", "resume_match_score"))
+
+
 def enrich_all(
     store: Store,
     own_resume: DataFrame,
@@ -245,24 +253,37 @@ def enrich_all(
     """Fill the company, duplicate, requirement, trust and match columns in one write of the jobs and one commit.
 
     `own_resume` has one row with a `resume_text`; with none, every match score is 0. Run again on the
-    same input, this changes no job.
+    same input, this changes no job. The steps run side by side, and the models share one reading of the texts.
     """
     with store.transaction() as transaction:
-        jobs, raw_jobs = transaction.read(JOBS), transaction.read(RAW_JOBS)
-        _find_clusters(transaction)
-        _find_reposts(transaction)
-        _group_vacancies(transaction)
-        signals, dimension = _find_signals(transaction, trust_records)
+        spark, jobs, raw_jobs = store.spark, transaction.read(JOBS), transaction.read(RAW_JOBS)
         profile = resume.profiles_of(own_resume, known_skills(rubric))
-        filled = {
-            ("company_id",): companies.with_company_id(jobs, dimension),
-            _LINK_COLUMNS: _originals(transaction),
-            _REQUIREMENT_COLUMNS: _requirements(transaction, rubric, adverts),
-            _TRUST_COLUMNS: _rate_trust(transaction, trust_records),
-            ("scam_signals",): signals,
-            ("resume_match_score",): resume.resume_matches(jobs, raw_jobs, profile),
-        }
+
+        def linked() -> dict[Sequence[str], DataFrame]:
+            side_by_side(spark, partial(_find_clusters, transaction), partial(_find_reposts, transaction))
+            _group_vacancies(transaction)
+            return {_LINK_COLUMNS: _originals(transaction)}
+
+        def learned() -> dict[Sequence[str], DataFrame]:
+            with set_aside(features.with_text(jobs.select(*_MODEL_INPUTS), raw_jobs), "texts") as texts:
+                rated, (signals, dimension), matches = side_by_side(
+                    spark,
+                    partial(_rate_trust, transaction, texts, trust_records),
+                    partial(_find_signals, transaction, texts, trust_records),
+                    partial(_match_scores, texts, raw_jobs, profile),
+                )
+            return {
+                ("company_id",): companies.with_company_id(jobs, dimension),
+                _TRUST_COLUMNS: rated,
+                ("scam_signals",): signals,
+                ("resume_match_score",): matches,
+            }
+
+        def stated() -> dict[Sequence[str], DataFrame]:
+            return {_REQUIREMENT_COLUMNS: _requirements(transaction, rubric, adverts)}
+
         values = jobs.select("job_hash")
-        for columns, found in filled.items():
-            values = values.join(found.select("job_hash", *columns), "job_hash")
+        for filled in side_by_side(spark, linked, learned, stated):
+            for columns, found in filled.items():
+                values = values.join(found.select("job_hash", *columns), "job_hash")
         _fill(transaction, values, values.columns[1:], as_of)

@@ -4,10 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postingflow.sources import files
@@ -90,6 +92,17 @@ def set_aside(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         system.delete(own_folder, True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that each fills the cores that the others leave idle.
+
+    All steps end before this does. If any fail, the error of the first of those is raised.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def totals(rows: DataFrame, *aggregates: Column) -> list:
     """Aggregates of all rows in a single stage: the tasks report their parts directly, with no shuffle to wait for."""
     seen = Observation()

@@ -4,12 +4,14 @@ The scam wordings here are made up for the test.
 """
 
 import random
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postingflow.learning import features, pay, resume, scam_signals, trust
+from postingflow.operators import reposts, requirements
 from postingflow.plans import enrichment, maintenance
 from postingflow.queries import catalog
 from postingflow.rules import Role
@@ -29,6 +31,21 @@ def sample_verdicts(spark, data_root):
     return read_table(spark, str(data_root / "sf0.1"), TRUST_RECORDS)
 
 
+def make_meet(monkeypatch, *steps):
+    """Let each of the (module, function name) steps start only once all of them have been called."""
+    meeting = threading.Barrier(len(steps), timeout=300)
+
+    def waiting(step):
+        def run(*arguments):
+            meeting.wait()
+            return step(*arguments)
+
+        return run
+
+    for module, name in steps:
+        monkeypatch.setattr(module, name, waiting(getattr(module, name)))
+
+
 def test_the_latest_real_verdict_is_the_label(spark):
     verdicts = [
         (1, "a", "scam", day(2)), (2, "a", "trusted", day(1)), (3, "a", None, day(3)), (4, "a", "trusted", None),
@@ -306,6 +323,19 @@ def test_vetted_jobs_hold_no_known_scam_and_no_repost_beside_its_original(spark,
         assert not [link for link in links if link[0] in hashes and link[1] in ids]
 
 
+def test_the_whole_enrichment_overlaps_its_steps_and_reads_the_markup_once_for_all_models(spark, store, monkeypatch):
+    readings, block_text = [], features.block_text
+    monkeypatch.setattr(features, "block_text", lambda html: readings.append(html) or block_text(html))
+    make_meet(monkeypatch, (reposts, "find_reposts"), (requirements, "requirements"), (trust, "job_terms"))
+    jobs = [job(1, description="<p>Kafka</p>", classification="trusted"), job(2, description="<!-- Kafka -->SQL")]
+    own_resume = frame(spark, RESUMES, [dict(resume_id=1, resume_text="Kafka")])
+    enrichment.enrich_all(seed(store, jobs, jobs), own_resume, day(1), frame(spark, TRUST_RECORDS, jobs[:1]))
+    assert len(readings) == 1
+    assert tuples(store.read(JOBS), "id", "required_skills", F.col("resume_match_score") > 0) == [
+        (1, ["kafka"], True), (2, ["sql"], False)
+    ]
+
+
 def test_the_whole_enrichment_moves_updated_at_only_where_a_job_changes(spark, store, monkeypatch):
     text = " ".join(f"w{index}" for index in range(30))
     jobs = [
