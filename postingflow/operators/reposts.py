@@ -16,6 +16,8 @@ Bucket sizes choose only the way of searching. The partner reported is always th
 or, if there is none, the earliest similar text that shares a bucket.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ CROWDED_BUCKET = 16
 _BANDS = 20
 _BAND_WIDTH = 7
 
+# Finding and updating a row's group costs far more than a hash, so a row serves several bands and shingles.
+_BANDS_PER_ROW = 2
+_SHINGLES_PER_ROW = 8
+
 _ROUNDING_SLACK = 1e-9
 
 # Each turn through a class of possible partners reaches this many times as far as the one before.
@@ -71,13 +77,29 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
     return copies.select("place", "job_hash", "original_job_id", F.lit(1.0).alias("duplicate_confidence"))
 
 
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(`place`, `bucket`) for each band of each text."""
+    width, last = _BANDS_PER_ROW * _BAND_WIDTH, F.size("shingles") - 1
+    salts = {f"salt_{index}": F.col("first_salt") + index for index in range(width)}
+    # A text's last row is filled up with its last shingle, which changes no minimum.
+    shingles = {
+        f"shingle_{index}": F.col("shingles")[F.least(F.col("start") + index, last)]
+        for index in range(_SHINGLES_PER_ROW)
+    }
+    rows = (
+        texts.withColumn("first_salt", F.explode(F.lit(list(range(0, _BANDS * _BAND_WIDTH, width)))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_SHINGLES_PER_ROW))))
+        .withColumns(salts | shingles)
+    )
+    minima = [F.min(F.least(*(F.xxhash64(F.col(name).bitwiseXOR(F.col(salt))) for name in shingles))) for salt in salts]
+    buckets = F.array(*(F.xxhash64(*band) for band in batched(minima, _BAND_WIDTH)))
+    grouped = rows.groupBy("place", "first_salt").agg(buckets.alias("buckets"))
+    return grouped.select("place", F.explode("buckets").alias("bucket"))
+
+
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """(`bucket`, `place`) for the buckets of more than one text, with each bucket's `earliest` place and `members`."""
-    band = F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))).alias("band")
-    shingles = texts.select("place", F.explode("shingles").alias("shingle")).select("*", band)
-    salted = (F.col("shingle").bitwiseXOR(F.col("band") * _BAND_WIDTH + index) for index in range(_BAND_WIDTH))
-    bucket = F.xxhash64(*(F.min(F.xxhash64(value)) for value in salted)).alias("bucket")
-    placed = materialize(shingles.groupBy("place", "band").agg(bucket).drop("band"))
+    placed = materialize(_buckets(texts))
     sizes = placed.groupBy("bucket").agg(F.min("place").alias("earliest"), F.count("*").alias("members"))
     return lookup(placed, sizes.filter(F.col("members") > 1), ["bucket"])
 

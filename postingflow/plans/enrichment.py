@@ -75,7 +75,7 @@ def _originals(snapshot: Snapshot) -> DataFrame:
     return both.withColumn("original_job_id", F.coalesce("original_job_id", "oldest"))
 
 
-def link_duplicates(store: Store, as_of: datetime | None = None) -> DataFrame:
+def link_duplicates(store: Store | Transaction, as_of: datetime | None = None) -> DataFrame:
     """Fill `original_job_id` from the clusters of jobs with the same url or listing."""
     with store.transaction() as transaction:
         clusters = _find_clusters(transaction)
@@ -83,7 +83,7 @@ def link_duplicates(store: Store, as_of: datetime | None = None) -> DataFrame:
     return clusters
 
 
-def mark_reposts(store: Store, as_of: datetime | None = None) -> DataFrame:
+def mark_reposts(store: Store | Transaction, as_of: datetime | None = None) -> DataFrame:
     """Fill `original_job_id` and `duplicate_confidence` of the jobs whose description repeats an earlier one."""
     with store.transaction() as transaction:
         found = _find_reposts(transaction)
@@ -97,7 +97,7 @@ def _group_vacancies(transaction: Transaction) -> DataFrame:
     return transaction.replace(schemas.VACANCIES, duplicates.vacancies(transaction.read(JOBS), links))
 
 
-def group_vacancies(store: Store) -> DataFrame:
+def group_vacancies(store: Store | Transaction) -> DataFrame:
     """Join the stored clusters and reposts into vacancies."""
     with store.transaction() as transaction:
         return _group_vacancies(transaction)
@@ -202,7 +202,7 @@ def _rate_trust(transaction: Transaction, jobs: DataFrame, trust_records: DataFr
     return rated.select("job_hash", "label", features.is_held_out().alias("held_out"), *_TRUST_COLUMNS)
 
 
-def train_trust(trust_records: DataFrame, store: Store, as_of: datetime | None = None) -> DataFrame:
+def train_trust(trust_records: DataFrame, store: Store | Transaction, as_of: datetime | None = None) -> DataFrame:
     """Learn from the verdicts, fill every job's trust columns, and save the model with its held-out quality."""
     with store.transaction() as transaction:
         rated = _rate_trust(transaction, transaction.read(JOBS), trust_records)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from postingflow.operators import eligibility, marts
 from postingflow.plans import enrichment
 from postingflow.queries.inputs import DEFAULT_AS_OF, jobs_and_raw_jobs, trial_store
 from postingflow.schemas import COMPANIES, JOB_ADVERTS, JOBS, RAW_JOBS, RESUMES, ROLE_RUBRICS, TRUST_RECORDS
+from postingflow.session import side_by_side
 from postingflow.sources.rubrics import load_rubric
 from postingflow.sources.tables import read_optional_table, read_table
 
@@ -69,10 +71,15 @@ def country_eligibility(spark: SparkSession, data_dir: str, country: str = "NG")
 def vetted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs worth browsing, best first, once known or suspected scams, duplicates and reposts are taken out."""
     store = trial_store(spark, data_dir, RAW_JOBS, JOBS)
-    enrichment.link_duplicates(store)
-    enrichment.mark_reposts(store)
-    enrichment.group_vacancies(store)
-    enrichment.train_trust(read_table(spark, data_dir, TRUST_RECORDS), store)
+    trust_records = read_table(spark, data_dir, TRUST_RECORDS)
+    with store.transaction() as shared:
+
+        def find_vacancies() -> None:
+            enrichment.link_duplicates(shared)
+            enrichment.mark_reposts(shared)
+            enrichment.group_vacancies(shared)
+
+        side_by_side(spark, find_vacancies, partial(enrichment.train_trust, trust_records, shared))
     return enrichment.vetted_jobs(store.snapshot())
 
 

@@ -14,6 +14,7 @@ Jobs that write different tables may overlap. Of two that write the same table,
 
 import json
 import posixpath
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -186,12 +187,19 @@ class Transaction(Snapshot):
     """Writes that `read` sees at once and everyone else sees after the commit.
 
     Each write returns its rows as read back from the new folder, undeclared columns included, so
-    that callers can go on using them without computing them again.
+    that callers can go on using them without computing them again. Threads that write different tables,
+    or update different columns, may share a transaction; their writes to one table take turns.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._parts_at_start, self._marks_at_start = dict(self._parts), dict(self.marks)
+        self._write_locks: dict[str, threading.Lock] = {}
+
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        """This same transaction, so that a job can be given it in place of a store and commit along with others."""
+        yield self
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table does not have."""
@@ -280,11 +288,12 @@ class Transaction(Snapshot):
     def _write(
         self, table: Table, rows: DataFrame, inserts: Sequence[str] = (), updates: Sequence[str] = ()
     ) -> DataFrame:
-        order = self.last_write(table) + 1
         mistyped = [name for name, data_type in rows.dtypes if table.columns.get(name, data_type) != data_type]
         typed = rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in mistyped})
-        path = self._save(table, typed.withColumn(WRITE_ORDER, F.lit(order)) if updates else typed)
-        self._parts[table.name] = [*self._parts.get(table.name, ()), Part(path, inserts, updates, order)]
+        with self._write_locks.setdefault(table.name, threading.Lock()):
+            order = self.last_write(table) + 1
+            path = self._save(table, typed.withColumn(WRITE_ORDER, F.lit(order)) if updates else typed)
+            self._parts[table.name] = [*self._parts.get(table.name, ()), Part(path, inserts, updates, order)]
         return self.spark.read.load(path, table.format, typed.schema)
 
     def _save(self, table: Table, rows: DataFrame) -> str:

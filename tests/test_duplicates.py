@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from postingflow.operators import duplicates, reposts
 from postingflow.plans import enrichment
@@ -149,6 +150,13 @@ def test_a_flood_behind_look_alikes_stops_at_the_turn_of_its_first_match(spark,
     assert len(turns) == 2
 
 
+def test_every_shingle_counts_in_each_band_whatever_the_length_of_the_text(spark):
+    texts = spark.range(1, 40).selectExpr("id AS place", "transform(sequence(1, id), n -> xxhash64(id, n)) AS shingles")
+    banded = texts.select("*", F.explode(F.sequence(F.lit(0), F.lit(19))).alias("band"))
+    minima = (F.expr(f"array_min(transform(shingles, own -> xxhash64(own ^ (band * 7 + {at}))))") for at in range(7))
+    assert tuples(reposts._buckets(texts)) == tuples(banded.select("place", F.xxhash64(*minima)))
+
+
 def test_jobs_that_only_share_an_id_stay_apart(spark):
     text = " ".join(f"w{index}" for index in range(30))
     records = [

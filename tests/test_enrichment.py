@@ -323,6 +323,14 @@ def test_vetted_jobs_hold_no_known_scam_and_no_repost_beside_its_original(spark,
         assert not [link for link in links if link[0] in hashes and link[1] in ids]
 
 
+def test_vetting_learns_trust_while_it_looks_for_reposts(spark, tmp_path, monkeypatch):
+    make_meet(monkeypatch, (reposts, "find_reposts"), (trust, "job_terms"))
+    jobs = [job(1, classification="trusted"), job(2, classification="trusted", ranking_score=60.0)]
+    for table in (JOBS, RAW_JOBS, TRUST_RECORDS):
+        frame(spark, table, jobs).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    assert tuples(catalog()["vetted_jobs"](spark, str(tmp_path)), "job_hash") == [(jobs[1]["job_hash"],)]
+
+
 def test_the_whole_enrichment_overlaps_its_steps_and_reads_the_markup_once_for_all_models(spark, store, monkeypatch):
     readings, block_text = [], features.block_text
     monkeypatch.setattr(features, "block_text", lambda html: readings.append(html) or block_text(html))

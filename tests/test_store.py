@@ -267,3 +267,18 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(spark)
+
+
+def test_jobs_that_share_a_transaction_side_by_side_commit_together_and_keep_each_others_columns(spark, store):
+    version = seed(store, jobs=[job(1)]).snapshot().version
+    changed = frame(spark, JOBS, [job(1, title="New", location="Lagos")])
+
+    def update(column):
+        with shared.transaction() as transaction:
+            transaction.update(JOBS, changed.select("job_hash", column), [column])
+
+    with store.transaction() as shared:
+        session.side_by_side(spark, lambda: update("title"), lambda: update("location"))
+        assert store.snapshot().version == version
+    assert store.snapshot().version == version + 1
+    assert tuples(store.read(JOBS), "title", "location") == [("New", "Lagos")]
