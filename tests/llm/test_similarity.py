@@ -14,7 +14,7 @@ from postingflow.llm import blocks, jaccard_join
 from postingflow.llm.fingerprints import fingerprint, likeness, signatures
 from postingflow.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, signatures_of
 from tests.llm.corpus import documents, odd_records, prose, with_clashing_columns, words_of
-from tests.support import tuples
+from tests.support import estimate_digits, tuples
 
 
 def sets_and_links(records, width, percent) -> tuple[list[set], list[tuple[int, int]]]:
@@ -95,6 +95,14 @@ def test_links_that_no_hub_reveals_are_found_in_tiles(spark):
     assert 50 < len({component for *_, component in found}) < 280
 
 
+def test_a_long_chain_of_near_copies_is_grouped_without_compounding_size_estimates(spark):
+    story = prose(random.Random(10), 2_100).split()
+    records = [{"doc_id": index, "text": " ".join(story[10 * index :][:100])} for index in range(200)]
+    found = near_duplicate_groups(documents(spark, records))
+    assert Counter(tuples(found)) == groups_of_all_pairs(records)
+    assert estimate_digits(found) < 500
+
+
 def test_the_pages_of_one_template_are_searched_in_one_grid(spark, monkeypatch):
     chance, shipped, tiles = random.Random(9), [], jaccard_join._tiles
     template = prose(chance, 300).split()
