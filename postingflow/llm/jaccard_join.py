@@ -11,6 +11,8 @@ share a signature. Nothing is sampled or capped, and three things keep the work
 - A bucket is not paired off. Its members are checked against one hub, and only those that then lie
   outside the hub's component are compared with the others, in tiles of bounded size. Buckets that
   hold the same sets over and over, as the pages of one template do, are searched as one.
+
+Every table that is joined here grows with the corpus, so all joins merge and none passes rows through Spark's driver.
 """
 
 from dataclasses import dataclass
@@ -26,7 +28,7 @@ from postingflow.llm import arrays
 from postingflow.llm.blocks import BLOCK_BYTES, Block, Entries, exchange, map_blocks, pack
 from postingflow.llm.tasks import ROW, Columns, row_identity, settle, wrap
 from postingflow.operators.graph import connected_components, with_component
-from postingflow.operators.skew import lookup
+from postingflow.operators.skew import merge_lookup
 
 _CELLS = 3
 _SUBSETS = np.array(list(combinations(range(_CELLS), _CELLS - 1)))
@@ -157,12 +159,13 @@ def _stars(sets: DataFrame) -> DataFrame:
     signed = sets.select("node", "commonness", F.explode("signatures").alias("signature"))
     buckets = signed.groupBy("signature").agg(F.max_by("node", "commonness").alias("hub"), F.count("*").alias("sets"))
     hubs = buckets.filter(F.col("sets") > 1).select("signature", "hub")
-    return lookup(signed, hubs, ["signature"]).filter(F.col("hub") != F.col("node")).select("hub", "node").distinct()
+    under_hubs = merge_lookup(signed, hubs, ["signature"])
+    return under_hubs.filter(F.col("hub") != F.col("node")).select("hub", "node").distinct()
 
 
 def _links_to_hubs(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     hubs = sets.select("node", "n_shingles", "shared").toDF("hub", "hub_shingles", "hub_shared")
-    pairs = lookup(stars.join(sets.select("node", "n_shingles", "shared"), "node"), hubs, ["hub"])
+    pairs = merge_lookup(stars.join(sets.select("node", "n_shingles", "shared").hint("merge"), "node"), hubs, ["hub"])
     overlap = F.size(F.array_intersect("shared", "hub_shared")).cast("long")
     linked = pairs.filter(similarity.links(overlap, F.col("n_shingles"), F.col("hub_shingles")))
     return linked.select(F.col("hub").alias("a"), F.col("node").alias("b"))
@@ -263,7 +266,7 @@ def _merge_overlapping(members: DataFrame, tile_shingles: int) -> DataFrame:
     So a template's pages, each under many hubs, travel once, while a long chain of small stars stays apart.
     """
     grids = settle(_grids(members, tile_shingles))
-    members = lookup(members, grids, ["hub"], "left_semi")
+    members = settle(merge_lookup(members, grids, ["hub"], "left_semi"))
     if grids.isEmpty():
         return members
     families = settle(connected_components(members.select(F.col("hub").alias("a"), F.col("node").alias("b"))))
@@ -271,13 +274,13 @@ def _merge_overlapping(members: DataFrame, tile_shingles: int) -> DataFrame:
     merged = members.withColumn("hub", F.col("family")).drop("home").distinct()
     sizes = merged.groupBy("hub", "component").count()
     homes = sizes.groupBy("hub").agg(F.max_by("component", F.struct("count", "component")).alias("home"))
-    merged = settle(lookup(merged, homes, ["hub"]))
+    merged = settle(merge_lookup(merged, homes, ["hub"]))
 
     apart = with_component(grids, "hub", families, into="hub").groupBy("hub").agg(F.sum("shipped").alias("apart"))
-    cheaper = _grids(merged, tile_shingles).join(apart, "hub").filter(F.col("shipped") < F.col("apart"))
+    cheaper = _grids(merged, tile_shingles).join(apart.hint("merge"), "hub").filter(F.col("shipped") < F.col("apart"))
     cheaper = cheaper.select(F.col("hub").alias("family"))
-    kept_apart = lookup(members, cheaper, ["family"], "left_anti")
-    return settle(kept_apart.unionByName(lookup(merged, cheaper, ["family"], "left_semi")).drop("family"))
+    kept_apart = merge_lookup(members, cheaper, ["family"], "left_anti")
+    return settle(kept_apart.unionByName(merge_lookup(merged, cheaper, ["family"], "left_semi")).drop("family"))
 
 
 def _tiles(
@@ -286,13 +289,15 @@ def _tiles(
     """The sets in their tiles. One end of each link that the hubs did not reveal lies outside its hub's component."""
     members = with_component(with_component(stars, "node", components), "hub", components, into="home")
     sizes = sets.select("node", "n_shingles", F.size("shared").cast("long").alias("n_shared"))
-    members = settle(members.join(sizes, "node"))
+    members = settle(members.join(sizes.hint("merge"), "node"))
     smallest = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
-    members = lookup(members, smallest, ["hub"]).filter(
+    members = merge_lookup(members, smallest, ["hub"]).filter(
         similarity.links(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"))
     )
-    members = _merge_overlapping(members.drop("smallest"), tile_shingles)
-    members = lookup(members, _grids(members, tile_shingles), ["hub"]).join(sets.select("node", "shared"), "node")
+    # Each join by hub is settled before the next. They would otherwise share a shuffle, where no large star is split.
+    members = _merge_overlapping(settle(members.drop("smallest")), tile_shingles)
+    members = merge_lookup(members, _grids(members, tile_shingles), ["hub"])
+    members = members.join(sets.select("node", "shared").hint("merge"), "node")
     outside = (F.col("component") != F.col("home")).alias("outside")
     return members.select("hub", "node", "component", "n_shingles", "shared", outside, _tile_places(outside))
 
@@ -311,14 +316,14 @@ def _count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _link_counts(grouped: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """For each `node` of `sets`, `n_links`: the other rows that any one of its rows links to."""
-    members = grouped.groupBy("component", "node").agg(F.count("*").alias("copies")).join(sets, "node")
+    members = grouped.groupBy("component", "node").agg(F.count("*").alias("copies")).join(sets.hint("merge"), "node")
     centres = members.groupBy("component").agg(F.max_by("node", "commonness").alias("node"))
-    centres = centres.join(sets, "node").select("component", F.col("shared").alias("centre"))
+    centres = centres.join(sets.hint("merge"), "node").select("component", F.col("shared").alias("centre"))
     # Two sets share all of the centre that neither lacks. So any two sets of the core link.
     sure_overlap = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
     in_core = similarity.links(sure_overlap, F.col("n_shingles"), F.col("n_shingles")).alias("core")
     columns = ["component", "node", "copies", "n_shingles", "shared"]
-    members = settle(lookup(members, centres, ["component"]).select(*columns, in_core))
+    members = settle(merge_lookup(members, centres, ["component"]).select(*columns, in_core))
 
     core = F.col("core")
     grids = members.groupBy("component").agg(
@@ -326,7 +331,7 @@ def _link_counts(grouped: DataFrame, sets: DataFrame, similarity: Similarity, ti
         _strips(F.when(~core, F.size("shared")), tile_shingles).alias("columns"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
     )
-    members = lookup(members, grids, ["component"])
+    members = merge_lookup(members, grids, ["component"])
     certain = members.select("node", (F.when(core, F.col("core_copies")).otherwise(F.col("copies")) - 1).alias("links"))
     placed = members.filter(F.col("columns") > 0).select(*columns, core, _tile_places(~core))
     tiles = placed.groupBy("component", "row", "column")
@@ -386,10 +391,10 @@ def near_duplicate_groups(
     """
     grouped, sets = _grouped(docs, similarity, tile_shingles, block_bytes)
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = lookup(grouped, names, ["component"]).select("node", "doc_id", "n_shingles", "component_id")
+    named = merge_lookup(grouped, names, ["component"]).select("node", "doc_id", "n_shingles", "component_id")
     if count_links:
         counts = _link_counts(grouped, sets, similarity, tile_shingles)
-        named = lookup(named, counts, ["node"], "left").fillna({"n_links": 0})
+        named = merge_lookup(named, counts, ["node"], "left").fillna({"n_links": 0})
     return named.drop("node")
 
 
@@ -407,4 +412,4 @@ def drop_near_duplicates(
     keeper = row_identity(first["doc_id"], first["row_key"]).cast(key_type)
     keepers = grouped.groupBy("component").agg(keeper.alias("identity"))
     rows = wrap(docs, without=[], identity=row_identity(F.col("doc_id"), _row_key()).cast(key_type))
-    return rows.dropDuplicates(["identity"]).join(keepers, "identity", "left_semi").select(f"{ROW}.*")
+    return rows.dropDuplicates(["identity"]).join(keepers.hint("merge"), "identity", "left_semi").select(f"{ROW}.*")

@@ -10,13 +10,14 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.operators.skew import lookup
+from postingflow.operators.skew import merge_lookup
 from postingflow.session import materialize, set_aside
 
 
 def with_component(rows: DataFrame, node: str, names: DataFrame, into: str = "component") -> DataFrame:
     """Set `into` to the component of the row's `node`. A node that `names` lacks is its own component."""
-    named = lookup(rows, names.select(F.col("node").alias(node), F.col("component").alias("found")), [node], "left")
+    found = names.select(F.col("node").alias(node), F.col("component").alias("found"))
+    named = merge_lookup(rows, found, [node], "left")
     return named.withColumn(into, F.coalesce("found", node)).drop("found")
 
 
@@ -36,8 +37,7 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     names = offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
-    # The size of the compressed links would make far too many names look small enough to broadcast.
-    return materialize(_followed(names, names.hint("merge")))
+    return materialize(_followed(names, names))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -29,6 +29,15 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     return rows.join(keyed, F.struct(*keys) == F.col("lookup_key"), how).drop("lookup_key")
 
 
+def merge_lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` that never broadcasts, for a `side` that grows with the data. Hot keys are still split.
+
+    A broadcast is built on Spark's driver, as a hash table several times the size that let it pass
+    for small, and a plan of many joins builds several at once.
+    """
+    return lookup(rows, side.hint("merge"), keys, how)
+
+
 def are_few(at_most: int | None) -> bool:
     """Whether so many whole keys, each with a few numbers, take no more room than `BROADCAST_KEYS` hashes."""
     return at_most is not None and 10 * at_most <= BROADCAST_KEYS

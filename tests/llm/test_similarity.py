@@ -14,7 +14,7 @@ from postingflow.llm import blocks, jaccard_join
 from postingflow.llm.fingerprints import fingerprint, likeness, signatures
 from postingflow.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, signatures_of
 from tests.llm.corpus import documents, odd_records, prose, with_clashing_columns, words_of
-from tests.support import estimate_digits, tuples
+from tests.support import estimate_digits, tuples, without_room_for_broadcasts
 
 
 def sets_and_links(records, width, percent) -> tuple[list[set], list[tuple[int, int]]]:
@@ -103,6 +103,19 @@ def test_a_long_chain_of_near_copies_is_grouped_without_compounding_size_estimat
     assert estimate_digits(found) < 500
 
 
+def test_groups_link_counts_and_kept_rows_need_no_broadcast(spark):
+    chance = random.Random(11)
+    texts = [" ".join(chance.sample("abcdefghijklmno", chance.randint(6, 9))) for _ in range(100)]
+    records = [{"doc_id": index, "text": text} for index, text in enumerate(texts)]
+    docs, expected = documents(spark, records), groups_of_all_pairs(records, 1, 70)
+    ends = Counter(end for link in sets_and_links(records, 1, 70)[1] for end in link)
+    with without_room_for_broadcasts(spark):
+        found = tuples(near_duplicate_groups(docs, Similarity(1, 70), count_links=True))
+        kept = tuples(drop_near_duplicates(docs, Similarity(1, 70)), "doc_id")
+    assert found == sorted((doc_id, size, group, ends[doc_id]) for doc_id, size, group in expected)
+    assert kept == sorted({(group,) for *_, group in expected})
+
+
 def test_the_pages_of_one_template_are_searched_in_one_grid(spark, monkeypatch):
     chance, shipped, tiles = random.Random(9), [], jaccard_join._tiles
     template = prose(chance, 300).split()

@@ -62,6 +62,11 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def without_room_for_broadcasts(spark: SparkSession):
+    """A block in which Spark still plans broadcasts, but fails on each one that it builds."""
+    return settings(spark, {"spark.sql.maxBroadcastTableSize": "1"})
+
+
 def rows(result: DataFrame, *columns: str) -> list[dict]:
     """A result as dictionaries, with time-zone-aware timestamps."""
     return (result.select(*columns) if columns else result).toArrow().to_pylist()

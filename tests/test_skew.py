@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from postingflow.operators import graph, history, ranking, skew
 from postingflow.schemas import POSTINGS
-from tests.support import assert_same_rows, day, estimate_digits, frame, hash_of, posting, settings, tuples
+from tests.support import (
+    assert_same_rows, day, estimate_digits, frame, hash_of, posting, settings, tuples, without_room_for_broadcasts,
+)
 
 
 @pytest.fixture
@@ -94,6 +96,12 @@ def test_size_estimates_do_not_compound_over_the_passes_of_a_long_chain(spark):
     assert estimate_digits(components) < 100
 
 
+def test_components_need_no_broadcast(spark):
+    with without_room_for_broadcasts(spark):
+        components = graph.connected_components(spark.range(30).selectExpr("id AS a", "id + 1 AS b"))
+        assert list(Counter(tuples(components, "component")).values()) == [31]
+
+
 @pytest.mark.parametrize("hot_rows", [20, skew.HOT_GROUP_ROWS])
 def test_versions_are_the_same_whether_or_not_a_posting_is_sliced(spark, many_slices, hot_rows):
     chance = random.Random(4)
